@@ -60,7 +60,7 @@ def cluster_profiles(
     numbered = assigned.selectExpr(
         "*",
         f"int(array_position(array({order}), prediction)) - 1 AS cluster_id",
-        f"cast(array({centres}) AS array<array<double>>)[cluster_id] AS centre",
+        f"get(cast(array({centres}) AS array<array<double>>), cluster_id) AS centre",
     )
     return numbered.selectExpr(
         *LOCATION,

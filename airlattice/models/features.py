@@ -8,10 +8,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlattice.operators.sites import PER_SITE, by_site
 from airlattice.runtime import cached
-from airlattice.schemas import LOCATION, MAIN_INDEX_MAX
+from airlattice.schemas import MAIN_INDEX_MAX
 
-BY_DAY = "PARTITION BY latitude, longitude ORDER BY day"
+BY_DAY = f"{PER_SITE} ORDER BY day"
 
 # Just enough to keep the fit defined when features are constant or repeat each other.
 _RIDGE = 1e-4
@@ -27,7 +28,7 @@ def with_adjacent_days(days: DataFrame) -> DataFrame:
         f"if(abs({shift}(day) OVER ({BY_DAY}) - day) = 1, {shift}(hours) OVER ({BY_DAY}), {nothing})"
         for shift in ("lag", "lead")
     )
-    numbered = days.repartition(*LOCATION).selectExpr("*", "unix_date(utc_day) AS day")
+    numbered = by_site(days).selectExpr("*", "unix_date(utc_day) AS day")
     return numbered.selectExpr("*", f"concat({before}, hours, {after}) AS around")
 
 

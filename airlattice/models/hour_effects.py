@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlattice.functions import exprs
-from airlattice.operators.series import daily_values, for_each_hour
+from airlattice.operators.series import DAY_HOURS, DAY_TOTAL, daily_values, for_each_hour
+from airlattice.operators.sites import PER_SITE, SITE, by_site
 from airlattice.runtime import cached, materialize
-from airlattice.schemas import LOCATION
 
 # The effects take about 250 bytes a day, so this many days are a broadcast of 10 MB.
 MOST_BROADCAST_DAYS = 40_000
@@ -18,15 +18,10 @@ def coverage_adjusted_scores(readings: DataFrame, sweeps: int = 10) -> DataFrame
     The series are shuffled once and then stay where they are, partitioned by location. Only the
     effects, one row per day, travel in each sweep.
     """
-    series = (
-        daily_values(readings)
-        .selectExpr("*", f"{for_each_hour('int(hours[{h}] IS NOT NULL)', ' + ')} AS n")
-        .repartition(*LOCATION)
-        .sortWithinPartitions(*LOCATION)
-    )
+    series = by_site(daily_values(readings)).selectExpr("*", f"{DAY_HOURS} AS n")
+    series = series.sortWithinPartitions(*SITE)
     unexplained = for_each_hour("coalesce(hours[{h}] - effects[{h}], 0)", " + ")
-    per_location = "OVER (PARTITION BY latitude, longitude)"
-    level = f"sum({unexplained}) {per_location} / sum(n) {per_location} AS level"
+    level = f"sum({unexplained}) OVER ({PER_SITE}) / sum(n) OVER ({PER_SITE}) AS level"
     new_effects = exprs(f"array({for_each_hour('avg(hours[{h}] - level)')}) AS effects")
 
     with cached(series):
@@ -42,7 +37,7 @@ def coverage_adjusted_scores(readings: DataFrame, sweeps: int = 10) -> DataFrame
             effects = materialize(levelled.groupBy("utc_day").agg(*new_effects))
         scores = exprs(
             "sum(n) AS hour_count",
-            f"sum({for_each_hour('coalesce(hours[{h}], 0)', ' + ')}) / sum(n) AS raw_mean",
+            f"sum({DAY_TOTAL}) / sum(n) AS raw_mean",
             f"sum({unexplained}) / sum(n) AS adjusted_mean",
         )
-        return materialize(beside(effects).groupBy(*LOCATION).agg(*scores))
+        return materialize(beside(effects).groupBy(*SITE).agg(*scores).drop("site"))

@@ -11,6 +11,7 @@ from airlattice.models.features import (
     within_scale,
 )
 from airlattice.operators.series import IS_USABLE, for_each_hour, pack_days, unpack_hours
+from airlattice.operators.sites import PER_SITE
 from airlattice.runtime import materialize
 from airlattice.schemas import LOCATION, MAIN_INDEX_MAX
 
@@ -64,7 +65,7 @@ def _days_with_context(readings: DataFrame, hold_out_one_in: int) -> DataFrame:
     days = with_adjacent_days(
         stored.selectExpr(*LOCATION, "utc_day", "hours AS stored", f"array({visible}) AS hours")
     )
-    history = "OVER (PARTITION BY latitude, longitude)"
+    history = f"OVER ({PER_SITE})"
     totals = days.selectExpr(
         "*",
         f"array({for_each_hour(f'coalesce(sum(hours[{{h}}]) {history}, 0)')}) AS sums",

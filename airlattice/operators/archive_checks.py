@@ -8,8 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
+from airlattice.functions.clock import from_micros
 from airlattice.functions.text import instant
-from airlattice.operators.joins import salted_join
+from airlattice.operators.merge import look_up
+from airlattice.operators.records import filter_period
 from airlattice.operators.responses import ARCHIVE_PREFIX, archive_records, inspect_objects
 from airlattice.runtime import materialize
 from airlattice.schemas import LOCATION, READING_KEY
@@ -45,28 +47,22 @@ def audit_objects(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame
 
 def reconcile(objects: DataFrame, readings: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """Per object: how many of its records are stored as they are, differently, or not at all."""
-    value = "struct(aqi, aqi_code)"
+    value = "struct(aqi, aqi_code) AS value"
     records = materialize(
-        archive_records(objects, prefix).selectExpr("object_name", *READING_KEY, f"{value} value")
-    )
-    first, last = records.selectExpr(
-        "coalesce(unix_micros(min(datetime)), 0)", "coalesce(unix_micros(max(datetime)), 0)"
-    ).first()
-    # However often a key is stored, its distinct values are bounded by the indexes' scales.
-    stored = (
-        readings.where(f"datetime BETWEEN timestamp_micros({first}) AND timestamp_micros({last})")
-        .groupBy(*READING_KEY)
-        .agg(*exprs(f"collect_set({value}) AS stored"))
+        archive_records(objects, prefix).selectExpr("object_name", *READING_KEY, value)
     )
+    span = records.selectExpr("unix_micros(min(datetime))", "unix_micros(max(datetime))").first()
+    stored = filter_period(readings, *(from_micros(end or 0) for end in span))
+    compared = look_up(records, stored.selectExpr("*", value), {"is_same": "true"}, same=["value"])
     return (
-        salted_join(records, stored.hint("merge"), READING_KEY, "left")
+        look_up(compared.drop("value"), stored, {"is_stored": "true"})
         .groupBy("object_name")
         .agg(
             *exprs(
-                "count_if(array_contains(stored, value)) AS matching_records",
-                "count_if(NOT array_contains(stored, value)) AS differing_records",
-                "count_if(stored IS NULL) AS missing_records",
-                "any(stored IS NULL) AS needs_replay",
+                "count_if(is_same) AS matching_records",
+                "count_if(is_stored AND NOT is_same) AS differing_records",
+                "count_if(NOT is_stored) AS missing_records",
+                "any(NOT is_stored) AS needs_replay",
             )
         )
     )

@@ -34,7 +34,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     # A node has at most one row per task, so this window is small.
     seen = stars.selectExpr("*", "min(component) OVER (PARTITION BY node) AS star")
     merged = connected_components(seen.selectExpr("component AS a", "star AS b"), seed + 1)
-    members = materialize(seen.where("component = star").select("node", "star"))
+    members = materialize(seen.select("node", "star").distinct())
     labelled = salted_join(members, merged.withColumnRenamed("node", "star"), ["star"], "left")
     return materialize(labelled.selectExpr("node", "coalesce(component, star) AS component"))
 

@@ -9,6 +9,7 @@ from airlattice.functions.clock import hour_of_day, hour_start, period_start, ti
 from airlattice.functions.geo import on_globe
 from airlattice.operators.records import HAS_LOCATION, round_coordinates
 from airlattice.operators.series import BY_HOUR
+from airlattice.operators.sites import SITE, by_site
 from airlattice.schemas import LOCATION
 
 COMPLETE_ROWS = 150
@@ -55,14 +56,13 @@ def coverage_gaps(readings: DataFrame) -> DataFrame:
     merge can never fill.
     """
     stored_hours = (
-        daily_coverage(readings)
-        .repartition(*LOCATION)
+        by_site(daily_coverage(readings))
         # Hours between two measured hours of the same day border no gap, so they are left out.
         .selectExpr("*", "measured & shiftleft(measured, 1) & shiftright(measured, 1) AS inside")
         .selectExpr("*", "explode(sequence(0, 23)) AS slot")
         .where("bit_get(stored & ~inside, slot) = 1")
         .selectExpr(
-            *LOCATION,
+            *SITE,
             "unix_date(utc_day) * 24L + slot AS hour",
             "bit_get(measured, slot) = 1 AS is_measured",
             "bit_get(measured, slot + 1) = 1 AS goes_on",

@@ -1,12 +1,13 @@
 """Deciding which rows enter the readings table, and which of several rivals wins a key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
+from airlattice.functions.clock import epoch_hour
 from airlattice.operators.records import round_coordinates
-from airlattice.schemas import READING_KEY, READING_VALUES
+from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES
 
 _VALUES = ", ".join(READING_VALUES)
 
@@ -39,11 +40,34 @@ def first_arrivals(rows: DataFrame, arrival: str) -> DataFrame:
     )
 
 
+def look_up(
+    rows: DataFrame, stored: DataFrame, flags: Mapping[str, str], same: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``flags``, each true if a stored reading with the row's key meets its condition.
+
+    Stored keys are folded into bit masks of 64 successive hours before the shuffle, so copies
+    vanish and up to 64 times fewer rows move. This is exact: a time off the hour goes to a mask
+    of its own. The non-null columns ``same`` count as part of the key.
+    """
+    hour_bit = f"int(pmod({epoch_hour('datetime')}, 64))"
+    slotted = [f"{hour_bit} AS _bit", f"unix_micros(datetime) - {hour_bit} * 3600000000L AS _base"]
+    key = [*LOCATION, "_base", *same]
+    masks = (
+        stored.selectExpr("*", *slotted)
+        .groupBy(*key)
+        .agg(*exprs(*(f"bit_or(if({c}, shiftleft(1L, _bit), 0)) {n}" for n, c in flags.items())))
+    )
+    return (
+        rows.selectExpr("*", *slotted)
+        .join(masks, key, "left")
+        .selectExpr(*rows.columns, *(f"bit_get({name}, _bit) <=> 1 AS {name}" for name in flags))
+    )
+
+
 def absent_from(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates whose key is not stored."""
-    # Stored copies of a key collapse before the shuffle, and the join reuses that shuffle.
-    stored_keys = stored.select(*READING_KEY).distinct()
-    return candidates.join(stored_keys.hint("merge"), list(READING_KEY), "left_anti")
+    marked = look_up(candidates, stored, {"is_stored": "true"})
+    return marked.where("NOT is_stored").drop("is_stored")
 
 
 def new_readings(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -53,17 +77,16 @@ def new_readings(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
 def inserts_and_repairs(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The candidates that are new, or that bring a value for a key stored only with nulls."""
-    stored_keys = stored.groupBy(*READING_KEY).agg(
-        *exprs("count(*) AS stored_rows", "count(aqi) AS stored_values")
-    )
+    marked = look_up(candidates, stored, {"is_stored": "true", "has_value": "aqi IS NOT NULL"})
+    null_rows = stored.where("aqi IS NULL").groupBy(*READING_KEY).count()
     return (
-        candidates.join(stored_keys.hint("merge"), list(READING_KEY), "left")
-        .where("stored_rows IS NULL OR (stored_values = 0 AND aqi IS NOT NULL)")
+        marked.where("NOT is_stored OR (NOT has_value AND aqi IS NOT NULL)")
+        .join(null_rows, list(READING_KEY), "left")
         .selectExpr(
             *READING_KEY,
             *READING_VALUES,
-            "if(stored_rows IS NULL, 'insert', 'repair') AS change_kind",
-            "coalesce(stored_rows, 0) AS replaced_rows",
+            "if(is_stored, 'repair', 'insert') AS change_kind",
+            "coalesce(count, 0) AS replaced_rows",
         )
     )
 

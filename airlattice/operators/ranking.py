@@ -14,7 +14,8 @@ from airlattice.functions.scoring import (
     min_percent,
 )
 from airlattice.operators.ordering import number_rows
-from airlattice.operators.series import daily_values, unpack_hours
+from airlattice.operators.series import hourly_values
+from airlattice.operators.sites import PER_SITE, SITE, by_site
 from airlattice.operators.stats import (
     filter_measured,
     monthly_stats,
@@ -25,7 +26,7 @@ from airlattice.operators.stats import (
 )
 from airlattice.schemas import LOCATION
 
-_BY_MONTH = "PARTITION BY latitude, longitude ORDER BY month"
+_BY_MONTH = f"{PER_SITE} ORDER BY month"
 
 
 def rank_locations(stats: DataFrame, within: Sequence[str] = ("timeframe",)) -> DataFrame:
@@ -85,7 +86,7 @@ def slider_cutoffs(stats: DataFrame) -> DataFrame:
 def monthly_rank_movement(readings: DataFrame) -> DataFrame:
     """Each location's monthly rank and typical value, against the calendar month before."""
     follows = f"lag(month) OVER ({_BY_MONTH}) = add_months(month, -1)"
-    compared = _monthly_ranks(readings).selectExpr(
+    compared = by_site(_monthly_ranks(readings)).selectExpr(
         "*",
         f"if({follows}, lag(location_rank) OVER ({_BY_MONTH}), NULL) AS previous_rank",
         f"if({follows}, lag(p50_aqi) OVER ({_BY_MONTH}), NULL) AS previous_p50",
@@ -107,11 +108,12 @@ def consistently_top(readings: DataFrame, percent: int = DEFAULT_TOP_PERCENT) ->
     month_count = ranks.where("location_rank = 1").count()
     # Month number minus tops so far stays the same exactly while a streak goes on.
     streaks = (
-        ranks.selectExpr("*", f"{is_shown(percent)} AS is_top")
+        by_site(ranks)
+        .selectExpr("*", f"{is_shown(percent)} AS is_top")
         .selectExpr(
             "*", f"year(month) * 12 + month(month) - count_if(is_top) OVER ({_BY_MONTH}) AS streak"
         )
-        .groupBy(*LOCATION, "streak")
+        .groupBy(*SITE, "streak")
         .agg(*exprs("count(*) AS months", "count_if(is_top) AS tops", "max(location_rank) worst"))
     )
     totals = exprs(
@@ -121,14 +123,16 @@ def consistently_top(readings: DataFrame, percent: int = DEFAULT_TOP_PERCENT) ->
         "max(worst) AS worst_rank",
         f"sum(tops) = {month_count} AS always_top",
     )
-    return streaks.groupBy(*LOCATION).agg(*totals).where("months_top > 0")
+    return streaks.groupBy(*SITE).agg(*totals).where("months_top > 0").drop("site")
 
 
 def ranking_sensitivity(readings: DataFrame) -> DataFrame:
     """The published all-time ranking beside one made from clean hourly values alone."""
-    published = filter_measured(readings).selectExpr(*LOCATION, "aqi", "false AS is_strict")
-    strict = unpack_hours(daily_values(readings)).selectExpr(*LOCATION, "aqi", "true AS is_strict")
-    counts = value_counts(published.unionByName(strict), [*LOCATION, "is_strict"])
+    published = value_counts(filter_measured(readings), LOCATION)
+    strict = value_counts(hourly_values(readings), SITE).drop("site")
+    counts = published.selectExpr("*", "false AS is_strict").unionByName(
+        strict.selectExpr("*", "true AS is_strict")
+    )
     stats = scored_stats(counts, ["is_strict"]).select("is_strict", *LOCATION, "sort_key")
     side_by_side = exprs(
         "max(sort_key) FILTER (WHERE NOT is_strict) AS published_key",

@@ -11,12 +11,13 @@ from airlattice.functions import exprs
 from airlattice.functions.clock import hour_of_day, hour_start, utc_date
 from airlattice.functions.measures import aqi_mean, percentile, share_above_threshold
 from airlattice.functions.scoring import CONFIDENT_POINTS
-from airlattice.operators.stats import summarize
+from airlattice.operators.sites import PER_SITE, SITE, by_site
+from airlattice.operators.stats import summarize, value_counts
 from airlattice.schemas import EXCELLENT_FROM, LOCATION, MAIN_INDEX, MAIN_INDEX_MAX, POOR_BELOW
 
 HOURS_OF_DAY = range(24)
 IS_USABLE = f"aqi_code = '{MAIN_INDEX}' AND aqi >= 0 AND aqi <= {MAIN_INDEX_MAX}"
-BY_HOUR = "PARTITION BY latitude, longitude ORDER BY hour"
+BY_HOUR = f"{PER_SITE} ORDER BY hour"
 
 
 def for_each_hour(template: str, separator: str = ", ") -> str:
@@ -24,6 +25,13 @@ def for_each_hour(template: str, separator: str = ", ") -> str:
     return separator.join(template.format(h=hour) for hour in HOURS_OF_DAY)
 
 
+# The number and the sum of the values in a packed day.
+DAY_HOURS = f"({for_each_hour('int(hours[{h}] IS NOT NULL)', ' + ')})"
+DAY_TOTAL = f"({for_each_hour('coalesce(hours[{h}], 0)', ' + ')})"
+
+_MIDDLE = "int((hour_count - 1) div 2)"
+
+
 def pack_days(readings: DataFrame, value: str) -> DataFrame:
     """One row per location and ``utc_day``, with the greatest ``value`` of its 24 ``hours``.
 
@@ -58,17 +66,13 @@ def unpack_hours(days: DataFrame) -> DataFrame:
 
 
 def hourly_values(readings: DataFrame) -> DataFrame:
-    """The hourly values as rows, already partitioned by location."""
-    return unpack_hours(daily_values(readings).repartition(*LOCATION))
+    """The hourly values as rows, already partitioned ``by_site``."""
+    return unpack_hours(by_site(daily_values(readings)))
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Each location's typical, worst and best air per day."""
-    days = daily_values(readings).selectExpr(
-        "*",
-        f"{for_each_hour('int(hours[{h}] IS NOT NULL)', ' + ')} AS hour_count",
-        f"{for_each_hour('coalesce(hours[{h}], 0)', ' + ')} AS total",
-    )
+    days = daily_values(readings).selectExpr("*", f"{DAY_HOURS} AS hour_count")
     excellent = for_each_hour(f"int((hours[{{h}}] >= {EXCELLENT_FROM}) IS TRUE)", " + ")
     return days.selectExpr(
         *LOCATION,
@@ -76,7 +80,7 @@ def daily_summary(readings: DataFrame) -> DataFrame:
         "hour_count",
         "bigint(array_min(hours)) AS min_aqi",
         "bigint(array_max(hours)) AS max_aqi",
-        "total / hour_count AS avg_aqi",
+        f"{DAY_TOTAL} / hour_count AS avg_aqi",
         "bigint(sort_array(hours, false)[int(hour_count div 2)]) AS p50_aqi",
         f"{excellent} AS hours_ge80",
         "int(array_position(hours, array_min(hours))) - 1 AS worst_hour",
@@ -84,16 +88,25 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 
 
 def well_measured_months(readings: DataFrame) -> DataFrame:
-    """The mean and median hourly value of each location and ``month`` with enough values."""
-    days = daily_values(readings).selectExpr("*", "trunc(utc_day, 'month') AS month")
-    counts = (
-        unpack_hours(days.repartition(*LOCATION, "month"))
-        .groupBy(*LOCATION, "month", "aqi")
-        .agg(*exprs("count(*) AS weight"))
+    """Each location and ``month`` with enough hourly values, with their mean and median.
+
+    A month has at most 744 values, so one row holds its ``days`` and its values ``sorted``.
+    """
+    values = "sort_array(flatten(days.hours), false)"
+    return (
+        daily_values(readings)
+        .groupBy(*LOCATION, *exprs("trunc(utc_day, 'month') AS month"))
+        .agg(
+            *exprs(
+                "collect_list(struct(utc_day, hours)) AS days",
+                f"int(sum({DAY_HOURS})) AS hour_count",
+                f"sum({DAY_TOTAL}) / sum({DAY_HOURS}) AS avg_aqi",
+            )
+        )
+        .where(f"hour_count >= {CONFIDENT_POINTS}")
+        .selectExpr("*", f"explode(array(reverse(slice({values}, 1, hour_count)))) AS sorted")
+        .selectExpr("*", f"bigint(sorted[{_MIDDLE}]) AS p50_aqi")
     )
-    measures = ["sum(weight) AS n", f"{aqi_mean()} AS avg_aqi", f"{percentile(50)} AS p50_aqi"]
-    months = summarize(counts, [*LOCATION, "month"], measures)
-    return months.where(f"n >= {CONFIDENT_POINTS}").drop("n")
 
 
 def rolling_mean(readings: DataFrame, hours: int = 24) -> DataFrame:
@@ -112,11 +125,11 @@ def rolling_mean(readings: DataFrame, hours: int = 24) -> DataFrame:
 def stuck_runs(readings: DataFrame, min_hours: int = 12) -> DataFrame:
     """Stretches of consecutive hours in which a location's value never changed."""
     # Among the hours with one value, hour minus row number is constant along a run.
-    by_value = "PARTITION BY latitude, longitude, aqi ORDER BY hour"
+    by_value = f"{PER_SITE}, aqi ORDER BY hour"
     runs = (
         hourly_values(readings)
         .selectExpr("*", f"hour - row_number() OVER ({by_value}) AS run")
-        .groupBy(*LOCATION, "aqi", "run")
+        .groupBy(*SITE, "aqi", "run")
         .agg(*exprs("min(hour) AS first", "max(hour) AS last", "count(*) AS run_hours"))
     )
     return runs.where(f"run_hours >= {min_hours}").selectExpr(
@@ -143,7 +156,7 @@ def poor_air_episodes(readings: DataFrame, min_hours: int = 3) -> DataFrame:
         )
         .where(is_poor)
     )
-    episodes = poor_hours.groupBy(*LOCATION, "episode").agg(
+    episodes = poor_hours.groupBy(*SITE, "episode").agg(
         *exprs(
             f"{hour_start('min(hour)')} AS episode_start",
             f"{hour_start('max(hour)')} AS episode_end",
@@ -154,23 +167,24 @@ def poor_air_episodes(readings: DataFrame, min_hours: int = 3) -> DataFrame:
             f"{hour_start('min(recovery)')} AS recovered_at",
         )
     )
-    return episodes.where(f"episode_hours >= {min_hours}").drop("episode")
+    return episodes.where(f"episode_hours >= {min_hours}").drop("site", "episode")
 
 
 def hour_of_day_profile(readings: DataFrame) -> DataFrame:
     """Each location's air by hour of the day, with those hours ranked from best to worst."""
+    keys = [*SITE, "hour_of_day"]
     profile = summarize(
-        hourly_values(readings).selectExpr("*", "1L AS weight"),
-        [*LOCATION, "hour_of_day"],
+        value_counts(hourly_values(readings), keys),
+        keys,
         [
-            "count(*) AS day_count",
+            "sum(weight) AS day_count",
             f"{aqi_mean()} AS avg_aqi",
             f"{percentile(10)} AS p10_aqi",
             f"{share_above_threshold()} AS share_ge80",
         ],
     )
-    best_first = "PARTITION BY latitude, longitude ORDER BY avg_aqi DESC, hour_of_day"
-    return profile.selectExpr("*", f"row_number() OVER ({best_first}) AS hour_rank")
+    best_first = f"{PER_SITE} ORDER BY avg_aqi DESC, hour_of_day"
+    return profile.selectExpr("*", f"row_number() OVER ({best_first}) AS hour_rank").drop("site")
 
 
 def fill_short_gaps(readings: DataFrame, max_hours: int = 6) -> DataFrame:
@@ -227,21 +241,9 @@ def worst_hours_by_month(readings: DataFrame, top: int = 10) -> DataFrame:
 
 def anomalies(readings: DataFrame, deviations: int = 5) -> DataFrame:
     """Hours that lie more than ``deviations`` median deviations from their month's median."""
-    # A location's month has at most 744 values, so both medians come from arrays in one row.
-    months = (
-        daily_values(readings)
-        .groupBy(*LOCATION, *exprs("trunc(utc_day, 'month') AS month"))
-        .agg(*exprs("collect_list(struct(utc_day, hours)) AS days"))
-        .selectExpr("*", "explode(array(sort_array(array_compact(flatten(days.hours))))) AS sorted")
-        .where(f"size(sorted) >= {CONFIDENT_POINTS}")
-        .selectExpr("*", "int((size(sorted) - 1) div 2) AS middle")
-        .selectExpr(
-            *LOCATION,
-            "days",
-            "bigint(sorted[middle]) AS p50_aqi",
-            "bigint(sort_array(transform(sorted, v -> abs(v - sorted[middle])))[middle])"
-            " AS median_deviation",
-        )
+    spread = f"sort_array(transform(sorted, value -> abs(value - p50_aqi)))[{_MIDDLE}]"
+    months = well_measured_months(readings).selectExpr(
+        *LOCATION, "days", "p50_aqi", f"{spread} AS median_deviation"
     )
     scored = unpack_hours(months.selectExpr("* EXCEPT (days)", "inline(days)")).selectExpr(
         *LOCATION,

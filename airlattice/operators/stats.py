@@ -15,6 +15,7 @@ from airlattice.functions.clock import timeframe_label, utc_month
 from airlattice.functions.geo import geohash, geohash_column, geohash_row, geohash_text
 from airlattice.functions.measures import map_measures
 from airlattice.functions.scoring import CONFIDENT_POINTS, sort_key
+from airlattice.operators.sites import PER_SITE, SITE, by_site
 from airlattice.schemas import LOCATION
 
 GEOHASH_LENGTH = 7
@@ -38,13 +39,9 @@ def monthly_value_counts(readings: DataFrame) -> DataFrame:
     return value_counts(dated, [*LOCATION, "month"])
 
 
-def add_all_time(monthly_counts: DataFrame) -> DataFrame:
-    """Repeat monthly counts under a null ``month``, which stands for all time.
-
-    The result is partitioned by location, so statistics per location need no further shuffle.
-    """
-    by_location = monthly_counts.repartition(*LOCATION)
-    return by_location.selectExpr("* EXCEPT (month)", "explode(array(month, NULL)) AS month")
+def add_all_time(monthly: DataFrame) -> DataFrame:
+    """Repeat monthly rows under a null ``month``, which stands for all time."""
+    return monthly.selectExpr("* EXCEPT (month)", "explode(array(month, NULL)) AS month")
 
 
 def summarize(
@@ -77,7 +74,7 @@ def geohash_locations(frame: DataFrame, precision: int = GEOHASH_LENGTH) -> Data
 
 def scored_stats(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The map's measures and sort key for each location and group of value counts."""
-    return score_locations(summarize(counts, [*LOCATION, *by], map_measures()))
+    return _score_sites(by_site(counts), by)
 
 
 def all_time_stats(readings: DataFrame) -> DataFrame:
@@ -92,7 +89,8 @@ def monthly_stats(readings: DataFrame) -> DataFrame:
 
 def timeframe_stats(monthly_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Statistics per location and ``timeframe``, monthly and all-time, from monthly counts."""
-    return label_months(scored_stats(add_all_time(monthly_counts), ["month", *by])).drop("month")
+    counts = add_all_time(by_site(monthly_counts))
+    return label_months(_score_sites(counts, ["month", *by])).drop("month")
 
 
 def combined_stats(readings: DataFrame) -> DataFrame:
@@ -158,10 +156,14 @@ def geohash_rollup(readings: DataFrame, lengths: Sequence[int] = (4, 5, 6, 7)) -
     )
 
 
+def _score_sites(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    return score_locations(summarize(counts, [*SITE, *by], map_measures())).drop("site")
+
+
 def _marked_counts(readings: DataFrame) -> DataFrame:
     """Counts with one marked row per location and timeframe, so that locations can be summed."""
-    by_value = "PARTITION BY latitude, longitude, month ORDER BY aqi"
-    return add_all_time(monthly_value_counts(readings)).selectExpr(
+    by_value = f"{PER_SITE}, month ORDER BY aqi"
+    return add_all_time(by_site(monthly_value_counts(readings))).selectExpr(
         "*",
         f"row_number() OVER ({by_value}) = 1 AS is_first",
         f"sum(weight) OVER ({by_value} {_WHOLE_GROUP}) AS location_points",

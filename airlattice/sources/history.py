@@ -6,7 +6,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame
 
-from airlattice.functions import exprs
 from airlattice.plans.periods import PAGE_HOURS
 from airlattice.schemas import REQUEST_KEY
 
@@ -85,25 +84,19 @@ class RecordedService:
         return distinct.selectExpr("*", f"{PAGE_HOURS} AS page_size")
 
     def fetch(self, requests: DataFrame, retries: RetryPolicy) -> DataFrame:
-        """See ``HistoryService``. Bodies are read only for the replies that end a request."""
-        key = list(REQUEST_KEY)
-        decided = requests.select(*key).join(self._last_attempts(retries), key, "left")
-        contents = self.replies.select("reply_id", "http_status", "replied_at", "body")
-        unanswered = decided.where("reply_id IS NULL").selectExpr(*key, "0 AS attempts")
-        answered = decided.join(contents, "reply_id")
-        return to_responses(answered.unionByName(unanswered, allowMissingColumns=True))
-
-    def _last_attempts(self, retries: RetryPolicy) -> DataFrame:
+        """See ``HistoryService``."""
+        in_order = f"OVER (PARTITION BY {', '.join(REQUEST_KEY)} ORDER BY reply_id)"
+        is_final = f"(http_status IN {RETRY_STATUSES}) IS NOT TRUE"
         # Spark applies the limit on attempts before the shuffle too, which thins a hot request.
-        tried = self.replies.selectExpr(
-            *REQUEST_KEY,
-            "reply_id",
-            f"(http_status IN {RETRY_STATUSES}) IS NOT TRUE AS is_final",
-            f"row_number() OVER (PARTITION BY {', '.join(REQUEST_KEY)} ORDER BY reply_id) AS nth",
-        ).where(f"nth <= {retries.attempts}")
-        return tried.groupBy(*REQUEST_KEY).agg(
-            *exprs(
-                "coalesce(min(nth) FILTER (WHERE is_final), max(nth)) AS attempts",
-                "coalesce(min(reply_id) FILTER (WHERE is_final), max(reply_id)) AS reply_id",
+        last_attempts = (
+            self.replies.selectExpr("*", f"row_number() {in_order} AS attempts")
+            .where(f"attempts <= {retries.attempts}")
+            .selectExpr(
+                "*",
+                f"count_if({is_final}) {in_order} AS finals_so_far",
+                f"lead(reply_id) {in_order} IS NULL AS is_last_chance",
             )
+            .where(f"if({is_final}, finals_so_far = 1, finals_so_far = 0 AND is_last_chance)")
         )
+        answered = requests.select(*REQUEST_KEY).join(last_attempts, list(REQUEST_KEY), "left")
+        return to_responses(answered.fillna({"attempts": 0}))

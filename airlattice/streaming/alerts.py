@@ -8,6 +8,7 @@ from airlattice.functions import exprs
 from airlattice.functions.clock import utc_month
 from airlattice.operators.records import clean_records
 from airlattice.operators.series import IS_USABLE
+from airlattice.operators.sites import PER_SITE, SITE, by_site
 from airlattice.runtime import cached
 from airlattice.schemas import LOCATION, POOR_BELOW, READING_KEY
 from airlattice.sources.table import Layout
@@ -83,13 +84,13 @@ def merge_spells(spells: DataFrame) -> DataFrame:
     # location's window by the calendar, however many distinct times it reports.
     start = "unix_micros(first_poor_at)"
     slots = spells.groupBy(*LOCATION, *exprs(f"{start} - pmod({start}, {_QUIET_MICROS}) AS slot"))
-    in_order = "PARTITION BY latitude, longitude ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING"
+    in_order = f"{PER_SITE} ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING"
     quiet = f"{start} - unix_micros(max(last_poor_at) OVER ({in_order} AND 1 PRECEDING))"
     return (
-        slots.agg(*joined)
+        by_site(slots.agg(*joined))
         .selectExpr("*", f"{quiet} >= {_QUIET_MICROS} AS starts_anew")
         .selectExpr("*", f"count_if(starts_anew) OVER ({in_order} AND CURRENT ROW) AS alert")
-        .groupBy(*LOCATION, "alert")
+        .groupBy(*SITE, "alert")
         .agg(*joined)
-        .drop("alert")
+        .drop("site", "alert")
     )

@@ -1,14 +1,45 @@
-"""Helpers for running DuckDB SQL over a dataset and comparing results."""
+"""Helpers for building rows, running DuckDB SQL over a dataset and comparing results."""
 
 import os
+from datetime import UTC, datetime
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.sources.dataset import TABLE_SCHEMAS
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
+
+def at(text: str) -> datetime:
+    """A UTC time from ISO text without a zone."""
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def arrow_rows(rows: list[tuple], schema: str) -> pa.Table:
+    """Rows as an Arrow table with a flat Spark schema."""
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
+    columns = [[row[position] for row in rows] for position in range(len(fields))]
+    return pa.table(columns, pa.schema(fields))
+
+
+def frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """Rows as a DataFrame."""
+    return spark.createDataFrame(arrow_rows(rows, schema))
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """A result's rows as sorted tuples, with times in UTC."""
+    return [tuple(row.values()) for row in _sorted(result).to_pylist()]
+
 
 def shared_dataset(name: str) -> str:
     """The folder of one of the shared test datasets."""
