@@ -15,6 +15,6 @@ def exprs(*texts: str) -> list[Column]:
 
 
 def quoted(text: str) -> str:
-    """Return ``text`` as a SQL string literal."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """Return ``text`` as a SQL string literal, safe from Spark's ``${...}`` substitution too."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
     return f"'{escaped}'"

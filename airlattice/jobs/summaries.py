@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.series import daily_summary
 from airlattice.operators.sketches import AREA_SUMMARIES, area_summaries
 from airlattice.operators.stats import (
@@ -79,7 +80,8 @@ class StatsTable:
             self._stats.overwrite(timeframe_stats(self._counts.read()), progress)
             return
         gained = self._counts.read(since=summarised).select(*LOCATION, "month").distinct()
-        updated = timeframe_stats(self._counts.read().join(gained, list(LOCATION), "left_semi"))
+        touched = broadcast_if_small(gained.select(*LOCATION))
+        updated = timeframe_stats(self._counts.read().join(touched, list(LOCATION), "left_semi"))
         changed = updated.join(label_months(add_all_time(gained)), list(STATS_KEY), "left_semi")
         self._stats.upsert(changed, STATS_KEY, progress)
 

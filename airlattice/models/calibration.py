@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
 from airlattice.functions.text import whole_number
+from airlattice.models.features import within_scale
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.responses import ARCHIVE_PREFIX, timed_entries
-from airlattice.schemas import MAIN_INDEX
+from airlattice.runtime import materialize
+from airlattice.schemas import MAIN_INDEX, READING_KEY
 
 
 def fit_local_indexes(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
@@ -31,3 +34,19 @@ def fit_local_indexes(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataF
         )
     )
     return lines.where("varies").drop("varies")
+
+
+def translate_fallbacks(readings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each distinct reading of a calibrated local index, with its value on the main scale."""
+    fallbacks = readings.where(f"aqi_code <> '{MAIN_INDEX}' AND aqi IS NOT NULL")
+    return (
+        fallbacks.select(*READING_KEY, "aqi_code", "aqi")
+        .distinct()
+        .join(broadcast_if_small(materialize(lines)), "aqi_code")
+        .selectExpr(
+            *READING_KEY,
+            "aqi_code",
+            "aqi AS local_aqi",
+            f"{within_scale('intercept + slope * aqi')} AS calibrated_aqi",
+        )
+    )

@@ -1,16 +1,13 @@
 """Fair scores for locations that were measured in different hours."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from airlattice.functions import exprs
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.series import DAY_HOURS, DAY_TOTAL, daily_values, for_each_hour
 from airlattice.operators.sites import PER_SITE, SITE, by_site
 from airlattice.runtime import cached, materialize
 
-# The effects take about 250 bytes a day, so this many days are a broadcast of 10 MB.
-MOST_BROADCAST_DAYS = 40_000
-
 
 def coverage_adjusted_scores(readings: DataFrame, sweeps: int = 10) -> DataFrame:
     """Separate each location's level from region-wide hourly effects, by alternating means.
@@ -27,10 +24,10 @@ def coverage_adjusted_scores(readings: DataFrame, sweeps: int = 10) -> DataFrame
     with cached(series):
         calendar = series.select("utc_day").distinct()
         effects = materialize(calendar.selectExpr("*", "array_repeat(0d, 24) AS effects"))
-        is_small = effects.count() <= MOST_BROADCAST_DAYS
+        hour_count = 24 * effects.count()
 
         def beside(effects: DataFrame) -> DataFrame:
-            return series.join(F.broadcast(effects) if is_small else effects, "utc_day")
+            return series.join(broadcast_if_small(effects, hour_count), "utc_day")
 
         for _ in range(sweeps - 1):
             levelled = beside(effects).selectExpr("utc_day", "hours", level)

@@ -16,7 +16,7 @@ from airlattice.runtime import materialize
 from airlattice.schemas import LOCATION, MAIN_INDEX_MAX
 
 _NO_VALUE = -1
-_NEIGHBOURING_HOURS = (1, 2, 3)
+_DISTANCES = range(1, 7)
 
 
 def impute_hours(readings: DataFrame, hold_out_one_in: int = 10) -> DataFrame:
@@ -33,14 +33,14 @@ def impute_hours(readings: DataFrame, hold_out_one_in: int = 10) -> DataFrame:
         return f"({value_at(offset)} - {usual_at(offset)})"
 
     before, after = (
-        f"coalesce({', '.join(surprise(side * distance) for distance in range(1, 13))})"
+        f"coalesce({', '.join(surprise(side * distance) for distance in _DISTANCES)})"
         for side in (-1, 1)
     )
     hours = hours.selectExpr("*", f"{before} AS before", f"{after} AS after")
     features = [
         "(before + after) / 2",
         "if(before IS NULL OR after IS NULL, coalesce(before, after), 0)",
-        *(f"{surprise(-n)} + {surprise(n)} - before - after" for n in _NEIGHBOURING_HOURS[1:]),
+        *(f"{surprise(-n)} + {surprise(n)} - before - after" for n in (2, 3)),
     ]
     is_visible = f"{value_at(0)} IS NOT NULL"
     correction = fit_linear(hours.where(is_visible), features, surprise(0))

@@ -14,7 +14,7 @@ from airlattice.operators.merge import look_up
 from airlattice.operators.records import filter_period
 from airlattice.operators.responses import ARCHIVE_PREFIX, archive_records, inspect_objects
 from airlattice.runtime import materialize
-from airlattice.schemas import LOCATION, READING_KEY
+from airlattice.schemas import LOCATION, MAIN_INDEX, READING_KEY
 
 # The Python types that the json module produces, and their names in JSON.
 _JSON_TYPES = {
@@ -68,6 +68,25 @@ def reconcile(objects: DataFrame, readings: DataFrame, prefix: str = ARCHIVE_PRE
     )
 
 
+def revisions(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
+    """The hours whose main-index value differs between their first and their latest response.
+
+    The readings table keeps whichever value it saw first, so it never shows these corrections.
+    Of several values with the same ``updated_at``, the greatest counts.
+    """
+    is_measured = f"aqi_code = '{MAIN_INDEX}' AND aqi IS NOT NULL"
+    measured = archive_records(objects, prefix).where(is_measured)
+    versions = measured.groupBy(*READING_KEY).agg(
+        *exprs(
+            "min(updated_at) AS first_seen",
+            "max(struct(-unix_micros(updated_at), aqi)).aqi AS first_aqi",
+            "max(updated_at) AS last_seen",
+            "max(struct(updated_at, aqi)).aqi AS latest_aqi",
+        )
+    )
+    return versions.where("first_aqi <> latest_aqi")
+
+
 def field_profile(objects: DataFrame) -> DataFrame:
     """Which paths and JSON types occur in the bodies, at any depth, how often and since when.
 

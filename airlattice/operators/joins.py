@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 ROWS_PER_SALT = 250_000
 # A key that is not among this many commonest holds under a thousandth of the rows.
 MOST_HOT_KEYS = 1000
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(frame: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Mark a frame of a few fixed-width columns for broadcast, if a count shows it to be small.
+
+    Adaptive execution would find that out too, but only after shuffling the other side of the
+    join. A larger frame is returned as it is, for a shuffle join.
+    """
+    row_count = frame.count() if row_count is None else row_count
+    return F.broadcast(frame) if row_count <= BROADCAST_ROWS else frame
 
 
 def salted_join(

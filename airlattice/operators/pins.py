@@ -90,18 +90,17 @@ def best_nearby(
         radius_m,
         best_of_crowd,
     )
-    per_pin = f"PARTITION BY pin_id {best_first}"
-    whole_pin = f"{per_pin} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    ranked = candidates.selectExpr(
+    # Taken apart, the top few and the count both shrink a pin's candidates before the shuffle.
+    chosen = candidates.selectExpr(
         "pin_id",
-        f"row_number() OVER ({per_pin}) AS choice",
+        f"row_number() OVER (PARTITION BY pin_id {best_first}) AS choice",
         "near_latitude AS latitude",
         "near_longitude AS longitude",
         "distance_m",
         "sort_key",
-        f"sum(stands_for) OVER ({whole_pin}) AS candidate_count",
-    )
-    return ranked.where(f"choice <= {choices}")
+    ).where(f"choice <= {choices}")
+    counts = candidates.groupBy("pin_id").agg(*exprs("sum(stands_for) AS candidate_count"))
+    return chosen.join(counts, "pin_id")
 
 
 def aqi_at_pin_time(
@@ -122,7 +121,7 @@ def aqi_at_pin_time(
     newest_first = (f"pin_hour - {age}" for age in range(max_age_hours + 1))
     latest = ", ".join(f"nvl2(get(hours, int({h} - day * 24)), {h}, NULL)" for h in newest_first)
     contributions = (
-        pairs_within(probes, days, radius_m, by=["day"])
+        pairs_within(probes, days, radius_m, by=["day"], copy_probes=True)
         .selectExpr("*", f"coalesce({latest}) AS hour")
         .where("hour IS NOT NULL")
         .selectExpr("*", "get(hours, int(hour - day * 24)) AS aqi")

@@ -10,7 +10,7 @@ They look at their inputs more than once, so pass frames that are cheap to read.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +24,7 @@ from airlattice.runtime import materialize
 CROWD_SIZE = 256
 
 _PARTS_PER_AXIS = 4
+_EVERY_PART = f"explode(sequence(0, {_PARTS_PER_AXIS**2 - 1}))"
 # Covers the rounding of distances to whole metres, and floating-point error.
 _MARGIN_M = 1
 _DISTANCE = whole_metres(great_circle_m("latitude", "longitude", "near_latitude", "near_longitude"))
@@ -92,29 +93,31 @@ class Grid:
 
 
 def pairs_within(
-    probes: DataFrame, targets: DataFrame, radius_m: int, by: Sequence[str] = ()
+    probes: DataFrame,
+    targets: DataFrame,
+    radius_m: int,
+    by: Sequence[str] = (),
+    copy_probes: bool = False,
 ) -> DataFrame:
-    """Every probe with every target in range and ``distance_m``, for results that need each."""
-    reach, located = _on_grid(probes, targets, radius_m)
-    return _in_range(salted_join(reach, located, [*by, "cell"]), radius_m)
+    """Every probe with every target in range and ``distance_m``, for results that need each.
+
+    Targets are copied to the cells around them, so a probe's pairs all arise in one task and can
+    be reduced there. Set ``copy_probes`` instead if the targets are much the larger side.
+    """
+    grid = _search_grid(radius_m)
+    if copy_probes:
+        probes, targets = grid.cover(probes, radius_m), grid.locate(targets)
+    else:
+        probes, targets = grid.locate(probes), grid.cover(targets, radius_m)
+    pairs = salted_join(probes, targets.withColumnsRenamed(_AS_TARGET), [*by, "cell"])
+    return _in_range(pairs, radius_m)
 
 
 def digested_within(
     probes: DataFrame, targets: DataFrame, radius_m: int, digest: Digest, by: Sequence[str] = ()
 ) -> DataFrame:
     """Like ``pairs_within``, but a crowd that is wholly in range appears only as its digest."""
-    keys = [*by, "cell"]
-    reach, located = _on_grid(probes, targets, radius_m)
-    found = []
-    for level in _levels(located, keys):
-        found.append(_in_range(salted_join(reach, level.loose, keys), radius_m))
-        if level.crowds is not None:
-            near = _near_crowds(reach, level.crowds, keys, radius_m)
-            enclosed = near.where(f"_farthest_m <= {radius_m}").select(*reach.columns)
-            stand_ins = digest(level.packed, keys)
-            found.append(_in_range(salted_join(enclosed, stand_ins, keys), radius_m))
-            reach = _enter(near.where(f"_farthest_m > {radius_m}").select(*reach.columns))
-    return reduce(DataFrame.unionByName, found)
+    return _search(probes, targets, radius_m, by, f"_farthest_m > {radius_m}", digest)
 
 
 def totals_within(
@@ -146,12 +149,13 @@ def nearest_within(
     """
     others = [_AS_TARGET.get(name, name) for name in targets.drop(tie_break, *by).columns]
     nearest = exprs(f"min(struct(distance_m, {tie_break}, {', '.join(others)})) AS nearest")
+    may_be_nearest = f"_nearest_m <= min(_farthest_m) OVER (PARTITION BY {probe_id})"
     found = []
     for radius_m in radii_m:
         if found:
             found[-1] = materialize(found[-1])
             probes = materialize(probes.join(found[-1], probe_id, "left_anti"))
-        contenders = _nearest_contenders(probes, targets, radius_m, probe_id, [*by, "cell"])
+        contenders = _search(probes, targets, radius_m, by, may_be_nearest)
         found.append(contenders.groupBy(probe_id).agg(*nearest))
     return reduce(DataFrame.unionByName, found).select(probe_id, "nearest.*")
 
@@ -178,18 +182,43 @@ def linked_cells(located: DataFrame, radius_m: int, by: Sequence[str] = ()) -> D
     )
 
 
-@dataclass(frozen=True)
-class _Level:
-    """Targets at one depth: ``loose`` ones, and those ``packed`` into the boxes ``crowds``."""
+def _search_grid(radius_m: int) -> Grid:
+    return Grid(radius_m + _MARGIN_M)
 
-    loose: DataFrame
-    crowds: DataFrame | None = None
-    packed: DataFrame | None = None
 
+def _search(
+    probes: DataFrame,
+    targets: DataFrame,
+    radius_m: int,
+    by: Sequence[str],
+    enters: str,
+    digest: Digest | None = None,
+) -> DataFrame:
+    """Pair probes with loose targets, and go down into each crowd for which ``enters`` holds.
 
-def _on_grid(probes: DataFrame, targets: DataFrame, radius_m: int) -> tuple[DataFrame, DataFrame]:
-    grid = Grid(radius_m + _MARGIN_M)
-    return grid.cover(probes, radius_m), grid.locate(targets).withColumnsRenamed(_AS_TARGET)
+    That condition sees the bounds of ``_near_crowds``. Other crowds appear as their digest, if any.
+    """
+    grid, keys = _search_grid(radius_m), [*by, "cell"]
+    members = grid.locate(targets).withColumnsRenamed(_AS_TARGET)
+    reach = grid.cover(probes, radius_m)
+    found = []
+    while not (crowds := _crowds(members, keys)).isEmpty():
+        crowds = materialize(crowds)
+        boxed = materialize(salted_join(members, crowds, keys, "left"))
+        packed = boxed.where("_size IS NOT NULL")
+        found.append(salted_join(reach, boxed.where("_size IS NULL").select(members.columns), keys))
+
+        near = _near_crowds(reach, crowds, keys, radius_m).selectExpr("*", f"{enters} AS _enters")
+        if digest:
+            settled = near.where("NOT _enters").select(reach.columns)
+            found.append(salted_join(settled, digest(packed.select(members.columns), keys), keys))
+        entering = near.where("_enters").selectExpr(*reach.columns, f"{_EVERY_PART} AS _part")
+        reach = _narrow_cell(entering)
+        members = _narrow_cell(packed.selectExpr(*members.columns, f"{_part_of_box()} AS _part"))
+    if not found:
+        return pairs_within(probes, targets, radius_m, by)
+    found.append(salted_join(reach, members, keys))
+    return _in_range(reduce(DataFrame.unionByName, found), radius_m)
 
 
 def _in_range(pairs: DataFrame, radius_m: int) -> DataFrame:
@@ -197,36 +226,18 @@ def _in_range(pairs: DataFrame, radius_m: int) -> DataFrame:
     return measured.where(f"distance_m <= {radius_m}")
 
 
-def _levels(targets: DataFrame, keys: list[str]) -> Iterator[_Level]:
-    """Split crowded cells by their bounding boxes, level by level, until none is left."""
-    columns = targets.columns
-    box = exprs(
-        "count(*) AS _size",
-        "min(near_latitude) AS _south",
-        "max(near_latitude) AS _north",
-        "min(near_longitude) AS _west",
-        "max(near_longitude) AS _east",
-    )
-    row, column = (
-        f"least(floor(coalesce(try_divide({at} - {low}, {high} - {low}), 0) * {_PARTS_PER_AXIS}), "
-        f"{_PARTS_PER_AXIS - 1})"
-        for at, low, high in (
-            ("near_latitude", "_south", "_north"),
-            ("near_longitude", "_west", "_east"),
+def _crowds(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The bounding boxes of the crowded cells that can still be split."""
+    boxes = members.groupBy(*keys).agg(
+        *exprs(
+            "count(*) AS _size",
+            "min(near_latitude) AS _south",
+            "max(near_latitude) AS _north",
+            "min(near_longitude) AS _west",
+            "max(near_longitude) AS _east",
         )
     )
-    while True:
-        boxes = targets.groupBy(*keys).agg(*box)
-        crowds = boxes.where(f"_size > {CROWD_SIZE} AND (_south < _north OR _west < _east)")
-        if crowds.isEmpty():
-            yield _Level(targets)
-            return
-        crowds = materialize(crowds)
-        boxed = materialize(salted_join(targets, crowds, keys, "left"))
-        packed = boxed.where("_size IS NOT NULL")
-        yield _Level(boxed.where("_size IS NULL").select(*columns), crowds, packed.select(*columns))
-        parted = packed.selectExpr(*columns, f"{row} * {_PARTS_PER_AXIS} + {column} AS _part")
-        targets = _narrow_cell(parted)
+    return boxes.where(f"_size > {CROWD_SIZE} AND (_south < _north OR _west < _east)")
 
 
 def _near_crowds(reach: DataFrame, crowds: DataFrame, keys: list[str], radius_m: int) -> DataFrame:
@@ -245,27 +256,14 @@ def _near_crowds(reach: DataFrame, crowds: DataFrame, keys: list[str], radius_m:
     return materialize(bounded.where(f"_nearest_m <= {radius_m}"))
 
 
-def _enter(reach: DataFrame) -> DataFrame:
-    """Send probes on to every part of the crowds that they could not settle."""
-    parts = f"explode(sequence(0L, {_PARTS_PER_AXIS**2 - 1}L))"
-    return _narrow_cell(reach.selectExpr("*", f"{parts} AS _part"))
+def _part_of_box() -> str:
+    def place(value: str, low: str, high: str) -> str:
+        fraction = f"coalesce(try_divide({value} - {low}, {high} - {low}), 0)"
+        return f"least(floor({fraction} * {_PARTS_PER_AXIS}), {_PARTS_PER_AXIS - 1})"
+
+    row = place("near_latitude", "_south", "_north")
+    return f"{row} * {_PARTS_PER_AXIS} + {place('near_longitude', '_west', '_east')}"
 
 
 def _narrow_cell(frame: DataFrame) -> DataFrame:
     return frame.selectExpr("* EXCEPT (cell, _part)", "concat(cell, '/', _part) AS cell")
-
-
-def _nearest_contenders(
-    probes: DataFrame, targets: DataFrame, radius_m: int, probe_id: str, keys: list[str]
-) -> DataFrame:
-    """The pairs in range, without the crowds that are surely farther off than another crowd."""
-    reach, located = _on_grid(probes, targets, radius_m)
-    found = []
-    for level in _levels(located, keys):
-        found.append(_in_range(salted_join(reach, level.loose, keys), radius_m))
-        if level.crowds is not None:
-            near = _near_crowds(reach, level.crowds, keys, radius_m).selectExpr(
-                "*", f"min(_farthest_m) OVER (PARTITION BY {probe_id}) AS _assured_m"
-            )
-            reach = _enter(near.where("_nearest_m <= _assured_m").select(*reach.columns))
-    return reduce(DataFrame.unionByName, found)

@@ -100,8 +100,14 @@ def combined_stats(readings: DataFrame) -> DataFrame:
 
 def timeframe_summary(readings: DataFrame) -> DataFrame:
     """The timeframes in menu order, each with its coverage and region-wide measures."""
+    by_value = f"{PER_SITE}, month ORDER BY aqi"
     pooled = (
-        _marked_counts(readings)
+        add_all_time(by_site(monthly_value_counts(readings)))
+        .selectExpr(
+            "*",
+            f"row_number() OVER ({by_value}) = 1 AS is_first",
+            f"sum(weight) OVER ({by_value} {_WHOLE_GROUP}) AS location_points",
+        )
         .groupBy("month", "aqi")
         .agg(
             *exprs(
@@ -135,14 +141,27 @@ def geohash_rollup(readings: DataFrame, lengths: Sequence[int] = (4, 5, 6, 7)) -
         f"{geohash_column('longitude', length)} AS cell_column)"
         for length in lengths
     )
-    keys = ["cell_row", "cell_column", "cell_length", "month"]
+    cell = ["cell_row", "cell_column", "cell_length"]
+    # Marking one row per location and month, and one per location, lets locations be summed.
+    before = f"lag(month) OVER ({PER_SITE} ORDER BY month)"
     pooled = (
-        _marked_counts(readings)
+        by_site(monthly_value_counts(readings))
+        .selectExpr("*", f"{before} AS before")
         .selectExpr("*", f"inline(array({cells}))")
-        .groupBy(*keys, "aqi")
-        .agg(*exprs("sum(weight) AS weight", "count_if(is_first) AS locations"))
+        .groupBy(*cell, "month", "aqi")
+        .agg(
+            *exprs(
+                "sum(weight) AS weight",
+                "count_if(NOT before <=> month) AS new_in_month",
+                "count_if(before IS NULL) AS new_ever",
+            )
+        )
+    )
+    summary = summarize(
+        add_all_time(pooled.repartition(*cell)),
+        [*cell, "month"],
+        ["sum(nvl2(month, new_in_month, new_ever)) AS location_count", *map_measures()],
     )
-    summary = summarize(pooled, keys, ["sum(locations) AS location_count", *map_measures()])
     return label_months(summary).selectExpr(
         "timeframe",
         f"{geohash_text('cell_row', 'cell_column', 'cell_length')} AS geohash",
@@ -158,13 +177,3 @@ def geohash_rollup(readings: DataFrame, lengths: Sequence[int] = (4, 5, 6, 7)) -
 
 def _score_sites(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return score_locations(summarize(counts, [*SITE, *by], map_measures())).drop("site")
-
-
-def _marked_counts(readings: DataFrame) -> DataFrame:
-    """Counts with one marked row per location and timeframe, so that locations can be summed."""
-    by_value = f"{PER_SITE}, month ORDER BY aqi"
-    return add_all_time(by_site(monthly_value_counts(readings))).selectExpr(
-        "*",
-        f"row_number() OVER ({by_value}) = 1 AS is_first",
-        f"sum(weight) OVER ({by_value} {_WHOLE_GROUP}) AS location_points",
-    )

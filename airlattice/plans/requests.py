@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from airlattice.functions import exprs
 from airlattice.functions.clock import period_end, period_start, time_literal, utc_date
 from airlattice.operators.coverage import COMPLETE_ROWS
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.ordering import number_rows
 from airlattice.operators.records import HAS_LOCATION, filter_period, round_coordinates
 from airlattice.plans.periods import PAGE_HOURS, Period, trailing_periods
@@ -57,7 +58,7 @@ def weekly_requests(job_runs: DataFrame, locations: DataFrame) -> DataFrame:
     listed = locations.where(HAS_LOCATION).selectExpr(
         "*", f"int(pmod(loc_idx, {ROTATION_GROUPS})) AS rotation_group"
     )
-    return listed.join(runs, "rotation_group").selectExpr(
+    return listed.join(broadcast_if_small(runs), "rotation_group").selectExpr(
         "run_id",
         "loc_idx",
         "rotation_group",

@@ -6,14 +6,14 @@ from airlattice.jobs import replay
 from airlattice.operators import archive_checks, responses
 from airlattice.operators.responses import ARCHIVE_PREFIX
 from airlattice.queries.rehearsal import PUBLISHED_AT, empty_workspace, stocked_workspace
+from airlattice.schemas import READING_KEY, READING_VALUES
 from airlattice.sources.dataset import load
 
 
 def replay_archive(spark: SparkSession, data_dir: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """Replay the objects under a name prefix and return the readings that this inserted."""
-    objects = load(spark, data_dir, "raw_archive")
-    report = replay.replay_archive(stocked_workspace(spark, data_dir), objects, PUBLISHED_AT, prefix)
-    return report.merge.inserted
+    workspace, objects = stocked_workspace(spark, data_dir), load(spark, data_dir, "raw_archive")
+    return replay.replay_archive(workspace, objects, PUBLISHED_AT, prefix).merge.inserted
 
 
 def audit_archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +21,17 @@ def audit_archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay.audit_archive(empty_workspace(spark), load(spark, data_dir, "raw_archive"))
 
 
+def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace every record that a replay would load back to the object it came from."""
+    records = responses.archive_records(load(spark, data_dir, "raw_archive"))
+    return records.select("object_name", *READING_KEY, *READING_VALUES)
+
+
+def archive_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the hours whose value the service has revised, which an insert-only merge ignores."""
+    return archive_checks.revisions(load(spark, data_dir, "raw_archive"))
+
+
 def archive_all_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the archive to one row per hour and index, local indexes included."""
     return responses.all_indexes(load(spark, data_dir, "raw_archive"))

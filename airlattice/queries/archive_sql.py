@@ -32,6 +32,15 @@ SELECT object_name, verdict,
     if(verdict IN ('no_records', 'ok'), coalesce(found, 0), NULL) AS record_count
 FROM judged"""
 
+ARCHIVE_RECORDS = f"SELECT object_name, {READING_COLUMNS} FROM {records(USABLE_OBJECTS)}"
+
+ARCHIVE_REVISIONS = f"""
+SELECT latitude, longitude, datetime,
+    min(updated_at) AS first_seen, first(aqi ORDER BY updated_at, aqi DESC) AS first_aqi,
+    max(updated_at) AS last_seen, last(aqi ORDER BY updated_at, aqi) AS latest_aqi
+FROM {records(USABLE_OBJECTS)} WHERE aqi_code = 'uAQI' AND aqi IS NOT NULL
+GROUP BY latitude, longitude, datetime HAVING first_aqi <> latest_aqi"""
+
 ARCHIVE_ALL_INDEXES = f"""
 SELECT object_name, hour_pos::INT AS hour_pos, (place - 1)::INT AS index_pos, latitude, longitude,
     datetime, {whole_number("(item ->> 'aqi')")} AS aqi, item ->> 'code' AS aqi_code,

@@ -15,6 +15,12 @@ def calibrate_local_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.fit_local_indexes(load(spark, data_dir, "raw_archive"))
 
 
+def calibrated_fallback_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Translate the stored readings of local indexes to the main index's scale."""
+    lines = calibrate_local_indexes(spark, data_dir)
+    return calibration.translate_fallbacks(load(spark, data_dir, "readings"), lines)
+
+
 def coverage_adjusted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare locations fairly although they were measured in different hours."""
     return hour_effects.coverage_adjusted_scores(load(spark, data_dir, "readings"))

@@ -17,6 +17,11 @@ lines AS (
 SELECT aqi_code, pair_count, slope, intercept, sqrt(avg((y - intercept - slope * x) ^ 2)) AS rmse
 FROM lines JOIN pairs USING (aqi_code) GROUP BY ALL"""
 
+CALIBRATED_FALLBACK_READINGS = f"""
+SELECT DISTINCT latitude, longitude, datetime, aqi_code, aqi AS local_aqi,
+    least(greatest(intercept + slope * aqi, 0), 100) AS calibrated_aqi
+FROM readings JOIN ({CALIBRATE_LOCAL_INDEXES}) USING (aqi_code) WHERE aqi IS NOT NULL"""
+
 _SWEEPS = ",".join(
     f"""
 levels_{sweep} AS MATERIALIZED (

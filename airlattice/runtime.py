@@ -23,6 +23,22 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Settings that only take effect when a session starts.
+STARTUP_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # One ingest run generates more classes than Spark caches by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds jars of its own, so all of them can share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site costs several calls to the JVM for every column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder for a process that runs nothing but this library."""
+    return SparkSession.builder.appName("airlattice").config(map=STARTUP_DEFAULTS)
+
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``SESSION_DEFAULTS``, leaving alone every setting that the user has made."""

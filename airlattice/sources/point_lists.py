@@ -79,6 +79,8 @@ def upload_records(files: DataFrame) -> DataFrame:
         .where("latitude_at >= 0 AND longitude_at >= 0")
         .selectExpr("* EXCEPT (records)", "posexplode(records) AS (line, record)")
         .where("line > 0")
+        # One upload can hold most of the records; their fields are parsed in parallel anyway.
+        .hint("rebalance")
         .selectExpr("*", f"{_fields('record')} AS fields")
         .selectExpr("*", *(f"{_unquoted(f'get(fields, {n}_at)')} AS {n}" for n in LOCATION))
     )

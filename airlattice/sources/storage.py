@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
@@ -50,11 +51,11 @@ class Storage:
         with closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(bytearray(text, "utf-8"))
 
-    def move_if_absent(self, source: str, target: str) -> bool:
-        """Give a finished file its final name, unless that name is taken."""
-        destination = self._path(target)
-        self._fs.mkdirs(destination.getParent())
-        return not self._fs.exists(destination) and self._fs.rename(self._path(source), destination)
+    def create_if_absent(self, path: str, text: str) -> bool:
+        """Make a small file appear whole, unless its name is taken."""
+        draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
+        self.create(draft, text)
+        return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
 
     def move_over(self, source: str, target: str) -> None:
         """Put a finished file in the place of an older one, so that readers see either whole."""

@@ -13,12 +13,15 @@ manages retention.
 import json
 import posixpath
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airlattice.functions import exprs
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.runtime import cached
 from airlattice.sources.storage import Storage
 
@@ -26,7 +29,7 @@ Progress = Mapping[str, int]
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table since it was opened. Nothing was written; run again."""
+    """Another writer changed the table since it was opened. The write did not count; run again."""
 
 
 @dataclass(frozen=True)
@@ -82,29 +85,24 @@ class ParquetTable:
             ]
         )
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in."""
-        values = rows.selectExpr(f"{self.layout.partition_value} AS value").distinct()
-        return {row[0] for row in values.selectExpr("string(value)").collect()}
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions that ``rows`` belong in, with the number of rows for each."""
+        sizes = rows.groupBy(*exprs(f"{self.layout.partition_value} AS value")).count()
+        return dict(sizes.selectExpr("string(value)", "count").collect())
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Add rows."""
-        return self._write(rows, lambda written: (), progress)
+        return self._commit(rows, (), progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(rows, lambda written: self.partitions(), progress)
+        return self._commit(rows, self.partitions(), progress)
 
     def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection[str] | None = None,
-        progress: Progress | None = None,
+        self, rows: DataFrame, partitions: Collection[str], progress: Progress | None = None
     ) -> DataFrame:
-        """Drop ``partitions``, by default those that ``rows`` fall in, and add ``rows``."""
-        return self._write(
-            rows, lambda written: written if partitions is None else partitions, progress
-        )
+        """Drop ``partitions`` and add ``rows``."""
+        return self._commit(rows, partitions, progress)
 
     def upsert(
         self,
@@ -123,9 +121,9 @@ class ParquetTable:
         with cached(rows):
             touched = self.partitions_of(rows.where(may_replace))
             keys = rows.where(may_replace).select(*key).distinct()
-            kept = self.read(touched).join(keys, list(key), "left_anti")
-            merged = kept.unionByName(rows.selectExpr(*self._schema.names))
-            return self.replace_partitions(merged, touched, progress)
+            keys = broadcast_if_small(keys, sum(touched.values()))
+            kept = self.read(touched).join(keys, list(key), "left_anti") if touched else None
+            return self._commit(rows, touched, progress, kept)
 
     def consolidate(self, most_folders: int = 64) -> None:
         """Rewrite the partitions that many small writes have scattered. No row changes."""
@@ -149,38 +147,46 @@ class ParquetTable:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._schema.names).to(self._schema)
 
-    def _write(
+    def _commit(
         self,
         rows: DataFrame,
-        replaced: Callable[[set[str]], Collection[str]],
+        dropped: Collection[str],
         progress: Progress | None,
+        carried_over: DataFrame | None = None,
     ) -> DataFrame:
-        old, layout = self.manifest, self.layout
-        version = old.version + 1
-        with self._storage.new_folder(f"{self.root}/data", f"{version:08d}-", keep=True) as target:
-            (
-                self._conform(rows)
-                .selectExpr("*", f"{layout.partition_value} AS {layout.partition_name}")
-                .sortWithinPartitions(layout.partition_name, *layout.sort_by)
-                .write.partitionBy(layout.partition_name)
-                .parquet(target)
-            )
-            added = [f"{posixpath.basename(target)}/{name}" for name in self._storage.names(target)]
-            dropped = replaced({_partition(folder) for folder in added})
-            kept = [folder for folder in old.folders if _partition(folder) not in dropped]
-            manifest = Manifest(
-                version=version,
-                folders=kept + added,
-                last_rewrite=old.last_rewrite if kept == old.folders else version,
-                progress={**old.progress, **(progress or {})},
-            )
-            draft = f"{target}/_manifest.json"
-            self._storage.create(draft, json.dumps(asdict(manifest)))
-        if not self._storage.move_if_absent(draft, f"{self.root}/manifests/{version:08d}.json"):
+        old, version = self.manifest, self.manifest.version + 1
+        untouched = [folder for folder in old.folders if _partition(folder) not in dropped]
+        with ExitStack() as cleanup:
+
+            def write(frame: DataFrame) -> list[str]:
+                target = self._storage.new_folder(f"{self.root}/data", f"{version:08d}-", keep=True)
+                return self._write(frame, cleanup.enter_context(target))
+
+            rewritten = [] if carried_over is None else write(carried_over)
+            added = write(rows)
+        manifest = Manifest(
+            version=version,
+            folders=untouched + rewritten + added,
+            last_rewrite=old.last_rewrite if untouched == old.folders else version,
+            progress={**old.progress, **(progress or {})},
+        )
+        path = f"{self.root}/manifests/{version:08d}.json"
+        if not self._storage.create_if_absent(path, json.dumps(asdict(manifest))):
             raise ConcurrentWriteError(f"{self.root} has moved past version {old.version}")
         self.manifest = manifest
         return self._read_folders(added)
 
+    def _write(self, rows: DataFrame, target: str) -> list[str]:
+        layout = self.layout
+        (
+            self._conform(rows)
+            .selectExpr("*", f"{layout.partition_value} AS {layout.partition_name}")
+            .sortWithinPartitions(layout.partition_name, *layout.sort_by)
+            .write.partitionBy(layout.partition_name)
+            .parquet(target)
+        )
+        return [f"{posixpath.basename(target)}/{name}" for name in self._storage.names(target)]
+
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             # The limit tells the optimizer that the frame is empty, so joins with it disappear.

@@ -9,6 +9,7 @@ from airlattice.functions import exprs
 from airlattice.functions.clock import period_start, utc_date, utc_month
 from airlattice.jobs.summaries import STATS, STATS_KEY
 from airlattice.operators.coverage import COMPLETE_ROWS
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.records import clean_records
 from airlattice.operators.stats import label_months, scored_stats, value_counts
 from airlattice.schemas import LOCATION
@@ -56,7 +57,7 @@ class KeyedSummary(StreamJob):
         touched = facts.read(facts.partitions(since=seen))
         if seen:
             groups = facts.read(since=seen).select(*self.group).distinct()
-            touched = touched.join(groups, list(self.group), "left_semi")
+            touched = touched.join(broadcast_if_small(groups), list(self.group), "left_semi")
         changed = self.summarise(self.combine(touched))
         self.table.upsert(changed, self.summary_key, {"facts": facts.manifest.version})
 
