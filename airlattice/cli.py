@@ -13,6 +13,7 @@ from airlattice.functions.clock import PERIOD_DAYS
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
 from airlattice.jobs import ingest, load, publish, replay
 from airlattice.jobs.workspace import Workspace
+from airlattice.operators.coverage import list_changes
 from airlattice.operators.map_views import map_markers
 from airlattice.operators.responses import ARCHIVE_PREFIX
 from airlattice.queries.catalog import all_queries
@@ -20,10 +21,25 @@ from airlattice.runtime import session_builder, tune
 from airlattice.sources.archive import scan_raw_archive
 from airlattice.sources.history import HistoryService, RecordedService
 from airlattice.sources.live_history import HttpTransport, LiveService
+from airlattice.sources.point_lists import read_point_list, scan_upload_folder
+from airlattice.streaming.alerts import PoorAirAlerts
+from airlattice.streaming.readings import ArchiveIngest, FirstArrivals, LatestReadings
+from airlattice.streaming.summaries import MonthlyStats, PeriodProgress, ServiceHealth
 
 # The address usually holds a key, so it is taken from the environment and not from an argument.
 SERVICE_URL_VARIABLE = "AIRLATTICE_SERVICE_URL"
 
+# Each streaming job, and the schema of its input.
+STREAMS = {
+    "archive": (ArchiveIngest, schemas.RAW_ARCHIVE),
+    "merge": (FirstArrivals, schemas.STAGED_RECORDS),
+    "stats": (MonthlyStats, schemas.STAGED_RECORDS),
+    "progress": (PeriodProgress, schemas.STAGED_RECORDS),
+    "alerts": (PoorAirAlerts, schemas.STAGED_RECORDS),
+    "latest": (LatestReadings, schemas.STAGED_RECORDS),
+    "health": (ServiceHealth, schemas.SERVICE_REPLIES),
+}
+
 Args = argparse.Namespace
 
 
@@ -81,8 +97,46 @@ def _load(args: Args) -> None:
 
 def _compact(args: Args) -> None:
     """Rewrite the readings with rounded coordinates and one row per key."""
-    table = _workspace(args).readings()
+    workspace = _workspace(args)
+    table = workspace.readings()
     load.compact_readings(table.read(), table)
+    if args.archive:
+        workspace.archive().compact()
+
+
+def _refetch(args: Args) -> None:
+    """Fetch and archive a month for every point again, without merging."""
+    workspace = _workspace(args)
+    locations = read_point_list(workspace.spark, args.points)
+    responses = ingest.fetch_month(workspace, locations, _service(args), args.month)
+    responses.groupBy("outcome").count().show()
+
+
+def _stream(args: Args) -> None:
+    """Run a streaming job on the Parquet files that land in a folder."""
+    workspace = _workspace(args)
+    spark, root = workspace.spark, workspace.path(f"streams/{args.job}")
+    job_class, schema = STREAMS[args.job]
+    if job_class is ArchiveIngest:
+        job = ArchiveIngest(spark, root, workspace.readings().root)
+    elif job_class is LatestReadings:
+        if not args.points:
+            raise SystemExit("the job 'latest' needs --points")
+        job = LatestReadings(spark, root, read_point_list(spark, args.points))
+    else:
+        job = job_class(spark, root)
+    arrivals = spark.readStream.schema(schema).parquet(args.inbox)
+    if args.every:
+        job.start(arrivals, processingTime=args.every).awaitTermination()
+    else:
+        job.drain(arrivals)
+        job.finish()
+
+
+def _uploads(args: Args) -> None:
+    """Compare a folder of uploaded CSV files with the point list in use."""
+    listed = read_point_list(_spark(), args.points)
+    _emit(list_changes(listed, scan_upload_folder(_spark(), args.folder)), args)
 
 
 def _top(args: Args) -> None:
@@ -171,7 +225,18 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--records", required=True, help="Parquet of flattened records")
     options.add_argument("--repair", action="store_true", help="let values replace stored nulls")
 
-    command(_compact, stored)
+    command(_compact, stored).add_argument("--archive", action="store_true", help="the archive too")
+    command(_refetch, stored, fetching).add_argument("--month", required=True, metavar="YYYY-MM")
+
+    options = command(_stream, stored)
+    options.add_argument("--job", required=True, choices=STREAMS)
+    options.add_argument("--inbox", required=True, help="folder in which the input lands")
+    options.add_argument("--every", help="keep running, like '5 minutes'; else catch up and stop")
+    options.add_argument("--points", help="the point list, for the job 'latest'")
+
+    options = command(_uploads, emitting)
+    options.add_argument("folder", help="folder of CSV files")
+    options.add_argument("--points", required=True, help="CSV file or folder of the point list")
 
     options = command(_top, stored, emitting)
     options.add_argument("--timeframe", default=schemas.ALL_TIME)

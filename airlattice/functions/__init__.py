@@ -14,6 +14,15 @@ def exprs(*texts: str) -> list[Column]:
     return [F.expr(text) for text in texts]
 
 
+def once(*values: str) -> str:
+    """Compute costly values exactly once per row, as one column each.
+
+    Spark copies an ordinary projection into every filter and lambda that uses it. It cannot do so
+    with a generator, so this wraps the values in one that yields a single row.
+    """
+    return f"inline(array(struct({', '.join(values)})))"
+
+
 def quoted(text: str) -> str:
     """Return ``text`` as a SQL string literal, safe from Spark's ``${...}`` substitution too."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")

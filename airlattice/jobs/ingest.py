@@ -1,7 +1,7 @@
 """The runs that call the history service: weekly ingest and month backfill.
 
-Both archive the responses first and parse them from the archive. The service is therefore called
-once per request however often Spark retries later stages, and a stopped run loses no response.
+Both archive the responses first and parse them from the archive. Later stages can therefore be
+retried without calling the service again, and a stopped run keeps all that it had archived.
 """
 
 import logging
@@ -63,7 +63,8 @@ def weekly_ingest(
     spark = workspace.spark
     points = distinct_points(select_rotation_group(read_point_list(spark, point_list), as_of))
     pages = list(weekly_period(spark, as_of, month_offset, days).pages())
-    return _ingest(workspace, service.fetch(build_requests(points, pages), WEEKLY_RETRIES), as_of)
+    responses = workspace.archive().fetch(service, build_requests(points, pages), WEEKLY_RETRIES)
+    return _merge_and_publish(workspace, responses, as_of)
 
 
 def plan_backfill(workspace: Workspace, point_list: str, month: str) -> DataFrame:
@@ -79,7 +80,8 @@ def backfill_month(
 ) -> IngestReport:
     """Fetch what ``month`` (``YYYY-MM``) still lacks, merge it once and republish."""
     requests = plan_backfill(workspace, point_list, month)
-    return _ingest(workspace, service.fetch(requests, BACKFILL_RETRIES), as_of)
+    responses = workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
+    return _merge_and_publish(workspace, responses, as_of)
 
 
 def resume_backfill(
@@ -93,7 +95,7 @@ def resume_backfill(
     archived = workspace.archive().read(prefix=f"{ARCHIVE_PREFIX}{starts[0]:%Y-%m}")
     replayed = _load_by_period(workspace, archived)
     requests = plan_backfill(workspace, point_list, month)
-    fetched = workspace.archive().save(service.fetch(requests, BACKFILL_RETRIES))
+    fetched = workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
     rerun = _load_by_period(workspace, fetched)
     refresh_snapshot(workspace, as_of)
     asked = requests_by_period(fetched)
@@ -108,7 +110,7 @@ def fetch_month(
     This collects the service's revised values. Returns the responses, failures included.
     """
     requests = build_requests(backfill_points(locations), month_periods(workspace.spark, month))
-    return workspace.archive().save(service.fetch(requests, BACKFILL_RETRIES))
+    return workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
 
 
 def requests_by_period(requests: DataFrame) -> Counter[datetime]:
@@ -117,8 +119,7 @@ def requests_by_period(requests: DataFrame) -> Counter[datetime]:
     return Counter({from_micros(start): count for start, count in counts})
 
 
-def _ingest(workspace: Workspace, responses: DataFrame, as_of: datetime) -> IngestReport:
-    archived = workspace.archive().save(responses)
+def _merge_and_publish(workspace: Workspace, archived: DataFrame, as_of: datetime) -> IngestReport:
     requests, succeeded = archived.selectExpr("count(*)", "count_if(outcome = 'ok')").first()
     merge = load_records(_records(archived), workspace.readings())
     refresh_snapshot(workspace, as_of)

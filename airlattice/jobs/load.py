@@ -7,15 +7,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
-from airlattice.functions.clock import from_micros, utc_month
 from airlattice.operators.merge import absent_from, compacted, inserts_and_repairs, one_per_key
 from airlattice.operators.records import (
     HAS_KEY,
+    TIME_SPAN,
     clean_records,
     coerce_reading_types,
     drop_null_keys,
-    filter_period,
     record_problems,
+    within_span_of,
 )
 from airlattice.runtime import cached, materialize
 from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES, STAGED_RECORDS
@@ -66,7 +66,9 @@ def merge_new_readings(
     return report
 
 
-def load_records(records: DataFrame, table: ReadingsTable, origin: str | None = None) -> MergeReport:
+def load_records(
+    records: DataFrame, table: ReadingsTable, origin: str | None = None
+) -> MergeReport:
     """Type and clean flattened records, and merge them."""
     return merge_new_readings(coerce_reading_types(records), table, origin)
 
@@ -131,22 +133,13 @@ def validate_records(records: DataFrame, accepted: ReadingsTable, problems: Parq
 def _size_up(candidates: DataFrame, table: ReadingsTable) -> tuple[int, int, DataFrame]:
     """Count a batch's rows and clean rows, and pick the stored rows that it could collide with."""
     months = (
-        candidates.groupBy(*exprs(f"if({HAS_KEY}, {utc_month('datetime')}, NULL) AS month"))
-        .agg(
-            *exprs(
-                "sum(source_rows) AS rows",
-                "unix_micros(min(datetime)) AS first",
-                "unix_micros(max(datetime)) AS last",
-            )
-        )
+        candidates.groupBy(*exprs(f"if({HAS_KEY}, {table.layout.partition_value}, NULL) AS month"))
+        .agg(*exprs("sum(source_rows) AS rows", *TIME_SPAN))
+        .selectExpr("string(month) AS month", "* EXCEPT (month)")
         .collect()
     )
     touched = [row for row in months if row.month]
-    stored = filter_period(
-        table.read({row.month.isoformat() for row in touched}),
-        from_micros(min((row.first for row in touched), default=0)),
-        from_micros(max((row.last for row in touched), default=0)),
-    )
+    stored = within_span_of(table.read({row.month for row in touched}), touched)
     return sum(row.rows for row in months), sum(row.rows for row in touched), stored
 
 

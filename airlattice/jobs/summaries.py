@@ -32,7 +32,9 @@ DAILY_SUMMARIES = Layout(
 AREA_SKETCHES = Layout(AREA_SUMMARIES, "month", "trunc(utc_day, 'month')", sort_by=("utc_day",))
 
 _VALUE_COUNTS = Layout(
-    "latitude double, longitude double, month date, aqi bigint, weight bigint", sort_by=LOCATION
+    "latitude double, longitude double, month date, aqi bigint, weight bigint",
+    partition_value="month",
+    sort_by=LOCATION,
 )
 
 
@@ -64,29 +66,24 @@ class StatsTable:
     def catch_up(self, readings: ReadingsTable) -> None:
         """Apply what has happened to ``readings`` since the last call, if anything.
 
-        After a repair or compaction, which change stored rows, everything is counted afresh.
+        Months whose stored rows were changed, as by a repair or compaction, are counted afresh.
         """
-        counted = _resume_from(readings, self._counts)
+        counted = self._counts.manifest.progress.get("readings", 0)
         if counted < readings.manifest.version:
-            write = self._counts.append if counted else self._counts.overwrite
-            new_counts = monthly_value_counts(readings.read(since=counted))
-            write(new_counts, {"source": readings.manifest.version})
-
-        summarised = _resume_from(self._counts, self._stats)
-        if summarised == self._counts.manifest.version:
-            return
-        progress = {"source": self._counts.manifest.version}
-        if not summarised:
+            stale = readings.rewritten_since(counted)
+            appended = readings.read(readings.partitions() - stale, since=counted)
+            counts = monthly_value_counts(appended.unionByName(readings.read(stale)))
+            self._counts.replace_partitions(counts, stale, {"readings": readings.manifest.version})
+
+        summarised = self._stats.manifest.progress.get("counts", 0)
+        progress = {"counts": self._counts.manifest.version}
+        if not summarised or self._counts.rewritten_since(summarised):
             self._stats.overwrite(timeframe_stats(self._counts.read()), progress)
-            return
-        gained = self._counts.read(since=summarised).select(*LOCATION, "month").distinct()
+        elif summarised < self._counts.manifest.version:
+            self._stats.upsert(self._changed_since(summarised), STATS_KEY, progress)
+
+    def _changed_since(self, version: int) -> DataFrame:
+        gained = self._counts.read(since=version).select(*LOCATION, "month").distinct()
         touched = broadcast_if_small(gained.select(*LOCATION))
         updated = timeframe_stats(self._counts.read().join(touched, list(LOCATION), "left_semi"))
-        changed = updated.join(label_months(add_all_time(gained)), list(STATS_KEY), "left_semi")
-        self._stats.upsert(changed, STATS_KEY, progress)
-
-
-def _resume_from(source: ParquetTable, follower: ParquetTable) -> int:
-    """The version of ``source`` that ``follower`` reflects, or 0 if it must start again."""
-    seen = follower.manifest.progress.get("source", 0)
-    return seen if seen >= source.manifest.last_rewrite else 0
+        return updated.join(label_months(add_all_time(gained)), list(STATS_KEY), "left_semi")

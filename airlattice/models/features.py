@@ -23,9 +23,10 @@ def with_adjacent_days(days: DataFrame) -> DataFrame:
 
     With it, any lag or lead up to a day is an array lookup instead of a window over hourly rows.
     """
+    in_order = f"OVER ({BY_DAY})"
     nothing = "array_repeat(tinyint(NULL), 24)"
     before, after = (
-        f"if(abs({shift}(day) OVER ({BY_DAY}) - day) = 1, {shift}(hours) OVER ({BY_DAY}), {nothing})"
+        f"if(abs({shift}(day) {in_order} - day) = 1, {shift}(hours) {in_order}, {nothing})"
         for shift in ("lag", "lead")
     )
     numbered = by_site(days).selectExpr("*", "unix_date(utc_day) AS day")
@@ -78,5 +79,6 @@ def _examples(cases: DataFrame, features: Sequence[str], label: str) -> DataFram
 
 def _fitted(estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> str:
     model = estimator.fit(examples)
-    terms = (f"{float(w)!r}d * coalesce({f}, 0)" for w, f in zip(model.coefficients, features))
-    return f"({model.intercept!r}d + {' + '.join(terms)})"
+    # Eight digits drop the noise that the order of summation leaves, so reruns agree exactly.
+    terms = (f"{weight:.7e} * coalesce({f}, 0)" for weight, f in zip(model.coefficients, features))
+    return f"({model.intercept:.7e} + {' + '.join(terms)})"

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from airlattice.functions import once
 from airlattice.functions.clock import hour_start
 from airlattice.models.features import (
     fit_linear,
@@ -59,11 +60,10 @@ def _days_with_context(readings: DataFrame, hold_out_one_in: int) -> DataFrame:
     stored = pack_days(readings, f"if({IS_USABLE}, aqi, {_NO_VALUE})").selectExpr(
         "*", "unix_date(utc_day) * 24L + floor(latitude * 1000) + floor(longitude * 1000) AS draw"
     )
-    visible = for_each_hour(
-        f"if((draw + {{h}}) % {hold_out_one_in} = 0, NULL, nullif(hours[{{h}}], {_NO_VALUE}))"
-    )
+    is_hidden = f"(draw + h) % {hold_out_one_in} = 0 OR aqi = {_NO_VALUE}"
+    visible = f"transform(hours, (aqi, h) -> if({is_hidden}, NULL, aqi))"
     days = with_adjacent_days(
-        stored.selectExpr(*LOCATION, "utc_day", "hours AS stored", f"array({visible}) AS hours")
+        stored.selectExpr(*LOCATION, "utc_day", "hours AS stored", f"{visible} AS hours")
     )
     history = f"OVER ({PER_SITE})"
     totals = days.selectExpr(
@@ -71,9 +71,8 @@ def _days_with_context(readings: DataFrame, hold_out_one_in: int) -> DataFrame:
         f"array({for_each_hour(f'coalesce(sum(hours[{{h}}]) {history}, 0)')}) AS sums",
         f"array({for_each_hour(f'count(hours[{{h}}]) {history}')}) AS counts",
     )
-    level = f"try_divide({for_each_hour('sums[{h}]', '+')}, {for_each_hour('counts[{h}]', '+')})"
+    total, count = (f"aggregate({name}, 0L, (a, b) -> a + b)" for name in ("sums", "counts"))
     # Two imagined days at the location's level steady the cycle of a thinly measured location.
-    usual = for_each_hour("float((sums[{h}] + 2 * level) / (counts[{h}] + 2))")
-    return totals.selectExpr("*", f"{level} AS level").selectExpr(
-        *LOCATION, "utc_day", "stored AS hours", "around", f"array({usual}) AS usual"
-    )
+    usual = "zip_with(sums, counts, (total, n) -> float((total + 2 * level) / (n + 2)))"
+    levelled = totals.selectExpr("*", f"{once(f'try_divide({total}, {count})')} AS level")
+    return levelled.selectExpr(*LOCATION, "utc_day", "stored hours", "around", f"{usual} AS usual")

@@ -8,10 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
-from airlattice.functions.clock import from_micros
 from airlattice.functions.text import instant
 from airlattice.operators.merge import look_up
-from airlattice.operators.records import filter_period
+from airlattice.operators.records import TIME_SPAN, within_span_of
 from airlattice.operators.responses import ARCHIVE_PREFIX, archive_records, inspect_objects
 from airlattice.runtime import materialize
 from airlattice.schemas import LOCATION, MAIN_INDEX, READING_KEY
@@ -51,8 +50,7 @@ def reconcile(objects: DataFrame, readings: DataFrame, prefix: str = ARCHIVE_PRE
     records = materialize(
         archive_records(objects, prefix).selectExpr("object_name", *READING_KEY, value)
     )
-    span = records.selectExpr("unix_micros(min(datetime))", "unix_micros(max(datetime))").first()
-    stored = filter_period(readings, *(from_micros(end or 0) for end in span))
+    stored = within_span_of(readings, records.selectExpr(*TIME_SPAN).collect())
     compared = look_up(records, stored.selectExpr("*", value), {"is_same": "true"}, same=["value"])
     return (
         look_up(compared.drop("value"), stored, {"is_stored": "true"})

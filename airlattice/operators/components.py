@@ -17,7 +17,7 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Give each ``node`` of the edges ``(a, b)`` a ``component``: the id of one node in it.
 
-    Each task contracts a range of the edges to stars. Nodes seen by several tasks link those
+    Each task reduces a range of the edges to stars. Nodes seen by several tasks link those
     stars, which forms a smaller graph that is solved the same way. Star centres are chosen by a
     hash, so the graph shrinks by a constant factor at each level, however long its chains are.
     """
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     stars = materialize(
         edges.selectExpr("stack(2, a, b, b, a) AS (a, b)")
         .repartitionByRange(tasks, "a", "b")
-        .mapInArrow(partial(_contract, seed), "node bigint, component bigint")
+        .mapInArrow(partial(_to_stars, seed), "node bigint, component bigint")
     )
     if tasks == 1:
         return stars
@@ -39,7 +39,7 @@ def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     return materialize(labelled.selectExpr("node", "coalesce(component, star) AS component"))
 
 
-def _contract(seed: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _to_stars(seed: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pieces = [np.stack([chunk["a"], chunk["b"]]) for chunk in chunks]
     if not pieces:
         return

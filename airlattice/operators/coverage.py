@@ -119,13 +119,12 @@ def list_changes(listed: DataFrame, uploaded: DataFrame) -> DataFrame:
     both = listed.selectExpr(*LOCATION, "false AS is_upload").unionByName(
         uploaded.selectExpr(*LOCATION, "true AS is_upload")
     )
-    change = "CASE WHEN every(is_upload) THEN 'added' WHEN any(is_upload) THEN 'kept' ELSE 'removed'"
     return (
         round_coordinates(both.where(on_globe()))
         .groupBy(*LOCATION)
         .agg(
             *exprs(
-                f"{change} END AS change_kind",
+                "if(every(is_upload), 'added', if(any(is_upload), 'kept', 'removed')) change_kind",
                 "count_if(NOT is_upload) AS listed_rows",
                 "count_if(is_upload) AS uploaded_rows",
             )

@@ -26,7 +26,7 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join that spreads the hot keys of ``many`` over several tasks.
 
-    Adaptive execution cannot split a key when ``few`` was just aggregated by it, and it judges by
+    Adaptive execution cannot split a key when ``few`` was just aggregated by it, and it goes by
     input bytes, not by the pairs that a key will produce. So this counts the keys first, which
     means that ``many`` should be cheap to read twice. Without hot keys it is a plain join.
     """

@@ -62,10 +62,9 @@ def map_markers(
 ) -> DataFrame:
     """What the map draws from published data, for one timeframe or for each."""
     stats = unnest_stats(nested) if timeframe is None else select_timeframe(nested, timeframe)
-    top = top_percent_locations(stats.select("timeframe", *LOCATION, "sort_key", "p50_aqi"), percent)
-    return color_locations(
-        top.select("timeframe", "location_rank", *LOCATION, "sort_key", "p50_aqi")
-    )
+    columns = [*LOCATION, "sort_key", "p50_aqi"]
+    top = top_percent_locations(stats.select("timeframe", *columns), percent)
+    return color_locations(top.select("timeframe", "location_rank", *columns))
 
 
 def format_location_report(stats: DataFrame, link_template: str = GEO_LINK) -> DataFrame:

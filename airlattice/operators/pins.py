@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from airlattice.functions import exprs
+from airlattice.functions import exprs, once
 from airlattice.functions.clock import epoch_hour, hour_start
 from airlattice.functions.geo import on_globe
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT, is_shown
@@ -27,10 +27,10 @@ def validate_coordinates(frame: DataFrame, text_col: str = "coord_text") -> Data
         WHEN _first IS NULL OR _second IS NULL THEN 'not_a_number'
         WHEN NOT {on_globe("_first", "_second")} THEN 'out_of_range'
     END"""
-    numbers = ", ".join(leading_number(f"get(_parts, {at})") for at in (0, 1))
+    numbers = once(leading_number("get(_parts, 0)"), leading_number("get(_parts, 1)"))
     return (
         frame.selectExpr("*", f"split({text_col}, ',', 3) AS _parts")
-        .selectExpr("*", f"inline(array(struct({numbers}))) AS (_first, _second)")
+        .selectExpr("*", f"{numbers} AS (_first, _second)")
         .selectExpr("*", f"{problem} AS problem")
         .selectExpr(
             *frame.columns,

@@ -1,11 +1,13 @@
 """From flattened text records to clean, typed readings."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from airlattice.functions import once
 from airlattice.functions.clock import time_literal
 from airlattice.functions.geo import COORDINATE_PLACES, rounded_coordinate
 from airlattice.functions.text import instant, whole_number
@@ -13,9 +15,10 @@ from airlattice.schemas import LOCATION, READING_KEY
 
 HAS_LOCATION = " AND ".join(f"{name} IS NOT NULL" for name in LOCATION)
 HAS_KEY = " AND ".join(f"{name} IS NOT NULL" for name in READING_KEY)
+# Aggregates for the range of times, as numbers because Python's dates end at the years 1 and 9999.
+TIME_SPAN = ("unix_micros(min(datetime)) AS first", "unix_micros(max(datetime)) AS last")
 
-# A generator, unlike a projection, keeps later filters from parsing the texts a second time.
-_TYPED = f"inline(array(struct({instant('datetime')}, {whole_number('aqi')})))"
+_TYPED = once(instant("datetime"), whole_number("aqi"))
 
 
 def union_record_batches(*batches: DataFrame) -> DataFrame:
@@ -62,3 +65,10 @@ def round_coordinates(frame: DataFrame, places: int = COORDINATE_PLACES) -> Data
 def filter_period(readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """Keep the readings from ``start`` to ``end``, both included."""
     return readings.where(f"datetime >= {time_literal(start)} AND datetime <= {time_literal(end)}")
+
+
+def within_span_of(readings: DataFrame, spans: Sequence[Row]) -> DataFrame:
+    """Keep the readings between the ends of some ``TIME_SPAN`` results; none if those are empty."""
+    ends = [end for span in spans for end in (span.first, span.last) if end is not None]
+    first, last = (f"timestamp_micros({pick(ends, default='NULL')})" for pick in (min, max))
+    return readings.where(f"datetime >= {first} AND datetime <= {last}")

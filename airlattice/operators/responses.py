@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from airlattice.functions import quoted
+from airlattice.functions import once, quoted
 from airlattice.functions.text import DECIMAL, instant, whole_number
 from airlattice.operators.records import HAS_LOCATION, clean_records
 from airlattice.schemas import LOCATION, MAIN_INDEX
@@ -121,7 +121,7 @@ def timed_entries(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame
     """The archive's entries with a valid time, each with all its ``indexes``."""
     entries = explode_hours(usable_objects(objects, prefix))
     return entries.selectExpr(
-        "* EXCEPT (datetime)", f"explode(array({instant('datetime')})) AS datetime"
+        "* EXCEPT (datetime)", f"{once(instant('datetime'))} AS datetime"
     ).where("datetime IS NOT NULL")
 
 

@@ -7,7 +7,7 @@ copies collapse into it before the first shuffle. A series is then bounded by th
 
 from pyspark.sql import DataFrame
 
-from airlattice.functions import exprs
+from airlattice.functions import exprs, once
 from airlattice.functions.clock import hour_of_day, hour_start, utc_date
 from airlattice.functions.measures import aqi_mean, percentile, share_above_threshold
 from airlattice.functions.scoring import CONFIDENT_POINTS
@@ -72,18 +72,17 @@ def hourly_values(readings: DataFrame) -> DataFrame:
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Each location's typical, worst and best air per day."""
-    days = daily_values(readings).selectExpr("*", f"{DAY_HOURS} AS hour_count")
-    excellent = for_each_hour(f"int((hours[{{h}}] >= {EXCELLENT_FROM}) IS TRUE)", " + ")
+    days = daily_values(readings).selectExpr("*", "sort_array(array_compact(hours)) AS sorted")
     return days.selectExpr(
         *LOCATION,
         "utc_day",
-        "hour_count",
-        "bigint(array_min(hours)) AS min_aqi",
-        "bigint(array_max(hours)) AS max_aqi",
-        f"{DAY_TOTAL} / hour_count AS avg_aqi",
-        "bigint(sort_array(hours, false)[int(hour_count div 2)]) AS p50_aqi",
-        f"{excellent} AS hours_ge80",
-        "int(array_position(hours, array_min(hours))) - 1 AS worst_hour",
+        "size(sorted) AS hour_count",
+        "bigint(sorted[0]) AS min_aqi",
+        "bigint(element_at(sorted, -1)) AS max_aqi",
+        "aggregate(sorted, 0, (total, aqi) -> total + aqi) / size(sorted) AS avg_aqi",
+        "bigint(sorted[int((size(sorted) - 1) div 2)]) AS p50_aqi",
+        f"size(filter(sorted, aqi -> aqi >= {EXCELLENT_FROM})) AS hours_ge80",
+        "int(array_position(hours, sorted[0])) - 1 AS worst_hour",
     )
 
 
@@ -92,7 +91,7 @@ def well_measured_months(readings: DataFrame) -> DataFrame:
 
     A month has at most 744 values, so one row holds its ``days`` and its values ``sorted``.
     """
-    values = "sort_array(flatten(days.hours), false)"
+    values = once("reverse(slice(sort_array(flatten(days.hours), false), 1, hour_count))")
     return (
         daily_values(readings)
         .groupBy(*LOCATION, *exprs("trunc(utc_day, 'month') AS month"))
@@ -104,7 +103,7 @@ def well_measured_months(readings: DataFrame) -> DataFrame:
             )
         )
         .where(f"hour_count >= {CONFIDENT_POINTS}")
-        .selectExpr("*", f"explode(array(reverse(slice({values}, 1, hour_count)))) AS sorted")
+        .selectExpr("*", f"{values} AS sorted")
         .selectExpr("*", f"bigint(sorted[{_MIDDLE}]) AS p50_aqi")
     )
 
@@ -212,7 +211,7 @@ def fill_short_gaps(readings: DataFrame, max_hours: int = 6) -> DataFrame:
 
 def worst_hours_by_month(readings: DataFrame, top: int = 10) -> DataFrame:
     """Each month's hours with the most poor locations, and the worst spot in each."""
-    worst = "min(struct(aqi AS worst_aqi, latitude AS worst_latitude, longitude AS worst_longitude))"
+    spot = "struct(aqi AS worst_aqi, latitude AS worst_latitude, longitude AS worst_longitude)"
     hours = (
         unpack_hours(daily_values(readings))
         .groupBy("hour")
@@ -222,7 +221,7 @@ def worst_hours_by_month(readings: DataFrame, top: int = 10) -> DataFrame:
                 "count(*) AS location_count",
                 f"count_if(aqi < {POOR_BELOW}) AS poor_locations",
                 "avg(aqi) AS avg_aqi",
-                f"{worst} AS worst",
+                f"min({spot}) AS worst",
             )
         )
     )

@@ -8,7 +8,8 @@ from airlattice.functions import exprs
 from airlattice.functions.clock import timeframe_label, utc_date, utc_month
 from airlattice.functions.geo import geohash, geohash_column, geohash_row, geohash_text
 from airlattice.operators.pins import valid_pins
-from airlattice.operators.stats import filter_measured
+from airlattice.operators.sites import SITE, by_site
+from airlattice.operators.stats import add_all_time, filter_measured
 from airlattice.schemas import ALL_TIME, LOCATION
 
 AREA_SUMMARIES = "geohash string, utc_day date, point_count bigint, sketch binary"
@@ -28,15 +29,15 @@ def location_percentiles(readings: DataFrame) -> DataFrame:
         .agg(*exprs(f"kll_sketch_agg_bigint(aqi, {LOCATION_SKETCH_SIZE}) AS sketch"))
     )
     timeframes = (
-        months.selectExpr(*LOCATION, "sketch", "explode(array(month, NULL)) AS month")
-        .groupBy(*LOCATION, "month")
+        add_all_time(by_site(months))
+        .groupBy(*SITE, "month")
         .agg(*exprs(f"kll_merge_agg_bigint(sketch, {LOCATION_SKETCH_SIZE}) AS sketch"))
     )
     return timeframes.selectExpr(
         f"{timeframe_label('month')} AS timeframe",
         *LOCATION,
         "kll_sketch_get_n_bigint(sketch) AS point_count",
-        *(_quantile(percent) for percent in (50, 10, 1)),
+        _percentiles(50, 10, 1),
     )
 
 
@@ -71,7 +72,7 @@ def trailing_area_percentiles(summaries: DataFrame, days: int = 7) -> DataFrame:
         )
     )
     return windows.where("newest = 0").selectExpr(
-        "geohash", "utc_day", "point_count", _quantile(50), _quantile(10)
+        "geohash", "utc_day", "point_count", _percentiles(50, 10)
     )
 
 
@@ -118,5 +119,9 @@ def popular_pin_cells(
     )
 
 
-def _quantile(percent: int) -> str:
-    return f"kll_sketch_get_quantile_bigint(sketch, {percent / 100}d) AS p{percent:02d}_aqi"
+def _percentiles(*percents: int) -> str:
+    """One column per percentile, from a single reading of the ``sketch``."""
+    ranks = ", ".join(f"{percent / 100}d" for percent in percents)
+    columns = ", ".join(f"q[{n}] AS p{percent:02d}_aqi" for n, percent in enumerate(percents))
+    values = f"kll_sketch_get_quantile_bigint(sketch, array({ranks}))"
+    return f"inline(transform(array({values}), q -> struct({columns})))"

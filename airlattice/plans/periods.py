@@ -74,7 +74,9 @@ def weekly_period(
 ) -> Period:
     """The period of one weekly run."""
     run = spark.range(1, numPartitions=1).selectExpr(
-        f"{time_literal(as_of)} AS as_of", f"{month_offset:d} AS month_offset", f"{days:d} day_count"
+        f"{time_literal(as_of)} AS as_of",
+        f"{month_offset:d} AS month_offset",
+        f"{days:d} AS day_count",
     )
     return collect_periods(trailing_periods(run))[0]
 

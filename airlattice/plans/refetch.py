@@ -12,7 +12,7 @@ from airlattice.schemas import LOCATION
 
 
 def gap_requests(locations: DataFrame, readings: DataFrame, month: str) -> DataFrame:
-    """Cover each listed point's unmeasured hours of ``month`` (``YYYY-MM``) with page-long requests.
+    """Cover each point's unmeasured hours of ``month`` (``YYYY-MM``) with page-long requests.
 
     Starting each request at the earliest hour not yet covered is optimal. A point's month is at
     most 31 bit masks, so that greedy walk runs inside one row.

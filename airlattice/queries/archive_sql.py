@@ -14,7 +14,7 @@ from airlattice.queries.common_sql import (
 REPLAY_ARCHIVE = f"SELECT {READING_COLUMNS} FROM {inserts(records(USABLE_OBJECTS))}"
 
 AUDIT_ARCHIVE_OBJECTS = f"""
-WITH judged AS (
+WITH audited AS (
     SELECT *, CASE
         WHEN NOT starts_with(object_name, 'raw_responses/') THEN 'outside_prefix'
         WHEN NOT ends_with(object_name, '.json') THEN 'not_json'
@@ -30,7 +30,7 @@ SELECT object_name, verdict,
     if(verdict IN ('bad_body', 'no_records', 'ok'), longitude, NULL) AS longitude,
     if(verdict IN ('no_records', 'ok'), len(hours), NULL) AS hour_entries,
     if(verdict IN ('no_records', 'ok'), coalesce(found, 0), NULL) AS record_count
-FROM judged"""
+FROM audited"""
 
 ARCHIVE_RECORDS = f"SELECT object_name, {READING_COLUMNS} FROM {records(USABLE_OBJECTS)}"
 
@@ -69,7 +69,8 @@ FROM nodes GROUP BY ALL"""
 RECONCILE_ARCHIVE_READINGS = f"""
 WITH compared AS (
     SELECT object_name, (
-        SELECT bool_or(s.aqi IS NOT DISTINCT FROM a.aqi AND s.aqi_code IS NOT DISTINCT FROM a.aqi_code)
+        SELECT bool_or(
+            s.aqi IS NOT DISTINCT FROM a.aqi AND s.aqi_code IS NOT DISTINCT FROM a.aqi_code)
         FROM readings s
         WHERE s.latitude = a.latitude AND s.longitude = a.longitude AND s.datetime = a.datetime
     ) AS matches

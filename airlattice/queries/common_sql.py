@@ -22,11 +22,11 @@ def whole_number(text: str) -> str:
 
 def instant(text: str) -> str:
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS TIMESTAMPTZ) END"
+    return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS TIMESTAMPTZ), NULL)"
 
 
 def rounded(value: str) -> str:
-    """Five places, half to even, judged on the number as it is written."""
+    """Five places, half to even, going by the number as it is written."""
     scaled = f"(({value})::VARCHAR::DECIMAL(30, 20) * 100000)"
     return f"(round_even({scaled}::VARCHAR::DOUBLE, 0) / 1e5)"
 
@@ -182,7 +182,8 @@ NAMED_OBJECTS = rf"""(
         ) AS name
         FROM raw_archive))"""
 USABLE_OBJECTS = f"""(
-    FROM {NAMED_OBJECTS} WHERE starts_with(object_name, 'raw_responses/') AND latitude IS NOT NULL)"""
+    FROM {NAMED_OBJECTS}
+    WHERE starts_with(object_name, 'raw_responses/') AND latitude IS NOT NULL)"""
 
 CHECKED_PINS = rf"""(
     SELECT *, [

@@ -46,7 +46,7 @@ def backfill_resume_after_stop(
     requests = ingest.plan_backfill(workspace, point_list, month)
     stop = month_periods(spark, month)[periods_archived - 1].end
     before_stop = requests.where(f"period_end <= {time_literal(stop)}")
-    workspace.archive().save(service.fetch(before_stop, BACKFILL_RETRIES))
+    workspace.archive().fetch(service, before_stop, BACKFILL_RETRIES)
 
     planned = ingest.requests_by_period(requests)
     periods = ingest.resume_backfill(workspace, point_list, service, month, PUBLISHED_AT)

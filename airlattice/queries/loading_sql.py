@@ -23,7 +23,8 @@ SELECT run_id, job_name, parsed_rows,
     (SELECT count(DISTINCT (latitude, longitude, datetime)) FROM clean WHERE run_id = r.run_id)
         AS distinct_keys,
     (SELECT count(*) FROM inserted WHERE run_id = r.run_id) AS inserted_rows,
-    (SELECT coalesce(sum(aqi), 0)::BIGINT FROM inserted WHERE run_id = r.run_id) AS inserted_aqi_sum,
+    (SELECT coalesce(sum(aqi), 0)::BIGINT FROM inserted WHERE run_id = r.run_id)
+        AS inserted_aqi_sum,
     (SELECT count(*) FROM readings) + (SELECT count(*) FROM inserted WHERE run_id <= r.run_id)
         AS table_rows
 FROM (SELECT run_id, count(*) AS parsed_rows FROM staged_records GROUP BY run_id) r

@@ -85,7 +85,8 @@ GAP_REFETCH_PLAN = f"""
 WITH RECURSIVE missing AS (
     SELECT latitude, longitude, TIMESTAMPTZ '2024-02-01 00:00:00Z' + to_hours(n) AS hour
     FROM {BACKFILL_POINTS}, range(29 * 24) AS hours(n)
-    EXCEPT SELECT {ROUNDED_POINT}, date_trunc('hour', datetime) FROM readings WHERE aqi IS NOT NULL),
+    EXCEPT
+    SELECT {ROUNDED_POINT}, date_trunc('hour', datetime) FROM readings WHERE aqi IS NOT NULL),
 starts AS (
     SELECT latitude, longitude, min(hour) AS first_hour FROM missing GROUP BY ALL
     UNION ALL

@@ -6,7 +6,8 @@ PERIOD_COMPLETENESS = """
 SELECT *, row_count >= 150 AS is_complete, is_complete AND measured_hours < 150 AS is_hollow
 FROM (
     SELECT latitude, longitude,
-        date_trunc('month', datetime) + to_days(((day(datetime) - 1) // 7 * 7)::INT) AS period_start,
+        date_trunc('month', datetime) + to_days(((day(datetime) - 1) // 7 * 7)::INT)
+            AS period_start,
         count(*) AS row_count,
         count(DISTINCT date_trunc('hour', datetime)) FILTER (aqi IS NOT NULL) AS measured_hours
     FROM readings GROUP BY ALL)"""
@@ -17,7 +18,8 @@ WITH hours AS (
     FROM readings GROUP BY ALL),
 gaps AS (
     SELECT latitude, longitude, hour + INTERVAL 1 HOUR AS gap_start,
-        lead(hour) OVER (PARTITION BY latitude, longitude ORDER BY hour) - INTERVAL 1 HOUR AS gap_end
+        lead(hour) OVER (PARTITION BY latitude, longitude ORDER BY hour) - INTERVAL 1 HOUR
+            AS gap_end
     FROM hours WHERE measured QUALIFY gap_end >= gap_start)
 SELECT *, date_diff('hour', gap_start, gap_end) + 1 AS gap_hours,
     (SELECT count(*) FROM hours h

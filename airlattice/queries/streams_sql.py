@@ -28,8 +28,8 @@ STREAM_LOCATION_STATS = f"SELECT * FROM {scored(_GREATEST_PER_KEY)}"
 STREAM_PERIOD_COMPLETENESS = f"""
 SELECT latitude, longitude,
     date_trunc('month', datetime) + to_days(((day(datetime) - 1) // 7 * 7)::INT) AS period_start,
-    sum(copies)::BIGINT AS received_rows, count(*) AS distinct_times, count(*) >= 150 AS is_complete,
-    list(arrived ORDER BY arrived)[150] AS completed_at
+    sum(copies)::BIGINT AS received_rows, count(*) AS distinct_times,
+    count(*) >= 150 AS is_complete, list(arrived ORDER BY arrived)[150] AS completed_at
 FROM (
     SELECT latitude, longitude, datetime, count(*) AS copies, min(received_at) AS arrived
     FROM {CLEAN_STAGED} GROUP BY ALL)

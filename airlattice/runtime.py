@@ -19,13 +19,14 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
     # Split a hot join key even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Size the partitions of cached results by their bytes, like all others.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Settings that only take effect when a session starts.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One ingest run generates more classes than Spark caches by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # No session adds jars of its own, so all of them can share compiled code.
@@ -80,8 +81,21 @@ def materialize(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block. Lost blocks are recomputed."""
-    frame.persist()
-    try:
+    if frame.is_cached:
         yield frame
+        return
+    try:
+        yield frame.persist()
     finally:
         frame.unpersist()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one session setting inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions import exprs, quoted
 from airlattice.functions.clock import iso_text
-from airlattice.operators.responses import ARCHIVE_PREFIX
+from airlattice.operators.responses import ARCHIVE_PREFIX, under_prefix
 from airlattice.schemas import LOCATION, RAW_ARCHIVE
-from airlattice.sources.history import RESPONSES
+from airlattice.sources.history import RESPONSES, HistoryService, RetryPolicy
 from airlattice.sources.storage import Storage
 from airlattice.sources.table import Layout, ParquetTable
 
@@ -38,25 +38,28 @@ class ResponseArchive:
         """Store the result of a fetch and return it as read back, failures included."""
         return self._table.append(responses)
 
+    def fetch(
+        self, service: HistoryService, requests: DataFrame, retries: RetryPolicy
+    ) -> DataFrame:
+        """Call the service, saving each instalment as it completes. Returns all the responses."""
+        before = self._table.manifest.version
+        for instalment in service.instalments(requests):
+            self.save(service.fetch(instalment, retries))
+        return self._table.read(since=before)
+
+    def compact(self) -> None:
+        """Rewrite the archive without the responses that newer ones have replaced."""
+        periods = self._periods(prefix="")
+        self._table.replace_partitions(self._newest(periods), periods)
+
     def failures(self) -> DataFrame:
         """Every request that ever ended without success."""
         return self._table.read({_FAILURES})
 
     def read(self, prefix: str = "") -> DataFrame:
         """The current responses of the periods whose objects can have a name with ``prefix``."""
-        folders = {p: f"{ARCHIVE_PREFIX}{p}/" for p in self._table.partitions() - {_FAILURES}}
-        periods = {p for p, f in folders.items() if f.startswith(prefix) or prefix.startswith(f)}
-        return (
-            self._table.read(periods)
-            .groupBy("period_start", *LOCATION)
-            .agg(*exprs("max(struct(replied_at, reply_id, body)) AS newest"))
-            .selectExpr(
-                "period_start",
-                *LOCATION,
-                f"concat('{ARCHIVE_PREFIX}', {_PERIOD_NAME}) AS folder",
-                "newest.*",
-            )
-        )
+        newest = self._newest(self._periods(prefix))
+        return newest.selectExpr("*", f"concat('{ARCHIVE_PREFIX}', {_PERIOD_NAME}) AS folder")
 
     def objects(self, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
         """The current responses as objects named ``<folder>/<latitude>_<longitude>.json``."""
@@ -65,7 +68,17 @@ class ResponseArchive:
             "body",
             "replied_at AS updated_at",
         )
-        return named.where(f"startswith(object_name, {quoted(prefix)})")
+        return under_prefix(named, prefix)
+
+    def _periods(self, prefix: str) -> set[str]:
+        folders = {p: f"{ARCHIVE_PREFIX}{p}/" for p in self._table.partitions() - {_FAILURES}}
+        return {p for p, f in folders.items() if f.startswith(prefix) or prefix.startswith(f)}
+
+    def _newest(self, periods: set[str]) -> DataFrame:
+        responses, key = self._table.read(periods), ["period_start", *LOCATION]
+        rest = ", ".join(responses.drop(*key, "replied_at", "reply_id").columns)
+        newest = exprs(f"max(struct(replied_at, reply_id, {rest})) AS newest")
+        return responses.groupBy(*key).agg(*newest).select(*key, "newest.*")
 
 
 def scan_raw_archive(spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:

@@ -1,8 +1,9 @@
 """The history service as the jobs see it: a table of requests in, a table of responses out."""
 
 import random
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame
 
@@ -44,12 +45,17 @@ WEEKLY_RETRIES = RetryPolicy(attempts=5, first_wait_s=1, longest_wait_s=30)
 BACKFILL_RETRIES = RetryPolicy(attempts=10, first_wait_s=5, longest_wait_s=120)
 
 
-class HistoryService(Protocol):
+class HistoryService(ABC):
     """Anything that can answer a table of requests."""
 
+    @abstractmethod
     def fetch(self, requests: DataFrame, retries: RetryPolicy) -> DataFrame:
         """Return one ``RESPONSES`` row per request. A failure is a row, never an exception."""
 
+    def instalments(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Cut requests into the parts that are worth archiving one by one; by default, one."""
+        yield requests
+
 
 def to_responses(last_attempts: DataFrame) -> DataFrame:
     """Classify each request's last attempt as ok, exhausted, failed or unanswered."""
@@ -70,7 +76,7 @@ def to_responses(last_attempts: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RecordedService:
+class RecordedService(HistoryService):
     """Answers from a table of recorded replies, for rehearsing a run without using any quota.
 
     A request's attempts get the replies with its exact location and period in ``reply_id`` order.

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from airlattice.functions.clock import iso_text
 from airlattice.plans.requests import BATCH_PAUSE_S, assign_request_batches
+from airlattice.runtime import materialize
 from airlattice.schemas import REQUEST_KEY
-from airlattice.sources.history import RETRY_STATUSES, RetryPolicy, to_responses
+from airlattice.sources.history import RETRY_STATUSES, HistoryService, RetryPolicy, to_responses
 
 # Sends one JSON payload and returns the HTTP status and body; raises OSError if no reply came.
 Transport = Callable[[str], tuple[int, str | None]]
@@ -61,28 +62,39 @@ class HttpTransport:
 
 
 @dataclass(frozen=True)
-class LiveService:
+class LiveService(HistoryService):
     """Fetches over a transport, with ``workers`` tasks of ``threads`` connections each.
 
     Every batch is dealt evenly to the workers, and each worker pauses between its shares. So no
     more than one batch starts per pause, without any coordination between executors.
 
     The result is lazy and each action on it calls the service again: write it once, as
-    ``ResponseArchive.save`` does, and work from what was written.
+    ``ResponseArchive.fetch`` does, and work from what was written.
     """
 
     transport: Transport
     workers: int = 10
     threads: int = 5
     pause_s: float = BATCH_PAUSE_S
+    batches_per_instalment: int = 50
     sleep: Callable[[float], None] = time.sleep
 
+    def instalments(self, requests: DataFrame) -> Iterator[DataFrame]:
+        """Runs of one period's batches, so that a stop or a lost executor wastes little quota."""
+        batched = materialize(_in_batches(requests))
+        period, run = "unix_seconds(period_start)", f"batch_id div {self.batches_per_instalment}"
+        last_runs = batched.groupBy(F.expr(period)).agg(F.expr(f"max({run})")).collect()
+        parts = ((start, n) for start, last in sorted(last_runs) for n in range(last + 1))
+        for done, (start, n) in enumerate(parts):
+            if done:
+                self.sleep(self.pause_s)
+            yield batched.where(f"{period} = {start} AND {run} = {n}")
+
     def fetch(self, requests: DataFrame, retries: RetryPolicy) -> DataFrame:
         """See ``HistoryService``. Requests that are not in batches yet get the default ones."""
-        if "batch_id" not in requests.columns:
-            requests = assign_request_batches(requests)
         dealt = (
-            requests.repartitionById(self.workers, F.expr(f"batch_pos % {self.workers}"))
+            _in_batches(requests)
+            .repartitionById(self.workers, F.expr(f"batch_pos % {self.workers}"))
             .sortWithinPartitions("period_start", "batch_id", "batch_pos")
             .selectExpr(
                 f"struct({', '.join(REQUEST_KEY)}) AS request",
@@ -130,3 +142,7 @@ class LiveService:
                 break
             self.sleep(retries.wait_after(attempt))
         return attempt, status, body, time.time_ns() // 1000
+
+
+def _in_batches(requests: DataFrame) -> DataFrame:
+    return requests if "batch_id" in requests.columns else assign_request_batches(requests)

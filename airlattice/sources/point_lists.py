@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.functions import quoted
+from airlattice.functions import once, quoted
 from airlattice.functions.text import decimal_number, whole_number
 from airlattice.plans.requests import ROTATION_GROUPS
 from airlattice.schemas import LOCATION
@@ -104,10 +104,8 @@ def unusable_uploads(files: DataFrame) -> DataFrame:
 def _split_records(files: DataFrame) -> DataFrame:
     text = f"replace(regexp_replace(csv_text, {_BYTE_ORDER_MARK}, ''), '\\r\\n', '\\n')"
     header = f"transform({_fields('get(records, 0)')}, field -> {_unquoted('field')})"
-    # The generator keeps later filters from repeating the split.
-    split = files.selectExpr(
-        "file_name", f"explode(array(regexp_extract_all({text}, {_RECORD}, 0))) AS records"
-    )
+    records = once(f"regexp_extract_all({text}, {_RECORD}, 0)")
+    split = files.selectExpr("file_name", f"{records} AS records")
     return split.selectExpr(
         "*", *(f"int(coalesce(array_position({header}, '{n}'), 0)) - 1 AS {n}_at" for n in LOCATION)
     )

@@ -34,6 +34,10 @@ class Storage:
         """The number of segments between the file system's root and ``path``."""
         return self._fs.makeQualified(self._path(path)).depth()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file or below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without hidden ones. A missing folder has none."""
         if not self.exists(folder):
@@ -77,8 +81,7 @@ class Storage:
         File systems that can link blocks do so without moving data; on others the bytes are
         streamed through a small buffer.
         """
-        paths = [self._path(source) for source in sources]
-        paths = [path for path in paths if self._fs.getFileStatus(path).getLen() > 0]
+        paths = [self._path(source) for source in sources if self.size(source)]
         path_array = self._gateway.new_array(self._path, len(paths))
         for position, path in enumerate(paths):
             path_array[position] = path

@@ -12,7 +12,6 @@ manages retention.
 
 import json
 import posixpath
-from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
@@ -22,11 +21,13 @@ from pyspark.sql.types import StructType
 
 from airlattice.functions import exprs
 from airlattice.operators.joins import broadcast_if_small
-from airlattice.runtime import cached
+from airlattice.runtime import cached, setting
 from airlattice.sources.storage import Storage
 
 Progress = Mapping[str, int]
 
+_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table since it was opened. The write did not count; run again."""
@@ -44,11 +45,15 @@ class Layout:
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. ``progress`` says how far each upstream source has been applied."""
+    """One version of a table.
+
+    ``rewritten`` has the version at which each partition last lost a folder, and ``progress`` says
+    how far each upstream source has been applied.
+    """
 
     version: int = 0
     folders: list[str] = field(default_factory=list)
-    last_rewrite: int = 0
+    rewritten: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
 
 
@@ -74,16 +79,14 @@ class ParquetTable:
         """The partitions that hold rows, or only those written to after a version."""
         return {_partition(folder) for folder in self.manifest.folders if _version(folder) > since}
 
+    def rewritten_since(self, version: int) -> set[str]:
+        """The partitions that have changed after a version other than by gaining rows."""
+        return {partition for partition, at in self.manifest.rewritten.items() if at > version}
+
     def read(self, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
         """Read the table, or only some partitions, or only what was written after a version."""
-        return self._read_folders(
-            [
-                folder
-                for folder in self.manifest.folders
-                if _version(folder) > since
-                and (partitions is None or _partition(folder) in partitions)
-            ]
-        )
+        folders = self.manifest.folders if partitions is None else self._folders(partitions)
+        return self._read_folders([folder for folder in folders if _version(folder) > since])
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong in, with the number of rows for each."""
@@ -96,13 +99,13 @@ class ParquetTable:
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._commit(rows, self.partitions(), progress)
+        return self._commit(rows, self.manifest.folders, progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[str], progress: Progress | None = None
     ) -> DataFrame:
         """Drop ``partitions`` and add ``rows``."""
-        return self._commit(rows, partitions, progress)
+        return self._commit(rows, self._folders(partitions), progress)
 
     def upsert(
         self,
@@ -123,14 +126,19 @@ class ParquetTable:
             keys = rows.where(may_replace).select(*key).distinct()
             keys = broadcast_if_small(keys, sum(touched.values()))
             kept = self.read(touched).join(keys, list(key), "left_anti") if touched else None
-            return self._commit(rows, touched, progress, kept)
+            return self._commit(rows, self._folders(touched), progress, kept)
 
     def consolidate(self, most_folders: int = 64) -> None:
-        """Rewrite the partitions that many small writes have scattered. No row changes."""
-        folders = Counter(_partition(folder) for folder in self.manifest.folders)
-        scattered = {partition for partition, count in folders.items() if count > most_folders}
-        if scattered:
-            self.replace_partitions(self.read(scattered), scattered)
+        """Join the smaller folders of each partition that many writes have scattered.
+
+        No row changes, and the bulk of a large partition stays where it is.
+        """
+        for partition in self.partitions():
+            folders = self._folders({partition})
+            if len(folders) > most_folders:
+                folders.sort(key=lambda folder: -self._storage.size(f"{self.root}/data/{folder}"))
+                smaller = folders[most_folders // 2 :]
+                self._commit(self._read_folders(smaller), smaller, progress=None)
 
     def unused_folders(self) -> list[str]:
         """Folders of past versions and of stopped writes, which the table no longer reads."""
@@ -144,30 +152,32 @@ class ParquetTable:
             if f"{write}/{partition}" not in in_use
         ]
 
+    def _folders(self, partitions: Collection[str]) -> list[str]:
+        return [folder for folder in self.manifest.folders if _partition(folder) in partitions]
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._schema.names).to(self._schema)
 
     def _commit(
         self,
         rows: DataFrame,
-        dropped: Collection[str],
+        dropped_folders: Collection[str],
         progress: Progress | None,
         carried_over: DataFrame | None = None,
     ) -> DataFrame:
         old, version = self.manifest, self.manifest.version + 1
-        untouched = [folder for folder in old.folders if _partition(folder) not in dropped]
         with ExitStack() as cleanup:
 
             def write(frame: DataFrame) -> list[str]:
                 target = self._storage.new_folder(f"{self.root}/data", f"{version:08d}-", keep=True)
                 return self._write(frame, cleanup.enter_context(target))
 
-            rewritten = [] if carried_over is None else write(carried_over)
+            carried = [] if carried_over is None else write(carried_over)
             added = write(rows)
         manifest = Manifest(
             version=version,
-            folders=untouched + rewritten + added,
-            last_rewrite=old.last_rewrite if untouched == old.folders else version,
+            folders=sorted({*old.folders, *carried, *added} - set(dropped_folders)),
+            rewritten=old.rewritten | dict.fromkeys(map(_partition, dropped_folders), version),
             progress={**old.progress, **(progress or {})},
         )
         path = f"{self.root}/manifests/{version:08d}.json"
@@ -178,13 +188,14 @@ class ParquetTable:
 
     def _write(self, rows: DataFrame, target: str) -> list[str]:
         layout = self.layout
-        (
+        arranged = (
             self._conform(rows)
             .selectExpr("*", f"{layout.partition_value} AS {layout.partition_name}")
             .sortWithinPartitions(layout.partition_name, *layout.sort_by)
-            .write.partitionBy(layout.partition_name)
-            .parquet(target)
         )
+        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+        with setting(rows.sparkSession, _TIMESTAMP_ENCODING, "TIMESTAMP_MICROS"):
+            arranged.write.partitionBy(layout.partition_name).parquet(target)
         return [f"{posixpath.basename(target)}/{name}" for name in self._storage.names(target)]
 
     def _read_folders(self, folders: Sequence[str]) -> DataFrame:

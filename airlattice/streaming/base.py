@@ -43,6 +43,9 @@ class StreamJob(ABC):
         """Process everything that has arrived since the checkpoint, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
 
+    def finish(self) -> None:
+        """Store whatever the job holds back while more input may come. Most jobs hold nothing."""
+
     def _table(self, name: str, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", layout)
 

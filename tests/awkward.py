@@ -93,7 +93,7 @@ def write_awkward_dataset(folder: Path) -> str:
     rng = random.Random(7)
     tables = {
         "locations": _locations(),
-        "location_files": [(f"{n}.csv", text, at("2024-04-01")) for n, text in enumerate(CSV_FILES)],
+        "location_files": [(f"{n}.csv", csv, at("2024-04-01")) for n, csv in enumerate(CSV_FILES)],
         "readings": _readings(rng),
         "raw_archive": _raw_archive(rng),
         "service_replies": _service_replies(rng),
@@ -257,7 +257,7 @@ def _job_runs() -> list[tuple]:
     weekly = [("2024-03-31 23:30", None, None), ("2027-01-01", 1, 7), ("2024-05-31", 3, 1)]
     return [
         *((n, "weekly", at(as_of), None, *rest) for n, (as_of, *rest) in enumerate(weekly)),
-        *((n, "backfill", at("2024-04-01"), month, None, None) for n, month in enumerate(months, 3)),
+        *((n, "backfill", at("2024-04-01"), text, None, None) for n, text in enumerate(months, 3)),
         (20, "Weekly", at("2024-04-01"), "2024-03", None, None),
         (21, "backfill", at("2024-04-01"), None, None, None),
     ]

@@ -1,9 +1,11 @@
+from contextlib import ExitStack
+
 import pytest
 
 from airlattice.jobs.workspace import Workspace
-from airlattice.operators import components, joins, spatial
-from airlattice.runtime import session_builder, tune
+from airlattice.runtime import session_builder, setting, tune
 from tests.awkward import write_awkward_dataset, write_empty_dataset
+from tests.support import huge_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -41,29 +43,16 @@ def workspace(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings until the test ends."""
-    before = {}
+    with ExitStack() as changes:
 
-    def change(values):
-        for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
-            spark.conf.set(name, value)
+        def change(values):
+            for name, value in values.items():
+                changes.enter_context(setting(spark, name, value))
 
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+        yield change
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch, settings):
-    """Make small inputs take the paths for large ones: salts, crowds, ranges and no broadcasts."""
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
-    monkeypatch.setattr(spatial, "CROWD_SIZE", 6)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-        }
-    )
+def as_if_huge(spark):
+    with huge_data_paths(spark):
+        yield

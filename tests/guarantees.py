@@ -88,7 +88,7 @@ def forecast_six_hours_ahead(result: pa.Table, data_dir: str) -> float:
 
 
 def poor_air_warning(result: pa.Table, data_dir: str) -> tuple[float, float]:
-    """Check the rows; return the area under the ROC curve and the error relative to a constant's."""
+    """Check the rows; return the ROC curve's area and the error relative to a constant's."""
     expected = run_sql(f"FROM {WARNING_CASES} WHERE hour_start >= {CUTOFF}", data_dir)
     assert_same_rows(result.drop_columns("probability"), expected)
     rows = result.to_pandas()

@@ -1,13 +1,18 @@
 """Helpers for building rows, running DuckDB SQL over a dataset and comparing results."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from airlattice.operators import components, joins, spatial
+from airlattice.runtime import setting
 from airlattice.sources.dataset import TABLE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -41,6 +46,20 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in _sorted(result).to_pylist()]
 
 
+@contextmanager
+def huge_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small inputs take the paths for large ones: salts, crowds, ranges and no broadcasts."""
+    with (
+        patch.multiple(joins, ROWS_PER_SALT=20, BROADCAST_ROWS=0),
+        patch.multiple(spatial, CROWD_SIZE=6),
+        patch.multiple(components, EDGES_PER_TASK=20),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "3"),
+    ):
+        yield
+
+
 def shared_dataset(name: str) -> str:
     """The folder of one of the shared test datasets."""
     return os.path.join(os.environ["TEST_DATA_DIR"], name)

@@ -8,11 +8,13 @@ import pytest
 from airlattice.cli import SERVICE_URL_VARIABLE, main
 from airlattice.jobs import ingest
 from airlattice.jobs.workspace import Workspace
+from airlattice.operators.responses import archive_records
 from airlattice.queries.catalog import all_queries
+from airlattice.schemas import READING_KEY
 from airlattice.sources.dataset import load
 from airlattice.sources.history import BACKFILL_RETRIES, RecordedService
 from tests.awkward import POINTS
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -93,6 +95,20 @@ def test_maintenance_commands(spark, workspace, awkward_dir, tmp_path):
     assert_same_rows(shown, measured.distinct())
 
 
+def test_refetch_stream_and_uploads(spark, workspace, awkward_dir, tmp_path, fetching):
+    main(["refetch", workspace.root, "--month", "2024-02", *fetching])
+    assert workspace.readings().is_empty
+    objects = workspace.archive().objects()
+    objects.write.parquet(f"{tmp_path}/inbox")
+    main(["stream", workspace.root, "--job", "archive", "--inbox", f"{tmp_path}/inbox"])
+    keys = archive_records(objects).select(*READING_KEY).distinct()
+    assert_same_rows(workspace.readings().read().select(*READING_KEY), keys)
+
+    main(["uploads", str(tmp_path), *fetching[:2], "--output", f"{tmp_path}/changes"])
+    kinds = spark.read.parquet(f"{tmp_path}/changes").select("change_kind").distinct()
+    assert rows_of(kinds) == [("kept",)]
+
+
 def test_bad_arguments_stop_before_anything_is_written(workspace, fetching, monkeypatch):
     monkeypatch.delenv(SERVICE_URL_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="YYYY-MM"):

@@ -5,6 +5,7 @@ import json
 import urllib.error
 import urllib.request
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
@@ -13,7 +14,7 @@ from airlattice.plans.requests import assign_request_batches, build_requests
 from airlattice.schemas import SERVICE_REPLIES
 from airlattice.sources.history import BACKFILL_RETRIES, RecordedService, RetryPolicy
 from airlattice.sources.live_history import HttpTransport, LiveService
-from tests.support import at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of
 
 WEEK = Period(at("2024-02-01"), at("2024-02-07 23:59:59"))
 SCRIPTS = [[200], [429, 503, 200], [504, 504, 504, 200], [500, 200], [429, None, 200]]
@@ -44,11 +45,14 @@ def test_recorded_service_retries_and_keeps_failures(spark, workspace):
     service = RecordedService(frame(spark, replies, SERVICE_REPLIES))
     archive = workspace.archive()
     for _ in range(2):
-        saved = archive.save(service.fetch(requests(spark, 6), RetryPolicy(attempts=3)))
+        saved = archive.fetch(service, requests(spark, 6), RetryPolicy(attempts=3))
         assert outcomes(saved) == [*OUTCOMES, (5, 0, None, "unanswered")]
         assert rows_of(archive.objects().select("object_name", "body")) == [
             (f"raw_responses/2024-02-01T00-00-00Z/{n}.0_0.5.json", "text") for n in (0, 1)
         ]
+    current = archive.read()
+    archive.compact()
+    assert_same_rows(archive.read(), current)
     assert {row.error for row in archive.failures().collect()} == {"text", "no reply"}
     assert archive.objects("raw_responses/2024-02-01T00-00-00Z/1").count() == 1
     assert archive.read("raw_responses/2024-03").inputFiles() == []
@@ -86,6 +90,21 @@ def test_live_workers_together_start_one_batch_per_pause(spark, settings):
     assert all(int(row.body) == row.latitude // 10 * 21 for row in responses)
 
 
+def test_a_stopped_live_fetch_keeps_its_finished_instalments(spark, workspace):
+    def stop(seconds):
+        raise InterruptedError
+
+    batched = assign_request_batches(requests(spark, 25), size=10)
+    service = LiveService(lambda payload: (200, "{}"), 2, batches_per_instalment=1, sleep=stop)
+    with pytest.raises(InterruptedError):
+        workspace.archive().fetch(service, batched, BACKFILL_RETRIES)
+    assert workspace.archive().read().count() == 10
+
+    patient = replace(service, batches_per_instalment=2, sleep=lambda seconds: None)
+    assert workspace.archive().fetch(patient, batched, BACKFILL_RETRIES).count() == 25
+    assert workspace.archive().read().count() == 25
+
+
 def test_waits_grow_with_jitter_up_to_the_cap():
     waits = [[BACKFILL_RETRIES.wait_after(attempt) for _ in range(20)] for attempt in (1, 3, 9)]
     assert all(5 <= wait <= 10 for wait in waits[0]) and len(set(waits[0])) > 1

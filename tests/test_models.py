@@ -73,7 +73,10 @@ def test_sketches_hold_their_bounds_once_they_compress(score, query):
 
 @pytest.mark.parametrize(
     ("backtest", "prediction", "lead"),
-    [(forecast.backtest_forecast, "predicted_aqi", 6), (forecast.backtest_warning, "probability", 0)],
+    [
+        (forecast.backtest_forecast, "predicted_aqi", 6),
+        (forecast.backtest_warning, "probability", 0),
+    ],
 )
 def test_later_values_do_not_change_a_prediction(readings, backtest, prediction, lead):
     now = time_literal(at("2024-02-24 18:00"))

@@ -1,36 +1,42 @@
 """Every ready-made query against its SQL, or against its guarantees if it has no fixed result."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from airlattice.queries.catalog import all_queries
 from tests import guarantees
-from tests.support import assert_same_rows, run_sql, shared_dataset
+from tests.support import assert_same_rows, huge_data_paths, run_sql, shared_dataset
 
 QUERIES = all_queries()
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name](spark, data_dir).toArrow()
-    if hasattr(guarantees, name):
-        getattr(guarantees, name)(result, data_dir)
-    else:
-        statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
-        assert_same_rows(result, run_sql(getattr(statements, name.upper()), data_dir))
-    return result
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_ordinary_data(spark, name):
-    assert check(spark, name, shared_dataset("sf0.001")).num_rows
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def runs(request, spark, awkward_dir, empty_dir):
+    """Start the selected queries on one dataset, a few at a time, since planning dominates."""
+    folders = {"ordinary": shared_dataset("sf0.001"), "awkward": awkward_dir, "empty": empty_dir}
+    data_dir = folders[request.param]
+    chosen = (t.callspec.params for t in request.session.items if t.module is request.module)
+    names = [params["name"] for params in chosen if params["runs"] == request.param]
 
+    def run(name):
+        return QUERIES[name](spark, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_data_as_if_huge(spark, name, awkward_dir, as_if_huge):
-    assert check(spark, name, awkward_dir).num_rows
+    paths = huge_data_paths(spark) if request.param == "awkward" else nullcontext()
+    with paths, ThreadPoolExecutor(4) as pool:
+        yield data_dir, {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, name, empty_dir):
-    check(spark, name, empty_dir)
+def test_query(runs, name, empty_dir):
+    data_dir, results = runs
+    result = results[name].result()
+    assert result.num_rows or data_dir == empty_dir
+    if hasattr(guarantees, name):
+        getattr(guarantees, name)(result, data_dir)
+    else:
+        statements = importlib.import_module(f"{QUERIES[name].__module__}_sql")
+        assert_same_rows(result, run_sql(getattr(statements, name.upper()), data_dir))

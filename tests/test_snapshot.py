@@ -102,5 +102,6 @@ def test_markers_tolerate_missing_measures(spark, tmp_path):
 def test_lines_replace_the_previous_edition(spark, tmp_path, one_location, many_locations):
     for stats in (many_locations, one_location):
         publish_lines(stats, str(tmp_path))
-    files = [Path(name.removeprefix("file:")) for name in read_lines(spark, str(tmp_path)).inputFiles()]
+    current = read_lines(spark, str(tmp_path))
+    files = [Path(name.removeprefix("file:")) for name in current.inputFiles()]
     assert [json.loads(line) for file in files for line in file.read_text().splitlines()] == [ENTRY]

@@ -10,6 +10,7 @@ from airlattice.jobs.summaries import DAILY_SUMMARIES, StatsTable, write_daily_s
 from airlattice.operators.stats import combined_stats
 from airlattice.schemas import READINGS, STAGED_RECORDS
 from airlattice.sources import dataset
+from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import ConcurrentWriteError
 from tests.support import assert_same_rows, at, frame, rows_of
 
@@ -102,13 +103,23 @@ def test_compaction_in_place_spares_open_readers_and_is_stable(workspace, readin
     assert before.count() == 2
 
 
-def test_consolidation_keeps_every_row(workspace, readings):
+def test_consolidation_keeps_every_row_and_leaves_the_bulk_alone(workspace, readings):
     table = workspace.readings()
+    bulk = table.append(readings(*(reading("2024-01-01", n, n / 7) for n in range(500))))
     for _ in range(3):
         table.append(readings(reading("2024-01-01", 1)))
+    before = table.read()
     table.consolidate(most_folders=2)
-    assert len(table.manifest.folders) == 1
-    assert rows_of(table.read()) == [reading("2024-01-01", 1)] * 3
+    assert len(table.manifest.folders) == 2
+    assert set(bulk.inputFiles()) < set(table.read().inputFiles())
+    assert_same_rows(table.read(), before)
+
+
+def test_times_at_the_ends_of_the_calendar_load_once(spark, workspace):
+    times = ["0001-01-01T00:00:00+05:00", "1582-10-10T00:00:00Z", "9999-12-31T23:59:59-05:00"]
+    staged = [(1, 1.0, 2.0, time, "9", None, None, at("2024-01-01")) for time in times]
+    records, table = frame(spark, staged, STAGED_RECORDS), workspace.readings()
+    assert [load.load_records(records, table).inserted_rows for _ in range(2)] == [3, 0]
 
 
 def test_loading_runs_at_once_equals_one_by_one_and_survives_a_restart(
@@ -116,7 +127,7 @@ def test_loading_runs_at_once_equals_one_by_one_and_survives_a_restart(
 ):
     records = dataset.load(spark, awkward_dir, "staged_records")
     one_by_one = workspace.readings()
-    restarted = type(one_by_one)(spark, workspace.path("restarted"))
+    restarted = ReadingsTable(spark, workspace.path("restarted"))
     for run_id in (1, 2, 3, 5, 99):
         load.load_records(records.where(f"run_id = {run_id}"), one_by_one)
     load.load_runs(records.where("run_id = 1"), restarted)
