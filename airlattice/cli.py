@@ -22,6 +22,7 @@ from airlattice.sources.archive import scan_raw_archive
 from airlattice.sources.history import HistoryService, RecordedService
 from airlattice.sources.live_history import HttpTransport, LiveService
 from airlattice.sources.point_lists import read_point_list, scan_upload_folder
+from airlattice.sources.table import ConcurrentWriteError
 from airlattice.streaming.alerts import PoorAirAlerts
 from airlattice.streaming.readings import ArchiveIngest, FirstArrivals, LatestReadings
 from airlattice.streaming.summaries import MonthlyStats, PeriodProgress, ServiceHealth
@@ -48,7 +49,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("airlattice").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except (FileNotFoundError, ValueError, ConcurrentWriteError) as error:
+        raise SystemExit(f"airlattice: {error}") from error
 
 
 def _weekly(args: Args) -> None:

@@ -1,5 +1,6 @@
 """How the map writes numbers and colours."""
 
+# What the map shows for a missing value.
 MISSING_TEXT = "N/A"
 MISSING_COLOR = "#999999"
 

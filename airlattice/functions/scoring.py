@@ -1,7 +1,9 @@
 """The arithmetic behind the map's ranking and its top-percent slider."""
 
+# The values that a location needs to be trusted, and what its sort key loses with fewer.
 CONFIDENT_POINTS = 100
 LOW_CONFIDENCE_PENALTY = 10**11
+# Where the map's slider starts.
 DEFAULT_TOP_PERCENT = 25
 
 

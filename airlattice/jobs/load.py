@@ -93,7 +93,9 @@ def load_runs(records: DataFrame, table: ReadingsTable) -> DataFrame:
                     f"count_if({HAS_KEY}) AS distinct_keys",
                 )
             )
-            inserted = new.groupBy("run_id").agg(*exprs("count(*) AS added", "try_sum(aqi) total"))
+            inserted = new.groupBy("run_id").agg(
+                *exprs("count(*) AS added", "try_sum(aqi) AS total")
+            )
             accounts = materialize(offered.join(inserted, "run_id", "left"))
     # This window sees one row per run.
     return accounts.selectExpr(

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from airlattice.functions import once
+from airlattice.functions import exprs, once
 from airlattice.functions.clock import hour_start
+from airlattice.functions.geo import geohash
 from airlattice.models.features import (
     fit_linear,
     usual_at,
@@ -11,42 +12,48 @@ from airlattice.models.features import (
     with_adjacent_days,
     within_scale,
 )
+from airlattice.operators.joins import salted_join
 from airlattice.operators.series import IS_USABLE, for_each_hour, pack_days, unpack_hours
 from airlattice.operators.sites import PER_SITE
 from airlattice.runtime import materialize
 from airlattice.schemas import LOCATION, MAIN_INDEX_MAX
 
+# Marks an hour that has readings but no usable value.
 _NO_VALUE = -1
-_DISTANCES = range(1, 7)
+_HOURS_AWAY = range(1, 7)
+_AREA_GEOHASH_LENGTH = 5
 
 
 def impute_hours(readings: DataFrame, hold_out_one_in: int = 10) -> DataFrame:
     """Estimate the unusable hours, and a held-out share of the others to measure the error.
 
     An estimate is the location's usual value for the time of day, corrected by how unusual the
-    hours before and after were. Held-out values are hidden before anything is learnt.
+    hours before and after were. A location that was never measured takes its area's mean in that
+    hour. Held-out values are hidden before anything is learnt.
     """
     days = materialize(_days_with_context(readings, hold_out_one_in))
-    overall = days.selectExpr(f"coalesce(avg(usual[0]), {MAIN_INDEX_MAX / 2}d)").first()[0]
-    hours = unpack_hours(days)
+    overall = f"coalesce(avg({value_at(0)}), {MAIN_INDEX_MAX / 2}d)"
+    last_resort = unpack_hours(days).selectExpr(overall).first()[0]
 
     def surprise(offset: int) -> str:
         return f"({value_at(offset)} - {usual_at(offset)})"
 
     before, after = (
-        f"coalesce({', '.join(surprise(side * distance) for distance in _DISTANCES)})"
+        f"coalesce({', '.join(surprise(side * away) for away in _HOURS_AWAY)})"
         for side in (-1, 1)
     )
-    hours = hours.selectExpr("*", f"{before} AS before", f"{after} AS after")
+    nearest = ["*", f"{before} AS before", f"{after} AS after"]
     features = [
         "(before + after) / 2",
         "if(before IS NULL OR after IS NULL, coalesce(before, after), 0)",
         *(f"{surprise(-n)} + {surprise(n)} - before - after" for n in (2, 3)),
     ]
-    is_visible = f"{value_at(0)} IS NOT NULL"
-    correction = fit_linear(hours.where(is_visible), features, surprise(0))
-    estimate = f"coalesce({usual_at(0)}, {overall!r}d) + {correction}"
-    return hours.where(f"NOT {is_visible}").selectExpr(
+    visible = unpack_hours(days).where(f"{value_at(0)} IS NOT NULL").selectExpr(*nearest)
+    correction = fit_linear(visible, features, surprise(0))
+
+    wanted = unpack_hours(_with_area_means(days)).where(f"{value_at(0)} IS NULL")
+    estimate = f"coalesce({usual_at(0)} + {correction}, area_means[hour_of_day], {last_resort!r}d)"
+    return wanted.selectExpr(*nearest).selectExpr(
         *LOCATION,
         f"{hour_start('hour')} AS hour_start",
         f"aqi <> {_NO_VALUE} AS is_held_out",
@@ -75,4 +82,14 @@ def _days_with_context(readings: DataFrame, hold_out_one_in: int) -> DataFrame:
     # Two imagined days at the location's level steady the cycle of a thinly measured location.
     usual = "zip_with(sums, counts, (total, n) -> float((total + 2 * level) / (n + 2)))"
     levelled = totals.selectExpr("*", f"{once(f'try_divide({total}, {count})')} AS level")
-    return levelled.selectExpr(*LOCATION, "utc_day", "stored hours", "around", f"{usual} AS usual")
+    return levelled.selectExpr(
+        *LOCATION, "utc_day", "stored AS hours", "around", f"{usual} AS usual"
+    )
+
+
+def _with_area_means(days: DataFrame) -> DataFrame:
+    """Add ``area_means``: for each hour of the day, the mean of the visible values around."""
+    key = ["area", "utc_day"]
+    placed = days.selectExpr("*", f"{geohash(*LOCATION, _AREA_GEOHASH_LENGTH)} AS area")
+    means = f"array({for_each_hour('float(avg(around[24 + {h}]))')}) AS area_means"
+    return salted_join(placed, placed.groupBy(*key).agg(*exprs(means)), key)

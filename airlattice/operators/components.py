@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from airlattice.operators.joins import salted_join
 from airlattice.runtime import materialize
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_TASK = 250_000
 
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:

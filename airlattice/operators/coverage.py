@@ -12,6 +12,7 @@ from airlattice.operators.series import BY_HOUR
 from airlattice.operators.sites import SITE, by_site
 from airlattice.schemas import LOCATION
 
+# A period of 168 hours counts as complete with this many rows.
 COMPLETE_ROWS = 150
 FULL_ROTATION = timedelta(weeks=4)
 
@@ -119,12 +120,13 @@ def list_changes(listed: DataFrame, uploaded: DataFrame) -> DataFrame:
     both = listed.selectExpr(*LOCATION, "false AS is_upload").unionByName(
         uploaded.selectExpr(*LOCATION, "true AS is_upload")
     )
+    change = "if(every(is_upload), 'added', if(any(is_upload), 'kept', 'removed'))"
     return (
         round_coordinates(both.where(on_globe()))
         .groupBy(*LOCATION)
         .agg(
             *exprs(
-                "if(every(is_upload), 'added', if(any(is_upload), 'kept', 'removed')) change_kind",
+                f"{change} AS change_kind",
                 "count_if(NOT is_upload) AS listed_rows",
                 "count_if(is_upload) AS uploaded_rows",
             )

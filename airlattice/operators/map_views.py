@@ -34,6 +34,11 @@ def round_published_stats(stats: DataFrame) -> DataFrame:
     return stats.withColumns({name: F.expr(round_half_even(name, n)) for name, n in places.items()})
 
 
+def list_timeframes(stats: DataFrame) -> list[str]:
+    """The map's menu: one label per month in time order, then all time."""
+    return sorted(row.timeframe for row in stats.select("timeframe").distinct().collect())
+
+
 def nest_stats_by_location(stats: DataFrame) -> DataFrame:
     """One row per location, with ``stats``: a map that has one entry per month and all time."""
     measures = ", ".join(PUBLISHED_MEASURES)

@@ -52,11 +52,8 @@ def look_up(
     hour_bit = f"int(pmod({epoch_hour('datetime')}, 64))"
     slotted = [f"{hour_bit} AS _bit", f"unix_micros(datetime) - {hour_bit} * 3600000000L AS _base"]
     key = [*LOCATION, "_base", *same]
-    masks = (
-        stored.selectExpr("*", *slotted)
-        .groupBy(*key)
-        .agg(*exprs(*(f"bit_or(if({c}, shiftleft(1L, _bit), 0)) {n}" for n, c in flags.items())))
-    )
+    bits = (f"bit_or(if({when}, shiftleft(1L, _bit), 0)) AS {name}" for name, when in flags.items())
+    masks = stored.selectExpr("*", *slotted).groupBy(*key).agg(*exprs(*bits))
     return (
         rows.selectExpr("*", *slotted)
         .join(masks, key, "left")

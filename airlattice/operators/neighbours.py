@@ -88,7 +88,7 @@ def fill_unmeasured_points(
 
     A point still open cannot border an older ring, so each step searches only the newest ring.
     """
-    months = readings.selectExpr(f"collect_set({utc_month('datetime')})").first()[0]
+    months = [row[0] for row in readings.selectExpr(utc_month("datetime")).distinct().collect()]
     points = locations.where(on_globe()).select(*LOCATION).distinct()
     cases = points.withColumn("month", F.explode(F.lit(months).cast("array<date>")))
     key = ["month", *LOCATION]

@@ -19,7 +19,8 @@ def number_rows(
 
     A ``row_number`` window would sort a whole group, such as every location of a timeframe, in
     one task. Here the rows are cut into sorted ranges instead, each range is numbered where it
-    lies, and only the ranges' sizes are summed up. Group columns must not be null.
+    lies, and only the ranges' sizes are summed up. Group columns must not be null, and
+    ``order`` should leave no ties, so that a retried task numbers its rows the same way.
     """
     keys = [*groups, *order]
     # Range partitioning reads its input twice, once to choose the bounds.
@@ -27,7 +28,8 @@ def number_rows(
         ranges = materialize(
             frame.repartitionByRange(*keys)
             .sortWithinPartitions(*keys)
-            .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() _nth")
+            .selectExpr("*", "spark_partition_id() AS _range")
+            .selectExpr("*", "monotonically_increasing_id() AS _nth")
         )
     by_group = f"PARTITION BY {', '.join(groups)}" if groups else ""
     offsets = (

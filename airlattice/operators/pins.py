@@ -115,8 +115,8 @@ def aqi_at_pin_time(
         valid_pins(pins).selectExpr("pin_id", *LOCATION, f"{epoch_hour('pinned_at')} AS pin_hour")
     )
     days_back = f"sequence(floor((pin_hour - {max_age_hours}) / 24), floor(pin_hour / 24))"
-    probes = pins.selectExpr("*", f"explode({days_back}) AS day")
-    days = daily_values(readings).selectExpr(*LOCATION, "bigint(unix_date(utc_day)) day", "hours")
+    probes = pins.selectExpr("*", f"explode(cast({days_back} AS array<int>)) AS day")
+    days = daily_values(readings).selectExpr(*LOCATION, "unix_date(utc_day) AS day", "hours")
 
     newest_first = (f"pin_hour - {age}" for age in range(max_age_hours + 1))
     latest = ", ".join(f"nvl2(get(hours, int({h} - day * 24)), {h}, NULL)" for h in newest_first)

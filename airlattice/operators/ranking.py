@@ -114,7 +114,9 @@ def consistently_top(readings: DataFrame, percent: int = DEFAULT_TOP_PERCENT) ->
             "*", f"year(month) * 12 + month(month) - count_if(is_top) OVER ({_BY_MONTH}) AS streak"
         )
         .groupBy(*SITE, "streak")
-        .agg(*exprs("count(*) AS months", "count_if(is_top) AS tops", "max(location_rank) worst"))
+        .agg(
+            *exprs("count(*) AS months", "count_if(is_top) AS tops", "max(location_rank) AS worst")
+        )
     )
     totals = exprs(
         "int(sum(months)) AS months_measured",
@@ -148,9 +150,9 @@ def top_changes(
     readings: DataFrame, inserts: DataFrame, percent: int = DEFAULT_TOP_PERCENT
 ) -> DataFrame:
     """The locations that enter or leave a timeframe's top percent once ``inserts`` are stored."""
-    old = monthly_value_counts(readings).selectExpr("*", "array(false, true) AS counts_for")
-    new = monthly_value_counts(inserts).selectExpr("*", "array(true) AS counts_for")
-    counts = old.unionByName(new).selectExpr("* EXCEPT (counts_for)", "explode(counts_for) after")
+    old = monthly_value_counts(readings).selectExpr("*", "array(false, true) AS stages")
+    new = monthly_value_counts(inserts).selectExpr("*", "array(true) AS stages")
+    counts = old.unionByName(new).selectExpr("* EXCEPT (stages)", "explode(stages) AS after")
     stats = timeframe_stats(counts, ["after"]).select("after", "timeframe", *LOCATION, "sort_key")
     compared = (
         rank_locations(stats, ["after", "timeframe"])

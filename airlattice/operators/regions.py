@@ -6,11 +6,12 @@ from airlattice.functions import exprs
 from airlattice.functions.geo import on_globe
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
 from airlattice.operators.components import connected_components
+from airlattice.operators.grid import Grid
 from airlattice.operators.joins import salted_join
 from airlattice.operators.neighbours import NEIGHBOUR_RADIUS_M
 from airlattice.operators.ranking import top_percent_locations
 from airlattice.operators.series import daily_values
-from airlattice.operators.spatial import linked_cells, linking_grid
+from airlattice.operators.spatial import linked_cells
 from airlattice.runtime import materialize
 from airlattice.schemas import LOCATION, POOR_BELOW
 
@@ -21,7 +22,7 @@ def clean_air_zones(
     """Join one timeframe's best locations into contiguous zones, each named by its best rank."""
     top = top_percent_locations(stats.select(*LOCATION, "sort_key", "p50_aqi"), percent, within=())
     top = materialize(top.select(*LOCATION, "location_rank", "p50_aqi"))
-    members = linking_grid(radius_m).locate(top)
+    members = Grid.for_linking(radius_m).locate(top)
     links = linked_cells(members, radius_m).toDF("a", "b")
     members = materialize(_with_component(members.withColumnRenamed("cell", "node"), links))
     zones = members.groupBy("component").agg(
@@ -30,8 +31,12 @@ def clean_air_zones(
         )
     )
     zoned = salted_join(members, zones, ["component"]).drop("component", "node", "p50_aqi")
+    # A member with impossible coordinates has no neighbours, so it is a zone alone.
     nowhere = top.where(f"NOT {on_globe()}").selectExpr(
-        "* EXCEPT (p50_aqi)", "location_rank zone_id", "1L AS zone_size", "p50_aqi AS zone_min_p50"
+        "* EXCEPT (p50_aqi)",
+        "location_rank AS zone_id",
+        "1L AS zone_size",
+        "p50_aqi AS zone_min_p50",
     )
     return zoned.unionByName(nowhere)
 
@@ -40,7 +45,7 @@ def poor_air_events(
     readings: DataFrame, min_poor_hours: int = 6, radius_m: int = NEIGHBOUR_RADIUS_M
 ) -> DataFrame:
     """Join poor days at neighbouring locations and on consecutive days into events."""
-    grid = linking_grid(radius_m)
+    grid = Grid.for_linking(radius_m)
     poor_days = materialize(
         grid.locate(daily_values(readings))
         .where(f"size(filter(hours, aqi -> aqi < {POOR_BELOW})) >= {min_poor_hours}")
@@ -51,7 +56,7 @@ def poor_air_events(
         return f"(unix_date({day}) * {grid.cell_count}L + {cell})"
 
     in_space = linked_cells(poor_days, radius_m, by=["utc_day"]).selectExpr(
-        f"{node('home_cell')} AS a", f"{node('cell')} AS b"
+        f"{node('home_cell')} AS a", f"{node('near_cell')} AS b"
     )
     by_day = "PARTITION BY latitude, longitude ORDER BY utc_day"
     in_time = (

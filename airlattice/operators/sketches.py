@@ -10,7 +10,7 @@ from airlattice.functions.geo import geohash, geohash_column, geohash_row, geoha
 from airlattice.operators.pins import valid_pins
 from airlattice.operators.sites import SITE, by_site
 from airlattice.operators.stats import add_all_time, filter_measured
-from airlattice.schemas import ALL_TIME, LOCATION
+from airlattice.schemas import ALL_TIME, LOCATION, READING_KEY
 
 AREA_SUMMARIES = "geohash string, utc_day date, point_count bigint, sketch binary"
 
@@ -50,7 +50,9 @@ def area_summaries(readings: DataFrame, length: int = 5) -> DataFrame:
         "aqi",
     )
     summaries = located.groupBy("cell_row", "cell_column", "utc_day").agg(
-        *exprs("count(*) point_count", f"kll_sketch_agg_bigint(aqi, {AREA_SKETCH_SIZE}) AS sketch")
+        *exprs(
+            "count(*) AS point_count", f"kll_sketch_agg_bigint(aqi, {AREA_SKETCH_SIZE}) AS sketch"
+        )
     )
     return summaries.selectExpr(
         f"{geohash_text('cell_row', 'cell_column', length)} AS geohash",
@@ -61,7 +63,9 @@ def area_summaries(readings: DataFrame, length: int = 5) -> DataFrame:
 def trailing_area_percentiles(summaries: DataFrame, days: int = 7) -> DataFrame:
     """Percentiles over the ``days`` up to each summarised day, from the summaries alone."""
     windows = (
-        summaries.selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
+        # An area has one summary a day, so it can be brought together before they are repeated.
+        summaries.repartition("geohash")
+        .selectExpr("*", f"explode(sequence(0, {days - 1})) AS age")
         .groupBy("geohash", *exprs("date_add(utc_day, age) AS utc_day"))
         .agg(
             *exprs(
@@ -78,12 +82,12 @@ def trailing_area_percentiles(summaries: DataFrame, days: int = 7) -> DataFrame:
 
 def distinct_coverage(readings: DataFrame) -> DataFrame:
     """Estimated distinct locations and keys per day; the days merge into months and all time."""
+    locations, keys = (
+        f"hll_sketch_agg(xxhash64({', '.join(columns)}), {DISTINCT_SKETCH_BITS})"
+        for columns in (LOCATION, READING_KEY)
+    )
     days = readings.groupBy(*exprs(f"{utc_date('datetime')} AS day")).agg(
-        *exprs(
-            "count(*) AS row_count",
-            f"hll_sketch_agg(xxhash64(latitude, longitude), {DISTINCT_SKETCH_BITS}) AS locations",
-            f"hll_sketch_agg(xxhash64(latitude, longitude, datetime), {DISTINCT_SKETCH_BITS}) keys",
-        )
+        *exprs("count(*) AS row_count", f"{locations} AS locations", f"{keys} AS keys")
     )
     grains = f"""stack(
         3, 'day', string(day), 'month', date_format(day, 'yyyy-MM'), 'all', '{ALL_TIME}'

@@ -9,24 +9,21 @@ settle each part by its bounding box where they can, so a dense spot is never pa
 They look at their inputs more than once, so pass frames that are cheap to read.
 """
 
-import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
-from airlattice.functions.geo import EARTH_RADIUS_M, great_circle_m, on_globe, whole_metres
+from airlattice.functions.geo import EARTH_RADIUS_M, great_circle_m, whole_metres
+from airlattice.operators.grid import Grid
 from airlattice.operators.joins import salted_join
 from airlattice.runtime import materialize
+from airlattice.schemas import LOCATION
 
 CROWD_SIZE = 256
 
 _PARTS_PER_AXIS = 4
-_EVERY_PART = f"explode(sequence(0, {_PARTS_PER_AXIS**2 - 1}))"
-# Covers the rounding of distances to whole metres, and floating-point error.
-_MARGIN_M = 1
 _DISTANCE = whole_metres(great_circle_m("latitude", "longitude", "near_latitude", "near_longitude"))
 _AS_TARGET = {"latitude": "near_latitude", "longitude": "near_longitude"}
 
@@ -34,64 +31,6 @@ _AS_TARGET = {"latitude": "near_latitude", "longitude": "near_longitude"}
 Digest = Callable[[DataFrame, list[str]], DataFrame]
 
 
-@dataclass(frozen=True)
-class Grid:
-    """Bands of latitude, each cut into cells that are at most ``side_m`` high and wide."""
-
-    side_m: float
-
-    @property
-    def cell_count(self) -> int:
-        """An upper bound on cell numbers."""
-        return (math.floor(180 / self._step) + 1) * self._most_columns
-
-    def locate(self, points: DataFrame) -> DataFrame:
-        """Add the ``cell`` of each point. Points that are not on the globe have none and go."""
-        band = self._band("latitude")
-        cell = self._cell(band, self._column("longitude", self._columns(band)), self._columns(band))
-        return points.where(on_globe()).selectExpr("*", f"{cell} AS cell")
-
-    def cover(self, points: DataFrame, radius_m: float) -> DataFrame:
-        """Repeat each point for every ``cell`` that may hold something within ``radius_m``."""
-        angle = (radius_m + _MARGIN_M) / EARTH_RADIUS_M
-        reach = f"{math.degrees(angle)!r}d"
-        south = self._band(f"greatest(latitude - {reach}, -90)")
-        north = self._band(f"least(latitude + {reach}, 90)")
-        sideways = f"degrees(asin({math.sin(angle)!r}d / cos(radians(latitude))))"
-        west = self._column("longitude - _width", "_columns")
-        east = self._column("longitude + _width", "_columns")
-        return (
-            points.where(on_globe())
-            .selectExpr("*", f"if(abs(latitude) + {reach} < 90, {sideways}, 180) AS _width")
-            .selectExpr("*", f"explode(sequence({south}, {north})) AS _band")
-            .selectExpr("*", f"{self._columns('_band')} AS _columns")
-            .selectExpr("*", f"explode(sequence({west}, least({east}, {west} + _columns - 1))) _at")
-            .selectExpr(*points.columns, f"{self._cell('_band', '_at', '_columns')} AS cell")
-        )
-
-    @property
-    def _step(self) -> float:
-        return math.degrees(self.side_m / EARTH_RADIUS_M)
-
-    @property
-    def _most_columns(self) -> int:
-        return math.ceil(360 / self._step)
-
-    def _band(self, latitude: str) -> str:
-        return f"floor(({latitude} + 90) / {self._step!r}d)"
-
-    def _columns(self, band: str) -> str:
-        step = self._step
-        widest_at = f"greatest(abs(({band} + 0.5d) * {step!r}d - 90) - {step / 2!r}d, 0)"
-        return f"greatest(ceil(cos(radians({widest_at})) * {360 / step!r}d), 1)"
-
-    def _column(self, longitude: str, columns: str) -> str:
-        return f"floor(({longitude} + 180) / 360 * {columns})"
-
-    def _cell(self, band: str, column: str, columns: str) -> str:
-        return f"{band} * {self._most_columns} + pmod({column}, {columns})"
-
-
 def pairs_within(
     probes: DataFrame,
     targets: DataFrame,
@@ -104,19 +43,19 @@ def pairs_within(
     Targets are copied to the cells around them, so a probe's pairs all arise in one task and can
     be reduced there. Set ``copy_probes`` instead if the targets are much the larger side.
     """
-    grid = _search_grid(radius_m)
+    grid = Grid.for_search(radius_m)
     if copy_probes:
         probes, targets = grid.cover(probes, radius_m), grid.locate(targets)
     else:
         probes, targets = grid.locate(probes), grid.cover(targets, radius_m)
     pairs = salted_join(probes, targets.withColumnsRenamed(_AS_TARGET), [*by, "cell"])
-    return _in_range(pairs, radius_m)
+    return _in_range(pairs.drop("cell"), radius_m)
 
 
 def digested_within(
     probes: DataFrame, targets: DataFrame, radius_m: int, digest: Digest, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Like ``pairs_within``, but a crowd that is wholly in range appears only as its digest."""
+    """Like ``pairs_within``, but targets that are wholly in range may appear as a digest."""
     return _search(probes, targets, radius_m, by, f"_farthest_m > {radius_m}", digest)
 
 
@@ -130,7 +69,7 @@ def totals_within(
         some_member = exprs("min(struct(near_latitude, near_longitude)) AS _at")
         return packed.groupBy(*keys).agg(*totals, *some_member).select("*", "_at.*").drop("_at")
 
-    counted = targets.selectExpr(*by, *_AS_TARGET, "1L AS near_count", f"{value} AS near_total")
+    counted = targets.selectExpr(*by, *LOCATION, "1L AS near_count", f"{value} AS near_total")
     near = digested_within(probes, counted, radius_m, add_up, by)
     return near.groupBy(*probes.columns).agg(*totals)
 
@@ -160,30 +99,20 @@ def nearest_within(
     return reduce(DataFrame.unionByName, found).select(probe_id, "nearest.*")
 
 
-def linking_grid(radius_m: int) -> Grid:
-    """A grid so fine that any two points of a cell are within ``radius_m`` of each other."""
-    return Grid(radius_m / math.sqrt(2))
-
-
 def linked_cells(located: DataFrame, radius_m: int, by: Sequence[str] = ()) -> DataFrame:
-    """The pairs ``(home_cell, cell)`` of the ``linking_grid`` with two points in range.
+    """The pairs ``(home_cell, near_cell)`` of ``Grid.for_linking`` with two points in range.
 
-    Cells can stand for their points in a connectivity search. One witness proves a link, so this
-    is a semi-join and gives a few rows per point at any density; a link may be repeated.
+    Cells can stand for their points in a connectivity search, which leaves a few links per cell
+    at any density. A link may be repeated.
     """
-    points = located.select(*by, *_AS_TARGET, "cell")
-    reach = linking_grid(radius_m).cover(points.withColumnRenamed("cell", "home_cell"), radius_m)
-    witnesses = points.toDF(*(f"near_{name}" for name in points.columns))
-    same_keys = " AND ".join(f"{name} = near_{name}" for name in (*by, "cell"))
-    return (
-        reach.where("cell > home_cell")
-        .join(witnesses, exprs(f"{same_keys} AND {_DISTANCE} <= {radius_m}"), "left_semi")
-        .select(*by, "home_cell", "cell")
-    )
 
+    def one_per_cell(packed: DataFrame, keys: list[str]) -> DataFrame:
+        return packed.dropDuplicates([*keys, "near_cell"])
 
-def _search_grid(radius_m: int) -> Grid:
-    return Grid(radius_m + _MARGIN_M)
+    probes = located.selectExpr(*by, *LOCATION, "cell AS home_cell")
+    targets = located.selectExpr(*by, *LOCATION, "cell AS near_cell")
+    witnesses = digested_within(probes, targets, radius_m, one_per_cell, by)
+    return witnesses.where("home_cell < near_cell").select(*by, "home_cell", "near_cell")
 
 
 def _search(
@@ -194,40 +123,50 @@ def _search(
     enters: str,
     digest: Digest | None = None,
 ) -> DataFrame:
-    """Pair probes with loose targets, and go down into each crowd for which ``enters`` holds.
+    """Find the targets in the boxes for which ``enters`` holds; others appear as their digest.
 
-    That condition sees the bounds of ``_near_crowds``. Other crowds appear as their digest, if any.
+    That condition sees the bounds of ``_near_boxes``. At each level, a ``cell`` holds up to 16
+    boxes, and the crowded ones become the cells of the next level.
     """
-    grid, keys = _search_grid(radius_m), [*by, "cell"]
-    members = grid.locate(targets).withColumnsRenamed(_AS_TARGET)
+    grid = Grid.for_search(radius_m)
+    keys, box_keys = [*by, "cell"], [*by, "cell", "_box"]
+    members = grid.locate(targets).withColumnsRenamed(_AS_TARGET).selectExpr("*", "cell AS _box")
+    if _boxes(members, box_keys).where("_is_crowd").isEmpty():
+        return pairs_within(probes, targets, radius_m, by)
+
+    box_as_cell = ["* EXCEPT (cell, _box)", "_box AS cell"]
     reach = grid.cover(probes, radius_m)
     found = []
-    while not (crowds := _crowds(members, keys)).isEmpty():
-        crowds = materialize(crowds)
-        boxed = materialize(salted_join(members, crowds, keys, "left"))
-        packed = boxed.where("_size IS NOT NULL")
-        found.append(salted_join(reach, boxed.where("_size IS NULL").select(members.columns), keys))
-
-        near = _near_crowds(reach, crowds, keys, radius_m).selectExpr("*", f"{enters} AS _enters")
+    while True:
+        boxes = materialize(_boxes(members, box_keys))
         if digest:
-            settled = near.where("NOT _enters").select(reach.columns)
-            found.append(salted_join(settled, digest(packed.select(members.columns), keys), keys))
-        entering = near.where("_enters").selectExpr(*reach.columns, f"{_EVERY_PART} AS _part")
-        reach = _narrow_cell(entering)
-        members = _narrow_cell(packed.selectExpr(*members.columns, f"{_part_of_box()} AS _part"))
-    if not found:
-        return pairs_within(probes, targets, radius_m, by)
-    found.append(salted_join(reach, members, keys))
-    return _in_range(reduce(DataFrame.unionByName, found), radius_m)
+            stand_ins = boxes.join(digest(members, box_keys), box_keys)
+            found.append(_near_boxes(reach, stand_ins, keys, radius_m).where(f"NOT {enters}"))
+        entered = materialize(
+            _near_boxes(reach, boxes, keys, radius_m)
+            .selectExpr(*probes.columns, "_box AS cell", "_is_crowd", f"{enters} AS _enters")
+            .where("_enters")
+        )
+        in_small_boxes = entered.where("NOT _is_crowd")
+        found.append(salted_join(in_small_boxes, members.selectExpr(*box_as_cell), keys))
+
+        reach = entered.where("_is_crowd").select(reach.columns)
+        if reach.isEmpty():
+            break
+        crowded = salted_join(members, boxes.where("_is_crowd"), box_keys)
+        split = crowded.selectExpr(*box_as_cell, f"concat(_box, '/', {_part_of_box()}) AS _box")
+        members = materialize(split.select(members.columns))
+
+    columns = probes.columns + members.drop(*box_keys).columns
+    return _in_range(reduce(DataFrame.union, (pairs.select(columns) for pairs in found)), radius_m)
 
 
 def _in_range(pairs: DataFrame, radius_m: int) -> DataFrame:
-    measured = pairs.selectExpr("* EXCEPT (cell)", f"{_DISTANCE} AS distance_m")
-    return measured.where(f"distance_m <= {radius_m}")
+    return pairs.selectExpr("*", f"{_DISTANCE} AS distance_m").where(f"distance_m <= {radius_m}")
 
 
-def _crowds(members: DataFrame, keys: list[str]) -> DataFrame:
-    """The bounding boxes of the crowded cells that can still be split."""
+def _boxes(members: DataFrame, keys: list[str]) -> DataFrame:
+    """The bounding box of each group of targets, and whether it is a crowd that can be split."""
     boxes = members.groupBy(*keys).agg(
         *exprs(
             "count(*) AS _size",
@@ -237,23 +176,24 @@ def _crowds(members: DataFrame, keys: list[str]) -> DataFrame:
             "max(near_longitude) AS _east",
         )
     )
-    return boxes.where(f"_size > {CROWD_SIZE} AND (_south < _north OR _west < _east)")
+    has_extent = "(_south < _north OR _west < _east)"
+    return boxes.selectExpr("*", f"_size > {CROWD_SIZE} AND {has_extent} AS _is_crowd")
 
 
-def _near_crowds(reach: DataFrame, crowds: DataFrame, keys: list[str], radius_m: int) -> DataFrame:
-    """Probes with the crowds they may reach, and bounds on the distance to any member."""
+def _near_boxes(reach: DataFrame, boxes: DataFrame, keys: list[str], radius_m: int) -> DataFrame:
+    """Probes with the boxes they may reach, and bounds on the distance to anything inside."""
     to_centre = great_circle_m(
         "latitude", "longitude", "((_south + _north) / 2)", "((_west + _east) / 2)"
     )
     widest = "cos(radians(greatest(_south, -_north, 0)))"
     half_diagonal = f"radians(hypot(_north - _south, (_east - _west) * {widest})) / 2"
-    slack = f"({half_diagonal} * {EARTH_RADIUS_M} + 1e-6)"
-    bounded = salted_join(reach, crowds, keys).selectExpr(
-        *reach.columns,
-        f"{whole_metres(f'{to_centre} - {slack}')} AS _nearest_m",
-        f"{whole_metres(f'{to_centre} + {slack}')} AS _farthest_m",
+    sized = boxes.selectExpr("*", f"{half_diagonal} * {EARTH_RADIUS_M} + 1e-6 AS _slack_m")
+    bounded = salted_join(reach, sized, keys).selectExpr(
+        "*",
+        f"{whole_metres(f'{to_centre} - _slack_m')} AS _nearest_m",
+        f"{whole_metres(f'{to_centre} + _slack_m')} AS _farthest_m",
     )
-    return materialize(bounded.where(f"_nearest_m <= {radius_m}"))
+    return bounded.where(f"_nearest_m <= {radius_m}")
 
 
 def _part_of_box() -> str:
@@ -263,7 +203,3 @@ def _part_of_box() -> str:
 
     row = place("near_latitude", "_south", "_north")
     return f"{row} * {_PARTS_PER_AXIS} + {place('near_longitude', '_west', '_east')}"
-
-
-def _narrow_cell(frame: DataFrame) -> DataFrame:
-    return frame.selectExpr("* EXCEPT (cell, _part)", "concat(cell, '/', _part) AS cell")

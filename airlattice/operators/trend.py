@@ -30,8 +30,10 @@ def location_trends(readings: DataFrame, min_hours_per_day: int = 12) -> DataFra
     series = (
         daily_summary(readings)
         .where(f"hour_count >= {min_hours_per_day}")
+        .selectExpr("*", "unix_date(utc_day) AS day")
+        # One entry per day: a century of history is still a small array.
         .groupBy(*LOCATION)
-        .agg(*exprs("sort_array(collect_list(struct(unix_date(utc_day) day, p50_aqi))) AS days"))
+        .agg(*exprs("sort_array(collect_list(struct(day, p50_aqi))) AS days"))
         .where("size(days) >= 2")
     )
     return series.mapInArrow(_fit_chunks, _TRENDS)

@@ -36,12 +36,13 @@ def gap_requests(locations: DataFrame, readings: DataFrame, month: str) -> DataF
         missing, cast(array() AS array<int>),
         (chosen, h) -> if({is_uncovered}, concat(chosen, array(h)), chosen)
     )"""
+    covered = f"filter(missing, h -> h >= start AND h < start + {PAGE_HOURS})"
     return (
         backfill_points(locations)
         .join(measured, list(LOCATION), "left")
         .selectExpr(*LOCATION, f"filter(sequence(0, {last - first}), h -> {is_missing}) AS missing")
         .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr("*", f"filter(missing, h -> h >= start AND h < start + {PAGE_HOURS}) covered")
+        .selectExpr("*", f"{covered} AS covered")
         .selectExpr(
             *LOCATION,
             f"{hour_start(f'start + {first}')} AS first_hour",

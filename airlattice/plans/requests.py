@@ -14,6 +14,7 @@ from airlattice.operators.records import HAS_LOCATION, filter_period, round_coor
 from airlattice.plans.periods import PAGE_HOURS, Period, trailing_periods
 from airlattice.schemas import LOCATION
 
+# Weekly runs take turns with this many parts of the list.
 ROTATION_GROUPS = 4
 # The service's quota: this many requests, then a pause of this many seconds.
 BATCH_SIZE = 1000

@@ -11,16 +11,19 @@ MONTH_LABEL = "strftime(datetime, '%Y-%m (%B)')"
 
 
 def decimal_number(text: str) -> str:
+    """A double, or null unless the text is a decimal number."""
     fits = f"regexp_full_match({text}, ' *{DECIMAL} *')"
     return f"CASE WHEN {fits} THEN TRY_CAST(trim({text}) AS DOUBLE) END"
 
 
 def whole_number(text: str) -> str:
+    """An integer, or null unless the text is a whole number."""
     number = decimal_number(text)
     return f"CASE WHEN {number} % 1 = 0 THEN TRY_CAST({number} AS BIGINT) END"
 
 
 def instant(text: str) -> str:
+    """A timestamp, or null unless the text is a valid time."""
     pattern = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)"
     return f"if(regexp_full_match({text}, '{pattern}'), TRY_CAST({text} AS TIMESTAMPTZ), NULL)"
 
@@ -32,6 +35,7 @@ def rounded(value: str) -> str:
 
 
 def percentile(percent: int, value: str = "aqi") -> str:
+    """The value at ascending position ``ceil(n * percent / 100)``."""
     return f"list({value} ORDER BY {value})[(count({value}) * {percent} + 99) // 100]"
 
 
@@ -64,6 +68,7 @@ def scored(values: str, group: str = "timeframe") -> str:
 
 
 def ranked(stats: str, group: str = "timeframe") -> str:
+    """Statistics with their rank in each group."""
     return f"""(
         SELECT *,
             row_number() OVER (PARTITION BY {group} ORDER BY {BEST_FIRST}) AS location_rank,
@@ -73,6 +78,8 @@ def ranked(stats: str, group: str = "timeframe") -> str:
 
 
 def geohash(length: int) -> str:
+    """The row's geohash, worked out bit by bit."""
+
     def bit(n: int) -> str:
         axis, extent = ("latitude", 180) if n % 2 else ("longitude", 360)
         cells = 2 ** (n // 2 + 1)
@@ -119,6 +126,7 @@ def entries(responses: str) -> str:
 
 
 def records(responses: str) -> str:
+    """One typed record per usable entry."""
     return f"""(
         SELECT * EXCLUDE (indexes, preferred, hour_pos),
             {whole_number("(indexes[preferred] ->> 'aqi')")} AS aqi,
@@ -136,6 +144,7 @@ def inserts(rows: str, stored: str = "readings", first_by: str = "") -> str:
 
 
 def backfill_periods(months: str) -> str:
+    """The seven-day periods of each ``month``."""
     return f"""(
         SELECT (month + days::INT)::TIMESTAMPTZ AS period_start,
             least(month + days::INT + 6, last_day(month))::TIMESTAMPTZ + INTERVAL 86399 SECOND

@@ -57,7 +57,9 @@ def publish_location_lines(
         "size(stats) AS timeframe_count",
         "array_join(sort_array(map_keys(stats)), '|') AS timeframes",
         f"stats['{ALL_TIME}'].sort_key AS all_time_sort_key",
-        *(f"{selected}.{name} selected_{name}" for name in ("p50_aqi", "point_count", "sort_key")),
+        f"{selected}.p50_aqi AS selected_p50_aqi",
+        f"{selected}.point_count AS selected_point_count",
+        f"{selected}.sort_key AS selected_sort_key",
     )
 
 

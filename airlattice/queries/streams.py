@@ -1,9 +1,11 @@
 """The streaming jobs, each run over a dataset's table until it has caught up."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.queries.rehearsal import stocked_workspace
-from airlattice.runtime import scratch_folder
+from airlattice.runtime import scratch_folder, setting
 from airlattice.sources.dataset import load, load_stream
 from airlattice.streaming.alerts import PoorAirAlerts
 from airlattice.streaming.readings import ArchiveIngest, FirstArrivals, LatestReadings
@@ -52,12 +54,20 @@ def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current-conditions table with each location's newest measurement."""
     locations = load(spark, data_dir, "locations")
     job = LatestReadings(spark, scratch_folder(spark, "latest-readings"), locations)
-    job.drain(load_stream(spark, data_dir, "staged_records"))
+    with _one_state_store_per_core(spark):
+        job.drain(load_stream(spark, data_dir, "staged_records"))
     return job.table.read()
 
 
 def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the history service's rate, failures and latency in sliding ten-minute windows."""
     job = ServiceHealth(spark, scratch_folder(spark, "service-health"))
-    job.drain(load_stream(spark, data_dir, "service_replies"))
+    with _one_state_store_per_core(spark):
+        job.drain(load_stream(spark, data_dir, "service_replies"))
     return job.table.read()
+
+
+def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Spark never merges the partitions of a stateful stream, and each commits its own files."""
+    cores = spark.sparkContext.defaultParallelism
+    return setting(spark, "spark.sql.shuffle.partitions", str(cores))

@@ -41,6 +41,7 @@ class RetryPolicy:
         return min(random.uniform(base, 2 * base), self.longest_wait_s)
 
 
+# Backfills run close to the quota, so they are the more patient.
 WEEKLY_RETRIES = RetryPolicy(attempts=5, first_wait_s=1, longest_wait_s=30)
 BACKFILL_RETRIES = RetryPolicy(attempts=10, first_wait_s=5, longest_wait_s=120)
 

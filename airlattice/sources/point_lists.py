@@ -26,7 +26,7 @@ def read_point_list(spark: SparkSession, path: str) -> DataFrame:
     A point's position decides its rotation group. In a single file that is its row; a list in
     several files must carry a ``loc_idx`` column, and is then read in parallel.
     """
-    _require(spark, path)
+    Storage(spark, path).require(path)
     rows = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
     if not set(LOCATION) <= set(rows.columns):
         raise ValueError(f"{path} needs the columns latitude and longitude")
@@ -48,7 +48,7 @@ def write_point_list(locations: DataFrame, path: str) -> None:
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``.csv`` file below a folder as ``file_name`` and ``csv_text``."""
-    _require(spark, folder)
+    Storage(spark, folder).require(folder)
     files = spark.read.text(
         folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv"
     )
@@ -117,8 +117,3 @@ def _fields(record: str) -> str:
 
 def _unquoted(field: str) -> str:
     return f"regexp_replace({field}, {_QUOTES}, '$1')"
-
-
-def _require(spark: SparkSession, path: str) -> None:
-    if not Storage(spark, path).exists(path):
-        raise FileNotFoundError(f"no point list at {path}")

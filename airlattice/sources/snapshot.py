@@ -13,12 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlattice.functions.clock import as_utc
-from airlattice.operators.map_views import nest_stats_by_location, round_published_stats
+from airlattice.operators.map_views import (
+    list_timeframes,
+    nest_stats_by_location,
+    round_published_stats,
+)
 from airlattice.operators.ordering import number_rows
 from airlattice.runtime import cached
 from airlattice.schemas import LOCATION
 from airlattice.sources.storage import Storage
 
+# The format version that the map page expects.
 SNAPSHOT_VERSION = "1.1.0-ranked"
 
 LOCATION_ENTRY = (
@@ -83,12 +88,8 @@ def publish_snapshot(stats: DataFrame, path: str, generated_at: datetime) -> Non
         cached(rendered),
         storage.new_folder(posixpath.dirname(path) or ".", ".publish-", keep=False) as staging,
     ):
-        timeframes, first_entry = (
-            rendered.selectExpr(*LOCATION, "explode(timeframes) AS timeframe")
-            .selectExpr("sort_array(collect_set(timeframe))", "min(struct(latitude, longitude))")
-            .first()
-        )
-        latitude, longitude = first_entry or (None, None)
+        timeframes = list_timeframes(rendered.selectExpr("explode(timeframes) AS timeframe"))
+        latitude, longitude = rendered.select(*LOCATION).orderBy(*LOCATION).first() or (None, None)
         is_first = (F.col("latitude") == latitude) & (F.col("longitude") == longitude)
         line = F.concat(F.when(is_first, " ").otherwise(","), "entry")
         rendered.orderBy(*LOCATION).select(line).write.text(staging)

@@ -23,6 +23,11 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def require(self, path: str) -> None:
+        """Raise ``FileNotFoundError`` unless the path exists."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist")
+
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
@@ -47,6 +52,7 @@ class Storage:
 
     def read_bytes(self, path: str, limit: int | None = None) -> bytes:
         """The content of a small file, or the first ``limit`` bytes of any file."""
+        self.require(path)
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
 

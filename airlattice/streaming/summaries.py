@@ -76,7 +76,7 @@ class MonthlyStats(KeyedSummary):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         measured = clean_records(stream).where("aqi IS NOT NULL")
-        return measured.selectExpr(*LOCATION, f"{utc_month('datetime')} month", "datetime", "aqi")
+        return measured.selectExpr("*", f"{utc_month('datetime')} AS month")
 
     def combine(self, facts: DataFrame) -> DataFrame:
         return facts.groupBy(*self.group, "datetime").agg(*exprs("max(aqi) AS aqi"))

@@ -88,9 +88,9 @@ CSV_FILES = [
 BAD_PINS = [None, "", ",", "1", "1,2,3", "a,b", "NaN,0", "(10,20)", "91,0", "0,-181", "1e999,0"]
 
 
-def write_awkward_dataset(folder: Path) -> str:
+def write_awkward_dataset(folder: Path, seed: int = 7) -> str:
     """Write all eight tables into ``folder`` and return its path."""
-    rng = random.Random(7)
+    rng = random.Random(seed)
     tables = {
         "locations": _locations(),
         "location_files": [(f"{n}.csv", csv, at("2024-04-01")) for n, csv in enumerate(CSV_FILES)],

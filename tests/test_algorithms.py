@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airlattice.operators import spatial
 from airlattice.operators.components import connected_components
+from airlattice.operators.grid import Grid
 from airlattice.operators.joins import salted_join
 from airlattice.operators.ordering import number_rows
 from airlattice.operators.trend import theil_sen
@@ -113,7 +114,7 @@ def test_a_dense_spot_is_not_paired_up(spark):
         return packed.dropDuplicates(keys)
 
     assert spatial.digested_within(spot, spot, 1500, any_member).count() <= 4 * size
-    assert spatial.linked_cells(spatial.linking_grid(1500).locate(spot), 1500).count() <= 4 * size
+    assert spatial.linked_cells(Grid.for_linking(1500).locate(spot), 1500).count() <= 4 * size
 
 
 @settings(deadline=None, max_examples=300, database=None)

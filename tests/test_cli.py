@@ -111,10 +111,12 @@ def test_refetch_stream_and_uploads(spark, workspace, awkward_dir, tmp_path, fet
 
 def test_bad_arguments_stop_before_anything_is_written(workspace, fetching, monkeypatch):
     monkeypatch.delenv(SERVICE_URL_VARIABLE, raising=False)
-    with pytest.raises(ValueError, match="YYYY-MM"):
+    with pytest.raises(SystemExit, match="YYYY-MM"):
         main(["backfill", workspace.root, "--month", "2024-13", *fetching])
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(SystemExit, match="absent does not exist"):
         main(["backfill", workspace.root, "--month", "2024-02", *fetching, "--points", "absent"])
+    with pytest.raises(SystemExit, match="map_data.json does not exist"):
+        main(["top", workspace.root])
     with pytest.raises(SystemExit, match=SERVICE_URL_VARIABLE):
         main(["weekly", workspace.root, *fetching[:2]])
     assert not Path(workspace.root).exists()

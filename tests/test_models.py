@@ -99,6 +99,14 @@ def test_held_out_values_do_not_change_an_estimate(readings):
     assert_same_rows(after, before)
 
 
+def test_an_unmeasured_location_follows_its_area(spark):
+    readings = cycles(spark, 3, "if(n = 0, NULL, 40 + h % 50)")
+    close_together = readings.withColumn("latitude", F.expr("latitude / 1000"))
+    unmeasured = imputation.impute_hours(close_together).where("latitude = 0")
+    values = [aqi for _, aqi in rows_of(unmeasured.select("hour_start", "estimated_aqi"))]
+    assert values == [40 + hour % 50 for hour in range(120)]
+
+
 @pytest.mark.parametrize("cutoff", ["1960-01-01", "1970-01-04"])
 def test_models_cope_with_no_or_constant_history(spark, cutoff):
     flat = cycles(spark, 2, "70")
