@@ -26,12 +26,15 @@ def percentile(percent: int, value: str = "aqi") -> str:
     return f"min(if(running_weight * 100 >= total_weight * {percent}, {value}, NULL))"
 
 
+def aqi_percentiles() -> list[str]:
+    """The typical, bad and worst value, under their published names."""
+    return [f"{percentile(percent)} AS p{percent:02d}_aqi" for percent in (50, 10, 1)]
+
+
 def map_measures() -> list[str]:
     """The six measures of the map, under their published names."""
     return [
-        f"{percentile(50)} AS p50_aqi",
-        f"{percentile(10)} AS p10_aqi",
-        f"{percentile(1)} AS p01_aqi",
+        *aqi_percentiles(),
         f"{aqi_mean()} AS avg_aqi",
         f"{share_above_threshold()} AS share_ge80",
         f"{count_measured()} AS point_count",

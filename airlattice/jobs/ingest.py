@@ -34,8 +34,9 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a weekly run or a backfill did."""
+    """What a weekly run or a backfill did. ``skipped`` requests were complete already."""
 
+    skipped: int
     requests: int
     succeeded: int
     merge: MergeReport
@@ -81,7 +82,9 @@ def backfill_month(
     """Fetch what ``month`` (``YYYY-MM``) still lacks, merge it once and republish."""
     requests = plan_backfill(workspace, point_list, month)
     responses = workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
-    return _merge_and_publish(workspace, responses, as_of)
+    points = backfill_points(read_point_list(workspace.spark, point_list)).count()
+    skipped = points * len(month_periods(workspace.spark, month)) - responses.count()
+    return _merge_and_publish(workspace, responses, as_of, skipped)
 
 
 def resume_backfill(
@@ -119,11 +122,13 @@ def requests_by_period(requests: DataFrame) -> Counter[datetime]:
     return Counter({from_micros(start): count for start, count in counts})
 
 
-def _merge_and_publish(workspace: Workspace, archived: DataFrame, as_of: datetime) -> IngestReport:
+def _merge_and_publish(
+    workspace: Workspace, archived: DataFrame, as_of: datetime, skipped: int = 0
+) -> IngestReport:
     requests, succeeded = archived.selectExpr("count(*)", "count_if(outcome = 'ok')").first()
     merge = load_records(_records(archived), workspace.readings())
     refresh_snapshot(workspace, as_of)
-    report = IngestReport(requests, succeeded, merge)
+    report = IngestReport(skipped, requests, succeeded, merge)
     log.info("ingest finished: %s", report)
     return report
 

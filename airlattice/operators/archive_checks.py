@@ -51,18 +51,20 @@ def reconcile(objects: DataFrame, readings: DataFrame, prefix: str = ARCHIVE_PRE
         archive_records(objects, prefix).selectExpr("object_name", *READING_KEY, value)
     )
     stored = within_span_of(readings, records.selectExpr(*TIME_SPAN).collect())
-    compared = look_up(records, stored.selectExpr("*", value), {"is_same": "true"}, same=["value"])
-    return (
-        look_up(compared.drop("value"), stored, {"is_stored": "true"})
-        .groupBy("object_name")
-        .agg(
-            *exprs(
-                "count_if(is_same) AS matching_records",
-                "count_if(is_stored AND NOT is_same) AS differing_records",
-                "count_if(NOT is_stored) AS missing_records",
-                "any(NOT is_stored) AS needs_replay",
-            )
+
+    def tally(name: str, same: list[str]) -> DataFrame:
+        marked = look_up(records, stored.selectExpr("*", value), {name: "true"}, same, salted=True)
+        return marked.groupBy("object_name").agg(
+            *exprs(f"count_if({name}) AS {name}", f"count_if(NOT {name}) AS not_{name}")
         )
+
+    counts = tally("equal", same=["value"]).join(tally("stored", same=[]), "object_name")
+    return counts.selectExpr(
+        "object_name",
+        "equal AS matching_records",
+        "stored - equal AS differing_records",
+        "not_stored AS missing_records",
+        "not_stored > 0 AS needs_replay",
     )
 
 

@@ -123,19 +123,24 @@ def rolling_mean(readings: DataFrame, hours: int = 24) -> DataFrame:
 
 def stuck_runs(readings: DataFrame, min_hours: int = 12) -> DataFrame:
     """Stretches of consecutive hours in which a location's value never changed."""
-    # Among the hours with one value, hour minus row number is constant along a run.
-    by_value = f"{PER_SITE}, aqi ORDER BY hour"
+    by_value, rest = f"OVER ({PER_SITE}, aqi ORDER BY hour)", min_hours - 1
+    # Among the hours with one value, hour minus row number is constant along a run. Only the few
+    # hours that are followed by enough of their run need to be grouped.
+    openings = hourly_values(readings).selectExpr(
+        "*",
+        f"hour - row_number() {by_value} AS run",
+        f"lead(hour, {rest}) {by_value} = hour + {rest} AS lasts",
+    )
     runs = (
-        hourly_values(readings)
-        .selectExpr("*", f"hour - row_number() OVER ({by_value}) AS run")
+        openings.where("lasts")
         .groupBy(*SITE, "aqi", "run")
-        .agg(*exprs("min(hour) AS first", "max(hour) AS last", "count(*) AS run_hours"))
+        .agg(*exprs("min(hour) AS first", f"max(hour) + {rest} AS last"))
     )
-    return runs.where(f"run_hours >= {min_hours}").selectExpr(
+    return runs.selectExpr(
         *LOCATION,
         f"{hour_start('first')} AS run_start",
         f"{hour_start('last')} AS run_end",
-        "run_hours",
+        "last - first + 1 AS run_hours",
         "aqi",
     )
 

@@ -38,6 +38,17 @@ def backfill_month(spark: SparkSession, data_dir: str, month: str = BACKFILL_MON
     return ingest.backfill_month(*ingest_setup(spark, data_dir), month, PUBLISHED_AT).merge.inserted
 
 
+def ingest_run_counts(spark: SparkSession, data_dir: str, month: str = BACKFILL_MONTH) -> DataFrame:
+    """Backfill one month and account for it, from requests skipped to rows inserted."""
+    run = ingest.backfill_month(*ingest_setup(spark, data_dir), month, PUBLISHED_AT)
+    rows = (run.merge.parsed_rows, run.merge.cleaned_rows, run.merge.inserted_rows)
+    return spark.createDataFrame(
+        [(run.skipped, run.requests, run.succeeded, *rows)],
+        "skipped bigint, requests bigint, succeeded bigint, "
+        "parsed_rows bigint, cleaned_rows bigint, inserted_rows bigint",
+    )
+
+
 def backfill_resume_after_stop(
     spark: SparkSession, data_dir: str, month: str = BACKFILL_MONTH, periods_archived: int = 2
 ) -> DataFrame:

@@ -1,11 +1,13 @@
 """DuckDB statements of the results of ``airlattice.queries.ingest``."""
 
 from airlattice.queries.common_sql import (
+    BACKFILL_POINTS,
     LISTED,
     READING_COLUMNS,
     backfill_periods,
     backfill_requests,
     inserts,
+    parsed,
     records,
 )
 
@@ -48,6 +50,18 @@ WEEKLY_INGEST = f"SELECT {READING_COLUMNS} FROM {inserts(records(_successes(_LAS
 BACKFILL_MONTH = f"""
 SELECT {READING_COLUMNS} FROM {inserts(records(_successes(backfill_requests(_FEBRUARY), 10)))}"""
 
+INGEST_RUN_COUNTS = f"""
+WITH asked AS {backfill_requests(_FEBRUARY)}, archived AS {_successes("asked", 10)},
+clean AS {records("archived")}
+SELECT (SELECT count(*) FROM {BACKFILL_POINTS}, {_FEBRUARY}) - count(*) AS skipped,
+    count(*) AS requests, (SELECT count(*) FROM archived) AS succeeded,
+    (SELECT count(*) FROM (SELECT unnest(hours) AS entry FROM {parsed("archived")})
+     WHERE (entry ->> 'dateTime') <> '' AND json_array_length(entry, '$.indexes') > 0
+    ) AS parsed_rows,
+    (SELECT count(*) FROM clean) AS cleaned_rows,
+    (SELECT count(*) FROM {inserts("clean")}) AS inserted_rows
+FROM asked"""
+
 BACKFILL_RESUME_AFTER_STOP = f"""
 WITH periods AS {_FEBRUARY},
 planned AS {backfill_requests("periods")},
