@@ -12,12 +12,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
-from airlattice.functions.clock import PERIOD_DAYS, from_micros
+from airlattice.functions.clock import PERIOD_DAYS, from_micros, time_literal
 from airlattice.jobs.load import MergeReport, load_records
 from airlattice.jobs.publish import refresh_snapshot
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.responses import ARCHIVE_PREFIX, flatten_responses, parse_responses
-from airlattice.plans.periods import month_periods, weekly_period
+from airlattice.plans.periods import Period, month_periods, weekly_period
 from airlattice.plans.requests import (
     backfill_points,
     backfill_requests,
@@ -42,6 +42,15 @@ class IngestReport:
     merge: MergeReport
 
 
+@dataclass(frozen=True)
+class BackfillPlan:
+    """A month's periods, the points, and the batched requests for what is not complete yet."""
+
+    periods: list[Period]
+    points: DataFrame
+    requests: DataFrame
+
+
 @dataclass(frozen=True)
 class PeriodRecovery:
     """What resuming a backfill did for one of its periods."""
@@ -68,22 +77,21 @@ def weekly_ingest(
     return _merge_and_publish(workspace, responses, as_of)
 
 
-def plan_backfill(workspace: Workspace, point_list: str, month: str) -> DataFrame:
-    """The batched requests for the location-periods of ``month`` that are not complete yet."""
+def plan_backfill(workspace: Workspace, point_list: str, month: str) -> BackfillPlan:
+    """Check the list against the stored readings of ``month``."""
     periods = month_periods(workspace.spark, month)
-    locations = read_point_list(workspace.spark, point_list)
+    points = backfill_points(read_point_list(workspace.spark, point_list))
     stored = workspace.readings().read_period(periods[0].start, periods[-1].end)
-    return backfill_requests(locations, stored, periods)
+    return BackfillPlan(periods, points, backfill_requests(points, stored, periods))
 
 
 def backfill_month(
     workspace: Workspace, point_list: str, service: HistoryService, month: str, as_of: datetime
 ) -> IngestReport:
     """Fetch what ``month`` (``YYYY-MM``) still lacks, merge it once and republish."""
-    requests = plan_backfill(workspace, point_list, month)
-    responses = workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
-    points = backfill_points(read_point_list(workspace.spark, point_list)).count()
-    skipped = points * len(month_periods(workspace.spark, month)) - responses.count()
+    plan = plan_backfill(workspace, point_list, month)
+    responses = workspace.archive().fetch(service, plan.requests, BACKFILL_RETRIES)
+    skipped = plan.points.count() * len(plan.periods) - responses.count()
     return _merge_and_publish(workspace, responses, as_of, skipped)
 
 
@@ -92,12 +100,13 @@ def resume_backfill(
 ) -> list[PeriodRecovery]:
     """Finish a backfill that stopped before its merge, without fetching what it already has.
 
-    The month's archived responses are replayed first; only then is completeness checked again.
+    Its archived responses are replayed first; only then is completeness checked again.
     """
     starts = [period.start for period in month_periods(workspace.spark, month)]
     archived = workspace.archive().read(prefix=f"{ARCHIVE_PREFIX}{starts[0]:%Y-%m}")
-    replayed = _load_by_period(workspace, archived)
-    requests = plan_backfill(workspace, point_list, month)
+    of_backfill = f"period_start IN ({', '.join(map(time_literal, starts))})"
+    replayed = _load_by_period(workspace, archived.where(of_backfill))
+    requests = plan_backfill(workspace, point_list, month).requests
     fetched = workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
     rerun = _load_by_period(workspace, fetched)
     refresh_snapshot(workspace, as_of)

@@ -7,7 +7,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
-from airlattice.operators.merge import absent_from, compacted, inserts_and_repairs, one_per_key
+from airlattice.operators.merge import (
+    absent_from,
+    clustered,
+    compacted,
+    inserts_and_repairs,
+    one_per_key,
+)
 from airlattice.operators.records import (
     HAS_KEY,
     TIME_SPAN,
@@ -18,7 +24,7 @@ from airlattice.operators.records import (
     within_span_of,
 )
 from airlattice.runtime import cached, materialize
-from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES, STAGED_RECORDS
+from airlattice.schemas import READING_KEY, READING_VALUES, STAGED_RECORDS
 from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import Layout, ParquetTable
 
@@ -56,7 +62,7 @@ def merge_new_readings(
         parsed, cleaned, stored = _size_up(candidates, table)
         if not cleaned:
             return MergeReport(parsed, 0, 0, table.read(partitions=()))
-        inserted = table.append(_clustered(absent_from(drop_null_keys(candidates), stored)))
+        inserted = table.append(clustered(absent_from(drop_null_keys(candidates), stored)))
         by_origin = Counter()
         if origin:
             winners = candidates.join(inserted, list(READING_KEY), "left_semi")
@@ -85,7 +91,7 @@ def load_runs(records: DataFrame, table: ReadingsTable) -> DataFrame:
         earliest = f"min(struct(run_id, {', '.join(READING_VALUES)})) AS earliest"
         winners = drop_null_keys(offers).groupBy(*READING_KEY).agg(*exprs(earliest))
         with cached(absent_from(winners.select(*READING_KEY, "earliest.*"), stored)) as new:
-            table.append(_clustered(new))
+            table.append(clustered(new))
             offered = offers.groupBy("run_id").agg(
                 *exprs(
                     "sum(source_rows) AS parsed_rows",
@@ -113,7 +119,7 @@ def repair_readings(records: DataFrame, table: ReadingsTable) -> DataFrame:
     """
     with cached(one_per_key(clean_records(records))) as candidates:
         *_, stored = _size_up(candidates, table)
-        changes = materialize(_clustered(inserts_and_repairs(candidates, stored)))
+        changes = materialize(clustered(inserts_and_repairs(candidates, stored)))
     written = table.upsert(changes, READING_KEY, may_replace="change_kind = 'repair'")
     return written.join(changes.drop(*READING_VALUES), list(READING_KEY))
 
@@ -123,7 +129,7 @@ def compact_readings(readings: DataFrame, target: ParquetTable) -> DataFrame:
 
     The readings may come from ``target`` itself: its old files stay in force until the end.
     """
-    return target.overwrite(_clustered(compacted(readings)))
+    return target.overwrite(clustered(compacted(readings)))
 
 
 def validate_records(records: DataFrame, accepted: ReadingsTable, problems: ParquetTable) -> None:
@@ -143,8 +149,3 @@ def _size_up(candidates: DataFrame, table: ReadingsTable) -> tuple[int, int, Dat
     touched = [row for row in months if row.month]
     stored = within_span_of(table.read({row.month for row in touched}), touched)
     return sum(row.rows for row in months), sum(row.rows for row in touched), stored
-
-
-def _clustered(rows: DataFrame) -> DataFrame:
-    """Bring each location's hours together in well-sized files, which every later scan gains by."""
-    return rows.hint("rebalance", *LOCATION)

@@ -96,3 +96,11 @@ def inserts_and_repairs(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 def compacted(readings: DataFrame) -> DataFrame:
     """One row per key after rounding the coordinates, with the ``source_rows`` behind it."""
     return one_per_key(round_coordinates(readings))
+
+
+def clustered(rows: DataFrame) -> DataFrame:
+    """Bring each location's hours together for writing, which every later scan gains by.
+
+    Unlike a plain repartition, this merges small partitions and splits that of a hot location.
+    """
+    return rows.hint("rebalance", *LOCATION)

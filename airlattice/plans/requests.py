@@ -111,22 +111,18 @@ def assign_request_batches(requests: DataFrame, size: int = BATCH_SIZE) -> DataF
 
 
 def backfill_requests(
-    locations: DataFrame,
-    readings: DataFrame,
-    periods: Sequence[Period],
-    batch_size: int = BATCH_SIZE,
+    points: DataFrame, readings: DataFrame, periods: Sequence[Period], batch_size: int = BATCH_SIZE
 ) -> DataFrame:
-    """The batched requests that a backfill of ``periods`` still has to make."""
-    requests = build_requests(backfill_points(locations), periods)
+    """The batched requests that are still needed for the ``backfill_points`` in ``periods``."""
+    requests = build_requests(points, periods)
     missing = find_missing_requests(requests, completed_locations(readings, periods))
     return assign_request_batches(missing, batch_size)
 
 
 def backfill_workload(
-    locations: DataFrame, readings: DataFrame, periods: Sequence[Period]
+    points: DataFrame, readings: DataFrame, periods: Sequence[Period]
 ) -> DataFrame:
     """Per period: the requests skipped and needed, their batches and the time spent pausing."""
-    points = backfill_points(locations)
     skipped = (
         completed_locations(readings, periods)
         .join(points, list(LOCATION), "left_semi")

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions.clock import as_utc, time_literal
 from airlattice.jobs import ingest
-from airlattice.plans.periods import month_periods
 from airlattice.plans.requests import ROTATION_GROUPS
 from airlattice.queries.rehearsal import (
     BACKFILL_MONTH,
@@ -54,12 +53,12 @@ def backfill_resume_after_stop(
 ) -> DataFrame:
     """Stop a backfill after archiving some periods, resume it, and account for each period."""
     workspace, point_list, service = ingest_setup(spark, data_dir)
-    requests = ingest.plan_backfill(workspace, point_list, month)
-    stop = month_periods(spark, month)[periods_archived - 1].end
-    before_stop = requests.where(f"period_end <= {time_literal(stop)}")
+    plan = ingest.plan_backfill(workspace, point_list, month)
+    stop = plan.periods[periods_archived - 1].end
+    before_stop = plan.requests.where(f"period_end <= {time_literal(stop)}")
     workspace.archive().fetch(service, before_stop, BACKFILL_RETRIES)
 
-    planned = ingest.requests_by_period(requests)
+    planned = ingest.requests_by_period(plan.requests)
     periods = ingest.resume_backfill(workspace, point_list, service, month, PUBLISHED_AT)
     return spark.createDataFrame(
         [(start, planned[start], *counts) for start, *counts in map(astuple, periods)],

@@ -39,15 +39,13 @@ def weekly_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the batched requests that the requested backfills still have to make."""
-    periods = _backfill_periods(spark, data_dir)
-    plan = requests.backfill_requests(*_list_and_readings(spark, data_dir), periods)
+    plan = requests.backfill_requests(*_backfill_inputs(spark, data_dir))
     return plan.select("period_start", "period_end", "loc_idx", *LOCATION, "batch_id", "batch_pos")
 
 
 def backfill_workload_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run the requested backfills: requests, batches and pauses per period."""
-    periods = _backfill_periods(spark, data_dir)
-    return requests.backfill_workload(*_list_and_readings(spark, data_dir), periods)
+    return requests.backfill_workload(*_backfill_inputs(spark, data_dir))
 
 
 def gap_refetch_plan(spark: SparkSession, data_dir: str, month: str = BACKFILL_MONTH) -> DataFrame:
@@ -59,6 +57,10 @@ def _list_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
     return load(spark, data_dir, "locations"), load(spark, data_dir, "readings")
 
 
-def _backfill_periods(spark: SparkSession, data_dir: str) -> list[Period]:
+def _backfill_inputs(
+    spark: SparkSession, data_dir: str
+) -> tuple[DataFrame, DataFrame, list[Period]]:
+    locations, readings = _list_and_readings(spark, data_dir)
     backfills = load(spark, data_dir, "job_runs").where("job_name = 'backfill'")
-    return collect_periods(split_month_periods(backfills))
+    periods = collect_periods(split_month_periods(backfills))
+    return requests.backfill_points(locations), readings, periods

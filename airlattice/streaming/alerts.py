@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions import exprs
 from airlattice.functions.clock import utc_month
+from airlattice.operators.merge import clustered, look_up
 from airlattice.operators.records import clean_records
 from airlattice.operators.series import IS_USABLE
 from airlattice.operators.sites import PER_SITE, SITE, by_site
@@ -47,12 +48,11 @@ class PoorAirAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch.groupBy(*READING_KEY).agg(*exprs("min(aqi) AS aqi"))) as poor:
             counted = self._counted.read(self._counted.partitions_of(poor))
-            marked = poor.join(counted.selectExpr("*", "0L AS adds"), list(READING_KEY), "left")
-            with cached(marked.fillna({"adds": 1})) as times:
+            with cached(look_up(poor, counted, {"is_counted": "true"})) as times:
                 # The alerts go first: once a time is marked as counted, it would not count again.
                 if not has_batch(self.table, batch_id):
                     self._revise_alerts(times, batch_id)
-                self._counted.append(times.where("adds = 1"))
+                self._counted.append(clustered(times.where("NOT is_counted")))
         self._counted.consolidate()
 
     def _revise_alerts(self, times: DataFrame, batch_id: int) -> None:
@@ -65,7 +65,7 @@ class PoorAirAlerts(StreamJob):
             *LOCATION,
             "datetime AS first_poor_at",
             "datetime AS last_poor_at",
-            "adds AS poor_times",
+            "if(is_counted, 0L, 1L) AS poor_times",
             "aqi AS worst_aqi",
         )
         alerts = merge_spells(moments.unionByName(self.table.read(months)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions import exprs
 from airlattice.jobs.load import merge_new_readings
-from airlattice.operators.merge import first_arrivals, precedence
+from airlattice.operators.merge import clustered, first_arrivals, look_up, precedence
 from airlattice.operators.records import clean_records, union_record_batches
 from airlattice.operators.responses import (
     ARCHIVE_PREFIX,
@@ -92,11 +92,15 @@ class FirstArrivals(StreamJob):
         rank = precedence("received_at")
         with cached(first_arrivals(batch, "received_at")) as candidates:
             stored = self.table.read(self.table.partitions_of(candidates))
-            rivals = stored.selectExpr(*READING_KEY, f"{rank} AS rival")
-            winners = candidates.join(rivals, list(READING_KEY), "left").where(
-                f"rival IS NULL OR {rank} > rival"
+            earliest = candidates.selectExpr("unix_micros(min(received_at))").first()[0] or 0
+            # Rows received before this whole batch cannot lose, so only their keys matter.
+            rivals = stored.where(f"received_at >= timestamp_micros({earliest})")
+            winners = (
+                look_up(candidates, stored, {"is_stored": "true"})
+                .join(rivals.selectExpr(*READING_KEY, f"{rank} AS rival"), [*READING_KEY], "left")
+                .where(f"NOT is_stored OR {rank} > rival")
             )
-            self.table.upsert(winners, READING_KEY, may_replace="rival IS NOT NULL")
+            self.table.upsert(clustered(winners), READING_KEY, may_replace="is_stored")
         self.table.consolidate()
 
 

@@ -45,8 +45,8 @@ def test_stopped_backfill_resumes_or_replays_to_the_same_table(
     }
     for archived, (command, *options) in recoveries.items():
         stopped = Workspace(spark, str(tmp_path / command))
-        requests = ingest.plan_backfill(stopped, point_list, "2024-02").where(archived)
-        stopped.archive().save(service.fetch(requests, BACKFILL_RETRIES))
+        requests = ingest.plan_backfill(stopped, point_list, "2024-02").requests.where(archived)
+        stopped.archive().fetch(service, requests, BACKFILL_RETRIES)
         assert stopped.readings().is_empty
         main([command, stopped.root, *options])
         assert_same_rows(stopped.readings().read(), workspace.readings().read())
