@@ -128,8 +128,10 @@ def compact_readings(readings: DataFrame, target: ParquetTable) -> DataFrame:
     """Rewrite readings as ``target`` with rounded coordinates and one row per key.
 
     The readings may come from ``target`` itself: its old files stay in force until the end.
+    Each new file holds one month of a contiguous range of locations.
     """
-    return target.overwrite(clustered(compacted(readings)))
+    order = exprs(target.layout.partition_value, *READING_KEY)
+    return target.overwrite(compacted(readings).repartitionByRange(*order))
 
 
 def validate_records(records: DataFrame, accepted: ReadingsTable, problems: ParquetTable) -> None:

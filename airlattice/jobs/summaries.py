@@ -40,12 +40,12 @@ _VALUE_COUNTS = Layout(
 
 def write_daily_summaries(readings: DataFrame, table: ParquetTable) -> None:
     """Summarise whole days of readings per location; days that were written before are replaced."""
-    table.upsert(daily_summary(readings), ["utc_day"])
+    _replace_days(table, daily_summary(readings))
 
 
 def write_area_sketches(readings: DataFrame, table: ParquetTable) -> None:
     """Sketch whole days of readings per area; days that were written before are replaced."""
-    table.upsert(area_summaries(readings), ["utc_day"])
+    _replace_days(table, area_summaries(readings))
 
 
 class StatsTable:
@@ -87,3 +87,9 @@ class StatsTable:
         touched = broadcast_if_small(gained.select(*LOCATION))
         updated = timeframe_stats(self._counts.read().join(touched, list(LOCATION), "left_semi"))
         return updated.join(label_months(add_all_time(gained)), list(STATS_KEY), "left_semi")
+
+
+def _replace_days(table: ParquetTable, days: DataFrame) -> None:
+    # Otherwise every task would write a small file into every month.
+    by_month = days.selectExpr("*", f"{table.layout.partition_value} AS month")
+    table.upsert(by_month.hint("rebalance", "month"), ["utc_day"])

@@ -12,7 +12,7 @@ from airlattice.functions.geo import on_globe
 from airlattice.functions.scoring import CONFIDENT_POINTS
 from airlattice.operators.series import daily_values, well_measured_months
 from airlattice.operators.spatial import pairs_within, totals_within
-from airlattice.runtime import materialize
+from airlattice.runtime import materialize, stash
 from airlattice.schemas import LOCATION
 
 NEIGHBOUR_RADIUS_M = 1500
@@ -98,7 +98,7 @@ def fill_unmeasured_points(
 
     rings = []
     for step in count():
-        state = materialize(state)
+        state = stash(state)
         ring = state.where("estimated_aqi IS NOT NULL")
         still_open = state.where("estimated_aqi IS NULL").select(*key)
         reached, total = state.selectExpr("count(estimated_aqi)", "count(*)").first()

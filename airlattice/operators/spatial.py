@@ -18,7 +18,7 @@ from airlattice.functions import exprs
 from airlattice.functions.geo import EARTH_RADIUS_M, great_circle_m, whole_metres
 from airlattice.operators.grid import Grid
 from airlattice.operators.joins import salted_join
-from airlattice.runtime import materialize
+from airlattice.runtime import materialize, stash
 from airlattice.schemas import LOCATION
 
 CROWD_SIZE = 256
@@ -142,7 +142,7 @@ def _search(
         if digest:
             stand_ins = boxes.join(digest(members, box_keys), box_keys)
             found.append(_near_boxes(reach, stand_ins, keys, radius_m).where(f"NOT {enters}"))
-        entered = materialize(
+        entered = stash(
             _near_boxes(reach, boxes, keys, radius_m)
             .selectExpr(*probes.columns, "_box AS cell", "_is_crowd", f"{enters} AS _enters")
             .where("_enters")
@@ -155,7 +155,7 @@ def _search(
             break
         crowded = salted_join(members, boxes.where("_is_crowd"), box_keys)
         split = crowded.selectExpr(*box_as_cell, f"concat(_box, '/', {_part_of_box()}) AS _box")
-        members = materialize(split.select(members.columns))
+        members = stash(split.select(members.columns))
 
     columns = probes.columns + members.drop(*box_keys).columns
     return _in_range(reduce(DataFrame.union, (pairs.select(columns) for pairs in found)), radius_m)

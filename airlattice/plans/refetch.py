@@ -10,12 +10,17 @@ from airlattice.plans.periods import PAGE_HOURS, month_periods
 from airlattice.plans.requests import backfill_points
 from airlattice.schemas import LOCATION
 
+_DAY_DIGITS = "reverse(lpad(bin(coalesce(mask, 0)), 24, '0'))"
+# Consumes one page from a missing hour, and captures the rest of the month from that hour on.
+_NEXT_REQUEST = f"(?=(0.*)).{{1,{PAGE_HOURS}}}"
+_LAST_MISSING = "length(trim(TRAILING '1' FROM page)) - 1"
+
 
 def gap_requests(locations: DataFrame, readings: DataFrame, month: str) -> DataFrame:
     """Cover each point's unmeasured hours of ``month`` (``YYYY-MM``) with page-long requests.
 
-    Starting each request at the earliest hour not yet covered is optimal. A point's month is at
-    most 31 bit masks, so that greedy walk runs inside one row.
+    Starting each request at the earliest hour not yet covered is optimal. A point's month becomes
+    one digit per hour, 0 where it is missing, and a regular expression makes that greedy walk.
     """
     periods = month_periods(readings.sparkSession, month)
     first, last = (int(t.timestamp()) // 3600 for t in (periods[0].start, periods[-1].end))
@@ -27,26 +32,20 @@ def gap_requests(locations: DataFrame, readings: DataFrame, month: str) -> DataF
     measured = (
         round_coordinates(daily_coverage(readings.where(f"{in_month} AND aqi IS NOT NULL")))
         .groupBy(*LOCATION)
-        .agg(*exprs(f"array({masks}) AS masks"))
+        .agg(*exprs(f"array_join(transform(array({masks}), mask -> {_DAY_DIGITS}), '') AS digits"))
     )
 
-    is_missing = "bit_get(coalesce(get(masks, int(h div 24)), 0), h % 24) = 0"
-    is_uncovered = f"(h < try_element_at(chosen, -1) + {PAGE_HOURS}) IS NOT TRUE"
-    starts = f"""aggregate(
-        missing, cast(array() AS array<int>),
-        (chosen, h) -> if({is_uncovered}, concat(chosen, array(h)), chosen)
-    )"""
-    covered = f"filter(missing, h -> h >= start AND h < start + {PAGE_HOURS})"
+    hours = last - first + 1
+    rests = f"regexp_extract_all(coalesce(digits, repeat('0', {hours})), '{_NEXT_REQUEST}')"
     return (
         backfill_points(locations)
         .join(measured, list(LOCATION), "left")
-        .selectExpr(*LOCATION, f"filter(sequence(0, {last - first}), h -> {is_missing}) AS missing")
-        .selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr("*", f"{covered} AS covered")
+        .selectExpr(*LOCATION, f"explode({rests}) AS rest")
+        .selectExpr("*", f"{last + 1} - length(rest) AS start", f"left(rest, {PAGE_HOURS}) AS page")
         .selectExpr(
             *LOCATION,
-            f"{hour_start(f'start + {first}')} AS first_hour",
-            f"{hour_start(f'array_max(covered) + {first}')} AS last_hour",
-            "bigint(size(covered)) AS missing_hours",
+            f"{hour_start('start')} AS first_hour",
+            f"{hour_start(f'start + {_LAST_MISSING}')} AS last_hour",
+            "bigint(length(replace(page, '1'))) AS missing_hours",
         )
     )

@@ -1,4 +1,4 @@
-"""Session defaults, the shared scratch folder, and the two ways to reuse a result."""
+"""Session defaults, the shared scratch folder, and the ways to reuse a result."""
 
 import atexit
 import shutil
@@ -78,6 +78,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stash(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a Parquet table, for state that a loop joins with itself.
+
+    A checkpoint inherits its plan's size estimate, which each join multiplies. After some fifteen
+    steps that number has millions of digits and planning stalls. A table has its real size.
+    """
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, "step")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block. Lost blocks are recomputed."""

@@ -1,6 +1,7 @@
 """The distributed building blocks against brute force."""
 
 import random
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
@@ -13,9 +14,11 @@ from airlattice.operators import spatial
 from airlattice.operators.components import connected_components
 from airlattice.operators.grid import Grid
 from airlattice.operators.joins import salted_join
+from airlattice.operators.neighbours import fill_unmeasured_points
 from airlattice.operators.ordering import number_rows
 from airlattice.operators.trend import theil_sen
-from tests.support import assert_same_rows, frame, rows_of
+from airlattice.schemas import READINGS
+from tests.support import assert_same_rows, at, frame, rows_of
 
 POINT = "latitude double, longitude double"
 
@@ -117,6 +120,13 @@ def test_a_dense_spot_is_not_paired_up(spark):
     assert spatial.linked_cells(Grid.for_linking(1500).locate(spot), 1500).count() <= 4 * size
 
 
+def test_a_deep_hole_is_filled_to_its_end(spark):
+    corridor = spark.range(30).selectExpr("id * 0.01d AS latitude", "0d AS longitude")
+    rows = [(0.0, 0.0, at("2024-01-01") + timedelta(hours=n), 50, "uAQI", None) for n in range(100)]
+    filled = fill_unmeasured_points(corridor, frame(spark, rows, READINGS))
+    assert rows_of(filled.select("fill_round", "estimated_aqi")) == [(n, 50) for n in range(30)]
+
+
 @settings(deadline=None, max_examples=300, database=None)
 @given(
     st.dictionaries(
