@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
 from airlattice.functions.clock import period_end, period_start, time_literal, utc_date
+from airlattice.functions.geo import on_globe
 from airlattice.operators.coverage import COMPLETE_ROWS
 from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.ordering import number_rows
@@ -20,6 +21,7 @@ ROTATION_GROUPS = 4
 BATCH_SIZE = 1000
 BATCH_PAUSE_S = 21
 
+_LISTED_GROUP = f"int(pmod(loc_idx, {ROTATION_GROUPS})) AS rotation_group"
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -56,9 +58,7 @@ def weekly_requests(job_runs: DataFrame, locations: DataFrame) -> DataFrame:
     runs = trailing_periods(job_runs.where("job_name = 'weekly'")).selectExpr(
         "run_id", f"{rotation_group('as_of')} AS rotation_group", "period_start", "period_end"
     )
-    listed = locations.where(HAS_LOCATION).selectExpr(
-        "*", f"int(pmod(loc_idx, {ROTATION_GROUPS})) AS rotation_group"
-    )
+    listed = locations.where(HAS_LOCATION).selectExpr("*", _LISTED_GROUP)
     return listed.join(broadcast_if_small(runs), "rotation_group").selectExpr(
         "run_id",
         "loc_idx",
@@ -70,6 +70,31 @@ def weekly_requests(job_runs: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def rotation_balance(locations: DataFrame) -> DataFrame:
+    """Per rotation group: its rows and requests, and the requests that can bring nothing new.
+
+    A request is redundant if an earlier row of the list, in any group, rounds to the same point.
+    """
+    requests = locations.groupBy(*exprs(_LISTED_GROUP), *LOCATION).agg(
+        *exprs("count(*) AS listings", "min(loc_idx) AS loc_idx", f"{on_globe()} AS is_real")
+    )
+    first_listing = "min(loc_idx) OVER (PARTITION BY latitude, longitude, is_real)"
+    return (
+        round_coordinates(requests)
+        .selectExpr("*", f"loc_idx > {first_listing} AS is_repeat")
+        .groupBy("rotation_group")
+        .agg(
+            *exprs(
+                "sum(listings) AS listed_rows",
+                f"sum(if({HAS_LOCATION}, 0, listings)) AS unlocated_rows",
+                f"count_if({HAS_LOCATION}) AS requests",
+                f"count_if({HAS_LOCATION} AND NOT is_real) AS out_of_range_requests",
+                "count_if(is_real AND is_repeat) AS redundant_requests",
+            )
+        )
+    )
+
+
 def completed_locations(
     readings: DataFrame, periods: Sequence[Period], min_rows: int = COMPLETE_ROWS
 ) -> DataFrame:
@@ -102,8 +127,12 @@ def find_missing_requests(requests: DataFrame, completed: DataFrame) -> DataFram
 
 
 def assign_request_batches(requests: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
-    """Deal each period's requests, in list order, into batches: ``batch_id`` and ``batch_pos``."""
-    return number_rows(requests, ["period_start"], ["loc_idx"]).selectExpr(
+    """Deal each period's requests, in list order, into batches: ``batch_id`` and ``batch_pos``.
+
+    Requests that do not come from the list, such as retries, go by their coordinates.
+    """
+    order = ["loc_idx"] if "loc_idx" in requests.columns else LOCATION
+    return number_rows(requests, ["period_start"], order).selectExpr(
         *requests.columns,
         f"(position - 1) div {size} AS batch_id",
         f"int((position - 1) % {size}) AS batch_pos",

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions.clock import as_utc, time_literal
 from airlattice.jobs import ingest
+from airlattice.plans.periods import PAGE_HOURS
 from airlattice.plans.requests import ROTATION_GROUPS
 from airlattice.queries.rehearsal import (
     BACKFILL_MONTH,
@@ -102,6 +103,16 @@ def fetch_history(
     )
 
 
+def failed_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make every recorded request, retry the failures patiently, and list what still fails."""
+    service = RecordedService(load(spark, data_dir, "service_replies"))
+    archive = empty_workspace(spark).archive()
+    archive.fetch(service, service.requests(), WEEKLY_RETRIES)
+    retries = archive.backlog().selectExpr(*REQUEST_KEY, f"{PAGE_HOURS} AS page_size")
+    archive.fetch(service, retries, BACKFILL_RETRIES)
+    return archive.backlog()
+
+
 def archive_raw_responses(
     spark: SparkSession,
     data_dir: str,

@@ -98,6 +98,12 @@ SELECT latitude, longitude, period_start, period_end, attempts::INT AS attempts,
     CASE WHEN http_status = 200 THEN strlen(body) END AS body_bytes
 FROM {_last_attempts(5)}"""
 
+FAILED_REQUEST_BACKLOG = f"""
+SELECT latitude, longitude, period_start, period_end,
+    if(http_status IN (429, 503, 504), 'exhausted', 'failed') AS outcome, http_status,
+    coalesce(body, 'HTTP ' || http_status, 'no reply') AS error
+FROM {_last_attempts(10)} WHERE http_status IS DISTINCT FROM 200"""
+
 ARCHIVE_RAW_RESPONSES = """
 SELECT period_start, latitude, longitude,
     'raw_responses/' || strftime(period_start, '%Y-%m-%dT%H-%M-%SZ') AS folder,

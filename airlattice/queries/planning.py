@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlattice.operators import coverage
 from airlattice.plans import refetch, requests
 from airlattice.plans.periods import Period, collect_periods, split_month_periods
-from airlattice.queries.rehearsal import BACKFILL_MONTH
+from airlattice.queries.rehearsal import BACKFILL_MONTH, empty_workspace
 from airlattice.schemas import LOCATION
 from airlattice.sources import point_lists
 from airlattice.sources.dataset import load
@@ -15,7 +15,8 @@ from airlattice.sources.dataset import load
 
 def scan_locations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the uploaded point lists by header name, with each record's rotation group."""
-    return point_lists.scan_uploads(load(spark, data_dir, "location_files"))
+    report = empty_workspace(spark).table("skipped_uploads", point_lists.SKIPPED_UPLOADS)
+    return point_lists.scan_uploads(load(spark, data_dir, "location_files"), report)
 
 
 def location_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,11 @@ def weekly_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.weekly_requests(runs, load(spark, data_dir, "locations"))
 
 
+def rotation_group_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each rotation group's requests, and how many of them a cleaner list would save."""
+    return requests.rotation_balance(load(spark, data_dir, "locations"))
+
+
 def backfill_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the batched requests that the requested backfills still have to make."""
     plan = requests.backfill_requests(*_backfill_inputs(spark, data_dir))

@@ -66,6 +66,20 @@ SELECT run_id, loc_idx, rotation_group, latitude, longitude,
     period_end - to_days(coalesce(day_count, 7) - 1) AS period_start, period_end, 168 AS page_size
 FROM runs JOIN {LISTED} ON loc_idx % 4 = rotation_group"""
 
+ROTATION_GROUP_BALANCE = f"""
+WITH marked AS (
+    SELECT *, (loc_idx % 4)::INT AS rotation_group, latitude + longitude IS NOT NULL AS located,
+        abs(latitude) <= 90 AND abs(longitude) <= 180 AS in_range
+    FROM locations),
+originals AS (SELECT {ROUNDED_POINT}, min(loc_idx) AS first FROM marked WHERE in_range GROUP BY ALL)
+SELECT rotation_group, count(*) AS listed_rows, count(*) FILTER (NOT located) AS unlocated_rows,
+    count(DISTINCT (latitude, longitude)) FILTER (located) AS requests,
+    count(DISTINCT (latitude, longitude)) FILTER (located AND NOT in_range)
+        AS out_of_range_requests,
+    count(DISTINCT (latitude, longitude)) FILTER (in_range)
+        - count(*) FILTER (loc_idx IN (SELECT first FROM originals)) AS redundant_requests
+FROM marked GROUP BY rotation_group"""
+
 BACKFILL_REQUEST_PLAN = f"""
 SELECT period_start, period_end, loc_idx, latitude, longitude, n // 1000 AS batch_id,
     (n % 1000)::INT AS batch_pos

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlattice.functions import exprs, quoted
 from airlattice.functions.clock import iso_text
 from airlattice.operators.responses import ARCHIVE_PREFIX, under_prefix
-from airlattice.schemas import LOCATION, RAW_ARCHIVE
+from airlattice.schemas import LOCATION, RAW_ARCHIVE, REQUEST_KEY
 from airlattice.sources.history import RESPONSES, HistoryService, RetryPolicy
 from airlattice.sources.storage import Storage
 from airlattice.sources.table import Layout, ParquetTable
@@ -21,7 +21,9 @@ QUARANTINED_OBJECTS = Layout(f"{RAW_ARCHIVE}, verdict string")
 
 _PERIOD_NAME = iso_text("period_start", separator="-")
 _FAILURES = "failures"
-_LAYOUT = Layout(RESPONSES, "period", f"if(outcome = 'ok', {_PERIOD_NAME}, '{_FAILURES}')")
+_LAYOUT = Layout(
+    f"{RESPONSES}, nth_save bigint", "period", f"if(outcome = 'ok', {_PERIOD_NAME}, '{_FAILURES}')"
+)
 
 
 class ResponseArchive:
@@ -36,7 +38,8 @@ class ResponseArchive:
 
     def save(self, responses: DataFrame) -> DataFrame:
         """Store the result of a fetch and return it as read back, failures included."""
-        return self._table.append(responses)
+        nth_save = self._table.manifest.version
+        return self._table.append(responses.selectExpr("*", f"{nth_save} AS nth_save"))
 
     def fetch(
         self, service: HistoryService, requests: DataFrame, retries: RetryPolicy
@@ -56,6 +59,18 @@ class ResponseArchive:
         """Every request that ever ended without success."""
         return self._table.read({_FAILURES})
 
+    def backlog(self) -> DataFrame:
+        """The requests that have never succeeded, each with how its last try ended."""
+        answered = self._table.read(self._periods(prefix="")).select(*REQUEST_KEY).distinct()
+        last = exprs("max(struct(nth_save, outcome, http_status, error)) AS last")
+        return (
+            self.failures()
+            .groupBy(*REQUEST_KEY)
+            .agg(*last)
+            .join(answered, list(REQUEST_KEY), "left_anti")
+            .select(*REQUEST_KEY, "last.outcome", "last.http_status", "last.error")
+        )
+
     def read(self, prefix: str = "") -> DataFrame:
         """The current responses of the periods whose objects can have a name with ``prefix``."""
         newest = self._newest(self._periods(prefix))

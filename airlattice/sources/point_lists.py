@@ -9,9 +9,12 @@ from airlattice.functions.text import decimal_number, whole_number
 from airlattice.plans.requests import ROTATION_GROUPS
 from airlattice.schemas import LOCATION
 from airlattice.sources.storage import Storage
+from airlattice.sources.table import Layout, ParquetTable
 
 log = logging.getLogger(__name__)
 
+SKIPPED_UPLOADS = Layout("file_name string, header string")
+
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"?)?[^,\n]*+'
 _RECORD = quoted(rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+")
@@ -55,14 +58,19 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     return files.selectExpr("_metadata.file_path AS file_name", "value AS csv_text")
 
 
-def scan_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
+def scan_upload_folder(
+    spark: SparkSession, folder: str, report: ParquetTable | None = None
+) -> DataFrame:
     """``scan_uploads`` for a folder of CSV files. A missing folder is an error."""
-    return scan_uploads(read_upload_folder(spark, folder))
+    return scan_uploads(read_upload_folder(spark, folder), report)
 
 
-def scan_uploads(files: DataFrame) -> DataFrame:
-    """``upload_records``, with a warning in the log if files had to be skipped."""
-    skipped, example = unusable_uploads(files).selectExpr("count(*)", "min(file_name)").first()
+def scan_uploads(files: DataFrame, report: ParquetTable | None = None) -> DataFrame:
+    """``upload_records``, with a warning if files were skipped; ``report`` gets all of those."""
+    unusable = unusable_uploads(files)
+    if report:
+        unusable = report.overwrite(unusable)
+    skipped, example = unusable.selectExpr("count(*)", "min(file_name)").first()
     if skipped:
         log.warning("skipped %d files that lack a coordinate column, such as %s", skipped, example)
     return upload_records(files)
