@@ -48,7 +48,7 @@ def _to_stars(seed: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         _scramble(ends, seed), return_index=True, return_inverse=True
     )
     nodes = ends[first_seen]
-    roots = _least_connected(*numbered.reshape(2, -1), len(nodes))
+    roots = least_connected(*numbered.reshape(2, -1), len(nodes))
     yield pa.record_batch({"node": nodes, "component": nodes[roots]})
 
 
@@ -60,7 +60,7 @@ def _scramble(ids: np.ndarray, seed: int) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
-def _least_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
+def least_connected(a: np.ndarray, b: np.ndarray, node_count: int) -> np.ndarray:
     """For nodes ``0..node_count - 1``, the least node connected to each."""
     parent = np.arange(node_count)
     while len(a):

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlattice.runtime import materialize
+
 ROWS_PER_SALT = 250_000
-# A key that is not among this many commonest holds under a thousandth of the rows.
-MOST_HOT_KEYS = 1000
 BROADCAST_ROWS = 500_000
 
 
@@ -21,32 +21,59 @@ def broadcast_if_small(frame: DataFrame, row_count: int | None = None) -> DataFr
     return F.broadcast(frame) if row_count <= BROADCAST_ROWS else frame
 
 
+def lookup_join(
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
+) -> DataFrame:
+    """Broadcast the narrow frame ``few`` if it counts as small, and else use ``salted_join``."""
+    if few.count() <= BROADCAST_ROWS:
+        return many.join(F.broadcast(few), list(keys), how)
+    return salted_join(many, few, keys, how, loads)
+
+
 def salted_join(
-    many: DataFrame, few: DataFrame, keys: Sequence[str], how: str = "inner"
+    many: DataFrame,
+    few: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    loads: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join that spreads the hot keys of ``many`` over several tasks.
+    """An inner or left join that spreads every hot key of ``many`` over several tasks.
 
     Adaptive execution cannot split a key when ``few`` was just aggregated by it, and it goes by
-    input bytes, not by the pairs that a key will produce. So this counts the keys first, which
-    means that ``many`` should be cheap to read twice. Without hot keys it is a plain join.
+    input bytes, not by the pairs that a key will produce. ``loads`` gives each key's ``load``:
+    the rows that joining it makes. Without it the keys of ``many`` are counted first, so
+    ``many`` should be cheap to read twice. Without hot keys this is a plain join.
     """
     keys = list(keys)
-    hottest = (
-        many.groupBy(*keys)
-        .count()
-        .where(f"count > {ROWS_PER_SALT}")
-        .orderBy(F.desc("count"))
-        .limit(MOST_HOT_KEYS)
-        .selectExpr(*keys, f"ceil(count / {ROWS_PER_SALT}) AS _salts")
+    if loads is None:
+        loads = many.groupBy(*keys).agg(F.expr("count(*) AS load"))
+    hot = materialize(
+        loads.where(f"load > {ROWS_PER_SALT}").selectExpr(
+            *keys, f"CAST(ceil(load / {ROWS_PER_SALT}) AS BIGINT) AS _salts"
+        )
     )
-    hot_rows = hottest.toArrow()
-    if not hot_rows.num_rows:
+    hot_keys = hot.count()
+    if not hot_keys:
         return many.join(few, keys, how)
 
-    hot = F.broadcast(many.sparkSession.createDataFrame(hot_rows, hottest.schema))
+    hot = broadcast_if_small(hot, hot_keys)
     # A hash of the row, unlike a random number, gives a retried task the same salts.
-    salt = f"pmod(xxhash64({', '.join(many.columns)}), coalesce(_salts, 1))"
-    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
-    salted = many.join(hot, keys, "left").selectExpr(*many.columns, f"{salt} AS _salt")
-    copied = few.join(hot, keys, "left").selectExpr(*few.columns, f"{every_salt} AS _salt")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    row_hash = F.xxhash64(F.struct("*").cast("string"))
+    salted = (
+        many.join(hot, keys, "left")
+        .withColumn("_salt", F.when(F.isnull("_salts"), 0).otherwise(F.pmod(row_hash, "_salts")))
+        .drop("_salts")
+    )
+    copied = (
+        few.join(hot, keys, "left")
+        .withColumn("_salt", F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
+        .drop("_salts")
+    )
+    # A stated number of tasks keeps adaptive execution from merging the salts again.
+    tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = salted.repartition(tasks, *keys, "_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
