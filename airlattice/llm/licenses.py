@@ -96,12 +96,9 @@ def _cast_votes(texts: DataFrame, templates: DataFrame) -> DataFrame:
         )
 
     own_size = F.array_position(F.lit(sizes or [1]), F.col("k")).cast("int")
-    places = templates.select("*", F.posexplode("wording").alias("place", "word")).select(
-        "template",
-        "drift",
-        "place",
-        F.element_at(gram_hashes("wording", "place"), own_size).alias("gram"),
-    )
+    own_hash = F.element_at(gram_hashes("wording", "place"), own_size)
+    places = templates.withColumn("place", F.expr("explode(sequence(0, size(wording) - k))"))
+    places = places.select("template", "drift", "place", own_hash.alias("gram"))
     # The outer form keeps Spark from adding a filter that would split each text a second time.
     grams = (
         texts.select(*_DOCUMENT, words("text").alias("words"))
