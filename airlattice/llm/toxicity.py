@@ -6,6 +6,7 @@ this noisy-or, hazards simply add. A sentence without a weighted word has none,
 never turns toxic by being long.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -21,9 +22,12 @@ from airlattice.runtime import stash
 
 # Besides the word itself, its stems of these many bytes are features, to cover inflected forms.
 STEM_BYTES = (4, 5, 6, 7)
-FEATURES_PER_KIND = 1000
+# The log of the likelihood ratio against chance that a feature needs to be given a weight.
+LEAST_SURPRISE = 6.0
 L1_PENALTY = 0.3
-FIT_STEPS = 600
+BIAS_RANGE = (-4.0, 0.0)
+LEAK_RANGE = (0.005, 5.0)
+FIT_STEPS = 300
 THRESHOLD = 0.5
 
 _VERDICT = "score double, sentences array<struct<start: int, end: int, score: double>>"
@@ -176,23 +180,25 @@ def _fit(sample: pa.Table, class_sizes: dict[bool, int]) -> pa.RecordBatch:
 
 
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
-    """Of each kind, the features that toxic texts hold most in excess of chance."""
-    chosen = [np.zeros(0, np.uint64)]
-    for kind in range(len(STEM_BYTES) + 1 if toxic.any() else 0):
-        held, in_toxic, seen = [], [], 0
-        for part in text_slices(texts):
-            words = Words.of(part)
-            hashes, text_of = list(_features(words))[kind], owners(words.counts) + seen
+    """The features that toxic texts hold far more often than chance would have it."""
+    held, seen = defaultdict(list), 0
+    for part in text_slices(texts):
+        words = Words.of(part)
+        text_of = owners(words.counts) + seen
+        for kind, hashes in enumerate(_features(words)):
             once = np.unique(hashes + text_of.view(np.uint64), return_index=True)[1]
-            held.append(hashes[once])
-            in_toxic.append(hashes[once[toxic[text_of[once]]]])
-            seen += len(part)
-        hashes, hits = np.unique(np.concatenate(in_toxic), return_counts=True)
-        held = np.sort(np.concatenate(held))
-        holders = np.searchsorted(held, hashes, "right") - np.searchsorted(held, hashes)
-        excess = (hits - holders * hits.sum() / max(len(held), 1)) / np.sqrt(holders)
-        best = np.argsort(-excess, kind="stable")[:FEATURES_PER_KIND]
-        chosen.append(hashes[best[(hits[best] > 1) & (excess[best] > 0)]])
+            held[kind].append((hashes[once], toxic[text_of[once]]))
+        seen += len(part)
+
+    chosen = [np.zeros(0, np.uint64)]
+    for parts in held.values():
+        hashes, in_toxic = map(np.concatenate, zip(*parts, strict=True))
+        candidates, hits = np.unique(hashes[in_toxic], return_counts=True)
+        hashes.sort()
+        holders = np.searchsorted(hashes, candidates, "right") - np.searchsorted(hashes, candidates)
+        share, chance = (hits + 0.1) / (holders + 0.2), (hits.sum() + 1) / (len(hashes) + 2)
+        surprise = hits * np.log(share / chance) + (holders - hits) * np.log((1 - share) / (1 - chance))
+        chosen.append(candidates[(share > chance) & (surprise >= LEAST_SURPRISE)])
     return np.unique(np.concatenate(chosen))
 
 
@@ -208,11 +214,14 @@ class _Bags(NamedTuple):
 def _maximise_likelihood(
     bags: _Bags, importance: np.ndarray, feature_count: int
 ) -> tuple[np.ndarray, float, float]:
-    """Non-negative sparse weights, the bias and the leak, by projected Adam steps."""
-    values = np.concatenate([np.zeros(feature_count), [-4.0, -4.0]])
-    lowest = np.concatenate([np.zeros(feature_count), [-8.0, -12.0]])
-    drift, spread = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, FIT_STEPS + 1):
+    """Non-negative sparse weights, the bias and the leak, by resilient steps (Rprop).
+
+    Each value has its own stride, which grows while its gradient keeps its sign and else halves.
+    """
+    values = np.concatenate([np.ones(feature_count), [-3.0, -4.0]])
+    lowest, highest = np.array([*[(0, np.inf)] * feature_count, BIAS_RANGE, np.log(LEAK_RANGE)]).T
+    stride, heading = np.full_like(values, 0.1), np.zeros_like(values)
+    for _ in range(FIT_STEPS):
         weights, bias, leak = values[:-2], values[-2], np.exp(values[-1])
         evidence = np.bincount(bags.sentence, weights[bags.feature], len(bags.text))
         hazard = leak + np.bincount(bags.text, _hazards(evidence, bias), len(bags.toxic))
@@ -220,9 +229,8 @@ def _maximise_likelihood(
         by_sentence = by_text[bags.text] / (1 + np.exp(-bias - evidence))
         by_weight = np.bincount(bags.feature, by_sentence[bags.sentence], feature_count)
         by_bias = by_sentence.sum() - by_text[bags.text].sum() / (1 + np.exp(-bias))
-        gradient = np.concatenate([by_weight + L1_PENALTY, [by_bias, by_text.sum() * leak]])
-        drift = 0.9 * drift + 0.1 * gradient
-        spread = 0.95 * spread + 0.05 * gradient**2
-        move = drift / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-3)
-        values = np.maximum(values - 0.2 * (1 - step / FIT_STEPS) * move, lowest)
+        slope = np.sign(np.concatenate([by_weight + L1_PENALTY, [by_bias, by_text.sum()]]))
+        stride = (stride * np.choose((slope * heading).astype(int) + 1, [0.5, 1, 1.2])).clip(max=0.2)
+        heading = np.where(slope * heading < 0, 0, slope)
+        values = (values - heading * stride).clip(lowest, highest)
     return values[:-2], float(values[-2]), float(np.exp(values[-1]))
