@@ -5,7 +5,6 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from airlattice.llm.batches import text_slices
 
@@ -45,11 +44,11 @@ def on_whole_sample(
     sample: DataFrame, work: Callable[[pa.Table], pa.RecordBatch], result: str
 ) -> DataFrame:
     """Give a bounded sample, even an empty one, to ``work`` in one task, ordered by ``draw``."""
-    schema = to_arrow_schema(sample.schema)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        table = pa.Table.from_batches(batches) if batches else schema.empty_table()
-        yield work(table.sort_by("draw"))
+        yield work(pa.Table.from_batches(list(batches)).sort_by("draw")[:-1])
 
-    return sample.repartition(1).mapInArrow(gather, result)
+    # Spark would start no task for an empty sample. The row of nulls sorts last and is cut off.
+    padding = sample.sparkSession.sql("SELECT CAST(NULL AS bigint) AS draw")
+    padded = sample.unionByName(padding, allowMissingColumns=True)
+    return padded.repartition(1).mapInArrow(gather, result)
