@@ -11,20 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from airlattice import schemas
 from airlattice.functions.clock import PERIOD_DAYS
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
-from airlattice.jobs import ingest, load, publish, replay
+from airlattice.jobs import ingest, load, point_list, publish, replay
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.coverage import list_changes
-from airlattice.operators.map_views import map_markers
+from airlattice.operators.map_views import GEO_LINK, map_markers
 from airlattice.operators.responses import ARCHIVE_PREFIX
 from airlattice.queries.catalog import all_queries
 from airlattice.runtime import session_builder, tune
 from airlattice.sources.archive import scan_raw_archive
 from airlattice.sources.history import HistoryService, RecordedService
 from airlattice.sources.live_history import HttpTransport, LiveService
-from airlattice.sources.point_lists import read_point_list, scan_upload_folder
+from airlattice.sources.point_lists import read_point_list, read_upload_folder, scan_upload_folder
 from airlattice.sources.table import ConcurrentWriteError
 from airlattice.streaming.alerts import PoorAirAlerts
-from airlattice.streaming.readings import ArchiveIngest, FirstArrivals, LatestReadings
+from airlattice.streaming.readings import (
+    ArchiveIngest,
+    FirstArrivals,
+    JobArchiveIngest,
+    LatestReadings,
+)
 from airlattice.streaming.summaries import MonthlyStats, PeriodProgress, ServiceHealth
 
 # The address usually holds a key, so it is taken from the environment and not from an argument.
@@ -117,11 +122,15 @@ def _refetch(args: Args) -> None:
 
 
 def _stream(args: Args) -> None:
-    """Run a streaming job on the Parquet files that land in a folder."""
+    """Run a streaming job on the Parquet files that land in a folder, or on the archive."""
     workspace = _workspace(args)
     spark, root = workspace.spark, workspace.path(f"streams/{args.job}")
     job_class, schema = STREAMS[args.job]
-    if job_class is ArchiveIngest:
+    if not args.inbox:
+        if job_class is not ArchiveIngest:
+            raise SystemExit(f"the job '{args.job}' needs --inbox")
+        job = JobArchiveIngest(workspace, workspace.path("streams/own_archive"))
+    elif job_class is ArchiveIngest:
         job = ArchiveIngest(spark, root, workspace.readings().root)
     elif job_class is LatestReadings:
         if not args.points:
@@ -129,12 +138,35 @@ def _stream(args: Args) -> None:
         job = LatestReadings(spark, root, read_point_list(spark, args.points))
     else:
         job = job_class(spark, root)
-    arrivals = spark.readStream.schema(schema).parquet(args.inbox)
+    if args.inbox:
+        arrivals = spark.readStream.schema(schema).parquet(args.inbox)
+    else:
+        arrivals = workspace.archive().saves()
     if args.every:
         job.start(arrivals, processingTime=args.every).awaitTermination()
     else:
         job.drain(arrivals)
+    if args.end:
         job.finish()
+    print(f"caught up; {job.waiting_rows()} records wait for later input or --end")
+
+
+def _backlog(args: Args) -> None:
+    """List the requests that have only ever failed or brought a malformed body."""
+    workspace = _workspace(args)
+    _emit(workspace.archive().backlog(workspace.quarantined_responses().read()), args)
+
+
+def _edition(args: Args) -> None:
+    """Build the next edition of the point list from a folder of uploaded CSV files."""
+    uploads = read_upload_folder(_spark(), args.folder)
+    listed = read_point_list(_spark(), args.points)
+    print(point_list.publish_point_list(_workspace(args), uploads, listed, args.to))
+
+
+def _layers(args: Args) -> None:
+    """Write ready-to-draw marker layers from the published map."""
+    publish.publish_marker_layers(_workspace(args), args.timeframe, args.link)
 
 
 def _uploads(args: Args) -> None:
@@ -165,7 +197,7 @@ def _spark() -> SparkSession:
 
 
 def _workspace(args: Args) -> Workspace:
-    return Workspace(_spark(), args.workspace, args.lines, args.incremental)
+    return Workspace(_spark(), args.workspace, args.lines)
 
 
 def _parquet(path: str, schema: str) -> DataFrame:
@@ -192,7 +224,6 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("workspace", help="folder of the tables and the published map")
     stored.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     stored.add_argument("--lines", action="store_true", help="one JSON line per location")
-    stored.add_argument("--incremental", action="store_true", help="keep a statistics table")
 
     fetching = argparse.ArgumentParser(add_help=False)
     fetching.add_argument("--points", required=True, help="CSV file or folder of the point list")
@@ -234,10 +265,23 @@ def _parser() -> argparse.ArgumentParser:
 
     options = command(_stream, stored)
     options.add_argument("--job", required=True, choices=STREAMS)
-    options.add_argument("--inbox", required=True, help="folder in which the input lands")
-    options.add_argument("--every", help="keep running, like '5 minutes'; else catch up and stop")
+    options.add_argument("--inbox", help="folder in which the input lands; 'archive' needs none")
+    pace = options.add_mutually_exclusive_group()
+    pace.add_argument("--every", help="keep running, like '5 minutes'; else catch up and stop")
+    pace.add_argument("--end", action="store_true", help="no more input will come: merge what waits")
     options.add_argument("--points", help="the point list, for the job 'latest'")
 
+    command(_backlog, stored, emitting)
+
+    options = command(_edition, stored)
+    options.add_argument("folder", help="folder of CSV files")
+    options.add_argument("--points", required=True, help="CSV file or folder of the list in use")
+    options.add_argument("--to", required=True, help="new folder for the next list")
+
+    options = command(_layers, stored)
+    options.add_argument("--timeframe", help="one label; else all")
+    options.add_argument("--link", default=GEO_LINK, help="template of the popup's map link")
+
     options = command(_uploads, emitting)
     options.add_argument("folder", help="folder of CSV files")
     options.add_argument("--points", required=True, help="CSV file or folder of the point list")

@@ -3,6 +3,7 @@
 # The values that a location needs to be trusted, and what its sort key loses with fewer.
 CONFIDENT_POINTS = 100
 LOW_CONFIDENCE_PENALTY = 10**11
+KEY_LIMIT = 2**63 - 1
 # Where the map's slider starts.
 DEFAULT_TOP_PERCENT = 25
 
@@ -12,15 +13,17 @@ def sort_key(min_points: int = CONFIDENT_POINTS) -> str:
 
     It packs two digits each of the typical, bad and worst value, the mean and the count. Fewer
     than ``min_points`` values sink a location below all well-measured ones. Missing measures count
-    as 0, and values so absurd that the key overflows give no key instead of an error.
+    as 0. Values so absurd that the key does not fit in 64 bits give ``KEY_LIMIT`` or its negative:
+    the location then ranks at the proper end, publishing reports it, and the map still appears.
     """
-    fields = ("p50_aqi", "p10_aqi", "p01_aqi", "try_cast(round(avg_aqi) AS bigint)")
+    fields = ("p50_aqi", "p10_aqi", "p01_aqi", "round(avg_aqi)")
     count = "coalesce(point_count, 0)"
-    packed = "0L"
+    packed = "0"
     for field in fields:
-        packed = f"try_multiply(try_add({packed}, coalesce({field}, 0)), 100)"
+        packed = f"({packed} + coalesce(try_cast({field} AS decimal(20, 0)), 0)) * 100"
     penalty = f"if({count} < {min_points}, {LOW_CONFIDENCE_PENALTY}L, 0L)"
-    return f"try_add({packed}, least({count}, 99) - {penalty})"
+    exact = f"{packed} + (least({count}, 99) - {penalty})"
+    return f"bigint(greatest(least({exact}, {KEY_LIMIT}L), -{KEY_LIMIT}L))"
 
 
 def shown_count(location_count: str, percent: int | str) -> str:

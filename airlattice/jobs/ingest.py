@@ -2,6 +2,7 @@
 
 Both archive the responses first and parse them from the archive. Later stages can therefore be
 retried without calling the service again, and a stopped run keeps all that it had archived.
+Every request that brings nothing is counted and quarantined.
 """
 
 import logging
@@ -9,14 +10,19 @@ from collections import Counter
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from airlattice.functions import exprs
 from airlattice.functions.clock import PERIOD_DAYS, from_micros, time_literal
 from airlattice.jobs.load import MergeReport, load_records
-from airlattice.jobs.publish import refresh_snapshot
+from airlattice.jobs.publish import update_snapshot
 from airlattice.jobs.workspace import Workspace
-from airlattice.operators.responses import ARCHIVE_PREFIX, flatten_responses, parse_responses
+from airlattice.operators.responses import (
+    ARCHIVE_PREFIX,
+    flatten_responses,
+    keep_preferred_indexes,
+    parse_responses,
+)
 from airlattice.plans.periods import Period, month_periods, weekly_period
 from airlattice.plans.requests import (
     backfill_points,
@@ -25,29 +31,39 @@ from airlattice.plans.requests import (
     distinct_points,
     select_rotation_group,
 )
+from airlattice.runtime import stash_observed
 from airlattice.schemas import LOCATION
 from airlattice.sources.history import BACKFILL_RETRIES, WEEKLY_RETRIES, HistoryService
 from airlattice.sources.point_lists import read_point_list
 
 log = logging.getLogger(__name__)
 
+REASONS = ("unanswered", "failed", "bad_body")
+
+_REASON = """CASE WHEN outcome = 'unanswered' THEN outcome WHEN outcome <> 'ok' THEN 'failed'
+    WHEN hours IS NULL THEN 'bad_body' END"""
+
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a weekly run or a backfill did. ``skipped`` requests were complete already."""
+    """What a weekly run or a backfill did. ``skipped`` requests were complete already.
+
+    ``quarantined`` has a count for each of the ``REASONS``. A malformed body still ``succeeded``.
+    """
 
     skipped: int
     requests: int
     succeeded: int
+    quarantined: dict[str, int]
     merge: MergeReport
 
 
 @dataclass(frozen=True)
 class BackfillPlan:
-    """A month's periods, the points, and the batched requests for what is not complete yet."""
+    """A month's periods, the number of points, and the batched requests for what is missing."""
 
     periods: list[Period]
-    points: DataFrame
+    point_count: int
     requests: DataFrame
 
 
@@ -72,17 +88,18 @@ def weekly_ingest(
     """Fetch this week's quarter of the list for the month's closing days, merge and republish."""
     spark = workspace.spark
     points = distinct_points(select_rotation_group(read_point_list(spark, point_list), as_of))
-    pages = list(weekly_period(spark, as_of, month_offset, days).pages())
+    pages = list(weekly_period(as_of, month_offset, days).pages())
     responses = workspace.archive().fetch(service, build_requests(points, pages), WEEKLY_RETRIES)
-    return _merge_and_publish(workspace, responses, as_of)
+    return _merge_and_publish(workspace, responses, "weekly", as_of)
 
 
 def plan_backfill(workspace: Workspace, point_list: str, month: str) -> BackfillPlan:
     """Check the list against the stored readings of ``month``."""
-    periods = month_periods(workspace.spark, month)
-    points = backfill_points(read_point_list(workspace.spark, point_list))
+    periods = month_periods(month)
+    listed = read_point_list(workspace.spark, point_list)
+    points, seen = stash_observed(backfill_points(listed), "count(*) AS points")
     stored = workspace.readings().read_period(periods[0].start, periods[-1].end)
-    return BackfillPlan(periods, points, backfill_requests(points, stored, periods))
+    return BackfillPlan(periods, seen.points, backfill_requests(points, stored, periods))
 
 
 def backfill_month(
@@ -91,8 +108,8 @@ def backfill_month(
     """Fetch what ``month`` (``YYYY-MM``) still lacks, merge it once and republish."""
     plan = plan_backfill(workspace, point_list, month)
     responses = workspace.archive().fetch(service, plan.requests, BACKFILL_RETRIES)
-    skipped = plan.points.count() * len(plan.periods) - responses.count()
-    return _merge_and_publish(workspace, responses, as_of, skipped)
+    possible = plan.point_count * len(plan.periods)
+    return _merge_and_publish(workspace, responses, "backfill", as_of, possible)
 
 
 def resume_backfill(
@@ -102,14 +119,14 @@ def resume_backfill(
 
     Its archived responses are replayed first; only then is completeness checked again.
     """
-    starts = [period.start for period in month_periods(workspace.spark, month)]
+    starts = [period.start for period in month_periods(month)]
     archived = workspace.archive().read(prefix=f"{ARCHIVE_PREFIX}{starts[0]:%Y-%m}")
     of_backfill = f"period_start IN ({', '.join(map(time_literal, starts))})"
-    replayed = _load_by_period(workspace, archived.where(of_backfill))
+    replayed = _load_by_period(workspace, archived.where(of_backfill), as_of)
     requests = plan_backfill(workspace, point_list, month).requests
     fetched = workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
-    rerun = _load_by_period(workspace, fetched)
-    refresh_snapshot(workspace, as_of)
+    rerun = _load_by_period(workspace, fetched, as_of)
+    update_snapshot(workspace, as_of)
     asked = requests_by_period(fetched)
     return [PeriodRecovery(start, replayed[start], asked[start], rerun[start]) for start in starts]
 
@@ -121,7 +138,7 @@ def fetch_month(
 
     This collects the service's revised values. Returns the responses, failures included.
     """
-    requests = build_requests(backfill_points(locations), month_periods(workspace.spark, month))
+    requests = build_requests(backfill_points(locations), month_periods(month))
     return workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
 
 
@@ -132,21 +149,40 @@ def requests_by_period(requests: DataFrame) -> Counter[datetime]:
 
 
 def _merge_and_publish(
-    workspace: Workspace, archived: DataFrame, as_of: datetime, skipped: int = 0
+    workspace: Workspace, archived: DataFrame, job_name: str, as_of: datetime, possible: int = 0
 ) -> IngestReport:
-    requests, succeeded = archived.selectExpr("count(*)", "count_if(outcome = 'ok')").first()
-    merge = load_records(_records(archived), workspace.readings())
-    refresh_snapshot(workspace, as_of)
-    report = IngestReport(skipped, requests, succeeded, merge)
+    records, seen = _sift(workspace, archived, job_name, as_of)
+    merge = load_records(records, workspace.readings())
+    update_snapshot(workspace, as_of)
+    skipped, quarantined = max(possible - seen.requests, 0), {each: seen[each] for each in REASONS}
+    report = IngestReport(skipped, seen.requests, seen.succeeded, quarantined, merge)
     log.info("ingest finished: %s", report)
     return report
 
 
-def _records(responses: DataFrame) -> DataFrame:
-    bodies = responses.where("body IS NOT NULL").select("period_start", *LOCATION, "body")
-    return flatten_responses(parse_responses(bodies))
-
-
-def _load_by_period(workspace: Workspace, responses: DataFrame) -> Counter[datetime]:
-    merge = load_records(_records(responses), workspace.readings(), "unix_micros(period_start)")
+def _sift(
+    workspace: Workspace, archived: DataFrame, job_name: str, as_of: datetime
+) -> tuple[DataFrame, Row]:
+    """Parse responses once: quarantine those with a reason, and return the records and counts."""
+    judged = keep_preferred_indexes(parse_responses(archived)).selectExpr(
+        "* EXCEPT (body, error)",
+        f"{_REASON} AS reason",
+        "if(reason IS NULL, NULL, coalesce(body, error)) AS text",
+    )
+    sifted, seen = stash_observed(
+        judged,
+        "count(*) AS requests",
+        "count_if(outcome = 'ok') AS succeeded",
+        *(f"count_if(reason = '{reason}') AS {reason}" for reason in REASONS),
+    )
+    if any(seen[reason] for reason in REASONS):
+        run = (f"'{job_name}' AS job_name", f"{time_literal(as_of)} AS as_of")
+        lost = sifted.where("reason IS NOT NULL").selectExpr("*", *run)
+        workspace.quarantined_responses().append(lost)
+    return flatten_responses(sifted.select("period_start", *LOCATION, "hours")), seen
+
+
+def _load_by_period(workspace: Workspace, archived: DataFrame, as_of: datetime) -> Counter[datetime]:
+    records, _ = _sift(workspace, archived, "backfill", as_of)
+    merge = load_records(records, workspace.readings(), "unix_micros(period_start)")
     return Counter({from_micros(start): rows for start, rows in merge.inserted_by_origin.items()})

@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from airlattice.functions import exprs
 from airlattice.operators.merge import (
@@ -23,7 +23,7 @@ from airlattice.operators.records import (
     record_problems,
     within_span_of,
 )
-from airlattice.runtime import cached, materialize
+from airlattice.runtime import cached, materialize, observed, stash_observed
 from airlattice.schemas import READING_KEY, READING_VALUES, STAGED_RECORDS
 from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import Layout, ParquetTable
@@ -54,20 +54,21 @@ def merge_new_readings(
 ) -> MergeReport:
     """Insert each key of a typed batch that the table lacks, once. Stored rows never change.
 
-    Only the months and times that the batch touches are read. Rows without a key are dropped.
+    Only the partitions and times that the batch touches are read. Rows without a key are dropped.
     With ``origin``, inserts are also counted by the least value of that column among their rows.
     """
     extras = [f"min({origin}) AS origin"] if origin else []
-    with cached(one_per_key(batch, extras=extras)) as candidates:
-        parsed, cleaned, stored = _size_up(candidates, table)
-        if not cleaned:
-            return MergeReport(parsed, 0, 0, table.read(partitions=()))
-        inserted = table.append(clustered(absent_from(drop_null_keys(candidates), stored)))
-        by_origin = Counter()
-        if origin:
-            winners = candidates.join(inserted, list(READING_KEY), "left_semi")
-            by_origin.update(dict(winners.groupBy("origin").count().collect()))
-    report = MergeReport(parsed, cleaned, inserted.count(), inserted, by_origin)
+    candidates, seen, stored = _size_up(one_per_key(batch, extras=extras), table)
+    if not seen.cleaned:
+        return MergeReport(seen.parsed, 0, 0, table.read(partitions=()))
+    new = clustered(absent_from(drop_null_keys(candidates), stored))
+    new, written = observed(new, "count(*) AS rows")
+    inserted = table.append(new)
+    by_origin = Counter()
+    if origin:
+        winners = candidates.join(inserted, list(READING_KEY), "left_semi")
+        by_origin.update(dict(winners.groupBy("origin").count().collect()))
+    report = MergeReport(seen.parsed, seen.cleaned, written.get["rows"], inserted, by_origin)
     log.info("merged into %s: %s", table.root, report)
     return report
 
@@ -83,26 +84,28 @@ def load_runs(records: DataFrame, table: ReadingsTable) -> DataFrame:
     """Load several runs as if one after another, by ``run_id``, and account for each.
 
     The earliest run that has a key is the one that inserts it. So one merge gives the same table
-    as one merge per run, and costs the same however many runs have piled up.
+    as one merge per run, and costs the same however many runs have piled up. If the values that a
+    run would insert do not sum to a 64-bit integer, the load fails and inserts nothing.
     """
     rows_before = table.read().count()
-    with cached(one_per_key(coerce_reading_types(records), ["run_id", *READING_KEY])) as offers:
-        *_, stored = _size_up(offers, table)
-        earliest = f"min(struct(run_id, {', '.join(READING_VALUES)})) AS earliest"
-        winners = drop_null_keys(offers).groupBy(*READING_KEY).agg(*exprs(earliest))
-        with cached(absent_from(winners.select(*READING_KEY, "earliest.*"), stored)) as new:
-            table.append(clustered(new))
-            offered = offers.groupBy("run_id").agg(
-                *exprs(
-                    "sum(source_rows) AS parsed_rows",
-                    f"sum(if({HAS_KEY}, source_rows, 0)) AS cleaned_rows",
-                    f"count_if({HAS_KEY}) AS distinct_keys",
-                )
-            )
-            inserted = new.groupBy("run_id").agg(
-                *exprs("count(*) AS added", "try_sum(aqi) AS total")
-            )
-            accounts = materialize(offered.join(inserted, "run_id", "left"))
+    offers, _, stored = _size_up(
+        one_per_key(coerce_reading_types(records), ["run_id", *READING_KEY]), table
+    )
+    earliest = f"min(struct(run_id, {', '.join(READING_VALUES)})) AS earliest"
+    winners = drop_null_keys(offers).groupBy(*READING_KEY).agg(*exprs(earliest))
+    offered = offers.groupBy("run_id").agg(
+        *exprs(
+            "sum(source_rows) AS parsed_rows",
+            f"sum(if({HAS_KEY}, source_rows, 0)) AS cleaned_rows",
+            f"count_if({HAS_KEY}) AS distinct_keys",
+        )
+    )
+    total = """coalesce(try_cast(sum(CAST(coalesce(aqi, 0) AS decimal(28, 0))) AS bigint),
+        raise_error(concat('the values of run ', run_id, ' overflow their sum')))"""
+    with cached(absent_from(winners.select(*READING_KEY, "earliest.*"), stored)) as new:
+        inserted = new.groupBy("run_id").agg(*exprs("count(*) AS added", f"{total} AS total"))
+        accounts = materialize(offered.join(inserted, "run_id", "left"))
+        table.append(clustered(new))
     # This window sees one row per run.
     return accounts.selectExpr(
         "* EXCEPT (added, total)",
@@ -115,11 +118,10 @@ def load_runs(records: DataFrame, table: ReadingsTable) -> DataFrame:
 def repair_readings(records: DataFrame, table: ReadingsTable) -> DataFrame:
     """Insert new keys, and replace keys stored only with nulls by a refetched value.
 
-    Only months with a repair are rewritten. Returns the changed keys with their stored values.
+    Only buckets with a repair are rewritten. Returns the changed keys with their stored values.
     """
-    with cached(one_per_key(clean_records(records))) as candidates:
-        *_, stored = _size_up(candidates, table)
-        changes = materialize(clustered(inserts_and_repairs(candidates, stored)))
+    candidates, _, stored = _size_up(one_per_key(clean_records(records)), table)
+    changes = materialize(clustered(inserts_and_repairs(candidates, stored)))
     written = table.upsert(changes, READING_KEY, may_replace="change_kind = 'repair'")
     return written.join(changes.drop(*READING_VALUES), list(READING_KEY))
 
@@ -128,9 +130,9 @@ def compact_readings(readings: DataFrame, target: ParquetTable) -> DataFrame:
     """Rewrite readings as ``target`` with rounded coordinates and one row per key.
 
     The readings may come from ``target`` itself: its old files stay in force until the end.
-    Each new file holds one month of a contiguous range of locations.
+    Each new file holds a contiguous range of the locations of one month and bucket.
     """
-    order = exprs(target.layout.partition_value, *READING_KEY)
+    order = exprs(target.partition_of_row, *READING_KEY)
     return target.overwrite(compacted(readings).repartitionByRange(*order))
 
 
@@ -140,14 +142,13 @@ def validate_records(records: DataFrame, accepted: ReadingsTable, problems: Parq
     problems.overwrite(record_problems(records))
 
 
-def _size_up(candidates: DataFrame, table: ReadingsTable) -> tuple[int, int, DataFrame]:
-    """Count a batch's rows and clean rows, and pick the stored rows that it could collide with."""
-    months = (
-        candidates.groupBy(*exprs(f"if({HAS_KEY}, {table.layout.partition_value}, NULL) AS month"))
-        .agg(*exprs("sum(source_rows) AS rows", *TIME_SPAN))
-        .selectExpr("string(month) AS month", "* EXCEPT (month)")
-        .collect()
+def _size_up(candidates: DataFrame, table: ReadingsTable) -> tuple[DataFrame, Row, DataFrame]:
+    """Keep a batch, count its ``parsed`` and ``cleaned`` rows, and pick its stored rivals."""
+    kept, seen = stash_observed(
+        candidates.selectExpr("*", f"if({HAS_KEY}, {table.partition_of_row}, NULL) AS _partition"),
+        "coalesce(sum(source_rows), 0) AS parsed",
+        "coalesce(sum(if(_partition IS NULL, 0, source_rows)), 0) AS cleaned",
+        "collect_set(_partition) AS partitions",
+        *TIME_SPAN,
     )
-    touched = [row for row in months if row.month]
-    stored = within_span_of(table.read({row.month for row in touched}), touched)
-    return sum(row.rows for row in months), sum(row.rows for row in touched), stored
+    return kept.drop("_partition"), seen, within_span_of(table.read(set(seen.partitions)), [seen])

@@ -5,33 +5,39 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from airlattice.functions import quoted
 from airlattice.jobs.summaries import StatsTable
 from airlattice.jobs.workspace import Workspace
+from airlattice.operators.map_views import GEO_LINK, marker_layers
 from airlattice.operators.stats import combined_stats
 from airlattice.sources.snapshot import publish_lines, publish_snapshot, read_lines, read_snapshot
+from airlattice.sources.table import Layout
 
 log = logging.getLogger(__name__)
 
+MARKER_LAYERS = Layout(
+    "timeframe string, latitude double, longitude double, location_rank bigint, color string, "
+    "location_text string, p50_text string, p10_text string, p01_text string, avg_text string, "
+    "share_text string, count_text string, sort_key_text string, map_link string",
+    "layer",
+    "concat(regexp_replace(timeframe, '[^A-Za-z0-9-]', ''), '-', hex(crc32(timeframe)))",
+    sort_by=("location_rank",),
+)
+
 
 def refresh_snapshot(
     workspace: Workspace, generated_at: datetime, readings: DataFrame | None = None
 ) -> None:
-    """Replace the published map data, from the workspace's readings unless others are given."""
-    stats = current_stats(workspace) if readings is None else combined_stats(readings)
-    if workspace.as_lines:
-        publish_lines(stats, workspace.lines_folder)
-    else:
-        publish_snapshot(stats, workspace.snapshot_path, generated_at)
-    log.info("published the map in %s", workspace.root)
+    """Recompute the map from all readings, the workspace's unless others are given."""
+    readings = workspace.readings().read() if readings is None else readings
+    _publish(workspace, combined_stats(readings), generated_at)
 
 
-def current_stats(workspace: Workspace) -> DataFrame:
-    """The statistics of the workspace's readings as they are now."""
-    if not workspace.incremental:
-        return combined_stats(workspace.readings().read())
-    table = StatsTable(workspace.spark, workspace.path("statistics"))
-    table.catch_up(workspace.readings())
-    return table.read()
+def update_snapshot(workspace: Workspace, generated_at: datetime) -> None:
+    """Publish what ``refresh_snapshot`` would, reading only readings that are new since last time."""
+    stats = StatsTable(workspace.spark, workspace.path("statistics"))
+    stats.catch_up(workspace.readings())
+    _publish(workspace, stats.read(), generated_at)
 
 
 def published_locations(workspace: Workspace) -> DataFrame:
@@ -39,3 +45,26 @@ def published_locations(workspace: Workspace) -> DataFrame:
     if workspace.as_lines:
         return read_lines(workspace.spark, workspace.lines_folder)
     return read_snapshot(workspace.spark, workspace.snapshot_path).locations
+
+
+def publish_marker_layers(
+    workspace: Workspace, timeframe: str | None = None, link_template: str = GEO_LINK
+) -> DataFrame:
+    """Write a ready-to-draw layer for one published timeframe or for each, and return its markers.
+
+    A layer replaces only the previous one of its own timeframe.
+    """
+    layers = workspace.table("marker_layers", MARKER_LAYERS)
+    markers = marker_layers(published_locations(workspace), timeframe, link_template)
+    replaced = markers
+    if timeframe is not None:
+        replaced = workspace.spark.sql(f"SELECT {quoted(timeframe)} AS timeframe")
+    return layers.replace_partitions(markers, layers.partitions_of(replaced))
+
+
+def _publish(workspace: Workspace, stats: DataFrame, generated_at: datetime) -> None:
+    if workspace.as_lines:
+        publish_lines(stats, workspace.lines_folder)
+    else:
+        publish_snapshot(stats, workspace.snapshot_path, generated_at)
+    log.info("published the map in %s", workspace.root)

@@ -7,17 +7,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from airlattice.jobs.load import MergeReport, load_records
-from airlattice.jobs.publish import refresh_snapshot
+from airlattice.jobs.publish import update_snapshot
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.archive_checks import audit_objects
 from airlattice.operators.responses import (
     ARCHIVE_PREFIX,
     flatten_responses,
     inspect_objects,
+    keep_preferred_indexes,
     rejected_objects,
     under_prefix,
 )
-from airlattice.runtime import cached, materialize
+from airlattice.runtime import materialize, stash_observed
 
 log = logging.getLogger(__name__)
 
@@ -37,15 +38,17 @@ def replay_archive(
 ) -> ReplayReport:
     """Merge the records of the ``.json`` objects under ``prefix``, and republish if it had any."""
     found = under_prefix(objects, prefix).where("endswith(object_name, '.json')")
-    with cached(inspect_objects(found, prefix)) as inspected:
-        total, skipped = inspected.selectExpr("count(*)", "count(verdict)").first()
-        if total:
-            workspace.quarantined_objects().overwrite(rejected_objects(inspected))
-        records = flatten_responses(inspected.where("verdict IS NULL"))
-        merge = load_records(records, workspace.readings())
+    inspected, seen = stash_observed(
+        keep_preferred_indexes(inspect_objects(found, prefix)),
+        "count(*) AS found",
+        "count(verdict) AS skipped",
+    )
+    if seen.found:
+        workspace.quarantined_objects().overwrite(rejected_objects(inspected))
+    merge = load_records(flatten_responses(inspected.where("verdict IS NULL")), workspace.readings())
     if merge.cleaned_rows:
-        refresh_snapshot(workspace, as_of)
-    report = ReplayReport(total, skipped, merge, republished=merge.cleaned_rows > 0)
+        update_snapshot(workspace, as_of)
+    report = ReplayReport(seen.found, seen.skipped, merge, republished=merge.cleaned_rows > 0)
     log.info("replay of %r finished: %s", prefix, report)
     return report
 

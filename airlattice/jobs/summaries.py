@@ -2,18 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.operators.joins import broadcast_if_small
+from airlattice.functions import exprs
+from airlattice.operators.merge import clustered
 from airlattice.operators.series import daily_summary
 from airlattice.operators.sketches import AREA_SUMMARIES, area_summaries
 from airlattice.operators.stats import (
     add_all_time,
     label_months,
     monthly_value_counts,
-    timeframe_stats,
+    scored_stats,
 )
 from airlattice.schemas import LOCATION
 from airlattice.sources.readings import ReadingsTable
-from airlattice.sources.table import Layout, ParquetTable
+from airlattice.sources.table import Layout, ParquetTable, split_partition
 
 STATS_KEY = ("timeframe", *LOCATION)
 STATS = Layout(
@@ -21,6 +22,7 @@ STATS = Layout(
     "p01_aqi bigint, avg_aqi double, share_ge80 double, point_count bigint, sort_key bigint",
     "span",
     "split_part(timeframe, ' ', 1)",
+    by_location=True,
 )
 DAILY_SUMMARIES = Layout(
     "latitude double, longitude double, utc_day date, hour_count int, min_aqi bigint, "
@@ -31,11 +33,16 @@ DAILY_SUMMARIES = Layout(
 )
 AREA_SKETCHES = Layout(AREA_SUMMARIES, "month", "trunc(utc_day, 'month')", sort_by=("utc_day",))
 
+# These two tables name their partitions as the readings do, and have one more for all time.
+_ALL_TIME = "all"
+_SPAN = f"coalesce(string(month), '{_ALL_TIME}')"
 _VALUE_COUNTS = Layout(
-    "latitude double, longitude double, month date, aqi bigint, weight bigint",
-    partition_value="month",
+    "latitude double, longitude double, month date, aqi bigint, weight bigint, counted_at bigint",
+    "span",
+    _SPAN,
     sort_by=LOCATION,
 )
+_MEASURES = Layout(f"{STATS.schema}, month date", "span", _SPAN)
 
 
 def write_daily_summaries(readings: DataFrame, table: ParquetTable) -> None:
@@ -51,42 +58,55 @@ def write_area_sketches(readings: DataFrame, table: ParquetTable) -> None:
 class StatsTable:
     """The map's statistics, kept equal to a full recomputation from the readings.
 
-    Percentiles do not add up, but value counts do. They are stored beside the statistics, so an
-    update reads only the new readings and then the counts of the locations that gained any.
+    Percentiles do not add up, but value counts do. They are stored beside the statistics, by
+    month and for all time. An update reads the new readings, and then only those two kinds of
+    counts of the buckets concerned, so its cost does not grow with the length of history.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._counts = ParquetTable(spark, f"{root}/value_counts", _VALUE_COUNTS)
-        self._stats = ParquetTable(spark, f"{root}/stats", STATS)
+        self._counts = ParquetTable(spark, f"{root}/counts", _VALUE_COUNTS)
+        self._stats = ParquetTable(spark, f"{root}/measures", _MEASURES)
 
     def read(self) -> DataFrame:
         """The statistics as they are now; later updates do not show in this frame."""
-        return self._stats.read()
+        return self._stats.read().drop("month")
 
     def catch_up(self, readings: ReadingsTable) -> None:
         """Apply what has happened to ``readings`` since the last call, if anything.
 
-        Months whose stored rows were changed, as by a repair or compaction, are counted afresh.
+        Partitions whose stored rows were changed, as by a repair or compaction, are counted afresh.
         """
-        counted = self._counts.manifest.progress.get("readings", 0)
-        if counted < readings.manifest.version:
-            stale = readings.rewritten_since(counted)
-            appended = readings.read(readings.partitions() - stale, since=counted)
-            counts = monthly_value_counts(appended.unionByName(readings.read(stale)))
-            self._counts.replace_partitions(counts, stale, {"readings": readings.manifest.version})
-
-        summarised = self._stats.manifest.progress.get("counts", 0)
-        progress = {"counts": self._counts.manifest.version}
-        if not summarised or self._counts.rewritten_since(summarised):
-            self._stats.overwrite(timeframe_stats(self._counts.read()), progress)
-        elif summarised < self._counts.manifest.version:
-            self._stats.upsert(self._changed_since(summarised), STATS_KEY, progress)
-
-    def _changed_since(self, version: int) -> DataFrame:
-        gained = self._counts.read(since=version).select(*LOCATION, "month").distinct()
-        touched = broadcast_if_small(gained.select(*LOCATION))
-        updated = timeframe_stats(self._counts.read().join(touched, list(LOCATION), "left_semi"))
-        return updated.join(label_months(add_all_time(gained)), list(STATS_KEY), "left_semi")
+        for table, update in ((self._counts, self._recount), (self._stats, self._rescore)):
+            since, now = table.manifest.progress.get("readings", 0), readings.manifest.version
+            touched = readings.partitions(since) | readings.rewritten_since(since)
+            touched |= {_ALL_TIME + split_partition(each)[1] for each in touched}
+            if touched:
+                table.buckets = readings.buckets
+                table.replace_partitions(update(readings, since, touched), touched, {"readings": now})
+
+    def _recount(self, readings: ReadingsTable, since: int, touched: set[str]) -> DataFrame:
+        stale = readings.rewritten_since(since)
+        fresh = readings.read(touched - stale, since).unionByName(readings.read(stale))
+        undone = self._counts.read(stale).selectExpr(*LOCATION, "month", "aqi", "-weight AS weight")
+        changes = add_all_time(monthly_value_counts(fresh).unionByName(undone))
+        return clustered(
+            changes.selectExpr("*", f"{readings.manifest.version}L AS counted_at")
+            .unionByName(self._counts.read(touched))
+            .groupBy(*LOCATION, "month", "aqi")
+            .agg(*exprs("sum(weight) AS weight", "max(counted_at) AS counted_at"))
+            .where("weight > 0")
+        )
+
+    def _rescore(self, readings: ReadingsTable, since: int, touched: set[str]) -> DataFrame:
+        counts, kept = self._counts.read(touched), self._stats.read(partitions=())
+        if since and not readings.rewritten_since(since):
+            key = [*LOCATION, "span"]
+            counts = counts.selectExpr("*", f"{_SPAN} AS span")
+            gained = counts.where(f"counted_at > {since}").select(*key).distinct()
+            counts = counts.join(gained, key, "left_semi")
+            stored = self._stats.read(touched).selectExpr("*", f"{_SPAN} AS span")
+            kept = stored.join(gained, key, "left_anti").drop("span")
+        return clustered(label_months(scored_stats(counts, ["month"])).unionByName(kept))
 
 
 def _replace_days(table: ParquetTable, days: DataFrame) -> None:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from airlattice.sources.archive import QUARANTINED_OBJECTS, ResponseArchive
+from airlattice.sources.archive import QUARANTINED_OBJECTS, QUARANTINED_RESPONSES, ResponseArchive
 from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import Layout, ParquetTable
 
@@ -13,14 +13,12 @@ from airlattice.sources.table import Layout, ParquetTable
 class Workspace:
     """Paths below ``root``, and how the map is published.
 
-    ``as_lines`` publishes one JSON line per location instead of one document. ``incremental``
-    keeps a statistics table, so that publishing reads only the readings added since last time.
+    ``as_lines`` publishes one JSON line per location instead of one document.
     """
 
     spark: SparkSession
     root: str
     as_lines: bool = False
-    incremental: bool = False
 
     @property
     def snapshot_path(self) -> str:
@@ -45,3 +43,7 @@ class Workspace:
     def quarantined_objects(self) -> ParquetTable:
         """The archive objects that the latest replay or audit could not use."""
         return self.table("quarantined_objects", QUARANTINED_OBJECTS)
+
+    def quarantined_responses(self) -> ParquetTable:
+        """Every request of a weekly run or a backfill that brought nothing, with the reason."""
+        return self.table("quarantined_responses", QUARANTINED_RESPONSES)

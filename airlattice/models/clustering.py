@@ -1,5 +1,7 @@
 """Types of location by the shape of their daily air-quality cycle."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,11 @@ from airlattice.operators.series import daily_values, for_each_hour
 from airlattice.runtime import materialize
 from airlattice.schemas import LOCATION
 
+log = logging.getLogger(__name__)
+
+# The share of the profiles' variance that may be left within clusters without a warning.
+ACCEPTABLE_FIT = 0.3
+
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """For well-measured locations: the 24 means by hour of day, less their average."""
@@ -37,7 +44,8 @@ def cluster_profiles(
     """Group the daily profiles by k-means; clusters are numbered by their least location.
 
     K-means can settle in a poor grouping, so it starts again until no more than ``good_fit`` of
-    the profiles' variance is left within clusters, and the best start counts.
+    the profiles' variance is left within clusters, and the best start counts. If even that leaves
+    more than ``ACCEPTABLE_FIT``, a warning says how much.
     """
     profiles = materialize(daily_profiles(readings))
     examples = profiles.withColumn("features", array_to_vector("profile"))
@@ -46,6 +54,9 @@ def cluster_profiles(
     ).first()
     if shapes > 1:
         model = _best_model(examples, min(clusters, shapes), good_fit * spread, most_starts)
+        if model.summary.trainingCost > ACCEPTABLE_FIT * spread:
+            left = model.summary.trainingCost / spread
+            log.warning("the clusters leave %.2f of the variance, over %s", left, ACCEPTABLE_FIT)
         assigned = model.transform(examples)
     else:
         assigned = profiles.selectExpr("*", "0 AS prediction")

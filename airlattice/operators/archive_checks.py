@@ -1,10 +1,5 @@
-"""Checks of the raw archive: is it usable, has its format drifted, and did it all arrive?"""
+"""Checks of the raw archive: is it usable, did it all arrive, and what was revised?"""
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
@@ -15,16 +10,6 @@ from airlattice.operators.responses import ARCHIVE_PREFIX, archive_records, insp
 from airlattice.runtime import materialize
 from airlattice.schemas import LOCATION, MAIN_INDEX, READING_KEY
 
-# The Python types that the json module produces, and their names in JSON.
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
-
 
 def audit_objects(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """Add to each object a ``verdict`` on whether a replay can use it, and what it holds."""
@@ -85,71 +70,3 @@ def revisions(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
         )
     )
     return versions.where("first_aqi <> latest_aqi")
-
-
-def field_profile(objects: DataFrame) -> DataFrame:
-    """Which paths and JSON types occur in the bodies, at any depth, how often and since when.
-
-    A declared schema would hide the very fields this looks for, so tasks walk the bodies in
-    Python and combine their counts before anything leaves them.
-    """
-    tallies = objects.selectExpr("body", "unix_micros(updated_at) AS updated").mapInArrow(
-        _tally_fields,
-        "field_path string, json_type string, occurrences bigint, objects bigint, updated bigint",
-    )
-    return tallies.groupBy("field_path", "json_type").agg(
-        *exprs(
-            "sum(occurrences) AS occurrences",
-            "sum(objects) AS object_count",
-            "timestamp_micros(min(updated)) AS first_seen",
-        )
-    )
-
-
-def count_fields(body: str | None) -> Counter[tuple[str, str]]:
-    """Count a JSON text's values by path and type. Anything but valid JSON has none."""
-    counts = Counter()
-    try:
-        pending = [("$", [json.loads(body or "", parse_int=float, parse_constant=_not_json)])]
-    except (ValueError, RecursionError):
-        return counts
-    while pending:
-        path, values = pending.pop()
-        for kind, count in Counter(map(type, values)).items():
-            counts[path, _JSON_TYPES[kind]] += count
-        elements, members = [], {}
-        for value in values:
-            if type(value) is list:
-                elements += value
-            elif type(value) is dict:
-                for name, member in value.items():
-                    members.setdefault(name, []).append(member)
-        pending += [(f"{path}.{name}", found) for name, found in members.items()]
-        if elements:
-            pending.append((f"{path}[]", elements))
-    return counts
-
-
-def _not_json(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _tally_fields(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks:
-        occurrences, objects, earliest = Counter(), Counter(), {}
-        for body, updated in zip(chunk["body"], chunk["updated"].to_pylist()):
-            for field, count in count_fields(body.as_py()).items():
-                occurrences[field] += count
-                objects[field] += 1
-                earliest[field] = min(updated, earliest.get(field, updated))
-        if occurrences:
-            yield pa.record_batch(
-                {
-                    # JSON can spell lone surrogates, which UTF-8 cannot hold.
-                    "field_path": [path.encode(errors="replace").decode() for path, _ in objects],
-                    "json_type": [kind for _, kind in objects],
-                    "occurrences": list(occurrences.values()),
-                    "objects": list(objects.values()),
-                    "updated": list(earliest.values()),
-                }
-            )

@@ -75,5 +75,5 @@ def salted_join(
     )
     # A stated number of tasks keeps adaptive execution from merging the salts again.
     tasks = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = salted.repartition(tasks, *keys, "_salt")
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salted, copied = (side.repartition(tasks, *keys, "_salt") for side in (salted, copied))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

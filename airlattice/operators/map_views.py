@@ -12,7 +12,7 @@ from airlattice.functions.display import (
     round_half_even,
 )
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
-from airlattice.operators.ranking import top_percent_locations
+from airlattice.operators.ranking import rank_locations, top_percent_locations
 from airlattice.schemas import ALL_TIME, LOCATION
 
 PUBLISHED_MEASURES = (
@@ -24,6 +24,8 @@ PUBLISHED_MEASURES = (
     "point_count",
     "sort_key",
 )
+# The aggregate for the map's menu: one label per month in time order, then all time.
+TIMEFRAME_MENU = "sort_array(collect_set(timeframe))"
 # An RFC 5870 link, which opens in whichever map application the reader uses.
 GEO_LINK = "geo:{latitude},{longitude}"
 
@@ -35,8 +37,8 @@ def round_published_stats(stats: DataFrame) -> DataFrame:
 
 
 def list_timeframes(stats: DataFrame) -> list[str]:
-    """The map's menu: one label per month in time order, then all time."""
-    return sorted(row.timeframe for row in stats.select("timeframe").distinct().collect())
+    """The ``TIMEFRAME_MENU`` of some statistics."""
+    return stats.selectExpr(TIMEFRAME_MENU).first()[0]
 
 
 def nest_stats_by_location(stats: DataFrame) -> DataFrame:
@@ -72,14 +74,27 @@ def map_markers(
     return color_locations(top.select("timeframe", "location_rank", *columns))
 
 
+def marker_layers(
+    nested: DataFrame, timeframe: str | None = None, link_template: str = GEO_LINK
+) -> DataFrame:
+    """Every marker of one timeframe or of each, with its rank, colour and popup."""
+    stats = unnest_stats(nested) if timeframe is None else select_timeframe(nested, timeframe)
+    return color_locations(rank_locations(stats)).selectExpr(
+        "timeframe", *LOCATION, "location_rank", "color", *_popup(link_template)
+    )
+
+
 def format_location_report(stats: DataFrame, link_template: str = GEO_LINK) -> DataFrame:
     """The texts of the map's popup. The template may use ``{latitude}`` and ``{longitude}``."""
+    return stats.selectExpr(*LOCATION, *_popup(link_template))
+
+
+def _popup(link_template: str) -> tuple[str, ...]:
     link = quoted(link_template)
     for name in LOCATION:
         link = f"replace({link}, '{{{name}}}', format_number({name}, '0.{'#' * 24}'))"
     latitude, longitude = (fixed_text(name, 4) for name in LOCATION)
-    return stats.selectExpr(
-        *LOCATION,
+    return (
         f"concat('(', {latitude}, ', ', {longitude}, ')') AS location_text",
         f"{integer_text('p50_aqi')} AS p50_text",
         f"{integer_text('p10_aqi')} AS p10_text",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from airlattice.functions import once, quoted
+from airlattice.functions.json_text import strict_object
 from airlattice.functions.text import DECIMAL, instant, whole_number
 from airlattice.operators.records import HAS_LOCATION, clean_records
 from airlattice.schemas import LOCATION, MAIN_INDEX
@@ -10,25 +11,20 @@ from airlattice.schemas import LOCATION, MAIN_INDEX
 ARCHIVE_PREFIX = "raw_responses/"
 
 # The value is read as text so that junk spoils only itself, not the whole response.
-RESPONSE_BODY = (
-    "struct<hoursInfo array<struct<dateTime string, "
-    "indexes array<struct<code string, aqi string, category string>>>>>"
+RESPONSE_FIELDS = (
+    "hoursInfo array<struct<dateTime string, "
+    "indexes array<struct<code string, aqi string, category string>>>>"
 )
 
-# Spark stops reading after the first JSON value and would accept junk behind it. Inside this
-# envelope, such junk is a syntax error, adds a second document, or hides the closing field.
-_ENVELOPE = f"""from_json(
-    concat('{{"_documents":[', body, '],"_is_whole":true}}'),
-    '_documents array<{RESPONSE_BODY}>, _is_whole boolean, _corrupt string',
-    map('columnNameOfCorruptRecord', '_corrupt',
-        'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')
-)"""
-_IS_WELL_FORMED = """
-    _corrupt IS NULL AND _is_whole AND size(_documents) = 1 AND get(_documents, 0) IS NOT NULL
-    AND exists(
-        get(_documents, 0).hoursInfo,
-        entry -> entry IS NULL OR exists(entry.indexes, index -> index IS NULL)
-    ) IS NOT TRUE"""
+# Spark would pass a value with a fraction or an exponent through a double. Quoted, it stays exact.
+_INEXACT_VALUE = quoted(
+    r'("(?:a|\\u0061)(?:q|\\u0071)(?:i|\\u0069)"\s*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+)
+_EXACT_BODY = f"""regexp_replace(body, {_INEXACT_VALUE}, '$1"$2"')"""
+_IS_WELL_FORMED = """_document IS NOT NULL AND exists(
+    _document.hoursInfo, entry -> entry IS NULL OR exists(entry.indexes, index -> index IS NULL)
+) IS NOT TRUE"""
 _OBJECT_NAME = quoted(rf"(?:\A|/)({DECIMAL})_({DECIMAL})\.json\z")
 _IS_REJECTED = "verdict IN ('bad_name', 'bad_body')"
 
@@ -47,12 +43,21 @@ def parse_path_coordinates(objects: DataFrame) -> DataFrame:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Add ``hours``, the entries of each ``body``. It is null for a malformed body, however small
     the flaw, and empty for a well-formed one without entries."""
-    return responses.selectExpr("*", f"inline(array({_ENVELOPE}))").selectExpr(
-        *responses.columns,
-        f"if({_IS_WELL_FORMED}, coalesce(get(_documents, 0).hoursInfo, array()), NULL) AS hours",
+    hours = f"if({_IS_WELL_FORMED}, coalesce(_document.hoursInfo, array()), NULL)"
+    return (
+        responses.selectExpr("*", f"{once(_EXACT_BODY)} AS _exact")
+        .selectExpr("*", f"{once(strict_object('_exact', RESPONSE_FIELDS))} AS _document")
+        .selectExpr(*responses.columns, f"{hours} AS hours")
     )
 
 
+def keep_preferred_indexes(parsed: DataFrame, code: str = MAIN_INDEX) -> DataFrame:
+    """Shrink each entry of ``hours`` to the one index that ``flatten_responses`` would take."""
+    index = f"slice(entry.indexes, {_preferred(code, 'entry.indexes')} + 1, 1)"
+    entries = f"transform(hours, entry -> struct(entry.dateTime AS dateTime, {index} AS indexes))"
+    return parsed.selectExpr("* EXCEPT (hours)", f"{entries} AS hours")
+
+
 def explode_hours(parsed: DataFrame) -> DataFrame:
     """One row per entry of ``hours``: its ``hour_pos``, ``datetime`` text and ``indexes``."""
     kept = parsed.drop("hours", "body").columns
@@ -143,5 +148,5 @@ def all_indexes(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     )
 
 
-def _preferred(code: str) -> str:
-    return f"int(greatest(array_position(indexes.code, {quoted(code)}), 1) - 1)"
+def _preferred(code: str, indexes: str = "indexes") -> str:
+    return f"int(greatest(array_position({indexes}.code, {quoted(code)}), 1) - 1)"

@@ -1,20 +1,22 @@
 """The periods that runs request, derived from a table of runs or from one run's arguments."""
 
 import re
+from calendar import monthrange
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from airlattice.functions import quoted
 from airlattice.functions.clock import (
     PERIOD_DAYS,
+    as_utc,
     day_end,
     from_micros,
     period_end,
     period_start,
-    time_literal,
     utc_month,
 )
 
@@ -69,21 +71,21 @@ def collect_periods(periods: DataFrame) -> list[Period]:
     return sorted(Period(from_micros(start), from_micros(end)) for start, end in rows)
 
 
-def weekly_period(
-    spark: SparkSession, as_of: datetime, month_offset: int = 0, days: int = PERIOD_DAYS
-) -> Period:
-    """The period of one weekly run."""
-    run = spark.range(1, numPartitions=1).selectExpr(
-        f"{time_literal(as_of)} AS as_of",
-        f"{month_offset:d} AS month_offset",
-        f"{days:d} AS day_count",
-    )
-    return collect_periods(trailing_periods(run))[0]
+def weekly_period(as_of: datetime, month_offset: int = 0, days: int = PERIOD_DAYS) -> Period:
+    """The period of one weekly run, as ``trailing_periods`` gives it for a table of runs."""
+    now = as_utc(as_of)
+    year, month = divmod(now.year * 12 + now.month - 1 - month_offset, 12)
+    end = datetime(year, month + 1, monthrange(year, month + 1)[1], 23, 59, 59, tzinfo=UTC)
+    return Period(end - timedelta(days=days - 1), end)
 
 
-def month_periods(spark: SparkSession, month: str) -> list[Period]:
+def month_periods(month: str) -> list[Period]:
     """The backfill periods of one month, written as ``YYYY-MM``."""
-    if not re.fullmatch(_MONTH_TEXT, month):
+    if not (written := re.fullmatch(_MONTH_TEXT, month)):
         raise ValueError(f"the month must be written as YYYY-MM, not {month!r}")
-    run = spark.range(1, numPartitions=1).selectExpr(f"'{month}' AS month_text")
-    return collect_periods(split_month_periods(run))
+    day = partial(datetime, int(written[1]), int(written[2]), tzinfo=UTC)
+    last = monthrange(int(written[1]), int(written[2]))[1]
+    return [
+        Period(day(first), day(min(first + PERIOD_DAYS - 1, last), 23, 59, 59))
+        for first in range(1, last + 1, PERIOD_DAYS)
+    ]

@@ -22,7 +22,7 @@ def gap_requests(locations: DataFrame, readings: DataFrame, month: str) -> DataF
     Starting each request at the earliest hour not yet covered is optimal. A point's month becomes
     one digit per hour, 0 where it is missing, and a regular expression makes that greedy walk.
     """
-    periods = month_periods(readings.sparkSession, month)
+    periods = month_periods(month)
     first, last = (int(t.timestamp()) // 3600 for t in (periods[0].start, periods[-1].end))
     in_month = f"datetime >= {hour_start(str(first))} AND datetime < {hour_start(str(last + 1))}"
     masks = ", ".join(

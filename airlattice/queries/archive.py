@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.jobs import replay
 from airlattice.operators import archive_checks, responses
+from airlattice.operators.field_profile import field_profile
 from airlattice.operators.responses import ARCHIVE_PREFIX
 from airlattice.queries.rehearsal import PUBLISHED_AT, empty_workspace, stocked_workspace
 from airlattice.schemas import READING_KEY, READING_VALUES
@@ -39,7 +40,7 @@ def archive_all_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect drift in the response format: the fields and types that occur, and since when."""
-    return archive_checks.field_profile(load(spark, data_dir, "raw_archive"))
+    return field_profile(load(spark, data_dir, "raw_archive"))
 
 
 def reconcile_archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,16 +15,15 @@ from airlattice.queries.rehearsal import (
     WEEKLY_AS_OF,
     empty_workspace,
     ingest_setup,
+    successes_by_time,
 )
 from airlattice.schemas import LOCATION, REQUEST_KEY
 from airlattice.sources.dataset import load
 from airlattice.sources.history import (
     BACKFILL_RETRIES,
-    OK_STATUS,
     WEEKLY_RETRIES,
     RecordedService,
     RetryPolicy,
-    to_responses,
 )
 
 
@@ -49,6 +48,19 @@ def ingest_run_counts(spark: SparkSession, data_dir: str, month: str = BACKFILL_
     )
 
 
+def quarantine_bad_responses(
+    spark: SparkSession, data_dir: str, as_of: datetime = WEEKLY_AS_OF, month: str = BACKFILL_MONTH
+) -> DataFrame:
+    """Run a weekly ingest and a backfill, and list each request that brought nothing, and why."""
+    weekly, backfill = ingest_setup(spark, data_dir), ingest_setup(spark, data_dir)
+    ingest.weekly_ingest(*weekly, as_of)
+    ingest.backfill_month(*backfill, month, PUBLISHED_AT)
+    lost = (workspace.quarantined_responses().read() for workspace, *_ in (weekly, backfill))
+    return DataFrame.union(*lost).select(
+        "job_name", "period_start", *LOCATION, "reason", "reply_id", "http_status"
+    )
+
+
 def backfill_resume_after_stop(
     spark: SparkSession, data_dir: str, month: str = BACKFILL_MONTH, periods_archived: int = 2
 ) -> DataFrame:
@@ -119,11 +131,9 @@ def archive_raw_responses(
     second_write_from: datetime = datetime(2024, 4, 2, 12, tzinfo=UTC),
 ) -> DataFrame:
     """Archive the successful replies in two writes, and return a digest of what is then current."""
-    replies = load(spark, data_dir, "service_replies").where(f"http_status = {OK_STATUS}")
-    responses = to_responses(replies.selectExpr("*", "1 AS attempts"))
     archive = empty_workspace(spark).archive()
-    archive.save(responses.where(f"replied_at < {time_literal(second_write_from)}"))
-    archive.save(responses.where(f"replied_at >= {time_literal(second_write_from)}"))
+    for responses in successes_by_time(spark, data_dir, [second_write_from]):
+        archive.save(responses)
     return archive.read().selectExpr(
         "period_start", *LOCATION, "folder", "reply_id", "sha2(body, 256) AS body_sha256"
     )

@@ -34,6 +34,17 @@ def _successes(requests: str, limit: int) -> str:
         WHERE http_status = 200)"""
 
 
+def _lost(job_name: str, requests: str, limit: int) -> str:
+    responses = f"""(FROM {requests} LEFT JOIN {_last_attempts(limit)}
+        USING (latitude, longitude, period_start, period_end))"""
+    return f"""(
+        SELECT '{job_name}' AS job_name, period_start, latitude, longitude,
+            CASE WHEN reply_id IS NULL THEN 'unanswered'
+                 WHEN http_status IS DISTINCT FROM 200 THEN 'failed'
+                 WHEN hours IS NULL THEN 'bad_body' END AS reason, reply_id, http_status
+        FROM {parsed(responses)} WHERE reason IS NOT NULL)"""
+
+
 def _weekly_requests(dates: str) -> str:
     return f"""(
         SELECT DISTINCT as_of, latitude, longitude,
@@ -62,6 +73,9 @@ SELECT (SELECT count(*) FROM {BACKFILL_POINTS}, {_FEBRUARY}) - count(*) AS skipp
     (SELECT count(*) FROM {inserts("clean")}) AS inserted_rows
 FROM asked"""
 
+QUARANTINE_BAD_RESPONSES = f"""
+{_lost("weekly", _LAST_WEEK, 5)} UNION ALL {_lost("backfill", backfill_requests(_FEBRUARY), 10)}"""
+
 BACKFILL_RESUME_AFTER_STOP = f"""
 WITH periods AS {_FEBRUARY},
 planned AS {backfill_requests("periods")},

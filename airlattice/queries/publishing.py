@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions import quoted
+from airlattice.functions.clock import timeframe_label, utc_month
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
 from airlattice.jobs import publish
+from airlattice.jobs.workspace import Workspace
 from airlattice.operators import map_views, stats
 from airlattice.plans.requests import distinct_points
 from airlattice.queries.rehearsal import PUBLISHED_AT, empty_workspace
 from airlattice.schemas import ALL_TIME, LOCATION
 from airlattice.sources.dataset import load
-from airlattice.sources.snapshot import Snapshot, publish_lines, read_lines, read_snapshot
+from airlattice.sources.snapshot import read_snapshot
 
 
 def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,24 +37,37 @@ def refresh_snapshot(
     spark: SparkSession, data_dir: str, generated_at: datetime = PUBLISHED_AT
 ) -> DataFrame:
     """Publish the map's JSON document and return it as read back."""
-    return _published(spark, data_dir, generated_at).flatten()
+    workspace = empty_workspace(spark)
+    publish.refresh_snapshot(workspace, generated_at, load(spark, data_dir, "readings"))
+    return read_snapshot(spark, workspace.snapshot_path).flatten()
 
 
 def map_top_locations(
     spark: SparkSession, data_dir: str, percent: int = DEFAULT_TOP_PERCENT
 ) -> DataFrame:
     """Show the best quarter of locations in each timeframe of a published map, with colours."""
-    return map_views.map_markers(_published(spark, data_dir, PUBLISHED_AT).locations, percent)
+    locations = publish.published_locations(_published_lines(spark, data_dir))
+    return map_views.map_markers(locations, percent)
+
+
+def publish_marker_layers(
+    spark: SparkSession,
+    data_dir: str,
+    timeframe: str | None = None,
+    link_template: str = map_views.GEO_LINK,
+) -> DataFrame:
+    """Write a ready-to-draw layer per published timeframe, and return its ranks and popups."""
+    workspace = _published_lines(spark, data_dir)
+    markers = publish.publish_marker_layers(workspace, timeframe, link_template)
+    return markers.drop("color", "map_link")
 
 
 def publish_location_lines(
     spark: SparkSession, data_dir: str, timeframe: str = "2024-03 (March)"
 ) -> DataFrame:
     """Publish one JSON line per location, and look one timeframe up in each line."""
-    folder = empty_workspace(spark).lines_folder
-    publish_lines(stats.combined_stats(load(spark, data_dir, "readings")), folder)
     selected = f"stats[{quoted(timeframe)}]"
-    return read_lines(spark, folder).selectExpr(
+    return publish.published_locations(_published_lines(spark, data_dir)).selectExpr(
         *LOCATION,
         "size(stats) AS timeframe_count",
         "array_join(sort_array(map_keys(stats)), '|') AS timeframes",
@@ -64,16 +79,21 @@ def publish_location_lines(
 
 
 def location_popup_report(
-    spark: SparkSession, data_dir: str, link_template: str = map_views.GEO_LINK
+    spark: SparkSession,
+    data_dir: str,
+    link_template: str = map_views.GEO_LINK,
+    timeframe: str = ALL_TIME,
 ) -> DataFrame:
-    """Format the popup's all-time figures for every listed point, measured or not."""
+    """Format the popup's figures of one timeframe for every listed point, measured or not."""
     points = distinct_points(load(spark, data_dir, "locations"))
-    measured = stats.all_time_stats(load(spark, data_dir, "readings"))
-    listed = points.join(measured, list(LOCATION), "left")
+    readings = load(spark, data_dir, "readings")
+    if timeframe != ALL_TIME:
+        readings = readings.where(f"{timeframe_label(utc_month('datetime'))} = {quoted(timeframe)}")
+    listed = points.join(stats.all_time_stats(readings), list(LOCATION), "left")
     return map_views.format_location_report(listed, link_template)
 
 
-def _published(spark: SparkSession, data_dir: str, generated_at: datetime) -> Snapshot:
-    workspace = empty_workspace(spark)
-    publish.refresh_snapshot(workspace, generated_at, load(spark, data_dir, "readings"))
-    return read_snapshot(spark, workspace.snapshot_path)
+def _published_lines(spark: SparkSession, data_dir: str) -> Workspace:
+    workspace = empty_workspace(spark, as_lines=True)
+    publish.refresh_snapshot(workspace, PUBLISHED_AT, load(spark, data_dir, "readings"))
+    return workspace

@@ -59,8 +59,7 @@ SELECT latitude, longitude, count(*)::INT AS timeframe_count,
     max(sort_key) FILTER (timeframe = '2024-03 (March)') AS selected_sort_key
 FROM {STATS} GROUP BY latitude, longitude"""
 
-LOCATION_POPUP_REPORT = rf"""
-SELECT latitude, longitude,
+_POPUP = """
     printf('(%.4f, %.4f)', round_even(latitude * 1e4, 0)::BIGINT / 1e4,
         round_even(longitude * 1e4, 0)::BIGINT / 1e4) AS location_text,
     coalesce(p50_aqi::VARCHAR, 'N/A') AS p50_text, coalesce(p10_aqi::VARCHAR, 'N/A') AS p10_text,
@@ -68,7 +67,13 @@ SELECT latitude, longitude,
     coalesce(printf('%.2f', round_even(avg_aqi * 1e2, 0) / 1e2), 'N/A') AS avg_text,
     coalesce(printf('%.2f%%', round_even(share_ge80 * 1e4, 0) / 1e2), 'N/A') AS share_text,
     coalesce(point_count::VARCHAR, 'N/A') AS count_text,
-    coalesce(sort_key::VARCHAR, 'N/A') AS sort_key_text,
+    coalesce(sort_key::VARCHAR, 'N/A') AS sort_key_text"""
+
+PUBLISH_MARKER_LAYERS = f"""
+SELECT timeframe, latitude, longitude, location_rank, {_POPUP} FROM {RANKED}"""
+
+LOCATION_POPUP_REPORT = rf"""
+SELECT latitude, longitude, {_POPUP},
     regexp_replace('geo:' || latitude || ',' || longitude, '\.0\b', '', 'g') AS map_link
 FROM (SELECT DISTINCT latitude, longitude FROM {LISTED})
 LEFT JOIN {ALL_TIME_RANKED} USING (latitude, longitude)"""

@@ -1,13 +1,16 @@
 """Scratch workspaces in which queries rehearse jobs on a dataset without changing it."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from itertools import pairwise
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from airlattice.functions.clock import time_literal
 from airlattice.jobs.workspace import Workspace
 from airlattice.runtime import scratch_folder
 from airlattice.sources.dataset import load
-from airlattice.sources.history import RecordedService
+from airlattice.sources.history import OK_STATUS, RecordedService, to_responses
 from airlattice.sources.point_lists import write_point_list
 
 # Defaults for the queries' arguments, fixed so that results do not depend on the clock.
@@ -16,9 +19,9 @@ WEEKLY_AS_OF = datetime(2024, 3, 31, tzinfo=UTC)
 PUBLISHED_AT = datetime(2024, 4, 8, tzinfo=UTC)
 
 
-def empty_workspace(spark: SparkSession) -> Workspace:
+def empty_workspace(spark: SparkSession, as_lines: bool = False) -> Workspace:
     """A new workspace in the cluster's shared scratch folder."""
-    return Workspace(spark, scratch_folder(spark, "workspace"))
+    return Workspace(spark, scratch_folder(spark, "workspace"), as_lines)
 
 
 def stocked_workspace(spark: SparkSession, data_dir: str) -> Workspace:
@@ -34,3 +37,13 @@ def ingest_setup(spark: SparkSession, data_dir: str) -> tuple[Workspace, str, Re
     point_list = workspace.path("point_list")
     write_point_list(load(spark, data_dir, "locations"), point_list)
     return workspace, point_list, RecordedService(load(spark, data_dir, "service_replies"))
+
+
+def successes_by_time(
+    spark: SparkSession, data_dir: str, cuts: Sequence[datetime]
+) -> list[DataFrame]:
+    """The recorded successes as responses: those before the first cut, then from each cut on."""
+    replies = load(spark, data_dir, "service_replies").where(f"http_status = {OK_STATUS}")
+    responses = to_responses(replies.selectExpr("*", "1 AS attempts"))
+    since = ["true", *(f"replied_at >= {time_literal(cut)}" for cut in cuts), "false"]
+    return [responses.where(f"{start} AND NOT {end}") for start, end in pairwise(since)]

@@ -1,14 +1,20 @@
 """The streaming jobs, each run over a dataset's table until it has caught up."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.queries.rehearsal import stocked_workspace
-from airlattice.runtime import scratch_folder, setting
+from airlattice.queries.rehearsal import stocked_workspace, successes_by_time
+from airlattice.runtime import scratch_folder
 from airlattice.sources.dataset import load, load_stream
 from airlattice.streaming.alerts import PoorAirAlerts
-from airlattice.streaming.readings import ArchiveIngest, FirstArrivals, LatestReadings
+from airlattice.streaming.readings import (
+    ArchiveIngest,
+    FirstArrivals,
+    JobArchiveIngest,
+    LatestReadings,
+)
 from airlattice.streaming.summaries import MonthlyStats, PeriodProgress, ServiceHealth
 
 
@@ -22,6 +28,25 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.readings().read(since=before.manifest.version)
 
 
+def stream_follow_job_archive(
+    spark: SparkSession,
+    data_dir: str,
+    later_writes_from: Sequence[datetime] = (
+        datetime(2024, 4, 2, tzinfo=UTC),
+        datetime(2024, 4, 3, tzinfo=UTC),
+    ),
+) -> DataFrame:
+    """Follow the jobs' own archive across writes and restarts, and return the rows inserted."""
+    workspace = stocked_workspace(spark, data_dir)
+    before, archive = workspace.readings().manifest.version, workspace.archive()
+    for responses in successes_by_time(spark, data_dir, later_writes_from):
+        archive.save(responses)
+        job = JobArchiveIngest(workspace, workspace.path("archive_stream"))
+        job.drain(archive.saves())
+    job.finish()
+    return workspace.readings().read(since=before)
+
+
 def stream_staged_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a duplicate-free table of streamed records, in which the first arrival wins."""
     job = FirstArrivals(spark, scratch_folder(spark, "first-arrivals"))
@@ -54,20 +79,12 @@ def stream_latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a current-conditions table with each location's newest measurement."""
     locations = load(spark, data_dir, "locations")
     job = LatestReadings(spark, scratch_folder(spark, "latest-readings"), locations)
-    with _one_state_store_per_core(spark):
-        job.drain(load_stream(spark, data_dir, "staged_records"))
+    job.drain(load_stream(spark, data_dir, "staged_records"))
     return job.table.read()
 
 
 def stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the history service's rate, failures and latency in sliding ten-minute windows."""
     job = ServiceHealth(spark, scratch_folder(spark, "service-health"))
-    with _one_state_store_per_core(spark):
-        job.drain(load_stream(spark, data_dir, "service_replies"))
+    job.drain(load_stream(spark, data_dir, "service_replies"))
     return job.table.read()
-
-
-def _one_state_store_per_core(spark: SparkSession) -> AbstractContextManager:
-    """Spark never merges the partitions of a stateful stream, and each commits its own files."""
-    cores = spark.sparkContext.defaultParallelism
-    return setting(spark, "spark.sql.shuffle.partitions", str(cores))

@@ -18,6 +18,15 @@ _GREATEST_PER_KEY = f"""(
 STREAM_ARCHIVE_INGEST = f"""
 SELECT {READING_COLUMNS} FROM {inserts(records(USABLE_OBJECTS), first_by="updated_at")}"""
 
+_EVER_ARCHIVED = """(
+    FROM service_replies WHERE http_status = 200
+    QUALIFY row_number() OVER (
+        PARTITION BY sign(replied_at::DATE - DATE '2024-04-02'), period_start, latitude, longitude
+        ORDER BY replied_at DESC, reply_id DESC) = 1)"""
+
+STREAM_FOLLOW_JOB_ARCHIVE = f"""
+SELECT {READING_COLUMNS} FROM {inserts(records(_EVER_ARCHIVED), first_by="replied_at")}"""
+
 STREAM_STAGED_MERGE = f"""
 SELECT {READING_COLUMNS}, received_at FROM {CLEAN_STAGED}
 QUALIFY row_number() OVER (

@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+
+from airlattice.functions import exprs
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Size the partitions of cached results by their bytes, like all others.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A table has a folder per month and bucket. Listing a few hundred is not worth a Spark job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 # Settings that only take effect when a session starts.
@@ -42,7 +48,10 @@ def session_builder() -> SparkSession.Builder:
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Apply ``SESSION_DEFAULTS``, leaving alone every setting that the user has made."""
+    """Apply ``SESSION_DEFAULTS``, leaving alone every setting that the user has made.
+
+    Nothing else in the library changes a SQL setting, and no result depends on these.
+    """
     for name, value in SESSION_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -78,7 +87,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stash(frame: DataFrame) -> DataFrame:
+def stash(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``materialize``, but through a Parquet table, for state that a loop joins with itself.
 
     A checkpoint inherits its plan's size estimate, which each join multiplies. After some fifteen
@@ -86,10 +95,22 @@ def stash(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "step")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have the next write of ``frame`` compute named aggregates too, which saves a Spark job."""
+    observation = Observation()
+    return frame.observe(observation, *exprs(*aggregates)), observation
+
+
+def stash_observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
+    """``stash`` a frame, and return named aggregates of its rows with it."""
+    watched, observation = observed(frame, *aggregates)
+    return stash(watched), Row(**observation.get)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block. Lost blocks are recomputed."""
@@ -100,14 +121,3 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame.persist()
     finally:
         frame.unpersist()
-
-
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Change one session setting inside the block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

@@ -10,7 +10,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions import exprs, quoted
-from airlattice.functions.clock import iso_text
+from airlattice.functions.clock import iso_text, utc_month
 from airlattice.operators.responses import ARCHIVE_PREFIX, under_prefix
 from airlattice.schemas import LOCATION, RAW_ARCHIVE, REQUEST_KEY
 from airlattice.sources.history import RESPONSES, HistoryService, RetryPolicy
@@ -18,8 +18,17 @@ from airlattice.sources.storage import Storage
 from airlattice.sources.table import Layout, ParquetTable
 
 QUARANTINED_OBJECTS = Layout(f"{RAW_ARCHIVE}, verdict string")
+# ``text`` is the malformed body or the error, unchanged.
+QUARANTINED_RESPONSES = Layout(
+    "job_name string, as_of timestamp, latitude double, longitude double, period_start timestamp, "
+    "period_end timestamp, reason string, reply_id bigint, http_status int, text string, "
+    "nth_save bigint",
+    "month",
+    utc_month("as_of"),
+)
 
 _PERIOD_NAME = iso_text("period_start", separator="-")
+_FOLDER = f"concat('{ARCHIVE_PREFIX}', {_PERIOD_NAME})"
 _FAILURES = "failures"
 _LAYOUT = Layout(
     f"{RESPONSES}, nth_save bigint", "period", f"if(outcome = 'ok', {_PERIOD_NAME}, '{_FAILURES}')"
@@ -53,47 +62,69 @@ class ResponseArchive:
     def compact(self) -> None:
         """Rewrite the archive without the responses that newer ones have replaced."""
         periods = self._periods(prefix="")
-        self._table.replace_partitions(self._newest(periods), periods)
+        self._table.replace_partitions(_newest(self._table.read(periods)), periods)
 
     def failures(self) -> DataFrame:
         """Every request that ever ended without success."""
         return self._table.read({_FAILURES})
 
-    def backlog(self) -> DataFrame:
-        """The requests that have never succeeded, each with how its last try ended."""
-        answered = self._table.read(self._periods(prefix="")).select(*REQUEST_KEY).distinct()
-        last = exprs("max(struct(nth_save, outcome, http_status, error)) AS last")
+    def backlog(self, quarantined: DataFrame | None = None) -> DataFrame:
+        """The requests that have never succeeded, each with how its last try ended.
+
+        A success that is among the ``QUARANTINED_RESPONSES`` as malformed does not count as one.
+        """
+        one_try = [*REQUEST_KEY, "nth_save"]
+        answered = self._table.read(self._periods(prefix="")).select(*one_try)
+        failed = self.failures().select(*one_try, "outcome", "http_status", "error")
+        if quarantined is not None:
+            malformed = quarantined.where("reason = 'bad_body'")
+            answered = answered.join(malformed, one_try, "left_anti")
+            failed = failed.union(malformed.select(*one_try, "reason", "http_status", "text"))
         return (
-            self.failures()
-            .groupBy(*REQUEST_KEY)
-            .agg(*last)
-            .join(answered, list(REQUEST_KEY), "left_anti")
+            failed.groupBy(*REQUEST_KEY)
+            .agg(*exprs("max(struct(nth_save, outcome, http_status, error)) AS last"))
+            .join(answered.select(*REQUEST_KEY).distinct(), list(REQUEST_KEY), "left_anti")
             .select(*REQUEST_KEY, "last.outcome", "last.http_status", "last.error")
         )
 
     def read(self, prefix: str = "") -> DataFrame:
         """The current responses of the periods whose objects can have a name with ``prefix``."""
-        newest = self._newest(self._periods(prefix))
-        return newest.selectExpr("*", f"concat('{ARCHIVE_PREFIX}', {_PERIOD_NAME}) AS folder")
+        newest = _newest(self._table.read(self._periods(prefix)))
+        return newest.selectExpr("*", f"{_FOLDER} AS folder")
 
     def objects(self, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
         """The current responses as objects named ``<folder>/<latitude>_<longitude>.json``."""
-        named = self.read(prefix).selectExpr(
-            "concat(folder, '/', latitude, '_', longitude, '.json') AS object_name",
-            "body",
-            "replied_at AS updated_at",
-        )
-        return under_prefix(named, prefix)
+        return under_prefix(_as_objects(self.read(prefix)), prefix)
+
+    def saves(self) -> DataFrame:
+        """A stream that tells of each finished write. ``objects_of`` reads a batch of it."""
+        return self._table.commits()
+
+    def objects_of(self, saves: DataFrame) -> DataFrame:
+        """The objects that some saves stored, also those that have been replaced since."""
+        written = saves.selectExpr("min(version)", "collect_list(folder)").first()
+        # Rows that a compaction wrote again keep the number of their own, earlier save.
+        is_new = f"outcome = 'ok' AND nth_save >= {(written[0] or 0) - 1}"
+        return _as_objects(_newest(self._table.read_folders(written[1]).where(is_new), "nth_save"))
 
     def _periods(self, prefix: str) -> set[str]:
         folders = {p: f"{ARCHIVE_PREFIX}{p}/" for p in self._table.partitions() - {_FAILURES}}
         return {p for p, f in folders.items() if f.startswith(prefix) or prefix.startswith(f)}
 
-    def _newest(self, periods: set[str]) -> DataFrame:
-        responses, key = self._table.read(periods), ["period_start", *LOCATION]
-        rest = ", ".join(responses.drop(*key, "replied_at", "reply_id").columns)
-        newest = exprs(f"max(struct(replied_at, reply_id, {rest})) AS newest")
-        return responses.groupBy(*key).agg(*newest).select(*key, "newest.*")
+
+def _newest(responses: DataFrame, *within: str) -> DataFrame:
+    key = ["period_start", *LOCATION, *within]
+    rest = ", ".join(responses.drop(*key, "replied_at", "reply_id").columns)
+    newest = exprs(f"max(struct(replied_at, reply_id, {rest})) AS newest")
+    return responses.groupBy(*key).agg(*newest).select(*key, "newest.*")
+
+
+def _as_objects(responses: DataFrame) -> DataFrame:
+    return responses.selectExpr(
+        f"concat({_FOLDER}, '/', latitude, '_', longitude, '.json') AS object_name",
+        "body",
+        "replied_at AS updated_at",
+    )
 
 
 def scan_raw_archive(spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice import schemas
-from airlattice.runtime import tune
 
 TABLE_SCHEMAS = {
     "locations": schemas.LOCATIONS,
@@ -19,11 +18,11 @@ TABLE_SCHEMAS = {
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read one input table with its declared schema."""
-    return tune(spark).read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
 def load_stream(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
     """Read one input table as a stream; ``options`` such as ``maxBytesPerTrigger`` pace it."""
-    reader = tune(spark).readStream.schema(TABLE_SCHEMAS[table]).options(**options)
+    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{table}.parquet}}")

@@ -7,7 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.plans.periods import PAGE_HOURS
+from airlattice.runtime import stash_observed
 from airlattice.schemas import REQUEST_KEY
 
 # HTTP statuses: the only success, and those that are worth another attempt.
@@ -91,19 +93,31 @@ class RecordedService(HistoryService):
         return distinct.selectExpr("*", f"{PAGE_HOURS} AS page_size")
 
     def fetch(self, requests: DataFrame, retries: RetryPolicy) -> DataFrame:
-        """See ``HistoryService``."""
-        in_order = f"OVER (PARTITION BY {', '.join(REQUEST_KEY)} ORDER BY reply_id)"
+        """See ``HistoryService``. Only the replies to these requests are sorted and shuffled."""
+        asked, seen = stash_observed(
+            requests.select(*REQUEST_KEY),
+            "count(*) AS requests",
+            "coalesce(unix_micros(min(period_start)), 0) AS first",
+            "coalesce(unix_micros(max(period_start)), 0) AS last",
+        )
+        first, last = (f"timestamp_micros({end})" for end in (seen.first, seen.last))
+        replies = self.replies.where(f"period_start >= {first} AND period_start <= {last}").join(
+            broadcast_if_small(asked, seen.requests), list(REQUEST_KEY), "left_semi"
+        )
+        in_order = f"OVER (PARTITION BY {', '.join(REQUEST_KEY)} ORDER BY reply_id NULLS LAST)"
         is_final = f"(http_status IN {RETRY_STATUSES}) IS NOT TRUE"
+        # Each request follows its replies as an empty row, which counts only if it comes first.
         # Spark applies the limit on attempts before the shuffle too, which thins a hot request.
         last_attempts = (
-            self.replies.selectExpr("*", f"row_number() {in_order} AS attempts")
-            .where(f"attempts <= {retries.attempts}")
+            replies.unionByName(asked, allowMissingColumns=True)
+            .selectExpr("*", f"row_number() {in_order} AS nth")
+            .where(f"nth <= {retries.attempts} AND (reply_id IS NOT NULL OR nth = 1)")
             .selectExpr(
                 "*",
+                "nvl2(reply_id, nth, 0) AS attempts",
                 f"count_if({is_final}) {in_order} AS finals_so_far",
                 f"lead(reply_id) {in_order} IS NULL AS is_last_chance",
             )
             .where(f"if({is_final}, finals_so_far = 1, finals_so_far = 0 AND is_last_chance)")
         )
-        answered = requests.select(*REQUEST_KEY).join(last_attempts, list(REQUEST_KEY), "left")
-        return to_responses(answered.fillna({"attempts": 0}))
+        return to_responses(last_attempts)

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from airlattice.functions.clock import as_utc, utc_month
 from airlattice.operators.records import filter_period
 from airlattice.schemas import READING_KEY, READING_VALUES, READINGS
-from airlattice.sources.table import Layout, ParquetTable
+from airlattice.sources.table import Layout, ParquetTable, split_partition
 
 
 def readings_layout(*extra_columns: str) -> Layout:
-    """Readings partitioned by month, each location's hours together so that they combine early."""
+    """Readings by month and bucket, each location's hours together so that they combine early."""
     schema = ", ".join((READINGS, *extra_columns))
-    return Layout(schema, "month", utc_month("datetime"), sort_by=READING_KEY)
+    return Layout(schema, "month", utc_month("datetime"), READING_KEY, by_location=True)
 
 
 class ReadingsTable(ParquetTable):
@@ -25,8 +25,8 @@ class ReadingsTable(ParquetTable):
     def read_period(self, start: datetime, end: datetime) -> DataFrame:
         """The rows from ``start`` to ``end``, both included. Other months are not even listed."""
         first, last = (as_utc(moment).date().replace(day=1).isoformat() for moment in (start, end))
-        months = {month for month in self.partitions() if first <= month <= last}
-        return filter_period(self.read(months), start, end)
+        months = {split_partition(partition)[0] for partition in self.partitions()}
+        return filter_period(self.read({m for m in months if first <= m <= last}), start, end)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         required = [

@@ -1,28 +1,35 @@
 """The published map data: one JSON document, or one JSON line per location.
 
 The document puts its header and each location on a line of their own. It is ordinary JSON to the
-map, but executors can render and parse it in parallel, and no process ever holds all of it.
+map, but executors can render and parse it in parallel, and no process ever holds all of it. Joining
+its parts into one file is serial, though; the lines have no such step.
 """
 
 import json
+import logging
 import posixpath
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from airlattice.functions import once, quoted
 from airlattice.functions.clock import as_utc
+from airlattice.functions.json_text import strict_object
+from airlattice.functions.scoring import KEY_LIMIT
 from airlattice.operators.map_views import (
-    list_timeframes,
+    TIMEFRAME_MENU,
     nest_stats_by_location,
     round_published_stats,
 )
 from airlattice.operators.ordering import number_rows
-from airlattice.runtime import cached
+from airlattice.runtime import stash_observed
 from airlattice.schemas import LOCATION
 from airlattice.sources.storage import Storage
 
+log = logging.getLogger(__name__)
+
 # The format version that the map page expects.
 SNAPSHOT_VERSION = "1.1.0-ranked"
 
@@ -37,10 +44,8 @@ DOCUMENT = (
 )
 
 _ENTRY_JSON = "to_json(struct(latitude, longitude, stats), map('ignoreNullFields', 'false'))"
-_PARSED_ENTRY = f"from_json(substr(value, 2), '{LOCATION_ENTRY}', map('mode', 'FAILFAST'))"
 _HEADER_END = ',"locations":[\n'
 _FOOTER = "]}\n"
-_HEADER_LIMIT_BYTES = 1 << 16
 _CURRENT_EDITION = "CURRENT"
 
 
@@ -81,21 +86,14 @@ class Snapshot:
 def publish_snapshot(stats: DataFrame, path: str, generated_at: datetime) -> None:
     """Replace the document at ``path``. Until it is complete, readers see the previous one."""
     storage = Storage(stats.sparkSession, path)
-    rendered = nest_stats_by_location(round_published_stats(stats)).selectExpr(
-        *LOCATION, "map_keys(stats) AS timeframes", f"{_ENTRY_JSON} AS entry"
-    )
-    with (
-        cached(rendered),
-        storage.new_folder(posixpath.dirname(path) or ".", ".publish-", keep=False) as staging,
-    ):
-        timeframes = list_timeframes(rendered.selectExpr("explode(timeframes) AS timeframe"))
-        latitude, longitude = rendered.select(*LOCATION).orderBy(*LOCATION).first() or (None, None)
-        is_first = (F.col("latitude") == latitude) & (F.col("longitude") == longitude)
-        line = F.concat(F.when(is_first, " ").otherwise(","), "entry")
-        rendered.orderBy(*LOCATION).select(line).write.text(staging)
-
+    rounded, seen = _round(stats)
+    latitude, longitude = seen.least or (None, None)
+    is_first = (F.col("latitude") == latitude) & (F.col("longitude") == longitude)
+    line = F.concat(F.when(is_first, " ").otherwise(","), F.expr(_ENTRY_JSON))
+    with storage.new_folder(posixpath.dirname(path) or ".", ".publish-", keep=False) as staging:
+        nest_stats_by_location(rounded).orderBy(*LOCATION).select(line).write.text(staging)
         parts = sorted(storage.names(staging), key=_part_order)
-        storage.create(f"{staging}/header", _header(generated_at, timeframes))
+        storage.create(f"{staging}/header", _header(generated_at, list(seen.timeframes)))
         storage.create(f"{staging}/footer", _FOOTER)
         pieces = [f"{staging}/{name}" for name in ("header", *parts, "footer")]
         storage.join_files(pieces, f"{staging}/document")
@@ -105,17 +103,33 @@ def publish_snapshot(stats: DataFrame, path: str, generated_at: datetime) -> Non
 def read_snapshot(spark: SparkSession, path: str) -> Snapshot:
     """Read a document with its declared schema.
 
-    One that another tool wrote or reformatted cannot be split, and is parsed by a single task.
+    It is read in parallel if every line proves to be in the layout of ``publish_snapshot``. Any
+    other document is parsed whole, by a single task, and an invalid one is an error.
     """
-    start = Storage(spark, path).read_bytes(path, _HEADER_LIMIT_BYTES).decode(errors="replace")
-    header, found, _ = start.partition(_HEADER_END)
-    if not found or "\n" in header:
-        return _read_unsplit(spark, path)
-    lines = spark.read.text(path).where("left(value, 1) IN (' ', ',')")
-    entries = lines.selectExpr(
-        "struct(_metadata.file_block_start, monotonically_increasing_id()) AS file_order", "value"
-    ).selectExpr("file_order", f"inline(array({_PARSED_ENTRY}))")
-    return Snapshot(**json.loads(header + "}"), entries=entries)
+    Storage(spark, path).require(path)
+    lines = spark.read.text(path).selectExpr(
+        "array(_metadata.file_block_start, monotonically_increasing_id()) AS file_order", "value"
+    )
+    entry = once(strict_object("substr(value, 2)", LOCATION_ENTRY))
+    is_header = f"startswith(value, '{{') AND endswith(value, {quoted(_HEADER_END.strip())})"
+    kind = f"""CASE WHEN entry IS NOT NULL THEN left(value, 1) WHEN {is_header} THEN 'header'
+        WHEN value = '{_FOOTER.strip()}' THEN 'footer' ELSE 'other' END"""
+    parsed, seen = stash_observed(
+        lines.selectExpr("*", f"{entry} AS entry").selectExpr(
+            "file_order", f"{kind} AS kind", "if(kind = 'header', value, NULL) AS header", "entry.*"
+        ),
+        "count_if(kind <> ',') AS frame_lines",
+        "count(*) AS lines",
+        "min_by(header, file_order) AS header",
+        "max_by(kind, file_order) = 'footer' AS is_closed",
+        "min_by(kind, if(kind = 'header', NULL, file_order)) AS second",
+    )
+    layout = (2, "footer") if seen.lines == 2 else (3, " ")
+    if seen.header and seen.is_closed and (seen.frame_lines, seen.second) == layout:
+        fields = json.loads(seen.header + _FOOTER)
+        entries = parsed.where("kind IN (' ', ',')").select("file_order", *LOCATION, "stats")
+        return Snapshot(*map(fields.get, ("version", "generated_at_utc", "timeframes")), entries)
+    return _read_unsplit(spark, path)
 
 
 def publish_lines(stats: DataFrame, folder: str) -> None:
@@ -125,7 +139,7 @@ def publish_lines(stats: DataFrame, folder: str) -> None:
     last, so readers never see a mixture of two editions.
     """
     storage = Storage(stats.sparkSession, folder)
-    lines = nest_stats_by_location(round_published_stats(stats)).selectExpr(_ENTRY_JSON)
+    lines = nest_stats_by_location(_round(stats)[0]).selectExpr(_ENTRY_JSON)
     with storage.new_folder(folder, "edition-", keep=True) as edition:
         lines.write.text(edition)
         storage.create(f"{edition}/_name", posixpath.basename(edition))
@@ -138,6 +152,19 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(f"{folder}/{edition}", schema=LOCATION_ENTRY, mode="FAILFAST")
 
 
+def _round(stats: DataFrame) -> tuple[DataFrame, Row]:
+    """The figures as they are published, with their ``timeframes`` and ``least`` location."""
+    rounded, seen = stash_observed(
+        round_published_stats(stats),
+        f"{TIMEFRAME_MENU} AS timeframes",
+        "min(array(latitude, longitude)) AS least",
+        f"count_if(abs(sort_key) = {KEY_LIMIT}L) AS overflows",
+    )
+    if seen.overflows:
+        log.warning("%d sort keys overflow; look for absurd values in the readings", seen.overflows)
+    return rounded, seen
+
+
 def _header(generated_at: datetime, timeframes: list[str]) -> str:
     fields = {
         "version": SNAPSHOT_VERSION,

@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
@@ -50,11 +51,11 @@ class Storage:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def read_bytes(self, path: str, limit: int | None = None) -> bytes:
-        """The content of a small file, or the first ``limit`` bytes of any file."""
+    def read_bytes(self, path: str) -> bytes:
+        """The content of a small file."""
         self.require(path)
         with closing(self._fs.open(self._path(path))) as stream:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
 
     def create(self, path: str, text: str) -> None:
         """Write a small new file; an existing one is an error."""
@@ -62,10 +63,23 @@ class Storage:
             stream.write(bytearray(text, "utf-8"))
 
     def create_if_absent(self, path: str, text: str) -> bool:
-        """Make a small file appear whole, unless its name is taken."""
+        """Make a small file appear whole, unless its name is taken.
+
+        Of two racing calls only one succeeds on local disks and on HDFS. Object stores that
+        rename by copying give no such guarantee.
+        """
         draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
         self.create(draft, text)
-        return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
+        try:
+            if self._fs.getUri().getScheme() != "file":
+                return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
+            # A local rename would overwrite, but a link never does.
+            os.link(*(self._fs.pathToFile(self._path(each)).getPath() for each in (draft, path)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._fs.delete(self._path(draft), False)
 
     def move_over(self, source: str, target: str) -> None:
         """Put a finished file in the place of an older one, so that readers see either whole."""
@@ -106,7 +120,7 @@ class Storage:
         """Yield the path of a uniquely named folder for the block to fill.
 
         The folder is removed if the block fails, and otherwise too unless ``keep`` is set. Such
-        folders are the only thing that this class ever deletes.
+        folders and its own drafts are all that this class ever deletes.
         """
         folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         finished = False

@@ -3,15 +3,21 @@
 Overwriting Parquet in place loses data if a job stops midway, and cannot read what it overwrites.
 So each write goes to a new folder, and a small manifest then lists the folders in force::
 
-    <root>/data/00000002-<id>/month=2024-02-01/part-....parquet
+    <root>/data/00000002-<id>/month=2024-02-01/bucket=5/part-....parquet
     <root>/manifests/00000002.json
 
+Tables that grow with the locations are split by a hash of the location too, so that a change reads
+and rewrites only its own buckets. Their partitions have names like ``2024-02-01/5``, and
+``2024-02-01`` stands for all of that month's. ``BUCKETS_SETTING`` gives the number of buckets of
+new tables; a table keeps the number that it began with.
+
 Replaced folders stay on disk for running readers; ``unused_folders`` lists them for whoever
 manages retention.
 """
 
 import json
 import posixpath
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import asdict, dataclass, field
@@ -21,12 +27,13 @@ from pyspark.sql.types import StructType
 
 from airlattice.functions import exprs
 from airlattice.operators.joins import broadcast_if_small
-from airlattice.runtime import cached, setting
+from airlattice.runtime import cached
 from airlattice.sources.storage import Storage
 
 Progress = Mapping[str, int]
 
-_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+BUCKETS_SETTING = "spark.airlattice.locationBuckets"
+DEFAULT_BUCKETS = 8
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -35,12 +42,13 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's columns, the SQL expression that partitions it, and the order inside its files."""
+    """A table's columns, how it is partitioned, and the order inside its files."""
 
     schema: str
     partition_name: str = "part"
     partition_value: str = "'all'"
     sort_by: tuple[str, ...] = ()
+    by_location: bool = False
 
 
 @dataclass(frozen=True)
@@ -55,6 +63,7 @@ class Manifest:
     folders: list[str] = field(default_factory=list)
     rewritten: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    buckets: int = 0
 
 
 class ParquetTable:
@@ -70,11 +79,20 @@ class ParquetTable:
         self._schema = StructType.fromDDL(layout.schema)
         self._storage = Storage(spark, self.root)
         self.manifest = self._latest_manifest()
+        self.buckets = self.manifest.buckets
+        if layout.by_location and not self.manifest.version:
+            self.buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
     @property
     def is_empty(self) -> bool:
         return not self.manifest.folders
 
+    @property
+    def partition_of_row(self) -> str:
+        """The SQL expression for the name of a row's partition."""
+        values = (f"string({value})" for value in self._partition_columns().values())
+        return f"concat_ws('/', {', '.join(values)})"
+
     def partitions(self, since: int = 0) -> set[str]:
         """The partitions that hold rows, or only those written to after a version."""
         return {_partition(folder) for folder in self.manifest.folders if _version(folder) > since}
@@ -86,12 +104,31 @@ class ParquetTable:
     def read(self, partitions: Collection[str] | None = None, since: int = 0) -> DataFrame:
         """Read the table, or only some partitions, or only what was written after a version."""
         folders = self.manifest.folders if partitions is None else self._folders(partitions)
-        return self._read_folders([folder for folder in folders if _version(folder) > since])
+        return self.read_folders([folder for folder in folders if _version(folder) > since])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """Read folders that some version of the table lists."""
+        if not folders:
+            # The limit tells the optimizer that the frame is empty, so joins with it disappear.
+            return self.spark.createDataFrame([], self._schema).limit(0)
+        paths = [f"{self.root}/data/{folder}" for folder in folders]
+        return self.spark.read.schema(self.layout.schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> dict[str, int]:
         """The partitions that ``rows`` belong in, with the number of rows for each."""
-        sizes = rows.groupBy(*exprs(f"{self.layout.partition_value} AS value")).count()
-        return dict(sizes.selectExpr("string(value)", "count").collect())
+        columns = {f"_{name}": value for name, value in self._partition_columns().items()}
+        sizes = rows.groupBy(*exprs(*(f"{value} AS {name}" for name, value in columns.items())))
+        names = ", ".join(f"string({name})" for name in columns)
+        return dict(sizes.count().selectExpr(f"concat_ws('/', {names})", "count").collect())
+
+    def commits(self) -> DataFrame:
+        """A stream of the ``version`` and ``folder`` of everything that a finished write added."""
+        manifests = self.spark.readStream.schema("version bigint, folders array<string>")
+        return (
+            manifests.json(f"{self.root}/manifests/*.json")
+            .selectExpr("version", "explode(folders) AS folder")
+            .where("bigint(split_part(folder, '-', 1)) = version")
+        )
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Add rows."""
@@ -133,27 +170,44 @@ class ParquetTable:
 
         No row changes, and the bulk of a large partition stays where it is.
         """
-        for partition in self.partitions():
-            folders = self._folders({partition})
+        by_partition, scattered = defaultdict(list), []
+        for folder in self.manifest.folders:
+            by_partition[_partition(folder)].append(folder)
+        for folders in by_partition.values():
             if len(folders) > most_folders:
                 folders.sort(key=lambda folder: -self._storage.size(f"{self.root}/data/{folder}"))
-                smaller = folders[most_folders // 2 :]
-                self._commit(self._read_folders(smaller), smaller, progress=None)
+                scattered += folders[most_folders // 2 :]
+        if scattered:
+            self._commit(self.read_folders(scattered), scattered, progress=None)
 
     def unused_folders(self) -> list[str]:
         """Folders of past versions and of stopped writes, which the table no longer reads."""
         data = f"{self.root}/data"
         in_use = set(self.manifest.folders)
         return [
-            f"{data}/{write}/{partition}"
+            f"{data}/{folder}"
             for write in self._storage.names(data)
             if _version(write) <= self.manifest.version
-            for partition in self._storage.names(f"{data}/{write}")
-            if f"{write}/{partition}" not in in_use
+            for folder in self._folders_of(write)
+            if folder not in in_use
         ]
 
     def _folders(self, partitions: Collection[str]) -> list[str]:
-        return [folder for folder in self.manifest.folders if _partition(folder) in partitions]
+        return [each for each in self.manifest.folders if _is_among(_partition(each), partitions)]
+
+    def _partition_columns(self) -> dict[str, str]:
+        # This is the hash by which Spark shuffles, so a task of ``clustered`` rows has few buckets.
+        bucket = {"bucket": f"pmod(hash(latitude, longitude), {self.buckets})"}
+        return {self.layout.partition_name: self.layout.partition_value} | (
+            bucket if self.buckets else {}
+        )
+
+    def _folders_of(self, write: str) -> list[str]:
+        found = [write]
+        for _ in self._partition_columns():
+            inner = ((each, self._storage.names(f"{self.root}/data/{each}")) for each in found)
+            found = [f"{each}/{name}" for each, names in inner for name in names]
+        return found
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self._schema.names).to(self._schema)
@@ -179,31 +233,23 @@ class ParquetTable:
             folders=sorted({*old.folders, *carried, *added} - set(dropped_folders)),
             rewritten=old.rewritten | dict.fromkeys(map(_partition, dropped_folders), version),
             progress={**old.progress, **(progress or {})},
+            buckets=self.buckets,
         )
         path = f"{self.root}/manifests/{version:08d}.json"
         if not self._storage.create_if_absent(path, json.dumps(asdict(manifest))):
             raise ConcurrentWriteError(f"{self.root} has moved past version {old.version}")
         self.manifest = manifest
-        return self._read_folders(added)
+        return self.read_folders(added)
 
     def _write(self, rows: DataFrame, target: str) -> list[str]:
-        layout = self.layout
+        columns = self._partition_columns()
         arranged = (
             self._conform(rows)
-            .selectExpr("*", f"{layout.partition_value} AS {layout.partition_name}")
-            .sortWithinPartitions(layout.partition_name, *layout.sort_by)
+            .selectExpr("*", *(f"{value} AS {name}" for name, value in columns.items()))
+            .sortWithinPartitions(*columns, *self.layout.sort_by)
         )
-        # Spark's default timestamp encoding has no statistics, so time filters could skip nothing.
-        with setting(rows.sparkSession, _TIMESTAMP_ENCODING, "TIMESTAMP_MICROS"):
-            arranged.write.partitionBy(layout.partition_name).parquet(target)
-        return [f"{posixpath.basename(target)}/{name}" for name in self._storage.names(target)]
-
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            # The limit tells the optimizer that the frame is empty, so joins with it disappear.
-            return self.spark.createDataFrame([], self._schema).limit(0)
-        paths = [f"{self.root}/data/{folder}" for folder in folders]
-        return self.spark.read.schema(self.layout.schema).parquet(*paths)
+        arranged.write.partitionBy(*columns).parquet(target)
+        return self._folders_of(posixpath.basename(target))
 
     def _latest_manifest(self) -> Manifest:
         names = self._storage.names(f"{self.root}/manifests")
@@ -213,8 +259,18 @@ class ParquetTable:
         return Manifest(**json.loads(content))
 
 
+def split_partition(partition: str) -> tuple[str, str]:
+    """A partition's value, such as its month, and the ending that names its bucket, if any."""
+    value, slash, bucket = partition.partition("/")
+    return value, slash + bucket
+
+
+def _is_among(partition: str, chosen: Collection[str]) -> bool:
+    return partition in chosen or split_partition(partition)[0] in chosen
+
+
 def _partition(folder: str) -> str:
-    return folder.rpartition("=")[2]
+    return "/".join(name.partition("=")[2] for name in folder.split("/")[1:])
 
 
 def _version(folder: str) -> int:

@@ -2,5 +2,5 @@
 
 None uses a watermark: a backfill delivers hours that are months old, and they must count. State
 that stays small, such as one row per location, lives in Spark's state store. State that grows
-with the readings lives in month-partitioned tables, of which a batch reads only its own months.
+with the readings lives in tables, of which a batch touches only its own months and buckets.
 """

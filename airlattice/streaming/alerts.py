@@ -12,7 +12,7 @@ from airlattice.operators.series import IS_USABLE
 from airlattice.operators.sites import PER_SITE, SITE, by_site
 from airlattice.runtime import cached
 from airlattice.schemas import LOCATION, POOR_BELOW, READING_KEY
-from airlattice.sources.table import Layout
+from airlattice.sources.table import Layout, split_partition
 from airlattice.streaming.base import StreamJob, batch_mark, has_batch
 
 QUIET_TIME = timedelta(hours=3)
@@ -23,9 +23,13 @@ _ALERTS = Layout(
     "poor_times bigint, worst_aqi bigint",
     "month",
     utc_month("last_poor_at"),
+    by_location=True,
 )
 _POOR_TIMES = Layout(
-    "latitude double, longitude double, datetime timestamp", "month", utc_month("datetime")
+    "latitude double, longitude double, datetime timestamp",
+    "month",
+    utc_month("datetime"),
+    by_location=True,
 )
 
 
@@ -33,7 +37,8 @@ class PoorAirAlerts(StreamJob):
     """Alerts from a stream of flattened records; ``QUIET_TIME`` without poor air ends one.
 
     Spark's session windows need a watermark to emit anything, and then drop late rows. Here a
-    batch's poor times are merged with the stored alerts that end late enough to be affected.
+    batch's poor times are merged with the stored alerts of their buckets that end late enough to
+    be affected.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -56,11 +61,16 @@ class PoorAirAlerts(StreamJob):
         self._counted.consolidate()
 
     def _revise_alerts(self, times: DataFrame, batch_id: int) -> None:
-        reach = f"timestamp_micros(unix_micros(min(datetime)) - {_QUIET_MICROS})"
-        first_month = times.selectExpr(f"string({utc_month(reach)})").first()[0]
-        if first_month is None:
+        earliest = f"timestamp_micros(unix_micros(datetime) - {_QUIET_MICROS}) AS last_poor_at"
+        reached = self.table.partitions_of(times.selectExpr(*LOCATION, earliest))
+        if not reached:
             return
-        months = {month for month in self.table.partitions() if month >= first_month}
+        first_month = {bucket: month for month, bucket in map(split_partition, sorted(reached)[::-1])}
+        affected = {
+            month + bucket
+            for month, bucket in map(split_partition, self.table.partitions())
+            if bucket in first_month and month >= first_month[bucket]
+        }
         moments = times.selectExpr(
             *LOCATION,
             "datetime AS first_poor_at",
@@ -68,8 +78,8 @@ class PoorAirAlerts(StreamJob):
             "if(is_counted, 0L, 1L) AS poor_times",
             "aqi AS worst_aqi",
         )
-        alerts = merge_spells(moments.unionByName(self.table.read(months)))
-        self.table.replace_partitions(alerts, months, batch_mark(batch_id))
+        alerts = merge_spells(moments.unionByName(self.table.read(affected)))
+        self.table.replace_partitions(clustered(alerts), affected, batch_mark(batch_id))
 
 
 def merge_spells(spells: DataFrame) -> DataFrame:

@@ -46,6 +46,10 @@ class StreamJob(ABC):
     def finish(self) -> None:
         """Store whatever the job holds back while more input may come. Most jobs hold nothing."""
 
+    def waiting_rows(self) -> int:
+        """How many rows the job holds back for ``finish``."""
+        return 0
+
     def _table(self, name: str, layout: Layout) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.root}/{name}", layout)
 

@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions import exprs
 from airlattice.jobs.load import merge_new_readings
+from airlattice.jobs.workspace import Workspace
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.merge import clustered, first_arrivals, look_up, precedence
-from airlattice.operators.records import clean_records, union_record_batches
+from airlattice.operators.records import (
+    TIME_SPAN,
+    clean_records,
+    union_record_batches,
+    within_span_of,
+)
 from airlattice.operators.responses import (
     ARCHIVE_PREFIX,
     flatten_responses,
     inspect_objects,
+    keep_preferred_indexes,
     rejected_objects,
     under_prefix,
 )
 from airlattice.plans.requests import distinct_points
-from airlattice.runtime import cached
+from airlattice.runtime import stash_observed
 from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES, READINGS
 from airlattice.sources.archive import QUARANTINED_OBJECTS
 from airlattice.sources.readings import ReadingsTable, readings_layout
@@ -31,7 +39,8 @@ class ArchiveIngest(StreamJob):
 
     The earliest object with a key wins, then the greatest value. An insert is final, so records
     with the newest ``updated_at`` wait until a later object or ``finish`` shows that no rival of
-    the same age can follow. The table thus never depends on where a batch happened to end.
+    the same age can follow. The table thus never depends on where a batch happened to end, or on
+    restarts: waiting records are stored, and a stop is not an end.
     """
 
     def __init__(
@@ -43,24 +52,27 @@ class ArchiveIngest(StreamJob):
         self.quarantine = self._table("quarantine", QUARANTINED_OBJECTS)
         self._waiting = self._table("waiting", Layout(f"{READINGS}, updated_at timestamp"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return inspect_objects(under_prefix(stream, self.prefix), self.prefix)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self._waiting, batch_id):
             return
-        with cached(batch):
-            if not has_batch(self.quarantine, batch_id):
-                skipped = self.quarantine.append(rejected_objects(batch), batch_mark(batch_id))
-                log.info("batch %d: skipped %d objects", batch_id, skipped.count())
-            waiting = self._waiting.read()
-            ages = union_record_batches(batch.select("updated_at"), waiting.select("updated_at"))
-            newest = ages.selectExpr("coalesce(unix_micros(max(updated_at)), 0)").first()[0]
-            arrived = clean_records(flatten_responses(batch.where("verdict IS NULL")))
-            records = union_record_batches(waiting, arrived.select(*waiting.columns))
-            self._merge(records.where(f"unix_micros(updated_at) < {newest}"))
-            undecided = records.where(f"unix_micros(updated_at) = {newest}")
-            self._waiting.overwrite(undecided, batch_mark(batch_id))
+        inspected, seen = stash_observed(
+            keep_preferred_indexes(inspect_objects(under_prefix(batch, self.prefix), self.prefix)),
+            "count(verdict) AS skipped",
+        )
+        if seen.skipped and not has_batch(self.quarantine, batch_id):
+            self.quarantine.append(rejected_objects(inspected), batch_mark(batch_id))
+        waiting = self._waiting.read()
+        ages = union_record_batches(batch.select("updated_at"), waiting.select("updated_at"))
+        newest = ages.selectExpr("coalesce(unix_micros(max(updated_at)), 0)").first()[0]
+        arrived = clean_records(flatten_responses(inspected.where("verdict IS NULL")))
+        records = union_record_batches(waiting, arrived.select(*waiting.columns))
+        self._merge(records.where(f"unix_micros(updated_at) < {newest}"))
+        undecided = records.where(f"unix_micros(updated_at) = {newest}")
+        self._waiting.overwrite(undecided, batch_mark(batch_id))
+        log.info("skipped %d objects; %d records wait", seen.skipped, self.waiting_rows())
+
+    def waiting_rows(self) -> int:
+        return self._waiting.read().count()
 
     def finish(self) -> None:
         """Merge the waiting records. Call it once the stream has ended."""
@@ -74,10 +86,24 @@ class ArchiveIngest(StreamJob):
         table.consolidate()
 
 
+class JobArchiveIngest(ArchiveIngest):
+    """``ArchiveIngest`` on the archive that the fetching jobs write; its stream is ``saves()``.
+
+    A response that replaces an earlier one is new input, with its own time of reply.
+    """
+
+    def __init__(self, workspace: Workspace, root: str):
+        super().__init__(workspace.spark, root, workspace.readings().root)
+        self._archive = workspace.archive()
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(self._archive.objects_of(batch), batch_id)
+
+
 class FirstArrivals(StreamJob):
     """A duplicate-free table of flattened records, in which a key's first arrival wins.
 
-    Batches in arrival order only append. A month is rewritten only if a batch brings a record
+    Batches in arrival order only append. A bucket is rewritten only if a batch brings a record
     that was received before the stored one.
     """
 
@@ -90,17 +116,23 @@ class FirstArrivals(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rank = precedence("received_at")
-        with cached(first_arrivals(batch, "received_at")) as candidates:
-            stored = self.table.read(self.table.partitions_of(candidates))
-            earliest = candidates.selectExpr("unix_micros(min(received_at))").first()[0] or 0
-            # Rows received before this whole batch cannot lose, so only their keys matter.
-            rivals = stored.where(f"received_at >= timestamp_micros({earliest})")
-            winners = (
-                look_up(candidates, stored, {"is_stored": "true"})
-                .join(rivals.selectExpr(*READING_KEY, f"{rank} AS rival"), [*READING_KEY], "left")
-                .where(f"NOT is_stored OR {rank} > rival")
-            )
-            self.table.upsert(clustered(winners), READING_KEY, may_replace="is_stored")
+        candidates, seen = stash_observed(
+            first_arrivals(batch, "received_at"),
+            "count(*) AS rows",
+            "coalesce(unix_micros(min(received_at)), 0) AS earliest",
+            *TIME_SPAN,
+        )
+        stored = self.table.read(() if self.table.is_empty else self.table.partitions_of(candidates))
+        places = broadcast_if_small(candidates.select(*LOCATION).distinct(), seen.rows)
+        stored = within_span_of(stored, [seen]).join(places, list(LOCATION), "left_semi")
+        # Rows received before this whole batch cannot lose, so only their keys matter.
+        rivals = stored.where(f"received_at >= timestamp_micros({seen.earliest})")
+        winners = (
+            look_up(candidates, stored, {"is_stored": "true"})
+            .join(rivals.selectExpr(*READING_KEY, f"{rank} AS rival"), [*READING_KEY], "left")
+            .where(f"NOT is_stored OR {rank} > rival")
+        )
+        self.table.upsert(clustered(winners), READING_KEY, may_replace="is_stored")
         self.table.consolidate()
 
 

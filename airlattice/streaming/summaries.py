@@ -10,6 +10,7 @@ from airlattice.functions.clock import period_start, utc_date, utc_month
 from airlattice.jobs.summaries import STATS, STATS_KEY
 from airlattice.operators.coverage import COMPLETE_ROWS
 from airlattice.operators.joins import broadcast_if_small
+from airlattice.operators.merge import clustered
 from airlattice.operators.records import clean_records
 from airlattice.operators.stats import label_months, scored_stats, value_counts
 from airlattice.schemas import LOCATION
@@ -27,7 +28,7 @@ class KeyedSummary(StreamJob):
     """A summary that must recognise a repeated reading however long after it comes.
 
     Each batch appends one *fact* per reading key. The summary rows of the groups that gained facts
-    are then recomputed; a group lies within one partition, so no other partition is read.
+    are then recomputed; a group lies in one month and bucket, and no other is read or rewritten.
     """
 
     facts_layout: Layout
@@ -51,14 +52,14 @@ class KeyedSummary(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         facts = self._facts
         if not has_batch(facts, batch_id):
-            facts.append(self.combine(batch), batch_mark(batch_id))
+            facts.append(clustered(self.combine(batch)), batch_mark(batch_id))
             facts.consolidate()
         seen = self.table.manifest.progress.get("facts", 0)
         touched = facts.read(facts.partitions(since=seen))
         if seen:
             groups = facts.read(since=seen).select(*self.group).distinct()
             touched = touched.join(broadcast_if_small(groups), list(self.group), "left_semi")
-        changed = self.summarise(self.combine(touched))
+        changed = clustered(self.summarise(self.combine(touched)))
         self.table.upsert(changed, self.summary_key, {"facts": facts.manifest.version})
 
 
@@ -69,6 +70,7 @@ class MonthlyStats(KeyedSummary):
         "latitude double, longitude double, month date, datetime timestamp, aqi bigint",
         partition_value="month",
         sort_by=LOCATION,
+        by_location=True,
     )
     summary_layout = STATS
     group = (*LOCATION, "month")
@@ -94,12 +96,14 @@ class PeriodProgress(KeyedSummary):
         "month",
         utc_month("period_start"),
         sort_by=LOCATION,
+        by_location=True,
     )
     summary_layout = Layout(
         "latitude double, longitude double, period_start timestamp, received_rows bigint, "
         "distinct_times bigint, is_complete boolean, completed_at timestamp",
         "month",
         utc_month("period_start"),
+        by_location=True,
     )
     group = summary_key = (*LOCATION, "period_start")
 

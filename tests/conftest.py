@@ -3,9 +3,9 @@ from contextlib import ExitStack
 import pytest
 
 from airlattice.jobs.workspace import Workspace
-from airlattice.runtime import session_builder, setting, tune
+from airlattice.runtime import session_builder, tune
 from tests.awkward import write_awkward_dataset, write_empty_dataset
-from tests.support import huge_data_paths
+from tests.support import huge_data_paths, setting
 
 
 @pytest.fixture(scope="session")

@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.operators import components, joins, spatial
-from airlattice.runtime import setting
 from airlattice.sources.dataset import TABLE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -46,6 +45,20 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return [tuple(row.values()) for row in _sorted(result).to_pylist()]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one session setting inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 @contextmanager
 def huge_data_paths(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths for large ones: salts, crowds, ranges and no broadcasts."""

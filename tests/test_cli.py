@@ -41,7 +41,7 @@ def test_stopped_backfill_resumes_or_replays_to_the_same_table(
     service = RecordedService(load(spark, awkward_dir, "service_replies"))
     recoveries = {
         "loc_idx < 20": ["backfill", "--resume", *backfill],
-        "true": ["replay", "--as-of", "2024-04-01", "--incremental"],
+        "true": ["replay", "--as-of", "2024-04-01"],
     }
     for archived, (command, *options) in recoveries.items():
         stopped = Workspace(spark, str(tmp_path / command))
@@ -99,8 +99,7 @@ def test_refetch_stream_and_uploads(spark, workspace, awkward_dir, tmp_path, fet
     main(["refetch", workspace.root, "--month", "2024-02", *fetching])
     assert workspace.readings().is_empty
     objects = workspace.archive().objects()
-    objects.write.parquet(f"{tmp_path}/inbox")
-    main(["stream", workspace.root, "--job", "archive", "--inbox", f"{tmp_path}/inbox"])
+    main(["stream", workspace.root, "--job", "archive", "--end"])
     keys = archive_records(objects).select(*READING_KEY).distinct()
     assert_same_rows(workspace.readings().read().select(*READING_KEY), keys)
 

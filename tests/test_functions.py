@@ -78,7 +78,8 @@ def test_sort_key(evaluate):
         (100, 100, 100, 100.0, 500): 10101010099,
         (0, 0, 0, -0.5, 100): -1,
         (None, None, None, None, None): -(10**11),
-        (2**62, 0, 0, 1.0, 100): None,
+        (2**62, 0, 0, 1.0, 100): scoring.KEY_LIMIT,
+        (-(2**62), 0, 0, 1.0, 100): -scoring.KEY_LIMIT,
     }
     evaluate(scoring.sort_key(), schema, cases)
 

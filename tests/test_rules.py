@@ -20,11 +20,11 @@ def copies(count, latitude, time, aqi=None):
     return [(float(latitude), 0.0, at(time), aqi, None, None)] * count
 
 
-def test_weekly_period_covers_the_closing_144_hours(spark):
+def test_weekly_period_covers_the_closing_144_hours():
     july = Period(at("2025-07-25 23:59:59"), at("2025-07-31 23:59:59"))
-    assert weekly_period(spark, at("2025-07-10")) == july
+    assert weekly_period(at("2025-07-10")) == july
     leap = Period(at("2024-02-27 23:59:59"), at("2024-02-29 23:59:59"))
-    assert weekly_period(spark, at("2024-05-31 23:00"), month_offset=3, days=3) == leap
+    assert weekly_period(at("2024-05-31 23:00"), month_offset=3, days=3) == leap
 
 
 @pytest.mark.parametrize(
@@ -32,7 +32,7 @@ def test_weekly_period_covers_the_closing_144_hours(spark):
     [("2025-02", 4, (22, 28)), ("2024-2", 5, (29, 29)), ("2025-07", 5, (29, 31))],
 )
 def test_a_months_last_period_is_clipped(spark, month, count, last_days):
-    periods = month_periods(spark, month)
+    periods = month_periods(month)
     assert len(periods) == count
     assert (periods[-1].start.day, periods[-1].end.day) == last_days
 
@@ -53,7 +53,7 @@ def test_a_period_is_complete_with_150_rows_of_one_stored_location(spark):
         *copies(75, 2.000001, "2024-02-03"),
         *copies(150, 3.000001, "2024-02-03"),
     ]
-    first_week = month_periods(spark, "2024-02")[:1]
+    first_week = month_periods("2024-02")[:1]
     plan = backfill_requests(points(spark, 5), frame(spark, stored, READINGS), first_week, 2)
     batches = rows_of(plan.select("loc_idx", "batch_id", "batch_pos"))
     assert batches == [(0, 0, 0), (2, 0, 1), (4, 1, 0)]
@@ -61,7 +61,7 @@ def test_a_period_is_complete_with_150_rows_of_one_stored_location(spark):
 
 @pytest.mark.parametrize(("count", "expected"), [(0, (0, 0)), (1000, (1, 0)), (2001, (3, 42))])
 def test_pauses_fall_between_batches(spark, count, expected):
-    first_week = month_periods(spark, "2024-02")[:1]
+    first_week = month_periods("2024-02")[:1]
     workload = backfill_workload(points(spark, count), frame(spark, [], READINGS), first_week)
     assert rows_of(workload.select("batches", "pause_seconds")) == [expected]
 

@@ -110,7 +110,7 @@ def test_consolidation_keeps_every_row_and_leaves_the_bulk_alone(workspace, read
         table.append(readings(reading("2024-01-01", 1)))
     before = table.read()
     table.consolidate(most_folders=2)
-    assert len(table.manifest.folders) == 2
+    assert len(table.manifest.folders) == table.buckets + 1
     assert set(bulk.inputFiles()) < set(table.read().inputFiles())
     assert_same_rows(table.read(), before)
 
