@@ -10,6 +10,9 @@ from airlattice.functions.geo import EARTH_RADIUS_M, on_globe
 # Covers the rounding of distances to whole metres, and floating-point error.
 _MARGIN_M = 1
 
+PATCHES = 1024
+_PATCH_CELLS = 32
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -57,6 +60,11 @@ class Grid:
             .selectExpr(*points.columns, f"{self._cell('_band', '_at', '_columns')} AS cell")
         )
 
+    def patch(self, cell: str = "cell") -> str:
+        """The SQL expression for one of ``PATCHES`` numbers, which nearby cells mostly share."""
+        row, column = f"{cell} div {self._most_columns}", f"{cell} % {self._most_columns}"
+        return f"pmod(hash({row} div {_PATCH_CELLS}, {column} div {_PATCH_CELLS}), {PATCHES})"
+
     @property
     def _step(self) -> float:
         return math.degrees(self.side_m / EARTH_RADIUS_M)

@@ -1,7 +1,6 @@
 """Locations compared with, and estimated from, the locations around them."""
 
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +9,11 @@ from airlattice.functions import exprs
 from airlattice.functions.clock import utc_month
 from airlattice.functions.geo import on_globe
 from airlattice.functions.scoring import CONFIDENT_POINTS
+from airlattice.operators.grid import Grid
+from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.series import daily_values, well_measured_months
 from airlattice.operators.spatial import pairs_within, totals_within
-from airlattice.runtime import materialize, stash
+from airlattice.runtime import materialize, stash, stash_observed
 from airlattice.schemas import LOCATION
 
 NEIGHBOUR_RADIUS_M = 1500
@@ -86,28 +87,42 @@ def fill_unmeasured_points(
 ) -> DataFrame:
     """Spread monthly means outward from well-measured listed points, one ring at a time.
 
-    A point still open cannot border an older ring, so each step searches only the newest ring.
+    The open points are stored once, by their place on a grid. Each step reads only those in the
+    cells around the newest ring and writes only the next ring. A point that borders a ring lies
+    in that ring, the one before or the next, so no older ring has to be looked at.
     """
     months = [row[0] for row in readings.selectExpr(utc_month("datetime")).distinct().collect()]
     points = locations.where(on_globe()).select(*LOCATION).distinct()
     cases = points.withColumn("month", F.explode(F.lit(months).cast("array<date>")))
     key = ["month", *LOCATION]
-    state = cases.join(well_measured_months(readings), key, "left").selectExpr(
-        *key, "avg_aqi AS estimated_aqi"
+    state = stash(
+        cases.join(well_measured_months(readings), key, "left").selectExpr(
+            *key, "avg_aqi AS estimated_aqi"
+        )
     )
+    grid = Grid.for_search(radius_m)
+    holes = grid.locate(state.where("estimated_aqi IS NULL").select(*key))
+    holes = holes.selectExpr("*", f"{grid.patch()} AS patch")
+    holes = stash(holes.hint("rebalance", "patch"), "patch")
 
-    rings = []
-    for step in count():
-        state = stash(state)
-        ring = state.where("estimated_aqi IS NOT NULL")
-        still_open = state.where("estimated_aqi IS NULL").select(*key)
-        reached, total = state.selectExpr("count(estimated_aqi)", "count(*)").first()
-        if reached in (0, total):
-            rings.append(state.selectExpr("*", f"nvl2(estimated_aqi, {step}, NULL) AS fill_round"))
+    rings = [state.where("estimated_aqi IS NOT NULL")]
+    while True:
+        around, seen = stash_observed(
+            grid.cover(rings[-1], radius_m).select("month", "cell").distinct(),
+            "count(*) AS cells",
+            f"collect_set({grid.patch()}) AS patches",
+        )
+        if not seen.cells:
             break
-        rings.append(ring.selectExpr("*", f"{step} AS fill_round"))
-        totals = totals_within(still_open, ring, radius_m, "estimated_aqi", by=["month"])
-        state = still_open.join(totals, key, "left").selectExpr(
-            *key, "near_total / near_count AS estimated_aqi"
+        nearby = stash(
+            holes.where(F.col("patch").isin(list(seen.patches)))
+            .join(broadcast_if_small(around, seen.cells), around.columns, "left_semi")
+            .select(*key)
+            .join(reduce(DataFrame.unionByName, rings[-2:]), key, "left_anti")
         )
-    return reduce(DataFrame.unionByName, rings).withColumnRenamed("month", "month_start")
+        totals = totals_within(nearby, rings[-1], radius_m, "estimated_aqi", by=["month"])
+        rings.append(stash(totals.selectExpr(*key, "near_total / near_count AS estimated_aqi")))
+
+    numbered = (ring.selectExpr("*", f"{step} AS fill_round") for step, ring in enumerate(rings))
+    filled = state.select(*key).join(reduce(DataFrame.unionByName, numbered), key, "left")
+    return filled.withColumnRenamed("month", "month_start")

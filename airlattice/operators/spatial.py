@@ -41,14 +41,18 @@ def pairs_within(
     """Every probe with every target in range and ``distance_m``, for results that need each.
 
     Targets are copied to the cells around them, so a probe's pairs all arise in one task and can
-    be reduced there. Set ``copy_probes`` instead if the targets are much the larger side.
+    be reduced there. Set ``copy_probes`` instead if the targets are much the larger side. A cell
+    that yields many pairs is spread over several tasks.
     """
     grid = Grid.for_search(radius_m)
     if copy_probes:
         probes, targets = grid.cover(probes, radius_m), grid.locate(targets)
     else:
         probes, targets = grid.locate(probes), grid.cover(targets, radius_m)
-    pairs = salted_join(probes, targets.withColumnsRenamed(_AS_TARGET), [*by, "cell"])
+    keys = [*by, "cell"]
+    sides = probes.selectExpr(*keys, "true AS is_probe").union(targets.selectExpr(*keys, "false"))
+    loads = sides.groupBy(*keys).agg(*exprs("count_if(is_probe) * count_if(NOT is_probe) AS load"))
+    pairs = salted_join(probes, targets.withColumnsRenamed(_AS_TARGET), keys, loads=loads)
     return _in_range(pairs.drop("cell"), radius_m)
 
 
