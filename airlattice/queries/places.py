@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.operators import neighbours, pins, regions
+from airlattice.operators import neighbours, pins, redundancy, regions
 from airlattice.operators.stats import all_time_stats, combined_stats
 from airlattice.schemas import LOCATION
 from airlattice.sources.dataset import load
@@ -42,6 +42,12 @@ def neighbour_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.neighbour_correlation(load(spark, data_dir, "readings"))
 
 
+def redundant_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose listed points that can be dropped because a kept neighbour tracks each closely."""
+    locations = load(spark, data_dir, "locations")
+    return redundancy.redundant_points(locations, load(spark, data_dir, "readings"))
+
+
 def fill_unmeasured_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the holes in each month's map with estimates from well-measured points."""
     locations = load(spark, data_dir, "locations")

@@ -4,6 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlattice.jobs import point_list
 from airlattice.operators import coverage
 from airlattice.plans import refetch, requests
 from airlattice.plans.periods import Period, collect_periods, split_month_periods
@@ -25,6 +26,19 @@ def location_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.list_changes(load(spark, data_dir, "locations"), uploaded)
 
 
+def publish_point_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the next edition of the list from the uploads, moving few points to another week."""
+    workspace, listed = empty_workspace(spark), load(spark, data_dir, "locations")
+    path = workspace.path("point_list")
+    point_list.publish_point_list(workspace, load(spark, data_dir, "location_files"), listed, path)
+    return point_list.with_listed_group(point_lists.read_point_list(spark, path), listed).selectExpr(
+        *LOCATION,
+        "old_group",
+        "loc_idx AS row_pos",
+        f"int(loc_idx % {requests.ROTATION_GROUPS}) AS rotation_group",
+    )
+
+
 def location_freshness(
     spark: SparkSession, data_dir: str, as_of: datetime = datetime(2024, 4, 1, tzinfo=UTC)
 ) -> DataFrame:

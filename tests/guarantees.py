@@ -1,10 +1,12 @@
-"""What the approximate and learnt queries promise, checked against exact answers."""
+"""What the approximate, learnt and open-ended queries promise, checked against exact answers."""
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from airlattice.queries.common_sql import HOURLY, VALID_PINS, by_timeframe, geohash
+from airlattice.queries.common_sql import BACKFILL_POINTS, HOURLY, VALID_PINS, by_timeframe, geohash
+from airlattice.queries.places_sql import NEIGHBOUR_CORRELATION
+from airlattice.queries.planning_sql import LOCATION_LIST_CHANGES
 from tests.support import assert_same_rows, run_sql
 
 CUTOFF = "TIMESTAMPTZ '2024-02-22 00:00:00Z'"
@@ -138,6 +140,40 @@ def impute_missing_aqi(result: pa.Table, data_dir: str) -> float:
     return _error_ratio(held_out.actual_aqi, held_out.estimated_aqi, held_out.level)
 
 
+def publish_point_list(result: pa.Table, data_dir: str) -> None:
+    expected = f"""SELECT latitude, longitude, (loc_idx % 4)::INT AS old_group
+        FROM ({LOCATION_LIST_CHANGES}) LEFT JOIN {BACKFILL_POINTS} USING (latitude, longitude)
+        WHERE uploaded_rows > 0"""
+    assert_same_rows(result.select(range(3)), run_sql(expected, data_dir))
+    rows = result.to_pandas()
+    assert sorted(rows.row_pos) == list(range(len(rows)))
+    assert (rows.rotation_group == rows.row_pos % 4).all()
+    possible = (min(sum(rows.old_group == n), sum(rows.rotation_group == n)) for n in range(4))
+    assert sum(rows.old_group == rows.rotation_group) == sum(possible)
+
+
+def redundant_points(result: pa.Table, data_dir: str) -> None:
+    listed = """SELECT DISTINCT latitude, longitude FROM locations
+        WHERE abs(latitude) <= 90 AND abs(longitude) <= 180"""
+    assert_same_rows(result.select(range(2)), run_sql(listed, data_dir))
+    rows = {(row["latitude"], row["longitude"]): row for row in result.to_pylist()}
+    trackers = {point: {} for point in rows}
+    for pair in run_sql(NEIGHBOUR_CORRELATION, data_dir).to_pylist():
+        a, b = ((pair[f"latitude_{end}"], pair[f"longitude_{end}"]) for end in "ab")
+        if pair["mean_abs_difference"] <= 5 and a in rows and b in rows:
+            trackers[a][b] = trackers[b][a] = pair["mean_abs_difference"]
+    kept = {point for point, row in rows.items() if not row["is_dropped"]}
+    for point, row in rows.items():
+        assert row["tracker_count"] == len(trackers[point])
+        stand_in = (row["mean_abs_difference"], row["kept_latitude"], row["kept_longitude"])
+        if point in kept:
+            assert stand_in == (None, None, None)
+            assert not kept & set(trackers[point])
+        else:
+            offers = [(gap, *other) for other, gap in trackers[point].items() if other in kept]
+            np.testing.assert_allclose(stand_in, min(offers), rtol=1e-12)
+
+
 def _beside(result: pa.Table, exact_sql: str, data_dir: str) -> pd.DataFrame:
     """Join a result one to one with an exact answer, on the columns that they share."""
     exact = run_sql(exact_sql, data_dir)
