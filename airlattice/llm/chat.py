@@ -152,7 +152,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = BRACKETS) -> DataFra
 def read_turns(text: Column, template: ChatTemplate = BRACKETS) -> Column:
     """The ``(role, text)`` of each turn of a formatted text, as they were before formatting."""
     formats = [*template.roles.values(), template.other]
-    one_turn = "|".join(f"{re.escape(each.opening)}.*?{re.escape(each.closing)}" for each in formats)
+    one_turn = "|".join(f"{re.escape(one.opening)}.*?{re.escape(one.closing)}" for one in formats)
 
     def inside(written: Column, form: TurnFormat) -> Column:
         length = F.length(written) - len(form.opening) - len(form.closing)
@@ -201,7 +201,7 @@ def _check_order(parts: DataFrame, order: TurnOrder) -> DataFrame:
             "chat",
             F.explode("parts.part").alias("part"),
             (F.col("state") != rejected).alias("is_valid"),
-            F.col("state").isin([states.index(each) for each in order.complete]).alias("is_complete"),
+            F.col("state").isin(*map(states.index, order.complete)).alias("is_complete"),
         )
     )
 

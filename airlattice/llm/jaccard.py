@@ -156,8 +156,8 @@ class _Join:
         )
         # Wrapped in a struct, a null key joins like any other.
         wanted = stash(
-            self.nodes.join(survivors.select("node").distinct(), "node").select(
-                "node", "fingerprint", "copies", F.struct(F.col("first_id").alias("id")).alias("row")
+            self.nodes.join(survivors.select("node").distinct(), "node").selectExpr(
+                "node", "fingerprint", "copies", "struct(first_id AS id) AS row"
             )
         )
         exact = map_texts(
@@ -177,13 +177,10 @@ class _Join:
 
     def _tiles(self) -> DataFrame:
         band_bytes = 2 * self.similarity.band_values
-        places = self.nodes.selectExpr(
-            "node", "size", "signature", f"explode(sequence(0, {self.similarity.bands - 1})) AS band"
-        ).selectExpr(
-            "node",
-            "size",
-            "band",
-            f"xxhash64(band, substring(signature, band * {band_bytes} + 1, {band_bytes})) AS bucket",
+        band = f"explode(sequence(0, {self.similarity.bands - 1})) AS band"
+        values = f"substring(signature, band * {band_bytes} + 1, {band_bytes})"
+        places = self.nodes.selectExpr("*", band).selectExpr(
+            "node", "size", "band", f"xxhash64(band, {values}) AS bucket"
         )
         blocks = f"greatest(count(*) / {BLOCK_TEXTS}, sum(size) / {BLOCK_SHINGLES})"
         shared = stash(

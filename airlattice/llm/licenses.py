@@ -62,6 +62,7 @@ def scan_licenses(
 def _prepare(templates: DataFrame, gram_words: int) -> DataFrame:
     """Number the templates, and give each its ``k`` and the ``drift`` between its diagonals."""
     length = F.size("wording")
+    k = F.when(length >= gram_words, gram_words).otherwise(F.least(length, F.lit(2)))
     return stash(
         templates.select(
             "label",
@@ -73,7 +74,7 @@ def _prepare(templates: DataFrame, gram_words: int) -> DataFrame:
         .select(
             "*",
             F.monotonically_increasing_id().alias("template"),
-            F.when(length >= gram_words, gram_words).otherwise(F.least(length, F.lit(2))).alias("k"),
+            k.alias("k"),
             F.ceil(length * (1 - F.col("min_similarity"))).alias("drift"),
         )
     )

@@ -162,4 +162,5 @@ def _cut_last_epochs(blocks: DataFrame, budgets: DataFrame, recipe: Recipe) -> D
 
 def _turn(recipe: Recipe, group: Column, epoch: Column, block: Column) -> Column:
     """A block's place in its epoch's permutation, above 0 and up to 1."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), group, epoch, block), 11) + 1) / 2**53
+    lot = F.xxhash64(F.lit(recipe.seed), group, epoch, block)
+    return (F.shiftrightunsigned(lot, 11) + 1) / 2**53

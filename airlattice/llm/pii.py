@@ -28,7 +28,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()})
+_SPAN = pa.struct(
+    {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()}
+)
 _SPANS = "array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
 
 
@@ -39,7 +41,9 @@ class PiiModel(NamedTuple):
     weights: span_crf.Weights
 
 
-def fit_pii(examples: DataFrame, max_examples: int = 10_000, max_chars: int = 2_000_000) -> PiiModel:
+def fit_pii(
+    examples: DataFrame, max_examples: int = 10_000, max_chars: int = 2_000_000
+) -> PiiModel:
     """Fit a model on a sample of ``examples`` that stays within both bounds.
 
     An example has a ``text`` and its ``spans`` ``(kind, start, end)``. Null spans mark nothing

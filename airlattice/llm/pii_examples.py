@@ -87,10 +87,10 @@ def planted_examples(
 
     def plant(sample: pa.Table) -> pa.RecordBatch:
         writer = ExampleWriter(sample["text"].to_pylist(), seed)
-        written = [writer.example() for _ in range(count)]
+        lines, spans = zip(*(writer.example() for _ in range(count)), strict=True)
         span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
         schema = pa.schema({"text": pa.string(), "spans": pa.list_(span)})
-        return pa.record_batch([list(column) for column in zip(*written, strict=True)], schema=schema)
+        return pa.record_batch([lines, spans], schema=schema)
 
     result = "text string, spans array<struct<kind: string, start: int, end: int>>"
     return stash(on_whole_sample(bounded_sample(texts, max_texts, max_chars), plant, result))

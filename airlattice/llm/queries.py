@@ -61,7 +61,7 @@ def chat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame, template: chat.ChatTemplate = chat.BRACKETS) -> DataFrame:
-    """Format conversations, and digest the turns and the text to learn that the output gives back."""
+    """Format conversations, and digest the turns and the text to learn as they read back."""
     text = F.col("text")
     learnt = F.transform(cut_out(text, F.col("loss_spans")), template.unescape)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))

@@ -77,7 +77,8 @@ def mask_secrets(
 ) -> DataFrame:
     """Replace what ``find_secrets`` finds by a marker. Other texts, null too, stay as they are."""
     spans = _spans(text, classes, allow_list)
-    return docs.withColumn(text, bind(spans, lambda found: replace_spans(F.col(text), found, marker)))
+    masked = bind(spans, lambda found: replace_spans(F.col(text), found, marker))
+    return docs.withColumn(text, masked)
 
 
 def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:

@@ -72,7 +72,8 @@ class Tokens:
         mark = np.where(is_word, 0, codes[self.starts])
         self.spaced = np.append(False, self.starts[1:] > self.ends[:-1])
         self.outline = _hash(mark, digits > 0, lower + upper > 0)
-        self.shape = _hash(mark, classes[self.starts], lower > 0, upper.clip(0, 3), digits.clip(0, 24))
+        make_up = (lower > 0, upper.clip(0, 3), digits.clip(0, 24))
+        self.shape = _hash(mark, classes[self.starts], *make_up)
         folded = np.where(classes == _DIGIT, 1, codes | 0x20) * (classes != _SPACE)
         place = ranges(0, np.diff(self.starts, append=len(codes)))
         self.word = np.add.reduceat(_hash(folded, place) * (folded > 0), self.starts)

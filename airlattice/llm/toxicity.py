@@ -197,7 +197,8 @@ def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
         hashes.sort()
         holders = np.searchsorted(hashes, candidates, "right") - np.searchsorted(hashes, candidates)
         share, chance = (hits + 0.1) / (holders + 0.2), (hits.sum() + 1) / (len(hashes) + 2)
-        surprise = hits * np.log(share / chance) + (holders - hits) * np.log((1 - share) / (1 - chance))
+        misses = holders - hits
+        surprise = hits * np.log(share / chance) + misses * np.log((1 - share) / (1 - chance))
         chosen.append(candidates[(share > chance) & (surprise >= LEAST_SURPRISE)])
     return np.unique(np.concatenate(chosen))
 
@@ -230,7 +231,8 @@ def _maximise_likelihood(
         by_weight = np.bincount(bags.feature, by_sentence[bags.sentence], feature_count)
         by_bias = by_sentence.sum() - by_text[bags.text].sum() / (1 + np.exp(-bias))
         slope = np.sign(np.concatenate([by_weight + L1_PENALTY, [by_bias, by_text.sum()]]))
-        stride = (stride * np.choose((slope * heading).astype(int) + 1, [0.5, 1, 1.2])).clip(max=0.2)
-        heading = np.where(slope * heading < 0, 0, slope)
+        turned, held = slope * heading < 0, slope * heading > 0
+        stride = (stride * np.select([turned, held], [0.5, 1.2], 1)).clip(max=0.2)
+        heading = np.where(turned, 0, slope)
         values = (values - heading * stride).clip(lowest, highest)
     return values[:-2], float(values[-2]), float(np.exp(values[-1]))

@@ -77,7 +77,7 @@ def search_index(
     visits = asked.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))).join(
         broadcast_if_small(shards, shard_count), "dimensions"
     )
-    graphs = index.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))))
+    graphs = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, neighbours, max(beam, 2 * neighbours), skip_own_key)
@@ -88,8 +88,8 @@ def search_index(
         .cogroup(_grouped(graphs, *meetings))
         .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
     )
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= neighbours)
 
 

@@ -6,6 +6,7 @@ import hashlib
 import io
 import math
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
 
@@ -18,6 +19,7 @@ from airlattice.llm.expressions import or_empty
 from airlattice.llm.warc_records import BLANK_LINE, Archive, DamagedArchive, Record, encode_record
 from airlattice.operators.joins import lookup_join, salted_join
 from airlattice.runtime import stash
+from airlattice.sources.storage import Storage
 
 RECORDS = (
     "file string, offset bigint, record_type string, record_id string, refers_to string, "
@@ -45,8 +47,8 @@ def write_warc(
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Of the pages that share a payload of at least ``revisit_from_bytes``, the one with the largest
-    id is a response and the others revisit it. Each task writes one ``.warc.gz`` archive, though
-    Spark names it ``part-*.txt``; its writer makes sure that a retried task leaves only one.
+    id is a response and the others revisit it. Each task writes one ``part-*.warc.gz`` through
+    Spark's own writer, which makes sure that a retried task leaves no second one.
 
     Null html is an empty payload, a null url is left out, and control characters in a url are
     percent-encoded. A page without an id is always a response. Repeated rows each get their
@@ -75,6 +77,11 @@ def write_warc(
     # The text writer copies bytes as they are and ends each row with the separator, which here
     # is the zero byte that was cut from the end of each member.
     members.select(F.col("member").cast("string")).write.text(folder, "none", lineSep="\0")
+    storage = Storage(pages.sparkSession, folder)
+    written = [f"{folder}/{name}" for name in storage.names(folder)]
+    named = [path.removesuffix(".txt") + ".warc.gz" for path in written]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(storage.move_over, written, named))
 
 
 def read_warc(spark: SparkSession, path: str, range_bytes: int = 32 << 20) -> DataFrame:
@@ -91,7 +98,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 32 << 20) -> Da
     pieces = files.selectExpr(
         "*", f"explode(sequence(0L, greatest(length - 1, 0), {range_bytes})) AS start"
     ).withColumn("stop", F.col("start") + range_bytes)
-    count, size = pieces.agg(F.count("*"), F.sum(F.least("stop", "length") - F.col("start"))).first()
+    count, size = pieces.selectExpr("count(*)", "sum(least(stop, length) - start)").first()
     cores = spark.sparkContext.defaultParallelism
     tasks = max(1, min(count, max(cores, math.ceil((size or 0) / max(range_bytes, 1 << 20)))))
     return pieces.repartition(tasks).mapInArrow(_read_ranges, RECORDS)
@@ -122,14 +129,13 @@ def _encode_pages(
     for batch in batches:
         for at in range(0, len(batch), _PAGES_AT_ONCE):
             columns = (column.to_pylist() for column in batch[at : at + _PAGES_AT_ONCE].columns)
-            members = (_encode_page(*page, date, level) for page in zip(*columns, strict=True))
+            members = (_encode_page(page, date, level) for page in zip(*columns, strict=True))
             cut = [(each + padding if each[-1] else each)[:-1] for each in members]
             yield pa.record_batch({"member": pa.array(cut, pa.binary())})
 
 
-def _encode_page(
-    page_id: str | None, url: str | None, payload: bytes, original: str | None, date: str, level: int
-) -> bytes:
+def _encode_page(page: tuple, date: str, level: int) -> bytes:
+    page_id, url, payload, original = page
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
     revisits = original is not None
     fields = {
@@ -164,7 +170,8 @@ def _to_row(file: str, record: Record) -> tuple:
         raw_head, _, payload = payload.partition(BLANK_LINE)
         head = raw_head.decode("latin-1")
     names = ("type", "record-id", "refers-to", "target-uri", "date", "payload-digest")
-    return file, record.offset, *(record.fields.get(f"warc-{name}") for name in names), head, payload
+    fields = (record.fields.get(f"warc-{name}") for name in names)
+    return file, record.offset, *fields, head, payload
 
 
 def _in_batches(rows: Iterable[tuple]) -> Iterator[pa.RecordBatch]:

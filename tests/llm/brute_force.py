@@ -75,7 +75,7 @@ def peak_entropy(text, window):
 
 def jaccard_links(texts, width=5, threshold=0.8):
     """The exact index of every pair of positions that reaches the threshold."""
-    sets = [set(runs_of(words(text), width)) or {tuple(words(text)) or text or ""} for text in texts]
+    sets = [set(runs_of(words(one), width)) or {tuple(words(one)) or one or ""} for one in texts]
     holders = defaultdict(list)
     for at, shingles in enumerate(sets):
         for shingle in shingles:
@@ -122,5 +122,5 @@ def nearest(ids, vectors, query_ids, wanted):
     found = {}
     for query in query_ids:
         order = np.lexsort((ids, -(vectors * vectors[ids == query][0]).sum(1)))
-        found[query] = [each for each in ids[order[: wanted + 1]].tolist() if each != query][:wanted]
+        found[query] = ids[order[ids[order] != query]][:wanted].tolist()
     return found

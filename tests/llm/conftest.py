@@ -13,5 +13,5 @@ def texts(spark):
 def prose():
     """A function that gives so many made-up words, different ones at each call."""
     random = Random(1)
-    vocabulary = ["".join(random.choices("abcdefghié", k=random.randint(2, 11))) for _ in range(900)]
-    return lambda count: " ".join(random.choices(vocabulary, k=count))
+    words = ["".join(random.choices("abcdefghié", k=random.randint(2, 11))) for _ in range(900)]
+    return lambda count: " ".join(random.choices(words, k=count))

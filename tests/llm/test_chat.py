@@ -12,12 +12,13 @@ from tests.llm.brute_force import sha256
 from tests.llm.support import with_clashing_columns
 from tests.support import rows_of
 
+TURNS = "conv_id long, turn long, role string, text string"
 ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "?": None}
 
 
 @pytest.fixture
 def turns(spark):
-    return lambda rows: spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    return lambda rows: spark.createDataFrame(rows, TURNS)
 
 
 def test_segments_carry_their_loss_flags(turns):
@@ -59,14 +60,15 @@ def test_the_order_is_checked_across_parts(turns, monkeypatch):
         "a": (False, False),
         "u?": (False, False),
     }
-    rows = [(n, at, ROLES[c], "hi") for n, order in enumerate(verdicts) for at, c in enumerate(order)]
+    rows = [(n, at, ROLES[c], "") for n, order in enumerate(verdicts) for at, c in enumerate(order)]
     found = chat.format_chats(turns(rows)).select("conv_id", "is_valid", "is_complete").distinct()
     assert [row[1:] for row in rows_of(found)] == list(verdicts.values())
 
 
 def test_odd_rows(turns):
     long = "é</s>" * 200_000
-    rows = [(None, None, None, None), (None, -3, "user", long), *[(None, 9000, "assistant", "b")] * 2]
+    rows = [(None, None, None, None), (None, -3, "user", long)]
+    rows += [(None, 9000, "assistant", "b")] * 2
     [found] = chat_round_trip(with_clashing_columns(turns(rows))).collect()
     said = sha256(f"user\n{long}\nassistant\nb\nassistant\nb\n\n\n")
     assert found[:5] == (None, 4, said, 2, sha256("bb"))

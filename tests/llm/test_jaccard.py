@@ -37,7 +37,9 @@ def test_classes_and_pairs_equal_brute_force(texts, family):
     assert rows_of(pairs) == sorted(pair for pair in between if pair[0] != pair[1])
 
 
-def test_large_buckets_are_tiled_without_losing_a_link(texts, family, as_if_huge, monkeypatch, settings):
+def test_large_buckets_are_tiled_without_losing_a_link(
+    texts, family, as_if_huge, monkeypatch, settings
+):
     monkeypatch.setattr(jaccard, "BLOCK_TEXTS", 6)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     expected = brute_force.jaccard_classes(list(enumerate(family)))
@@ -76,7 +78,7 @@ def test_bands_that_would_miss_pairs_are_refused():
 
 def test_one_row_of_each_class_stays_whole(spark, prose):
     long, other = prose(150_000), prose(30)
-    rows = [(5, long), (5, long), (6, long + " tail"), (7, long[:200_000]), (None, other), (9, None)]
+    rows = [(5, long), (5, long), (6, long + " x"), (7, long[:200_000]), (None, other), (9, None)]
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
     kept = jaccard.keep_one_per_class(docs)
     assert rows_of(kept.select("doc_id")) == [(5,), (7,), (9,), (None,)]

@@ -21,10 +21,11 @@ def test_exact_phrases_are_found_at_every_place(spark, texts, as_if_huge):
     templates = [(phrase, phrase, None) for phrase in phrases] + [("none", None, 1.0)]
     found = scan_licenses(texts(*cases), spark.createDataFrame(templates * 2, TEMPLATES))
     for text, spans in zip(cases, column(found, "licenses"), strict=True):
+        words = brute_force.words(text)
         assert [tuple(span) for span in spans] == sorted(
             (at, at + len(run), phrase, 1.0)
             for phrase in phrases
-            for at, run in enumerate(brute_force.runs_of(brute_force.words(text), len(phrase.split())))
+            for at, run in enumerate(brute_force.runs_of(words, len(phrase.split())))
             if " ".join(run) == phrase
         )
 

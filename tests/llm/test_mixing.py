@@ -59,7 +59,8 @@ def test_the_draw_depends_on_the_seed_and_not_on_partitions(skewed, as_if_huge):
 
 def test_odd_rows(spark):
     rows = [(1, "a", None), (2, "a", ""), *[(None, "a", "w " * 300_000)] * 2, (3, "mute", "?")]
-    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    schema = "doc_id long, source string, text string"
+    docs = with_clashing_columns(spark.createDataFrame(rows, schema))
     mixture = mix_sources(docs, Recipe(budget_ratio=1))
     drawn = rows_of(mixture.documents.select("doc_id", "n_tokens", "epoch", "weight"))
     assert drawn == [(1, 0, 0, 1.0), (2, 0, 0, 1.0), *[(None, 300_000, 0, 1.0)] * 2]

@@ -109,4 +109,5 @@ def test_odd_rows(texts, model):
 
 def test_a_model_without_examples_leaves_the_rules(texts, corpus):
     blank = fit_pii(planted_examples(corpus.limit(0), count=1).limit(0))
-    assert column(mask_pii(texts("a@b.org, 212-555-0142"), blank), "text") == ["[PII], 212-555-0142"]
+    masked = mask_pii(texts("a@b.org, 212-555-0142"), blank)
+    assert column(masked, "text") == ["[PII], 212-555-0142"]

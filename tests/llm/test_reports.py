@@ -59,7 +59,8 @@ def test_scan_keeps_the_rules_and_spares_plain_prose(spark, corpus, query, rules
     assert sorted(row.doc_id for row in rows) == sorted(texts)
     for doc_id, *counts, digest, spans in rows:
         expected = rules(texts[doc_id])
-        assert (sum(counts), digest) == (len(expected), brute_force.sha256(brute_force.listed(expected)))
+        assert sum(counts) == len(expected)
+        assert digest == brute_force.sha256(brute_force.listed(expected))
         assert {brute_force.listed([span]) for span in expected} <= set(spans.split(","))
         assert not spans or re.search("[0-9]", texts[doc_id])
 
@@ -89,7 +90,9 @@ def test_nearest_embeddings_reach_their_recall(spark, corpus):
     assert sum(row.vec_id in best[row.query_id] for row in found) >= 0.95 * len(found)
 
 
-@pytest.mark.parametrize("query", [queries.license_report, queries.secret_report, queries.source_mix])
+@pytest.mark.parametrize(
+    "query", [queries.license_report, queries.secret_report, queries.source_mix]
+)
 def test_dataframe_operators_run_no_python_and_no_cross_join(spark, corpus, query, capsys):
     query(spark, corpus).explain("formatted")
     assert not re.search("Python|Arrow|Pandas|RDD|Cartesian|NestedLoop", capsys.readouterr().out)
@@ -116,7 +119,8 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path, prose):
     for name, columns in tables.items():
         pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
 
-    cut, masked = marked[0].replace(item, "[…]"), marked[1].replace("token = 'abcd1234efgh", "[SECRET]")
+    cut = marked[0].replace(item, "[…]")
+    masked = marked[1].replace("token = 'abcd1234efgh", "[SECRET]")
     kept_after = [
         [*clean, *copies, *marked, item, None],
         [*clean, *marked, item, None],

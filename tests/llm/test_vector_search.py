@@ -35,7 +35,7 @@ def test_a_graph_finds_the_largest_products(kind):
     best = np.argsort(-queries @ vectors.T)[:, :20]
     found = graph.search(queries, beam=128)
     assert all(len(set(row)) == 128 for row in found)
-    assert np.mean([np.isin(*pair).mean() for pair in zip(best, found[:, :20], strict=True)]) >= 0.95
+    assert np.mean([np.isin(*pair) for pair in zip(best, found[:, :20], strict=True)]) >= 0.95
 
 
 def test_shards_and_blocks_merge_to_the_best_of_all(spark, as_if_huge):

@@ -35,8 +35,9 @@ def test_words_in_sql_follow_the_rule(texts):
 
 
 def test_overlapping_spans_are_replaced_once(spark):
-    random, text = Random(0), "﻿a😀cdéfghijklmnop"
-    cases = [[sorted(random.sample(range(18), 2)) for _ in range(count)] for count in [0, 1, 2, 3, 9] * 8]
+    random, text = Random(0), "\N{BYTE ORDER MARK}a😀cdéfghijklmnop"
+    counts = [0, 1, 2, 3, 9] * 8
+    cases = [[sorted(random.sample(range(18), 2)) for _ in range(count)] for count in counts]
     rows = spark.createDataFrame(
         list(enumerate(cases)), "doc_id long, spans array<struct<start: int, end: int>>"
     )
