@@ -268,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--inbox", help="folder in which the input lands; 'archive' needs none")
     pace = options.add_mutually_exclusive_group()
     pace.add_argument("--every", help="keep running, like '5 minutes'; else catch up and stop")
-    pace.add_argument("--end", action="store_true", help="no more input will come: merge what waits")
+    pace.add_argument("--end", action="store_true", help="input has ended: merge what waits")
     options.add_argument("--points", help="the point list, for the job 'latest'")
 
     command(_backlog, stored, emitting)

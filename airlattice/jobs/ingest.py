@@ -182,7 +182,9 @@ def _sift(
     return flatten_responses(sifted.select("period_start", *LOCATION, "hours")), seen
 
 
-def _load_by_period(workspace: Workspace, archived: DataFrame, as_of: datetime) -> Counter[datetime]:
+def _load_by_period(
+    workspace: Workspace, archived: DataFrame, as_of: datetime
+) -> Counter[datetime]:
     records, _ = _sift(workspace, archived, "backfill", as_of)
     merge = load_records(records, workspace.readings(), "unix_micros(period_start)")
     return Counter({from_micros(start): rows for start, rows in merge.inserted_by_origin.items()})

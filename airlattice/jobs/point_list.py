@@ -39,9 +39,9 @@ def publish_point_list(
     files and records go to the workspace's ``skipped_uploads`` and ``rejected_points``.
     """
     skipped = workspace.table("skipped_uploads", SKIPPED_UPLOADS)
-    is_rejected = f"({on_globe()}) IS NOT TRUE"
-    records, seen = stash_observed(scan_uploads(uploads, skipped), f"count_if({is_rejected}) AS bad")
-    workspace.table("rejected_points", REJECTED_POINTS).overwrite(records.where(is_rejected))
+    is_bad = f"({on_globe()}) IS NOT TRUE"
+    records, seen = stash_observed(scan_uploads(uploads, skipped), f"count_if({is_bad}) AS bad")
+    workspace.table("rejected_points", REJECTED_POINTS).overwrite(records.where(is_bad))
     points = round_coordinates(records.where(on_globe())).select(*LOCATION).distinct()
     seated, total, moved = _seat(with_listed_group(points, listed))
     write_point_list(seated.orderBy("loc_idx"), path)

@@ -34,7 +34,7 @@ def refresh_snapshot(
 
 
 def update_snapshot(workspace: Workspace, generated_at: datetime) -> None:
-    """Publish what ``refresh_snapshot`` would, reading only readings that are new since last time."""
+    """Publish what ``refresh_snapshot`` would, from the readings added since last time."""
     stats = StatsTable(workspace.spark, workspace.path("statistics"))
     stats.catch_up(workspace.readings())
     _publish(workspace, stats.read(), generated_at)

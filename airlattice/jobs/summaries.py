@@ -82,7 +82,8 @@ class StatsTable:
             touched |= {_ALL_TIME + split_partition(each)[1] for each in touched}
             if touched:
                 table.buckets = readings.buckets
-                table.replace_partitions(update(readings, since, touched), touched, {"readings": now})
+                rows = update(readings, since, touched)
+                table.replace_partitions(rows, touched, {"readings": now})
 
     def _recount(self, readings: ReadingsTable, since: int, touched: set[str]) -> DataFrame:
         stale = readings.rewritten_since(since)

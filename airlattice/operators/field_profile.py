@@ -103,22 +103,21 @@ def count_fields(body: str | None) -> Counter[tuple[str, str]]:
 def _unfold(nodes: DataFrame) -> DataFrame:
     """Replace each unfinished value by its type and, as unfinished rows, what it holds."""
 
-    def node(path: str, kind: str = f"'{_UNFINISHED}'", value: str = "CAST(NULL AS variant)") -> str:
+    def node(path: str, value: str, kind: str = f"'{_UNFINISHED}'") -> str:
         return f"named_struct('field_path', {path}, 'json_type', {kind}, 'value', {value})"
 
     kind = f"""CASE WHEN value IS NULL THEN json_type WHEN members IS NOT NULL THEN 'object'
         WHEN elements IS NOT NULL THEN 'array' ELSE {_SCALAR_TYPE} END"""
-    member = node("concat(field_path, '.', member.key)", value="member.value")
-    element = node("concat(field_path, '[]')", value="element")
+    member = node("concat(field_path, '.', member.key)", "member.value")
+    element = node("concat(field_path, '[]')", "element")
+    itself = node("field_path", "CAST(NULL AS variant)", kind)
     inner = f"""coalesce(transform(map_entries(members), member -> {member}),
         transform(elements, element -> {element}), array())"""
     return nodes.selectExpr(
         "*",
         "try_cast(value AS map<string, variant>) AS members",
         "try_cast(value AS array<variant>) AS elements",
-    ).selectExpr(
-        "object", "seal", "updated_at", f"inline(array_append({inner}, {node('field_path', kind)}))"
-    )
+    ).selectExpr("object", "seal", "updated_at", f"inline(array_append({inner}, {itself}))")
 
 
 def _walk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

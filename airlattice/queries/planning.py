@@ -31,7 +31,8 @@ def publish_point_list(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace, listed = empty_workspace(spark), load(spark, data_dir, "locations")
     path = workspace.path("point_list")
     point_list.publish_point_list(workspace, load(spark, data_dir, "location_files"), listed, path)
-    return point_list.with_listed_group(point_lists.read_point_list(spark, path), listed).selectExpr(
+    written = point_lists.read_point_list(spark, path)
+    return point_list.with_listed_group(written, listed).selectExpr(
         *LOCATION,
         "old_group",
         "loc_idx AS row_pos",

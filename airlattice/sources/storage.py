@@ -70,11 +70,12 @@ class Storage:
         """
         draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
         self.create(draft, text)
+        ends = self._path(draft), self._path(path)
         try:
             if self._fs.getUri().getScheme() != "file":
-                return not self.exists(path) and self._fs.rename(self._path(draft), self._path(path))
+                return not self.exists(path) and self._fs.rename(*ends)
             # A local rename would overwrite, but a link never does.
-            os.link(*(self._fs.pathToFile(self._path(each)).getPath() for each in (draft, path)))
+            os.link(*(self._fs.pathToFile(end).getPath() for end in ends))
             return True
         except FileExistsError:
             return False

@@ -65,7 +65,8 @@ class PoorAirAlerts(StreamJob):
         reached = self.table.partitions_of(times.selectExpr(*LOCATION, earliest))
         if not reached:
             return
-        first_month = {bucket: month for month, bucket in map(split_partition, sorted(reached)[::-1])}
+        latest_first = map(split_partition, sorted(reached, reverse=True))
+        first_month = {bucket: month for month, bucket in latest_first}
         affected = {
             month + bucket
             for month, bucket in map(split_partition, self.table.partitions())

@@ -122,9 +122,10 @@ class FirstArrivals(StreamJob):
             "coalesce(unix_micros(min(received_at)), 0) AS earliest",
             *TIME_SPAN,
         )
-        stored = self.table.read(() if self.table.is_empty else self.table.partitions_of(candidates))
+        touched = () if self.table.is_empty else self.table.partitions_of(candidates)
+        stored = within_span_of(self.table.read(touched), [seen])
         places = broadcast_if_small(candidates.select(*LOCATION).distinct(), seen.rows)
-        stored = within_span_of(stored, [seen]).join(places, list(LOCATION), "left_semi")
+        stored = stored.join(places, list(LOCATION), "left_semi")
         # Rows received before this whole batch cannot lose, so only their keys matter.
         rivals = stored.where(f"received_at >= timestamp_micros({seen.earliest})")
         winners = (

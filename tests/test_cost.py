@@ -50,7 +50,8 @@ def buckets_in(paths):
 
 
 def staged(spark, latitudes, aqi, received=NOW):
-    rows = [(1, float(n), 0.0, "2024-03-01T00:00:00Z", aqi, "uAQI", None, received) for n in latitudes]
+    time = "2024-03-01T00:00:00Z"
+    rows = [(1, float(n), 0.0, time, aqi, "uAQI", None, received) for n in latitudes]
     return frame(spark, rows, STAGED_RECORDS)
 
 
@@ -75,7 +76,8 @@ def test_one_streamed_record_touches_one_bucket(spark, tmp_path, folders_read, j
 
 
 def test_one_repair_touches_one_bucket_of_readings_and_statistics(spark, workspace, folders_read):
-    load.load_records(staged(spark, range(40), "10").union(staged(spark, [50], None)), workspace.readings())
+    records = staged(spark, range(40), "10").union(staged(spark, [50], None))
+    load.load_records(records, workspace.readings())
     publish.update_snapshot(workspace, NOW)
     before = set(Path(workspace.root).rglob("*.parquet"))
     folders_read.clear()

@@ -9,6 +9,7 @@ from dataclasses import replace
 
 import pytest
 
+from airlattice.jobs.ingest import fetch_month
 from airlattice.plans.periods import Period
 from airlattice.plans.requests import assign_request_batches, build_requests
 from airlattice.schemas import SERVICE_REPLIES
@@ -114,6 +115,15 @@ def test_waits_grow_with_jitter_up_to_the_cap():
         RetryPolicy(attempts=0)
 
 
+def test_a_live_month_answers_every_point_and_period_once(spark, workspace):
+    listed = spark.range(6).selectExpr("id AS loc_idx", "id % 3d AS latitude", "0.5d AS longitude")
+    service = LiveService(lambda payload: (200, payload), workers=2, sleep=lambda seconds: None)
+    responses = fetch_month(workspace, listed, service, "2023-02")
+    assert rows_of(responses.select("latitude", "period_start", "outcome")) == [
+        (latitude, at(f"2023-02-{day:02}"), "ok") for latitude in range(3) for day in (1, 8, 15, 22)
+    ]
+
+
 def test_long_periods_are_cut_into_pages():
     assert list(WEEK.pages()) == [WEEK]
     assert list(Period(WEEK.start, at("2024-02-09")).pages()) == [

@@ -179,11 +179,11 @@ def test_seven_percent_of_100_locations_are_eight(ask):
     assert ("All Time", 7, 8, -90_606_060_699, 8, 96.5) in cutoffs
 
 
-TWO_RIVALS = series([10, 30], start=-1) + series([20], (2.0, 0.0), -1) + series([5], (2.0, 0.0), 696)
+RIVALS = series([10, 30], start=-1) + series([20], (2.0, 0.0), -1) + series([5], (2.0, 0.0), 696)
 
 
 def test_rank_movement_needs_the_month_just_before(ask):
-    assert ask("monthly_rank_movement", readings=TWO_RIVALS) == [
+    assert ask("monthly_rank_movement", readings=RIVALS) == [
         (JANUARY, 1.0, 0.0, 2, 10, None, None, None),
         (JANUARY, 2.0, 0.0, 1, 20, None, None, None),
         (FEBRUARY, 1.0, 0.0, 1, 30, 2, 1, 20),
@@ -192,7 +192,7 @@ def test_rank_movement_needs_the_month_just_before(ask):
 
 
 def test_a_month_without_values_breaks_a_streak(ask):
-    assert ask("consistently_top_locations", readings=TWO_RIVALS) == [
+    assert ask("consistently_top_locations", readings=RIVALS) == [
         (1.0, 0.0, 2, 1, 1, 2, False),
         (2.0, 0.0, 2, 2, 1, 1, False),
     ]
@@ -207,7 +207,7 @@ def test_the_strict_ranking_ignores_local_indexes_and_repeats(ask):
 
 
 def test_a_better_newcomer_pushes_a_location_out_of_the_top_quarter(ask):
-    staged = [(1, latitude, 0.0, written(0), "90", "uAQI", None, hour(0)) for latitude in (1.0, 2.0)]
+    staged = [(1, n, 0.0, written(0), "90", "uAQI", None, hour(0)) for n in (1.0, 2.0)]
     assert ask("top_quarter_changes", readings=series([10]), staged_records=staged) == [
         (timeframe, *change)
         for timeframe in ("2024-02 (February)", "All Time")
@@ -250,7 +250,8 @@ def test_the_popup_shows_the_chosen_timeframe(ask):
 def test_a_pin_gets_the_best_three_within_3000_metres(ask):
     values = {0: 10, 1000: 20, 2000: 30, 3000: 40, 3001: 99}
     readings = [row for metres, aqi in values.items() for row in series([aqi], north(metres))]
-    assert ask("pin_best_nearby", map_pins=[(7, "0, 0", None, None, hour(0))], readings=readings) == [
+    pins = [(7, "0, 0", None, None, hour(0))]
+    assert ask("pin_best_nearby", map_pins=pins, readings=readings) == [
         (7, 1, *north(3000), 3000, -95_959_595_999, 4),
         (7, 2, *north(2000), 2000, -96_969_696_999, 4),
         (7, 3, *north(1000), 1000, -97_979_797_999, 4),
@@ -348,9 +349,8 @@ def test_records_match_any_stored_copy_and_null_equals_null(ask):
     assert found == [(item[0], 2, 1, 1, True)]
 
 
-CALIBRATION = archived(
-    body(*((0, ("x", x), ("uAQI", y), ("flat", 1)) for x, y in [(0, 99), (0, 97), (10, 79), (10, 77)]))
-)
+PAIRS = [(0, 99), (0, 97), (10, 79), (10, 77)]
+CALIBRATION = archived(body(*((0, ("x", x), ("uAQI", y), ("flat", 1)) for x, y in PAIRS)))
 
 
 def test_a_local_index_needs_two_distinct_values_for_its_line(ask):
@@ -359,7 +359,7 @@ def test_a_local_index_needs_two_distinct_values_for_its_line(ask):
 
 
 def test_fallback_readings_follow_their_line_within_the_main_scale(ask):
-    readings = series([20, 500], code="x") + series([1], start=2, code="flat") + series([9], start=3)
+    readings = series([20, 500], code="x") + series([1], start=2, code="flat") + series([9])
     found = ask("calibrated_fallback_readings", raw_archive=[CALIBRATION], readings=readings)
     assert [(row[2], row[-1]) for row in found] == [(hour(0), pytest.approx(58)), (hour(1), 0)]
 
@@ -387,9 +387,8 @@ def test_a_backfill_accounts_for_requests_and_records(ask):
 def test_a_key_in_two_periods_is_counted_for_the_earlier_one(ask):
     answers = [(HERE, FIRST_WEEK, 200, body((168, ("uAQI", 1))))]
     answers += [(HERE, SECOND_WEEK, 200, body((168, ("uAQI", 2)), (169, ("uAQI", 2))))]
-    found = ask(
-        "backfill_resume_after_stop", locations=[(0, *HERE, None)], service_replies=replies(*answers)
-    )
+    tables = {"locations": [(0, *HERE, None)], "service_replies": replies(*answers)}
+    found = ask("backfill_resume_after_stop", **tables)
     assert found == [(hour(168 * week), 1, int(week < 2), 1, 0) for week in range(5)]
 
 
