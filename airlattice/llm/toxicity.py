@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlattice.llm import minhash
 from airlattice.llm.batches import HashIndex, Words, mix, owners, span_lists, text_slices
 from airlattice.llm.expressions import or_empty
 from airlattice.llm.tasks import bounded_sample, map_texts, on_whole_sample
@@ -24,7 +25,10 @@ from airlattice.runtime import stash
 STEM_BYTES = (4, 5, 6, 7)
 # The log of the likelihood ratio against chance that a feature needs to be given a weight.
 LEAST_SURPRISE = 6.0
+# A gamma prior keeps weights small, but leaves some to a telling feature that the sample happens to
+# show only beside others.
 L1_PENALTY = 0.3
+PRIOR_COUNT = 0.05
 BIAS_RANGE = (-4.0, 0.0)
 LEAK_RANGE = (0.005, 5.0)
 FIT_STEPS = 300
@@ -146,7 +150,8 @@ def _judge(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
 
 def _fit(sample: pa.Table, class_sizes: dict[bool, int]) -> pa.RecordBatch:
     texts, toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
-    features = HashIndex.of(_telling_features(texts, toxic))
+    unlike = _first_of_their_kind(texts, toxic)
+    features = HashIndex.of(_telling_features(texts.filter(unlike), toxic[unlike]))
     sentences, numbers, text_of = ([np.zeros(0, np.int64)] for _ in range(3))
     texts_seen = sentences_seen = 0
     for part in text_slices(texts):
@@ -179,6 +184,16 @@ def _fit(sample: pa.Table, class_sizes: dict[bool, int]) -> pa.RecordBatch:
     )
 
 
+def _first_of_their_kind(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
+    """Leave out near copies within a class, or every word of a copied text would seem telling."""
+    sketches = [minhash.signatures(*minhash.shingle(part, 3), 24) for part in text_slices(texts)]
+    bands = np.vstack([np.zeros((0, 24), np.uint16), *sketches]).view(np.uint64) + toxic[:, None]
+    is_first = np.ones(len(texts), bool)
+    for keys in bands.T:
+        is_first &= np.isin(np.arange(len(texts)), np.unique(keys, return_index=True)[1])
+    return is_first
+
+
 def _telling_features(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """The features that toxic texts hold far more often than chance would have it."""
     held, seen = defaultdict(list), 0
@@ -215,7 +230,7 @@ class _Bags(NamedTuple):
 def _maximise_likelihood(
     bags: _Bags, importance: np.ndarray, feature_count: int
 ) -> tuple[np.ndarray, float, float]:
-    """Non-negative sparse weights, the bias and the leak, by resilient steps (Rprop).
+    """Non-negative weights, the bias and the leak, by resilient steps (Rprop).
 
     Each value has its own stride, which grows while its gradient keeps its sign and else halves.
     """
@@ -230,7 +245,8 @@ def _maximise_likelihood(
         by_sentence = by_text[bags.text] / (1 + np.exp(-bias - evidence))
         by_weight = np.bincount(bags.feature, by_sentence[bags.sentence], feature_count)
         by_bias = by_sentence.sum() - by_text[bags.text].sum() / (1 + np.exp(-bias))
-        slope = np.sign(np.concatenate([by_weight + L1_PENALTY, [by_bias, by_text.sum()]]))
+        by_prior = L1_PENALTY - PRIOR_COUNT / (weights + 1e-9)
+        slope = np.sign(np.concatenate([by_weight + by_prior, [by_bias, by_text.sum()]]))
         turned, held = slope * heading < 0, slope * heading > 0
         stride = (stride * np.select([turned, held], [0.5, 1.2], 1)).clip(max=0.2)
         heading = np.where(turned, 0, slope)
