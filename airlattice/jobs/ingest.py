@@ -31,7 +31,7 @@ from airlattice.plans.requests import (
     distinct_points,
     select_rotation_group,
 )
-from airlattice.runtime import stash_observed
+from airlattice.runtime import stash_observed, tidy_scratch
 from airlattice.schemas import LOCATION
 from airlattice.sources.history import BACKFILL_RETRIES, WEEKLY_RETRIES, HistoryService
 from airlattice.sources.point_lists import read_point_list
@@ -77,6 +77,7 @@ class PeriodRecovery:
     rerun_rows: int
 
 
+@tidy_scratch()
 def weekly_ingest(
     workspace: Workspace,
     point_list: str,
@@ -102,6 +103,7 @@ def plan_backfill(workspace: Workspace, point_list: str, month: str) -> Backfill
     return BackfillPlan(periods, seen.points, backfill_requests(points, stored, periods))
 
 
+@tidy_scratch()
 def backfill_month(
     workspace: Workspace, point_list: str, service: HistoryService, month: str, as_of: datetime
 ) -> IngestReport:
@@ -112,6 +114,7 @@ def backfill_month(
     return _merge_and_publish(workspace, responses, "backfill", as_of, possible)
 
 
+@tidy_scratch()
 def resume_backfill(
     workspace: Workspace, point_list: str, service: HistoryService, month: str, as_of: datetime
 ) -> list[PeriodRecovery]:
@@ -131,6 +134,7 @@ def resume_backfill(
     return [PeriodRecovery(start, replayed[start], asked[start], rerun[start]) for start in starts]
 
 
+@tidy_scratch()
 def fetch_month(
     workspace: Workspace, locations: DataFrame, service: HistoryService, month: str
 ) -> DataFrame:

@@ -23,7 +23,7 @@ from airlattice.operators.records import (
     record_problems,
     within_span_of,
 )
-from airlattice.runtime import cached, materialize, observed, stash_observed
+from airlattice.runtime import cached, materialize, observed, stash_observed, tidy_scratch
 from airlattice.schemas import READING_KEY, READING_VALUES, STAGED_RECORDS
 from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import Layout, ParquetTable
@@ -49,6 +49,7 @@ class MergeReport:
     inserted_by_origin: Counter = field(default_factory=Counter, repr=False)
 
 
+@tidy_scratch()
 def merge_new_readings(
     batch: DataFrame, table: ReadingsTable, origin: str | None = None
 ) -> MergeReport:

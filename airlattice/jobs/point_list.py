@@ -10,7 +10,7 @@ from airlattice.jobs.workspace import Workspace
 from airlattice.operators.ordering import number_rows
 from airlattice.operators.records import round_coordinates
 from airlattice.plans.requests import ROTATION_GROUPS, backfill_points
-from airlattice.runtime import stash_observed
+from airlattice.runtime import stash_observed, tidy_scratch
 from airlattice.schemas import LOCATION
 from airlattice.sources.point_lists import SKIPPED_UPLOADS, scan_uploads, write_point_list
 from airlattice.sources.table import Layout
@@ -30,6 +30,7 @@ class EditionReport:
     rejected_records: int
 
 
+@tidy_scratch()
 def publish_point_list(
     workspace: Workspace, uploads: DataFrame, listed: DataFrame, path: str
 ) -> EditionReport:

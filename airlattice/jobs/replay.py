@@ -18,7 +18,7 @@ from airlattice.operators.responses import (
     rejected_objects,
     under_prefix,
 )
-from airlattice.runtime import materialize, stash_observed
+from airlattice.runtime import materialize, stash_observed, tidy_scratch
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ class ReplayReport:
     republished: bool
 
 
+@tidy_scratch()
 def replay_archive(
     workspace: Workspace, objects: DataFrame, as_of: datetime, prefix: str = ARCHIVE_PREFIX
 ) -> ReplayReport:

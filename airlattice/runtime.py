@@ -5,11 +5,14 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, suppress
+from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from airlattice.functions import exprs
+from airlattice.sources.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,6 +44,10 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What removes the tables of ``stash``: the innermost ``tidy_scratch``, or the end of the process.
+_UNTIL_EXIT = ExitStack()
+_removals = ContextVar("removals", default=_UNTIL_EXIT)
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder for a process that runs nothing but this library."""
@@ -92,13 +99,31 @@ def stash(frame: DataFrame, *partition_by: str) -> DataFrame:
 
     A checkpoint inherits its plan's size estimate, which each join multiplies. After some fifteen
     steps that number has millions of digits and planning stalls. A table has its real size.
+    It lasts until the process ends, or the ``tidy_scratch`` block in which it was made.
     """
     spark = frame.sparkSession
-    folder = scratch_folder(spark, "step")
+    parent = shared_folder(spark).rstrip("/")
+    new_folder = Storage(spark, parent).new_folder(parent, "step-", keep=False)
+    folder = _removals.get().enter_context(new_folder)
     frame.write.parquet(folder, partitionBy=list(partition_by))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def tidy_scratch() -> Iterator[None]:
+    """Remove what a block, or a decorated function, has stashed. Its results must not need that."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+@atexit.register
+def _remove_stashes() -> None:
+    # The JVM may be gone by now. The tables then stay for the scratch folder's retention policy.
+    with suppress(Py4JError, ConnectionError):
+        _UNTIL_EXIT.close()
+
+
 def observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation]:
     """Have the next write of ``frame`` compute named aggregates too, which saves a Spark job."""
     observation = Observation()

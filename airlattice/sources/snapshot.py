@@ -24,7 +24,7 @@ from airlattice.operators.map_views import (
     round_published_stats,
 )
 from airlattice.operators.ordering import number_rows
-from airlattice.runtime import stash_observed
+from airlattice.runtime import stash_observed, tidy_scratch
 from airlattice.schemas import LOCATION
 from airlattice.sources.storage import Storage
 
@@ -83,6 +83,7 @@ class Snapshot:
         )
 
 
+@tidy_scratch()
 def publish_snapshot(stats: DataFrame, path: str, generated_at: datetime) -> None:
     """Replace the document at ``path``. Until it is complete, readers see the previous one."""
     storage = Storage(stats.sparkSession, path)
@@ -132,6 +133,7 @@ def read_snapshot(spark: SparkSession, path: str) -> Snapshot:
     return _read_unsplit(spark, path)
 
 
+@tidy_scratch()
 def publish_lines(stats: DataFrame, folder: str) -> None:
     """Publish one JSON line per location, for lists too large for one document.
 

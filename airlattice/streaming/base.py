@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from airlattice.runtime import tidy_scratch
 from airlattice.sources.table import Layout, ParquetTable
 
 
@@ -34,7 +35,7 @@ class StreamJob(ABC):
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(tidy_scratch()(self.apply))
             .trigger(**trigger)
             .start()
         )

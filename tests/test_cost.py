@@ -185,6 +185,14 @@ def test_a_layer_replaces_only_its_own_timeframe(spark, workspace):
     ]
 
 
+def test_a_job_removes_its_own_scratch_tables_and_no_others(spark, workspace):
+    earlier, shared = runtime.stash(spark.range(3)), Path(runtime.shared_folder(spark))
+    before = set(shared.glob("step-*"))
+    inserted = load.load_records(staged(spark, range(2), "10"), workspace.readings()).inserted
+    assert set(shared.glob("step-*")) == before
+    assert (earlier.count(), inserted.count()) == (3, 2)
+
+
 def test_queries_leave_the_callers_settings_alone(spark):
     session = spark.newSession()
     before = session.conf.getAll
