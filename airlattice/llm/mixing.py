@@ -87,17 +87,19 @@ def mix_sources(
     exponent = bisect_exponent(totals, recipe)
     budgets = _budgets(totals, exponent, recipe)
 
-    group_name, plan_name = unused_name(docs, "_group"), unused_name(docs, "_plan")
-    plans = stash(_cut_last_epochs(blocks, budgets, recipe)).toDF(group_name, plan_name)
-    planned = lookup_join(docs.withColumn(group_name, group), plans, [group_name])
+    # A digest stands for the name, so that the plans' size follows from their number.
+    digest_name, plan_name = unused_name(docs, "_group"), unused_name(docs, "_plan")
+    plans = _cut_last_epochs(blocks, budgets, recipe).select(_digest(F.col("group")), "plan")
+    plans = stash(plans.toDF(digest_name, plan_name))
+    planned = lookup_join(docs.withColumn(digest_name, _digest(group)), plans, [digest_name])
     plan = F.col(plan_name)
-    turn = _turn(recipe, F.col(group_name), F.col("epoch"), F.col("block"))
+    turn = _turn(recipe, group, F.col("epoch"), F.col("block"))
     drawn = (
         planned.withColumns({"n_tokens": tokens, "weight": plan.weight, "block": block})
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), plan.whole_epochs)))
         .where((F.col("epoch") < plan.whole_epochs) | (turn <= plan.last_turn))
         .withColumn("position", (F.col("epoch") + turn) / (plan.whole_epochs + plan.last_turn))
-        .drop(group_name, plan_name)
+        .drop(digest_name, plan_name)
     )
     sources = budgets.select(F.col("group.name").alias("source"), "tokens", "weight", "budget")
     return Mixture(exponent, sources, drawn)
@@ -160,6 +162,10 @@ def _cut_last_epochs(blocks: DataFrame, budgets: DataFrame, recipe: Recipe) -> D
     )
 
 
+def _digest(group: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(group), 256))
+
+
 def _turn(recipe: Recipe, group: Column, epoch: Column, block: Column) -> Column:
     """A block's place in its epoch's permutation, above 0 and up to 1."""
     lot = F.xxhash64(F.lit(recipe.seed), group, epoch, block)
