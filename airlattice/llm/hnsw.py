@@ -2,7 +2,7 @@
 
 It follows Malkov and Yashunin, "Efficient and Robust Approximate Nearest Neighbor Search Using
 Hierarchical Navigable Small World Graphs" (2018). Many searches advance in lock step, so that each
-step is one array operation.
+step is one array operation. The graph works in single precision; callers score its finds exactly.
 """
 
 from typing import NamedTuple
@@ -13,6 +13,7 @@ from airlattice.llm.batches import offsets_of, ranges, run_offsets
 
 _SEARCHES_AT_ONCE = 128
 _EXPANSIONS_PER_STEP = 4
+_NO_NODE = np.iinfo(np.int64).max
 
 
 class Graph(NamedTuple):
@@ -26,13 +27,21 @@ class Graph(NamedTuple):
     layer_sizes: np.ndarray
     neighbours: np.ndarray
 
+    @classmethod
+    def of(cls, vectors: np.ndarray, layer_sizes: np.ndarray, neighbours: np.ndarray) -> "Graph":
+        """Scale the vectors, all alike, so that their products fit in single precision."""
+        typical = np.median(np.abs(vectors).max(1))
+        single = (vectors / typical).clip(-1e15, 1e15).astype(np.float32)
+        return cls(single, layer_sizes, neighbours.reshape(layer_sizes.sum(), -1))
+
     @classmethod
     def build(cls, vectors: np.ndarray, degree: int, beam: int) -> "Graph":
         """Insert the vectors in growing batches, linking each to ``degree`` others per layer."""
         sizes = [len(vectors)]
         while sizes[-1] > degree:
             sizes.append(sizes[-1] // degree)
-        graph = cls(vectors, np.array(sizes), np.full((sum(sizes), 2 * degree + 1), -1, np.int32))
+        no_links = np.full((sum(sizes), 2 * degree + 1), -1, np.int32)
+        graph = cls.of(vectors, np.array(sizes), no_links)
         done = 1
         while done < len(vectors):
             batch = np.arange(done, min(2 * done, done + _SEARCHES_AT_ONCE, len(vectors)))
@@ -48,50 +57,52 @@ class Graph(NamedTuple):
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
         """For each query the best ``beam`` nodes found, best first, padded with -1."""
-        found = []
+        queries, found = (queries / np.abs(queries).max(1, keepdims=True)).astype(np.float32), []
         for at in range(0, len(queries), _SEARCHES_AT_ONCE):
             some = queries[at : at + _SEARCHES_AT_ONCE]
             nodes = np.zeros((len(some), 1), np.int32)
             for level in reversed(range(len(self.layer_sizes))):
-                nodes, _ = self._explore(level, some, nodes[:, 0], 1 if level else beam)
+                nodes = self._explore(level, some, nodes[:, 0], 1 if level else beam)
             found.append(nodes)
         return np.concatenate(found)
 
     def _explore(
         self, level: int, queries: np.ndarray, entries: np.ndarray, beam: int
-    ) -> tuple[np.ndarray, np.ndarray]:
+    ) -> np.ndarray:
         """Best-first search of one layer, until each query has expanded its ``beam`` best nodes."""
-        layer, rows = self.layer(level), np.arange(len(queries))
-        nodes = np.full((len(queries), beam), -1, np.int32)
-        scores = np.full(nodes.shape, -np.inf)
-        nodes[:, 0], scores[:, 0] = entries, np.vecdot(queries, self.vectors[entries])
-        is_open = nodes >= 0
-        # The last column stands for the padding, which counts as seen.
-        seen = np.zeros((len(queries), len(layer) + 1), bool)
-        seen[:, -1] = seen[rows, entries] = True
-        while len(rows := np.flatnonzero(is_open.any(1))):
-            column, reached = rows[:, None], []
+        layer = self.layer(level)
+        best = np.full((len(queries), beam), _NO_NODE)
+        # Each query has a stretch of flags. The one before it stands for the padding.
+        origins = np.arange(len(queries))[:, None] * (len(layer) + 1) + 1
+        unseen = np.ones(len(queries) * (len(layer) + 1), bool)
+        unseen[origins - 1] = unseen[origins + entries[:, None]] = False
+        best[:, 0] = _pack(np.vecdot(queries, self.vectors[entries]), entries)
+        while len(rows := np.flatnonzero((is_open := (best & 1) == 0).any(1))):
+            is_open, own, reached, is_new = is_open[rows], origins[rows], [], []
             for _ in range(min(beam, _EXPANSIONS_PER_STEP)):
-                best = is_open[rows].argmax(1)
-                is_open[rows, best] = False
-                around = layer[nodes[rows, best]]
-                for part in (around[:, :1], around[:, 1:]):
-                    reached.append(np.where(seen[column, part], -1, part))
-                    seen[column, part] = True
-            reached = np.hstack(reached)
-            merged = np.hstack([scores[rows], self._products(queries[rows], reached)])
-            order = np.argsort(-merged, axis=1)[:, :beam]
-            scores[rows] = np.take_along_axis(merged, order, 1)
-            nodes[rows] = np.take_along_axis(np.hstack([nodes[rows], reached]), order, 1)
-            is_open[rows] = np.take_along_axis(np.hstack([is_open[rows], reached >= 0]), order, 1)
-        return nodes, scores
+                first = is_open.argmax(1)
+                is_open[np.arange(len(rows)), first] = False
+                best[rows, first] |= 1
+                reached.append(layer.take(_nodes(best[rows, first]), axis=0))
+                for flags in (own + reached[-1][:, :1], own + reached[-1][:, 1:]):
+                    is_new.append(unseen.take(flags))
+                    unseen[flags] = False
+            is_new = np.hstack(is_new)
+            counts, nodes = is_new.sum(1), np.hstack(reached).take(np.flatnonzero(is_new))
+            merged = np.full((len(rows), beam + counts.max()), _NO_NODE)
+            merged[:, :beam] = best[rows]
+            places = ranges(np.arange(len(rows)) * merged.shape[1] + beam, counts)
+            merged.put(places, _pack(self._products(queries, rows.repeat(counts), nodes), nodes))
+            merged.sort()
+            best[rows] = merged[:, :beam]
+        return np.where(best == _NO_NODE, -1, _nodes(best))
 
     def _insert(self, batch: np.ndarray, degree: int, beam: int) -> None:
         entries = np.zeros(len(batch), np.int32)
         for level in reversed(range(len(self.layer_sizes))):
             new = batch[batch < self.layer_sizes[level]]
             width = beam if len(new) else 1
-            found, scores = self._explore(level, self.vectors[batch], entries, width)
+            found = self._explore(level, self.vectors[batch], entries, width)
             entries = found[:, 0]
             if not len(new):
                 continue
@@ -99,7 +110,7 @@ class Graph(NamedTuple):
             mates = np.where(new < new[:, None], new, -1)
             among = np.where(mates >= 0, self.vectors[new] @ self.vectors[new].T, -np.inf)
             candidates = np.hstack([found[: len(new)], mates])
-            scores = np.hstack([scores[: len(new)], among])
+            scores = np.hstack([self._nearness(new, found[: len(new)]), among])
             chosen = self._spread_out(candidates, scores, 3 * degree, degree)
             layer = self.layer(level)
             layer[new, 0], layer[new, 1 : 1 + chosen.shape[1]] = new - 1, chosen
@@ -119,7 +130,7 @@ class Graph(NamedTuple):
         full = np.flatnonzero(held + gained > room)
         for at in range(0, len(full), _SEARCHES_AT_ONCE):
             some = full[at : at + _SEARCHES_AT_ONCE]
-            scores = self._products(self.vectors[nodes[some]], links[some])
+            scores = self._nearness(nodes[some], links[some])
             kept = self._spread_out(links[some], scores, 2 * room, room * 3 // 4)
             layer[nodes[some], 1:] = -1
             layer[nodes[some], 1 : 1 + kept.shape[1]] = kept
@@ -130,21 +141,33 @@ class Graph(NamedTuple):
         """Prefer candidates nearer to the node than to any chosen before them, then the nearest."""
         order = np.argsort(-scores, axis=1)[:, :considered]
         candidates, scores = (np.take_along_axis(each, order, 1) for each in (candidates, scores))
-        vectors = self.vectors[candidates]
-        shadows = vectors @ vectors.transpose(0, 2, 1) > scores[:, None, :]
-        shadowed = candidates < 0
-        for at in range(candidates.shape[1] - 1):
-            shadowed[:, at + 1 :] |= shadows[:, at, at + 1 :] & ~shadowed[:, at, None]
-        order = np.argsort(shadowed, axis=1, kind="stable")[:, :wanted]
+        vectors = self.vectors.take(candidates, axis=0)
+        shadows = vectors @ vectors.transpose(0, 2, 1).copy() > scores[:, None, :]
+        shadows, shadowed = shadows.transpose(1, 2, 0).copy(), (candidates < 0).T.copy()
+        for at in range(len(shadowed) - 1):
+            shadowed[at + 1 :] |= shadows[at, at + 1 :] & ~shadowed[at]
+        order = np.argsort(shadowed.T, axis=1, kind="stable")[:, :wanted]
         return np.take_along_axis(candidates, order, 1)
 
-    def _products(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Each query's inner product with its row of nodes. Padding scores lowest."""
-        scores = np.full(nodes.shape, -np.inf)
-        rows, places = np.nonzero(nodes >= 0)
-        step = max(1, (1 << 16) // self.vectors.shape[1])
-        for at in range(0, len(rows), step):
-            row, place = rows[at : at + step], places[at : at + step]
-            near = self.vectors.take(nodes[row, place], axis=0)
-            scores[row, place] = np.vecdot(queries.take(row, axis=0), near)
-        return scores
+    def _nearness(self, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Each node's inner product with its row of others. Padding scores lowest."""
+        products = self.vectors.take(others, axis=0) @ self.vectors[nodes, :, None]
+        return np.where(others >= 0, products[..., 0], -np.inf)
+
+    def _products(self, queries: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The inner product of each given query and node, in portions that fit the cache."""
+        products, step = np.empty(len(rows), np.float32), (1 << 15) // queries.shape[1] + 1
+        for part in (slice(at, at + step) for at in range(0, len(rows), step)):
+            near = self.vectors.take(nodes[part], axis=0)
+            np.vecdot(queries.take(rows[part], axis=0), near, out=products[part])
+        return products
+
+
+def _pack(scores: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    """Integers that sort the best score first. The last bit is left to mark an expanded node."""
+    bits = (-scores).view(np.int32)
+    return (bits ^ (bits >> 31 & 0x7FFFFFFF)).astype(np.int64) << 32 | nodes << 1
+
+
+def _nodes(packed: np.ndarray) -> np.ndarray:
+    return packed.astype(np.int32) >> 1

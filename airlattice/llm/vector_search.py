@@ -104,7 +104,8 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
 
 def _grouped(rows: DataFrame, groups: int, *keys: str) -> GroupedData:
     """Group on enough tasks that few get two groups, since a group is small but much work."""
-    return rows.repartition(3 * groups, *keys).groupBy(*keys)
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(3 * min(groups, most), *keys).groupBy(*keys)
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -117,7 +118,7 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     members = np.unique(np.stack([np.argsort(shuffled)[node_of], rows["id"].to_numpy()]), axis=1)
     graph = Graph.build(vectors[shuffled], degree, beam)
     arrays = {
-        "vectors": graph.vectors.ravel(),
+        "vectors": vectors[shuffled].ravel(),
         "layer_sizes": graph.layer_sizes.astype(np.int32),
         "neighbours": graph.neighbours.ravel(),
         "copies": np.bincount(members[0]).astype(np.int32),
@@ -138,11 +139,11 @@ def _search_shard(
         for name in ("vectors", "layer_sizes", "neighbours", "copies", "ids")
     )
     queries, query_ids = _matrix(block), block["id"].to_numpy()
-    graph = Graph(vectors.reshape(sizes[0], -1), sizes, links.reshape(sizes.sum(), -1))
-    nodes = graph.search(queries, beam)
+    vectors = vectors.reshape(sizes[0], -1)
+    nodes = Graph.of(vectors, sizes, links).search(queries, beam)
     query, place = np.nonzero(nodes >= 0)
     node, score = nodes[query, place], np.zeros(len(query))
-    for asked, stored in zip(queries.T, graph.vectors.T, strict=True):
+    for asked, stored in zip(queries.T.copy(), vectors.T.copy(), strict=True):
         score += asked[query] * stored[node]
 
     # Copies tie, so only the first ids of a node can make the list, the query's own aside.
