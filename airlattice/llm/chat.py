@@ -116,8 +116,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = BRACKETS) -> DataFra
 
     A part holds ``TURNS_PER_PART`` turn numbers, so most conversations are one row. It has its
     ``segments`` ``(text, loss)``, their concatenation ``text``, and the ``loss_spans`` in that.
-    It also tells of the whole conversation whether its order ``is_valid`` and whether it
-    ``is_complete``. Invalid conversations are formatted like any other, for the caller to filter.
+    It also tells the whole conversation's ``n_parts``, whether its order ``is_valid`` and whether
+    it ``is_complete``. Invalid ones are formatted like any other, for the caller to filter.
 
     A null text or role is empty. Null turns come last, rows with the same turn all stay, ordered
     by role and text, and rows without an id form one conversation. Long texts are never cut.
@@ -143,6 +143,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = BRACKETS) -> DataFra
             "segments",
             F.array_join("segments.text", "").alias("text"),
             _loss_spans(F.col("segments")).alias("loss_spans"),
+            "n_parts",
             "is_valid",
             "is_complete",
         )
@@ -200,6 +201,7 @@ def _check_order(parts: DataFrame, order: TurnOrder) -> DataFrame:
         .select(
             "chat",
             F.explode("parts.part").alias("part"),
+            F.size("parts").alias("n_parts"),
             (F.col("state") != rejected).alias("is_valid"),
             F.col("state").isin(*map(states.index, order.complete)).alias("is_complete"),
         )

@@ -71,6 +71,7 @@ def chat_round_trip(turns: DataFrame, template: chat.ChatTemplate = chat.BRACKET
         .select(
             "conv_id",
             "part",
+            "n_parts",
             "is_valid",
             "is_complete",
             F.size("turns").alias("n_turns"),
@@ -79,8 +80,19 @@ def chat_round_trip(turns: DataFrame, template: chat.ChatTemplate = chat.BRACKET
             F.length(text).alias("chars"),
         )
     )
-    return (
-        parts.repartition("conv_id")
+    whole = parts.where("n_parts = 1").select(
+        "conv_id",
+        "n_turns",
+        F.sha2("turns", 256),
+        F.length("learnt"),
+        F.sha2("learnt", 256),
+        "chars",
+        "is_valid",
+        "is_complete",
+    )
+    joined = (
+        parts.where("n_parts > 1")
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
         .mapInArrow(
             _digest_chats,
@@ -88,6 +100,7 @@ def chat_round_trip(turns: DataFrame, template: chat.ChatTemplate = chat.BRACKET
             "loss_sha256 string, formatted_chars bigint, is_valid boolean, is_complete boolean",
         )
     )
+    return joined.union(whole)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
