@@ -4,6 +4,7 @@ from airlattice.functions import quoted
 
 _TOKEN = quoted(r'(?s)"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.')
 _ENDLESS_DIGITS = quoted(r"([0-9]{300})[0-9]+")
+_SAFE_OPENINGS = 990
 _OPTIONS = """map('columnNameOfCorruptRecord', '_corrupt',
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"""
 
@@ -26,8 +27,10 @@ def strict_object(text: str, fields: str, read_depth: int = 8) -> str:
         AND get(list._items, 0)._seal = xxhash64({text})
         AND get(list._items, 2)._seal = xxhash64({text})"""
     attempt = f"transform(array({parsed}), list -> if({intact}, get(list._items, 1), NULL))[0]"
+    openings = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
+    may_help = f"({openings} > {_SAFE_OPENINGS} OR {text} RLIKE {_ENDLESS_DIGITS})"
     return f"""aggregate(array(false, true), CAST(NULL AS struct<_seal bigint, {fields}>),
-        (found, hoist) -> coalesce(found, {attempt}))"""
+        (found, hoist) -> if(NOT hoist OR (found IS NULL AND {may_help}), {attempt}, found))"""
 
 
 def _hoisted(text: str, divider: str, depth: int) -> str:

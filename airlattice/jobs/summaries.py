@@ -5,13 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from airlattice.functions import exprs
 from airlattice.operators.merge import clustered
 from airlattice.operators.series import daily_summary
+from airlattice.operators.sites import SITE, by_site
 from airlattice.operators.sketches import AREA_SUMMARIES, area_summaries
-from airlattice.operators.stats import (
-    add_all_time,
-    label_months,
-    monthly_value_counts,
-    scored_stats,
-)
+from airlattice.operators.stats import label_months, monthly_value_counts, scored_stats
 from airlattice.schemas import LOCATION
 from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import Layout, ParquetTable, split_partition
@@ -89,11 +85,13 @@ class StatsTable:
         stale = readings.rewritten_since(since)
         fresh = readings.read(touched - stale, since).unionByName(readings.read(stale))
         undone = self._counts.read(stale).selectExpr(*LOCATION, "month", "aqi", "-weight AS weight")
-        changes = add_all_time(monthly_value_counts(fresh).unionByName(undone))
-        return clustered(
-            changes.selectExpr("*", f"{readings.manifest.version}L AS counted_at")
-            .unionByName(self._counts.read(touched))
-            .groupBy(*LOCATION, "month", "aqi")
+        changes = monthly_value_counts(fresh).unionByName(undone)
+        rows = by_site(self._counts.read(touched).unionByName(changes, allowMissingColumns=True))
+        spans = "explode(nvl2(counted_at, array(month), array(month, NULL))) AS month"
+        return (
+            rows.selectExpr("* EXCEPT (month)", spans)
+            .fillna({"counted_at": readings.manifest.version})
+            .groupBy(*SITE, "month", "aqi")
             .agg(*exprs("sum(weight) AS weight", "max(counted_at) AS counted_at"))
             .where("weight > 0")
         )
@@ -106,8 +104,8 @@ class StatsTable:
             gained = counts.where(f"counted_at > {since}").select(*key).distinct()
             counts = counts.join(gained, key, "left_semi")
             stored = self._stats.read(touched).selectExpr("*", f"{_SPAN} AS span")
-            kept = stored.join(gained, key, "left_anti").drop("span")
-        return clustered(label_months(scored_stats(counts, ["month"])).unionByName(kept))
+            kept = clustered(stored.join(gained, key, "left_anti").drop("span"))
+        return label_months(scored_stats(counts, ["month"])).unionByName(kept)
 
 
 def _replace_days(table: ParquetTable, days: DataFrame) -> None:

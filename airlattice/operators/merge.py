@@ -8,6 +8,7 @@ from airlattice.functions import exprs
 from airlattice.functions.clock import epoch_hour
 from airlattice.operators.joins import salted_join
 from airlattice.operators.records import round_coordinates
+from airlattice.operators.sites import SITE_HASH
 from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES
 
 _VALUES = ", ".join(READING_VALUES)
@@ -103,4 +104,4 @@ def clustered(rows: DataFrame) -> DataFrame:
 
     Unlike a plain repartition, this merges small partitions and splits that of a hot location.
     """
-    return rows.hint("rebalance", *LOCATION)
+    return rows.selectExpr("*", f"{SITE_HASH} AS _site").hint("rebalance", "_site").drop("_site")

@@ -17,11 +17,13 @@ RESPONSE_FIELDS = (
 )
 
 # Spark would pass a value with a fraction or an exponent through a double. Quoted, it stays exact.
-_INEXACT_VALUE = quoted(
-    r'("(?:a|\\u0061)(?:q|\\u0071)(?:i|\\u0069)"\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+# The plain spelling of its name is much faster to look for than all those with escapes.
+_INEXACT = r"\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+_PLAIN, _ESCAPED = (
+    f"""regexp_replace(body, {quoted(name + _INEXACT)}, '"aqi":"$1"')"""
+    for name in ('"aqi"', r'"(?:a|\\u0061)(?:q|\\u0071)(?:i|\\u0069)"')
 )
-_EXACT_BODY = f"""regexp_replace(body, {_INEXACT_VALUE}, '$1"$2"')"""
+_EXACT_BODY = f"if(contains(body, {quoted(r'\u00')}), {_ESCAPED}, {_PLAIN})"
 _IS_WELL_FORMED = """_document IS NOT NULL AND exists(
     _document.hoursInfo, entry -> entry IS NULL OR exists(entry.indexes, index -> index IS NULL)
 ) IS NOT TRUE"""

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from airlattice.schemas import LOCATION
 
+SITE_HASH = "xxhash64(latitude, longitude)"
 SITE = ("site", *LOCATION)
 PER_SITE = f"PARTITION BY {', '.join(SITE)}"
 
 
 def by_site(frame: DataFrame) -> DataFrame:
     """Add ``site`` and partition by it. Steps keyed by ``SITE`` and more then need no shuffle."""
-    return frame.selectExpr("*", "xxhash64(latitude, longitude) AS site").repartition("site")
+    return frame.selectExpr("*", f"{SITE_HASH} AS site").repartition("site")

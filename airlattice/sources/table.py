@@ -27,13 +27,14 @@ from pyspark.sql.types import StructType
 
 from airlattice.functions import exprs
 from airlattice.operators.joins import broadcast_if_small
+from airlattice.operators.sites import SITE_HASH
 from airlattice.runtime import cached
 from airlattice.sources.storage import Storage
 
 Progress = Mapping[str, int]
 
 BUCKETS_SETTING = "spark.airlattice.locationBuckets"
-DEFAULT_BUCKETS = 8
+DEFAULT_BUCKETS = 4
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -196,8 +197,8 @@ class ParquetTable:
         return [each for each in self.manifest.folders if _is_among(_partition(each), partitions)]
 
     def _partition_columns(self) -> dict[str, str]:
-        # This is the hash by which Spark shuffles, so a task of ``clustered`` rows has few buckets.
-        bucket = {"bucket": f"pmod(hash(latitude, longitude), {self.buckets})"}
+        # Spark shuffles by the same hash, so after a shuffle by site a task has few buckets.
+        bucket = {"bucket": f"pmod(hash({SITE_HASH}), {self.buckets})"}
         return {self.layout.partition_name: self.layout.partition_value} | (
             bucket if self.buckets else {}
         )

@@ -82,9 +82,10 @@ def test_an_ignored_field_may_be_of_any_depth_but_must_be_valid(spark):
 
 def test_values_keep_all_their_digits(spark):
     values = ["72.00000000000000000001", "9007199254740993.0", "7.2e1", "72.0", "1.5.3", "072.0"]
-    records = archive_records(objects(spark, [response(value) for value in values]))
+    bodies = [response(value) for value in values]
+    records = archive_records(objects(spark, [*bodies, bodies[1].replace("aqi", r"a\u0071i")]))
     found = rows_of(records.select("latitude", "aqi"))
-    assert found == [(0, None), (1, 9007199254740993), (2, 72), (3, 72)]
+    assert found == [(0, None), (1, 9007199254740993), (2, 72), (3, 72), (6, 9007199254740993)]
 
 
 def test_the_field_profile_reaches_any_depth(spark):
