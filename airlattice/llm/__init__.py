@@ -1,5 +1,5 @@
 """Prepare text for training language models: scan, clean, de-duplicate, search, format and mix.
 
-Operators that judge one text at a time return their input with more columns. A column that
+Operators that examine one text at a time return their input with more columns. A column that
 already has the name of a result is replaced; all other columns pass through untouched.
 """

@@ -39,7 +39,7 @@ def scan_licenses(
     a similarity of 1, or for none, is found at every place where it stands, overlaps included.
 
     Null and empty texts have no words and no licenses, and a template without words matches
-    nothing. Long texts are scanned whole. Rows with a repeated or null key are each judged by
+    nothing. Long texts are scanned whole. Rows with a repeated or null key are each scanned by
     their own text. Other columns are ignored, and an empty table gives no rows.
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates

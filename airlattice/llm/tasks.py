@@ -12,12 +12,12 @@ from airlattice.llm.batches import text_slices
 _OVERDRAW = 3
 
 
-def map_texts(text: Column | str, judge: Callable[[pa.Array], pa.Array], result: str) -> Column:
-    """Apply ``judge`` to small slices of whole texts. No other column leaves the JVM."""
+def map_texts(text: Column | str, scan: Callable[[pa.Array], pa.Array], result: str) -> Column:
+    """Apply ``scan`` to small slices of whole texts. No other column leaves the JVM."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.concat_arrays([judge(part) for part in text_slices(texts)])
+            yield pa.concat_arrays([scan(part) for part in text_slices(texts)])
 
     # The flag keeps Spark from running the function a second time for a filter on its result.
     return F.arrow_udf(over_slices, result).asNondeterministic()(text)
