@@ -176,9 +176,9 @@ class _Join:
         return _dealt(survivors.join(sets, "node"), "tile", "node")
 
     def _tiles(self) -> DataFrame:
-        band_bytes = 2 * self.similarity.band_values
+        width = self.similarity.band_values
         band = f"explode(sequence(0, {self.similarity.bands - 1})) AS band"
-        values = f"substring(signature, band * {band_bytes} + 1, {band_bytes})"
+        values = f"substring(signature, band * {width} + 1, {width})"
         places = self.nodes.selectExpr("*", band).selectExpr(
             "node", "size", "band", f"xxhash64(band, {values}) AS bucket"
         )
@@ -241,7 +241,7 @@ def _prune_tiles(
     steps = similarity.pruning_steps()
     for tiles in whole_groups(batches, "tile"):
         tile, side, node, band = (tiles[name].to_numpy() for name in tiles.column_names[:4])
-        sketches = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint16)
+        sketches = np.frombuffer(b"".join(tiles["signature"].to_pylist()), np.uint8)
         sketches = sketches.reshape(len(tile), similarity.values)
         by_band = sketches.reshape(len(tile), similarity.bands, -1)
         band_keys = (by_band @ minhash.odd_factors(similarity.band_values)).T.copy()

@@ -22,15 +22,15 @@ class Similarity:
 
     A pair is a candidate if all ``band_values`` MinHash values of one of the ``bands`` agree. It
     is pruned once its chance of reaching the threshold falls below ``tolerance``. The defaults
-    lose about one in 100,000 pairs at exactly 0.8, and one in 100 million at 0.85. A lower
+    lose under one in 100 million pairs at exactly 0.8, and far fewer above that. A lower
     threshold needs more or shorter bands.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
-    bands: int = 32
+    bands: int = 48
     band_values: int = 5
-    tolerance: float = 1e-6
+    tolerance: float = 1e-10
 
     def __post_init__(self):
         if min(self.shingle_words, self.bands, self.band_values) < 1:
@@ -87,15 +87,16 @@ def shingle(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(shingles: np.ndarray, counts: np.ndarray, values: int) -> np.ndarray:
-    """The low 16 bits of each text's least shingle under ``values`` permutations.
+    """One byte of each text's least shingle under each of ``values`` permutations.
 
     Cutting the values short can only add matches, so it never prunes a pair.
     """
     short, starts = (shingles >> 32).astype(np.uint32), offsets_of(counts)[:-1]
-    permuted, least = np.empty_like(short), np.empty((len(counts), values), np.uint16)
+    permuted, least = np.empty_like(short), np.empty((len(counts), values), np.uint32)
     for at, factor in enumerate(odd_factors(values).astype(np.uint32)):
         least[:, at] = np.minimum.reduceat(np.multiply(short, factor, out=permuted), starts)
-    return least
+    # The low bits of a product depend only on those of the shingle, so they are mixed first.
+    return mix(least.astype(np.uint64)).astype(np.uint8)
 
 
 def prune(

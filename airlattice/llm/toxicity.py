@@ -186,8 +186,8 @@ def _fit(sample: pa.Table, class_sizes: dict[bool, int]) -> pa.RecordBatch:
 
 def _first_of_their_kind(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
     """Leave out near copies within a class, or every word of a copied text would seem telling."""
-    sketches = [minhash.signatures(*minhash.shingle(part, 3), 24) for part in text_slices(texts)]
-    bands = np.vstack([np.zeros((0, 24), np.uint16), *sketches]).view(np.uint64) + toxic[:, None]
+    sketches = [minhash.signatures(*minhash.shingle(part, 3), 12) for part in text_slices(texts)]
+    bands = np.vstack([np.zeros((0, 12), np.uint8), *sketches]).view(np.uint32) + toxic[:, None]
     is_first = np.ones(len(texts), bool)
     for keys in bands.T:
         is_first &= np.isin(np.arange(len(texts)), np.unique(keys, return_index=True)[1])

@@ -62,15 +62,20 @@ def test_the_posterior_is_the_tail_of_the_beta_distribution():
 
 
 def test_the_first_step_prunes_distant_pairs(prose):
-    passage, similarity = prose(30), Similarity()
+    passage, similarity = prose(30), Similarity(tolerance=1e-6)
     sharing = [f"{prose(100)} {passage}" for _ in range(50)]
     shingled = minhash.shingle(pa.array([*sharing, sharing[0] + " more"]), 5)
     sketches, steps = minhash.signatures(*shingled, similarity.values), similarity.pruning_steps()
-    for some in (steps[:1], steps):
+    for some in (steps[:1], steps, Similarity().pruning_steps()):
         left, right = minhash.prune(sketches, *np.triu_indices(51, 1), some)
         assert (left.tolist(), right.tolist()) == ([0], [50])
 
 
+def test_unrelated_short_texts_share_no_band():
+    shingled = minhash.shingle(pa.array([f"w{number}" for number in range(5000)]), 5)
+    assert len(np.unique(minhash.signatures(*shingled, 5), axis=0)) == 5000
+
+
 def test_bands_that_would_miss_pairs_are_refused():
     with pytest.raises(ValueError, match="miss pairs"):
         Similarity(threshold=0.5)
