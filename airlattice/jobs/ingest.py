@@ -168,13 +168,13 @@ def _sift(
     workspace: Workspace, archived: DataFrame, job_name: str, as_of: datetime
 ) -> tuple[DataFrame, Row]:
     """Parse responses once: quarantine those with a reason, and return the records and counts."""
-    judged = keep_preferred_indexes(parse_responses(archived)).selectExpr(
+    sorted_out = keep_preferred_indexes(parse_responses(archived)).selectExpr(
         "* EXCEPT (body, error)",
         f"{_REASON} AS reason",
         "if(reason IS NULL, NULL, coalesce(body, error)) AS text",
     )
     sifted, seen = stash_observed(
-        judged,
+        sorted_out,
         "count(*) AS requests",
         "count_if(outcome = 'ok') AS succeeded",
         *(f"count_if(reason = '{reason}') AS {reason}" for reason in REASONS),
