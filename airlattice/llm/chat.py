@@ -15,9 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlattice.llm.expressions import or_empty, running, span
+from airlattice.operators.joins import broadcast_if_small
+from airlattice.operators.ordering import number_rows
+from airlattice.runtime import stash
 
 TURNS_PER_PART = 256
 
+_STRETCH = ["chat", "stretch"]
+_PART = [*_STRETCH, "piece"]
+
 
 class TurnFormat(NamedTuple):
     """What stands around a role's text, and whether the text and the closing are learnt."""
@@ -114,28 +120,29 @@ HEADERS = ChatTemplate(
 def format_chats(turns: DataFrame, template: ChatTemplate = BRACKETS) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per ``part``.
 
-    A part holds ``TURNS_PER_PART`` turn numbers, so most conversations are one row. It has its
-    ``segments`` ``(text, loss)``, their concatenation ``text``, and the ``loss_spans`` in that.
-    It also tells the whole conversation's ``n_parts``, whether its order ``is_valid`` and whether
-    it ``is_complete``. Invalid ones are formatted like any other, for the caller to filter.
+    Parts count from 0 and hold ``TURNS_PER_PART`` rows at most, so most conversations are one.
+    Each has its ``segments`` ``(text, loss)``, their concatenation ``text``, and the ``loss_spans``
+    in that. It also tells the whole conversation's ``n_parts``, whether its order ``is_valid`` and
+    whether it ``is_complete``. Invalid ones are formatted like any other, for the caller to filter.
 
-    A null text or role is empty. Null turns come last, rows with the same turn all stay, ordered
-    by role and text, and rows without an id form one conversation. Long texts are never cut.
-    Other columns are ignored, and an empty table gives no rows.
+    A null text or role is empty. Null turns come last, rows with the same turn all stay, however
+    many, ordered by role and text, and rows without an id form one conversation. Long texts are
+    never cut. Other columns are ignored, and an empty table gives no rows.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     said = F.struct(number, or_empty("role").alias("role"), or_empty("text").alias("text"))
     # Wrapped in a struct, a null id joins like any other.
-    place = [F.struct("conv_id").alias("chat"), F.floor(number / TURNS_PER_PART).alias("part")]
+    placed = turns.select(F.struct("conv_id"), F.floor(number / TURNS_PER_PART), said)
+    rows = _cut_crowded_stretches(placed.toDF(*_STRETCH, "said"))
 
     def parts(of: Column) -> DataFrame:
-        return turns.groupBy(*place).agg(F.sort_array(F.collect_list(of)).alias("turns"))
+        return rows.groupBy(*_PART).agg(F.sort_array(F.collect_list(of)).alias("turns"))
 
-    verdicts = _check_order(parts(said.dropFields("text")), template.order)
+    verdicts = _check_order(parts(F.col("said").dropFields("text")), template.order)
     segments = F.flatten(F.transform("turns", lambda turn: _segments(turn, template)))
     return (
-        parts(said)
-        .join(verdicts, ["chat", "part"])
+        parts(F.col("said"))
+        .join(verdicts, _PART)
         .withColumn("segments", segments)
         .select(
             "chat.conv_id",
@@ -173,8 +180,32 @@ def read_turns(text: Column, template: ChatTemplate = BRACKETS) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"(?s){one_turn}"), 0), read)
 
 
+def _cut_crowded_stretches(rows: DataFrame) -> DataFrame:
+    """Add ``piece``, which cuts each stretch of turn numbers that repeats or nulls overfill."""
+    sizes = rows.groupBy(*_STRETCH).count()
+    crowded = stash(sizes.where(F.col("count") > TURNS_PER_PART).select(*_STRETCH))
+    uncut = rows.selectExpr("*", "0L AS piece")
+    if not (count := crowded.count()):
+        return uncut
+    crowded = broadcast_if_small(crowded, count)
+    # Equal rows would sort into one task. They are counted, and dealt out again with numbers.
+    copy = f"explode(sequence(first, least(first + {TURNS_PER_PART - 1}, count))) AS copy"
+    distinct = (
+        rows.join(crowded, _STRETCH, "left_semi")
+        .groupBy(*rows.columns)
+        .count()
+        .selectExpr("*", f"explode(sequence(1L, count, {TURNS_PER_PART}L)) AS first")
+        .repartition(*rows.columns, "first")
+        .selectExpr(*rows.columns, copy)
+    )
+    cut = number_rows(distinct, _STRETCH, ["said", "copy"]).selectExpr(
+        *rows.columns, f"(position - 1) div {TURNS_PER_PART} AS piece"
+    )
+    return uncut.join(crowded, _STRETCH, "left_anti").unionByName(cut)
+
+
 def _check_order(parts: DataFrame, order: TurnOrder) -> DataFrame:
-    """Run the machine over each conversation, and give every part the verdict."""
+    """Run the machine over each conversation, and give every part its number and the verdict."""
     states = list(order.moves)
     rejected = len(states)
     roles = sorted({role for allowed in order.moves.values() for role in allowed})
@@ -193,15 +224,17 @@ def _check_order(parts: DataFrame, order: TurnOrder) -> DataFrame:
         lambda reached, moves: F.transform(reached, lambda state: moves[state]),
     )
     last_state = F.aggregate("parts.moves", F.lit(0), lambda state, moves: moves[state])
+    summary = F.struct("stretch", "piece", from_every_state.alias("moves"))
+    numbered = F.transform("parts", lambda one, at: one.dropFields("moves").withField("part", at))
     return (
-        parts.select("chat", F.struct("part", from_every_state.alias("moves")).alias("summary"))
+        parts.select("chat", summary.alias("summary"))
         .groupBy("chat")
         .agg(F.sort_array(F.collect_list("summary")).alias("parts"))
-        .withColumn("state", last_state)
+        .withColumns({"state": last_state, "n_parts": F.size("parts")})
         .select(
             "chat",
-            F.explode("parts.part").alias("part"),
-            F.size("parts").alias("n_parts"),
+            F.inline(numbered),
+            "n_parts",
             (F.col("state") != rejected).alias("is_valid"),
             F.col("state").isin(*map(states.index, order.complete)).alias("is_complete"),
         )

@@ -65,6 +65,21 @@ def test_the_order_is_checked_across_parts(turns, monkeypatch):
     assert [row[1:] for row in rows_of(found)] == list(verdicts.values())
 
 
+def test_repeated_and_null_turn_numbers_never_overfill_a_part(turns, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_PART", 4)
+    hot = [(0, "system", "s"), *[(1, "user", "again")] * 13, (2, "assistant", "a")]
+    hot += [(40, "user", "u"), *((None, "assistant", f"{n:02d}") for n in range(11))]
+    rows = [(None, *each) for each in hot] + [(7, 0, "user", "u"), (7, 1, "assistant", "a")]
+    Random(0).shuffle(rows)
+    found = chat.format_chats(turns(rows)).withColumn("turns", chat.read_turns(F.col("text")))
+    *parts, plain = found.orderBy("conv_id", "part").collect()
+
+    assert [len(part.turns) for part in parts] == [4, 4, 4, 3, 1, 4, 4, 3]
+    assert [tuple(turn) for part in parts for turn in part.turns] == [each[1:] for each in hot]
+    assert [(p.part, p.n_parts, p.is_valid) for p in parts] == [(n, 8, False) for n in range(8)]
+    assert (plain.conv_id, plain.part, plain.n_parts, plain.is_complete) == (7, 0, 1, True)
+
+
 def test_odd_rows(turns):
     long = "é</s>" * 200_000
     rows = [(None, None, None, None), (None, -3, "user", long)]
