@@ -153,8 +153,12 @@ def _stream(args: Args) -> None:
 
 def _backlog(args: Args) -> None:
     """List the requests that have only ever failed or brought a malformed body."""
-    workspace = _workspace(args)
-    _emit(workspace.archive().backlog(workspace.quarantined_responses().read()), args)
+    _emit(_workspace(args).backlog(), args)
+
+
+def _retry(args: Args) -> None:
+    """Fetch the backlog again, merge and republish."""
+    print(ingest.retry_backlog(_workspace(args), _service(args), args.as_of))
 
 
 def _edition(args: Args) -> None:
@@ -225,10 +229,12 @@ def _parser() -> argparse.ArgumentParser:
     stored.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
     stored.add_argument("--lines", action="store_true", help="one JSON line per location")
 
-    fetching = argparse.ArgumentParser(add_help=False)
+    calling = argparse.ArgumentParser(add_help=False)
+    calling.add_argument("--recorded", help="Parquet replies to use instead of the service")
+    calling.add_argument("--workers", type=int, default=LiveService.workers)
+
+    fetching = argparse.ArgumentParser(add_help=False, parents=[calling])
     fetching.add_argument("--points", required=True, help="CSV file or folder of the point list")
-    fetching.add_argument("--recorded", help="Parquet replies to use instead of the service")
-    fetching.add_argument("--workers", type=int, default=LiveService.workers)
 
     emitting = argparse.ArgumentParser(add_help=False)
     emitting.add_argument("--output", help="new Parquet folder for all rows; else show the first")
@@ -272,6 +278,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--points", help="the point list, for the job 'latest'")
 
     command(_backlog, stored, emitting)
+    command(_retry, stored, calling)
 
     options = command(_edition, stored)
     options.add_argument("folder", help="folder of CSV files")

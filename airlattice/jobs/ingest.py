@@ -1,6 +1,6 @@
-"""The runs that call the history service: weekly ingest and month backfill.
+"""The runs that call the history service: weekly ingest, month backfill and retries.
 
-Both archive the responses first and parse them from the archive. Later stages can therefore be
+All archive the responses first and parse them from the archive. Later stages can therefore be
 retried without calling the service again, and a stopped run keeps all that it had archived.
 Every request that brings nothing is counted and quarantined.
 """
@@ -23,7 +23,7 @@ from airlattice.operators.responses import (
     keep_preferred_indexes,
     parse_responses,
 )
-from airlattice.plans.periods import Period, month_periods, weekly_period
+from airlattice.plans.periods import PAGE_HOURS, Period, month_periods, weekly_period
 from airlattice.plans.requests import (
     backfill_points,
     backfill_requests,
@@ -32,7 +32,7 @@ from airlattice.plans.requests import (
     select_rotation_group,
 )
 from airlattice.runtime import stash_observed, tidy_scratch
-from airlattice.schemas import LOCATION
+from airlattice.schemas import LOCATION, REQUEST_KEY
 from airlattice.sources.history import BACKFILL_RETRIES, WEEKLY_RETRIES, HistoryService
 from airlattice.sources.point_lists import read_point_list
 
@@ -46,7 +46,7 @@ _REASON = """CASE WHEN outcome = 'unanswered' THEN outcome WHEN outcome <> 'ok'
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a weekly run or a backfill did. ``skipped`` requests were complete already.
+    """What a run that fetches and merges did. ``skipped`` requests were complete already.
 
     ``quarantined`` has a count for each of the ``REASONS``. A malformed body still ``succeeded``.
     """
@@ -134,6 +134,17 @@ def resume_backfill(
     return [PeriodRecovery(start, replayed[start], asked[start], rerun[start]) for start in starts]
 
 
+@tidy_scratch()
+def retry_backlog(workspace: Workspace, service: HistoryService, as_of: datetime) -> IngestReport:
+    """Fetch the workspace's backlog again, patiently, merge what it now gives and republish.
+
+    A week's failures would otherwise stay gaps, since the next run turns to other points.
+    """
+    requests = workspace.backlog().selectExpr(*REQUEST_KEY, f"{PAGE_HOURS} AS page_size")
+    responses = workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
+    return _merge_and_publish(workspace, responses, "retry", as_of)
+
+
 @tidy_scratch()
 def fetch_month(
     workspace: Workspace, locations: DataFrame, service: HistoryService, month: str

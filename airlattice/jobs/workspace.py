@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.sources.archive import QUARANTINED_OBJECTS, QUARANTINED_RESPONSES, ResponseArchive
 from airlattice.sources.readings import ReadingsTable
@@ -45,5 +45,9 @@ class Workspace:
         return self.table("quarantined_objects", QUARANTINED_OBJECTS)
 
     def quarantined_responses(self) -> ParquetTable:
-        """Every request of a weekly run or a backfill that brought nothing, with the reason."""
+        """Every request of a weekly run, backfill or retry that brought nothing, and why."""
         return self.table("quarantined_responses", QUARANTINED_RESPONSES)
+
+    def backlog(self) -> DataFrame:
+        """The requests that have only ever failed or brought a malformed body."""
+        return self.archive().backlog(self.quarantined_responses().read())

@@ -147,6 +147,27 @@ def test_a_run_quarantines_and_counts_every_request_that_brings_nothing(spark, w
     assert run()[1] == lost[1:]
 
 
+def test_a_retry_asks_only_for_the_backlog_until_it_is_empty(workspace, tmp_path, capsys):
+    listed = "".join(f"{latitude},0\n" * 4 for latitude in range(3))
+    (tmp_path / "points.csv").write_text(f"latitude,longitude\n{listed}")
+    period = (at("2024-03-25 23:59:59"), at("2024-03-31 23:59:59"))
+
+    def run(name, endings, command, *options):
+        rows = [(n, float(n), 0.0, *period, *end, 1, NOW) for n, end in enumerate(endings)]
+        pq.write_table(arrow_rows(rows, SERVICE_REPLIES), tmp_path / name)
+        recorded = ["--recorded", str(tmp_path / name), "--as-of", "2024-03-31"]
+        main([command, workspace.root, *recorded, *options])
+        return capsys.readouterr().out
+
+    troubled = [(200, response(10)), (200, " {cut"), (403, "no")]
+    run("troubled", troubled, "weekly", "--points", f"{tmp_path}/points.csv")
+    assert "requests=2, succeeded=2" in run("mended", [(200, response(90))] * 3, "retry")
+    assert "requests=0" in run("unneeded", [(200, response(50))] * 3, "retry")
+    stored = workspace.readings().read().select("latitude", "aqi")
+    assert rows_of(stored) == [(0, 10), (1, 90), (2, 90)]
+    assert publish.published_locations(workspace).count() == 3
+
+
 def test_a_stop_of_the_archive_stream_is_no_end(workspace, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     stream = ["stream", workspace.root, "--job", "archive", "--inbox", f"{tmp_path}/inbox"]
