@@ -22,7 +22,7 @@ from airlattice.runtime import stash
 TURNS_PER_PART = 256
 
 _STRETCH = ["chat", "stretch"]
-_PART = [*_STRETCH, "piece"]
+_PART = ["chat", "place"]
 
 
 class TurnFormat(NamedTuple):
@@ -134,6 +134,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = BRACKETS) -> DataFra
     # Wrapped in a struct, a null id joins like any other.
     placed = turns.select(F.struct("conv_id"), F.floor(number / TURNS_PER_PART), said)
     rows = _cut_crowded_stretches(placed.toDF(*_STRETCH, "said"))
+    # Spark would drop a constant piece from the grouping but not from the join, and shuffle twice.
+    rows = rows.withColumn("place", F.struct("stretch", "piece"))
 
     def parts(of: Column) -> DataFrame:
         return rows.groupBy(*_PART).agg(F.sort_array(F.collect_list(of)).alias("turns"))
@@ -224,16 +226,14 @@ def _check_order(parts: DataFrame, order: TurnOrder) -> DataFrame:
         lambda reached, moves: F.transform(reached, lambda state: moves[state]),
     )
     last_state = F.aggregate("parts.moves", F.lit(0), lambda state, moves: moves[state])
-    summary = F.struct("stretch", "piece", from_every_state.alias("moves"))
-    numbered = F.transform("parts", lambda one, at: one.dropFields("moves").withField("part", at))
     return (
-        parts.select("chat", summary.alias("summary"))
+        parts.select("chat", F.struct("place", from_every_state.alias("moves")).alias("summary"))
         .groupBy("chat")
         .agg(F.sort_array(F.collect_list("summary")).alias("parts"))
         .withColumns({"state": last_state, "n_parts": F.size("parts")})
         .select(
             "chat",
-            F.inline(numbered),
+            F.posexplode("parts.place").alias("part", "place"),
             "n_parts",
             (F.col("state") != rejected).alias("is_valid"),
             F.col("state").isin(*map(states.index, order.complete)).alias("is_complete"),

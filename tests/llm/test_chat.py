@@ -80,6 +80,13 @@ def test_repeated_and_null_turn_numbers_never_overfill_a_part(turns, monkeypatch
     assert (plain.conv_id, plain.part, plain.n_parts, plain.is_complete) == (7, 0, 1, True)
 
 
+def test_texts_are_shuffled_once(turns, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chat.format_chats(turns([(1, 0, "user", "u")])).explain()
+    # The other three carry roles, summaries and verdicts.
+    assert capsys.readouterr().out.count("Exchange") == 4
+
+
 def test_odd_rows(turns):
     long = "é</s>" * 200_000
     rows = [(None, None, None, None), (None, -3, "user", long)]
