@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a corpus as described in
 ``airlattice.llm.queries``. Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
+
+Every stage reads long texts whole, passes extra columns through, and leaves an empty table empty.
 """
 
 import argparse
@@ -19,27 +21,40 @@ from airlattice.runtime import session_builder, stash
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the corpus's labels, and keep the documents that the model does not reject."""
+    """Learn from the corpus's labels, and keep the documents that the model does not reject.
+
+    Null and empty texts score as a text without offending words, and repeated rows fare alike.
+    """
     return drop_toxic(on_all_cores(docs), toxicity_model(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and empty texts are copies of each other. A repeated row stays once; null ids all stay.
+    """
     return keep_one_per_class(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the benchmark, and drop documents that consist mostly of them."""
+    """Cut out passages of the benchmark, and drop documents that consist mostly of them.
+
+    A text that is exactly half passages stays, as do null and empty ones. Repeats fare alike.
+    """
     return _recount(decontaminate(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a marker. All documents stay."""
+    """Replace every secret by a marker. All rows stay, repeats and null or empty texts too."""
     return _recount(mask_secrets(docs))
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix: a row for each use of a document, with its place in the run."""
+    """Draw the training mix: a row for each use of a document, with its place in the run.
+
+    Null is a source like any other, null and empty texts count no tokens, and repeated rows are
+    drawn together. The columns that ``mix_sources`` adds replace any of the same name.
+    """
     return mix_sources(docs).documents
 
 
