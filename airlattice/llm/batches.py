@@ -117,12 +117,15 @@ class Words(NamedTuple):
     octets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "Words":
-        """Lay the texts' bytes end to end, a line break before each, and find the words."""
+    def of(cls, texts: pa.Array, fold: bytes = _FOLD) -> "Words":
+        """Lay the texts' bytes end to end, a line break before each, and find the words.
+
+        Another ``fold`` gives another rule. It must turn the line break into 0 too.
+        """
         encoded = texts.cast(pa.large_binary()).to_pylist()
-        raw = b"\n".join([b"", *encoded, bytes(8)])
+        raw = b"\n".join([b"", *encoded, b"\n" * 8])
         text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1) + 1
-        folded = raw.translate(_FOLD)
+        folded = raw.translate(fold)
         inside = np.frombuffer(folded, np.uint8) != 0
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         starts, ends = edges[::2].copy(), edges[1::2].copy()

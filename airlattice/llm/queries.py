@@ -15,14 +15,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlattice.llm import chat, pii, secrets, toxicity, warc
+from airlattice.llm.alignment import align_tokenizers
 from airlattice.llm.decontamination import find_passages, hit_words
-from airlattice.llm.expressions import cut_out
+from airlattice.llm.divergence import audit_sources
+from airlattice.llm.expressions import cut_out, or_empty, replace_spans
 from airlattice.llm.jaccard import jaccard_classes
 from airlattice.llm.license_templates import FAMILY_PHRASES
 from airlattice.llm.licenses import scan_licenses
 from airlattice.llm.mixing import mix_sources
 from airlattice.llm.pii_examples import planted_examples
+from airlattice.llm.repeats import find_repeats, repeated_words
 from airlattice.llm.vector_search import build_index, search_index
+from airlattice.llm.vocabularies import VocabularyFile
 from airlattice.runtime import scratch_folder, stash
 from airlattice.sources.storage import Storage
 
@@ -198,6 +202,58 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many words repeat an earlier document, and a digest of those that stay."""
+    repeats = F.col("repeats")
+    kept = replace_spans(or_empty("text"), repeats.spans, "")
+    evenly_spaced = F.trim(F.regexp_replace(kept, r"\s{2,}|[\x09-\x0D]", " "))
+    return find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "repeats.n_words",
+        repeated_words(repeats).alias("n_removed"),
+        F.sha2(evenly_spaced, 256).alias("kept_sha256"),
+    )
+
+
+def source_divergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: its distance to each other source, and the terms it overuses."""
+    audit = audit_sources(_documents(spark, data_dir))
+    parts = (
+        rows.select("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
+        for part, rows in (("pair", audit.pairs), ("term", audit.terms))
+    )
+    return DataFrame.union(*parts)
+
+
+def tokenizer_alignment_report(
+    spark: SparkSession,
+    data_dir: str,
+    first: str = "byte_bpe_50k.json",
+    second: str = "piece_bpe_32k.model",
+    folder: str | None = None,
+) -> DataFrame:
+    """Per document: how the tokens of two vocabularies line up, and a digest of their groups."""
+    files = (VocabularyFile.read(name, folder) for name in (first, second))
+    alignment = align_tokenizers(_documents(spark, data_dir), *files)
+    whole = alignment.where("is_whole").spelt().select("doc", F.sha2("groups", 256))
+    joined = (
+        alignment.where("NOT is_whole")
+        .spelt()
+        .repartition("doc")
+        .sortWithinPartitions("doc", "start")
+        .mapInArrow(_digest_groups, "doc bigint, digest string")
+    )
+    return (
+        alignment.summary()
+        .join(joined.union(whole), "doc")
+        .selectExpr(
+            "id AS doc_id",
+            "* EXCEPT (doc, id, digest)",
+            "if(n_groups = 0, '', digest) AS groups_sha256",
+        )
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, "documents"))
 
@@ -244,3 +300,17 @@ def _digest_chats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             }
 
     return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(summaries(), 4096))
+
+
+def _digest_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Feed each document's segments to its digest one by one, so that none is held whole."""
+
+    def digests() -> Iterator[dict]:
+        segments = (pair for batch in batches for pair in zip(batch["doc"], batch["groups"]))
+        for doc, its_segments in groupby(segments, lambda pair: pair[0].as_py()):
+            digest = hashlib.sha256()
+            for nth, (_, groups) in enumerate(its_segments):
+                digest.update(b";" * (nth > 0) + groups.as_py().encode())
+            yield {"doc": doc, "digest": digest.hexdigest()}
+
+    return (pa.RecordBatch.from_pylist(list(rows)) for rows in batched(digests(), 4096))

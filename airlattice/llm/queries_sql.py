@@ -66,3 +66,59 @@ chats AS (
 SELECT conv_id, n_turns, sha256(said) AS turns_sha256, length(learnt) AS loss_chars,
        sha256(learnt) AS loss_sha256
 FROM chats"""
+
+REPEATED_PASSAGE_REPORT = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS doc, doc_id,
+           regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+windows AS (
+    SELECT doc, doc_id, unnest(range(1, len(words) - 11)) AS origin,
+           unnest([array_to_string(words[place:place + 12], ' ')
+                   FOR place IN range(1, len(words) - 11)]) AS run
+    FROM texts),
+removed AS (
+    SELECT DISTINCT doc, unnest(range(origin, origin + 13)) AS place
+    FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run))),
+kept AS (
+    SELECT doc, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS joined
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
+    ANTI JOIN removed USING (doc, place) GROUP BY doc)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(joined, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc)"""
+
+SOURCE_DIVERGENCE_REPORT = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+    FROM documents),
+uses AS (
+    SELECT doc, lang, source,
+           unnest(regexp_extract_all(folded, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+kept AS (
+    SELECT lang, term, count(*) AS lang_count FROM uses
+    GROUP BY ALL HAVING count(DISTINCT doc) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM texts),
+shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000 * (n + 2)::HUGEINT // sum(n + 2) OVER own AS p,
+           1 + 1000000000 * (lang_count + 2)::HUGEINT // sum(lang_count + 2) OVER own AS q
+    FROM (SELECT * REPLACE (coalesce(n, 0) AS n) FROM sources JOIN kept USING (lang)
+          LEFT JOIN (SELECT lang, source, term, count(*) AS n FROM uses GROUP BY ALL)
+              USING (lang, source, term))
+    WINDOW own AS (PARTITION BY lang, source)),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS total
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+scored AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(total, 0) AS total
+    FROM (SELECT lang, a.source, b.source AS item FROM sources a JOIN sources b USING (lang))
+    LEFT JOIN distances USING (lang, source, item) WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q) FROM shares
+    WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, total::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY total DESC, item)::INT AS rank
+FROM scored QUALIFY part = 'pair' OR rank <= 10"""

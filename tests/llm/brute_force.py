@@ -124,3 +124,56 @@ def nearest(ids, vectors, query_ids, wanted):
         order = np.lexsort((ids, -(vectors * vectors[ids == query][0]).sum(1)))
         found[query] = ids[order[ids[order] != query]][:wanted].tolist()
     return found
+
+
+def plain_words(text):
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def repeated_places(rows, width=13):
+    """For each row of ``(id, text)``: the least earlier id of each of its repeated words."""
+    first = {}
+    for key, text in sorted((row for row in rows if row[0] is not None), key=lambda row: row[0]):
+        for run in runs_of(plain_words(text), width):
+            first.setdefault(run, key)
+    found = []
+    for key, text in rows:
+        places = {}
+        for at, run in enumerate(runs_of(plain_words(text), width)):
+            if key is not None and first[run] < key:
+                for place in range(at, at + width):
+                    places[place] = min(first[run], places.get(place, key))
+        found.append(places)
+    return found
+
+
+def source_divergence(rows, min_documents=10, smoothing=2, top_terms=10):
+    """The pair rows and the term rows for rows of ``(text, lang, source)``."""
+    counts, holders = defaultdict(Counter), defaultdict(Counter)
+    for text, lang, source in rows:
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").translate(_LOWER))
+        counts[lang or "", source or ""].update(terms)
+        holders[lang or ""].update(set(terms))
+
+    def shares(lang, uses):
+        kept = [term for term, texts in holders[lang].items() if texts >= min_documents]
+        mass = max(sum(uses[term] + smoothing for term in kept), 1)
+        return {term: 1 + 10**9 * (uses[term] + smoothing) // mass for term in kept}
+
+    def gaps(p, q):
+        return {term: (p[term] - q[term]) ** 2 // (p[term] + q[term]) for term in p}
+
+    def ranked(group, values):
+        ordered = sorted(values.items(), key=lambda each: (-each[1], each[0].encode()))
+        return [(*group, *each, rank) for rank, each in enumerate(ordered, 1)]
+
+    pairs, terms = [], []
+    for (lang, source), uses in counts.items():
+        peers = {other: its_uses for (of, other), its_uses in counts.items() if of == lang}
+        p, q = shares(lang, uses), shares(lang, sum(peers.values(), Counter()))
+        del peers[source]
+        distances = {other: sum(gaps(p, shares(lang, n)).values()) for other, n in peers.items()}
+        overused = {term: n for term, n in gaps(p, q).items() if uses[term] and p[term] > q[term]}
+        pairs += ranked((lang, source), distances)
+        terms += ranked((lang, source), overused)[:top_terms]
+    return sorted(pairs), sorted(terms)

@@ -1,5 +1,6 @@
 """The reports and the pipeline over whole corpora."""
 
+import os
 import re
 import zlib
 
@@ -11,15 +12,18 @@ import pytest
 import corpus_pipeline
 from airlattice.llm import queries, queries_sql
 from airlattice.runtime import stash
-from tests.llm import brute_force
+from tests.llm import brute_force, plain_alignment
 from tests.support import assert_same_rows, rows_of, shared_dataset
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings", "conversations")
 
 
-@pytest.fixture(scope="module")
-def corpus():
-    return shared_dataset("sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def corpus(request):
+    """An ordinary corpus and, where the datasets include it, its copy with nulls and repeats."""
+    if request.param == "odd" and not os.path.isdir(shared_dataset("odd")):
+        pytest.skip("there is no dataset with odd rows")
+    return shared_dataset(request.param)
 
 
 def pairs_of(corpus, table, *columns):
@@ -34,8 +38,10 @@ def pairs_of(corpus, table, *columns):
         (queries.contamination_report, queries_sql.CONTAMINATION_REPORT),
         (queries.license_report, queries_sql.FAMILY_PHRASE_PLACES),
         (queries.chat_report, queries_sql.CHAT_DIGESTS),
+        (queries.repeated_passage_report, queries_sql.REPEATED_PASSAGE_REPORT),
+        (queries.source_divergence_report, queries_sql.SOURCE_DIVERGENCE_REPORT),
     ],
-    ids=["pages", "contamination", "licenses", "chats"],
+    ids=["pages", "contamination", "licenses", "chats", "repeats", "divergence"],
 )
 def test_report_equals_its_sql(spark, corpus, query, sql):
     with duckdb.connect() as connection:
@@ -70,6 +76,11 @@ def test_near_duplicate_classes_equal_brute_force(spark, corpus):
     assert rows_of(queries.near_duplicate_classes(spark, corpus)) == expected
 
 
+def test_tokenizer_alignment_equals_brute_force(spark, corpus):
+    expected = plain_alignment.report(pairs_of(corpus, "documents", "doc_id", "text"))
+    assert rows_of(queries.tokenizer_alignment_report(spark, corpus)) == sorted(expected)
+
+
 def test_toxicity_holds_on_held_out_documents(spark):
     corpus = shared_dataset("sf0.1")
     labels = dict(pairs_of(corpus, "labels", "doc_id", "toxic"))
