@@ -5,26 +5,32 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice import schemas
 from airlattice.functions.clock import PERIOD_DAYS
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
-from airlattice.jobs import ingest, load, point_list, publish, replay
+from airlattice.jobs import ingest, load, point_list, publish, replay, withdraw
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.coverage import list_changes
-from airlattice.operators.map_views import GEO_LINK, map_markers
+from airlattice.operators.map_views import GEO_LINK, map_markers, stale_entries
 from airlattice.operators.responses import ARCHIVE_PREFIX
+from airlattice.operators.stats import combined_stats
 from airlattice.queries.catalog import all_queries
 from airlattice.runtime import session_builder, tune
-from airlattice.sources.archive import scan_raw_archive
+from airlattice.sources.archive_files import write_archive_files
+from airlattice.sources.buckets import split_grown_months
 from airlattice.sources.history import HistoryService, RecordedService
 from airlattice.sources.live_history import HttpTransport, LiveService
 from airlattice.sources.point_lists import read_point_list, read_upload_folder, scan_upload_folder
+from airlattice.sources.shards import damaged_shards, join_shards
+from airlattice.sources.snapshot import read_snapshot
 from airlattice.sources.table import ConcurrentWriteError
 from airlattice.streaming.alerts import PoorAirAlerts
 from airlattice.streaming.readings import (
+    ArchiveFileIngest,
     ArchiveIngest,
     FirstArrivals,
     JobArchiveIngest,
@@ -56,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("airlattice").setLevel(logging.INFO)
     try:
         args.run(args)
-    except (FileNotFoundError, ValueError, ConcurrentWriteError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError, ConcurrentWriteError) as error:
         raise SystemExit(f"airlattice: {error}") from error
 
 
@@ -76,10 +82,15 @@ def _replay(args: Args) -> None:
     """Reload readings from archived responses and republish."""
     workspace = _workspace(args)
     if args.files:
-        objects = scan_raw_archive(workspace.spark, args.files, args.prefix)
+        print(replay.replay_files(workspace, args.files, args.as_of, args.prefix))
     else:
         objects = workspace.archive().objects(args.prefix)
-    print(replay.replay_archive(workspace, objects, args.as_of, args.prefix))
+        print(replay.replay_archive(workspace, objects, args.as_of, args.prefix))
+
+
+def _export(args: Args) -> None:
+    """Write the archive into a new folder, as one JSON file per response."""
+    print(write_archive_files(_workspace(args).archive().objects(args.prefix), args.to))
 
 
 def _refresh(args: Args) -> None:
@@ -92,7 +103,7 @@ def _adopt(args: Args) -> None:
     table = _workspace(args).readings()
     if not table.is_empty:
         raise SystemExit(f"{table.root} already holds readings")
-    table.append(_parquet(args.readings, schemas.READINGS))
+    load.append_readings(_parquet(args.readings, schemas.READINGS), table)
 
 
 def _load(args: Args) -> None:
@@ -100,10 +111,22 @@ def _load(args: Args) -> None:
     records, table = _parquet(args.records, schemas.STAGED_RECORDS), _workspace(args).readings()
     if args.repair:
         load.repair_readings(records, table).groupBy("change_kind").count().show()
+    elif args.by_run:
+        load.load_runs(records, table, journalled=True).show()
     else:
         print(load.load_records(records, table))
 
 
+def _withdraw(args: Args) -> None:
+    """Take back one run that was loaded with --by-run, and republish."""
+    print(withdraw.withdraw_run(_workspace(args), args.run_id, args.as_of))
+
+
+def _split(args: Args) -> None:
+    """Split the location buckets of every month that has outgrown them."""
+    print(split_grown_months(_workspace(args).readings(), bucket_bytes=args.bucket_bytes))
+
+
 def _compact(args: Args) -> None:
     """Rewrite the readings with rounded coordinates and one row per key."""
     workspace = _workspace(args)
@@ -126,9 +149,11 @@ def _stream(args: Args) -> None:
     workspace = _workspace(args)
     spark, root = workspace.spark, workspace.path(f"streams/{args.job}")
     job_class, schema = STREAMS[args.job]
-    if not args.inbox:
-        if job_class is not ArchiveIngest:
-            raise SystemExit(f"the job '{args.job}' needs --inbox")
+    if not args.inbox and job_class is not ArchiveIngest:
+        raise SystemExit(f"the job '{args.job}' needs --inbox")
+    if args.files:
+        job = ArchiveFileIngest(workspace, workspace.path("streams/archive_files"), args.files)
+    elif not args.inbox:
         job = JobArchiveIngest(workspace, workspace.path("streams/own_archive"))
     elif job_class is ArchiveIngest:
         job = ArchiveIngest(spark, root, workspace.readings().root)
@@ -141,7 +166,7 @@ def _stream(args: Args) -> None:
     if args.inbox:
         arrivals = spark.readStream.schema(schema).parquet(args.inbox)
     else:
-        arrivals = workspace.archive().saves()
+        arrivals = job.sweeps() if args.files else workspace.archive().saves()
     if args.every:
         job.start(arrivals, processingTime=args.every).awaitTermination()
     else:
@@ -185,6 +210,24 @@ def _top(args: Args) -> None:
     _emit(map_markers(locations, args.percent, args.timeframe).orderBy("location_rank"), args)
 
 
+def _join(args: Args) -> None:
+    """Check the published shards against their digests, and join them into the single document."""
+    workspace = _workspace(args)
+    if damaged := damaged_shards(workspace.spark, workspace.shards_folder).first():
+        raise SystemExit(f"the shard {damaged.geohash} does not match its digest")
+    join_shards(workspace.spark, workspace.shards_folder, workspace.snapshot_path)
+
+
+def _stale(args: Args) -> None:
+    """List the entries in which a published map differs from the readings."""
+    workspace = _workspace(args)
+    if args.document:
+        shown = read_snapshot(workspace.spark, args.document).locations
+    else:
+        shown = publish.published_locations(workspace)
+    _emit(stale_entries(shown, combined_stats(workspace.readings().read())), args)
+
+
 def _query(args: Args) -> None:
     """Run a ready-made query on a dataset."""
     _emit(all_queries()[args.name](_spark(), args.data_dir), args)
@@ -201,7 +244,7 @@ def _spark() -> SparkSession:
 
 
 def _workspace(args: Args) -> Workspace:
-    return Workspace(_spark(), args.workspace, args.lines)
+    return Workspace(_spark(), args.workspace, args.map_form or "document")
 
 
 def _parquet(path: str, schema: str) -> DataFrame:
@@ -227,7 +270,10 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("workspace", help="folder of the tables and the published map")
     stored.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
-    stored.add_argument("--lines", action="store_true", help="one JSON line per location")
+    forms = stored.add_mutually_exclusive_group()
+    form = partial(forms.add_argument, action="store_const", dest="map_form")
+    form("--lines", const="lines", help="publish one JSON line per location")
+    form("--shards", const="shards", help="publish one shard per area, and only those that changed")
 
     calling = argparse.ArgumentParser(add_help=False)
     calling.add_argument("--recorded", help="Parquet replies to use instead of the service")
@@ -259,19 +305,31 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--prefix", default=ARCHIVE_PREFIX, help="start of the object names")
     options.add_argument("--files", help="root of an archive with one JSON file per response")
 
+    options = command(_export, stored)
+    options.add_argument("--prefix", default=ARCHIVE_PREFIX, help="start of the object names")
+    options.add_argument("--to", required=True, help="new folder for the files")
+
     command(_refresh, stored)
+    command(_join, stored)
+    command(_stale, stored, emitting).add_argument("--document", help="else the workspace's map")
     command(_adopt, stored).add_argument("--readings", required=True, help="Parquet to copy")
 
     options = command(_load, stored)
     options.add_argument("--records", required=True, help="Parquet of flattened records")
-    options.add_argument("--repair", action="store_true", help="let values replace stored nulls")
+    manner = options.add_mutually_exclusive_group()
+    manner.add_argument("--repair", action="store_true", help="let values replace stored nulls")
+    manner.add_argument("--by-run", action="store_true", help="in order; each can be withdrawn")
 
+    command(_withdraw, stored).add_argument("--run-id", type=int, required=True)
+    command(_split, stored).add_argument("--bucket-bytes", type=int, help="else the setting's")
     command(_compact, stored).add_argument("--archive", action="store_true", help="the archive too")
     command(_refetch, stored, fetching).add_argument("--month", required=True, metavar="YYYY-MM")
 
     options = command(_stream, stored)
     options.add_argument("--job", required=True, choices=STREAMS)
-    options.add_argument("--inbox", help="folder in which the input lands; 'archive' needs none")
+    source = options.add_mutually_exclusive_group()
+    source.add_argument("--inbox", help="folder in which the input lands; 'archive' needs none")
+    source.add_argument("--files", help="for 'archive': a folder with one JSON file per response")
     pace = options.add_mutually_exclusive_group()
     pace.add_argument("--every", help="keep running, like '5 minutes'; else catch up and stop")
     pace.add_argument("--end", action="store_true", help="input has ended: merge what waits")

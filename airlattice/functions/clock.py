@@ -18,9 +18,14 @@ def from_micros(micros: int) -> datetime:
     return EPOCH + timedelta(microseconds=micros)
 
 
+def to_micros(moment: datetime) -> int:
+    """What Spark's ``unix_micros`` gives for a Python time."""
+    return (as_utc(moment) - EPOCH) // timedelta(microseconds=1)
+
+
 def time_literal(moment: datetime) -> str:
     """A constant timestamp, which Spark can push down to a Parquet scan."""
-    return f"timestamp_micros({(as_utc(moment) - EPOCH) // timedelta(microseconds=1)}L)"
+    return f"timestamp_micros({to_micros(moment)}L)"
 
 
 def epoch_hour(time: str) -> str:

@@ -8,13 +8,13 @@ KEY_LIMIT = 2**63 - 1
 DEFAULT_TOP_PERCENT = 25
 
 
-def sort_key(min_points: int = CONFIDENT_POINTS) -> str:
+def sort_key(min_points: int = CONFIDENT_POINTS, saturate: bool = False) -> str:
     """One number that orders locations, from the columns of a statistics row.
 
     It packs two digits each of the typical, bad and worst value, the mean and the count. Fewer
     than ``min_points`` values sink a location below all well-measured ones. Missing measures count
-    as 0. Values so absurd that the key does not fit in 64 bits give ``KEY_LIMIT`` or its negative:
-    the location then ranks at the proper end, publishing reports it, and the map still appears.
+    as 0. Values so absurd that the key does not fit in 64 bits are an error. Jobs that must go on
+    ask it to ``saturate`` at ``KEY_LIMIT`` or its negative instead, and report how often it did.
     """
     fields = ("p50_aqi", "p10_aqi", "p01_aqi", "round(avg_aqi)")
     count = "coalesce(point_count, 0)"
@@ -23,7 +23,10 @@ def sort_key(min_points: int = CONFIDENT_POINTS) -> str:
         packed = f"({packed} + coalesce(try_cast({field} AS decimal(20, 0)), 0)) * 100"
     penalty = f"if({count} < {min_points}, {LOW_CONFIDENCE_PENALTY}L, 0L)"
     exact = f"{packed} + (least({count}, 99) - {penalty})"
-    return f"bigint(greatest(least({exact}, {KEY_LIMIT}L), -{KEY_LIMIT}L))"
+    if saturate:
+        return f"bigint(greatest(least({exact}, {KEY_LIMIT}L), -{KEY_LIMIT}L))"
+    complaint = "'a sort key overflows; look for absurd values in the readings'"
+    return f"coalesce(try_cast({exact} AS bigint), raise_error({complaint}))"
 
 
 def shown_count(location_count: str, percent: int | str) -> str:

@@ -7,13 +7,13 @@ Every request that brings nothing is counted and quarantined.
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
-from airlattice.functions import exprs
-from airlattice.functions.clock import PERIOD_DAYS, from_micros, time_literal
+from airlattice.functions import exprs, quoted
+from airlattice.functions.clock import PERIOD_DAYS, from_micros, time_literal, to_micros
 from airlattice.jobs.load import MergeReport, load_records
 from airlattice.jobs.publish import update_snapshot
 from airlattice.jobs.workspace import Workspace
@@ -33,7 +33,7 @@ from airlattice.plans.requests import (
 )
 from airlattice.runtime import stash_observed, tidy_scratch
 from airlattice.schemas import LOCATION, REQUEST_KEY
-from airlattice.sources.history import BACKFILL_RETRIES, WEEKLY_RETRIES, HistoryService
+from airlattice.sources.history import BACKFILL_RETRIES, WEEKLY_RETRIES, HistoryService, RetryPolicy
 from airlattice.sources.point_lists import read_point_list
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,15 @@ class IngestReport:
     succeeded: int
     quarantined: dict[str, int]
     merge: MergeReport
+    responses: DataFrame = field(repr=False)
+
+
+@dataclass(frozen=True)
+class RetryReport(IngestReport):
+    """A retry's ``requests`` are either ``recovered``, and leave the backlog, or ``still_open``."""
+
+    recovered: int
+    still_open: int
 
 
 @dataclass(frozen=True)
@@ -135,14 +144,28 @@ def resume_backfill(
 
 
 @tidy_scratch()
-def retry_backlog(workspace: Workspace, service: HistoryService, as_of: datetime) -> IngestReport:
+def ingest_requests(
+    workspace: Workspace,
+    requests: DataFrame,
+    service: HistoryService,
+    as_of: datetime,
+    retries: RetryPolicy = WEEKLY_RETRIES,
+    job_name: str = "manual",
+) -> IngestReport:
+    """Fetch any table of requests, merge what they give and republish."""
+    responses = workspace.archive().fetch(service, requests, retries)
+    return _merge_and_publish(workspace, responses, job_name, as_of)
+
+
+def retry_backlog(workspace: Workspace, service: HistoryService, as_of: datetime) -> RetryReport:
     """Fetch the workspace's backlog again, patiently, merge what it now gives and republish.
 
     A week's failures would otherwise stay gaps, since the next run turns to other points.
     """
     requests = workspace.backlog().selectExpr(*REQUEST_KEY, f"{PAGE_HOURS} AS page_size")
-    responses = workspace.archive().fetch(service, requests, BACKFILL_RETRIES)
-    return _merge_and_publish(workspace, responses, "retry", as_of)
+    run = ingest_requests(workspace, requests, service, as_of, BACKFILL_RETRIES, "retry")
+    still_open = sum(run.quarantined.values())
+    return RetryReport(**vars(run), recovered=run.requests - still_open, still_open=still_open)
 
 
 @tidy_scratch()
@@ -170,7 +193,7 @@ def _merge_and_publish(
     merge = load_records(records, workspace.readings())
     update_snapshot(workspace, as_of)
     skipped, quarantined = max(possible - seen.requests, 0), {each: seen[each] for each in REASONS}
-    report = IngestReport(skipped, seen.requests, seen.succeeded, quarantined, merge)
+    report = IngestReport(skipped, seen.requests, seen.succeeded, quarantined, merge, archived)
     log.info("ingest finished: %s", report)
     return report
 
@@ -191,12 +214,27 @@ def _sift(
         *(f"count_if(reason = '{reason}') AS {reason}" for reason in REASONS),
     )
     if any(seen[reason] for reason in REASONS):
-        run = (f"'{job_name}' AS job_name", f"{time_literal(as_of)} AS as_of")
-        lost = sifted.where("reason IS NOT NULL").selectExpr("*", *run)
-        workspace.quarantined_responses().append(lost)
+        _quarantine(workspace, sifted.where("reason IS NOT NULL"), job_name, as_of)
     return flatten_responses(sifted.select("period_start", *LOCATION, "hours")), seen
 
 
+def _quarantine(workspace: Workspace, lost: DataFrame, job_name: str, as_of: datetime) -> None:
+    """Keep one row per run and request. A repeated run replaces its earlier rows."""
+    table, run = workspace.quarantined_responses(), {f"{job_name}_{to_micros(as_of)}"}
+    key, earlier = ["job_name", "as_of", *REQUEST_KEY], table.read(run)
+    rows = lost.selectExpr(
+        "*",
+        f"{quoted(job_name)} AS job_name",
+        f"{time_literal(as_of)} AS as_of",
+        "if(reason = 'bad_body', array(nth_save), array()) AS malformed_saves",
+    ).select(*earlier.columns)
+    if run <= table.partitions():
+        last = "max(struct(nth_save, reason, reply_id, http_status, text)) AS last"
+        saves = "array_distinct(flatten(collect_list(malformed_saves))) AS malformed_saves"
+        rows = rows.union(earlier).groupBy(*key).agg(*exprs(last, saves)).select("*", "last.*")
+    table.replace_partitions(rows, run)
+
+
 def _load_by_period(
     workspace: Workspace, archived: DataFrame, as_of: datetime
 ) -> Counter[datetime]:

@@ -25,6 +25,8 @@ from airlattice.operators.records import (
 )
 from airlattice.runtime import cached, materialize, observed, stash_observed, tidy_scratch
 from airlattice.schemas import READING_KEY, READING_VALUES, STAGED_RECORDS
+from airlattice.sources.buckets import split_grown_months
+from airlattice.sources.journal import RunJournal
 from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import Layout, ParquetTable
 
@@ -49,6 +51,14 @@ class MergeReport:
     inserted_by_origin: Counter = field(default_factory=Counter, repr=False)
 
 
+def append_readings(rows: DataFrame, table: ReadingsTable) -> DataFrame:
+    """Add rows, and split the buckets of the months that have outgrown theirs."""
+    before = table.manifest.version
+    written = table.append(rows)
+    split_grown_months(table, since=before)
+    return written
+
+
 @tidy_scratch()
 def merge_new_readings(
     batch: DataFrame, table: ReadingsTable, origin: str | None = None
@@ -64,7 +74,7 @@ def merge_new_readings(
         return MergeReport(seen.parsed, 0, 0, table.read(partitions=()))
     new = clustered(absent_from(drop_null_keys(candidates), stored))
     new, written = observed(new, "count(*) AS rows")
-    inserted = table.append(new)
+    inserted = append_readings(new, table)
     by_origin = Counter()
     if origin:
         winners = candidates.join(inserted, list(READING_KEY), "left_semi")
@@ -81,17 +91,18 @@ def load_records(
     return merge_new_readings(coerce_reading_types(records), table, origin)
 
 
-def load_runs(records: DataFrame, table: ReadingsTable) -> DataFrame:
+def load_runs(records: DataFrame, table: ReadingsTable, journalled: bool = False) -> DataFrame:
     """Load several runs as if one after another, by ``run_id``, and account for each.
 
     The earliest run that has a key is the one that inserts it. So one merge gives the same table
     as one merge per run, and costs the same however many runs have piled up. If the values that a
     run would insert do not sum to a 64-bit integer, the load fails and inserts nothing.
+
+    A ``journalled`` run can be withdrawn later. Runs that have been withdrawn are passed over.
     """
-    rows_before = table.read().count()
-    offers, _, stored = _size_up(
-        one_per_key(coerce_reading_types(records), ["run_id", *READING_KEY]), table
-    )
+    rows_before, journal = table.read().count(), RunJournal(table)
+    typed = coerce_reading_types(journal.without_withdrawn(records))
+    offers, _, stored = _size_up(one_per_key(typed, ["run_id", *READING_KEY]), table)
     earliest = f"min(struct(run_id, {', '.join(READING_VALUES)})) AS earliest"
     winners = drop_null_keys(offers).groupBy(*READING_KEY).agg(*exprs(earliest))
     offered = offers.groupBy("run_id").agg(
@@ -106,7 +117,9 @@ def load_runs(records: DataFrame, table: ReadingsTable) -> DataFrame:
     with cached(absent_from(winners.select(*READING_KEY, "earliest.*"), stored)) as new:
         inserted = new.groupBy("run_id").agg(*exprs("count(*) AS added", f"{total} AS total"))
         accounts = materialize(offered.join(inserted, "run_id", "left"))
-        table.append(clustered(new))
+        if journalled:
+            journal.note(drop_null_keys(offers), stored)
+        append_readings(clustered(new), table)
     # This window sees one row per run.
     return accounts.selectExpr(
         "* EXCEPT (added, total)",

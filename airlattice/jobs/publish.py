@@ -10,6 +10,8 @@ from airlattice.jobs.summaries import StatsTable
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.map_views import GEO_LINK, marker_layers
 from airlattice.operators.stats import combined_stats
+from airlattice.runtime import stash, tidy_scratch
+from airlattice.sources.shards import ShardReport, publish_shards, read_index, read_shards
 from airlattice.sources.snapshot import publish_lines, publish_snapshot, read_lines, read_snapshot
 from airlattice.sources.table import Layout
 
@@ -25,24 +27,28 @@ MARKER_LAYERS = Layout(
 )
 
 
+@tidy_scratch()
 def refresh_snapshot(
     workspace: Workspace, generated_at: datetime, readings: DataFrame | None = None
-) -> None:
+) -> ShardReport | None:
     """Recompute the map from all readings, the workspace's unless others are given."""
     readings = workspace.readings().read() if readings is None else readings
-    _publish(workspace, combined_stats(readings), generated_at)
+    return _publish(workspace, stash(combined_stats(readings, saturate=True)), generated_at)
 
 
-def update_snapshot(workspace: Workspace, generated_at: datetime) -> None:
+def update_snapshot(workspace: Workspace, generated_at: datetime) -> ShardReport | None:
     """Publish what ``refresh_snapshot`` would, from the readings added since last time."""
     stats = StatsTable(workspace.spark, workspace.path("statistics"))
     stats.catch_up(workspace.readings())
-    _publish(workspace, stats.read(), generated_at)
+    return _publish(workspace, stats.read(), generated_at)
 
 
 def published_locations(workspace: Workspace) -> DataFrame:
     """What the map would load now: one row per location with its statistics by timeframe."""
-    if workspace.as_lines:
+    if workspace.map_form == "shards":
+        entries = read_index(workspace.spark, workspace.shards_folder).shards
+        return read_shards(entries.select("files"), workspace.shards_folder)
+    if workspace.map_form == "lines":
         return read_lines(workspace.spark, workspace.lines_folder)
     return read_snapshot(workspace.spark, workspace.snapshot_path).locations
 
@@ -62,9 +68,13 @@ def publish_marker_layers(
     return layers.replace_partitions(markers, layers.partitions_of(replaced))
 
 
-def _publish(workspace: Workspace, stats: DataFrame, generated_at: datetime) -> None:
-    if workspace.as_lines:
+def _publish(workspace: Workspace, stats: DataFrame, generated_at: datetime) -> ShardReport | None:
+    report = None
+    if workspace.map_form == "shards":
+        report = publish_shards(stats, workspace.shards_folder, generated_at)
+    elif workspace.map_form == "lines":
         publish_lines(stats, workspace.lines_folder)
     else:
         publish_snapshot(stats, workspace.snapshot_path, generated_at)
-    log.info("published the map in %s", workspace.root)
+    log.info("published the map in %s as %s", workspace.root, report or workspace.map_form)
+    return report

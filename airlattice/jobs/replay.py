@@ -1,15 +1,17 @@
 """Jobs over the raw archive, which need no service: replaying it and auditing it."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from airlattice.functions import exprs
 from airlattice.jobs.load import MergeReport, load_records
 from airlattice.jobs.publish import update_snapshot
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.archive_checks import audit_objects
+from airlattice.operators.records import clean_records
 from airlattice.operators.responses import (
     ARCHIVE_PREFIX,
     flatten_responses,
@@ -19,9 +21,17 @@ from airlattice.operators.responses import (
     under_prefix,
 )
 from airlattice.runtime import materialize, stash_observed, tidy_scratch
+from airlattice.schemas import READING_KEY, READING_VALUES
+from airlattice.sources.archive_files import list_archive_files, read_listed_files
+from airlattice.sources.table import Layout
 
 log = logging.getLogger(__name__)
 
+REPLAYED_FILES = Layout(
+    "object_name string, size_bytes bigint, verdict string, record_count bigint, "
+    "inserted_rows bigint, inserted_aqi_sum bigint"
+)
+
 
 @dataclass(frozen=True)
 class ReplayReport:
@@ -33,11 +43,52 @@ class ReplayReport:
     republished: bool
 
 
+@dataclass(frozen=True)
+class FileReplayReport(ReplayReport):
+    """A replay of files, with the ``REPLAYED_FILES`` that account for every one of them."""
+
+    files: DataFrame = field(repr=False)
+
+
 @tidy_scratch()
 def replay_archive(
     workspace: Workspace, objects: DataFrame, as_of: datetime, prefix: str = ARCHIVE_PREFIX
 ) -> ReplayReport:
     """Merge the records of the ``.json`` objects under ``prefix``, and republish if it had any."""
+    return _replay(workspace, objects, as_of, prefix)[0]
+
+
+@tidy_scratch()
+def replay_files(
+    workspace: Workspace, root: str, as_of: datetime, prefix: str = ARCHIVE_PREFIX
+) -> FileReplayReport:
+    """``replay_archive`` for a folder with one file per response, accounting for each file.
+
+    A file is ``read``, or quarantined for its ``bad_name`` or ``bad_body``; an empty or unreadable
+    one has a bad body. An inserted row counts for the first file by name that holds it. Without
+    any file nothing is written.
+    """
+    files = read_listed_files(list_archive_files(workspace.spark, root, prefix), root)
+    report, inspected = _replay(workspace, files, as_of, prefix)
+    table = workspace.table("replayed_files", REPLAYED_FILES)
+    accounts = table.read(partitions=())
+    if report.objects_found:
+        accounts = table.overwrite(_account_for_files(inspected, report.merge.inserted))
+    return FileReplayReport(**vars(report), files=accounts)
+
+
+def audit_archive(
+    workspace: Workspace, objects: DataFrame, prefix: str = ARCHIVE_PREFIX
+) -> DataFrame:
+    """Give every object a verdict, and quarantine those with a bad name or body."""
+    audited = materialize(audit_objects(objects, prefix))
+    workspace.quarantined_objects().overwrite(rejected_objects(audited))
+    return audited.drop("body", "updated_at")
+
+
+def _replay(
+    workspace: Workspace, objects: DataFrame, as_of: datetime, prefix: str
+) -> tuple[ReplayReport, DataFrame]:
     found = under_prefix(objects, prefix).where("endswith(object_name, '.json')")
     inspected, seen = stash_observed(
         keep_preferred_indexes(inspect_objects(found, prefix)),
@@ -52,13 +103,19 @@ def replay_archive(
         update_snapshot(workspace, as_of)
     report = ReplayReport(seen.found, seen.skipped, merge, republished=merge.cleaned_rows > 0)
     log.info("replay of %r finished: %s", prefix, report)
-    return report
+    return report, inspected
 
 
-def audit_archive(
-    workspace: Workspace, objects: DataFrame, prefix: str = ARCHIVE_PREFIX
-) -> DataFrame:
-    """Give every object a verdict, and quarantine those with a bad name or body."""
-    audited = materialize(audit_objects(objects, prefix))
-    workspace.quarantined_objects().overwrite(rejected_objects(audited))
-    return audited.drop("body", "updated_at")
+def _account_for_files(inspected: DataFrame, inserted: DataFrame) -> DataFrame:
+    # As a struct, a row with null values joins like any other.
+    row = f"struct({', '.join((*READING_KEY, *READING_VALUES))}) AS row"
+    records = clean_records(flatten_responses(inspected.where("verdict IS NULL")))
+    holders = records.groupBy(*exprs(row)).agg(*exprs("min(object_name) AS object_name"))
+    won = (
+        holders.join(inserted.selectExpr(row), "row", "left_semi")
+        .groupBy("object_name")
+        .agg(*exprs("count(*) AS inserted_rows", "sum(row.aqi) AS inserted_aqi_sum"))
+    )
+    held = records.groupBy("object_name").agg(*exprs("count(*) AS record_count"))
+    files = inspected.selectExpr("object_name", "size_bytes", "nvl(verdict, 'read') AS verdict")
+    return files.join(held, "object_name", "left").join(won, "object_name", "left").fillna(0)

@@ -75,9 +75,8 @@ class StatsTable:
         for table, update in ((self._counts, self._recount), (self._stats, self._rescore)):
             since, now = table.manifest.progress.get("readings", 0), readings.manifest.version
             touched = readings.partitions(since) | readings.rewritten_since(since)
-            touched |= {_ALL_TIME + split_partition(each)[1] for each in touched}
             if touched:
-                table.buckets = readings.buckets
+                touched |= _follow_buckets(table, readings, since, touched)
                 rows = update(readings, since, touched)
                 table.replace_partitions(rows, touched, {"readings": now})
 
@@ -105,7 +104,28 @@ class StatsTable:
             counts = counts.join(gained, key, "left_semi")
             stored = self._stats.read(touched).selectExpr("*", f"{_SPAN} AS span")
             kept = clustered(stored.join(gained, key, "left_anti").drop("span"))
-        return label_months(scored_stats(counts, ["month"])).unionByName(kept)
+        return label_months(scored_stats(counts, ["month"], saturate=True)).unionByName(kept)
+
+
+def _follow_buckets(
+    table: ParquetTable, readings: ReadingsTable, since: int, touched: set[str]
+) -> set[str]:
+    """Give ``table`` the buckets of the readings, and find its all-time partitions to update.
+
+    All time has as many buckets as the month with the most.
+    """
+    before = table.bucket_count(_ALL_TIME)
+    finest = max(readings.splits.values(), default=readings.buckets)
+    table.buckets = readings.buckets
+    table.splits = readings.splits and readings.splits | {_ALL_TIME: finest}
+    if before != finest:
+        return {_ALL_TIME}
+    months, buckets = zip(*map(split_partition, touched), strict=True)
+    if all(readings.bucket_count(month) == finest for month in months):
+        return {_ALL_TIME + bucket for bucket in buckets}
+    changed = (readings.read(touched, since), table.read(readings.rewritten_since(since)))
+    places = DataFrame.union(*(rows.select(*LOCATION) for rows in changed))
+    return set(table.partitions_of(places.selectExpr("*", "date(NULL) AS month")))
 
 
 def _replace_days(table: ParquetTable, days: DataFrame) -> None:

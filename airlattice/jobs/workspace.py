@@ -1,6 +1,7 @@
 """The folder in which one deployment keeps its tables and its published map data."""
 
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,17 +9,19 @@ from airlattice.sources.archive import QUARANTINED_OBJECTS, QUARANTINED_RESPONSE
 from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import Layout, ParquetTable
 
+MapForm = Literal["document", "lines", "shards"]
+
 
 @dataclass(frozen=True)
 class Workspace:
     """Paths below ``root``, and how the map is published.
 
-    ``as_lines`` publishes one JSON line per location instead of one document.
+    The ``map_form`` is one ``document``, JSON ``lines`` with one location each, or area ``shards``.
     """
 
     spark: SparkSession
     root: str
-    as_lines: bool = False
+    map_form: MapForm = "document"
 
     @property
     def snapshot_path(self) -> str:
@@ -28,6 +31,10 @@ class Workspace:
     def lines_folder(self) -> str:
         return self.path("map_lines")
 
+    @property
+    def shards_folder(self) -> str:
+        return self.path("map_shards")
+
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 

@@ -84,9 +84,36 @@ def marker_layers(
     )
 
 
-def format_location_report(stats: DataFrame, link_template: str = GEO_LINK) -> DataFrame:
-    """The texts of the map's popup. The template may use ``{latitude}`` and ``{longitude}``."""
-    return stats.selectExpr(*LOCATION, *_popup(link_template))
+def format_location_report(
+    stats: DataFrame, link_template: str = GEO_LINK, with_timeframe: bool = False
+) -> DataFrame:
+    """The texts of the map's popup. The template may use ``{latitude}`` and ``{longitude}``.
+
+    ``with_timeframe`` adds the line that says which timeframe a row's figures are of.
+    """
+    heading = ["concat('Timeframe: ', timeframe) AS timeframe_text"] * with_timeframe
+    return stats.selectExpr(*LOCATION, *heading, *_popup(link_template))
+
+
+def stale_entries(nested: DataFrame, stats: DataFrame) -> DataFrame:
+    """Where a published map differs from current statistics, per location and timeframe.
+
+    The ``flaw`` is that the map's entry is ``missing``, ``outdated`` in any of its measures, or
+    ``obsolete`` because no reading stands behind it.
+    """
+    key, measures = ["timeframe", *LOCATION], f"struct({', '.join(PUBLISHED_MEASURES)})"
+    shown = unnest_stats(nested).selectExpr(*key, f"{measures} AS shown")
+    due = round_published_stats(stats).selectExpr(*key, f"{measures} AS due")
+    compared = ("point_count", "sort_key")
+    return (
+        shown.join(due, key, "full")
+        .where("NOT shown <=> due")
+        .selectExpr(
+            *key,
+            "if(shown IS NULL, 'missing', if(due IS NULL, 'obsolete', 'outdated')) AS flaw",
+            *(f"{side}.{name} AS {side}_{name}" for name in compared for side in ("shown", "due")),
+        )
+    )
 
 
 def _popup(link_template: str) -> tuple[str, ...]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlattice.functions import exprs
@@ -12,8 +12,10 @@ from airlattice.functions.scoring import (
     DEFAULT_TOP_PERCENT,
     is_shown,
     min_percent,
+    shown_count,
 )
 from airlattice.operators.ordering import number_rows
+from airlattice.operators.selection import select_first
 from airlattice.operators.series import hourly_values
 from airlattice.operators.sites import PER_SITE, SITE, by_site
 from airlattice.operators.stats import (
@@ -24,8 +26,14 @@ from airlattice.operators.stats import (
     timeframe_stats,
     value_counts,
 )
+from airlattice.runtime import stash
 from airlattice.schemas import LOCATION
 
+# Groups of up to this many rows are ranked by one task each.
+RANKED_PER_TASK = 250_000
+
+# The greatest sort key comes first, a missing one counts as 0, and ties go by coordinates.
+_BEST_FIRST = ("~coalesce(sort_key, 0L)", *LOCATION)
 _BY_MONTH = f"{PER_SITE} ORDER BY month"
 
 
@@ -34,17 +42,27 @@ def rank_locations(stats: DataFrame, within: Sequence[str] = ("timeframe",)) ->
 
     The greatest sort key comes first, a missing one counts as 0, and ties go by coordinates.
     """
-    order = [F.expr("coalesce(sort_key, 0)").desc(), *LOCATION]
+    order = exprs(*_BEST_FIRST)
     return number_rows(stats, within, order, position="location_rank", size="location_count")
 
 
 def top_percent_locations(
     stats: DataFrame, percent: int = DEFAULT_TOP_PERCENT, within: Sequence[str] = ("timeframe",)
 ) -> DataFrame:
-    """The ranked rows that the map shows at a slider setting from 1 to 100."""
+    """The ranked rows that the map shows at a slider setting from 1 to 100.
+
+    Each group's cut is found by counting, so only the rows that are shown get sorted.
+    """
     if percent not in range(1, 101):
         raise ValueError(f"the percent must be a whole number from 1 to 100, not {percent!r}")
-    return rank_locations(stats, within).where(is_shown(percent))
+    kept, most = select_first(stash(stats), within, _BEST_FIRST, shown_count("group_size", percent))
+    if most > RANKED_PER_TASK:
+        ranked = rank_locations(kept, within)
+    else:
+        in_order = Window.partitionBy(*within).orderBy(*exprs(*_BEST_FIRST))
+        ranked = kept.withColumn("location_rank", F.row_number().over(in_order).cast("long"))
+    counted = ranked.selectExpr(*stats.columns, "location_rank", "group_size AS location_count")
+    return counted.where(is_shown(percent))
 
 
 def slider_positions(stats: DataFrame) -> DataFrame:

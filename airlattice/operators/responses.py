@@ -18,7 +18,8 @@ RESPONSE_FIELDS = (
 
 # Spark would pass a value with a fraction or an exponent through a double. Quoted, it stays exact.
 # The plain spelling of its name is much faster to look for than all those with escapes.
-_INEXACT = r"\s*+:\s*+(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
+_COLON = r"[ \t\n\r]*+:[ \t\n\r]*+"
+_INEXACT = _COLON + r"(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"
 _PLAIN, _ESCAPED = (
     f"""regexp_replace(body, {quoted(name + _INEXACT)}, '"aqi":"$1"')"""
     for name in ('"aqi"', r'"(?:a|\\u0061)(?:q|\\u0071)(?:i|\\u0069)"')

@@ -6,6 +6,7 @@ running sums. No reading is ever sorted, and a location with a billion rows cost
 the scan than one with a thousand.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,11 +15,14 @@ from airlattice.functions import exprs
 from airlattice.functions.clock import timeframe_label, utc_month
 from airlattice.functions.geo import geohash, geohash_column, geohash_row, geohash_text
 from airlattice.functions.measures import map_measures
-from airlattice.functions.scoring import CONFIDENT_POINTS, sort_key
+from airlattice.functions.scoring import CONFIDENT_POINTS, KEY_LIMIT, sort_key
 from airlattice.operators.sites import PER_SITE, SITE, by_site
 from airlattice.schemas import LOCATION
 
+log = logging.getLogger(__name__)
+
 GEOHASH_LENGTH = 7
+SATURATED_KEYS = f"count_if(abs(sort_key) = {KEY_LIMIT}L)"
 
 _WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
@@ -62,9 +66,17 @@ def label_months(frame: DataFrame) -> DataFrame:
     return frame.selectExpr(f"{timeframe_label('month')} AS timeframe", "*")
 
 
-def score_locations(stats: DataFrame, min_points: int = CONFIDENT_POINTS) -> DataFrame:
-    """Add the ``sort_key`` by which the map ranks."""
-    return stats.selectExpr("*", f"{sort_key(min_points)} AS sort_key")
+def score_locations(
+    stats: DataFrame, min_points: int = CONFIDENT_POINTS, saturate: bool = False
+) -> DataFrame:
+    """Add the ``sort_key`` by which the map ranks. Whoever lets it ``saturate`` must say so."""
+    return stats.selectExpr("*", f"{sort_key(min_points, saturate)} AS sort_key")
+
+
+def warn_of_saturated_keys(count: int) -> None:
+    """Report the result of the aggregate ``SATURATED_KEYS``, unless it is 0."""
+    if count:
+        log.warning("%d sort keys overflow; look for absurd values in the readings", count)
 
 
 def geohash_locations(frame: DataFrame, precision: int = GEOHASH_LENGTH) -> DataFrame:
@@ -72,9 +84,9 @@ def geohash_locations(frame: DataFrame, precision: int = GEOHASH_LENGTH) -> Data
     return frame.selectExpr("*", f"{geohash(*LOCATION, precision)} AS geohash")
 
 
-def scored_stats(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def scored_stats(counts: DataFrame, by: Sequence[str] = (), saturate: bool = False) -> DataFrame:
     """The map's measures and sort key for each location and group of value counts."""
-    return _score_sites(by_site(counts), by)
+    return _score_sites(by_site(counts), by, saturate)
 
 
 def all_time_stats(readings: DataFrame) -> DataFrame:
@@ -87,15 +99,17 @@ def monthly_stats(readings: DataFrame) -> DataFrame:
     return scored_stats(monthly_value_counts(readings), ["month"])
 
 
-def timeframe_stats(monthly_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def timeframe_stats(
+    monthly_counts: DataFrame, by: Sequence[str] = (), saturate: bool = False
+) -> DataFrame:
     """Statistics per location and ``timeframe``, monthly and all-time, from monthly counts."""
     counts = add_all_time(by_site(monthly_counts))
-    return label_months(_score_sites(counts, ["month", *by])).drop("month")
+    return label_months(_score_sites(counts, ["month", *by], saturate)).drop("month")
 
 
-def combined_stats(readings: DataFrame) -> DataFrame:
+def combined_stats(readings: DataFrame, saturate: bool = False) -> DataFrame:
     """The statistics table behind the map, from a single scan of the readings."""
-    return timeframe_stats(monthly_value_counts(readings))
+    return timeframe_stats(monthly_value_counts(readings), saturate=saturate)
 
 
 def timeframe_summary(readings: DataFrame) -> DataFrame:
@@ -175,5 +189,6 @@ def geohash_rollup(readings: DataFrame, lengths: Sequence[int] = (4, 5, 6, 7)) -
     )
 
 
-def _score_sites(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    return score_locations(summarize(counts, [*SITE, *by], map_measures())).drop("site")
+def _score_sites(counts: DataFrame, by: Sequence[str], saturate: bool) -> DataFrame:
+    measures = summarize(counts, [*SITE, *by], map_measures())
+    return score_locations(measures, saturate=saturate).drop("site")

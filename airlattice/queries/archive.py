@@ -8,6 +8,7 @@ from airlattice.operators.field_profile import field_profile
 from airlattice.operators.responses import ARCHIVE_PREFIX
 from airlattice.queries.rehearsal import PUBLISHED_AT, empty_workspace, stocked_workspace
 from airlattice.schemas import READING_KEY, READING_VALUES
+from airlattice.sources.archive_files import write_archive_files
 from airlattice.sources.dataset import load
 
 
@@ -17,6 +18,16 @@ def replay_archive(spark: SparkSession, data_dir: str, prefix: str = ARCHIVE_PRE
     return replay.replay_archive(workspace, objects, PUBLISHED_AT, prefix).merge.inserted
 
 
+def replay_archive_files(
+    spark: SparkSession, data_dir: str, prefix: str = ARCHIVE_PREFIX
+) -> DataFrame:
+    """Export the archive as one file per response, replay those, and account for every file."""
+    workspace = stocked_workspace(spark, data_dir)
+    folder = workspace.path("archive_files")
+    write_archive_files(load(spark, data_dir, "raw_archive"), folder)
+    return replay.replay_files(workspace, folder, PUBLISHED_AT, prefix).files
+
+
 def audit_archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every object whether a replay can use it, why not, and how many records it holds."""
     return replay.audit_archive(empty_workspace(spark), load(spark, data_dir, "raw_archive"))

@@ -79,3 +79,17 @@ SELECT object_name, count(*) FILTER (matches) AS matching_records,
     count(*) FILTER (NOT matches) AS differing_records,
     count(*) FILTER (matches IS NULL) AS missing_records, missing_records > 0 AS needs_replay
 FROM compared GROUP BY object_name"""
+
+REPLAY_ARCHIVE_FILES = f"""
+WITH clean AS {records(USABLE_OBJECTS)},
+holders AS (SELECT {READING_COLUMNS}, min(object_name) AS object_name FROM clean GROUP BY ALL),
+won AS {inserts("holders")}
+SELECT object_name, strlen(coalesce(body, '')) AS size_bytes,
+    CASE WHEN latitude IS NULL THEN 'bad_name' WHEN hours IS NULL THEN 'bad_body' ELSE 'read' END
+        AS verdict,
+    (SELECT count(*) FROM clean WHERE object_name = f.object_name) AS record_count,
+    (SELECT count(*) FROM won WHERE object_name = f.object_name) AS inserted_rows,
+    (SELECT coalesce(sum(aqi), 0)::BIGINT FROM won WHERE object_name = f.object_name)
+        AS inserted_aqi_sum
+FROM {parsed(NAMED_OBJECTS)} f
+WHERE starts_with(object_name, 'raw_responses/') AND ends_with(object_name, '.json')"""

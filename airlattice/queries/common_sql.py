@@ -134,6 +134,17 @@ def records(responses: str) -> str:
         FROM {entries(responses)})"""
 
 
+def named(objects: str) -> str:
+    """Add the coordinates in each object's name, or nulls."""
+    return rf"""(
+        SELECT * EXCLUDE (name),
+            TRY_CAST(name.lat AS DOUBLE) AS latitude, TRY_CAST(name.lon AS DOUBLE) AS longitude
+        FROM (
+            SELECT *, regexp_extract(string_split(object_name, '/')[-1],
+                '^({DECIMAL})_({DECIMAL})\.json$', ['lat', 'lon']) AS name
+            FROM {objects}))"""
+
+
 def inserts(rows: str, stored: str = "readings", first_by: str = "") -> str:
     """The rows that an insert-only merge adds to ``stored``."""
     return f"""(
@@ -182,14 +193,7 @@ CLEAN_STAGED = f"""(
         FROM staged_records)
     WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND datetime IS NOT NULL)"""
 
-NAMED_OBJECTS = rf"""(
-    SELECT * EXCLUDE (name),
-        TRY_CAST(name.lat AS DOUBLE) AS latitude, TRY_CAST(name.lon AS DOUBLE) AS longitude
-    FROM (
-        SELECT *, regexp_extract(
-            string_split(object_name, '/')[-1], '^({DECIMAL})_({DECIMAL})\.json$', ['lat', 'lon']
-        ) AS name
-        FROM raw_archive))"""
+NAMED_OBJECTS = named("raw_archive")
 USABLE_OBJECTS = f"""(
     FROM {NAMED_OBJECTS}
     WHERE starts_with(object_name, 'raw_responses/') AND latitude IS NOT NULL)"""

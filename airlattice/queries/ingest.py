@@ -15,6 +15,7 @@ from airlattice.queries.rehearsal import (
     WEEKLY_AS_OF,
     empty_workspace,
     ingest_setup,
+    stocked_workspace,
     successes_by_time,
 )
 from airlattice.schemas import LOCATION, REQUEST_KEY
@@ -125,6 +126,15 @@ def failed_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.backlog()
 
 
+def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make every recorded request, retry those that brought nothing, and return what that added."""
+    workspace = stocked_workspace(spark, data_dir)
+    service = RecordedService(load(spark, data_dir, "service_replies"))
+    first = ingest.ingest_requests(workspace, service.requests(), service, WEEKLY_AS_OF)
+    retry = ingest.retry_backlog(workspace, service.after(first.responses), PUBLISHED_AT)
+    return retry.merge.inserted
+
+
 def archive_raw_responses(
     spark: SparkSession,
     data_dir: str,

@@ -12,13 +12,13 @@ from airlattice.queries.common_sql import (
 )
 
 
-def _last_attempts(limit: int) -> str:
+def _last_attempts(limit: int, replies: str = "service_replies") -> str:
     return f"""(
         SELECT * FROM (
             SELECT *, row_number() OVER request AS attempts,
                 count(*) FILTER (coalesce(http_status, 0) NOT IN (429, 503, 504)) OVER (
                     request ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ended_before
-            FROM service_replies
+            FROM {replies}
             WINDOW request AS (
                 PARTITION BY latitude, longitude, period_start, period_end ORDER BY reply_id))
         WHERE ended_before = 0 AND attempts <= {limit}
@@ -125,3 +125,16 @@ SELECT period_start, latitude, longitude,
 FROM service_replies WHERE http_status = 200
 QUALIFY row_number() OVER (
     PARTITION BY period_start, latitude, longitude ORDER BY replied_at DESC, reply_id DESC) = 1"""
+
+RETRY_BACKLOG = f"""
+WITH first_run AS {_last_attempts(5)},
+backlog AS (FROM {parsed("first_run")} WHERE http_status IS DISTINCT FROM 200 OR hours IS NULL),
+unused AS (
+    SELECT later.* FROM service_replies later
+    JOIN backlog USING (latitude, longitude, period_start, period_end)
+    WHERE later.reply_id > backlog.reply_id),
+recovered AS (FROM {_last_attempts(10, "unused")} WHERE http_status = 200),
+updated AS (
+    FROM readings UNION ALL
+    SELECT {READING_COLUMNS} FROM {records("(FROM first_run WHERE http_status = 200)")})
+SELECT {READING_COLUMNS} FROM {inserts(records("recovered"), "updated")}"""

@@ -4,9 +4,15 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlattice.functions import exprs
+from airlattice.functions.clock import utc_month
 from airlattice.jobs import load as jobs
+from airlattice.jobs import withdraw
 from airlattice.jobs.summaries import STATS_KEY, StatsTable
-from airlattice.queries.rehearsal import empty_workspace, stocked_workspace
+from airlattice.operators.stats import SATURATED_KEYS, warn_of_saturated_keys
+from airlattice.queries.rehearsal import PUBLISHED_AT, empty_workspace, stocked_workspace
+from airlattice.schemas import LOCATION, READING_KEY
+from airlattice.sources.buckets import split_grown_months
 from airlattice.sources.dataset import load
 from airlattice.sources.readings import readings_layout
 
@@ -26,6 +32,17 @@ def load_runs_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.join(accounts, "run_id", "right")
 
 
+def withdraw_run(spark: SparkSession, data_dir: str, run_id: int = 19) -> DataFrame:
+    """Load all staged runs, take one back, and show what became of each key it had inserted."""
+    workspace = stocked_workspace(spark, data_dir)
+    jobs.load_runs(load(spark, data_dir, "staged_records"), workspace.readings(), journalled=True)
+    before = workspace.readings().manifest.version
+    keys = withdraw.withdraw_run(workspace, run_id, PUBLISHED_AT).keys
+    return keys.select(*READING_KEY, "withdrawn_aqi", "new_run_id").join(
+        workspace.readings().read(since=before), list(READING_KEY), "left"
+    )
+
+
 def validate_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the staged records into accepted and quarantined, and return those with a problem."""
     workspace = empty_workspace(spark)
@@ -44,6 +61,20 @@ def readings_period_scan(
     return stocked_workspace(spark, data_dir).readings().read_period(start, end)
 
 
+def split_grown_buckets(spark: SparkSession, data_dir: str, growth: int = 4) -> DataFrame:
+    """Split the buckets of the largest months ahead of growth, and count each month read back."""
+    table = stocked_workspace(spark, data_dir).readings()
+    largest = max(map(table.size, table.partitions()), default=0)
+    split_grown_months(table, bucket_bytes=largest // growth + 1)
+    locations = table.read().groupBy(*exprs(f"{utc_month('datetime')} AS month"), *LOCATION)
+    totals = ("count(*) AS location_count", "sum(rows) AS row_count", "sum(total) AS aqi_sum")
+    return (
+        locations.agg(*exprs("count(*) AS rows", "sum(aqi) AS total"))
+        .groupBy("month")
+        .agg(*exprs(*totals))
+    )
+
+
 def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the readings with rounded coordinates and one row per key."""
     target = empty_workspace(spark).table("compacted", readings_layout("source_rows bigint"))
@@ -64,6 +95,7 @@ def incremental_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     before = stats.read().selectExpr(*STATS_KEY, "point_count AS old_count", "sort_key AS old_key")
     jobs.load_records(load(spark, data_dir, "staged_records"), readings)
     stats.catch_up(readings)
+    warn_of_saturated_keys(stats.read().selectExpr(SATURATED_KEYS).first()[0])
     compared = stats.read().join(before, list(STATS_KEY), "left")
     return compared.where("NOT point_count <=> old_count").selectExpr(
         *STATS_KEY,

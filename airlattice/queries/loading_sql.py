@@ -63,3 +63,18 @@ SELECT timeframe, latitude, longitude, now.p50_aqi, now.avg_aqi, now.point_count
 FROM {scored(by_timeframe(f"({LOAD_STAGED_RECORDS})"))} now
 LEFT JOIN {STATS} was USING (timeframe, latitude, longitude)
 WHERE now.point_count > old_point_count"""
+
+WITHDRAW_RUN = f"""
+WITH clean AS {CLEAN_STAGED}
+SELECT latitude, longitude, datetime, was.aqi AS withdrawn_aqi, now.run_id AS new_run_id,
+    now.aqi, now.aqi_code, now.category
+FROM {inserts("clean", first_by="run_id")} was
+LEFT JOIN {inserts("(FROM clean WHERE run_id <> 19)", first_by="run_id")} now
+    USING (latitude, longitude, datetime)
+WHERE was.run_id = 19"""
+
+SPLIT_GROWN_BUCKETS = """
+SELECT date_trunc('month', datetime)::DATE AS month,
+    count(DISTINCT (latitude, longitude)) AS location_count, count(*) AS row_count,
+    sum(aqi)::BIGINT AS aqi_sum
+FROM readings GROUP BY ALL"""

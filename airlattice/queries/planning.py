@@ -20,6 +20,14 @@ def scan_locations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_lists.scan_uploads(load(spark, data_dir, "location_files"), report)
 
 
+def scan_point_list_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the list as one quoted CSV file, and read each point's place back in byte ranges."""
+    path = empty_workspace(spark).path("points.csv")
+    point_lists.write_point_file(load(spark, data_dir, "locations"), path)
+    points = point_lists.read_point_list(spark, path, whole_bytes=0)
+    return points.selectExpr("*", f"int(loc_idx % {requests.ROTATION_GROUPS}) AS rotation_group")
+
+
 def location_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which points the uploaded edition of the list adds, removes or keeps."""
     uploaded = point_lists.upload_records(load(spark, data_dir, "location_files"))

@@ -109,3 +109,8 @@ starts AS (
 SELECT latitude, longitude, first_hour, max(hour) AS last_hour, count(*) AS missing_hours
 FROM starts JOIN missing USING (latitude, longitude)
 WHERE hour >= first_hour AND hour < first_hour + INTERVAL 168 HOUR GROUP BY ALL"""
+
+SCAN_POINT_LIST_FILE = """
+SELECT row_number() OVER in_order - 1 AS loc_idx, latitude, longitude,
+    ((row_number() OVER in_order - 1) % 4)::INT AS rotation_group
+FROM locations WINDOW in_order AS (ORDER BY loc_idx)"""

@@ -4,17 +4,22 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.functions import quoted
+from airlattice.functions import exprs, quoted
 from airlattice.functions.clock import timeframe_label, utc_month
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
 from airlattice.jobs import publish
+from airlattice.jobs.load import load_records
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators import map_views, stats
+from airlattice.operators.merge import new_readings
+from airlattice.operators.records import clean_records
 from airlattice.plans.requests import distinct_points
-from airlattice.queries.rehearsal import PUBLISHED_AT, empty_workspace
+from airlattice.queries.rehearsal import PUBLISHED_AT, empty_workspace, stocked_workspace
+from airlattice.runtime import stash
 from airlattice.schemas import ALL_TIME, LOCATION
+from airlattice.sources import shards
 from airlattice.sources.dataset import load
-from airlattice.sources.snapshot import read_snapshot
+from airlattice.sources.snapshot import publish_snapshot, read_snapshot
 
 
 def location_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +55,42 @@ def map_top_locations(
     return map_views.map_markers(locations, percent)
 
 
+def publish_changed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the map as area shards after each staged run, and show which ones each run wrote."""
+    workspace = stocked_workspace(spark, data_dir, "shards")
+    records, folder = load(spark, data_dir, "staged_records"), workspace.shards_folder
+    publish.update_snapshot(workspace, PUBLISHED_AT)
+    indexes = spark.createDataFrame([], f"{shards.INDEX_ENTRY}, run_id bigint, is_written boolean")
+    for run_id in records.selectExpr("sort_array(collect_set(run_id))").first()[0]:
+        load_records(records.where(f"run_id = {run_id}L"), workspace.readings())
+        edition = publish.update_snapshot(workspace, PUBLISHED_AT).edition
+        entries = shards.read_index(spark, folder).shards
+        is_written = f"startswith(files[0], '{edition}/')"
+        indexes = indexes.union(entries.selectExpr("*", f"{run_id}L", is_written))
+    shards.join_shards(spark, folder, workspace.snapshot_path)
+    totals = (
+        "count(*) AS location_count",
+        "sum(size(stats) - 1) AS location_months",
+        f"sum(stats['{ALL_TIME}'].point_count) AS point_count",
+        f"avg(stats['{ALL_TIME}'].p50_aqi) AS mean_p50",
+    )
+    return (
+        shards.read_shards(stash(indexes), folder)
+        .groupBy("run_id", "geohash", "is_written", "digest")
+        .agg(*exprs(*totals))
+        .selectExpr("* EXCEPT (is_written, digest)", "is_written", "digest")
+    )
+
+
+def stale_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the map on one line, and list its entries that the staged records make stale."""
+    path, readings = empty_workspace(spark).snapshot_path, load(spark, data_dir, "readings")
+    publish_snapshot(stash(stats.combined_stats(readings)), path, PUBLISHED_AT, one_line=True)
+    added = new_readings(clean_records(load(spark, data_dir, "staged_records")), readings)
+    current = stats.combined_stats(readings.unionByName(added))
+    return map_views.stale_entries(read_snapshot(spark, path).locations, current)
+
+
 def publish_marker_layers(
     spark: SparkSession,
     data_dir: str,
@@ -94,6 +135,6 @@ def location_popup_report(
 
 
 def _published_lines(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = empty_workspace(spark, as_lines=True)
+    workspace = empty_workspace(spark, "lines")
     publish.refresh_snapshot(workspace, PUBLISHED_AT, load(spark, data_dir, "readings"))
     return workspace

@@ -2,12 +2,17 @@
 
 from airlattice.queries.common_sql import (
     ALL_TIME_RANKED,
+    CLEAN_STAGED,
     LISTED,
+    MONTH_LABEL,
     RANKED,
+    READING_COLUMNS,
     STATS,
     by_timeframe,
     geohash,
+    inserts,
     percentile,
+    scored,
 )
 
 LOCATION_STATS = f"""
@@ -77,3 +82,28 @@ SELECT latitude, longitude, {_POPUP},
     regexp_replace('geo:' || latitude || ',' || longitude, '\.0\b', '', 'g') AS map_link
 FROM (SELECT DISTINCT latitude, longitude FROM {LISTED})
 LEFT JOIN {ALL_TIME_RANKED} USING (latitude, longitude)"""
+
+# All columns of the changed shards but their digests, whose form is the publisher's own.
+SHARD_CONTENTS = f"""
+WITH arrivals AS (
+    SELECT *, NULL AS added_by FROM readings UNION ALL
+    SELECT {READING_COLUMNS}, run_id FROM {inserts(CLEAN_STAGED, first_by="run_id")}),
+located AS (
+    SELECT run_id, latitude, longitude, count(*) AS n, count(DISTINCT {MONTH_LABEL}) AS months,
+        {percentile(50)} AS p50, bool_or(added_by IS NOT DISTINCT FROM run_id) AS has_gained
+    FROM (SELECT DISTINCT run_id FROM staged_records), arrivals
+    WHERE aqi IS NOT NULL AND coalesce(added_by <= run_id, true)
+    GROUP BY run_id, latitude, longitude)
+SELECT run_id, {geohash(5)} AS geohash, count(*) AS location_count,
+    sum(months)::BIGINT AS location_months, sum(n)::BIGINT AS point_count, avg(p50) AS mean_p50,
+    bool_or(has_gained) AS is_written
+FROM located GROUP BY ALL"""
+
+STALE_MAP_ENTRIES = f"""
+WITH loaded AS (FROM readings UNION ALL SELECT {READING_COLUMNS} FROM {inserts(CLEAN_STAGED)})
+SELECT timeframe, latitude, longitude, if(shown.sort_key IS NULL, 'missing', 'outdated') AS flaw,
+    shown.point_count AS shown_point_count, due.point_count AS due_point_count,
+    shown.sort_key AS shown_sort_key, due.sort_key AS due_sort_key
+FROM {scored(by_timeframe("loaded"))} due
+LEFT JOIN {STATS} shown USING (timeframe, latitude, longitude)
+WHERE due.point_count IS DISTINCT FROM shown.point_count"""

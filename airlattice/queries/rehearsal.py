@@ -7,7 +7,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions.clock import time_literal
-from airlattice.jobs.workspace import Workspace
+from airlattice.jobs.load import append_readings
+from airlattice.jobs.workspace import MapForm, Workspace
 from airlattice.runtime import scratch_folder
 from airlattice.sources.dataset import load
 from airlattice.sources.history import OK_STATUS, RecordedService, to_responses
@@ -19,15 +20,17 @@ WEEKLY_AS_OF = datetime(2024, 3, 31, tzinfo=UTC)
 PUBLISHED_AT = datetime(2024, 4, 8, tzinfo=UTC)
 
 
-def empty_workspace(spark: SparkSession, as_lines: bool = False) -> Workspace:
+def empty_workspace(spark: SparkSession, map_form: MapForm = "document") -> Workspace:
     """A new workspace in the cluster's shared scratch folder."""
-    return Workspace(spark, scratch_folder(spark, "workspace"), as_lines)
+    return Workspace(spark, scratch_folder(spark, "workspace"), map_form)
 
 
-def stocked_workspace(spark: SparkSession, data_dir: str) -> Workspace:
+def stocked_workspace(
+    spark: SparkSession, data_dir: str, map_form: MapForm = "document"
+) -> Workspace:
     """A new workspace whose readings table starts as the dataset's readings."""
-    workspace = empty_workspace(spark)
-    workspace.readings().append(load(spark, data_dir, "readings"))
+    workspace = empty_workspace(spark, map_form)
+    append_readings(load(spark, data_dir, "readings"), workspace.readings())
     return workspace
 
 

@@ -25,7 +25,7 @@ def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ArchiveIngest(spark, workspace.path("archive_stream"), before.root)
     job.drain(load_stream(spark, data_dir, "raw_archive"))
     job.finish()
-    return workspace.readings().read(since=before.manifest.version)
+    return workspace.readings().gained_since(before)
 
 
 def stream_follow_job_archive(
@@ -38,13 +38,13 @@ def stream_follow_job_archive(
 ) -> DataFrame:
     """Follow the jobs' own archive across writes and restarts, and return the rows inserted."""
     workspace = stocked_workspace(spark, data_dir)
-    before, archive = workspace.readings().manifest.version, workspace.archive()
+    before, archive = workspace.readings(), workspace.archive()
     for responses in successes_by_time(spark, data_dir, later_writes_from):
         archive.save(responses)
         job = JobArchiveIngest(workspace, workspace.path("archive_stream"))
         job.drain(archive.saves())
     job.finish()
-    return workspace.readings().read(since=before)
+    return workspace.readings().gained_since(before)
 
 
 def stream_staged_merge(spark: SparkSession, data_dir: str) -> DataFrame:

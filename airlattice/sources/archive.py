@@ -1,30 +1,28 @@
 """The raw archive: every successful response, kept unchanged so that it can be replayed.
 
 New responses are stored as Parquet, because billions of 16 KB files would take longer to list
-than to read. ``scan_raw_archive`` still reads archives that hold one file per response. Both
+than to read. ``archive_files`` handles archives that hold one file per response. Both
 give *objects*: rows of ``object_name``, ``body`` and ``updated_at``.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.functions import exprs, quoted
-from airlattice.functions.clock import iso_text, utc_month
+from airlattice.functions import exprs
+from airlattice.functions.clock import iso_text
 from airlattice.operators.responses import ARCHIVE_PREFIX, under_prefix
 from airlattice.schemas import LOCATION, RAW_ARCHIVE, REQUEST_KEY
 from airlattice.sources.history import RESPONSES, HistoryService, RetryPolicy
-from airlattice.sources.storage import Storage
 from airlattice.sources.table import Layout, ParquetTable
 
 QUARANTINED_OBJECTS = Layout(f"{RAW_ARCHIVE}, verdict string")
-# ``text`` is the malformed body or the error, unchanged.
+# One row per run and request. ``text`` is the malformed body or the error, unchanged, and
+# ``malformed_saves`` tells which archived responses of the run and its repeats were malformed.
 QUARANTINED_RESPONSES = Layout(
     "job_name string, as_of timestamp, latitude double, longitude double, period_start timestamp, "
     "period_end timestamp, reason string, reply_id bigint, http_status int, text string, "
-    "nth_save bigint",
-    "month",
-    utc_month("as_of"),
+    "nth_save bigint, malformed_saves array<bigint>",
+    "run",
+    "concat(job_name, '_', unix_micros(as_of))",
 )
 
 _PERIOD_NAME = iso_text("period_start", separator="-")
@@ -78,7 +76,9 @@ class ResponseArchive:
         failed = self.failures().select(*one_try, "outcome", "http_status", "error")
         if quarantined is not None:
             malformed = quarantined.where("reason = 'bad_body'")
-            answered = answered.join(malformed, one_try, "left_anti")
+            saves = "explode(nvl(malformed_saves, array(nth_save))) AS nth_save"
+            void = quarantined.selectExpr(*REQUEST_KEY, saves)
+            answered = answered.join(void, one_try, "left_anti")
             failed = failed.union(malformed.select(*one_try, "reason", "http_status", "text"))
         return (
             failed.groupBy(*REQUEST_KEY)
@@ -125,22 +125,3 @@ def _as_objects(responses: DataFrame) -> DataFrame:
         "body",
         "replied_at AS updated_at",
     )
-
-
-def scan_raw_archive(spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
-    """Read the ``.json`` files whose path below ``root`` starts with ``prefix`` as objects."""
-    storage = Storage(spark, root)
-    literal = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", f"{root.rstrip('/')}/{prefix}")
-    # A whole folder is passed as it is, which lets executors share the listing.
-    pattern = literal if literal.endswith("/") else f"{literal}*"
-    if not storage.matches(pattern):
-        return spark.createDataFrame([], RAW_ARCHIVE)
-    files = spark.read.load(
-        pattern, format="binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json"
-    )
-    up_to_root = quoted(rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{storage.depth(root)}}}/")
-    return files.selectExpr(
-        f"regexp_replace(path, {up_to_root}, '') AS object_name",
-        "try_validate_utf8(string(content)) AS body",
-        "modificationTime AS updated_at",
-    )

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from airlattice.operators.joins import broadcast_if_small
+from airlattice.functions import exprs
+from airlattice.operators.joins import broadcast_if_small, lookup_join
 from airlattice.plans.periods import PAGE_HOURS
-from airlattice.runtime import stash_observed
+from airlattice.runtime import stash, stash_observed
 from airlattice.schemas import REQUEST_KEY
 
 # HTTP statuses: the only success, and those that are worth another attempt.
@@ -92,6 +93,12 @@ class RecordedService(HistoryService):
         distinct = self.replies.select(*REQUEST_KEY).distinct()
         return distinct.selectExpr("*", f"{PAGE_HOURS} AS page_size")
 
+    def after(self, responses: DataFrame) -> "RecordedService":
+        """The service as a later run finds it, without the replies that led to ``responses``."""
+        used = responses.groupBy(*REQUEST_KEY).agg(*exprs("max(reply_id) AS last_used"))
+        marked = lookup_join(self.replies, stash(used), REQUEST_KEY, "left")
+        return RecordedService(marked.where("nvl(reply_id > last_used, true)").drop("last_used"))
+
     def fetch(self, requests: DataFrame, retries: RetryPolicy) -> DataFrame:
         """See ``HistoryService``. Only the replies to these requests are sorted and shuffled."""
         asked, seen = stash_observed(

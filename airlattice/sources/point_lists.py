@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.functions import once, quoted
 from airlattice.functions.text import decimal_number, whole_number
 from airlattice.plans.requests import ROTATION_GROUPS
 from airlattice.schemas import LOCATION
+from airlattice.sources.csv_records import WHOLE_BYTES, CsvFiles, split_files, split_texts
+from airlattice.sources.single_file import write_one_file
 from airlattice.sources.storage import Storage
 from airlattice.sources.table import Layout, ParquetTable
 
@@ -15,33 +16,30 @@ log = logging.getLogger(__name__)
 
 SKIPPED_UPLOADS = Layout("file_name string, header string")
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"?)?[^,\n]*+'
-_RECORD = quoted(rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+")
-_FIELD_AFTER_COMMA = quoted(rf",({_FIELD})")
-_QUOTES = quoted(r'\A"([^"]*)"')
-_BYTE_ORDER_MARK = quoted(r"\A\x{FEFF}")
+_COORDINATES = [f"{decimal_number(name)} AS {name}" for name in LOCATION]
 
 
-def read_point_list(spark: SparkSession, path: str) -> DataFrame:
+def read_point_list(spark: SparkSession, path: str, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """Read the list in use as ``loc_idx``, ``latitude`` and ``longitude``, by header name.
 
     A point's position decides its rotation group. In a single file that is its row; a list in
-    several files must carry a ``loc_idx`` column, and is then read in parallel.
+    several files must carry a ``loc_idx`` column. Beyond ``whole_bytes``, tasks share each file.
     """
-    Storage(spark, path).require(path)
-    rows = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
-    if not set(LOCATION) <= set(rows.columns):
+    files = split_files(spark, path, "loc_idx", *LOCATION, whole_bytes=whole_bytes)
+    count, has_points, has_positions = (
+        files.headers.where("header IS NOT NULL")
+        .selectExpr("count(*)", f"every({files.has(*LOCATION)})", f"every({files.has('loc_idx')})")
+        .first()
+    )
+    if not has_points:
         raise ValueError(f"{path} needs the columns latitude and longitude")
-    if "loc_idx" in rows.columns:
+    if has_positions:
         position = f"coalesce({whole_number('loc_idx')}, raise_error('loc_idx must be a number'))"
-    elif len(rows.inputFiles()) == 1:
-        position = "monotonically_increasing_id()"
+    elif count == 1:
+        position = "row_pos"
     else:
         raise ValueError(f"{path} holds several files, so it needs a loc_idx column")
-    return rows.selectExpr(
-        f"{position} AS loc_idx", *(f"{decimal_number(name)} AS {name}" for name in LOCATION)
-    )
+    return files.fields().selectExpr(f"{position} AS loc_idx", *_COORDINATES)
 
 
 def write_point_list(locations: DataFrame, path: str) -> None:
@@ -49,6 +47,18 @@ def write_point_list(locations: DataFrame, path: str) -> None:
     locations.select("loc_idx", *LOCATION).write.csv(path, header=True)
 
 
+def write_point_file(locations: DataFrame, path: str) -> None:
+    """Export a list with its place names as one CSV file, in which row order is list order."""
+    name = """concat('"', replace(place_name, '"', '""'), '"')"""
+    fields = ", ".join(f"nvl(string({value}), '')" for value in (name, *LOCATION))
+    line = f"if(is_first, 'place_name,latitude,longitude\\n', '') || concat_ws(',', {fields})"
+    # An empty last line makes sure of the header, even if there is no point.
+    end = locations.sparkSession.sql("SELECT true AS is_end")
+    rows = locations.selectExpr("*", "false AS is_end").unionByName(end, allowMissingColumns=True)
+    text = f"if(is_end, rtrim(',', {line}), {line})"
+    write_one_file(rows, locations.count(), ["is_end", "loc_idx"], text, path)
+
+
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read every ``.csv`` file below a folder as ``file_name`` and ``csv_text``."""
     Storage(spark, folder).require(folder)
@@ -61,67 +71,34 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 def scan_upload_folder(
     spark: SparkSession, folder: str, report: ParquetTable | None = None
 ) -> DataFrame:
-    """``scan_uploads`` for a folder of CSV files. A missing folder is an error."""
-    return scan_uploads(read_upload_folder(spark, folder), report)
+    """``scan_uploads`` for a folder of CSV files of any size. A missing folder is an error."""
+    return _scan(split_files(spark, folder, *LOCATION, pattern="*.csv"), report)
 
 
 def scan_uploads(files: DataFrame, report: ParquetTable | None = None) -> DataFrame:
     """``upload_records``, with a warning if files were skipped; ``report`` gets all of those."""
-    unusable = unusable_uploads(files)
-    if report:
-        unusable = report.overwrite(unusable)
-    skipped, example = unusable.selectExpr("count(*)", "min(file_name)").first()
-    if skipped:
-        log.warning("skipped %d files that lack a coordinate column, such as %s", skipped, example)
-    return upload_records(files)
+    return _scan(split_texts(files, *LOCATION), report)
 
 
 def upload_records(files: DataFrame) -> DataFrame:
     """One row per data record of each uploaded file, with its position and rotation group.
 
-    Spark's CSV reader applies one header to all files, but uploads order their columns as they
-    please, so each text is split under its own header.
+    A file whose header lacks ``latitude`` or ``longitude`` gives none.
     """
-    records = (
-        _split_records(files)
-        .where("latitude_at >= 0 AND longitude_at >= 0")
-        .selectExpr("* EXCEPT (records)", "posexplode(records) AS (line, record)")
-        .where("line > 0")
-        # One upload can hold most of the records; their fields are parsed in parallel anyway.
-        .hint("rebalance")
-        .selectExpr("*", f"{_fields('record')} AS fields")
-        .selectExpr("*", *(f"{_unquoted(f'get(fields, {n}_at)')} AS {n}" for n in LOCATION))
-    )
-    return records.selectExpr(
-        "file_name",
-        "bigint(line - 1) AS row_pos",
-        *(f"{decimal_number(name)} AS {name}" for name in LOCATION),
-        f"(line - 1) % {ROTATION_GROUPS} AS rotation_group",
-    )
+    return _points(split_texts(files, *LOCATION))
 
 
-def unusable_uploads(files: DataFrame) -> DataFrame:
-    """The files whose header lacks ``latitude`` or ``longitude``, each with that header."""
-    return (
-        _split_records(files)
-        .where("latitude_at < 0 OR longitude_at < 0")
-        .selectExpr("file_name", "get(records, 0) AS header")
-    )
+def _scan(files: CsvFiles, report: ParquetTable | None) -> DataFrame:
+    unusable = files.headers.where(f"NOT ({files.has(*LOCATION)})")
+    if report:
+        unusable = report.overwrite(unusable)
+    skipped, example = unusable.selectExpr("count(*)", "min(file_name)").first()
+    if skipped:
+        log.warning("skipped %d files that lack a coordinate column, such as %s", skipped, example)
+    return _points(files)
 
 
-def _split_records(files: DataFrame) -> DataFrame:
-    text = f"replace(regexp_replace(csv_text, {_BYTE_ORDER_MARK}, ''), '\\r\\n', '\\n')"
-    header = f"transform({_fields('get(records, 0)')}, field -> {_unquoted('field')})"
-    records = once(f"regexp_extract_all({text}, {_RECORD}, 0)")
-    split = files.selectExpr("file_name", f"{records} AS records")
-    return split.selectExpr(
-        "*", *(f"int(coalesce(array_position({header}, '{n}'), 0)) - 1 AS {n}_at" for n in LOCATION)
+def _points(files: CsvFiles) -> DataFrame:
+    return files.fields(files.has(*LOCATION)).selectExpr(
+        "file_name", "row_pos", *_COORDINATES, f"int(row_pos % {ROTATION_GROUPS}) AS rotation_group"
     )
-
-
-def _fields(record: str) -> str:
-    return f"regexp_extract_all(concat(',', {record}), {_FIELD_AFTER_COMMA})"
-
-
-def _unquoted(field: str) -> str:
-    return f"regexp_replace({field}, {_QUOTES}, '$1')"

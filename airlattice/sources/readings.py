@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions.clock import as_utc, utc_month
+from airlattice.operators.merge import absent_from
 from airlattice.operators.records import filter_period
 from airlattice.schemas import READING_KEY, READING_VALUES, READINGS
 from airlattice.sources.table import Layout, ParquetTable, split_partition
@@ -28,6 +29,13 @@ class ReadingsTable(ParquetTable):
         months = {split_partition(partition)[0] for partition in self.partitions()}
         return filter_period(self.read({m for m in months if first <= m <= last}), start, end)
 
+    def gained_since(self, earlier: "ReadingsTable") -> DataFrame:
+        """The rows with keys that an earlier state of this table lacked."""
+        version = earlier.manifest.version
+        written, moved = self.read(since=version), self.rewritten_since(version)
+        months = {split_partition(partition)[0] for partition in moved}
+        return absent_from(written, earlier.read(months)) if moved else written
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         required = [
             f"coalesce({name}, raise_error('a reading needs a {name}')) AS {name}"

@@ -1,12 +1,9 @@
 """The published map data: one JSON document, or one JSON line per location.
 
-The document puts its header and each location on a line of their own. It is ordinary JSON to the
-map, but executors can render and parse it in parallel, and no process ever holds all of it. Joining
-its parts into one file is serial, though; the lines have no such step.
+Executors render and parse both forms in parallel, and no process ever holds all of either. The
+publishers read their statistics twice, so those should be stored.
 """
 
-import json
-import logging
 import posixpath
 from dataclasses import dataclass
 from datetime import datetime
@@ -14,44 +11,34 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from airlattice.functions import once, quoted
 from airlattice.functions.clock import as_utc
-from airlattice.functions.json_text import strict_object
-from airlattice.functions.scoring import KEY_LIMIT
 from airlattice.operators.map_views import (
     TIMEFRAME_MENU,
     nest_stats_by_location,
     round_published_stats,
 )
-from airlattice.operators.ordering import number_rows
-from airlattice.runtime import stash_observed, tidy_scratch
+from airlattice.operators.stats import SATURATED_KEYS, warn_of_saturated_keys
 from airlattice.schemas import LOCATION
+from airlattice.sources.json_lists import read_list_document, write_list_document
 from airlattice.sources.storage import Storage
 
-log = logging.getLogger(__name__)
-
 # The format version that the map page expects.
 SNAPSHOT_VERSION = "1.1.0-ranked"
 
+HEADER = "version string, generated_at_utc string, timeframes array<string>"
 LOCATION_ENTRY = (
     "latitude double, longitude double, stats map<string, struct<"
     "p50_aqi bigint, p10_aqi bigint, p01_aqi bigint, avg_aqi double, share_ge80 double, "
     "point_count bigint, sort_key bigint>>"
 )
-DOCUMENT = (
-    "version string, generated_at_utc string, timeframes array<string>, "
-    f"locations array<struct<{LOCATION_ENTRY}>>"
-)
 
 _ENTRY_JSON = "to_json(struct(latitude, longitude, stats), map('ignoreNullFields', 'false'))"
-_HEADER_END = ',"locations":[\n'
-_FOOTER = "]}\n"
 _CURRENT_EDITION = "CURRENT"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A published document. ``entries`` has its locations, sortable by ``file_order``."""
+    """A published document. ``entries`` has its locations, each with its ``position`` from 0."""
 
     version: str
     generated_at_utc: str
@@ -61,11 +48,11 @@ class Snapshot:
     @property
     def locations(self) -> DataFrame:
         """One row per location, with its map from timeframe to statistics."""
-        return self.entries.drop("file_order")
+        return self.entries.drop("position")
 
     def flatten(self) -> DataFrame:
         """The whole document as one row per location and timeframe, with both list positions."""
-        rows = number_rows(self.entries, [], ["file_order"]).select(
+        rows = self.entries.select(
             "*",
             F.lit(self.version).alias("version"),
             F.lit(self.generated_at_utc).alias("generated_at_utc"),
@@ -75,7 +62,7 @@ class Snapshot:
         return rows.selectExpr(
             "version",
             "generated_at_utc",
-            "position - 1 AS location_pos",
+            "position AS location_pos",
             *LOCATION,
             "int(array_position(timeframes, timeframe)) - 1 AS timeframe_pos",
             "timeframe",
@@ -83,57 +70,21 @@ class Snapshot:
         )
 
 
-@tidy_scratch()
-def publish_snapshot(stats: DataFrame, path: str, generated_at: datetime) -> None:
+def publish_snapshot(
+    stats: DataFrame, path: str, generated_at: datetime, one_line: bool = False
+) -> None:
     """Replace the document at ``path``. Until it is complete, readers see the previous one."""
-    storage = Storage(stats.sparkSession, path)
-    rounded, seen = _round(stats)
-    latitude, longitude = seen.least or (None, None)
-    is_first = (F.col("latitude") == latitude) & (F.col("longitude") == longitude)
-    line = F.concat(F.when(is_first, " ").otherwise(","), F.expr(_ENTRY_JSON))
-    with storage.new_folder(posixpath.dirname(path) or ".", ".publish-", keep=False) as staging:
-        nest_stats_by_location(rounded).orderBy(*LOCATION).select(line).write.text(staging)
-        parts = sorted(storage.names(staging), key=_part_order)
-        storage.create(f"{staging}/header", _header(generated_at, list(seen.timeframes)))
-        storage.create(f"{staging}/footer", _FOOTER)
-        pieces = [f"{staging}/{name}" for name in ("header", *parts, "footer")]
-        storage.join_files(pieces, f"{staging}/document")
-        storage.move_over(f"{staging}/document", path)
+    rounded, seen = published_figures(stats)
+    header, entries = map_header(generated_at, seen.timeframes), nest_stats_by_location(rounded)
+    write_list_document(header, "locations", entries, seen.rows, LOCATION, path, one_line)
 
 
 def read_snapshot(spark: SparkSession, path: str) -> Snapshot:
-    """Read a document with its declared schema.
+    """Read a document of any layout in parallel. An invalid one is an error."""
+    header, entries = read_list_document(spark, path, HEADER, "locations", LOCATION_ENTRY)
+    return Snapshot(header.version, header.generated_at_utc, header.timeframes, entries)
+
 
-    It is read in parallel if every line proves to be in the layout of ``publish_snapshot``. Any
-    other document is parsed whole, by a single task, and an invalid one is an error.
-    """
-    Storage(spark, path).require(path)
-    lines = spark.read.text(path).selectExpr(
-        "array(_metadata.file_block_start, monotonically_increasing_id()) AS file_order", "value"
-    )
-    entry = once(strict_object("substr(value, 2)", LOCATION_ENTRY))
-    is_header = f"startswith(value, '{{') AND endswith(value, {quoted(_HEADER_END.strip())})"
-    kind = f"""CASE WHEN entry IS NOT NULL THEN left(value, 1) WHEN {is_header} THEN 'header'
-        WHEN value = '{_FOOTER.strip()}' THEN 'footer' ELSE 'other' END"""
-    parsed, seen = stash_observed(
-        lines.selectExpr("*", f"{entry} AS entry").selectExpr(
-            "file_order", f"{kind} AS kind", "if(kind = 'header', value, NULL) AS header", "entry.*"
-        ),
-        "count_if(kind <> ',') AS frame_lines",
-        "count(*) AS lines",
-        "min_by(header, file_order) AS header",
-        "max_by(kind, file_order) = 'footer' AS is_closed",
-        "min_by(kind, if(kind = 'header', NULL, file_order)) AS second",
-    )
-    layout = (2, "footer") if seen.lines == 2 else (3, " ")
-    if seen.header and seen.is_closed and (seen.frame_lines, seen.second) == layout:
-        fields = json.loads(seen.header + _FOOTER)
-        entries = parsed.where("kind IN (' ', ',')").select("file_order", *LOCATION, "stats")
-        return Snapshot(*map(fields.get, ("version", "generated_at_utc", "timeframes")), entries)
-    return _read_unsplit(spark, path)
-
-
-@tidy_scratch()
 def publish_lines(stats: DataFrame, folder: str) -> None:
     """Publish one JSON line per location, for lists too large for one document.
 
@@ -141,7 +92,7 @@ def publish_lines(stats: DataFrame, folder: str) -> None:
     last, so readers never see a mixture of two editions.
     """
     storage = Storage(stats.sparkSession, folder)
-    lines = nest_stats_by_location(_round(stats)[0]).selectExpr(_ENTRY_JSON)
+    lines = nest_stats_by_location(published_figures(stats)[0]).selectExpr(_ENTRY_JSON)
     with storage.new_folder(folder, "edition-", keep=True) as edition:
         lines.write.text(edition)
         storage.create(f"{edition}/_name", posixpath.basename(edition))
@@ -154,34 +105,18 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(f"{folder}/{edition}", schema=LOCATION_ENTRY, mode="FAILFAST")
 
 
-def _round(stats: DataFrame) -> tuple[DataFrame, Row]:
-    """The figures as they are published, with their ``timeframes`` and ``least`` location."""
-    rounded, seen = stash_observed(
-        round_published_stats(stats),
-        f"{TIMEFRAME_MENU} AS timeframes",
-        "min(array(latitude, longitude)) AS least",
-        f"count_if(abs(sort_key) = {KEY_LIMIT}L) AS overflows",
-    )
-    if seen.overflows:
-        log.warning("%d sort keys overflow; look for absurd values in the readings", seen.overflows)
-    return rounded, seen
+def published_figures(stats: DataFrame) -> tuple[DataFrame, Row]:
+    """The statistics as they are published, with their ``timeframes`` and number of ``rows``."""
+    totals = (f"{TIMEFRAME_MENU} AS timeframes", "count(*) AS rows", f"{SATURATED_KEYS} AS keys")
+    seen = stats.selectExpr(*totals).first()
+    warn_of_saturated_keys(seen["keys"])
+    return round_published_stats(stats), seen
 
 
-def _header(generated_at: datetime, timeframes: list[str]) -> str:
-    fields = {
+def map_header(generated_at: datetime, timeframes: list[str]) -> dict:
+    """The ``HEADER`` of a publication."""
+    return {
         "version": SNAPSHOT_VERSION,
         "generated_at_utc": as_utc(generated_at).isoformat(),
         "timeframes": timeframes,
     }
-    return json.dumps(fields, separators=(",", ":")).removesuffix("}") + _HEADER_END
-
-
-def _part_order(name: str) -> tuple[int, str]:
-    return int(name.split("-")[1]), name
-
-
-def _read_unsplit(spark: SparkSession, path: str) -> Snapshot:
-    document = spark.read.json(path, schema=DOCUMENT, multiLine=True, mode="FAILFAST")
-    header = document.drop("locations").first()
-    entries = document.selectExpr("posexplode(locations) AS (file_order, entry)")
-    return Snapshot(**header.asDict(), entries=entries.select("file_order", "entry.*"))

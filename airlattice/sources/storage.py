@@ -5,12 +5,11 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from urllib.parse import quote
 
 from pyspark.errors import UnsupportedOperationException
 from pyspark.sql import SparkSession
 
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Storage:
     """The file system that holds ``path``."""
@@ -32,13 +31,10 @@ class Storage:
     def is_folder(self, path: str) -> bool:
         return self._fs.isDirectory(self._path(path))
 
-    def matches(self, pattern: str) -> bool:
-        """Whether any path fits a glob pattern."""
-        return bool(self._fs.globStatus(self._path(pattern)))
-
-    def depth(self, path: str) -> int:
-        """The number of segments between the file system's root and ``path``."""
-        return self._fs.makeQualified(self._path(path)).depth()
+    def uri(self, path: str) -> str:
+        """The full address of a path, with its scheme."""
+        uri = self._fs.makeQualified(self._path(path)).toUri()
+        return f"{uri.getScheme()}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
     def size(self, path: str) -> int:
         """The bytes in a file or below a folder."""
@@ -57,6 +53,12 @@ class Storage:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
+    def last_byte(self, path: str) -> bytes:
+        """The end of a file that is not empty."""
+        with closing(self._fs.open(self._path(path))) as stream:
+            stream.seek(self.size(path) - 1)
+            return bytes([stream.read()])
+
     def create(self, path: str, text: str) -> None:
         """Write a small new file; an existing one is an error."""
         with closing(self._fs.create(self._path(path), False)) as stream:
@@ -96,25 +98,17 @@ class Storage:
             self._path(source), self._path(target), options
         )
 
-    def join_files(self, sources: Sequence[str], target: str) -> None:
-        """Make the new file ``target`` from ``sources``, in order.
-
-        File systems that can link blocks do so without moving data; on others the bytes are
-        streamed through a small buffer.
-        """
-        paths = [self._path(source) for source in sources if self.size(source)]
-        path_array = self._gateway.new_array(self._path, len(paths))
-        for position, path in enumerate(paths):
-            path_array[position] = path
+    def link_blocks(self, sources: Sequence[str], target: str) -> bool:
+        """Join files as the new ``target`` without moving data, if the file system is able to."""
         self.create(target, "")
+        paths = self._gateway.new_array(self._path, len(sources))
+        for position, source in enumerate(sources):
+            paths[position] = self._path(source)
         try:
-            self._fs.concat(self._path(target), path_array)
+            self._fs.concat(self._path(target), paths)
         except UnsupportedOperationException:
-            copy = self._java_class("org.apache.hadoop.io.IOUtils").copyBytes
-            with closing(self._fs.create(self._path(target), True)) as output:
-                for path in paths:
-                    with closing(self._fs.open(path)) as stream:
-                        copy(stream, output, _COPY_BUFFER_BYTES)
+            return False
+        return True
 
     @contextmanager
     def new_folder(self, parent: str, prefix: str, *, keep: bool) -> Iterator[str]:

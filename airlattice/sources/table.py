@@ -9,7 +9,7 @@ So each write goes to a new folder, and a small manifest then lists the folders
 Tables that grow with the locations are split by a hash of the location too, so that a change reads
 and rewrites only its own buckets. Their partitions have names like ``2024-02-01/5``, and
 ``2024-02-01`` stands for all of that month's. ``BUCKETS_SETTING`` gives the number of buckets of
-new tables; a table keeps the number that it began with.
+new tables; a month has that many until ``rebucket`` gives it more.
 
 Replaced folders stay on disk for running readers; ``unused_folders`` lists them for whoever
 manages retention.
@@ -57,7 +57,8 @@ class Manifest:
     """One version of a table.
 
     ``rewritten`` has the version at which each partition last lost a folder, and ``progress`` says
-    how far each upstream source has been applied.
+    how far each upstream source has been applied. ``splits`` has the number of buckets of each
+    month that has more than ``buckets``.
     """
 
     version: int = 0
@@ -65,6 +66,7 @@ class Manifest:
     rewritten: dict[str, int] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     buckets: int = 0
+    splits: dict[str, int] = field(default_factory=dict)
 
 
 class ParquetTable:
@@ -80,7 +82,7 @@ class ParquetTable:
         self._schema = StructType.fromDDL(layout.schema)
         self._storage = Storage(spark, self.root)
         self.manifest = self._latest_manifest()
-        self.buckets = self.manifest.buckets
+        self.buckets, self.splits = self.manifest.buckets, self.manifest.splits
         if layout.by_location and not self.manifest.version:
             self.buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
 
@@ -98,6 +100,15 @@ class ParquetTable:
         """The partitions that hold rows, or only those written to after a version."""
         return {_partition(folder) for folder in self.manifest.folders if _version(folder) > since}
 
+    def bucket_count(self, value: str) -> int:
+        """The number of buckets of one month, or of whatever else the table is partitioned by."""
+        return self.splits.get(value, self.buckets)
+
+    def size(self, partition: str) -> int:
+        """The bytes of one partition."""
+        folders = self._folders({partition})
+        return sum(self._storage.size(f"{self.root}/data/{folder}") for folder in folders)
+
     def rewritten_since(self, version: int) -> set[str]:
         """The partitions that have changed after a version other than by gaining rows."""
         return {partition for partition, at in self.manifest.rewritten.items() if at > version}
@@ -181,6 +192,14 @@ class ParquetTable:
         if scattered:
             self._commit(self.read_folders(scattered), scattered, progress=None)
 
+    def rebucket(self, value: str, count: int) -> None:
+        """Rewrite one month with another number of buckets."""
+        self.splits = self.splits | {value: count}
+        try:
+            self.replace_partitions(self.read({value}), {value})
+        finally:
+            self.splits = self.manifest.splits
+
     def unused_folders(self) -> list[str]:
         """Folders of past versions and of stopped writes, which the table no longer reads."""
         data = f"{self.root}/data"
@@ -197,11 +216,13 @@ class ParquetTable:
         return [each for each in self.manifest.folders if _is_among(_partition(each), partitions)]
 
     def _partition_columns(self) -> dict[str, str]:
+        value, count = self.layout.partition_value, str(self.buckets)
+        if self.splits:
+            cases = " ".join(f"WHEN '{name}' THEN {split}" for name, split in self.splits.items())
+            count = f"CASE string({value}) {cases} ELSE {count} END"
         # Spark shuffles by the same hash, so after a shuffle by site a task has few buckets.
-        bucket = {"bucket": f"pmod(hash({SITE_HASH}), {self.buckets})"}
-        return {self.layout.partition_name: self.layout.partition_value} | (
-            bucket if self.buckets else {}
-        )
+        bucket = {"bucket": f"pmod(hash({SITE_HASH}), {count})"} if self.buckets else {}
+        return {self.layout.partition_name: value} | bucket
 
     def _folders_of(self, write: str) -> list[str]:
         found = [write]
@@ -235,6 +256,7 @@ class ParquetTable:
             rewritten=old.rewritten | dict.fromkeys(map(_partition, dropped_folders), version),
             progress={**old.progress, **(progress or {})},
             buckets=self.buckets,
+            splits=self.splits,
         )
         path = f"{self.root}/manifests/{version:08d}.json"
         if not self._storage.create_if_absent(path, json.dumps(asdict(manifest))):

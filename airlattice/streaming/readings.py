@@ -4,8 +4,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.functions import exprs
-from airlattice.jobs.load import merge_new_readings
+from airlattice.functions import exprs, quoted
+from airlattice.jobs.load import load_records, merge_new_readings
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.merge import clustered, first_arrivals, look_up, precedence
@@ -21,18 +21,23 @@ from airlattice.operators.responses import (
     inspect_objects,
     keep_preferred_indexes,
     rejected_objects,
-    under_prefix,
 )
 from airlattice.plans.requests import distinct_points
 from airlattice.runtime import stash_observed
 from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES, READINGS
 from airlattice.sources.archive import QUARANTINED_OBJECTS
+from airlattice.sources.archive_files import LISTING, read_listed_files, sweep_archive_files
+from airlattice.sources.buckets import split_grown_months
 from airlattice.sources.readings import ReadingsTable, readings_layout
 from airlattice.sources.table import Layout
 from airlattice.streaming.base import StreamJob, batch_mark, has_batch
 
 log = logging.getLogger(__name__)
 
+# An age before that of any object, in microseconds.
+_DAWN = -(2**62)
+_FILES_READ = Layout(f"{LISTING}, verdict string")
+
 
 class ArchiveIngest(StreamJob):
     """Merge archived objects into a readings table as they appear, in ``updated_at`` order.
@@ -41,6 +46,9 @@ class ArchiveIngest(StreamJob):
     with the newest ``updated_at`` wait until a later object or ``finish`` shows that no rival of
     the same age can follow. The table thus never depends on where a batch happened to end, or on
     restarts: waiting records are stored, and a stop is not an end.
+
+    Each waiting record is written once and read once. The newest age so far is committed with
+    them, and until a batch passes that mark, their table only grows.
     """
 
     def __init__(
@@ -55,30 +63,40 @@ class ArchiveIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if has_batch(self._waiting, batch_id):
             return
+        # Objects under other prefixes only tell the time, so their bodies are not parsed.
+        body = f"if(startswith(object_name, {quoted(self.prefix)}), body, NULL) AS body"
+        objects = batch.selectExpr("object_name", body, "updated_at")
         inspected, seen = stash_observed(
-            keep_preferred_indexes(inspect_objects(under_prefix(batch, self.prefix), self.prefix)),
-            "count(verdict) AS skipped",
+            keep_preferred_indexes(inspect_objects(objects, self.prefix)),
+            "count_if(verdict <> 'outside_prefix') AS skipped",
+            f"nvl(unix_micros(min(updated_at)), {-_DAWN}L) AS oldest",
+            f"nvl(unix_micros(max(updated_at)), {_DAWN}L) AS newest",
         )
         if seen.skipped and not has_batch(self.quarantine, batch_id):
             self.quarantine.append(rejected_objects(inspected), batch_mark(batch_id))
-        waiting = self._waiting.read()
-        ages = union_record_batches(batch.select("updated_at"), waiting.select("updated_at"))
-        newest = ages.selectExpr("coalesce(unix_micros(max(updated_at)), 0)").first()[0]
+        state = self._waiting.manifest.progress
+        mark = state.get("newest", _DAWN)
+        newest = max(mark, seen.newest)
+        is_released = newest > mark
         arrived = clean_records(flatten_responses(inspected.where("verdict IS NULL")))
-        records = union_record_batches(waiting, arrived.select(*waiting.columns))
-        self._merge(records.where(f"unix_micros(updated_at) < {newest}"))
-        undecided = records.where(f"unix_micros(updated_at) = {newest}")
-        self._waiting.overwrite(undecided, batch_mark(batch_id))
-        log.info("skipped %d objects; %d records wait", seen.skipped, self.waiting_rows())
+        held = self._waiting.read(None if is_released else ())
+        records = union_record_batches(held, arrived.select(*held.columns))
+        if is_released or seen.oldest < newest:
+            self._merge(records.where(f"unix_micros(updated_at) < {newest}"))
+        undecided = records.where(f"unix_micros(updated_at) >= {newest}")
+        waiting = undecided.count() + (0 if is_released else self.waiting_rows())
+        write = self._waiting.overwrite if is_released else self._waiting.append
+        write(undecided, batch_mark(batch_id) | {"newest": newest, "rows": waiting})
+        log.info("skipped %d objects; %d records wait", seen.skipped, waiting)
 
     def waiting_rows(self) -> int:
-        return self._waiting.read().count()
+        return self._waiting.manifest.progress.get("rows", 0)
 
     def finish(self) -> None:
         """Merge the waiting records. Call it once the stream has ended."""
         if not self._waiting.is_empty:
             self._merge(self._waiting.read())
-            self._waiting.overwrite(self._waiting.read(partitions=()))
+            self._waiting.overwrite(self._waiting.read(partitions=()), {"rows": 0})
 
     def _merge(self, records: DataFrame) -> None:
         table = ReadingsTable(self.spark, self.readings_root)
@@ -100,6 +118,45 @@ class JobArchiveIngest(ArchiveIngest):
         super().apply(self._archive.objects_of(batch), batch_id)
 
 
+class ArchiveFileIngest(StreamJob):
+    """Merge the files of a per-response archive as they appear or are overwritten.
+
+    Its stream is ``sweeps()``. A file is new input unless ``files_read`` has it with the same size
+    and time of change, so neither clocks nor the order of writes matter. What one sweep finds is
+    merged at once, and within it the greatest value wins. Files are marked as read last, so a
+    stopped sweep is simply done again.
+    """
+
+    def __init__(self, workspace: Workspace, root: str, folder: str, prefix: str = ARCHIVE_PREFIX):
+        super().__init__(workspace.spark, root)
+        self._workspace, self._folder, self._prefix = workspace, folder, prefix
+        self.files_read = self._table("files_read", _FILES_READ)
+        self.quarantine = self._table("quarantine", QUARANTINED_OBJECTS)
+
+    def sweeps(self) -> DataFrame:
+        """The stream of the folder's listings."""
+        return sweep_archive_files(self.spark, self._folder, self._prefix)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        changed = batch.join(self.files_read.read(), batch.columns, "left_anti")
+        objects = read_listed_files(changed, self._folder)
+        inspected, seen = stash_observed(
+            keep_preferred_indexes(inspect_objects(objects, self._prefix)),
+            "count(*) AS files",
+            "count(verdict) AS skipped",
+        )
+        if seen.skipped:
+            known, version = self.quarantine.read(), ["object_name", "updated_at"]
+            self.quarantine.append(rejected_objects(inspected.join(known, version, "left_anti")))
+        if seen.files:
+            readings = self._workspace.readings()
+            load_records(flatten_responses(inspected.where("verdict IS NULL")), readings)
+            self.files_read.append(inspected)
+            for table in (readings, self.files_read):
+                table.consolidate()
+        log.info("found %d new or changed files and skipped %d", seen.files, seen.skipped)
+
+
 class FirstArrivals(StreamJob):
     """A duplicate-free table of flattened records, in which a key's first arrival wins.
 
@@ -134,6 +191,7 @@ class FirstArrivals(StreamJob):
             .where(f"NOT is_stored OR {rank} > rival")
         )
         self.table.upsert(clustered(winners), READING_KEY, may_replace="is_stored")
+        split_grown_months(self.table, since=self.table.manifest.version - 1)
         self.table.consolidate()
 
 

@@ -12,7 +12,13 @@ from airlattice.operators.coverage import COMPLETE_ROWS
 from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.merge import clustered
 from airlattice.operators.records import clean_records
-from airlattice.operators.stats import label_months, scored_stats, value_counts
+from airlattice.operators.stats import (
+    SATURATED_KEYS,
+    label_months,
+    scored_stats,
+    value_counts,
+    warn_of_saturated_keys,
+)
 from airlattice.schemas import LOCATION
 from airlattice.sources.history import (
     OK_STATUS,
@@ -60,7 +66,10 @@ class KeyedSummary(StreamJob):
             groups = facts.read(since=seen).select(*self.group).distinct()
             touched = touched.join(broadcast_if_small(groups), list(self.group), "left_semi")
         changed = clustered(self.summarise(self.combine(touched)))
-        self.table.upsert(changed, self.summary_key, {"facts": facts.manifest.version})
+        self.review(self.table.upsert(changed, self.summary_key, {"facts": facts.manifest.version}))
+
+    def review(self, written: DataFrame) -> None:
+        """Report whatever is amiss in the summaries just written. Most jobs have nothing."""
 
 
 class MonthlyStats(KeyedSummary):
@@ -84,7 +93,10 @@ class MonthlyStats(KeyedSummary):
         return facts.groupBy(*self.group, "datetime").agg(*exprs("max(aqi) AS aqi"))
 
     def summarise(self, facts: DataFrame) -> DataFrame:
-        return label_months(scored_stats(value_counts(facts, self.group), ["month"]))
+        return label_months(scored_stats(value_counts(facts, self.group), ["month"], saturate=True))
+
+    def review(self, written: DataFrame) -> None:
+        warn_of_saturated_keys(written.selectExpr(SATURATED_KEYS).first()[0])
 
 
 class PeriodProgress(KeyedSummary):

@@ -220,7 +220,7 @@ def _service_replies(rng: random.Random) -> list[tuple]:
 
 def _staged_records(rng: random.Random) -> list[tuple]:
     rows = []
-    for run_id in (1, 2, 5, 99):
+    for run_id in (1, 2, 19, 99):
         for point in [HOT_POINT, (50.0, 50.0), (None, 1.0), (7.0, 7.0), *rng.sample(POINTS, 3)]:
             start = at(rng.choice(["2024-01-28", "2024-02-01", "2024-02-23"]))
             for hour in range(200):

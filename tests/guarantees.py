@@ -7,6 +7,7 @@ import pyarrow as pa
 from airlattice.queries.common_sql import BACKFILL_POINTS, HOURLY, VALID_PINS, by_timeframe, geohash
 from airlattice.queries.places_sql import NEIGHBOUR_CORRELATION
 from airlattice.queries.planning_sql import LOCATION_LIST_CHANGES
+from airlattice.queries.publishing_sql import SHARD_CONTENTS
 from tests.support import assert_same_rows, run_sql
 
 CUTOFF = "TIMESTAMPTZ '2024-02-22 00:00:00Z'"
@@ -23,6 +24,16 @@ MARKED_HOURS = f"""(
     FROM {HOURLY})"""
 
 
+def publish_changed_shards(result: pa.Table, data_dir: str) -> None:
+    assert_same_rows(result.drop_columns("digest"), run_sql(SHARD_CONTENTS, data_dir))
+    rows, digests = result.sort_by("run_id").to_pylist(), {}
+    for row in rows:
+        assert row["digest"]
+        if row["run_id"] != rows[0]["run_id"]:
+            assert row["is_written"] == (row["digest"] != digests.get(row["geohash"]))
+        digests[row["geohash"]] = row["digest"]
+
+
 def approx_location_percentiles(result: pa.Table, data_dir: str) -> None:
     exact = f"""SELECT timeframe, latitude, longitude, list(aqi ORDER BY aqi) AS ordered
         FROM {by_timeframe("readings")} GROUP BY ALL"""

@@ -11,7 +11,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.operators import components, joins, spatial
+from airlattice.operators import components, joins, ranking, selection, spatial
+from airlattice.sources import single_file
 from airlattice.sources.dataset import TABLE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -66,6 +67,9 @@ def huge_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.multiple(joins, ROWS_PER_SALT=20, BROADCAST_ROWS=0),
         patch.multiple(spatial, CROWD_SIZE=6),
         patch.multiple(components, EDGES_PER_TASK=20),
+        patch.multiple(ranking, RANKED_PER_TASK=0),
+        patch.multiple(selection, BINS=8),
+        patch.multiple(single_file, ROWS_PER_PART=40),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
         setting(spark, "spark.sql.shuffle.partitions", "3"),

@@ -16,9 +16,8 @@ from airlattice.operators.spatial import pairs_within
 from airlattice.queries.catalog import all_queries
 from airlattice.queries.rehearsal import ingest_setup
 from airlattice.schemas import LOCATIONS, RAW_ARCHIVE, READINGS, STAGED_RECORDS
-from airlattice.sources import dataset
+from airlattice.sources import dataset, json_lists
 from airlattice.sources.history import WEEKLY_RETRIES, RecordedService
-from airlattice.sources.storage import Storage
 from airlattice.sources.table import BUCKETS_SETTING, ParquetTable
 from airlattice.streaming.alerts import PoorAirAlerts
 from airlattice.streaming.readings import FirstArrivals
@@ -167,7 +166,7 @@ def test_ordinary_bodies_are_profiled_without_python(spark):
 
 
 def test_the_top_locations_need_no_single_file(spark, monkeypatch):
-    monkeypatch.delattr(Storage, "join_files")
+    monkeypatch.delattr(json_lists, "write_one_file")
     assert all_queries()["map_top_locations"](spark, shared_dataset("sf0.001")).count()
 
 

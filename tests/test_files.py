@@ -6,7 +6,7 @@ import pytest
 
 from airlattice.operators.field_profile import count_fields
 from airlattice.operators.responses import archive_records
-from airlattice.sources.archive import scan_raw_archive
+from airlattice.sources.archive_files import scan_raw_archive
 from airlattice.sources.point_lists import read_point_list, scan_upload_folder
 from tests.support import rows_of
 

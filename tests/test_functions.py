@@ -81,7 +81,7 @@ def test_sort_key(evaluate):
         (2**62, 0, 0, 1.0, 100): scoring.KEY_LIMIT,
         (-(2**62), 0, 0, 1.0, 100): -scoring.KEY_LIMIT,
     }
-    evaluate(scoring.sort_key(), schema, cases)
+    evaluate(scoring.sort_key(saturate=True), schema, cases)
 
 
 def test_slider_arithmetic_is_done_in_doubles(evaluate):

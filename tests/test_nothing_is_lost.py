@@ -10,7 +10,6 @@ from datetime import timedelta
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import SparkRuntimeException
 
 from airlattice.cli import main
@@ -19,11 +18,14 @@ from airlattice.jobs import ingest, load, publish
 from airlattice.models.clustering import cluster_profiles
 from airlattice.operators.field_profile import count_fields, field_profile
 from airlattice.operators.map_views import map_markers
+from airlattice.operators.ranking import rank_locations
 from airlattice.operators.responses import archive_records, parse_responses
+from airlattice.operators.stats import combined_stats
 from airlattice.schemas import RAW_ARCHIVE, READINGS, SERVICE_REPLIES, STAGED_RECORDS
 from airlattice.sources.history import RecordedService
 from airlattice.sources.snapshot import read_snapshot
 from airlattice.sources.storage import Storage
+from airlattice.streaming.summaries import MonthlyStats
 from tests.support import arrow_rows, at, frame, rows_of
 
 NOW = at("2024-03-31")
@@ -63,7 +65,7 @@ def test_every_layout_of_a_document_reads_the_same(spark, tmp_path, text):
 
 def test_a_damaged_document_is_an_error(spark, tmp_path):
     (tmp_path / "map.json").write_text(f"{HEAD} {ENTRIES[0]}\nstray\n,{ENTRIES[1]}\n]}}\n")
-    with pytest.raises(Py4JJavaError, match="MALFORMED"):
+    with pytest.raises(ValueError, match="malformed"):
         read_snapshot(spark, f"{tmp_path}/map.json").locations.collect()
 
 
@@ -88,6 +90,14 @@ def test_values_keep_all_their_digits(spark):
     assert found == [(0, None), (1, 9007199254740993), (2, 72), (3, 72), (6, 9007199254740993)]
 
 
+def test_only_json_white_space_may_stand_around_a_value(spark):
+    gaps = [" \t\r\n", "\f", "\v"]
+    bodies = [response(gap + value) for gap in gaps for value in ("72", "72.0")]
+    bodies += [response("72.0").replace('"aqi"', f'"aqi"{gap}') for gap in gaps]
+    records = archive_records(objects(spark, bodies))
+    assert rows_of(records.select("latitude", "aqi")) == [(0, 72), (1, 72), (6, 72)]
+
+
 def test_the_field_profile_reaches_any_depth(spark):
     assert len(count_fields("[" * 20_000 + "]" * 20_000)) == 20_000
     bodies = ["[" * depth + "]" * depth for depth in (2, 7, 8, 1500)] + ["[],[]", "[]]", "[[]"]
@@ -113,6 +123,17 @@ def test_a_sort_key_that_overflows_keeps_its_end_and_is_reported(spark, workspac
     assert "4 sort keys overflow" in caplog.text
 
 
+def test_no_other_path_clamps_a_sort_key_in_silence(spark, tmp_path, caplog):
+    stats = combined_stats(frame(spark, [(1.0, 0.0, NOW, 2**62, None, None)], READINGS))
+    for result in (lambda: stats, lambda: rank_locations(stats)):
+        with pytest.raises(SparkRuntimeException, match="sort key overflows"):
+            result().collect()
+    job = MonthlyStats(spark, str(tmp_path))
+    staged = [(1, 1.0, 0.0, "2024-03-01T00:00:00Z", str(2**62), None, None, NOW)]
+    job.apply(job.prepare(frame(spark, staged, STAGED_RECORDS)), 0)
+    assert "1 sort keys overflow" in caplog.text
+
+
 def test_clusters_that_fit_badly_are_reported(spark, caplog):
     noise = np.random.default_rng(0).integers(0, 101, (30, 120)).tolist()
     rows = [
@@ -143,6 +164,10 @@ def test_a_run_quarantines_and_counts_every_request_that_brings_nothing(spark, w
     assert report.quarantined == {"unanswered": 1, "failed": 1, "bad_body": 1}
     kept = workspace.quarantined_responses().read().select("latitude", "reason", "text")
     assert rows_of(kept) == backlog == lost
+    # A repeat adds no rows, and a failure does not make the malformed reply before it count.
+    endings[2], lost[0] = (500, "down"), (2, "failed", "down")
+    assert run()[1] == lost
+    assert rows_of(workspace.quarantined_responses().read().select(*kept.columns)) == lost
     endings[2] = (200, response())
     assert run()[1] == lost[1:]
 
@@ -168,6 +193,27 @@ def test_a_retry_asks_only_for_the_backlog_until_it_is_empty(workspace, tmp_path
     assert publish.published_locations(workspace).count() == 3
 
 
+def test_a_retry_goes_on_with_the_next_replies_and_accounts_for_its_backlog(spark, workspace):
+    period, busy = (at("2024-03-25"), at("2024-03-31")), [(429, "busy")]
+    scripts = [
+        [(200, "{}"), (200, response(1))],
+        [*busy * 14, (200, response(2))],
+        [*busy * 15, (200, response(3))],
+        [(200, None), (200, response(4))],
+        [(500, "down"), (200, "[]"), (200, response(5))],
+        [(403, "no")],
+    ]
+    replies = [(float(n), 0.0, *period, *end, 1, NOW) for n, s in enumerate(scripts) for end in s]
+    numbered = [(reply_id, *reply) for reply_id, reply in enumerate(replies)]
+    service = RecordedService(frame(spark, numbered, SERVICE_REPLIES))
+    first = ingest.ingest_requests(workspace, service.requests(), service, NOW)
+    retry = ingest.retry_backlog(workspace, service.after(first.responses), NOW)
+    assert (retry.requests, retry.recovered, retry.still_open) == (5, 2, 3)
+    assert rows_of(retry.merge.inserted.select("latitude", "aqi")) == [(1, 2), (3, 4)]
+    still_open = rows_of(workspace.backlog().select("latitude", "outcome"))
+    assert still_open == [(2, "exhausted"), (4, "bad_body"), (5, "unanswered")]
+
+
 def test_a_stop_of_the_archive_stream_is_no_end(workspace, tmp_path, capsys):
     (tmp_path / "inbox").mkdir()
     stream = ["stream", workspace.root, "--job", "archive", "--inbox", f"{tmp_path}/inbox"]

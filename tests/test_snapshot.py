@@ -5,7 +5,12 @@ from pathlib import Path
 
 import pytest
 
-from airlattice.operators.map_views import map_markers
+from airlattice.operators.map_views import (
+    format_location_report,
+    map_markers,
+    nest_stats_by_location,
+    stale_entries,
+)
 from airlattice.operators.stats import combined_stats
 from airlattice.schemas import READINGS
 from airlattice.sources.dataset import load
@@ -105,3 +110,31 @@ def test_lines_replace_the_previous_edition(spark, tmp_path, one_location, many_
     current = read_lines(spark, str(tmp_path))
     files = [Path(name.removeprefix("file:")) for name in current.inputFiles()]
     assert [json.loads(line) for file in files for line in file.read_text().splitlines()] == [ENTRY]
+
+
+def test_a_document_on_one_line_is_read_by_many_tasks(spark, tmp_path, many_locations, settings):
+    paths = [tmp_path / "lines.json", tmp_path / "one_line.json"]
+    for one_line, path in enumerate(paths):
+        publish_snapshot(many_locations, str(path), NOW, one_line)
+    assert "\n" not in paths[1].read_text()
+    assert json.loads(paths[0].read_text()) == json.loads(paths[1].read_text())
+    whole = read_snapshot(spark, str(paths[0])).flatten()
+    settings({"spark.sql.files.maxPartitionBytes": "3000"})
+    split = read_snapshot(spark, str(paths[1]))
+    assert len(split.entries.inputFiles()) > 3
+    assert_same_rows(split.flatten(), whole)
+
+
+def test_stale_entries_are_missing_outdated_or_obsolete(spark):
+    def stats(*values):
+        rows = [(latitude, 0.0, NOW, aqi, None, None) for latitude, aqi in values]
+        return combined_stats(frame(spark, rows, READINGS)).where("timeframe = 'All Time'")
+
+    shown = nest_stats_by_location(stats((1.0, 5), (2.0, 5), (3.0, 5)))
+    stale = stale_entries(shown, stats((1.0, 5), (2.0, 6), (4.0, 5))).select("latitude", "flaw")
+    assert rows_of(stale) == [(2, "outdated"), (3, "obsolete"), (4, "missing")]
+
+
+def test_a_report_can_say_which_timeframe_it_is_of(one_location):
+    report = format_location_report(one_location, with_timeframe=True).select("timeframe_text")
+    assert rows_of(report) == [("Timeframe: 2025-07 (July)",), ("Timeframe: All Time",)]

@@ -1,18 +1,21 @@
 """Streams give the batch answer however their input is cut, and wherever they are stopped."""
 
+import json
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from airlattice.queries import streams_sql
+from airlattice.schemas import RAW_ARCHIVE
 from airlattice.sources.dataset import load, load_stream
 from airlattice.sources.storage import Storage
 from airlattice.streaming.alerts import PoorAirAlerts
 from airlattice.streaming.readings import ArchiveIngest, FirstArrivals, LatestReadings
 from airlattice.streaming.summaries import MonthlyStats, PeriodProgress, ServiceHealth
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, at, frame, run_sql
 
 DELIVERIES = 4
 
@@ -90,3 +93,21 @@ def test_archive_cut_between_objects_of_the_same_age(
     assert_same_rows(inserted, run_sql(streams_sql.STREAM_ARCHIVE_INGEST, awkward_dir))
     skipped = job.quarantine.read().select("object_name")
     assert skipped.count() == skipped.distinct().count() > 0
+
+
+def test_records_of_one_age_are_written_once_and_wait_for_any_later_object(spark, workspace):
+    # A response made up for the test.
+    hours = [{"dateTime": f"2024-01-01T0{n}:00:00Z", "indexes": [{"aqi": n}]} for n in range(10)]
+    body, root, batches = json.dumps({"hoursInfo": hours}), workspace.path("job"), count()
+
+    def deliver(name, day):
+        job = ArchiveIngest(spark, root, workspace.readings().root)
+        job.apply(frame(spark, [(name, body, at(day))], RAW_ARCHIVE), next(batches))
+        files = Path(root, "waiting").rglob("*.parquet")
+        written = sum(pq.read_metadata(file).num_rows for file in files)
+        return written, job.waiting_rows(), workspace.readings().read().count()
+
+    for n in (1, 2, 3):
+        assert deliver(f"raw_responses/{n}_0.json", "2024-02-02") == (10 * n, 10 * n, 0)
+    assert deliver("raw_responses/4_0.json", "2024-02-01") == (30, 30, 10)
+    assert deliver("elsewhere/5_0.json", "2024-02-03") == (30, 0, 40)

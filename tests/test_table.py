@@ -128,7 +128,7 @@ def test_loading_runs_at_once_equals_one_by_one_and_survives_a_restart(
     records = dataset.load(spark, awkward_dir, "staged_records")
     one_by_one = workspace.readings()
     restarted = ReadingsTable(spark, workspace.path("restarted"))
-    for run_id in (1, 2, 3, 5, 99):
+    for run_id in (1, 2, 3, 19, 99):
         load.load_records(records.where(f"run_id = {run_id}"), one_by_one)
     load.load_runs(records.where("run_id = 1"), restarted)
     load.load_runs(records, restarted)
