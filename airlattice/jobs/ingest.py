@@ -14,15 +14,11 @@ from pyspark.sql import DataFrame, Row
 
 from airlattice.functions import exprs, quoted
 from airlattice.functions.clock import PERIOD_DAYS, from_micros, time_literal, to_micros
-from airlattice.jobs.load import MergeReport, load_records
+from airlattice.jobs.load import MergeReport, merge_batch, stage_batch
 from airlattice.jobs.publish import update_snapshot
 from airlattice.jobs.workspace import Workspace
-from airlattice.operators.responses import (
-    ARCHIVE_PREFIX,
-    flatten_responses,
-    keep_preferred_indexes,
-    parse_responses,
-)
+from airlattice.operators.records import coerce_reading_types
+from airlattice.operators.responses import ARCHIVE_PREFIX, flatten_with_receipts, parse_responses
 from airlattice.plans.periods import PAGE_HOURS, Period, month_periods, weekly_period
 from airlattice.plans.requests import (
     backfill_points,
@@ -189,8 +185,7 @@ def requests_by_period(requests: DataFrame) -> Counter[datetime]:
 def _merge_and_publish(
     workspace: Workspace, archived: DataFrame, job_name: str, as_of: datetime, possible: int = 0
 ) -> IngestReport:
-    records, seen = _sift(workspace, archived, job_name, as_of)
-    merge = load_records(records, workspace.readings())
+    merge, seen = _load(workspace, archived, job_name, as_of, origin=None)
     update_snapshot(workspace, as_of)
     skipped, quarantined = max(possible - seen.requests, 0), {each: seen[each] for each in REASONS}
     report = IngestReport(skipped, seen.requests, seen.succeeded, quarantined, merge, archived)
@@ -198,24 +193,26 @@ def _merge_and_publish(
     return report
 
 
-def _sift(
-    workspace: Workspace, archived: DataFrame, job_name: str, as_of: datetime
-) -> tuple[DataFrame, Row]:
-    """Parse responses once: quarantine those with a reason, and return the records and counts."""
-    sorted_out = keep_preferred_indexes(parse_responses(archived)).selectExpr(
+def _load(
+    workspace: Workspace, archived: DataFrame, job_name: str, as_of: datetime, origin: str | None
+) -> tuple[MergeReport, Row]:
+    """Parse responses once: quarantine those with a reason, merge the others, and count them."""
+    sorted_out = parse_responses(archived).selectExpr(
         "* EXCEPT (body, error)",
         f"{_REASON} AS reason",
         "if(reason IS NULL, NULL, coalesce(body, error)) AS text",
     )
-    sifted, seen = stash_observed(
-        sorted_out,
-        "count(*) AS requests",
-        "count_if(outcome = 'ok') AS succeeded",
-        *(f"count_if(reason = '{reason}') AS {reason}" for reason in REASONS),
+    readings = workspace.readings()
+    batch = stage_batch(
+        coerce_reading_types(flatten_with_receipts(sorted_out, "period_start", *LOCATION)),
+        readings,
+        "count(receipt) AS requests",
+        "count_if(receipt.outcome = 'ok') AS succeeded",
+        *(f"count_if(receipt.reason = '{reason}') AS {reason}" for reason in REASONS),
     )
-    if any(seen[reason] for reason in REASONS):
-        _quarantine(workspace, sifted.where("reason IS NOT NULL"), job_name, as_of)
-    return flatten_responses(sifted.select("period_start", *LOCATION, "hours")), seen
+    if any(batch.seen[reason] for reason in REASONS):
+        _quarantine(workspace, batch.receipts().where("reason IS NOT NULL"), job_name, as_of)
+    return merge_batch(batch, readings, origin), batch.seen
 
 
 def _quarantine(workspace: Workspace, lost: DataFrame, job_name: str, as_of: datetime) -> None:
@@ -238,6 +235,5 @@ def _quarantine(workspace: Workspace, lost: DataFrame, job_name: str, as_of: dat
 def _load_by_period(
     workspace: Workspace, archived: DataFrame, as_of: datetime
 ) -> Counter[datetime]:
-    records, _ = _sift(workspace, archived, "backfill", as_of)
-    merge = load_records(records, workspace.readings(), "unix_micros(period_start)")
+    merge, _ = _load(workspace, archived, "backfill", as_of, "unix_micros(period_start)")
     return Counter({from_micros(start): rows for start, rows in merge.inserted_by_origin.items()})

@@ -3,6 +3,7 @@
 import logging
 from collections import Counter
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
@@ -12,6 +13,7 @@ from airlattice.operators.merge import (
     clustered,
     compacted,
     inserts_and_repairs,
+    new_readings,
     one_per_key,
 )
 from airlattice.operators.records import (
@@ -51,6 +53,18 @@ class MergeReport:
     inserted_by_origin: Counter = field(default_factory=Counter, repr=False)
 
 
+class Batch(NamedTuple):
+    """Stored ``rows``, the aggregates ``seen`` on the way, and their ``stored`` rivals."""
+
+    rows: DataFrame
+    seen: Row
+    stored: DataFrame
+
+    def receipts(self) -> DataFrame:
+        """The responses behind rows that come from ``flatten_with_receipts``."""
+        return self.rows.where("receipt IS NOT NULL").select("receipt.*")
+
+
 def append_readings(rows: DataFrame, table: ReadingsTable) -> DataFrame:
     """Add rows, and split the buckets of the months that have outgrown theirs."""
     before = table.manifest.version
@@ -59,31 +73,50 @@ def append_readings(rows: DataFrame, table: ReadingsTable) -> DataFrame:
     return written
 
 
-@tidy_scratch()
-def merge_new_readings(
-    batch: DataFrame, table: ReadingsTable, origin: str | None = None
-) -> MergeReport:
-    """Insert each key of a typed batch that the table lacks, once. Stored rows never change.
+def stage_batch(rows: DataFrame, table: ReadingsTable, *aggregates: str) -> Batch:
+    """Store typed rows once, learning on the way what they touch and any further ``aggregates``."""
+    is_record = "receipt IS NULL" if "receipt" in rows.columns else "true"
+    kept, seen = stash_observed(
+        rows.selectExpr("*", f"if({HAS_KEY}, {table.partition_of_row}, NULL) AS _partition"),
+        f"count_if({is_record}) AS parsed",
+        "count(_partition) AS cleaned",
+        "collect_set(_partition) AS partitions",
+        *TIME_SPAN,
+        *aggregates,
+    )
+    stored = within_span_of(table.read(set(seen.partitions)), [seen])
+    return Batch(kept.drop("_partition"), seen, stored)
+
+
+def merge_batch(batch: Batch, table: ReadingsTable, origin: str | None = None) -> MergeReport:
+    """Insert each key of a staged batch that the table lacks, once. Stored rows never change.
 
     Only the partitions and times that the batch touches are read. Rows without a key are dropped.
     With ``origin``, inserts are also counted by the least value of that column among their rows.
     """
-    extras = [f"min({origin}) AS origin"] if origin else []
-    candidates, seen, stored = _size_up(one_per_key(batch, extras=extras), table)
+    rows, seen = drop_null_keys(batch.rows), batch.seen
     if not seen.cleaned:
         return MergeReport(seen.parsed, 0, 0, table.read(partitions=()))
-    new = clustered(absent_from(drop_null_keys(candidates), stored))
-    new, written = observed(new, "count(*) AS rows")
+    new, written = observed(clustered(new_readings(rows, batch.stored)), "count(*) AS rows")
     inserted = append_readings(new, table)
     by_origin = Counter()
     if origin:
-        winners = candidates.join(inserted, list(READING_KEY), "left_semi")
+        origins = rows.groupBy(*READING_KEY).agg(*exprs(f"min({origin}) AS origin"))
+        winners = origins.join(inserted, list(READING_KEY), "left_semi")
         by_origin.update(dict(winners.groupBy("origin").count().collect()))
     report = MergeReport(seen.parsed, seen.cleaned, written.get["rows"], inserted, by_origin)
     log.info("merged into %s: %s", table.root, report)
     return report
 
 
+@tidy_scratch()
+def merge_new_readings(
+    batch: DataFrame, table: ReadingsTable, origin: str | None = None
+) -> MergeReport:
+    """Stage typed rows and merge them."""
+    return merge_batch(stage_batch(batch, table), table, origin)
+
+
 def load_records(
     records: DataFrame, table: ReadingsTable, origin: str | None = None
 ) -> MergeReport:
@@ -102,7 +135,7 @@ def load_runs(records: DataFrame, table: ReadingsTable, journalled: bool = False
     """
     rows_before, journal = table.read().count(), RunJournal(table)
     typed = coerce_reading_types(journal.without_withdrawn(records))
-    offers, _, stored = _size_up(one_per_key(typed, ["run_id", *READING_KEY]), table)
+    offers, _, stored = stage_batch(one_per_key(typed, ["run_id", *READING_KEY]), table)
     earliest = f"min(struct(run_id, {', '.join(READING_VALUES)})) AS earliest"
     winners = drop_null_keys(offers).groupBy(*READING_KEY).agg(*exprs(earliest))
     offered = offers.groupBy("run_id").agg(
@@ -134,7 +167,7 @@ def repair_readings(records: DataFrame, table: ReadingsTable) -> DataFrame:
 
     Only buckets with a repair are rewritten. Returns the changed keys with their stored values.
     """
-    candidates, _, stored = _size_up(one_per_key(clean_records(records)), table)
+    candidates, _, stored = stage_batch(one_per_key(clean_records(records)), table)
     changes = materialize(clustered(inserts_and_repairs(candidates, stored)))
     written = table.upsert(changes, READING_KEY, may_replace="change_kind = 'repair'")
     return written.join(changes.drop(*READING_VALUES), list(READING_KEY))
@@ -154,15 +187,3 @@ def validate_records(records: DataFrame, accepted: ReadingsTable, problems: Parq
     """Write the typed records that would load, and the problem records with their reasons."""
     accepted.overwrite(clean_records(records))
     problems.overwrite(record_problems(records))
-
-
-def _size_up(candidates: DataFrame, table: ReadingsTable) -> tuple[DataFrame, Row, DataFrame]:
-    """Keep a batch, count its ``parsed`` and ``cleaned`` rows, and pick its stored rivals."""
-    kept, seen = stash_observed(
-        candidates.selectExpr("*", f"if({HAS_KEY}, {table.partition_of_row}, NULL) AS _partition"),
-        "coalesce(sum(source_rows), 0) AS parsed",
-        "coalesce(sum(if(_partition IS NULL, 0, source_rows)), 0) AS cleaned",
-        "collect_set(_partition) AS partitions",
-        *TIME_SPAN,
-    )
-    return kept.drop("_partition"), seen, within_span_of(table.read(set(seen.partitions)), [seen])

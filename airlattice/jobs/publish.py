@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,9 @@ from airlattice.sources.table import Layout
 
 log = logging.getLogger(__name__)
 
+# Readings of up to this size are counted afresh sooner than stored counts are brought up to date.
+RECOUNTED_BYTES = 16 << 20
+
 MARKER_LAYERS = Layout(
     "timeframe string, latitude double, longitude double, location_rank bigint, color string, "
     "location_text string, p50_text string, p10_text string, p01_text string, avg_text string, "
@@ -38,8 +42,12 @@ def refresh_snapshot(
 
 def update_snapshot(workspace: Workspace, generated_at: datetime) -> ShardReport | None:
     """Publish what ``refresh_snapshot`` would, from the readings added since last time."""
+    readings = workspace.readings()
+    running_sizes = accumulate(map(readings.size, readings.partitions()))
+    if all(size <= RECOUNTED_BYTES for size in running_sizes):
+        return refresh_snapshot(workspace, generated_at, readings.read())
     stats = StatsTable(workspace.spark, workspace.path("statistics"))
-    stats.catch_up(workspace.readings())
+    stats.catch_up(readings)
     return _publish(workspace, stats.read(), generated_at)
 
 

@@ -7,22 +7,22 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
-from airlattice.jobs.load import MergeReport, load_records
+from airlattice.jobs.load import Batch, MergeReport, merge_batch, stage_batch
 from airlattice.jobs.publish import update_snapshot
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.archive_checks import audit_objects
-from airlattice.operators.records import clean_records
+from airlattice.operators.records import coerce_reading_types, drop_null_keys
 from airlattice.operators.responses import (
     ARCHIVE_PREFIX,
-    flatten_responses,
+    flatten_with_receipts,
     inspect_objects,
-    keep_preferred_indexes,
     rejected_objects,
     under_prefix,
 )
-from airlattice.runtime import materialize, stash_observed, tidy_scratch
-from airlattice.schemas import READING_KEY, READING_VALUES
+from airlattice.runtime import materialize, tidy_scratch
+from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES
 from airlattice.sources.archive_files import list_archive_files, read_listed_files
+from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.table import Layout
 
 log = logging.getLogger(__name__)
@@ -69,11 +69,11 @@ def replay_files(
     any file nothing is written.
     """
     files = read_listed_files(list_archive_files(workspace.spark, root, prefix), root)
-    report, inspected = _replay(workspace, files, as_of, prefix)
+    report, batch = _replay(workspace, files, as_of, prefix)
     table = workspace.table("replayed_files", REPLAYED_FILES)
     accounts = table.read(partitions=())
     if report.objects_found:
-        accounts = table.overwrite(_account_for_files(inspected, report.merge.inserted))
+        accounts = table.overwrite(_account_for_files(batch, report.merge.inserted))
     return FileReplayReport(**vars(report), files=accounts)
 
 
@@ -86,30 +86,34 @@ def audit_archive(
     return audited.drop("body", "updated_at")
 
 
+def stage_objects(objects: DataFrame, table: ReadingsTable, prefix: str) -> Batch:
+    """Parse objects once, and count those ``found`` and ``skipped``."""
+    inspected = inspect_objects(objects, prefix)
+    rows = flatten_with_receipts(inspected, "object_name", *LOCATION, usable="verdict IS NULL")
+    counts = ("count(receipt) AS found", "count(receipt.verdict) AS skipped")
+    return stage_batch(coerce_reading_types(rows), table, *counts)
+
+
 def _replay(
     workspace: Workspace, objects: DataFrame, as_of: datetime, prefix: str
-) -> tuple[ReplayReport, DataFrame]:
+) -> tuple[ReplayReport, Batch]:
     found = under_prefix(objects, prefix).where("endswith(object_name, '.json')")
-    inspected, seen = stash_observed(
-        keep_preferred_indexes(inspect_objects(found, prefix)),
-        "count(*) AS found",
-        "count(verdict) AS skipped",
-    )
-    if seen.found:
-        workspace.quarantined_objects().overwrite(rejected_objects(inspected))
-    records = flatten_responses(inspected.where("verdict IS NULL"))
-    merge = load_records(records, workspace.readings())
+    readings = workspace.readings()
+    batch = stage_objects(found, readings, prefix)
+    if (seen := batch.seen).found:
+        workspace.quarantined_objects().overwrite(rejected_objects(batch.receipts()))
+    merge = merge_batch(batch, readings)
     if merge.cleaned_rows:
         update_snapshot(workspace, as_of)
     report = ReplayReport(seen.found, seen.skipped, merge, republished=merge.cleaned_rows > 0)
     log.info("replay of %r finished: %s", prefix, report)
-    return report, inspected
+    return report, batch
 
 
-def _account_for_files(inspected: DataFrame, inserted: DataFrame) -> DataFrame:
+def _account_for_files(batch: Batch, inserted: DataFrame) -> DataFrame:
     # As a struct, a row with null values joins like any other.
     row = f"struct({', '.join((*READING_KEY, *READING_VALUES))}) AS row"
-    records = clean_records(flatten_responses(inspected.where("verdict IS NULL")))
+    records = drop_null_keys(batch.rows)
     holders = records.groupBy(*exprs(row)).agg(*exprs("min(object_name) AS object_name"))
     won = (
         holders.join(inserted.selectExpr(row), "row", "left_semi")
@@ -117,5 +121,5 @@ def _account_for_files(inspected: DataFrame, inserted: DataFrame) -> DataFrame:
         .agg(*exprs("count(*) AS inserted_rows", "sum(row.aqi) AS inserted_aqi_sum"))
     )
     held = records.groupBy("object_name").agg(*exprs("count(*) AS record_count"))
-    files = inspected.selectExpr("object_name", "size_bytes", "nvl(verdict, 'read') AS verdict")
+    files = batch.receipts().select("object_name", "size_bytes", "verdict").fillna("read")
     return files.join(held, "object_name", "left").join(won, "object_name", "left").fillna(0)

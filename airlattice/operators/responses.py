@@ -29,6 +29,7 @@ _IS_WELL_FORMED = """_document IS NOT NULL AND exists(
     _document.hoursInfo, entry -> entry IS NULL OR exists(entry.indexes, index -> index IS NULL)
 ) IS NOT TRUE"""
 _OBJECT_NAME = quoted(rf"(?:\A|/)({DECIMAL})_({DECIMAL})\.json\z")
+_IS_VALID_HOUR = "datetime <> '' AND size(indexes) > 0"
 _IS_REJECTED = "verdict IN ('bad_name', 'bad_body')"
 
 
@@ -70,7 +71,7 @@ def explode_hours(parsed: DataFrame) -> DataFrame:
 
 def filter_valid_hours(hours: DataFrame) -> DataFrame:
     """Drop the entries without a time or without indexes."""
-    return hours.where("datetime <> '' AND size(indexes) > 0")
+    return hours.where(_IS_VALID_HOUR)
 
 
 def select_preferred_index(hours: DataFrame, code: str = MAIN_INDEX) -> DataFrame:
@@ -86,6 +87,19 @@ def flatten_responses(parsed: DataFrame) -> DataFrame:
     return select_preferred_index(filter_valid_hours(explode_hours(parsed))).drop("hour_pos")
 
 
+def flatten_with_receipts(parsed: DataFrame, *kept: str, usable: str = "true") -> DataFrame:
+    """The records of the ``usable`` responses, and for every response one row with its ``receipt``.
+
+    That struct has all its columns but ``hours``; records carry only the ``kept`` ones. A single
+    stored pass over the bodies can thus feed both the merge and the quarantine.
+    """
+    hours = f"array_prepend(if({usable} AND hours IS NOT NULL, hours, array()), NULL) AS hours"
+    entries = explode_hours(parsed.selectExpr(*kept, "struct(* EXCEPT (hours)) AS receipt", hours))
+    rows = select_preferred_index(entries.where(f"hour_pos = 0 OR {_IS_VALID_HOUR}"))
+    receipt = "if(hour_pos = 0, receipt, NULL) AS receipt"
+    return rows.selectExpr("* EXCEPT (hour_pos, receipt)", receipt)
+
+
 def inspect_objects(objects: DataFrame, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """Parse names and bodies, and add the ``verdict`` that keeps an object out of a replay.
 

@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
@@ -44,6 +44,8 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20}
+
 # What removes the tables of ``stash``: the innermost ``tidy_scratch``, or the end of the process.
 _UNTIL_EXIT = ExitStack()
 _removals = ContextVar("removals", default=_UNTIL_EXIT)
@@ -94,18 +96,36 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stash(frame: DataFrame, *partition_by: str) -> DataFrame:
+def stash(frame: DataFrame, *partition_by: str, is_bulky: bool = False) -> DataFrame:
     """Like ``materialize``, but through a Parquet table, for state that a loop joins with itself.
 
     A checkpoint inherits its plan's size estimate, which each join multiplies. After some fifteen
     steps that number has millions of digits and planning stalls. A table has its real size.
-    It lasts until the process ends, or the ``tidy_scratch`` block in which it was made.
+    It lasts until the process ends, or the ``tidy_scratch`` block in which it was made. If each
+    row ``is_bulky``, small row groups keep the buffers of writers and readers small.
     """
+    return _stash(frame, _removals.get(), list(partition_by), _SMALL_ROW_GROUPS if is_bulky else {})
+
+
+def stash_in_turn(frame: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply each step to the stashed result of the one before.
+
+    Once a result is stored, its step's input and whatever else that step stashed are removed.
+    """
+    outer, previous = _removals.get(), ExitStack()
+    for step in steps:
+        current = outer.enter_context(ExitStack())
+        with previous, tidy_scratch():
+            frame = _stash(step(frame), current, [], {})
+        previous = current
+    return frame
+
+
+def _stash(frame: DataFrame, removals: ExitStack, partition_by: list, options: dict) -> DataFrame:
     spark = frame.sparkSession
     parent = shared_folder(spark).rstrip("/")
-    new_folder = Storage(spark, parent).new_folder(parent, "step-", keep=False)
-    folder = _removals.get().enter_context(new_folder)
-    frame.write.parquet(folder, partitionBy=list(partition_by))
+    folder = removals.enter_context(Storage(spark, parent).new_folder(parent, "step-", keep=False))
+    frame.write.options(**options).parquet(folder, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -5,7 +5,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions import exprs, quoted
-from airlattice.jobs.load import load_records, merge_new_readings
+from airlattice.jobs.load import merge_batch, merge_new_readings
+from airlattice.jobs.replay import stage_objects
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.merge import clustered, first_arrivals, look_up, precedence
@@ -139,22 +140,18 @@ class ArchiveFileIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = batch.join(self.files_read.read(), batch.columns, "left_anti")
-        objects = read_listed_files(changed, self._folder)
-        inspected, seen = stash_observed(
-            keep_preferred_indexes(inspect_objects(objects, self._prefix)),
-            "count(*) AS files",
-            "count(verdict) AS skipped",
-        )
+        readings = self._workspace.readings()
+        staged = stage_objects(read_listed_files(changed, self._folder), readings, self._prefix)
+        files, seen = staged.receipts(), staged.seen
         if seen.skipped:
             known, version = self.quarantine.read(), ["object_name", "updated_at"]
-            self.quarantine.append(rejected_objects(inspected.join(known, version, "left_anti")))
-        if seen.files:
-            readings = self._workspace.readings()
-            load_records(flatten_responses(inspected.where("verdict IS NULL")), readings)
-            self.files_read.append(inspected)
+            self.quarantine.append(rejected_objects(files.join(known, version, "left_anti")))
+        if seen.found:
+            merge_batch(staged, readings)
+            self.files_read.append(files)
             for table in (readings, self.files_read):
                 table.consolidate()
-        log.info("found %d new or changed files and skipped %d", seen.files, seen.skipped)
+        log.info("found %d new or changed files and skipped %d", seen.found, seen.skipped)
 
 
 class FirstArrivals(StreamJob):

@@ -27,6 +27,12 @@ from tests.support import at, frame, rows_of, shared_dataset
 NOW = at("2024-03-31")
 
 
+@pytest.fixture(autouse=True)
+def statistics_are_stored(monkeypatch):
+    """Publish from stored counts, as is done for all but small tables."""
+    monkeypatch.setattr(publish, "RECOUNTED_BYTES", 0)
+
+
 @pytest.fixture
 def folders_read(monkeypatch):
     """A list that gains every table folder that is opened for reading."""
@@ -192,6 +198,18 @@ def test_a_job_removes_its_own_scratch_tables_and_no_others(spark, workspace):
     assert (earlier.count(), inserted.count()) == (3, 2)
 
 
+def test_a_chain_of_steps_keeps_only_the_table_that_it_reads(spark):
+    shared, tables = Path(runtime.shared_folder(spark)), []
+    before = set(shared.glob("step-*"))
+
+    def step(rows):
+        tables.append(len(set(shared.glob("step-*")) - before))
+        return runtime.stash(rows).selectExpr("id + 1 AS id")
+
+    assert rows_of(runtime.stash_in_turn(spark.range(1), [step] * 3)) == [(3,)]
+    assert tables == [0, 1, 1]
+
+
 def test_queries_leave_the_callers_settings_alone(spark):
     session = spark.newSession()
     before = session.conf.getAll

@@ -31,7 +31,7 @@ def values_in(workspace):
     return rows_of(workspace.readings().read().select("latitude", "aqi"))
 
 
-def test_rows_give_way_to_later_runs_or_go(spark, workspace, staged):
+def test_rows_give_way_to_later_runs_or_go(spark, workspace, staged, as_if_huge):
     workspace.readings().append(frame(spark, [(0.0, 0.0, NOW, 20, None, None)] * 2, READINGS))
     first = staged((1, 1, "10"), *((2, place, "20") for place in range(5)), (3, 2, "30"))
     later = staged((0, 2, "40"), (0, 3, None))
