@@ -2,25 +2,20 @@
 
 A k-gram at word ``p`` of a document and word ``q`` of a template votes for the diagonal ``p - q``.
 A copy piles its votes on one diagonal; an added or dropped word moves the rest to a neighbouring
-one. All steps are DataFrame operations, and only the votes are shuffled, never the texts.
+one. Each candidate is then extended to the template's ends and verified on the text's own words.
+All steps are DataFrame operations, and only texts with a candidate are read a second time.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlattice.llm.expressions import bind, or_empty, word_count, words
+from airlattice.llm.expressions import bind, words
 from airlattice.llm.license_templates import standard_templates
-from airlattice.operators.joins import lookup_join
-from airlattice.runtime import stash
+from airlattice.operators.joins import broadcast_if_small, lookup_join
+from airlattice.runtime import stash, stash_observed
 
-# A vote carries this many words from its place on, so that a span can be verified without a
-# second look at its text.
-WORDS_PER_VOTE = 12
-
-# Verification spells each distinct word of a template as one character of this Unicode block.
-_FIRST_LETTER, _LETTERS = 0x4E00, 20_000
-
-_DOCUMENT = ["id", "text_hash"]
+# Verification spells each distinct word of a template as one character from U+10000 on.
+_FIRST_LETTER, _LETTERS = 0x10000, 0x100000
 
 
 def scan_licenses(
@@ -34,40 +29,43 @@ def scan_licenses(
 
     ``templates`` has ``label``, ``text`` and ``min_similarity``. A license is ``(start, end,
     label, similarity)``, in words from 0, the end exclusive. Its similarity is 1 less the edit
-    distance in words between span and template, over the longer of them; a word that lies
-    ``WORDS_PER_VOTE`` or more after the latest vote counts as changed. A template that asks for
-    a similarity of 1, or for none, is found at every place where it stands, overlaps included.
-
-    Null and empty texts have no words and no licenses, and a template without words matches
-    nothing. Long texts are scanned whole. Rows with a repeated or null key are each scanned by
-    their own text. Other columns are ignored, and an empty table gives no rows.
+    distance in words between span and template, over the longer of them. One intact k-gram is
+    enough for it to be examined. A template that asks for a similarity of 1, or for none, is
+    found at every place where it stands, overlaps included.
+
+    Of equally good ends a span takes those that keep the template's length best, and of spans that
+    share over half of a template the most similar counts, or else the first. Null and empty texts
+    have no words and no licenses, and a template without words matches nothing. Long texts and
+    templates are compared whole. Rows with a repeated or null key are each scanned by their own
+    text. Other columns are ignored, and an empty table gives no rows.
     """
     templates = standard_templates(docs.sparkSession) if templates is None else templates
     templates = _prepare(templates, gram_words)
-    texts = docs.select(
-        F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"), or_empty(text).alias("text")
-    )
-    spans = _verify(_merge_diagonals(_cast_votes(texts, templates)), templates)
-    found = spans.groupBy(F.struct(*_DOCUMENT).alias("document")).agg(
+    document = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash"))
+    texts = docs.select(document.alias("document"), F.col(text).alias("text"))
+    votes = stash(_cast_votes(texts, templates))
+    candidates = _merge_diagonals(votes.where("NOT is_roll_call"))
+    spans = _verify(_read_around(candidates, texts), templates)
+    found = spans.groupBy("document").agg(
         F.sort_array(F.collect_list(F.struct("start", "end", "label", "similarity"))).alias("found")
     )
-    counted = texts.select(F.struct(*_DOCUMENT).alias("document"), word_count("text").alias("n"))
+    counted = votes.where("is_roll_call").select("document", "n_words")
     return counted.join(found, "document", "left").select(
         F.col("document.id").alias(key),
-        F.col("n").alias("n_words"),
+        "n_words",
         F.coalesce("found", F.array()).alias("licenses"),
     )
 
 
 def _prepare(templates: DataFrame, gram_words: int) -> DataFrame:
-    """Number the templates, and give each its ``k`` and the ``drift`` between its diagonals."""
-    length = F.size("wording")
+    """Number the templates, and give each its ``k`` and the ``drift`` that its edits allow."""
+    length, least = F.size("wording"), F.col("min_similarity")
     k = F.when(length >= gram_words, gram_words).otherwise(F.least(length, F.lit(2)))
     return stash(
         templates.select(
             "label",
             words("text").alias("wording"),
-            F.coalesce(F.col("min_similarity").cast("double"), F.lit(1.0)).alias("min_similarity"),
+            F.coalesce(least.cast("double"), F.lit(1.0)).alias("min_similarity"),
         )
         .where(length > 0)
         .distinct()
@@ -75,93 +73,152 @@ def _prepare(templates: DataFrame, gram_words: int) -> DataFrame:
             "*",
             F.monotonically_increasing_id().alias("template"),
             k.alias("k"),
-            F.ceil(length * (1 - F.col("min_similarity"))).alias("drift"),
+            F.ceil(length * (1 - least) / F.greatest(least, 1 / length)).cast("int").alias("drift"),
         )
     )
 
 
 def _cast_votes(texts: DataFrame, templates: DataFrame) -> DataFrame:
-    """Join every k-gram of every text to its places in the templates."""
-    sizes, vocabulary = templates.agg(
-        F.collect_set("k"), F.max(F.size(F.array_distinct("wording")))
-    ).first()
-    if (vocabulary or 0) >= _LETTERS:
-        raise ValueError(f"a template must have fewer than {_LETTERS} distinct words")
-
-    def gram_hashes(of: str, at: str) -> Column:
-        return F.array(
-            *(
-                F.xxhash64(F.lit(size), *(F.get(of, F.col(at) + step) for step in range(size)))
-                for size in sizes or [1]
-            )
-        )
+    """Join every k-gram of every text to its places in the templates.
 
-    own_size = F.array_position(F.lit(sizes or [1]), F.col("k")).cast("int")
-    own_hash = F.element_at(gram_hashes("wording", "place"), own_size)
+    Each text also answers a roll call with its ``n_words``, so that it need not be split again.
+    """
+    sizes = templates.agg(F.collect_set("k")).first()[0] or [1]
+
+    def gram_hashes(of: str, at: str) -> list[Column]:
+        return [
+            F.xxhash64(F.lit(size), *(F.get(of, F.col(at) + step) for step in range(size)))
+            for size in sizes
+        ]
+
+    own_size = F.array_position(F.lit(sizes), F.col("k")).cast("int")
+    own_hash = F.element_at(F.array(*gram_hashes("wording", "place")), own_size).alias("gram")
     places = templates.withColumn("place", F.expr("explode(sequence(0, size(wording) - k))"))
-    places = places.select("template", "drift", "place", own_hash.alias("gram"))
+    length = F.size("wording").alias("length")
+    places = places.select("template", "drift", length, "place", own_hash)
+    is_roll_call = F.isnull("gram") & (F.coalesce("at", F.lit(0)) == 0)
     # The outer form keeps Spark from adding a filter that would split each text a second time.
     grams = (
-        texts.select(*_DOCUMENT, words("text").alias("words"))
+        texts.select("document", words("text").alias("words"))
         .select("*", F.posexplode_outer("words").alias("at", "word"))
         .select(
-            *_DOCUMENT,
+            "document",
+            F.size("words").cast("long").alias("n_words"),
             "at",
-            F.explode(gram_hashes("words", "at")).alias("gram"),
-            F.slice("words", F.col("at") + 1, WORDS_PER_VOTE).alias("ahead"),
+            F.explode(F.array(*gram_hashes("words", "at"), F.lit(None))).alias("gram"),
         )
+        .withColumn("is_roll_call", is_roll_call)
+        .where("gram IS NOT NULL OR is_roll_call")
     )
-    return lookup_join(grams, places, ["gram"])
+    votes = lookup_join(grams, places, ["gram"], "left")
+    return votes.where("template IS NOT NULL OR is_roll_call").drop("gram")
 
 
 def _merge_diagonals(votes: DataFrame) -> DataFrame:
-    """One row per candidate span, with its ``votes`` in the order of the text.
+    """One row per candidate, with its ``first`` and ``last`` vote in the order of the text.
 
     Neighbouring diagonals that vote for the same place of a template are two copies of it and
     stay apart. No group is larger than one document.
     """
-    diagonal = (F.col("at") - F.col("place")).alias("diagonal")
-    diagonals = votes.groupBy(*_DOCUMENT, "template", "drift", diagonal).agg(
-        F.collect_set(F.struct("at", "place", "ahead")).alias("votes")
+    template, vote = ["document", "template", "drift", "length"], F.struct("at", "place")
+    diagonals = votes.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(
+        F.collect_set("place").alias("places"),
+        F.min(vote).alias("first"),
+        F.max(vote).alias("last"),
     )
-    in_order = Window.partitionBy(*_DOCUMENT, "template").orderBy("diagonal")
+    in_order = Window.partitionBy(*template).orderBy("diagonal")
     is_near = F.col("diagonal") - F.lag("diagonal").over(in_order) <= F.col("drift")
-    repeats = F.arrays_overlap("votes.place", F.lag("votes.place").over(in_order))
+    repeats = F.arrays_overlap("places", F.lag("places").over(in_order))
     return (
         diagonals.withColumn("opens", F.when(is_near & ~repeats, 0).otherwise(1))
         .withColumn("candidate", F.sum("opens").over(in_order))
-        .groupBy(*_DOCUMENT, "template", "candidate")
-        .agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
+        .groupBy(*template, "candidate")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
 
 
-def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
-    """Keep the candidates whose words, not just their hashes, are close enough to the template."""
-    votes = F.col("votes")
-
-    def up_to_next(vote: Column, nth: Column) -> Column:
-        stretch = F.coalesce(F.get(votes, nth + 1).at - vote.at, F.col("k"))
-        unseen = F.array_repeat(F.lit(""), stretch - F.size(vote.ahead))
-        return F.concat(F.slice(vote.ahead, 1, stretch), unseen)
+def _read_around(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give each candidate all words ``around`` it that could be its own, from ``origin`` on."""
+    reach = candidates.selectExpr(
+        "*",
+        "greatest(first.at - first.place - drift, 0) AS origin",
+        "last.at - last.place + length + drift - origin AS extent",
+    )
+    listed = F.collect_list(F.struct("template", "first", "last", "origin", "extent"))
+    by_text, seen = stash_observed(
+        reach.groupBy("document").agg(listed.alias("candidates")), "count(*) AS texts"
+    )
+    wanted = broadcast_if_small(by_text.select("document.text_hash"), seen.texts)
 
-    def spell(some_words: Column, vocabulary: Column) -> Column:
-        codes = F.transform(
-            some_words, lambda word: F.hex(F.array_position(vocabulary, word) + _FIRST_LETTER)
+    def with_words(all_words: Column) -> Column:
+        return F.transform(
+            "candidates",
+            lambda one: one.withField("around", F.slice(all_words, one.origin + 1, one.extent)),
         )
-        return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
-
-    distance = bind(
-        F.array_distinct("wording"),
-        lambda vocabulary: F.levenshtein(
-            spell(F.flatten(F.transform(votes, up_to_next)), vocabulary),
-            spell(F.col("wording"), vocabulary),
-        ),
-    )
-    length = F.col("end") - F.col("start")
+
     return (
+        texts.select("*", "document.text_hash")
+        .join(wanted, "text_hash", "left_semi")
+        .dropDuplicates(["document"])
+        .join(by_text, "document")
+        .select("document", F.inline(bind(words("text"), with_words)))
+    )
+
+
+def _verify(candidates: DataFrame, templates: DataFrame) -> DataFrame:
+    """Settle each candidate's ends, and keep it if its words are close enough to the template."""
+    first, last, origin, length = F.col("first"), F.col("last"), F.col("origin"), F.size("wording")
+    text, model = F.col("spelt.text"), F.col("spelt.model")
+
+    def spell(some_words: str, vocabulary: Column) -> Column:
+        def code(word: Column) -> Column:
+            letter = F.array_position(vocabulary, word) % _LETTERS + _FIRST_LETTER
+            return F.lpad(F.hex(letter), 8, "0")
+
+        return F.decode(F.unhex(F.array_join(F.transform(some_words, code), "")), "UTF-32")
+
+    def best_length(onward: Column, rest: Column) -> Column:
+        """How much of ``onward`` stands for the ``rest`` of the template with the fewest edits."""
+        size, room = F.length(rest), F.length(onward)
+        slack = F.least(size, "drift")
+        options = F.sequence(F.least(size - slack, room), F.least(size + slack, room))
+
+        def cost(n: Column) -> Column:
+            edits = F.levenshtein(F.left(onward, n), rest)
+            return F.struct(edits.alias("edits"), F.abs(n - size).alias("misfit"), n.alias("n"))
+
+        return F.array_min(F.transform(options, cost)).n
+
+    def spell_both(vocabulary: Column) -> Column:
+        found, sought = (spell(name, vocabulary) for name in ("around", "wording"))
+        return F.array(F.struct(found.alias("text"), sought.alias("model")))
+
+    before = F.reverse(F.left(text, first.at - origin)), F.reverse(F.left(model, first.place))
+    after = F.substr(text, last.at - origin + 1), F.substr(model, last.place + 1)
+    ends = F.struct(first.at - best_length(*before), last.at + best_length(*after))
+    size = F.col("end") - F.col("start")
+    distance = F.levenshtein(F.substr(text, F.col("start") - origin + 1, size), model)
+    # Each generator yields one row, and keeps Spark from computing its value at every use.
+    return _drop_shadows(
         candidates.join(templates, "template")
-        .withColumns({"start": votes[0].at, "end": F.element_at(votes, -1).at + F.col("k")})
-        .where(length >= F.floor(F.size("wording") * F.col("min_similarity")))
-        .withColumn("similarity", 1 - distance / F.greatest(length, F.size("wording")))
+        .where(F.size(F.array_except("wording", "around")) <= F.col("drift"))
+        .withColumn("spelt", F.explode(bind(F.array_distinct("wording"), spell_both)))
+        .select("*", F.inline(F.array(ends)).alias("start", "end"))
+        .withColumn("similarity", F.explode(F.array(1 - distance / F.greatest(size, length))))
         .where(F.round("similarity", 9) >= F.col("min_similarity"))
+        .withColumn("shadow", F.when(F.col("drift") > 0, length / 2).otherwise(0))
+    )
+
+
+def _drop_shadows(spans: DataFrame) -> DataFrame:
+    """A template that repeats its own words finds one copy several times. Keep the best find."""
+    in_order = Window.partitionBy("document", "template").orderBy("start", "end")
+    is_near = F.col("start") - F.lag("start").over(in_order) < F.col("shadow")
+    rivals = Window.partitionBy("document", "template", "copy")
+    best_first = rivals.orderBy(F.desc("similarity"), "start", "end")
+    return (
+        spans.withColumn("opens", F.when(is_near, 0).otherwise(1))
+        .withColumn("copy", F.sum("opens").over(in_order))
+        .withColumn("nth", F.row_number().over(best_first))
+        .where("nth = 1")
     )

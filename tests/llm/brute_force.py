@@ -177,3 +177,26 @@ def source_divergence(rows, min_documents=10, smoothing=2, top_terms=10):
         pairs += ranked((lang, source), distances)
         terms += ranked((lang, source), overused)[:top_terms]
     return sorted(pairs), sorted(terms)
+
+
+def edit_distance(one, other):
+    row = list(range(len(other) + 1))
+    for at, word in enumerate(one, 1):
+        above, row = row, [at]
+        for nth, rival in enumerate(other):
+            row.append(min(above[nth] + (word != rival), above[nth + 1] + 1, row[-1] + 1))
+    return row[-1]
+
+
+def random_runs(text, classes, allow_list):
+    """The runs of each class with a window of high entropy that no allowed match touches."""
+    for kind, alphabet, window, min_bits in classes:
+        for run in re.finditer(f"[{re.escape(alphabet)}]+", text):
+            matches = [match for pattern in allow_list for match in re.finditer(pattern, run[0])]
+            allowed = {at for match in matches for at in range(*match.span())}
+            if any(
+                peak_entropy(some, window) >= min_bits
+                for at, some in enumerate(runs_of(run[0], window))
+                if allowed.isdisjoint(range(at, at + window))
+            ):
+                yield kind, *run.span()

@@ -44,6 +44,44 @@ def test_edited_notices_are_merged_across_diagonals_and_verified(texts, prose):
     ]
 
 
+def test_words_without_votes_are_read_too(texts, prose):
+    changes = [range(20, 44, 4), range(20, 52, 4), (3, 7, 11, 55, 59, 63)]
+    cases = [["x" if at in some else word for at, word in enumerate(MIT)] for some in changes]
+    found = scan_licenses(texts(*(f"{prose(30)} {' '.join(c)} {prose(30)}" for c in cases)))
+    assert column(found, "licenses") == [
+        [(30, 97, "mit", pytest.approx(1 - len(some) / 67))] for some in changes
+    ]
+
+
+def test_random_edits_get_the_least_edit_distance_of_any_span(spark, texts, prose):
+    random, cases = Random(0), []
+    for _ in range(40):
+        edited = list(MIT)
+        for _ in range(random.randrange(24)):
+            edited[random.randrange(len(MIT))] = prose(random.randrange(3))
+        cases.append(" ".join([prose(random.randrange(4)), *edited, prose(random.randrange(4))]))
+    templates = spark.createDataFrame([("mit", NOTICES["mit"], 0.7)], TEMPLATES)
+    found = column(scan_licenses(texts(*cases), templates), "licenses")
+    for words, spans in zip(map(brute_force.words, cases), found, strict=True):
+        options = [words[a : len(words) - b] for a in range(7) for b in range(7)]
+        least = min(brute_force.edit_distance(option, MIT) for option in options)
+        assert len(spans) == 1 or least > 0.3 * len(MIT)
+        for start, end, _, similarity in spans:
+            assert brute_force.edit_distance(words[start:end], MIT) == least
+            assert similarity == pytest.approx(1 - least / max(end - start, len(MIT)))
+
+
+def test_very_long_and_self_repeating_templates(spark, texts):
+    long, chorus = [f"w{n}" for n in range(21_000)], "a b c d e " * 4
+    rows = [("long", " ".join(long), 0.999), ("chorus", chorus, 0.7)]
+    docs = texts(" ".join(["x", *long[1:]]), f"x {chorus} y", f"{chorus} a b c d e")
+    assert column(scan_licenses(docs, spark.createDataFrame(rows, TEMPLATES)), "licenses") == [
+        [(0, 21_000, "long", pytest.approx(1 - 1 / 21_000))],
+        [(1, 21, "chorus", 1.0)],
+        [(0, 20, "chorus", 1.0)],
+    ]
+
+
 def test_odd_rows(spark, texts, prose):
     long = prose(200_000) + " CC-BY" * 3000
     rows = [(1, None), (2, ""), (3, long), *[(4, "cc by")] * 2, (4, "by cc"), (None, "cc by")]
