@@ -10,7 +10,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,8 @@ _NEXT_EMAIL = re.compile(rf"(?<!{_MAILBOX}){_EMAIL.pattern}")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# Every match of a rule holds one of these.
+_RULE_SIGN = re.compile("[0-9@]")
 
 _SPAN = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()}
@@ -54,22 +55,23 @@ def fit_pii(
     fitted = on_whole_sample(
         bounded_sample(marked, max_examples, max_chars),
         _fit,
-        "kinds array<string>, features binary, transitions array<double>",
+        "kinds array<string>, features binary, transitions binary, openings binary",
     ).collect()[0]
-    weights = (np.frombuffer(fitted.features, np.float32), np.array(fitted.transitions))
-    shaped = span_crf.Weights(*(each.reshape(-1, len(fitted.kinds)) for each in weights))
-    return PiiModel(tuple(fitted.kinds), shaped)
+    *by_kind, openings = (np.frombuffer(each, np.float32) for each in fitted[1:])
+    shaped = (each.reshape(-1, len(fitted.kinds)) for each in by_kind)
+    return PiiModel(tuple(fitted.kinds), span_crf.Weights(*shaped, openings))
 
 
 def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     """Add ``pii``: the spans ``(kind, start, end, by_rule)`` of each text, by kind and then start.
 
-    Every match of a rule stays. The model adds the entities of its best segmentation that lie
-    within no such match, such as spelt-out addresses, national phone formats, or two card
-    numbers side by side, which the rule reads as one long number.
+    Every match of a rule stays. The model reads every line, and adds the entities of its best
+    segmentation that lie within no such match, such as names, spelt-out addresses, national phone
+    formats, or two card numbers side by side, which the rule reads as one long number.
 
-    Null and empty texts have no spans. Long texts are scanned whole, repeated rows each get
-    their result, and an empty table stays empty.
+    Of equally good segmentations, that whose last entity starts and ends latest wins. Null and
+    empty texts have no spans. Long texts are scanned whole, repeated rows each get their result,
+    and an empty table stays empty. Other columns pass through, but one named ``pii`` is replaced.
     """
     return docs.withColumn("pii", map_texts(text, lambda texts: _find(texts, model), _SPANS))
 
@@ -77,7 +79,10 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
 def mask_pii(
     docs: DataFrame, model: PiiModel, text: str = "text", marker: str = "[PII]"
 ) -> DataFrame:
-    """Replace what ``find_pii`` finds by a marker. Other texts, null too, stay as they are."""
+    """Replace what ``find_pii`` finds by a marker.
+
+    Other texts, null too, and all other columns stay as they are. An empty table stays empty.
+    """
     spans = unused_name(docs, "_spans")
     found = docs.withColumn(spans, map_texts(text, lambda texts: _find(texts, model), _SPANS))
     return found.withColumn(text, replace_spans(F.col(text), F.col(spans), marker)).drop(spans)
@@ -108,35 +113,27 @@ def _rule_matches(line: str) -> Iterator[span_crf.Entity]:
             yield phone, *match.span()
 
 
-def _anchored_lines(text: str) -> Iterator[tuple[int, str]]:
-    """The start and text of each line with an anchor. Neither rules nor model can match others."""
+def _rule_spans(text: str) -> Iterator[span_crf.Entity]:
+    """The ``_rule_matches`` of a text. None crosses a line break."""
     end = 0
-    while anchor := span_crf.ANCHOR.search(text, end):
-        start = text.rfind("\n", 0, anchor.start()) + 1
-        end = text.find("\n", anchor.end())
+    while sign := _RULE_SIGN.search(text, end):
+        origin = text.rfind("\n", 0, sign.start()) + 1
+        end = text.find("\n", sign.end())
         end = len(text) if end < 0 else end
-        yield start, text[start:end]
+        for kind, first, last in _rule_matches(text[origin:end]):
+            yield kind, origin + first, origin + last
 
 
 def _find(texts: pa.Array, model: PiiModel) -> pa.Array:
-    encoded = texts.cast(pa.large_binary())
-    anchored = pc.indices_nonzero(pc.match_substring_regex(encoded, span_crf.ANCHOR.pattern))
-    places = [
-        (row, origin, line)
-        for row in anchored.to_pylist()
-        for origin, line in _anchored_lines(encoded[row].as_py().decode(errors="replace"))
-    ]
-    lines = [line for _, _, line in places]
-    found = [[] for _ in range(len(texts))]
-    ruled = [bytearray(len(line)) for line in lines]
-    for (row, origin, line), covered in zip(places, ruled, strict=True):
-        for kind, start, end in _rule_matches(line):
-            found[row].append((kind, origin + start, origin + end, True))
+    decoded = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    found = [[(*span, True) for span in _rule_spans(text)] for text in decoded]
+    ruled = [bytearray(len(text)) for text in decoded]
+    for spans, covered in zip(found, ruled, strict=True):
+        for _, start, end, _ in spans:
             covered[start:end] = b"\1" * (end - start)
-    for at, (kind, start, end) in span_crf.decode(lines, model.weights):
-        row, origin, _ = places[at]
-        if not all(ruled[at][start:end]):
-            found[row].append((kind, origin + start, origin + end, False))
+    for row, (kind, start, end) in span_crf.decode(decoded, model.weights):
+        if not all(ruled[row][start:end]):
+            found[row].append((kind, start, end, False))
     named = [[(model.kinds[kind], *rest) for kind, *rest in sorted(spans)] for spans in found]
     return pa.array(named, pa.list_(_SPAN))
 
@@ -150,7 +147,7 @@ def _fit(sample: pa.Table) -> pa.RecordBatch:
     kinds = [*RULE_KINDS, *sorted(others)]
     lines, entities = [], []
     for text, spans in zip(sample["text"].to_pylist(), marks, strict=True):
-        for origin, line in _anchored_lines(text):
+        for origin, line in ((match.start(), match[0]) for match in re.finditer(".+", text)):
             lines.append(line)
             entities.append(
                 {
@@ -160,10 +157,5 @@ def _fit(sample: pa.Table) -> pa.RecordBatch:
                 }
             )
     weights = span_crf.train(lines, [sorted(each) for each in entities], len(kinds))
-    return pa.record_batch(
-        {
-            "kinds": [kinds],
-            "features": [weights.features.tobytes()],
-            "transitions": [weights.transitions.ravel()],
-        }
-    )
+    packed = {name: [values.tobytes()] for name, values in weights._asdict().items()}
+    return pa.record_batch({"kinds": [kinds], **packed})

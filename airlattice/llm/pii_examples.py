@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlattice.llm.pii import passes_luhn
-from airlattice.llm.span_crf import ANCHOR
 from airlattice.llm.tasks import bounded_sample, on_whole_sample
 from airlattice.runtime import stash
 
 # Written forms by kind. "#" is a digit, "{a|b}" a choice, and a letter in angle brackets a word
 # (w), a capitalised word (W), a capital (A), a number up to 255 (o), or 4 (h) or 40 (H) hex digits.
 _TOP_LEVEL = "{com|org|net|edu|de|fr|es|io}"
+_BARE_NAME = "<W> <W>"
 FORMS = {
     "email": (
         "<w>{|.<w>|_<w>|.##|##|+<w>|-<w>}@{<w>|<w>#}{|.<w>|-<w>}." + _TOP_LEVEL,
         "<w>{|.<w>|##}{ [at] | (at) |[at]|(at)| @ }<w>{ [dot] | (dot) |[dot]|.}" + _TOP_LEVEL,
+        "<w>{|.<w>|##} at <w> dot " + _TOP_LEVEL,
     ),
     "ip": ("<o>.<o>.<o>.<o>", "{<h>:<h>:<h>:<h>:<h>:<h>:<h>:<h>|<o>.<o>.<o>.<o>}"),
     "card": (
@@ -39,7 +40,7 @@ FORMS = {
         "{#|##|###} {rue|avenue|boulevard} <W>",
     ),
     "iban": ("<A><A>## #### #### #### ####{| ##| ####}", "<A><A>####################{|##}"),
-    "person": ("{Mr|Mrs|Ms|Dr|Prof}{.|} <W>{| <W>}",),
+    "person": ("{Mr|Mrs|Ms|Dr|Prof}{.|} <W>{| <W>}", _BARE_NAME),
     "ssn": ("###-##-####",),
 }
 CUES = {
@@ -52,7 +53,10 @@ CUES = {
     "person": "{by|dear|with}",
     "ssn": "{SSN|ssn:|number}",
 }
+# A name without a title is one only by what leads up to it.
+NAME_CUES = "{my name is|My name is|I am|Name:|signed|Signed,|Regards,|Sincerely,|written by|Dear}"
 LOOK_ALIKES = (
+    "{|the |in |of |by |is }<W> <W>{| <W>}",
     "{#|##|###|####|#####|######|########|##########|#########################}",
     "{19|20}##{|-0#-1#|-0#-2# 1#:##:##|-20##|/0#/2#}",
     "{1#/0#/20##|2#.0#.19##|#:##|1#:##:##|# <W> 20##|<W> ##, 20##}",
@@ -61,11 +65,13 @@ LOOK_ALIKES = (
     "{3##|9##}.<o>.{4##|<o>}.{<o>|7##}",
     "{<H>|<h><h>|<h><h>-<h>-<h>-<h>-<h><h><h>|<w> = \"<H>\"|<A><A><A><A>#<A><A>##<A><A><A>#<A>}",
     "{ISBN 978-#-###-#####-#|pp. ###-###|No. #####|[##]|(20##)|#-#|+#|+##.#|<A>##|<w>#}",
-    "{@<w>|<w> @ #.##|<w>.com/<w>/###|##.####, -##.####|# # # #|## ## ##|## <W> <w>|#. <W> <W>}",
+    "{@<w>|<w> at <w>|<w> @ #.##|<w> at the <w>}",
+    "{<w>.com/<w>/###|##.####, -##.####|# # # #|## ## ##|## <W> <w>|#. <W> <W>}",
     "{################|#### #### #### ####|###############|#############}",
 )
 
 _FILLER = "the quiet river runs past an old mill, and few people know where it ends. So it goes"
+_MAY_BE_PERSONAL = re.compile(r"[0-9@]|[\[(](?:at|AT)[\])]|(?:Mrs?|Ms|Dr|Prof)\b")
 _SLOT = re.compile(r"#|<(\w)>")
 _CHOICE = re.compile(r"\{([^{}]*)\}")
 
@@ -73,7 +79,7 @@ _CHOICE = re.compile(r"\{([^{}]*)\}")
 def planted_examples(
     docs: DataFrame,
     text: str = "text",
-    count: int = 3000,
+    count: int = 5000,
     max_texts: int = 300,
     max_chars: int = 1_000_000,
     seed: int = 0,
@@ -102,7 +108,8 @@ class ExampleWriter:
     def __init__(self, texts: list[str], seed: int):
         self._random = Random(seed)
         lines = (line for text in [_FILLER, *texts] for line in text.splitlines())
-        self._prose = [word for line in lines if not ANCHOR.search(line) for word in line.split()]
+        harmless = (line for line in lines if not _MAY_BE_PERSONAL.search(line))
+        self._prose = [word for line in harmless for word in line.split()]
         self._names = [word.lower() for word in self._prose if word.isalpha() and len(word) > 2]
 
     def example(self) -> tuple[str, list[tuple[str, int, int]]]:
@@ -111,19 +118,21 @@ class ExampleWriter:
         line, spans = self._some_prose(), []
         for _ in range(random.choice([1, 1, 2, 3])):
             kind = random.choice(list(FORMS)) if random.random() < 0.55 else None
-            if kind and random.random() < 0.25:
-                line += self._fill(CUES[kind]) + " "
+            form = self._choose(random.choice(FORMS[kind] if kind else LOOK_ALIKES))
             opening, closing = random.choice([("", "")] * 12 + ["()", "<>", '""'])
-            value = self._value(kind)
+            if kind and form == _BARE_NAME:
+                opening, closing = self._fill(NAME_CUES) + " ", ""
+            elif kind and random.random() < 0.25:
+                line += self._fill(CUES[kind]) + " "
+            value = self._value(form, kind)
             line += opening
             if kind:
                 spans.append((kind, len(line), len(line) + len(value)))
             line += value + closing + random.choice([" "] * 5 + [". ", ", ", "; ", "! "])
             line += self._some_prose()
-        return line.rstrip(), spans
+        return (line + self._some_prose(random.choice([1, 1, 60]))).rstrip(), spans
 
-    def _value(self, kind: str | None) -> str:
-        form = self._choose(self._random.choice(FORMS[kind] if kind else LOOK_ALIKES))
+    def _value(self, form: str, kind: str | None) -> str:
         while True:
             value = self._fill(form)
             digits = re.sub("[^0-9]", "", value)
@@ -131,9 +140,9 @@ class ExampleWriter:
             if is_card == (kind == "card"):
                 return value
 
-    def _some_prose(self) -> str:
+    def _some_prose(self, below: int = 5) -> str:
         at = self._random.randrange(len(self._prose))
-        return "".join(f"{word} " for word in self._prose[at : at + self._random.randrange(5)])
+        return "".join(f"{word} " for word in self._prose[at : at + self._random.randrange(below)])
 
     def _choose(self, form: str) -> str:
         return _CHOICE.sub(lambda choice: self._random.choice(choice[1].split("|")), form)

@@ -2,11 +2,14 @@
 
 It follows Sarawagi and Cohen, "Semi-Markov Conditional Random Fields for Information Extraction"
 (2004). A plain token scores 0. An entity scores the weights of features of its whole span, plus a
-transition weight if it directly follows another entity. An entity lies within one line, has at
-most ``MAX_TOKENS`` tokens and holds an *anchor*, so a line without one has a single segmentation.
+transition weight if it directly follows another entity. An entity lies within one line and has at
+most ``MAX_TOKENS`` tokens.
+
+Scoring every span of every text would be too slow, so the model is a cascade (Weiss and Taskar,
+"Structured Prediction Cascades", 2010). Its first level, learnt from the same examples, gives every
+token the odds that an entity opens there. Whole spans are scored wherever those are not negligible.
 """
 
-import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -16,8 +19,11 @@ import numpy as np
 from airlattice.llm.batches import mix, offsets_of, portions, ranges
 
 MAX_TOKENS = 16
-ANCHOR = re.compile(r"[0-9]+|@|[\[(](?:at|AT)[\])]|(?:Mrs?|Ms|Dr|Prof)\b")
-FEATURE_BITS = 17
+FEATURE_BITS = 18
+# The log-odds, about 1 in 150, from which a token may open an entity.
+LEAST_OPENING_SCORE = -5.0
+# Whole spans are learnt on at least this share of the openings, so that they see many wrong ones.
+TRAINED_OPENINGS = 0.4
 
 _SPACE, _LOWER, _UPPER, _DIGIT, _MARK = range(5)
 # Characters from here on, such as dashes and ideographs, are each a token of their own.
@@ -41,10 +47,11 @@ Entity = tuple[int, int, int]
 
 
 class Weights(NamedTuple):
-    """A weight per hashed feature and kind, and per pair of kinds that touch."""
+    """Weights per hashed span feature and kind, per pair of kinds, and per opening feature."""
 
     features: np.ndarray
     transitions: np.ndarray
+    openings: np.ndarray
 
 
 class Tokens:
@@ -78,10 +85,9 @@ class Tokens:
         place = ranges(0, np.diff(self.starts, append=len(codes)))
         self.word = np.add.reduceat(_hash(folded, place) * (folded > 0), self.starts)
 
-        self._opens, self._closes = is_word | (mark == ord("+")) | (mark == ord("(")), is_word
+        self.openings = np.flatnonzero(is_word | (mark == ord("+")) | (mark == ord("(")))
+        self._closes = is_word
         self._breaks = np.flatnonzero(mark == ord("\n"))
-        anchors = [match.start() for match in ANCHOR.finditer(text)]
-        self._anchors = np.append(np.searchsorted(self.ends, anchors, "right"), len(self.starts))
 
         # Sums before each token turn any count over a span into one subtraction.
         figures = np.append(codes, [0, 0]).astype(np.int64) - ord("0")
@@ -99,16 +105,34 @@ class Tokens:
         doubled, odd = figures * 2 - 9 * (figures > 4), np.arange(len(figures)) % 2
         self._luhn = np.stack([offsets_of(np.where(odd == at, doubled, figures)) for at in (0, 1)])
 
-    def segments(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """In portions, the first token and the token after the last of every possible entity."""
-        first = np.flatnonzero(self._opens)
-        soonest = self._anchors[np.searchsorted(self._anchors, first)] + 1
+    def opening_features(self) -> np.ndarray:
+        """The hashed features of the ``openings``, from two tokens before to two after each."""
+        word, shape, spaced = (
+            {step: values[self.openings + step] for step in range(-2, 3)}
+            for values in (self.word, self.shape, self.spaced)
+        )
+        described = [
+            (np.zeros(len(self.openings), np.uint64),),
+            *((word[step], shape[0]) for step in (-1, 0, 1, 2)),
+            (shape[0],),
+            (word[-2], word[-1]),
+            (shape[-1], spaced[0], shape[0]),
+            (shape[0], spaced[1], shape[1]),
+            (spaced[1], shape[1], spaced[2], shape[2]),
+        ]
+        return _number(described)
+
+    def opening_scores(self, weights: Weights) -> np.ndarray:
+        """For each of the ``openings``, the log-odds that an entity starts there."""
+        return sum(weights.openings.take(row) for row in self.opening_features())
+
+    def segments(self, first: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """In portions, the first token and the token after the last of each span from ``first``."""
         latest = np.minimum(first + MAX_TOKENS, self._breaks[np.searchsorted(self._breaks, first)])
-        first, soonest, latest = (each[soonest <= latest] for each in (first, soonest, latest))
         for at in range(0, max(len(first), 1), _STARTS_AT_ONCE):
             part = slice(at, at + _STARTS_AT_ONCE)
-            counts = latest[part] - soonest[part] + 1
-            starts, stops = np.repeat(first[part], counts), ranges(soonest[part], counts)
+            counts = latest[part] - first[part]
+            starts, stops = np.repeat(first[part], counts), ranges(first[part] + 1, counts)
             yield starts[self._closes[stops - 1]], stops[self._closes[stops - 1]]
 
     def features(self, first: np.ndarray, stop: np.ndarray) -> np.ndarray:
@@ -149,9 +173,13 @@ class Tokens:
             (spaced[stop], self.outline[stop], spaced[stop + 1], self.outline[stop + 1]),
             (word[first - 1],),
             (word[first - 2],),
+            (word[first - 2], word[first - 1], shapes),
+            (word[first - 1], shapes),
+            (word[second], word[last_but_one]),
+            (word[last_but_one],),
+            (shape[last], spaced[stop], shape[stop]),
         ]
-        hashes = np.stack([_hash(*parts, np.array(at)) for at, parts in enumerate(described)])
-        return (hashes >> (64 - FEATURE_BITS)).astype(np.int32)
+        return _number(described)
 
 
 def decode(lines: Sequence[str], weights: Weights) -> Iterator[tuple[int, Entity]]:
@@ -160,7 +188,8 @@ def decode(lines: Sequence[str], weights: Weights) -> Iterator[tuple[int, Entity
     # An entity that loses to plain tokens even between its best neighbours is never chosen.
     needed = -weights.transitions.max(0).clip(0) - weights.transitions.max(1).clip(0)
     hopeful = []
-    for first, stop in tokens.segments():
+    likely = tokens.opening_scores(weights) >= LEAST_OPENING_SCORE
+    for first, stop in tokens.segments(tokens.openings[likely]):
         scores = _scores(weights, tokens.features(first, stop))
         at, kind = np.nonzero(scores > needed)
         columns = (first[at], stop[at], kind, scores[at, kind])
@@ -174,7 +203,10 @@ def decode(lines: Sequence[str], weights: Weights) -> Iterator[tuple[int, Entity
 def best_segmentation(
     segments: list[tuple[int, int, int, float]], transitions: list[list[float]]
 ) -> list[tuple[int, int, int]]:
-    """Of scored segments ``(first, stop, kind, score)``, the disjoint ones with the best total."""
+    """Of scored segments ``(first, stop, kind, score)``, the disjoint ones with the best total.
+
+    Of equal totals that with the last-sorting final segment wins, whatever the order given.
+    """
     segments = sorted(segments)
     ending_at = defaultdict(list)
     stops = sorted({stop for _, stop, _, _ in segments}, reverse=True)
@@ -203,7 +235,8 @@ def train(
 
     A marked entity that no segment can match is treated as plain tokens.
     """
-    weights = Weights(np.zeros((1 << FEATURE_BITS, kinds), np.float32), np.zeros((kinds, kinds)))
+    shapes = ((1 << FEATURE_BITS, kinds), (kinds, kinds), 1 << FEATURE_BITS)
+    weights = Weights(*(np.zeros(shape, np.float32) for shape in shapes))
     spread = Weights(*(np.full_like(each, 0.1) for each in weights))
     lengths = np.array([len(line) + 1 for line in lines], np.int64)
     by_length = np.argsort(lengths, kind="stable")
@@ -212,6 +245,19 @@ def train(
         for part in portions(lengths[by_length], 3000)
     ]
     random = np.random.default_rng(0)
+    if batches:
+        features = np.hstack([batch.tokens.opening_features() for batch in batches])
+        opens = np.concatenate([batch.opens for batch in batches])
+        order = np.concatenate([random.permutation(len(opens)) for _ in range(epochs)])
+        for some in np.array_split(order, len(order) // 256 + 1):
+            used = features[:, some]
+            excess = 0.5 + np.tanh(weights.openings[used].sum(0) / 2) / 2 - opens[some]
+            numbers, slots = np.unique(used, return_inverse=True)
+            slope = np.bincount(slots.ravel(), np.tile(excess, len(used)))
+            spread.openings[numbers] += slope**2
+            weights.openings[numbers] -= 0.3 * slope / np.sqrt(spread.openings[numbers] + 1)
+    for batch in batches:
+        batch.lay_out(weights)
     for _ in range(epochs):
         for at in random.permutation(len(batches)):
             used, by_feature, by_transition = batches[at].gradient(weights)
@@ -255,13 +301,23 @@ class _Batch:
     """Lines of like length, with the features of their segments and the marked ones among them."""
 
     def __init__(self, lines: Sequence[str], entities: Sequence[Sequence[Entity]]):
-        tokens = Tokens(lines)
-        first, stop = map(np.concatenate, zip(*tokens.segments(), strict=True))
+        self.tokens, self.entities = Tokens(lines), entities
+        placed = zip(self.tokens.line_starts, entities, strict=False)
+        starts = [origin + start for origin, its_entities in placed for _, start, _ in its_entities]
+        self.opens = np.isin(self.tokens.starts[self.tokens.openings], starts)
+
+    def lay_out(self, weights: Weights) -> None:
+        """Take the segments from the marked openings, and from the likeliest of the others."""
+        tokens, entities = self.tokens, self.entities
+        scores = tokens.opening_scores(weights)
+        least = min(np.quantile([0, *scores], 1 - TRAINED_OPENINGS), LEAST_OPENING_SCORE)
+        segments = tokens.segments(tokens.openings[self.opens | (scores >= least)])
+        first, stop = map(np.concatenate, zip(*segments, strict=True))
         self.features = tokens.features(first, stop)
         line_tokens = np.searchsorted(tokens.starts, tokens.line_starts)
         line = np.searchsorted(line_tokens, first, "right") - 1
         self.places = (line, first - line_tokens[line], stop - first - 1)
-        self.extent = (len(lines), np.diff(line_tokens).max(), MAX_TOKENS)
+        self.extent = (len(entities), np.diff(line_tokens).max(), MAX_TOKENS)
 
         starts, ends = tokens.starts[first], tokens.ends[stop - 1]
         self.marked = [
@@ -304,6 +360,11 @@ def _log_sum(values: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp((values - top).clip(-50)).sum(axis)) + top.squeeze(axis)
 
 
+def _number(described: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+    hashes = (_hash(*parts, np.array(at)) for at, parts in enumerate(described))
+    return np.stack([(each >> (64 - FEATURE_BITS)).astype(np.int32) for each in hashes])
+
+
 def _hash(*columns: np.ndarray) -> np.ndarray:
     hashes = np.ones(len(columns[0]), np.uint64)
     for column in columns:

@@ -1,6 +1,7 @@
 """Personal data. Every name, address and number here is made up for the tests."""
 
-from itertools import pairwise
+import re
+from itertools import pairwise, permutations
 from random import Random
 
 import numpy as np
@@ -14,6 +15,28 @@ from tests.llm import brute_force
 from tests.llm.support import column, untouched, with_clashing_columns
 from tests.support import shared_dataset
 
+MARKED_BY_HAND = [
+    "Hello, my name is «Imke Tarvo» and I would like a refund.",
+    "You can reach her as «ann at mailbox dot org» on weekdays.",
+    "Kind regards, «Oskar Velund»",
+    "The report was written by «Mara Quill» last spring.",
+    "Yesterday «Tobin Harrow» missed the train.",
+    "We asked «Mrs. Adeyra» and «Prof Lund» to chair the panel.",
+    "Send the parcel to «48 Mill Pond Road», back door.",
+    "Her flat is at «7 rue Marceau» near the station.",
+    "Office: «020 7946 0321», mobile «+44 7700 900123».",
+    "If nobody answers, try «415-555-0199» after six.",
+    "Pay into «DE44 5001 0517 5407 3249 31» by Friday.",
+    "The charge on «3782 822463 10005» was declined.",
+    "His number, «078-05-1120», was on the form.",
+    "Logins came from «203.0.113.57» all night.",
+    "Questions go to «j.doe(at)example.net» or «help@example.org».",
+    "The General Public License covers this program.",
+    "We met at noon in New York and left at ten.",
+    "Order 20240315 shipped on 3 March 2024 for $1,299.00.",
+    "See pages 101-118 of release 4.2.1 for details.",
+]
+
 
 @pytest.fixture(scope="module")
 def corpus(spark):
@@ -96,6 +119,37 @@ def test_held_out_examples_get_their_exact_spans_and_kinds(texts, model, prose):
     assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
 
 
+def test_recall_on_lines_marked_by_hand(model):
+    lines = [re.sub("[«»]", "", line) for line in MARKED_BY_HAND]
+    wanted = {
+        (n, match.start() - 2 * nth, match.end() - 2 * nth - 2)
+        for n, line in enumerate(MARKED_BY_HAND)
+        for nth, match in enumerate(re.finditer("«.*?»", line))
+    }
+    found = {(line, *span) for line, (_, *span) in span_crf.decode(lines, model.weights)}
+    print(f"{len(found & wanted)} of {len(wanted)} found, and {len(found - wanted)} others")
+    assert len(found & wanted) >= 0.7 * len(wanted)
+    assert len(found & wanted) >= 0.8 * len(found)
+
+
+def test_marked_examples_teach_names_without_any_title_or_digit(spark, texts, prose):
+    def example(verb):
+        lead, name = f"{prose(5)} {verb} ", prose(2).title()
+        spans = [("person", len(lead), len(lead + name))] * (verb == "thanked")
+        return f"{lead}{name} {prose(4)}", spans
+
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    model = fit_pii(spark.createDataFrame(list(map(example, ["thanked", "toured"] * 150)), schema))
+    docs = texts("first line\nwe toured Linden Park and thanked Imke Tarvo for it")
+    assert column(mask_pii(docs, model), "text")[0].endswith("Linden Park and thanked [PII] for it")
+
+
+def test_tied_segmentations_do_not_depend_on_their_order():
+    tied = [(0, 2, 0, 1.0), (1, 2, 0, 1.0), (1, 3, 0, 1.0)]
+    for segments in permutations(tied):
+        assert span_crf.best_segmentation(list(segments), [[0.0]]) == [(1, 3, 0)]
+
+
 def test_odd_rows(texts, model):
     long = "x" * 500_000 + " " + "7" * 100_000 + " 1" * 5000 + "\nmail a@b.org"
     docs = with_clashing_columns(texts(None, "", long, long))
