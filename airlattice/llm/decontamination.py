@@ -1,13 +1,14 @@
 """Find and remove passages of test items from training texts.
 
 Tasks build one suffix automaton for each shard of the items. Every text then streams through each
-automaton where it lies, so the corpus is never shuffled.
+automaton where it lies, one automaton at a time, and only the hits of a pass are stored.
 """
 
 import math
 import pickle
 from collections import defaultdict
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,16 +17,18 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airlattice.llm import expressions
 from airlattice.llm.batches import HashIndex, Words, offsets_of, owners, run_offsets, span_lists
-from airlattice.llm.expressions import merge_spans, or_empty, replace_spans, unused_name, word_count
+from airlattice.llm.expressions import merge_spans, or_empty, replace_spans, unused_name
 from airlattice.llm.suffix_automaton import SuffixAutomaton
 from airlattice.llm.tasks import map_texts
-from airlattice.runtime import stash
+from airlattice.operators import joins
+from airlattice.runtime import stash, stash_observed
 
-MAX_SHARD_BYTES = 256 << 20
 # The ellipsis counts as a word, so the two sides of a cut cannot join into a new passage.
 CUT_MARKER = "[…]"
 
+_PIECES_PER_SHARD = 16
 _SPANS = "array<struct<start: int, end: int>>"
 _PASSAGES = f"n_words bigint, word_spans {_SPANS}, spans {_SPANS}, items array<string>"
 
@@ -56,19 +59,36 @@ def find_passages(
     Words are compared with A to Z in lower case, whatever stands between them.
 
     Null and empty texts have no words, as documents and as items. A null item id is reported as
-    the empty string, and items that share a text are all reported. Long texts are streamed whole
-    and repeated rows each get their result. With no items nothing matches.
+    the empty string, and items that share a text are all reported. Long texts and items count
+    whole, and repeated rows each get their result. With no items nothing matches, and an empty
+    table stays empty. Other columns pass through, but one named ``output`` is replaced.
     """
     if limits.match_words < 1 or not 0 < limits.item_coverage <= 1:
         raise ValueError("match_words must be positive and item_coverage above 0 and at most 1")
-    first, *others = _broadcast_shards(items, limits)
-    found = docs.withColumn(output, map_texts(text, partial(_match, first), _PASSAGES))
-    more = unused_name(found, "_more")
-    for shard in others:
-        # Passes that ran side by side would hold all automata in memory at once.
-        found = stash(found).withColumn(more, map_texts(text, partial(_match, shard), _PASSAGES))
-        found = found.withColumn(output, _combine(F.col(output), F.col(more))).drop(more)
-    return found
+    *earlier, last = _build_shards(items, limits)
+    passes = []
+    for broadcast in earlier:
+        shard = broadcast()
+        hit = map_texts(text, partial(_match, shard), _PASSAGES).alias("hit")
+        hits = docs.select(F.col(text).alias("text"), hit).where("size(hit.spans) > 0")
+        passes.append(stash(hits.select(_digest("text").alias("digest"), "hit")))
+        shard.destroy()
+    own = map_texts(text, partial(_match, last()), _PASSAGES)
+    if not passes:
+        return docs.withColumn(output, own)
+
+    key, others = unused_name(docs, "_digest"), unused_name(docs, "_others")
+    gathered, seen = stash_observed(
+        reduce(DataFrame.union, passes).groupBy("digest").agg(F.collect_set("hit").alias("hits")),
+        "nvl(sum(size(flatten(hits.spans)) + size(flatten(hits.items))), 0) AS entries",
+    )
+    keyed, gathered = docs.withColumn(key, _digest(text)), gathered.toDF(key, others)
+    if seen.entries <= joins.BROADCAST_ROWS:
+        joined = keyed.join(F.broadcast(gathered), key, "left")
+    else:
+        joined = joins.salted_join(keyed, gathered, [key], "left")
+    all_passes = F.array_prepend(F.coalesce(others, F.array()), F.col(output))
+    return joined.withColumn(output, own).withColumn(output, _combine(all_passes)).drop(key, others)
 
 
 def hit_words(passages: Column) -> Column:
@@ -86,7 +106,8 @@ def decontaminate(
 ) -> DataFrame:
     """Cut out what ``find_passages`` finds, and drop texts with over ``max_hit_share`` of it.
 
-    Rows without a match, null and empty texts among them, come through unchanged.
+    Rows without a match, null and empty texts among them, come through unchanged. So do all other
+    columns, and an empty table stays empty.
     """
     name = unused_name(docs, "_passages")
     passages = F.col(name)
@@ -98,32 +119,52 @@ def decontaminate(
     )
 
 
-def _broadcast_shards(items: DataFrame, limits: Limits) -> list[Broadcast]:
-    items = items.select(or_empty(F.col("item_id").cast("string")).alias("id"), "text")
-    items = items.where(word_count("text") > 0).distinct()
-    count = math.ceil((items.agg(F.sum(word_count("text"))).first()[0] or 1) / limits.shard_words)
+def _build_shards(items: DataFrame, limits: Limits) -> list[Callable[[], Broadcast]]:
+    """Build and store the automata. Each function returned broadcasts one of them."""
+    pieces, seen = stash_observed(_cut_items(items, limits), "nvl(sum(length), 1) AS words")
+
+    def build(key: tuple, shard: pa.Table) -> pa.Table:
+        packed = _pack(shard["id"].to_pylist(), shard["text"], shard["width"].to_pylist())
+        return pa.table({"shard": [key[0]], "packed": [packed]})
+
+    count = math.ceil(seen.words / limits.shard_words)
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(count)))
+    automata = dealt.groupBy("shard").applyInArrow(build, "shard bigint, packed binary")
+    built = stash(automata, "shard")
+
+    def broadcast(shard: int) -> Broadcast:
+        row = built.where(F.col("shard") == shard).first()
+        packed = row.packed if row else _pack([], pa.array([], pa.string()), [])
+        return items.sparkSession.sparkContext.broadcast(pickle.loads(packed))
+
+    return [partial(broadcast, shard) for shard in range(count)]
 
-    def build(shard: pa.Table) -> pa.Table:
-        return pa.table({"packed": [_pack(shard["id"].to_pylist(), shard["text"], limits)]})
 
-    shard_of = F.pmod(F.xxhash64("id", "text"), F.lit(count)).alias("shard")
-    built = items.select("*", shard_of).groupBy("shard").applyInArrow(build, "packed binary")
-    context = items.sparkSession.sparkContext
-    shards = [context.broadcast(pickle.loads(row.packed)) for row in stash(built).toLocalIterator()]
-    return shards or [context.broadcast(pickle.loads(_pack([], pa.array([], pa.string()), limits)))]
+def _cut_items(items: DataFrame, limits: Limits) -> DataFrame:
+    """Cut long items into pieces that overlap enough to keep each window of ``width`` words."""
+    size, width = F.size("words"), F.col("width")
+    covering = F.ceil(F.round(size * limits.item_coverage, 9)).cast("int")
+    step = max(limits.shard_words // _PIECES_PER_SHARD, 4 * limits.match_words)
+    starts = F.sequence(F.lit(1), size - width + 1, F.lit(step))
+    pieces = F.transform(starts, lambda start: F.slice("words", start, width + step - 1))
+    return (
+        items.select(or_empty(F.col("item_id").cast("string")), expressions.words("text"))
+        .toDF("id", "words")
+        .where(size > 0)
+        .withColumn("width", F.greatest(F.least(covering, F.lit(limits.match_words)), F.lit(1)))
+        .select("id", "width", F.explode(pieces).alias("piece"))
+        .selectExpr("id", "width", "size(piece) AS length", "array_join(piece, ' ') AS text")
+        .distinct()
+    )
 
 
-def _pack(ids: list[str], texts: pa.Array, limits: Limits) -> bytes:
+def _pack(ids: list[str], texts: pa.Array, widths: list[int]) -> bytes:
     """Vocabulary, automaton and ids as plain tuples, which load without this package."""
-    words = Words.of(texts)
-    vocabulary, tokens = np.unique(words.hashes(), return_inverse=True)
-    covering = np.ceil((words.counts * limits.item_coverage).round(9)).astype(int)
-    items = [each.tolist() for each in np.split(tokens, offsets_of(words.counts))[1:-1]]
-    automaton = SuffixAutomaton.of(items, covering.clip(1, limits.match_words).tolist())
-    packed = pickle.dumps((tuple(HashIndex.of(vocabulary)), tuple(automaton), ids))
-    if len(packed) > MAX_SHARD_BYTES:
-        raise ValueError(f"an automaton of {len(packed)} bytes is too large; lower shard_words")
-    return packed
+    split = Words.of(texts)
+    vocabulary, tokens = np.unique(split.hashes(), return_inverse=True)
+    items = [each.tolist() for each in np.split(tokens, offsets_of(split.counts))[1:-1]]
+    automaton = SuffixAutomaton.of(items, widths)
+    return pickle.dumps((tuple(HashIndex.of(vocabulary)), tuple(automaton), ids))
 
 
 def _match(shared: Broadcast, texts: pa.Array) -> pa.StructArray:
@@ -167,10 +208,14 @@ def _match(shared: Broadcast, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _combine(one: Column, other: Column) -> Column:
+def _digest(text: str) -> Column:
+    return F.unhex(F.sha2(or_empty(text), 256))
+
+
+def _combine(passes: Column) -> Column:
     return F.struct(
-        one.n_words.alias("n_words"),
-        merge_spans(F.concat(one.word_spans, other.word_spans)).alias("word_spans"),
-        merge_spans(F.concat(one.spans, other.spans)).alias("spans"),
-        F.sort_array(F.array_union(one["items"], other["items"])).alias("items"),
+        passes[0].n_words.alias("n_words"),
+        merge_spans(F.flatten(passes.word_spans)).alias("word_spans"),
+        merge_spans(F.flatten(passes.spans)).alias("spans"),
+        F.sort_array(F.array_distinct(F.flatten(passes["items"]))).alias("items"),
     )

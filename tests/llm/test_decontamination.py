@@ -1,13 +1,17 @@
 """Benchmark decontamination against a look-up of every window."""
 
+from pathlib import Path
 from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import SparkContext
 
-from airlattice.llm.decontamination import Limits, decontaminate, find_passages
+from airlattice.llm.decontamination import Limits, decontaminate, find_passages, hit_words
 from airlattice.llm.suffix_automaton import SuffixAutomaton
+from airlattice.operators import joins
+from airlattice.runtime import shared_folder, stash
 from tests.llm import brute_force
 from tests.llm.support import column, untouched, with_clashing_columns
 
@@ -65,6 +69,33 @@ def test_passages_are_cut_and_mostly_copied_texts_go(spark, texts, prose):
     assert not any(passages.spans for passages in column(find_passages(kept, items), "passages"))
 
 
+@pytest.mark.parametrize("broadcast_rows", [10**6, 0], ids=["broadcast", "shuffled"])
+def test_one_long_item_fills_five_shards_without_a_copy_of_the_corpus(
+    spark, texts, prose, monkeypatch, broadcast_rows
+):
+    def scratch_bytes():
+        return sum(file.stat().st_size for file in shared.glob("step-*/**/*.parquet"))
+
+    def counting(context, value):
+        live.append(broadcast(context, value))
+        assert sum(each._jbroadcast.isValid() for each in live) == 1
+        return live[-1]
+
+    shared, live, broadcast = Path(shared_folder(spark)), [], SparkContext.broadcast
+    monkeypatch.setattr(SparkContext, "broadcast", counting)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", broadcast_rows)
+    item = prose(3500)
+    cases = [f"{prose(3000)} {' '.join(item.split()[at : at + 10])}" for at in range(130)] + [item]
+    before = scratch_bytes()
+    docs = stash(with_clashing_columns(texts(*cases, None)))
+    corpus_bytes = scratch_bytes() - before
+    found = find_passages(docs, spark.createDataFrame([(1, item)], ITEMS), Limits(shard_words=900))
+    hits = column(found.withColumn("hit", hit_words(found.passages)), "hit")
+    assert hits == [10] * 130 + [3500, 0] and len(live) == 5
+    assert scratch_bytes() - before - corpus_bytes < corpus_bytes / 4
+    assert untouched(found, but=["passages"])
+
+
 def test_empty_tables(spark, texts):
     assert decontaminate(texts(), spark.createDataFrame([(1, "a")], ITEMS)).count() == 0
     assert column(decontaminate(texts("a"), spark.createDataFrame([], ITEMS)), "text") == ["a"]
