@@ -21,7 +21,6 @@ from airlattice.runtime import stash
 
 TURNS_PER_PART = 256
 
-_STRETCH = ["chat", "stretch"]
 _PART = ["chat", "place"]
 
 
@@ -120,7 +119,7 @@ HEADERS = ChatTemplate(
 def format_chats(turns: DataFrame, template: ChatTemplate = BRACKETS) -> DataFrame:
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, one row per ``part``.
 
-    Parts count from 0 and hold ``TURNS_PER_PART`` rows at most, so most conversations are one.
+    Parts count from 0, and all but the last hold ``TURNS_PER_PART`` rows, whatever their numbers.
     Each has its ``segments`` ``(text, loss)``, their concatenation ``text``, and the ``loss_spans``
     in that. It also tells the whole conversation's ``n_parts``, whether its order ``is_valid`` and
     whether it ``is_complete``. Invalid ones are formatted like any other, for the caller to filter.
@@ -132,10 +131,9 @@ def format_chats(turns: DataFrame, template: ChatTemplate = BRACKETS) -> DataFra
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     said = F.struct(number, or_empty("role").alias("role"), or_empty("text").alias("text"))
     # Wrapped in a struct, a null id joins like any other.
-    placed = turns.select(F.struct("conv_id"), F.floor(number / TURNS_PER_PART), said)
-    rows = _cut_crowded_stretches(placed.toDF(*_STRETCH, "said"))
+    rows = _cut_long_chats(turns.select(F.struct("conv_id"), said).toDF("chat", "said"))
     # Spark would drop a constant piece from the grouping but not from the join, and shuffle twice.
-    rows = rows.withColumn("place", F.struct("stretch", "piece"))
+    rows = rows.withColumn("place", F.struct("chat", "piece"))
 
     def parts(of: Column) -> DataFrame:
         return rows.groupBy(*_PART).agg(F.sort_array(F.collect_list(of)).alias("turns"))
@@ -182,10 +180,10 @@ def read_turns(text: Column, template: ChatTemplate = BRACKETS) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(f"(?s){one_turn}"), 0), read)
 
 
-def _cut_crowded_stretches(rows: DataFrame) -> DataFrame:
-    """Add ``piece``, which cuts each stretch of turn numbers that repeats or nulls overfill."""
-    sizes = rows.groupBy(*_STRETCH).count()
-    crowded = stash(sizes.where(F.col("count") > TURNS_PER_PART).select(*_STRETCH))
+def _cut_long_chats(rows: DataFrame) -> DataFrame:
+    """Add ``piece``, the number of each row's part. Only long conversations need to be sorted."""
+    sizes = rows.groupBy("chat").count()
+    crowded = stash(sizes.where(F.col("count") > TURNS_PER_PART).select("chat"))
     uncut = rows.selectExpr("*", "0L AS piece")
     if not (count := crowded.count()):
         return uncut
@@ -193,17 +191,17 @@ def _cut_crowded_stretches(rows: DataFrame) -> DataFrame:
     # Equal rows would sort into one task. They are counted, and dealt out again with numbers.
     copy = f"explode(sequence(first, least(first + {TURNS_PER_PART - 1}, count))) AS copy"
     distinct = (
-        rows.join(crowded, _STRETCH, "left_semi")
+        rows.join(crowded, "chat", "left_semi")
         .groupBy(*rows.columns)
         .count()
         .selectExpr("*", f"explode(sequence(1L, count, {TURNS_PER_PART}L)) AS first")
         .repartition(*rows.columns, "first")
         .selectExpr(*rows.columns, copy)
     )
-    cut = number_rows(distinct, _STRETCH, ["said", "copy"]).selectExpr(
+    cut = number_rows(distinct, ["chat"], ["said", "copy"]).selectExpr(
         *rows.columns, f"(position - 1) div {TURNS_PER_PART} AS piece"
     )
-    return uncut.join(crowded, _STRETCH, "left_anti").unionByName(cut)
+    return uncut.join(crowded, "chat", "left_anti").unionByName(cut)
 
 
 def _check_order(parts: DataFrame, order: TurnOrder) -> DataFrame:

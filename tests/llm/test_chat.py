@@ -1,6 +1,8 @@
 """Chat formatting. All conversations here are made up for the tests."""
 
+import re
 from dataclasses import replace
+from itertools import batched
 from random import Random
 
 import pytest
@@ -74,12 +76,33 @@ def test_repeated_and_null_turn_numbers_never_overfill_a_part(turns, monkeypatch
     found = chat.format_chats(turns(rows)).withColumn("turns", chat.read_turns(F.col("text")))
     *parts, plain = found.orderBy("conv_id", "part").collect()
 
-    assert [len(part.turns) for part in parts] == [4, 4, 4, 3, 1, 4, 4, 3]
+    assert [len(part.turns) for part in parts] == [4] * 6 + [3]
     assert [tuple(turn) for part in parts for turn in part.turns] == [each[1:] for each in hot]
-    assert [(p.part, p.n_parts, p.is_valid) for p in parts] == [(n, 8, False) for n in range(8)]
+    assert [(p.part, p.n_parts, p.is_valid) for p in parts] == [(n, 7, False) for n in range(7)]
     assert (plain.conv_id, plain.part, plain.n_parts, plain.is_complete) == (7, 0, 1, True)
 
 
+def test_parts_equal_a_plain_formatter_whatever_the_turn_numbers(turns):
+    def plain(role, text):
+        escaped = "".join(
+            char + "\\" * (char in "<[" and text.startswith((*control, f"{char}\\"), at))
+            for at, char in enumerate(text)
+        )
+        return f"[INST]{escaped}[/INST]\n" if role == "u" else f"[REPLY]{escaped}</s>\n"
+
+    random, control, rows, expected = Random(0), chat.BRACKETS.control, [], []
+    numberings = [(255, 256), (0, 1000, 2000, 3000), range(-99, 157), range(0, 2100, 7), (5, 6, 7)]
+    for key, numbers in enumerate(numberings):
+        roles = ("ua" * 150 if key < 4 else "uua")[: len(numbers)]
+        said = [(role, "".join(random.choices([*control, *"<[\\a"], k=4))) for role in roles]
+        rows += [(key, n, ROLES[role], text) for n, (role, text) in zip(numbers, said, strict=True)]
+        for part, some in enumerate(batched(said, 256)):
+            text = "".join(plain(*turn) for turn in some)
+            expected.append((key, part, text, bool(re.fullmatch("(ua)+", roles))))
+    found = chat.format_chats(turns(rows)).select("conv_id", "part", "text", "is_complete")
+    assert rows_of(found) == expected
+
+
 def test_texts_are_shuffled_once(turns, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     chat.format_chats(turns([(1, 0, "user", "u")])).explain()
