@@ -15,6 +15,7 @@ from airlattice.llm.expressions import unused_name, word_count
 from airlattice.operators.joins import lookup_join
 from airlattice.runtime import stash
 
+ADDED_COLUMNS = ("n_tokens", "weight", "block", "epoch", "position")
 HALVINGS_PER_PASS = 6
 BISECTION_PASSES = 4
 
@@ -45,11 +46,15 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Mixture:
-    """The ``exponent`` found, the ``sources`` with their weights, and the ``documents`` drawn."""
+    """The ``exponent`` found, the ``sources`` with their weights, and the ``documents`` drawn.
+
+    ``names`` tells what each column that the documents gained is called.
+    """
 
     exponent: float
     sources: DataFrame
     documents: DataFrame
+    names: dict[str, str]
 
 
 def mix_sources(
@@ -70,7 +75,8 @@ def mix_sources(
     Null is a source like any other. Null and empty texts count no tokens and follow their block;
     a source without tokens has no weight and is left out. Rows that share a key, null too, share
     a block. Long texts are never split, equal sources get equal weights, and an empty table gives
-    an empty mix with exponent 1.
+    an empty mix with exponent 1. No column is replaced: a new one whose name is taken gets
+    underscores at its end.
     """
     tokens = word_count("text") if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
     # Wrapped in a struct, a null source joins like any other.
@@ -93,16 +99,18 @@ def mix_sources(
     plans = stash(plans.toDF(digest_name, plan_name))
     planned = lookup_join(docs.withColumn(digest_name, _digest(group)), plans, [digest_name])
     plan = F.col(plan_name)
-    turn = _turn(recipe, group, F.col("epoch"), F.col("block"))
+    names = {name: unused_name(docs, name) for name in ADDED_COLUMNS}
+    epoch = F.col(names["epoch"])
+    turn = _turn(recipe, group, epoch, F.col(names["block"]))
     drawn = (
-        planned.withColumns({"n_tokens": tokens, "weight": plan.weight, "block": block})
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), plan.whole_epochs)))
-        .where((F.col("epoch") < plan.whole_epochs) | (turn <= plan.last_turn))
-        .withColumn("position", (F.col("epoch") + turn) / (plan.whole_epochs + plan.last_turn))
+        planned.withColumns(dict(zip(names.values(), (tokens, plan.weight, block), strict=False)))
+        .withColumn(names["epoch"], F.explode(F.sequence(F.lit(0), plan.whole_epochs)))
+        .where((epoch < plan.whole_epochs) | (turn <= plan.last_turn))
+        .withColumn(names["position"], (epoch + turn) / (plan.whole_epochs + plan.last_turn))
         .drop(digest_name, plan_name)
     )
     sources = budgets.select(F.col("group.name").alias("source"), "tokens", "weight", "budget")
-    return Mixture(exponent, sources, drawn)
+    return Mixture(exponent, sources, drawn, names)
 
 
 def bisect_exponent(totals: DataFrame, recipe: Recipe) -> float:

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -43,6 +44,27 @@ def test_the_exponent_meets_the_entropy_and_the_draw_meets_the_budgets(skewed):
         assert np.mean([row.position < 0.5 for row in own]) == pytest.approx(0.5, abs=0.07)
 
 
+def test_the_draw_equals_filling_each_budget_block_by_block(spark):
+    docs = spark.range(600).selectExpr(
+        "id AS doc_id", "string(int(log10(id + 1))) AS source", "repeat('w ', 1 + id % 7) AS text"
+    )
+    mixture = mix_sources(docs, Recipe(0.7, max_epochs=9, blocks_per_source=16))
+    lots = docs.selectExpr(
+        "*", "pmod(xxhash64(0, doc_id), 16) AS block", "explode(sequence(0L, 9L)) AS epoch"
+    ).selectExpr("*", "shiftrightunsigned(xxhash64(0, source, epoch, block), 11) AS lot")
+    queue, expected = sorted(lots.collect(), key=lambda row: (row.epoch, row.lot)), []
+    tokens = Counter(row.source for row in docs.collect() for _ in row.text.split())
+    masses = {source: count**mixture.exponent for source, count in tokens.items()}
+    for source, mass in masses.items():
+        left = round(mass / sum(masses.values()) * math.floor(1.25 * tokens.total()))
+        for _, rows in groupby((row for row in queue if row.source == source), lambda row: row.lot):
+            block = list(rows)
+            size = sum(len(row.text.split()) for row in block)
+            expected += [(row.doc_id, row.epoch) for row in block] * (size / 2 < left)
+            left -= size
+    assert rows_of(mixture.documents.select("doc_id", "epoch")) == sorted(expected)
+
+
 def test_the_limit_on_repeats_comes_before_the_entropy(skewed):
     mixture = mix_sources(skewed, Recipe(1, max_epochs=3, budget_ratio=1))
     assert weights_at(mixture.exponent)[2] * 100 == pytest.approx(3, abs=1e-5)
@@ -62,9 +84,9 @@ def test_odd_rows(spark):
     schema = "doc_id long, source string, text string"
     docs = with_clashing_columns(spark.createDataFrame(rows, schema))
     mixture = mix_sources(docs, Recipe(budget_ratio=1))
-    drawn = rows_of(mixture.documents.select("doc_id", "n_tokens", "epoch", "weight"))
+    drawn = rows_of(mixture.documents.select("doc_id", "n_tokens", "epoch", "weight_"))
     assert drawn == [(1, 0, 0, 1.0), (2, 0, 0, 1.0), *[(None, 300_000, 0, 1.0)] * 2]
-    assert untouched(mixture.documents, but=["block", "weight"])
+    assert untouched(mixture.documents) and mixture.names["block"] == "block_"
     nothing = mix_sources(docs.limit(0))
     assert (mixture.exponent, nothing.exponent, nothing.documents.count()) == (1, 1, 0)
     with pytest.raises(ValueError, match="at most max_epochs"):
