@@ -3,6 +3,7 @@
 The scan is one SQL expression per row: it shuffles nothing and runs no Python.
 """
 
+import math
 import re
 import string
 from collections.abc import Sequence
@@ -39,13 +40,13 @@ CHARACTER_CLASSES = (
 )
 
 # Strings that look random but are harmless: words, names and paths made of words, plain numbers,
-# UUIDs, integrity checksums, alphabets and placeholders.
+# UUIDs, integrity checksums, alphabets and placeholders. The last two reach to the next separator.
 ALLOW_LIST = (
     r"^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[0-9]++(?![A-Za-z])|[/_+-][A-Za-z]?\b|[/_+-])++$",
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^sha(?:1|256|384|512)-",
-    r"(?i)abcdefgh|01234567",
-    r"(?i)example|placeholder|changeme|xxxxx",
+    r"^sha(?:1|256|384|512)-.*",
+    r"(?i)(?<![^/_-])[^/_-]*?(?:abcdefgh|01234567)[^/_-]*",
+    r"(?i)(?<![^/_-])[^/_-]*?(?:example|placeholder|changeme|xxxxx)[^/_-]*",
 )
 
 
@@ -59,11 +60,12 @@ def find_secrets(
 
     Three rules give the kinds ``assign`` (a whole assignment to a name such as ``password``),
     ``access`` (an access key) and ``hex``. Each character class then adds every longest run of
-    its alphabet that holds a window of high entropy, unless a pattern of ``allow_list`` is found
-    in the run. The allow list never suppresses a rule, and spans of different kinds may overlap.
+    its alphabet that holds a window of high entropy which touches no match of the ``allow_list``
+    in that run. The allow list never suppresses a rule, and spans of different kinds may overlap.
 
     Null and empty texts have no spans. Long texts are scanned whole, repeated rows each get
-    their result, and an empty table stays empty.
+    their result, and an empty table stays empty. Other columns pass through, but one named
+    ``secrets`` is replaced.
     """
     return docs.withColumn("secrets", _spans(text, classes, allow_list))
 
@@ -75,18 +77,22 @@ def mask_secrets(
     allow_list: Sequence[str] = ALLOW_LIST,
     marker: str = "[SECRET]",
 ) -> DataFrame:
-    """Replace what ``find_secrets`` finds by a marker. Other texts, null too, stay as they are."""
+    """Replace what ``find_secrets`` finds by a marker.
+
+    Other texts, null too, and all other columns stay as they are. An empty table stays empty.
+    """
     spans = _spans(text, classes, allow_list)
     masked = bind(spans, lambda found: replace_spans(F.col(text), found, marker))
     return docs.withColumn(text, masked)
 
 
-def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
+def peak_entropy(candidate: Column, alphabet: str, window: int, enough: float = math.inf) -> Column:
     """The greatest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
     With counts ``c`` of the characters in the window, the entropy is ``log2(window) - mass /
     window``, where ``mass`` is the sum of ``c * log2(c)``. Each step changes two counts, and so
-    two terms of the mass. A candidate shorter than the window gives null.
+    two terms of the mass. A candidate shorter than the window gives null. The search ends at the
+    first window with more than ``enough`` bits.
     """
 
     def term(count: Column) -> Column:
@@ -105,7 +111,11 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
                 count + (at == step.enters).cast("int") - (at == step.leaves).cast("int")
             ),
         )
-        return state(counts, mass, F.when(step.is_full, F.least(before.least, mass)))
+        after = state(counts, mass, F.when(step.is_full, F.least(before.least, mass)))
+        return F.when(entropy(before) > enough, before).otherwise(after)
+
+    def entropy(reached: Column) -> Column:
+        return F.log2(F.lit(window)) - reached.least / window
 
     def steps(symbols: Column) -> Column:
         return F.transform(
@@ -119,9 +129,7 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
 
     symbols = F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(alphabet), char) - 1)
     empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(None).cast("double"))
-    return F.aggregate(
-        bind(symbols, steps), empty, slide, lambda last: F.log2(F.lit(window)) - last.least / window
-    )
+    return F.aggregate(bind(symbols, steps), empty, slide, entropy)
 
 
 def _spans(text: str, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
@@ -154,12 +162,14 @@ def _spans(text: str, classes: Sequence[CharacterClass], allow_list: Sequence[st
 
 
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
+    allowed = "|".join(f"(?:{pattern})" for pattern in allow_list)
+
+    def is_random(piece: Column) -> Column:
+        is_long = F.length(piece) >= characters.window
+        return is_long & (peak_entropy(piece, *characters[1:]) >= characters.min_bits)
+
     def is_secret(run: Column) -> Column:
-        allowed = F.lit(False)
-        for pattern in allow_list:
-            allowed |= run.text.rlike(pattern)
-        entropy = peak_entropy(run.text, characters.alphabet, characters.window)
-        return ~allowed & (entropy >= characters.min_bits)
+        return F.exists(F.split(run.text, allowed) if allowed else F.array(run.text), is_random)
 
     pattern = f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"
     return F.filter(locate_all(text, pattern), is_secret)

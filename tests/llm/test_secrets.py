@@ -52,6 +52,23 @@ def test_the_allow_list_suppresses_entropy_but_no_rule(texts):
     assert set(column(secrets.mask_secrets(docs, allow_list=()), "text")) == {"[SECRET]"}
 
 
+def test_all_spans_equal_trying_every_window(texts):
+    random = Random(0)
+
+    def piece():
+        alphabet = random.choice(secrets.CHARACTER_CLASSES).alphabet
+        key = "".join(random.choices(alphabet, k=random.randrange(15, 45)))
+        return random.choice([key, key, " ", "/", "_", "Example", "sha1-", "token=", "plainWords"])
+
+    cases = ["".join(piece() for _ in range(8)) for _ in range(300)]
+    cases.append("https://host.org/examples/Zk3Qw8Lm1Xv7Bn4Ty6Rp9Hs2Jd5Gc0Ua")
+    found = column(secrets.find_secrets(texts(*cases)), "secrets")
+    for text, spans in zip(cases, found, strict=True):
+        runs = brute_force.random_runs(text, secrets.CHARACTER_CLASSES, secrets.ALLOW_LIST)
+        assert sorted(spans) == sorted([*brute_force.secrets(text), *runs])
+    assert found[-1]
+
+
 def test_odd_rows(texts):
     long = "😀 token=abcdefgh " * 20_000 + "z" * 300_000
     docs = with_clashing_columns(texts(None, "", long, long))
