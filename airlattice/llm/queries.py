@@ -29,6 +29,7 @@ from airlattice.llm.vector_search import build_index, search_index
 from airlattice.llm.vocabularies import VocabularyFile
 from airlattice.runtime import scratch_folder, stash
 from airlattice.sources.storage import Storage
+from airlattice.sources.task_files import task_uri
 
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 SMALL_FILE_BYTES = 64 << 20
@@ -110,6 +111,8 @@ def chat_round_trip(turns: DataFrame, template: chat.ChatTemplate = chat.BRACKET
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, and report each one's record and payload as they read back."""
     folder = scratch_folder(spark, "warc")
+    # A folder that could not be read back is refused before anything is written.
+    task_uri(spark, folder)
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     records = warc.read_warc(spark, folder).select(
         "record_id",

@@ -2,8 +2,9 @@
 
 A sentence's words add up to a hazard ``h``, and it offends with probability ``1 - exp(-h)``. A
 document is toxic if any sentence offends, or by a small leak that stands for unknown causes. Under
-this noisy-or, hazards simply add. A sentence without a weighted word has none, so a clean text
-never turns toxic by being long.
+this noisy-or, hazards simply add. A sentence without a weighted word has none. Weak cues in clean
+sentences do add up, though: in one trial, clean texts joined end to end scored 0.19 at 77,000
+words, 0.66 at 388,000 and 0.99 at 1.2 million. Judge texts of that length by their sentences.
 """
 
 from collections import defaultdict
@@ -87,13 +88,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 
     These are the sentences that reach ``THRESHOLD``, or the worst ones if only their sum does.
     The score depends on the whole text, however long, and on nothing else, so repeated rows get
-    equal scores. Null and empty texts score the model's leak. An empty table stays empty.
+    equal scores. Null and empty texts score the model's leak. An empty table stays empty. Other
+    columns pass through, but one named ``toxicity`` is replaced.
     """
     return docs.withColumn("toxicity", map_texts(text, lambda part: _judge(part, model), _VERDICT))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """The rows, unchanged, whose ``score_toxicity`` is below ``THRESHOLD``."""
+    """The rows, unchanged, whose ``score_toxicity`` is below ``THRESHOLD``.
+
+    All columns pass through, and an empty table stays empty.
+    """
     return docs.where(map_texts(text, lambda part: _judge(part, model), _VERDICT).score < THRESHOLD)
 
 

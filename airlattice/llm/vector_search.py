@@ -68,7 +68,8 @@ def search_index(
     ``index`` is a stored result of ``build_index``. The score is the inner product, summed in
     order in double precision, and ties go to the smaller id. A query meets only vectors of its
     own length, and gets all of them if there are fewer than wanted. Queries that ``build_index``
-    would leave out get no rows, and those that share a key are ranked together.
+    would leave out get no rows, and those that share a key are ranked together. Other columns are
+    ignored, and an empty index or an empty table of queries gives no rows.
     """
     asked = _usable(queries, key, vector).distinct()
     blocks = max(1, math.ceil(asked.count() / block_rows))

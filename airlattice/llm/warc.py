@@ -11,7 +11,6 @@ from datetime import UTC, datetime
 from functools import partial
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from airlattice.llm.warc_records import BLANK_LINE, Archive, DamagedArchive, Rec
 from airlattice.operators.joins import lookup_join, salted_join
 from airlattice.runtime import stash
 from airlattice.sources.storage import Storage
+from airlattice.sources.task_files import open_uri, task_uri
 
 RECORDS = (
     "file string, offset bigint, record_type string, record_id string, refers_to string, "
@@ -92,8 +92,9 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int = 32 << 20) -> Da
     ``http_head``, if the record has one; a revisit has none and names its response in
     ``refers_to``. Absent fields are null and empty files give no rows. A damaged archive fails
     the job, naming the file and the byte, instead of losing records. Tasks open the files through
-    PyArrow, which must know their file system.
+    PyArrow, so a file system that it lacks is refused.
     """
+    task_uri(spark, path)
     files = spark.read.format("binaryFile").load(path).select("_metadata.file_path", "length")
     pieces = files.selectExpr(
         "*", f"explode(sequence(0L, greatest(length - 1, 0), {range_bytes})) AS start"
@@ -155,7 +156,7 @@ def _encode_page(page: tuple, date: str, level: int) -> bytes:
 def _read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
         name = piece["file_path"]
-        system, path = fs.FileSystem.from_uri(name)
+        system, path = open_uri(name)
         with io.BufferedReader(system.open_input_file(path), _BATCH_BYTES) as file:
             records = Archive(file, piece["length"]).records(piece["start"], piece["stop"])
             try:

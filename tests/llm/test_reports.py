@@ -5,6 +5,7 @@ import re
 import zlib
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +14,7 @@ import corpus_pipeline
 from airlattice.llm import queries, queries_sql
 from airlattice.runtime import stash
 from tests.llm import brute_force, plain_alignment
+from tests.llm.support import untouched, with_clashing_columns
 from tests.support import assert_same_rows, rows_of, shared_dataset
 
 TABLES = ("documents", "labels", "benchmark", "pages", "embeddings", "conversations")
@@ -94,7 +96,9 @@ def test_toxicity_holds_on_held_out_documents(spark):
 
 
 def test_nearest_embeddings_reach_their_recall(spark, corpus):
-    ids, vectors = zip(*pairs_of(corpus, "embeddings", "vec_id", "embedding"), strict=True)
+    rows = pairs_of(corpus, "embeddings", "vec_id", "embedding")
+    usable = [(n, v) for n, v in rows if any(v or []) and np.isfinite(np.array(v, float)).all()]
+    ids, vectors = zip(*usable, strict=True)
     best = brute_force.nearest(ids, vectors, [each for each in ids if each % 20 == 0], 20)
     found = queries.nearest_embeddings(spark, corpus).collect()
     assert len(found) == 20 * len(best)
@@ -149,7 +153,22 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, tmp_path, prose):
     assert mix.where("source = 'small'").count() == 4 * 20
 
 
-def test_an_empty_corpus_gives_an_empty_mix(spark, corpus, tmp_path):
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_has_a_defined_result_for_odd_rows(spark, prose, name, stage):
+    long, twice = prose(100_000), prose(30)
+    rows = [(1, None), (2, ""), (3, long), (4, twice), (4, twice), (5, twice), (None, prose(30))]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    described = [(key and 10**6 + key, text, None, None, len(text or "")) for key, text in rows]
+    docs = with_clashing_columns(spark.createDataFrame(described, schema))
+    result = stash(stage(spark, docs, shared_dataset("sf0.001")))
+    assert result.columns[: len(docs.columns)] == docs.columns and untouched(result)
+    kept = result.where("epoch = 0") if name == "mixing" else result
+    expected = [described[n] for n in (0, 2, 3, 6)] if name == "near_duplicates" else described
+    assert rows_of(kept.select(docs.columns[:5])) == expected
+
+
+def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
+    corpus = shared_dataset("sf0.001")
     for table in TABLES:
         empty = pq.read_schema(f"{corpus}/{table}.parquet").empty_table()
         pq.write_table(empty, tmp_path / f"{table}.parquet")

@@ -1,11 +1,17 @@
 """Toxicity. The insults here are made-up words."""
 
+import math
+import re
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from airlattice.llm import toxicity
+from airlattice.llm.batches import HashIndex, Words
 from airlattice.llm.tasks import bounded_sample
+from tests.llm import brute_force
 from tests.llm.support import column, untouched, with_clashing_columns
 from tests.support import rows_of
 
@@ -41,6 +47,44 @@ def test_document_labels_teach_which_sentence_offends(texts, examples, prose):
     assert column(toxicity.drop_toxic(texts(*cases), model), "text") == cases[3:]
 
 
+def test_scores_equal_a_noisy_or_taken_sentence_by_sentence(texts):
+    weights, random = {"zorkwit": 3.0, "snurgle": 0.7, "überlongishinsult": 0.1}, Random(0)
+    hashes = Words.of(pa.array(list(weights))).hashes()
+    by_hash = np.array(list(weights.values()))[np.argsort(hashes)]
+    model = toxicity.ToxicityModel(HashIndex.of(np.sort(hashes)), by_hash, bias=-2.0, leak=0.01)
+    pieces = [*weights, "ZORKWIT", "fine", " ", " ", " ", ", ", ".", ". ", "! ", "\n"]
+    cases = ["".join(random.choices(pieces, k=25)) for _ in range(200)]
+
+    def innocence(sentence):
+        evidence = sum(weights.get(word, 0) for word in brute_force.words(sentence))
+        return (1 + math.exp(-2)) / (1 + math.exp(evidence - 2))
+
+    sentences = (re.split(r"[.!?] |\n", case) for case in cases)
+    expected = [1 - math.exp(-0.01) * math.prod(map(innocence, some)) for some in sentences]
+    found = column(toxicity.score_toxicity(texts(*cases), model), "toxicity")
+    assert [verdict.score for verdict in found] == pytest.approx(expected)
+
+
+def test_no_small_step_improves_the_fitted_likelihood():
+    random = np.random.default_rng(0)
+    counts = random.poisson(0.1, (400, 3, 4))
+    toxic = random.random(400) > 0.9 * 0.4 ** counts[:, :, :3].sum((1, 2))
+    sentence, feature = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), 4)
+    bags = toxicity._Bags(sentence, feature, np.repeat(np.arange(400), 3), toxic)
+
+    def cost(values):
+        *weights, bias, leak = values
+        innocence = (1 + np.exp(bias)) / (1 + np.exp(bias + counts @ weights))
+        clean = np.exp(-leak) * innocence.prod(1)
+        prior = toxicity.L1_PENALTY * np.sum(weights) - toxicity.PRIOR_COUNT * np.log(weights).sum()
+        return prior - np.log(np.where(toxic, 1 - clean, clean)).sum()
+
+    fitted = np.hstack(toxicity._maximise_likelihood(bags, np.ones(400), 4))
+    for nudged in fitted * (1 + np.vstack([np.eye(6), -np.eye(6)]) / 50):
+        if toxicity.BIAS_RANGE[0] <= nudged[-2] <= toxicity.BIAS_RANGE[1]:
+            assert cost(nudged) >= cost(fitted) - 1e-6
+
+
 @pytest.mark.parametrize("kept", ["false", "toxic = 0"])
 def test_without_toxic_examples_nothing_is_rejected(examples, texts, kept):
     docs, labels = examples

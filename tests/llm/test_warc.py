@@ -1,18 +1,21 @@
 """WARC archives. The pages and the damage done to them are made up for the tests."""
 
 import gzip
+import hashlib
 import io
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from airlattice.llm import warc
+from airlattice.llm.queries import archived_pages
 from airlattice.llm.warc_records import GZIP_MAGIC, Archive, DamagedArchive, encode_record
 from airlattice.runtime import stash
 from tests.llm.support import with_clashing_columns
-from tests.support import rows_of
+from tests.support import arrow_rows, rows_of
 
 PAGES = "page_id long, url string, html string"
 
@@ -90,3 +93,16 @@ def test_a_damaged_file_is_named(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(member(b"abc")[:-2])
     with pytest.raises(PythonException, match="cut.warc.gz: the member at byte 0 is cut off"):
         warc.read_warc(spark, str(tmp_path)).count()
+
+
+def test_records_equal_a_plain_choice_of_responses_and_revisits(spark, tmp_path):
+    random = Random(0)
+    payloads = [None, "", "a" * 999, "a" * 1000, "é" * 500, "b" * 5000]
+    pages = [(key, "url", random.choice(payloads)) for key in random.sample(range(-50, 500), 80)]
+    pq.write_table(arrow_rows(pages, PAGES.replace("long", "bigint")), tmp_path / "pages.parquet")
+    expected = []
+    for key, _, html in pages:
+        payload, last = (html or "").encode(), max(n for n, _, same in pages if same == html)
+        kind = ("revisit", last) if len(payload) >= 1000 and key != last else ("response", None)
+        expected.append((key, len(payload), hashlib.sha1(payload).hexdigest(), *kind))
+    assert rows_of(archived_pages(spark, str(tmp_path))) == sorted(expected)
