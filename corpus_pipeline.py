@@ -4,9 +4,11 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is a corpus as desc
 ``airlattice.llm.queries``. Run it with ``spark-submit corpus_pipeline.py CORPUS OUTPUT``.
 
 Every stage reads long texts whole, passes extra columns through, and leaves an empty table empty.
+Personal data is left in. Apply ``airlattice.llm.pii.mask_pii`` to the documents first to remove it.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from airlattice.llm.mixing import mix_sources
 from airlattice.llm.queries import on_all_cores, read_table, toxicity_model
 from airlattice.llm.secrets import mask_secrets
 from airlattice.llm.toxicity import drop_toxic
-from airlattice.runtime import session_builder, stash
+from airlattice.runtime import session_builder, stash_in_turn
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Draw the training mix: a row for each use of a document, with its place in the run.
 
     Null is a source like any other, null and empty texts count no tokens, and repeated rows are
-    drawn together. The columns that ``mix_sources`` adds replace any of the same name.
+    drawn together. A column that ``mix_sources`` adds gets underscores if its name is taken.
     """
     return mix_sources(docs).documents
 
@@ -70,13 +72,13 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each reading its predecessor's table in shared storage.
 
+    That table is removed once the stage has stored its own, so at most two exist at a time.
+
     Null and empty texts are neither toxic nor contaminated, and count as copies of each other. A
     repeated row stays once, extra columns pass through, and an empty table gives an empty mix.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    steps = (partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES)
+    return stash_in_turn(read_table(spark, sf_dir, "documents"), steps)
 
 
 def _recount(docs: DataFrame) -> DataFrame:
