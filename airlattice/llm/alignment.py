@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from airlattice.functions import exprs
 from airlattice.llm.batches import list_array, offsets_of, owners, portions, run_offsets
 from airlattice.llm.expressions import or_empty
-from airlattice.llm.fragments import Chunk, Fragment, Run, align_chunk, cut_chunks
+from airlattice.llm.fragments import Chunk, Fragment, Run, align_chunks, cut_chunks
 from airlattice.llm.vocabularies import Vocabulary, VocabularyFile, load
 from airlattice.operators.joins import broadcast_if_small, salted_join
 from airlattice.runtime import stash, stash_observed
@@ -30,6 +30,7 @@ BROADCAST_PAIRS = 4_000_000
 
 _CHUNKS_PER_TASK = 512
 _SLICE_BYTES = 1 << 19
+_TOKENISED_BYTES = 4 << 20
 # Two ids below this limit and the number of a segment in its slice fit into one 64-bit key.
 _ID_LIMIT = 1 << 24
 _PLACE = "doc bigint, id bigint, part bigint, parts bigint"
@@ -209,9 +210,8 @@ def align_tokenizers(
     )
     cores = docs.sparkSession.sparkContext.defaultParallelism
     dealt = chunks.repartition(max(seen.chunks // _CHUNKS_PER_TASK, cores), "doc", "part")
-    fragments = stash(
-        short.union(dealt).mapInArrow(lambda batches: _align_chunks(batches, files), _FRAGMENTS)
-    )
+    aligned = short.union(dealt).mapInArrow(lambda some: _align_chunks(some, files), _FRAGMENTS)
+    fragments = stash(aligned, is_bulky=True)
     whole = fragments.where("parts = 1").selectExpr(
         "doc",
         "id",
@@ -252,10 +252,9 @@ def _cut_texts(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[
 
 
 def _align_chunks(batches: Iterator[pa.RecordBatch], files: Broadcast) -> Iterator[pa.RecordBatch]:
-    for chunks in _slices(batches, "context"):
-        vocabularies = [load(file) for file in files.value]
+    for chunks in _slices(batches, "context", _TOKENISED_BYTES):
         columns = (chunks[name].to_pylist() for name in Chunk._fields)
-        fragments = [align_chunk(chunk, *vocabularies) for chunk in map(Chunk, *columns)]
+        fragments = align_chunks(list(map(Chunk, *columns)), *map(load, files.value))
         yield pa.record_batch(_fragment_columns(chunks.select(_PLACE_NAMES).columns, fragments))
 
 
@@ -339,10 +338,12 @@ def _score_links(links: _Links, known: Broadcast) -> pa.RecordBatch:
     return _measure(links, n_best=n_best, count_sum=count_sum)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], bulky: str) -> Iterator[pa.RecordBatch]:
+def _slices(
+    batches: Iterator[pa.RecordBatch], bulky: str, size: int = _SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches by the bytes in one column, so that the arrays made from them stay small."""
     for batch in batches:
-        for part in portions(pc.binary_length(batch[bulky]).to_numpy() + 64, _SLICE_BYTES):
+        for part in portions(pc.binary_length(batch[bulky]).to_numpy() + 64, size):
             yield batch[part]
 
 

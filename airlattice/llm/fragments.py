@@ -1,21 +1,26 @@
 """Byte ranges of a text, and the monoid in which their alignments compose.
 
 Offsets count the bytes of a space followed by the text. A *boundary* is an offset at which tokens
-of both tokenizers end, and the tokens between two boundaries form a *group*.
+of both tokenizers end, and the tokens between two boundaries form a *group*. Both kinds of
+tokenizer *restart* at a space or line feed that follows anything but white space: what stands on
+one side of it has no effect on the tokens of the other.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
+from airlattice.llm.batches import offsets_of, ranges, run_offsets
 from airlattice.llm.vocabularies import Vocabulary
 
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _WIDE_SPACE = re.compile("|".join(map(chr, _WIDE_SPACES)).encode())
+_ENCODED_AT_ONCE = 4096
 
 
 class Run(NamedTuple):
@@ -68,15 +73,12 @@ class Chunk(NamedTuple):
 def cut_chunks(text: bytes, chunk_bytes: int) -> Iterator[Chunk]:
     """Cut at every multiple of ``chunk_bytes``, be it within a word, a token or a character.
 
-    Both kinds of tokenizer start afresh at a space or line feed that follows anything but white
-    space, so the context reaches from one such restart to another. A stretch without any must be
-    tokenised whole, and is cut once at most, lest that be done many times over.
+    The context reaches from one restart to another. A stretch without any must be tokenised
+    whole, and is cut once at most, lest that be done many times over.
     """
     raw = np.frombuffer(text, np.uint8)
-    is_solid = raw > ord(" ")
-    is_solid[[match.end() - 1 for match in _WIDE_SPACE.finditer(text)]] = False
     is_gap = (raw == ord(" ")) | (raw == ord("\n"))
-    inner = np.flatnonzero(is_solid[:-1] & is_gap[1:]) + 2
+    inner = np.flatnonzero(_is_solid(text)[:-1] & is_gap[1:]) + 2
     restarts = np.concatenate([[0], inner, [len(text) + 1]])
     cuts = np.arange(0, len(text) + 1, chunk_bytes)
     cuts = cuts[np.unique(np.searchsorted(restarts, cuts, "right"), return_index=True)[1]]
@@ -88,14 +90,69 @@ def cut_chunks(text: bytes, chunk_bytes: int) -> Iterator[Chunk]:
         yield Chunk(origin, low, high, text[origin : restarts[np.searchsorted(restarts, high)] - 1])
 
 
-def align_chunk(chunk: Chunk, first: Vocabulary, second: Vocabulary) -> Fragment:
-    """Tokenise a chunk's context both ways, and keep the tokens that end within its range."""
-    text, sides = chunk.context.decode(errors="replace"), []
-    for vocabulary in (first, second):
-        ids = vocabulary.encode(text)
-        if vocabulary.decode(ids) != b" " + chunk.context:
-            return Fragment(is_lossless=False)
-        sides.append((ids.astype(vocabulary.id_type), vocabulary.lengths.take(ids).cumsum()))
+def align_chunks(chunks: Sequence[Chunk], first: Vocabulary, second: Vocabulary) -> list[Fragment]:
+    """Tokenise each chunk's context both ways, and keep the tokens that end within its range.
+
+    Most words recur, so each distinct stretch between two restarts is tokenised only once.
+    """
+    joined = b" ".join([b"", *(chunk.context for chunk in chunks)])
+    chunk_starts = offsets_of([len(chunk.context) + 1 for chunk in chunks])
+    is_cut = np.zeros(len(joined) + 1, bool)
+    is_cut[1:-1] = _is_solid(joined)[:-1] & (np.frombuffer(joined, np.uint8)[1:] == ord(" "))
+    is_cut[chunk_starts] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(joined)]
+    stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+    encoded = [(each, *_encode_stretches(stretches.dictionary, each)) for each in (first, second)]
+
+    def align(chunk: Chunk, used: np.ndarray) -> Fragment:
+        sides = []
+        for vocabulary, all_ids, starts, counts in encoded:
+            its_counts = counts.take(used)
+            if not (chunk.context and its_counts.all()):
+                return Fragment(is_lossless=False)
+            ids = all_ids.take(ranges(starts.take(used), its_counts))
+            sides.append((ids, vocabulary.lengths.take(ids).cumsum()))
+        return _fragment(chunk, sides)
+
+    uses = np.split(stretches.indices.to_numpy(), cuts.searchsorted(chunk_starts[1:-1]))
+    return list(map(align, chunks, uses))
+
+
+def _is_solid(text: bytes) -> np.ndarray:
+    """For each byte, whether a space or line feed after it would be a restart."""
+    is_solid = np.frombuffer(text, np.uint8) > ord(" ")
+    is_solid[[match.end() - 1 for match in _WIDE_SPACE.finditer(text)]] = False
+    return is_solid
+
+
+def _encode_stretches(stretches: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """All ids, and the first and number of each stretch's. One that they misspell has none."""
+    _, offsets, content = stretches.buffers()
+    offsets, content = np.frombuffer(offsets, np.int64, len(stretches) + 1), content.to_pybytes()
+    sizes, lead = np.diff(offsets), len(vocabulary.encode("a"))
+
+    def encode(start: int, end: int) -> list[np.ndarray]:
+        text = content[offsets[start] : offsets[end]]
+        # The letter takes up the space that encoding puts in front.
+        ids = vocabulary.encode("a" + text.decode(errors="replace"))[lead:]
+        if vocabulary.decode(ids) == text:
+            return [ids]
+        if end - start > 1:
+            return [part for at in range(start, end) for part in encode(at, at + 1)]
+        sizes[start] = 0
+        return [ids[:0]]
+
+    # Stretches are encoded side by side, but none may follow one that ends in white space.
+    last = np.flatnonzero(~_is_solid(content)[offsets[1:] - 1])
+    calls = np.union1d(run_offsets(offsets[:-1] // _ENCODED_AT_ONCE), last + 1).tolist()
+    ids = np.concatenate([part for ends in pairwise(calls) for part in encode(*ends)])
+    starts = offsets_of(vocabulary.lengths.take(ids)).searchsorted(offsets_of(sizes))
+    return ids.astype(vocabulary.id_type), starts[:-1], np.diff(starts)
+
+
+def _fragment(chunk: Chunk, sides: list[tuple[np.ndarray, np.ndarray]]) -> Fragment:
+    """Split each side's ids, given with their ends, at the chunk's first and last boundary."""
 
     def run(start: int, low: int, high: int) -> Run:
         bounds = (low - chunk.origin, high - chunk.origin)

@@ -3,6 +3,7 @@
 from collections import Counter
 from functools import reduce
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from airlattice.llm import alignment
 from airlattice.llm.alignment import align_tokenizers
-from airlattice.llm.fragments import Chunk, Fragment, Run, align_chunk, cut_chunks
+from airlattice.llm.fragments import Fragment, Run, align_chunks, cut_chunks
 from airlattice.llm.queries import tokenizer_alignment_report
 from airlattice.llm.vocabularies import VocabularyFile, load
 from tests.llm import plain_alignment
@@ -44,13 +45,12 @@ def test_fragments_form_a_monoid(x, y, z):
 @settings(max_examples=500, deadline=None)
 @given(TEXTS, st.integers(1, 30))
 def test_chunks_cut_at_any_byte_compose_to_the_whole(files, text, chunk_bytes):
-    def tokens(chunks):
-        whole = reduce(Fragment.then, (align_chunk(chunk, *map(load, files)) for chunk in chunks))
-        assert whole.is_lossless and whole.suffix == Run(len(raw) + 1)
-        return reduce(Run.then, whole.closed, whole.prefix)
-
-    raw = text.encode()
-    assert tokens(cut_chunks(raw, chunk_bytes)) == tokens([Chunk(0, 0, len(raw) + 1, raw)])
+    chunks = list(cut_chunks(text.encode(), chunk_bytes))
+    whole = reduce(Fragment.then, align_chunks(chunks, *map(load, files)))
+    assert whole.is_lossless and whole.suffix == Run(len(text.encode()) + 1)
+    _, *sides = reduce(Run.then, whole.closed, whole.prefix)
+    expected = [[number for *_, number in side] for side in plain_alignment.tokens(text)]
+    assert [np.frombuffer(side, "<u2").tolist() for side in sides] == expected
 
 
 def test_a_stretch_without_restarts_is_tokenised_twice_at_most():
