@@ -8,7 +8,7 @@ laid over the first part of the key in which the two differ, so ties of any size
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import IntegralType, StructField
 
 from airlattice.functions import exprs
@@ -18,7 +18,6 @@ from airlattice.runtime import stash_observed
 BINS = 4096
 
 _IS_OPEN = "_need < _held AND _low < _high"
-_BOUNDS = ("count(*) AS _held", "min(_key) AS _low", "max(_key) AS _high")
 
 
 class Selection(NamedTuple):
@@ -37,11 +36,11 @@ def select_first(
     one on every key are kept too. ``rows`` is read once per pass, so it should be stored. Each
     pass narrows a key about ``BINS`` times; a few are enough for billions of rows.
     """
-    parts = ", ".join(f"{key} AS part_{at}" for at, key in enumerate(keys))
     # In a struct, a null group joins like any other.
     group = f"struct({', '.join(groups) or '0 AS everything'}) AS _group"
-    keyed = rows.selectExpr("*", group, f"struct({parts}) AS _key")
-    state = keyed.groupBy("_group").agg(*exprs(*_BOUNDS, "count(*) AS group_size"))
+    keyed = rows.selectExpr("*", group, *(f"{key} AS _key_{at}" for at, key in enumerate(keys)))
+    parts = keyed.schema.fields[-len(keys) :]
+    state = keyed.groupBy("_group").agg(*_bounds(parts), *exprs("count(*) AS group_size"))
     state = state.selectExpr("*", f"bigint({wanted}) AS _need")
     while True:
         state, seen = stash_observed(
@@ -53,21 +52,33 @@ def select_first(
         if not seen.open:
             break
         undecided = keyed.join(broadcast_if_small(state.where(_IS_OPEN), seen.open), "_group")
-        state = state.where(f"NOT ({_IS_OPEN})").unionByName(_refine(undecided))
-    kept = keyed.join(broadcast_if_small(state, seen.groups), "_group").where("_key <= _high")
+        state = state.where(f"NOT ({_IS_OPEN})").unionByName(_refine(undecided, parts))
+    bounded = keyed.join(broadcast_if_small(state, seen.groups), "_group")
+    kept = bounded.where(f"{_key(parts)} <= _high")
     return Selection(kept.select(*rows.columns, "group_size"), seen.most)
 
 
-def _refine(undecided: DataFrame) -> DataFrame:
+def _key(parts: Sequence[StructField], value: str = "{0}") -> str:
+    fields = (f"{value.format(part.name)} AS {part.name}" for part in parts)
+    return f"struct({', '.join(fields)})"
+
+
+def _bounds(parts: Sequence[StructField]) -> list[Column]:
+    """Each part is bounded by itself. For the least of whole keys, Spark would sort the rows."""
+    low, high = _key(parts, "if(count({0}) = count(*), min({0}), NULL)"), _key(parts, "max({0})")
+    return exprs("count(*) AS _held", f"{low} AS _low", f"{high} AS _high")
+
+
+def _refine(undecided: DataFrame, parts: Sequence[StructField]) -> DataFrame:
     """Narrow each group's bounds to the bin that holds the row that it still ``_need``s."""
-    cases = " ".join(map(_bin_case, undecided.schema["_key"].dataType))
+    cases = " ".join(map(_bin_case, parts))
     # Once few rows are left, each key is a bin of its own, which ends the search.
-    bins = (f"CASE {cases} END AS _bin", f"if(_held <= {BINS}, _key, NULL) AS _own")
+    bins = (f"CASE {cases} END AS _bin", f"if(_held <= {BINS}, {_key(parts)}, NULL) AS _own")
     earlier = "sum(_held) OVER (PARTITION BY _group ORDER BY _low) - _held AS _earlier"
     return (
-        undecided.where("_key >= _low AND _key <= _high")
+        undecided.where(f"{_key(parts)} BETWEEN _low AND _high")
         .groupBy("_group", "group_size", "_need", *exprs(*bins))
-        .agg(*exprs(*_BOUNDS))
+        .agg(*_bounds(parts))
         .selectExpr("*", earlier)
         .where("_earlier < _need AND _need <= _earlier + _held")
         .selectExpr("_group", "group_size", "_held", "_low", "_high", "_need - _earlier AS _need")
@@ -76,9 +87,14 @@ def _refine(undecided: DataFrame) -> DataFrame:
 
 def _bin_case(part: StructField) -> str:
     """Both bounds get bins of their own, so that a pass gains something even at infinite keys."""
-    value, low, high = (f"{key}.{part.name}" for key in ("_key", "_low", "_high"))
-    wide = "decimal(20, 0)" if isinstance(part.dataType, IntegralType) else "double"
-    offset, width = (f"double(CAST({each} AS {wide}) - {low})" for each in (value, high))
+    value, low, high = part.name, f"_low.{part.name}", f"_high.{part.name}"
+
+    def above_low(number: str) -> str:
+        rough = f"double({number}) - {low}"
+        exact = f"if(double({high}) - {low} < 1e18, double(bigint({number}) - {low}), {rough})"
+        return exact if isinstance(part.dataType, IntegralType) else rough
+
+    offset, width = above_low(value), above_low(high)
     inner = f"floor(nvl(nanvl(try_divide({offset}, {width}), 0), 0) * {BINS})"
     return f"""WHEN NOT {low} <=> {high} THEN CASE
         WHEN {value} <=> {low} THEN -1 WHEN {value} <=> {high} THEN {BINS + 1} ELSE {inner} END"""

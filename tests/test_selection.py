@@ -36,13 +36,18 @@ def test_the_top_percent_is_the_start_of_a_full_sort(spark, monkeypatch, percent
 
 
 def test_only_the_rows_that_are_shown_get_sorted(spark, monkeypatch):
-    sizes, number_rows = [], ranking.number_rows
+    sizes, number_rows, stash_observed = [], ranking.number_rows, selection.stash_observed
+
+    def without_sorting(state, *aggregates):
+        assert "SortAggregate" not in state._jdf.queryExecution().executedPlan().toString()
+        return stash_observed(state, *aggregates)
 
     def counting(rows, *arguments, **names):
         sizes.append(rows.count())
         return number_rows(rows, *arguments, **names)
 
     monkeypatch.setattr(ranking, "number_rows", counting)
+    monkeypatch.setattr(selection, "stash_observed", without_sorting)
     monkeypatch.setattr(ranking, "RANKED_PER_TASK", 0)
     stats = spark.range(200_000).selectExpr(
         "'T' AS timeframe", "id / 1e4 AS latitude", "0d AS longitude", "id % 3 AS sort_key"
