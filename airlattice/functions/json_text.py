@@ -33,6 +33,16 @@ def strict_object(text: str, fields: str, read_depth: int = 8) -> str:
         (found, hoist) -> if(NOT hoist OR (found IS NULL AND {may_help}), {attempt}, found))"""
 
 
+def balanced_object(text: str, fields: str) -> str:
+    """A much cheaper ``strict_object`` for a text that is known to end with its first value.
+
+    Its struct has the extra field ``_corrupt``, and over 1,000 levels count as malformed.
+    """
+    parsed = f"from_json({text}, '{fields}, _corrupt string', {_OPTIONS})"
+    is_sound = f"object._corrupt IS NULL AND startswith({text}, '{{')"
+    return f"get(filter(array({parsed}), object -> {is_sound}), 0)"
+
+
 def _hoisted(text: str, divider: str, depth: int) -> str:
     """The text with a 0 for each container below ``depth``, the divider, then those containers.
 

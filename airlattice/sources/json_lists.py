@@ -10,7 +10,7 @@ with short markers in the place of its items, which is parsed for the header.
 import json
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airlattice.functions import exprs, once, quoted
-from airlattice.functions.json_text import strict_object
+from airlattice.functions.json_text import balanced_object, strict_object
 from airlattice.runtime import stash
 from airlattice.sources.single_file import write_one_file
 from airlattice.sources.storage import Storage
@@ -82,7 +82,7 @@ def read_list_document(
         in_string, depth = in_string != flips, depth + (inside if in_string else outside)
 
     def parsed(texts: DataFrame) -> DataFrame:
-        item = f"if(kind = 'item', {strict_object('text', item_fields)}, NULL)"
+        item = f"if(kind = 'item', {balanced_object('text', item_fields)}, NULL)"
         return texts.selectExpr("*", f"{once(item)} AS item").selectExpr(
             "* EXCEPT (text)", "if(item IS NULL, text, NULL) AS text"
         )
@@ -109,13 +109,13 @@ def read_list_document(
     found = placed.where("kind = 'item'").unionByName(
         parsed(stitched.withColumn("kind", F.lit("item"))), allowMissingColumns=True
     )
-    is_json = strict_object("""concat('{"other":', text, '}')""", "unused int") + " IS NOT NULL"
+    is_json = balanced_object("""concat('{"other":', text, '}')""", "unused int") + " IS NOT NULL"
     is_listed = f"position BETWEEN 0 AND {places[-1] - places[0]}"
     checked = found.where(
         f"""if(item IS NOT NULL OR (NOT {is_listed} AND {is_json}), {is_listed},
             raise_error({quoted(f"{path} is malformed")}))"""
     )
-    return frame, checked.select("position", "item.*").drop("_seal")
+    return frame, checked.select("position", "item.*").drop("_corrupt")
 
 
 def _ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[bytes]]]:
@@ -173,7 +173,7 @@ def _cut_ranges(
             edges = (places[crossings] + (steps[crossings] < 0)).tolist()
             inherits, bequeaths = (bool(each > _ITEM_DEPTH) for each in depths[[0, -1]])
             edges = [0] * (1 + inherits) + edges + [len(block)] * (1 + bequeaths)
-            texts = [block[low:high] for low, high in zip(edges, edges[1:])]
+            texts = [block[low:high] for low, high in pairwise(edges)]
             gaps, items = texts[::2], texts[1::2]
 
             rows, frame = [], [gaps[0]]
