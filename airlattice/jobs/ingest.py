@@ -27,7 +27,7 @@ from airlattice.plans.requests import (
     distinct_points,
     select_rotation_group,
 )
-from airlattice.runtime import stash_observed, tidy_scratch
+from airlattice.runtime import meanwhile, stash_observed, tidy_scratch
 from airlattice.schemas import LOCATION, REQUEST_KEY
 from airlattice.sources.history import BACKFILL_RETRIES, WEEKLY_RETRIES, HistoryService, RetryPolicy
 from airlattice.sources.point_lists import read_point_list
@@ -210,9 +210,13 @@ def _load(
         "count_if(receipt.outcome = 'ok') AS succeeded",
         *(f"count_if(receipt.reason = '{reason}') AS {reason}" for reason in REASONS),
     )
-    if any(batch.seen[reason] for reason in REASONS):
-        _quarantine(workspace, batch.receipts().where("reason IS NOT NULL"), job_name, as_of)
-    return merge_batch(batch, readings, origin), batch.seen
+
+    def quarantine() -> None:
+        if any(batch.seen[reason] for reason in REASONS):
+            _quarantine(workspace, batch.receipts().where("reason IS NOT NULL"), job_name, as_of)
+
+    with meanwhile(workspace.spark, quarantine):
+        return merge_batch(batch, readings, origin), batch.seen
 
 
 def _quarantine(workspace: Workspace, lost: DataFrame, job_name: str, as_of: datetime) -> None:

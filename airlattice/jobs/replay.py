@@ -19,7 +19,7 @@ from airlattice.operators.responses import (
     rejected_objects,
     under_prefix,
 )
-from airlattice.runtime import materialize, tidy_scratch
+from airlattice.runtime import materialize, meanwhile, tidy_scratch
 from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES
 from airlattice.sources.archive_files import list_archive_files, read_listed_files
 from airlattice.sources.readings import ReadingsTable
@@ -100,9 +100,14 @@ def _replay(
     found = under_prefix(objects, prefix).where("endswith(object_name, '.json')")
     readings = workspace.readings()
     batch = stage_objects(found, readings, prefix)
-    if (seen := batch.seen).found:
-        workspace.quarantined_objects().overwrite(rejected_objects(batch.receipts()))
-    merge = merge_batch(batch, readings)
+    seen = batch.seen
+
+    def quarantine() -> None:
+        if seen.found:
+            workspace.quarantined_objects().overwrite(rejected_objects(batch.receipts()))
+
+    with meanwhile(workspace.spark, quarantine):
+        merge = merge_batch(batch, readings)
     if merge.cleaned_rows:
         update_snapshot(workspace, as_of)
     report = ReplayReport(seen.found, seen.skipped, merge, republished=merge.cleaned_rows > 0)

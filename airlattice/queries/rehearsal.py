@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlattice.functions.clock import time_literal
 from airlattice.jobs.load import append_readings
 from airlattice.jobs.workspace import MapForm, Workspace
-from airlattice.runtime import scratch_folder
+from airlattice.runtime import meanwhile, scratch_folder
 from airlattice.sources.dataset import load
 from airlattice.sources.history import OK_STATUS, RecordedService, to_responses
 from airlattice.sources.point_lists import write_point_list
@@ -36,9 +36,10 @@ def stocked_workspace(
 
 def ingest_setup(spark: SparkSession, data_dir: str) -> tuple[Workspace, str, RecordedService]:
     """What an ingest job takes: a stocked workspace, the list as CSV, and the recorded service."""
-    workspace = stocked_workspace(spark, data_dir)
+    workspace = empty_workspace(spark)
     point_list = workspace.path("point_list")
-    write_point_list(load(spark, data_dir, "locations"), point_list)
+    with meanwhile(spark, lambda: write_point_list(load(spark, data_dir, "locations"), point_list)):
+        append_readings(load(spark, data_dir, "readings"), workspace.readings())
     return workspace, point_list, RecordedService(load(spark, data_dir, "service_replies"))
 
 

@@ -5,10 +5,12 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager, suppress
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from py4j.protocol import Py4JError
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from airlattice.functions import exprs
@@ -156,6 +158,19 @@ def stash_observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
     return stash(watched), Row(**observation.get)
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], object]) -> Iterator[None]:
+    """Run ``action`` beside the block, so that a small write does not hold up a large one.
+
+    The two must not write to the same table. Both have ended when the block is left, and an error
+    of either is raised. The action belongs to the caller's job group and ``tidy_scratch``.
+    """
+    with ThreadPoolExecutor(1) as pool:
+        started = pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+        yield
+        started.result()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block. Lost blocks are recomputed."""

@@ -1,0 +1,39 @@
+"""Actions that run beside a block."""
+
+from pathlib import Path
+from threading import Barrier
+from urllib.parse import urlparse
+
+import pytest
+
+from airlattice.runtime import meanwhile, stash, tidy_scratch
+
+
+def test_the_action_overlaps_the_block_and_shares_its_scratch(spark):
+    both, files = Barrier(2, timeout=30), []
+
+    def action():
+        both.wait()
+        files.extend(Path(urlparse(uri).path) for uri in stash(spark.range(3)).inputFiles())
+
+    with tidy_scratch():
+        with meanwhile(spark, action):
+            both.wait()
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
+def test_an_error_of_the_action_is_raised_even_if_the_block_returns(spark):
+    def job():
+        with meanwhile(spark, lambda: 1 / 0):
+            return "done"
+
+    with pytest.raises(ZeroDivisionError):
+        job()
+
+
+def test_a_failing_block_waits_for_the_action(spark):
+    counts = []
+    with pytest.raises(KeyError), meanwhile(spark, lambda: counts.append(spark.range(3).count())):
+        raise KeyError
+    assert counts == [3]
