@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlattice import schemas
 from airlattice.functions.clock import PERIOD_DAYS
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
-from airlattice.jobs import ingest, load, point_list, publish, replay, withdraw
+from airlattice.jobs import ingest, load, mirror, point_list, publish, replay, withdraw
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.coverage import list_changes
 from airlattice.operators.map_views import GEO_LINK, map_markers, stale_entries
@@ -93,6 +93,16 @@ def _export(args: Args) -> None:
     print(write_archive_files(_workspace(args).archive().objects(args.prefix), args.to))
 
 
+def _mirror(args: Args) -> None:
+    """Bring a folder with one JSON file per response up to date with the archive."""
+    objects = _workspace(args).archive().objects(args.prefix)
+    if args.check:
+        files = mirror.compare_with_files(objects, args.to, args.prefix)
+        _emit(files.where("state <> 'current'"), args)
+    else:
+        print(mirror.mirror_archive(objects, args.to, args.prefix))
+
+
 def _refresh(args: Args) -> None:
     """Recompute the statistics and republish."""
     publish.refresh_snapshot(_workspace(args), args.as_of)
@@ -309,6 +319,11 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--prefix", default=ARCHIVE_PREFIX, help="start of the object names")
     options.add_argument("--to", required=True, help="new folder for the files")
 
+    options = command(_mirror, stored, emitting)
+    options.add_argument("--prefix", default=ARCHIVE_PREFIX, help="start of the object names")
+    options.add_argument("--to", required=True, help="folder of the files")
+    options.add_argument("--check", action="store_true", help="only list the files that differ")
+
     command(_refresh, stored)
     command(_join, stored)
     command(_stale, stored, emitting).add_argument("--document", help="else the workspace's map")

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions.clock import as_utc, time_literal
 from airlattice.jobs import ingest
+from airlattice.jobs.mirror import mirror_archive
+from airlattice.operators.responses import parse_path_coordinates
 from airlattice.plans.periods import PAGE_HOURS
 from airlattice.plans.requests import ROTATION_GROUPS
 from airlattice.queries.rehearsal import (
@@ -27,6 +29,8 @@ from airlattice.sources.history import (
     RetryPolicy,
 )
 
+_SECOND_WRITE_FROM = datetime(2024, 4, 2, 12, tzinfo=UTC)
+
 
 def weekly_ingest(spark: SparkSession, data_dir: str, as_of: datetime = WEEKLY_AS_OF) -> DataFrame:
     """Run one weekly ingest and return the readings that it inserted."""
@@ -136,9 +140,7 @@ def retry_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_raw_responses(
-    spark: SparkSession,
-    data_dir: str,
-    second_write_from: datetime = datetime(2024, 4, 2, 12, tzinfo=UTC),
+    spark: SparkSession, data_dir: str, second_write_from: datetime = _SECOND_WRITE_FROM
 ) -> DataFrame:
     """Archive the successful replies in two writes, and return a digest of what is then current."""
     archive = empty_workspace(spark).archive()
@@ -147,3 +149,21 @@ def archive_raw_responses(
     return archive.read().selectExpr(
         "period_start", *LOCATION, "folder", "reply_id", "sha2(body, 256) AS body_sha256"
     )
+
+
+def mirror_archive_files(
+    spark: SparkSession, data_dir: str, second_write_from: datetime = _SECOND_WRITE_FROM
+) -> DataFrame:
+    """Mirror the archive as files after each of two writes, and show how the second found each."""
+    workspace = empty_workspace(spark)
+    archive, folder = workspace.archive(), workspace.path("archive_files")
+    for responses in successes_by_time(spark, data_dir, [second_write_from]):
+        archive.save(responses)
+        report = mirror_archive(archive.objects(), folder)
+    return parse_path_coordinates(report.files).selectExpr(
+        "substring_index(object_name, '/', 2) AS folder",
+        *LOCATION,
+        "state",
+        "found_bytes",
+        "due_bytes",
+    )

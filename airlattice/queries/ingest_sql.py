@@ -126,6 +126,19 @@ FROM service_replies WHERE http_status = 200
 QUALIFY row_number() OVER (
     PARTITION BY period_start, latitude, longitude ORDER BY replied_at DESC, reply_id DESC) = 1"""
 
+MIRROR_ARCHIVE_FILES = """
+WITH files AS (
+    SELECT 'raw_responses/' || strftime(period_start, '%Y-%m-%dT%H-%M-%SZ') AS folder,
+        latitude, longitude, last(coalesce(body, '') ORDER BY replied_at, reply_id) AS due,
+        last(coalesce(body, '') ORDER BY replied_at, reply_id)
+            FILTER (replied_at < TIMESTAMPTZ '2024-04-02 12:00:00Z') AS found
+    FROM service_replies WHERE http_status = 200 GROUP BY ALL)
+SELECT folder, latitude, longitude,
+    CASE WHEN found IS NULL THEN 'missing' WHEN found = due THEN 'current' ELSE 'outdated' END
+        AS state,
+    strlen(found) AS found_bytes, strlen(due) AS due_bytes
+FROM files"""
+
 RETRY_BACKLOG = f"""
 WITH first_run AS {_last_attempts(5)},
 backlog AS (FROM {parsed("first_run")} WHERE http_status IS DISTINCT FROM 200 OR hours IS NULL),

@@ -2,7 +2,7 @@
 
 Spark's file sources pass over empty files and names that start with a dot or an underscore, and
 its file stream ignores a file that was overwritten. So the *listing* is a table of its own here:
-tasks make it, one folder each, and every listed file then gives exactly one object.
+tasks make it, and every listed file then gives exactly one object.
 """
 
 import logging
@@ -17,22 +17,22 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.types import StructType
 
 from airlattice.functions import exprs, quoted
 from airlattice.operators.responses import ARCHIVE_PREFIX
 from airlattice.runtime import stash_observed
+from airlattice.sources.listing import list_files_below
 from airlattice.sources.storage import Storage
 from airlattice.sources.task_files import open_uri, task_uri
 
 log = logging.getLogger(__name__)
 
-LISTING = "object_name string, size_bytes bigint, modified_ns bigint"
+BODY_DIGEST = "sha2(nvl(body, ''), 256)"
 BYTES_PER_TASK = 32 << 20
 
-_LISTED = pa.schema({"object_name": pa.string(), "size_bytes": "int64", "modified_ns": "int64"})
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 16 << 10
-_NAMES_PER_BATCH = 10_000
 _BODIES_PER_BATCH = 128
 # The longest name and the longest path that common file systems and object stores accept.
 _SEGMENT_BYTES, _PATH_BYTES = 255, 1024
@@ -50,54 +50,23 @@ class ExportReport:
     refused: DataFrame = field(repr=False)
 
 
-@dataclass
-class _Folder(InputPartition):
-    """One task's share of a listing: a folder below the root, with its subfolders or without."""
-
-    root: str
-    name: str
-    prefix: str
-    is_recursive: bool
-
-    def entries(self) -> Iterator[tuple[str, fs.FileInfo]]:
-        """What the folder holds under the prefix, with each name from the root on."""
-        system, root = open_uri(self.root)
-        path = posixpath.join(root, self.name).rstrip("/")
-        if system.get_file_info(path).type == fs.FileType.Directory:
-            selector = fs.FileSelector(path, allow_not_found=True, recursive=self.is_recursive)
-            for info in system.get_file_info(selector):
-                name = info.path.removeprefix(root).lstrip("/")
-                if name.startswith(self.prefix):
-                    yield name, info
-
-    def listing(self) -> Iterator[pa.RecordBatch]:
-        files = (
-            (name, info.size, info.mtime_ns)
-            for name, info in self.entries()
-            if info.is_file and name.endswith(".json")
-        )
-        for some in batched(files, _NAMES_PER_BATCH):
-            yield pa.record_batch(list(zip(*some, strict=True)), schema=_LISTED)
-
-
 class ArchiveSweeps(DataSource):
-    """A streaming source whose every batch is the whole listing of an archive at that time."""
+    """A streaming source that names one folder at every trigger, for a sweep to start from."""
 
     @classmethod
     def name(cls) -> str:
         return "archive_sweeps"
 
     def schema(self) -> str:
-        return LISTING
+        return "object_name string"
 
     def streamReader(self, schema: str) -> DataSourceStreamReader:
-        return _SweepReader(self.options["root"], self.options["prefix"])
+        return _SweepReader(self.options["folder"])
 
 
 @dataclass
 class _SweepReader(DataSourceStreamReader):
-    root: str
-    prefix: str
+    folder: str
 
     def initialOffset(self) -> dict:
         return {"swept_at": 0}
@@ -105,11 +74,11 @@ class _SweepReader(DataSourceStreamReader):
     def latestOffset(self) -> dict:
         return {"swept_at": time.time_ns()}
 
-    def partitions(self, start: dict, end: dict) -> list[_Folder]:
-        return _share_out(self.root, self.prefix)
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(self.folder)]
 
-    def read(self, partition: _Folder) -> Iterator[pa.RecordBatch]:
-        return partition.listing()
+    def read(self, partition: InputPartition) -> Iterator[tuple[str]]:
+        yield (partition.value,)
 
 
 def write_archive_files(objects: DataFrame, root: str, overwrite: bool = False) -> ExportReport:
@@ -134,7 +103,7 @@ def write_archive_files(objects: DataFrame, root: str, overwrite: bool = False)
     )
     files = (
         objects.groupBy("object_name")
-        .agg(*exprs("max(struct(updated_at, body)).body AS body"))
+        .agg(*exprs(f"max(struct(updated_at, {BODY_DIGEST}, body)).body AS body"))
         .join(folders.distinct(), "object_name", "left")
         .selectExpr("object_name", "binary(nvl(body, '')) AS body", f"nvl({reason}, clash) AS why")
     )
@@ -151,21 +120,14 @@ def write_archive_files(objects: DataFrame, root: str, overwrite: bool = False)
 
 def list_archive_files(spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
     """The ``LISTING`` of every ``.json`` file whose path below ``root`` starts with ``prefix``."""
-    folders = _share_out(task_uri(spark, root), prefix)
-
-    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for number in batch["id"].to_pylist():
-                yield from folders[number].listing()
+    start = spark.sql(f"SELECT {quoted(posixpath.dirname(prefix))} AS object_name")
+    return list_files_below(start, task_uri(spark, root), prefix)
 
-    return spark.range(0, len(folders), 1, len(folders)).mapInArrow(list_folders, LISTING)
 
-
-def sweep_archive_files(spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
-    """``list_archive_files`` as a stream that lists them anew at every trigger."""
-    options = {"root": task_uri(spark, root), "prefix": prefix}
+def sweep_archive_files(spark: SparkSession, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
+    """A stream whose every batch is the folder of ``prefix``, to give to ``list_files_below``."""
     spark.dataSource.register(ArchiveSweeps)
-    return spark.readStream.format(ArchiveSweeps.name()).options(**options).load()
+    return spark.readStream.load(format=ArchiveSweeps.name(), folder=posixpath.dirname(prefix))
 
 
 def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
@@ -173,13 +135,14 @@ def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
 
     The body is null if the file is not UTF-8, may not be read, or has gone since. Any other error
     fails the task, so that Spark tries again. Files are dealt out evenly whatever their folders.
+    Further columns of the listing pass through.
     """
     spark = listing.sparkSession
     address = task_uri(spark, root)
     listed, seen = stash_observed(listing, f"nvl(sum(size_bytes + {_OPENING_BYTES}), 0) AS work")
     tasks = max(seen.work // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
     files = listed.repartition(tasks, "object_name").mapInArrow(
-        lambda rows: _read(rows, address), f"{LISTING}, content binary"
+        lambda rows: _read(rows, address), StructType(list(listed.schema)).add("content", "binary")
     )
     return files.selectExpr(
         "* EXCEPT (content)",
@@ -194,16 +157,6 @@ def scan_raw_archive(spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFI
     return objects.select("object_name", "body", "updated_at")
 
 
-def _share_out(root: str, prefix: str) -> list[_Folder]:
-    """Go down from the prefix's folder to where the tree forks, usually into periods."""
-    shares, names = [], [posixpath.dirname(prefix)]
-    while len(names) == 1:
-        shares.append(_Folder(root, names[0], prefix, is_recursive=False))
-        entries = shares[-1].entries()
-        names = [name for name, info in entries if info.type == fs.FileType.Directory]
-    return shares + [_Folder(root, name, prefix, is_recursive=True) for name in names]
-
-
 def _read(listings: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
     system, root = open_uri(address)
 

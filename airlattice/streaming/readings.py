@@ -27,10 +27,12 @@ from airlattice.plans.requests import distinct_points
 from airlattice.runtime import stash_observed
 from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES, READINGS
 from airlattice.sources.archive import QUARANTINED_OBJECTS
-from airlattice.sources.archive_files import LISTING, read_listed_files, sweep_archive_files
+from airlattice.sources.archive_files import read_listed_files, sweep_archive_files
 from airlattice.sources.buckets import split_grown_months
+from airlattice.sources.listing import LISTING, list_files_below
 from airlattice.sources.readings import ReadingsTable, readings_layout
 from airlattice.sources.table import Layout
+from airlattice.sources.task_files import task_uri
 from airlattice.streaming.base import StreamJob, batch_mark, has_batch
 
 log = logging.getLogger(__name__)
@@ -135,11 +137,12 @@ class ArchiveFileIngest(StreamJob):
         self.quarantine = self._table("quarantine", QUARANTINED_OBJECTS)
 
     def sweeps(self) -> DataFrame:
-        """The stream of the folder's listings."""
-        return sweep_archive_files(self.spark, self._folder, self._prefix)
+        """The stream that has the folder listed anew at every trigger."""
+        return sweep_archive_files(self.spark, self._prefix)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.join(self.files_read.read(), batch.columns, "left_anti")
+        listing = list_files_below(batch, task_uri(self.spark, self._folder), self._prefix)
+        changed = listing.join(self.files_read.read(), listing.columns, "left_anti")
         readings = self._workspace.readings()
         staged = stage_objects(read_listed_files(changed, self._folder), readings, self._prefix)
         files, seen = staged.receipts(), staged.seen

@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyarrow import fs
 from pyspark.errors import StreamingQueryException
 
 from airlattice.cli import main
@@ -18,6 +19,7 @@ from airlattice.sources.archive_files import (
     read_listed_files,
     write_archive_files,
 )
+from airlattice.sources.listing import FILES_PER_TASK, _mounted_entries, _remote_entries
 from airlattice.sources.storage import Storage
 from airlattice.sources.task_files import pyarrow_uri
 from airlattice.streaming.readings import ArchiveFileIngest
@@ -56,11 +58,52 @@ def test_the_listing_keeps_what_file_sources_pass_over(spark, folder, put):
         put(name, "")
     put("folder.json/notes.txt", "")
     listing = list_archive_files(spark, str(folder))
-    assert listing.rdd.getNumPartitions() == 5
     expected = [(f"raw_responses/{name}", 0) for name in sorted(names)]
     assert rows_of(listing.drop("modified_ns")) == expected
 
 
+def tasks_behind(listing):
+    """How many tasks wrote rows of a stored listing."""
+    return listing.selectExpr("input_file_name()").distinct().count()
+
+
+def test_a_subtree_with_all_the_files_is_shared_between_tasks(spark, folder, put):
+    put("idle/notes.txt", "")
+    for period in range(6):
+        put(f"busy/year/{period}/1_2.json", "{}")
+    listing = list_archive_files(spark, str(folder))
+    assert listing.count() == 6
+    assert tasks_behind(listing) == min(6, spark.sparkContext.defaultParallelism)
+    assert list_archive_files(spark, str(folder), "raw_responses/busy/year/3").count() == 1
+    assert list_archive_files(spark, str(folder), "").count() == 6
+    assert list_archive_files(spark, str(folder / "absent")).count() == 0
+
+
+def test_a_crowded_folder_is_measured_by_all_tasks(spark, folder, put):
+    files = [put(f"a/{number}_0.json", "x" * (number % 3)) for number in range(FILES_PER_TASK + 500)]
+    listing = list_archive_files(spark, str(folder))
+    assert tasks_behind(listing) == 1 + spark.sparkContext.defaultParallelism
+    assert rows_of(listing) == sorted(
+        (str(file.relative_to(folder)), file.stat().st_size, file.stat().st_mtime_ns)
+        for file in files
+    )
+
+
+def test_a_name_that_is_not_text_is_listed_as_unreadable(spark, folder, put):
+    put(os.fsdecode(b"\xff.json"), "{}")
+    objects = read_listed_files(list_archive_files(spark, str(folder)), str(folder))
+    found = rows_of(objects.select("object_name", "size_bytes", "body"))
+    assert found == [("raw_responses/\\xff.json", 2, None)]
+
+
+def test_remote_stores_are_listed_like_mounted_disks(put):
+    put("a/1_2.json", "{}")
+    path = str(put(".empty.json", "").parent)
+    file, subfolder = sorted(_remote_entries(fs.LocalFileSystem(), path))
+    assert [file, ("a", None, None, subfolder[-1])] == sorted(_mounted_entries(path))
+    assert not list(_remote_entries(fs.LocalFileSystem(), f"{path}/.empty.json"))
+
+
 def test_a_file_that_vanishes_after_the_listing_is_still_an_object(spark, folder, put):
     files = [put("1_2.json", "{}"), put("3_4.json", "{}")]
     listing = stash(list_archive_files(spark, str(folder)))
