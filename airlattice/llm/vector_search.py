@@ -1,25 +1,37 @@
 """Approximate search for the largest inner products, with one small-world graph per shard.
 
 The index is a plain table with one row of flat arrays per shard, so it can be stored and used
-again. Queries go to every shard in blocks, and the shards' best are merged.
+again. Shards belong to cells of similar directions. Queries go in blocks to the shards of their
+nearest cells, and the shards' best are merged.
+
+How far a query must go depends on the data, so it is measured: a few pilot queries search every
+shard, and show how many rows lay ahead of their neighbours. Clustered vectors need a few cells at
+any size. Vectors without structure need nearly all, and get them.
 """
 
+import logging
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Row, Window
 from pyspark.sql import functions as F
 
 from airlattice.llm.batches import flat_values, list_array, offsets_of, ranges, run_offsets
 from airlattice.llm.hnsw import Graph
+from airlattice.llm.vector_cells import fit_centroids, nearest_cells, sample_vectors, visit_cells
 from airlattice.operators.joins import broadcast_if_small
-from airlattice.runtime import stash
+from airlattice.runtime import stash, stash_observed
+
+log = logging.getLogger(__name__)
 
-INDEX = (
-    "dimensions int, shard int, vectors array<double>, layer_sizes array<int>, "
-    "neighbours array<int>, copies array<int>, ids array<bigint>"
+_CELL = ["dimensions", "cell"]
+_GRAPHS = (
+    "dimensions int, cell int, shard int, size bigint, vectors array<double>, "
+    "layer_sizes array<int>, neighbours array<int>, copies array<int>, ids array<bigint>"
 )
+_FOUND = "query_id bigint, dimensions int, ahead bigint, vec_id bigint, score double"
 
 
 def build_index(
@@ -29,28 +41,40 @@ def build_index(
     shard_rows: int = 8192,
     degree: int = 16,
     beam: int = 64,
+    shards_per_cell: int = 4,
+    sample_rows: int = 65_536,
 ) -> DataFrame:
-    """Index every usable row, in shards of about ``shard_rows`` that are dealt by a hash.
+    """Index every usable row, in shards of up to about ``shard_rows``.
+
+    There is a cell for every ``shards_per_cell`` shards, as far as a sample of ``sample_rows`` can
+    fit centroids. Within a cell rows are dealt by a hash, so a crowded one only gets more shards.
 
     Rows take no part if their key is null, or their vector is null, empty or zero, or holds a
     null or a value that is not finite. Vectors of each length get shards of their own. Equal
     vectors in a shard share one node, and a repeated row counts once. Other columns are ignored,
     and an empty table gives an empty index.
     """
-    if degree < 2 or min(shard_rows, beam) < 1:
-        raise ValueError("degree must be at least 2, and shard_rows and beam positive")
+    if degree < 2 or min(shard_rows, beam, shards_per_cell, sample_rows) < 1:
+        raise ValueError("degree must be at least 2, and the other sizes positive")
     rows = _usable(vectors, key, vector)
-    counts = rows.groupBy("dimensions").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    counts = stash(counts)
-    lengths, shards = counts.agg(F.count("*"), F.sum("shards")).first()
-    dealt = rows.join(broadcast_if_small(counts, lengths), "dimensions").withColumn(
+    placed = rows.withColumn("cell", F.lit(0))
+    cells, seen = _count_shards(placed, shard_rows)
+    wanted = cells.selectExpr("dimensions", f"shards div {shards_per_cell} AS cells")
+    centroids = cells.selectExpr(*_CELL, "CAST(NULL AS array<float>) AS centroid")
+    if seen.most_shards // shards_per_cell > 1:
+        wanted = broadcast_if_small(wanted.where("cells > 1"), seen.cells)
+        centroids = stash(fit_centroids(rows.join(wanted, "dimensions"), sample_rows))
+        placed = stash(nearest_cells(rows, centroids))
+        cells, seen = _count_shards(placed, shard_rows)
+    dealt = placed.join(broadcast_if_small(cells, seen.cells), _CELL).withColumn(
         "shard", F.pmod(F.xxhash64("id", "vector"), "shards").cast("int")
     )
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(shard, degree, beam)
 
-    return _grouped(dealt, shards or 1, "dimensions", "shard").applyInArrow(build, INDEX)
+    graphs = _grouped(dealt, seen.shards, *_CELL, "shard").applyInArrow(build, _GRAPHS)
+    return graphs.join(broadcast_if_small(centroids, seen.cells), _CELL, "left")
 
 
 def search_index(
@@ -62,6 +86,8 @@ def search_index(
     beam: int = 128,
     block_rows: int = 4096,
     skip_own_key: bool = True,
+    coverage: float = 0.98,
+    pilot_queries: int = 256,
 ) -> DataFrame:
     """Each query's best ``neighbours`` found: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -70,28 +96,72 @@ def search_index(
     own length, and gets all of them if there are fewer than wanted. Queries that ``build_index``
     would leave out get no rows, and those that share a key are ranked together. Other columns are
     ignored, and an empty index or an empty table of queries gives no rows.
+
+    Queries go as far as it takes to reach the share ``coverage`` of the neighbours that a sample
+    of ``pilot_queries`` finds in all shards. With a ``coverage`` of 1 they go everywhere.
     """
+    if not 0 < coverage <= 1 or pilot_queries < 1:
+        raise ValueError("coverage must be above 0 and at most 1, and pilot_queries positive")
     asked = _usable(queries, key, vector).distinct()
-    blocks = max(1, math.ceil(asked.count() / block_rows))
-    shards = stash(index.select("dimensions", "shard"))
-    shard_count = shards.count()
-    visits = asked.withColumn("block", F.pmod(F.xxhash64("id", "vector"), F.lit(blocks))).join(
-        broadcast_if_small(shards, shard_count), "dimensions"
-    )
-    graphs = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, neighbours, max(beam, 2 * neighbours), skip_own_key)
 
-    meetings = (max(1, shard_count * blocks), "dimensions", "shard", "block")
+    cells, seen = stash_observed(
+        index.where("centroid IS NOT NULL")
+        .groupBy(*_CELL, "centroid")
+        .agg(F.sum("size").alias("size")),
+        "count(*) AS cells",
+    )
+    visits = asked.selectExpr("*", "0 AS cell", "0L AS ahead")
+    if seen.cells:
+        reach = {}
+        if coverage < 1:
+            everywhere = visit_cells(sample_vectors(asked, pilot_queries), cells, {})
+            piloted = _best_found(index, everywhere, search, neighbours, block_rows)
+            needed = F.greatest(F.percentile("ahead", coverage), F.lit(neighbours))
+            reach = dict(piloted.groupBy("dimensions").agg(needed).collect())
+        visits = visit_cells(asked, cells, reach)
+    best = _best_found(index, visits, search, neighbours, block_rows)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _count_shards(rows: DataFrame, shard_rows: int) -> tuple[DataFrame, Row]:
+    return stash_observed(
+        rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / shard_rows).alias("shards")),
+        "count(*) AS cells",
+        "nvl(sum(shards), 1) AS shards",
+        "nvl(max(shards), 0) AS most_shards",
+    )
+
+
+def _best_found(
+    index: DataFrame, visits: DataFrame, search: Callable, neighbours: int, block_rows: int
+) -> DataFrame:
+    """Search each visited cell's shards. A graph is copied once per block of its own visitors."""
+    visits = stash(visits)
+    visitors = visits.groupBy(*_CELL).count()
+    visitors = visitors.selectExpr("*", f"ceil(count / {block_rows}) AS blocks")
+    shards, seen = stash_observed(
+        index.select(*_CELL, "shard").join(visitors, _CELL),
+        "count(*) AS shards",
+        "nvl(sum(blocks), 1) AS meetings",
+        "nvl(sum(count), 0) AS searches",
+    )
+    log.info("%d searches in %d shards", seen.searches, seen.shards)
+    shards = broadcast_if_small(shards.drop("count"), seen.shards)
+    block = F.pmod(F.xxhash64("id", "vector"), "blocks")
+    blocks = visits.join(shards, _CELL).withColumn("block", block)
+    graphs = index.drop("centroid").join(shards, [*_CELL, "shard"])
+    graphs = graphs.selectExpr("*", "explode(sequence(0L, blocks - 1)) AS block")
+    meetings = (seen.meetings, *_CELL, "shard", "block")
     found = (
-        _grouped(visits, *meetings)
-        .cogroup(_grouped(graphs, *meetings))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score double")
+        _grouped(blocks, *meetings)
+        .cogroup(_grouped(graphs.toDF(*graphs.columns), *meetings))
+        .applyInArrow(search, _FOUND)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= neighbours)
+    return found.withColumn("rank", rank).where(F.col("rank") <= neighbours)
 
 
 def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
@@ -126,13 +196,15 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
         "ids": members[1],
     }
     lists = {name: list_array(values, [len(values)]) for name, values in arrays.items()}
-    return pa.table({"dimensions": rows["dimensions"][:1], "shard": rows["shard"][:1], **lists})
+    place = {name: rows[name][:1] for name in (*_CELL, "shard")}
+    return pa.table({**place, "size": [members.shape[1]], **lists})
 
 
 def _search_shard(
     block: pa.Table, shard: pa.Table, wanted: int, beam: int, skip_own_key: bool
 ) -> pa.Table:
-    schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+    asker = {"query_id": pa.int64(), "dimensions": pa.int32(), "ahead": pa.int64()}
+    schema = pa.schema(asker | {"vec_id": pa.int64(), "score": pa.float64()})
     if not len(block):
         return schema.empty_table()
     vectors, sizes, links, copies, ids = (
@@ -155,4 +227,5 @@ def _search_shard(
     if skip_own_key:
         order = order[found[order] != query_ids[query[order]]]
     best = order[ranges(0, np.diff(run_offsets(query[order]))) < wanted]
-    return pa.table([query_ids[query[best]], found[best], score[best]], schema=schema)
+    askers = block.select(["id", "dimensions", "ahead"]).take(query[best])
+    return pa.table([*askers.columns, found[best], score[best]], schema=schema)

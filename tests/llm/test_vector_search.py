@@ -52,6 +52,28 @@ def test_shards_and_blocks_merge_to_the_best_of_all(spark, as_if_huge):
     assert all(score == np.cumsum(exact[a] * exact[b])[-1] for a, _, b, score in found)
 
 
+@pytest.mark.parametrize(("kind", "most_visited"), [("clustered", 0.4), ("even", 1)])
+def test_queries_go_only_as_far_as_the_data_requires(spark, caplog, kind, most_visited):
+    vectors = shaped(kind, 3000, 16).astype(np.float32)
+    # A third of the rows are copies, and two rows of another length have no centroid.
+    vectors[::3] = vectors[0]
+    others = [(3002, [1.0, 2.0]), (3003, [3.0, 4.0])]
+    rows = spark.createDataFrame([*enumerate(vectors.tolist()), *others], VECTORS)
+    index = stash(build_index(rows, shard_rows=100, shards_per_cell=1))
+    shards, indexed, largest = index.selectExpr("count(*)", "sum(size(ids))", "max(size)").first()
+    assert indexed == 3002 and largest < 140
+
+    with caplog.at_level("INFO", "airlattice.llm.vector_search"):
+        nearest = search_index(index, rows.where("vec_id % 19 = 0"), pilot_queries=40)
+    *found, other = rows_of(nearest)
+    best = brute_force.nearest(range(3000), vectors, range(0, 3000, 19), 20)
+    assert other == (3002, 1, 3003, 11.0)
+    assert [row[:2] for row in found] == [(query, n) for query in best for n in range(1, 21)]
+    assert np.mean([vec_id in best[query] for query, _, vec_id, _ in found]) >= 0.95
+    searches = caplog.records[-1].args[0]
+    assert searches <= most_visited * shards * len(best)
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [(1, [1.0, 0.0]), (3, [2.0, 5.0]), *[(2, [2.0, 1.0])] * 2, (4, [-3e38, 0.0])]
