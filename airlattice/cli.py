@@ -25,7 +25,7 @@ from airlattice.sources.buckets import split_grown_months
 from airlattice.sources.history import HistoryService, RecordedService
 from airlattice.sources.live_history import HttpTransport, LiveService
 from airlattice.sources.point_lists import read_point_list, read_upload_folder, scan_upload_folder
-from airlattice.sources.shards import damaged_shards, join_shards
+from airlattice.sources.shards import KEPT_PUBLICATIONS, damaged_shards, join_shards, shard_versions
 from airlattice.sources.snapshot import read_snapshot
 from airlattice.sources.table import ConcurrentWriteError
 from airlattice.streaming.alerts import PoorAirAlerts
@@ -216,7 +216,10 @@ def _uploads(args: Args) -> None:
 
 def _top(args: Args) -> None:
     """Show the best locations of the published map."""
-    locations = publish.published_locations(_workspace(args))
+    if args.publication is None:
+        locations = publish.published_locations(_workspace(args))
+    else:
+        locations = publish.earlier_locations(_workspace(args), args.publication)
     _emit(map_markers(locations, args.percent, args.timeframe).orderBy("location_rank"), args)
 
 
@@ -228,6 +231,13 @@ def _join(args: Args) -> None:
     join_shards(workspace.spark, workspace.shards_folder, workspace.snapshot_path)
 
 
+def _expired(args: Args) -> None:
+    """List the shard files that none of the latest publications names. Nothing is removed."""
+    workspace = _workspace(args)
+    versions = shard_versions(workspace.spark, workspace.shards_folder, args.keep)
+    _emit(versions.where("is_expired").selectExpr("explode(files) AS file", "since", "until"), args)
+
+
 def _stale(args: Args) -> None:
     """List the entries in which a published map differs from the readings."""
     workspace = _workspace(args)
@@ -326,6 +336,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_refresh, stored)
     command(_join, stored)
+    command(_expired, stored, emitting).add_argument("--keep", type=int, default=KEPT_PUBLICATIONS)
     command(_stale, stored, emitting).add_argument("--document", help="else the workspace's map")
     command(_adopt, stored).add_argument("--readings", required=True, help="Parquet to copy")
 
@@ -369,6 +380,7 @@ def _parser() -> argparse.ArgumentParser:
     options = command(_top, stored, emitting)
     options.add_argument("--timeframe", default=schemas.ALL_TIME)
     options.add_argument("--percent", type=int, default=DEFAULT_TOP_PERCENT)
+    options.add_argument("--publication", type=int, help="an earlier one of the shards")
 
     options = command(_query, emitting)
     options.add_argument("name", choices=all_queries(), metavar="name")

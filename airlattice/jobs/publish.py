@@ -12,7 +12,14 @@ from airlattice.jobs.workspace import Workspace
 from airlattice.operators.map_views import GEO_LINK, marker_layers
 from airlattice.operators.stats import combined_stats
 from airlattice.runtime import stash, tidy_scratch
-from airlattice.sources.shards import ShardReport, publish_shards, read_index, read_shards
+from airlattice.sources.shards import (
+    ShardReport,
+    damaged_shards,
+    publish_shards,
+    read_index,
+    read_shards,
+    shards_as_of,
+)
 from airlattice.sources.snapshot import publish_lines, publish_snapshot, read_lines, read_snapshot
 from airlattice.sources.table import Layout
 
@@ -61,6 +68,15 @@ def published_locations(workspace: Workspace) -> DataFrame:
     return read_snapshot(workspace.spark, workspace.snapshot_path).locations
 
 
+def earlier_locations(workspace: Workspace, publication: int) -> DataFrame:
+    """``published_locations`` at an earlier publication of the shards, if that is still whole."""
+    spark, folder = workspace.spark, workspace.shards_folder
+    entries = stash(shards_as_of(spark, folder, publication))
+    if lost := damaged_shards(spark, folder, entries).first():
+        raise FileNotFoundError(f"publication {publication} has lost its shard {lost.geohash}")
+    return read_shards(entries.select("files"), folder)
+
+
 def publish_marker_layers(
     workspace: Workspace, timeframe: str | None = None, link_template: str = GEO_LINK
 ) -> DataFrame:

@@ -61,7 +61,7 @@ def publish_changed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     records, folder = load(spark, data_dir, "staged_records"), workspace.shards_folder
     publish.update_snapshot(workspace, PUBLISHED_AT)
     indexes = spark.createDataFrame([], f"{shards.INDEX_ENTRY}, run_id bigint, is_written boolean")
-    for run_id in records.selectExpr("sort_array(collect_set(run_id))").first()[0]:
+    for run_id in _run_ids(records):
         load_records(records.where(f"run_id = {run_id}L"), workspace.readings())
         edition = publish.update_snapshot(workspace, PUBLISHED_AT).edition
         entries = shards.read_index(spark, folder).shards
@@ -82,6 +82,26 @@ def publish_changed_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shard_retention(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFrame:
+    """List the shard versions that three publications leave, and those that may be removed.
+
+    The map is published as stored, after the first staged run, and after all the others.
+    """
+    workspace = stocked_workspace(spark, data_dir, "shards")
+    records, folder = load(spark, data_dir, "staged_records"), workspace.shards_folder
+    publish.update_snapshot(workspace, PUBLISHED_AT)
+    first_run = min(_run_ids(records), default=0)
+    for runs in (f"run_id = {first_run}L", f"run_id > {first_run}L"):
+        load_records(records.where(runs), workspace.readings())
+        publish.update_snapshot(workspace, PUBLISHED_AT)
+    totals = ("count(*) AS location_count", f"sum(stats['{ALL_TIME}'].point_count) AS point_count")
+    return (
+        shards.read_shards(stash(shards.shard_versions(spark, folder, keep)), folder)
+        .groupBy("geohash", "since", "until", "is_expired")
+        .agg(*exprs(*totals))
+    )
+
+
 def stale_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the map on one line, and list its entries that the staged records make stale."""
     path, readings = empty_workspace(spark).snapshot_path, load(spark, data_dir, "readings")
@@ -134,6 +154,10 @@ def location_popup_report(
     return map_views.format_location_report(listed, link_template)
 
 
+def _run_ids(records: DataFrame) -> list[int]:
+    return records.selectExpr("sort_array(collect_set(run_id))").first()[0]
+
+
 def _published_lines(spark: SparkSession, data_dir: str) -> Workspace:
     workspace = empty_workspace(spark, "lines")
     publish.refresh_snapshot(workspace, PUBLISHED_AT, load(spark, data_dir, "readings"))

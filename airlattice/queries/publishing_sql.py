@@ -99,6 +99,24 @@ SELECT run_id, {geohash(5)} AS geohash, count(*) AS location_count,
     bool_or(has_gained) AS is_written
 FROM located GROUP BY ALL"""
 
+_STAGED_BY_PUBLICATION = f"""(
+    SELECT *, if(run_id = (SELECT min(run_id) FROM staged_records), 2, 3) AS publication
+    FROM {CLEAN_STAGED})"""
+
+SHARD_RETENTION = f"""
+WITH arrivals AS (
+    SELECT *, 1 AS publication FROM readings UNION ALL
+    SELECT {READING_COLUMNS}, publication
+    FROM {inserts(_STAGED_BY_PUBLICATION, first_by="publication")}),
+measured AS (SELECT *, {geohash(5)} AS geohash FROM arrivals WHERE aqi IS NOT NULL),
+versions AS (
+    SELECT *, lead(since) OVER (PARTITION BY geohash ORDER BY since) AS until
+    FROM (SELECT DISTINCT geohash, publication::BIGINT AS since FROM measured))
+SELECT geohash, since, until, coalesce(until <= 2, false) AS is_expired,
+    count(DISTINCT (latitude, longitude)) AS location_count, count(*) AS point_count
+FROM versions JOIN measured USING (geohash) WHERE publication <= since
+GROUP BY geohash, since, until"""
+
 STALE_MAP_ENTRIES = f"""
 WITH loaded AS (FROM readings UNION ALL SELECT {READING_COLUMNS} FROM {inserts(CLEAN_STAGED)})
 SELECT timeframe, latitude, longitude, if(shown.sort_key IS NULL, 'missing', 'outdated') AS flaw,

@@ -7,6 +7,10 @@ A shard holds one JSON line per location. The index has the header of the single
 every shard, its ``digest`` and its ``files``. Files are never changed, so a viewer may cache them
 for ever. New ones go to a new edition and the index is replaced last, so whenever a job stops, the
 index names only shards that match their digests.
+
+Publications are numbered from 1. An entry tells ``since`` which it is in force, so a returning
+viewer fetches only the newer ones. Entries that leave the index go to the table ``retired``, which
+thus grows with the changes, not with the map. The two together give every earlier index.
 """
 
 import posixpath
@@ -15,21 +19,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.functions import exprs
+from airlattice.functions import exprs, quoted
 from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.map_views import PUBLISHED_MEASURES, nest_stats_by_location, unnest_stats
 from airlattice.operators.stats import geohash_locations
-from airlattice.runtime import stash_observed, tidy_scratch
+from airlattice.runtime import meanwhile, stash_observed, tidy_scratch
 from airlattice.schemas import LOCATION
 from airlattice.sources.json_lists import read_list_document, write_list_document
 from airlattice.sources.snapshot import HEADER, LOCATION_ENTRY, map_header, published_figures
 from airlattice.sources.storage import Storage
+from airlattice.sources.table import Layout, ParquetTable
 
 # Five characters make areas of about five by five kilometres.
 AREA_LENGTH = 5
-INDEX_ENTRY = "geohash string, digest string, files array<string>"
+INDEX_ENTRY = "geohash string, digest string, files array<string>, since bigint"
+KEPT_PUBLICATIONS = 3
+NAMED_FILES = 10_000
 
 _INDEX = "index.json"
+_RETIRED = Layout(f"{INDEX_ENTRY}, until bigint", "publication", "until")
 _FILE = "substring_index(_metadata.file_path, '/', -3) AS file"
 
 
@@ -44,10 +52,11 @@ class ShardReport:
 
 @dataclass(frozen=True)
 class ShardIndex:
-    """A publication's ``HEADER``, and one ``INDEX_ENTRY`` per shard."""
+    """A publication's ``HEADER``, one ``INDEX_ENTRY`` per shard, and its number or else 0."""
 
     header: dict
     shards: DataFrame
+    publication: int
 
 
 @tidy_scratch()
@@ -59,21 +68,33 @@ def publish_shards(stats: DataFrame, folder: str, generated_at: datetime) -> Sha
     """
     spark, storage = stats.sparkSession, Storage(stats.sparkSession, folder)
     rounded, totals = published_figures(stats)
-    before = spark.createDataFrame([], INDEX_ENTRY).limit(0)
+    before, number = spark.createDataFrame([], INDEX_ENTRY).limit(0), 1
     if storage.exists(f"{folder}/{_INDEX}"):
-        before = read_index(spark, folder).shards
+        index = read_index(spark, folder)
+        before, number = index.shards, index.publication + 1
+    due = shard_digests(rounded).selectExpr("*", "true AS is_due")
     shards, seen = stash_observed(
-        shard_digests(rounded).join(before, ["geohash", "digest"], "left"),
-        "count(*) AS shards",
+        due.join(before, ["geohash", "digest"], "full"),
+        "count(is_due) AS shards",
         "count_if(files IS NULL) AS changed",
+        "count_if(is_due IS NULL) AS retired",
     )
-    entries = shards.where("files IS NOT NULL")
-    with storage.new_folder(folder, "edition-", keep=True) as edition:
+
+    def retire() -> None:
+        # This also replaces whatever a stopped publication noted under the same number.
+        table, own = _retired(spark, folder), {str(number)}
+        if seen.retired or own <= table.partitions():
+            leaving = shards.where("is_due IS NULL").selectExpr("*", f"{number} AS until")
+            table.replace_partitions(leaving, own)
+
+    entries = shards.where("is_due AND files IS NOT NULL").drop("is_due")
+    with storage.new_folder(folder, "edition-", keep=True) as edition, meanwhile(spark, retire):
         if seen.changed:
-            changed = broadcast_if_small(shards.where("files IS NULL").drop("files"), seen.changed)
-            rows = geohash_locations(rounded, AREA_LENGTH).join(changed, "geohash", "left_semi")
-            entries = entries.unionByName(_write_shards(rows, edition).join(changed, "geohash"))
-    header = map_header(generated_at, totals.timeframes)
+            new = shards.where("files IS NULL").select("geohash", "digest")
+            new = broadcast_if_small(new.selectExpr("*", f"{number}L AS since"), seen.changed)
+            rows = geohash_locations(rounded, AREA_LENGTH).join(new, "geohash", "left_semi")
+            entries = entries.unionByName(_write_shards(rows, edition).join(new, "geohash"))
+    header = map_header(generated_at, totals.timeframes) | {"publication": number}
     write_list_document(header, "shards", entries, seen.shards, ["geohash"], f"{folder}/{_INDEX}")
     return ShardReport(seen.shards, seen.changed, posixpath.basename(edition))
 
@@ -96,27 +117,60 @@ def shard_digests(figures: DataFrame) -> DataFrame:
 
 def read_index(spark: SparkSession, folder: str) -> ShardIndex:
     """The publication in force. Later ones change neither this index nor the files it names."""
-    header, shards = read_list_document(spark, f"{folder}/{_INDEX}", HEADER, "shards", INDEX_ENTRY)
+    path, known = f"{folder}/{_INDEX}", f"{HEADER}, publication bigint"
+    header, shards = read_list_document(spark, path, known, "shards", INDEX_ENTRY)
     fields = {name: header[name] for name in ("version", "generated_at_utc", "timeframes")}
-    return ShardIndex(fields, shards.drop("position"))
+    return ShardIndex(fields, shards.drop("position").fillna({"since": 0}), header.publication or 0)
+
+
+def shard_versions(spark: SparkSession, folder: str, keep: int = KEPT_PUBLICATIONS) -> DataFrame:
+    """Every ``INDEX_ENTRY`` ever published, with the publication ``until`` which it was in force.
+
+    That is null for those in force now. A version ``is_expired`` if none of the last ``keep``
+    publications names it. No later one will, so its files may be removed even while jobs run.
+    """
+    if keep < 1:
+        raise ValueError("the publication in force must be kept")
+    index = read_index(spark, folder)
+    is_expired = f"coalesce(until <= {index.publication - keep + 1}, false) AS is_expired"
+    return _versions(index, folder).selectExpr("*", is_expired)
+
+
+def shards_as_of(spark: SparkSession, folder: str, publication: int) -> DataFrame:
+    """The index entries of an earlier publication, from which ``read_shards`` gives its map."""
+    index = read_index(spark, folder)
+    if not 1 <= publication <= index.publication:
+        raise ValueError(f"{folder} has the publications 1 to {index.publication}")
+    was_in_force = f"since <= {publication} AND (until IS NULL OR until > {publication})"
+    return _versions(index, folder).where(was_in_force).drop("until")
 
 
 def read_shards(entries: DataFrame, folder: str) -> DataFrame:
-    """The locations in the ``files`` of some index entries, each with its entry's other columns."""
+    """The locations in the ``files`` of some index entries, each with its entry's other columns.
+
+    Their editions also hold retired shards, which may go at any time. Up to ``NAMED_FILES`` are
+    named to the scan, so that it opens no others. Beyond that it reads those editions whole.
+    """
     spark, files = entries.sparkSession, entries.selectExpr("*", "explode(files) AS file")
-    editions = files.selectExpr("collect_set(split_part(file, '/', 1))").first()[0]
-    lines = spark.read.json(
+    named = [row.file for row in files.select("file").take(NAMED_FILES + 1)]
+    if len(named) <= NAMED_FILES:
+        editions = sorted({name.partition("/")[0] for name in named})
+        is_wanted = f"file IN ({', '.join(map(quoted, named)) or 'NULL'})"
+    else:
+        editions = files.selectExpr("collect_set(split_part(file, '/', 1))").first()[0]
+        is_wanted = "true"
+    lines = spark.read.option("ignoreMissingFiles", True).json(
         [f"{folder}/{edition}" for edition in editions],
         schema=LOCATION_ENTRY,
         mode="FAILFAST",
         recursiveFileLookup=True,
     )
-    return lines.selectExpr("*", _FILE).join(files, "file").drop("file", "files")
+    return lines.selectExpr("*", _FILE).where(is_wanted).join(files, "file").drop("file", "files")
 
 
-def damaged_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The index entries whose files are missing or do not match their digest."""
-    entries = read_index(spark, folder).shards
+def damaged_shards(spark: SparkSession, folder: str, entries: DataFrame | None = None) -> DataFrame:
+    """The entries, by default of the index, whose files are missing or unlike their digest."""
+    entries = read_index(spark, folder).shards if entries is None else entries
     found = shard_digests(unnest_stats(read_shards(entries, folder)))
     return entries.join(found, ["geohash", "digest"], "left_anti")
 
@@ -130,6 +184,17 @@ def join_shards(spark: SparkSession, folder: str, path: str) -> None:
     write_list_document(index.header, "locations", entries, seen.rows, LOCATION, path)
 
 
+def _retired(spark: SparkSession, folder: str) -> ParquetTable:
+    return ParquetTable(spark, f"{folder}/retired", _RETIRED)
+
+
+def _versions(index: ShardIndex, folder: str) -> DataFrame:
+    """Only the index says that a publication took place. Later retirements do not count yet."""
+    retired = _retired(index.shards.sparkSession, folder).read()
+    past = retired.where(f"until <= {index.publication}")
+    return past.unionByName(index.shards, allowMissingColumns=True)
+
+
 def _write_shards(figures: DataFrame, edition: str) -> DataFrame:
     """Write each area's locations, and return its ``files``. A crowded area may get several."""
     lines = geohash_locations(nest_stats_by_location(figures), AREA_LENGTH)

@@ -80,7 +80,7 @@ def test_a_subtree_with_all_the_files_is_shared_between_tasks(spark, folder, put
 
 
 def test_a_crowded_folder_is_measured_by_all_tasks(spark, folder, put):
-    files = [put(f"a/{number}_0.json", "x" * (number % 3)) for number in range(FILES_PER_TASK + 500)]
+    files = [put(f"a/{n}_0.json", "x" * (n % 3)) for n in range(FILES_PER_TASK + 500)]
     listing = list_archive_files(spark, str(folder))
     assert tasks_behind(listing) == 1 + spark.sparkContext.defaultParallelism
     assert rows_of(listing) == sorted(

@@ -88,3 +88,55 @@ def test_a_stop_leaves_shards_that_match_their_digests(spark, sharded, readings,
     Path(sharded.shards_folder, index["shards"][0]["files"][0]).unlink()
     with pytest.raises(SystemExit, match="00000 does not match"):
         main(["join", sharded.root])
+
+
+def versions_of(workspace, keep):
+    versions = shards.shard_versions(workspace.spark, workspace.shards_folder, keep)
+    return rows_of(versions.select("since", "until", "is_expired"))
+
+
+def test_earlier_maps_read_back_until_their_expired_files_go(spark, sharded, readings, tmp_path):
+    def shown(publication):
+        locations = publish.earlier_locations(sharded, publication)
+        return rows_of(locations.selectExpr("latitude", "stats['All Time'].p50_aqi AS p50"))
+
+    # One area stays as it is. The other changes and then leaves the map.
+    steady, changing = readings(POINTS[:1]), POINTS[2:3]
+    for other in (readings(changing), readings(changing, aqi=60), readings([])):
+        publish.refresh_snapshot(sharded, NOW, steady.union(other))
+    assert versions_of(sharded, keep=2) == [(1, 2, True), (1, None, False), (2, 3, False)]
+    assert shown(1) == [(10.0, 50), (11.0, 50)]
+
+    main(["expired", sharded.root, "--keep", "2", "--output", str(tmp_path / "expired")])
+    ((file, *_),) = rows_of(spark.read.parquet(str(tmp_path / "expired")))
+    Path(sharded.shards_folder, file).unlink()
+    assert shown(2) == [(10.0, 50), (11.0, 60)]
+    with pytest.raises(SystemExit, match="publication 1 has lost"):
+        main(["top", sharded.root, "--publication", "1"])
+    with pytest.raises(ValueError, match="1 to 3"):
+        shown(4)
+
+
+def test_a_stopped_publication_retires_nothing(sharded, readings, monkeypatch):
+    publish.refresh_snapshot(sharded, NOW, readings(POINTS[:1]))
+    with monkeypatch.context() as patches, pytest.raises(AttributeError, match="move_over"):
+        patches.delattr(Storage, "move_over")
+        publish.refresh_snapshot(sharded, NOW, readings(POINTS[:1], aqi=60))
+    assert versions_of(sharded, keep=1) == [(1, None, False)]
+    publish.refresh_snapshot(sharded, NOW, readings(POINTS[:1]))
+    assert index_of(sharded)["publication"] == 2
+    assert versions_of(sharded, keep=1) == [(1, None, False)]
+
+
+@pytest.mark.parametrize("named_files", [shards.NAMED_FILES, 0], ids=["named", "whole"])
+def test_a_reader_does_not_depend_on_retired_files(sharded, readings, monkeypatch, named_files):
+    monkeypatch.setattr(shards, "NAMED_FILES", named_files)
+    publish.refresh_snapshot(sharded, NOW, readings(POINTS))
+    retired = Path(sharded.shards_folder, index_of(sharded)["shards"][0]["files"][0])
+    publish.refresh_snapshot(sharded, NOW, readings(POINTS[:3]))
+    locations = publish.published_locations(sharded)
+    if named_files:
+        retired.write_text("damaged on purpose")
+    else:
+        retired.unlink()
+    assert rows_of(locations.drop("stats")) == POINTS[:3]
