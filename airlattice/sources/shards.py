@@ -23,7 +23,7 @@ from airlattice.functions import exprs, quoted
 from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.map_views import PUBLISHED_MEASURES, nest_stats_by_location, unnest_stats
 from airlattice.operators.stats import geohash_locations
-from airlattice.runtime import meanwhile, stash_observed, tidy_scratch
+from airlattice.runtime import stash_observed, tidy_scratch
 from airlattice.schemas import LOCATION
 from airlattice.sources.json_lists import read_list_document, write_list_document
 from airlattice.sources.snapshot import HEADER, LOCATION_ENTRY, map_header, published_figures
@@ -79,16 +79,13 @@ def publish_shards(stats: DataFrame, folder: str, generated_at: datetime) -> Sha
         "count_if(files IS NULL) AS changed",
         "count_if(is_due IS NULL) AS retired",
     )
-
-    def retire() -> None:
-        # This also replaces whatever a stopped publication noted under the same number.
-        table, own = _retired(spark, folder), {str(number)}
-        if seen.retired or own <= table.partitions():
-            leaving = shards.where("is_due IS NULL").selectExpr("*", f"{number} AS until")
-            table.replace_partitions(leaving, own)
-
+    # This also replaces whatever a stopped publication noted under the same number.
+    retired, own = _retired(spark, folder), {str(number)}
+    if seen.retired or own <= retired.partitions():
+        leaving = shards.where("is_due IS NULL").selectExpr("*", f"{number} AS until")
+        retired.replace_partitions(leaving, own)
     entries = shards.where("is_due AND files IS NOT NULL").drop("is_due")
-    with storage.new_folder(folder, "edition-", keep=True) as edition, meanwhile(spark, retire):
+    with storage.new_folder(folder, "edition-", keep=True) as edition:
         if seen.changed:
             new = shards.where("files IS NULL").select("geohash", "digest")
             new = broadcast_if_small(new.selectExpr("*", f"{number}L AS since"), seen.changed)
