@@ -17,22 +17,20 @@ def strict_object(text: str, fields: str, read_depth: int = 8) -> str:
     or displaces a seal. Spark also refuses over 1,000 levels, so a refused text is tried once
     more with everything below ``read_depth`` hoisted out.
     """
-    seal = f"""concat('{{"_seal":', xxhash64({text}))"""
-    after = f"concat(',', {seal}, ',\"_hoisted\":[0')"
+    after = _after(text)
     middle = f"if(hoist, {_hoisted(text, after, read_depth)}, concat({text}, {after}))"
-    parsed = f"""from_json(
-        concat('{{"_items":[', {seal}, '}},', {middle}, ']}}]}}'),
-        '_items array<struct<_seal bigint, {fields}>>, _corrupt string', {_OPTIONS})"""
-    intact = f"""list._corrupt IS NULL AND size(list._items) = 3
-        AND get(list._items, 0)._seal = xxhash64({text})
-        AND get(list._items, 2)._seal = xxhash64({text})"""
-    attempt = f"transform(array({parsed}), list -> if({intact}, get(list._items, 1), NULL))[0]"
+    attempt = _sealed(text, middle, fields)
     openings = f"octet_length({text}) - octet_length(replace(replace({text}, '['), '{{'))"
     may_help = f"({openings} > {_SAFE_OPENINGS} OR {text} RLIKE {_ENDLESS_DIGITS})"
     return f"""aggregate(array(false, true), CAST(NULL AS struct<_seal bigint, {fields}>),
         (found, hoist) -> if(NOT hoist OR (found IS NULL AND {may_help}), {attempt}, found))"""
 
 
+def shallow_object(text: str, fields: str) -> str:
+    """``strict_object`` without its second try, so over 1,000 levels count as malformed."""
+    return _sealed(text, f"concat({text}, {_after(text)})", fields)
+
+
 def balanced_object(text: str, fields: str) -> str:
     """A much cheaper ``strict_object`` for a text that is known to end with its first value.
 
@@ -43,6 +41,26 @@ def balanced_object(text: str, fields: str) -> str:
     return f"get(filter(array({parsed}), object -> {is_sound}), 0)"
 
 
+def _seal(text: str) -> str:
+    return f"""concat('{{"_seal":', xxhash64({text}))"""
+
+
+def _after(text: str) -> str:
+    """The second seal, left open for what has been hoisted."""
+    return f"concat(',', {_seal(text)}, ',\"_hoisted\":[0')"
+
+
+def _sealed(text: str, middle: str, fields: str) -> str:
+    """Parse ``middle``, which is the text and what comes ``_after`` it, if both seals hold."""
+    parsed = f"""from_json(
+        concat('{{"_items":[', {_seal(text)}, '}},', {middle}, ']}}]}}'),
+        '_items array<struct<_seal bigint, {fields}>>, _corrupt string', {_OPTIONS})"""
+    intact = f"""list._corrupt IS NULL AND size(list._items) = 3
+        AND get(list._items, 0)._seal = xxhash64({text})
+        AND get(list._items, 2)._seal = xxhash64({text})"""
+    return f"transform(array({parsed}), list -> if({intact}, get(list._items, 1), NULL))[0]"
+
+
 def _hoisted(text: str, divider: str, depth: int) -> str:
     """The text with a 0 for each container below ``depth``, the divider, then those containers.
 

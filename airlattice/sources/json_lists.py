@@ -5,9 +5,13 @@ its range starts inside a string, or how deeply nested. A first pass therefore s
 for both cases, and a prefix scan over those few numbers gives every range its true start. In the
 second pass each task cuts out its own items. What lies between them is the *frame*: the document
 with short markers in the place of its items, which is parsed for the header.
+
+A document with one item per line, as written here by default, needs neither pass. No string can
+hold a line break, so Spark's text source cuts it rightly and no Python worker is started.
 """
 
 import json
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import accumulate, groupby, pairwise
@@ -18,13 +22,16 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airlattice.functions import exprs, once, quoted
-from airlattice.functions.json_text import balanced_object, strict_object
+from airlattice.functions.json_text import balanced_object, shallow_object, strict_object
 from airlattice.runtime import stash
 from airlattice.sources.single_file import write_one_file
 from airlattice.sources.storage import Storage
 
 # Items lie inside the document and inside its list.
 _ITEM_DEPTH = 2
+# A document counts as laid out in lines if its first two end within this many bytes.
+_HEAD_BYTES = 1 << 16
+_LAST_LINE = b"\n]}\n"
 _ESCAPE = re.compile(rb"(?s)\\.")
 _STEPS = np.zeros(256, np.int8)
 _STEPS[list(b"[{")], _STEPS[list(b"]}")] = 1, -1
@@ -69,8 +76,59 @@ def read_list_document(
     Neither the layout nor the order of fields matters, and other fields are ignored. A damaged
     frame is an error at once, and a damaged item when the items are read.
     """
-    storage = Storage(spark, path)
-    storage.require(path)
+    head, tail = Storage(spark, path).ends(path, _HEAD_BYTES, len(_LAST_LINE))
+    if tail.endswith(b"{"):
+        raise ValueError(f"{path} is malformed")
+    first_lines = rb"\{(?:.*,)?%b:\[\n(?: .*|\]\})\n" % re.escape(json.dumps(name).encode())
+    is_in_lines = tail == _LAST_LINE and re.match(first_lines, head)
+    wanted = (spark, path, header_fields, name, item_fields)
+    return (is_in_lines and _read_lines(*wanted)) or _read_ranges(*wanted)
+
+
+def _read_lines(
+    spark: SparkSession, path: str, header_fields: str, name: str, item_fields: str
+) -> tuple[Row, DataFrame] | None:
+    """Read a document whose outer lines fit, unless some inner one is not exactly one item."""
+    header = shallow_object("concat(value, ']}')", f"{header_fields}, {name} array<int>")
+    item = shallow_object("text", item_fields)
+    lines = stash(
+        spark.read.text(path, lineSep="\n")
+        .selectExpr("*", "_metadata.file_block_start AS start")
+        .selectExpr("*", f"{once('substr(value, 2)')} AS text")
+        .selectExpr(
+            "start",
+            "monotonically_increasing_id() AS nth",
+            "left(value, 1) AS mark",
+            f"if(startswith(value, '{{'), {header}, NULL) AS header",
+            f"if(left(value, 1) IN (' ', ','), {item}, NULL) AS item",
+        )
+    )
+    sums = exprs(
+        "min(nth) AS first",
+        "count(*) AS lines",
+        "count(item) AS items",
+        "count_if(mark = ' ') AS commaless",
+        "first(header, true) AS header",
+    )
+    ranges = sorted(lines.groupBy("start").agg(*sums).collect())
+    total = {each: sum(one[each] for one in ranges) for each in ("lines", "items", "commaless")}
+    if not ranges[0].header or total["lines"] != total["items"] + 2 or total["commaless"] > 1:
+        return None
+
+    # Ranges start at multiples of one size, but one that lies inside a long line has no row.
+    step = math.gcd(*(one.start for one in ranges)) or 1
+    offsets, position = [0] * (ranges[-1].start // step + 1), -1
+    for one in ranges:
+        offsets[one.start // step] = position - one.first
+        position += one.lines
+    offset = f"array({', '.join(f'{each}L' for each in offsets)})[start div {step}]"
+    items = lines.where("item IS NOT NULL").selectExpr(f"nth + {offset} AS position", "item.*")
+    return ranges[0].header, items.drop("_seal")
+
+
+def _read_ranges(
+    spark: SparkSession, path: str, header_fields: str, name: str, item_fields: str
+) -> tuple[Row, DataFrame]:
     # Spark gives each range the pieces that start in it, and drops the brace between two pieces.
     pieces = spark.read.text(path, lineSep="{").selectExpr(
         "_metadata.file_block_start AS start", "binary(value) AS piece"
@@ -98,7 +156,7 @@ def read_list_document(
         .first()
     )
     markers = (frame and frame[name]) or []
-    if not frame or None in markers or in_string or depth or storage.last_byte(path) == b"{":
+    if not frame or None in markers or in_string or depth:
         raise ValueError(f"{path} is malformed")
 
     offsets = [0, *accumulate(counts)]

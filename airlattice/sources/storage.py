@@ -53,11 +53,13 @@ class Storage:
         with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes())
 
-    def last_byte(self, path: str) -> bytes:
-        """The end of a file that is not empty."""
+    def ends(self, path: str, first: int, last: int) -> tuple[bytes, bytes]:
+        """Up to so many of a file's first bytes, and of its last."""
+        self.require(path)
         with closing(self._fs.open(self._path(path))) as stream:
-            stream.seek(self.size(path) - 1)
-            return bytes([stream.read()])
+            head = bytes(stream.readNBytes(first))
+            stream.seek(max(self.size(path) - last, 0))
+            return head, bytes(stream.readNBytes(last))
 
     def create(self, path: str, text: str) -> None:
         """Write a small new file; an existing one is an error."""

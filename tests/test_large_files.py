@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from airlattice.sources import single_file
+from airlattice.sources import json_lists, single_file
 from airlattice.sources.csv_records import split_files
 from airlattice.sources.json_lists import read_list_document, write_list_document
 from airlattice.sources.point_lists import read_point_list
@@ -45,6 +45,27 @@ def test_ranges_may_start_in_any_string_and_at_any_depth(read_items, indent):
     assert found == (document["title"], [(n, n, item["s"]) for n, item in enumerate(items)])
 
 
+def in_lines(*lines, opening='{"title":"t","items":['):
+    return "\n".join([opening, *lines, "]}", ""])
+
+
+@pytest.mark.parametrize("count", [0, 1, 60])
+def test_a_line_per_item_is_read_without_scanning_ranges(read_items, monkeypatch, count):
+    monkeypatch.delattr(json_lists, "_read_ranges")
+    random = Random(count)
+    texts = [hostile_text(random) * (1 + n % 4) for n in range(count)]
+    lines = (" ,"[n > 0] + json.dumps({"n": n, "s": text}) for n, text in enumerate(texts))
+    assert read_items(in_lines(*lines)) == ("t", [(n, n, text) for n, text in enumerate(texts)])
+
+
+def test_lines_that_are_not_single_items_are_still_read(read_items):
+    shared = in_lines(' {"n":0},{"n":1}', ',{"n":2}')
+    broken = in_lines(' {"n":0}', ',{"n":', " 1}", "", ',{"n":2}')
+    another_list = in_lines(' {"n":0}', ',{"n":1}', ',{"n":2}],"other":[{"n":8}', ',{"n":9}')
+    for text in (shared, broken, another_list):
+        assert read_items(text) == ("t", [(n, n, None) for n in range(3)])
+
+
 def test_a_document_may_lack_its_list(read_items):
     for text in ("{}", '{"items": null}', '\N{BYTE ORDER MARK} {"items": [ ]}\n'):
         assert read_items(text) == (None, [])
@@ -64,6 +85,10 @@ def test_a_document_may_lack_its_list(read_items):
         '{"items":[],"other":[{"a"}]}',
         '{"items":[],"other":{"a":{},{},{}}}',
         '{"items":[]}{',
+        in_lines(" {}", " {}"),
+        in_lines(" {}", ",{} junk"),
+        in_lines(" {}", "]}", ",{}"),
+        in_lines(" {}", opening='{"outer":{"a":1,"items":['),
     ],
 )
 def test_damage_anywhere_is_an_error(read_items, text):
