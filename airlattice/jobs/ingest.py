@@ -105,7 +105,8 @@ def plan_backfill(workspace: Workspace, point_list: str, month: str) -> Backfill
     listed = read_point_list(workspace.spark, point_list)
     points, seen = stash_observed(backfill_points(listed), "count(*) AS points")
     stored = workspace.readings().read_period(periods[0].start, periods[-1].end)
-    return BackfillPlan(periods, seen.points, backfill_requests(points, stored, periods))
+    requests = backfill_requests(points, stored, periods, point_count=seen.points)
+    return BackfillPlan(periods, seen.points, requests)
 
 
 @tidy_scratch()

@@ -4,14 +4,14 @@ import logging
 from datetime import datetime
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from airlattice.functions import quoted
 from airlattice.jobs.summaries import StatsTable
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.map_views import GEO_LINK, marker_layers
 from airlattice.operators.stats import combined_stats
-from airlattice.runtime import stash, tidy_scratch
+from airlattice.runtime import stash, stash_observed, tidy_scratch
 from airlattice.sources.shards import (
     ShardReport,
     damaged_shards,
@@ -20,7 +20,13 @@ from airlattice.sources.shards import (
     read_shards,
     shards_as_of,
 )
-from airlattice.sources.snapshot import publish_lines, publish_snapshot, read_lines, read_snapshot
+from airlattice.sources.snapshot import (
+    TOTALS,
+    publish_lines,
+    publish_snapshot,
+    read_lines,
+    read_snapshot,
+)
 from airlattice.sources.table import Layout
 
 log = logging.getLogger(__name__)
@@ -44,7 +50,8 @@ def refresh_snapshot(
 ) -> ShardReport | None:
     """Recompute the map from all readings, the workspace's unless others are given."""
     readings = workspace.readings().read() if readings is None else readings
-    return _publish(workspace, stash(combined_stats(readings, saturate=True)), generated_at)
+    stats, totals = stash_observed(combined_stats(readings, saturate=True), *TOTALS)
+    return _publish(workspace, stats, generated_at, totals)
 
 
 def update_snapshot(workspace: Workspace, generated_at: datetime) -> ShardReport | None:
@@ -92,13 +99,15 @@ def publish_marker_layers(
     return layers.replace_partitions(markers, layers.partitions_of(replaced))
 
 
-def _publish(workspace: Workspace, stats: DataFrame, generated_at: datetime) -> ShardReport | None:
+def _publish(
+    workspace: Workspace, stats: DataFrame, generated_at: datetime, totals: Row | None = None
+) -> ShardReport | None:
     report = None
     if workspace.map_form == "shards":
-        report = publish_shards(stats, workspace.shards_folder, generated_at)
+        report = publish_shards(stats, workspace.shards_folder, generated_at, totals)
     elif workspace.map_form == "lines":
-        publish_lines(stats, workspace.lines_folder)
+        publish_lines(stats, workspace.lines_folder, totals)
     else:
-        publish_snapshot(stats, workspace.snapshot_path, generated_at)
+        publish_snapshot(stats, workspace.snapshot_path, generated_at, totals=totals)
     log.info("published the map in %s as %s", workspace.root, report or workspace.map_form)
     return report

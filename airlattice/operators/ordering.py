@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from airlattice.functions import exprs
 from airlattice.runtime import cached, materialize
 
+# Groups known to have no more rows than this are numbered by one task each.
+NUMBERED_PER_TASK = 250_000
+
 
 def number_rows(
     frame: DataFrame,
@@ -14,6 +18,7 @@ def number_rows(
     order: Sequence[str | Column],
     position: str = "position",
     size: str = "group_size",
+    most: int | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, counted from 1, and the group's ``size``.
 
@@ -21,7 +26,13 @@ def number_rows(
     one task. Here the rows are cut into sorted ranges instead, each range is numbered where it
     lies, and only the ranges' sizes are summed up. Group columns must not be null, and
     ``order`` should leave no ties, so that a retried task numbers its rows the same way.
+
+    A caller that knows the ``most`` rows of any group spares small groups those extra passes.
     """
+    if most is not None and most <= NUMBERED_PER_TASK:
+        group = Window.partitionBy(*groups)
+        nth = F.row_number().over(group.orderBy(*order)).cast("long")
+        return frame.select("*", nth.alias(position), F.count("*").over(group).alias(size))
     keys = [*groups, *order]
     # Range partitioning reads its input twice, once to choose the bounds.
     with cached(frame):

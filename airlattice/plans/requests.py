@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
-from airlattice.functions.clock import period_end, period_start, time_literal, utc_date
+from airlattice.functions.clock import time_literal, utc_date
 from airlattice.functions.geo import on_globe
 from airlattice.operators.coverage import COMPLETE_ROWS
 from airlattice.operators.joins import broadcast_if_small
@@ -22,7 +22,6 @@ BATCH_SIZE = 1000
 BATCH_PAUSE_S = 21
 
 _LISTED_GROUP = f"int(pmod(loc_idx, {ROTATION_GROUPS})) AS rotation_group"
-_MICROS_PER_DAY = 86_400_000_000
 
 
 def distinct_points(locations: DataFrame) -> DataFrame:
@@ -100,23 +99,15 @@ def completed_locations(
 ) -> DataFrame:
     """The rounded points and backfill periods for which one stored location has enough rows.
 
-    Repeats and rows without a value count. A reading's period follows from its date, so all
-    periods are checked in one scan and without a range join.
+    Repeats and rows without a value count. Periods must not overlap. Each reading finds its own
+    by bisection, so all are checked in one scan and one count, without a range join.
     """
     if periods:
         readings = filter_period(readings, min(periods).start, max(periods).end)
-    # A period ends at 23:59:59 sharp, so the rest of that second belongs to none.
-    in_last_second = f"pmod(unix_micros(datetime), {_MICROS_PER_DAY}) > {_MICROS_PER_DAY} - 1e6"
-    days = readings.groupBy(
-        *LOCATION, *exprs(f"{utc_date('datetime')} AS day", f"{in_last_second} AS in_last_second")
-    ).agg(*exprs("count(*) AS row_count", "max(datetime) AS newest"))
-    starts = ", ".join(time_literal(period.start) for period in periods)
     complete = (
-        days.selectExpr("*", f"{period_start('day')} AS period_start")
-        .where(f"period_start IN ({starts or 'NULL'}) AND newest <= {period_end('day')}")
-        .groupBy(*LOCATION, "period_start")
-        .agg(*exprs("sum(row_count) AS row_count"))
-        .where(f"row_count >= {min_rows}")
+        readings.groupBy(*LOCATION, *exprs(f"{_holding(sorted(set(periods)))} AS period_start"))
+        .agg(*exprs("count(*) AS row_count"))
+        .where(f"period_start IS NOT NULL AND row_count >= {min_rows}")
     )
     return round_coordinates(complete).select("period_start", *LOCATION).distinct()
 
@@ -126,13 +117,16 @@ def find_missing_requests(requests: DataFrame, completed: DataFrame) -> DataFram
     return requests.join(completed, ["period_start", *LOCATION], "left_anti")
 
 
-def assign_request_batches(requests: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+def assign_request_batches(
+    requests: DataFrame, size: int = BATCH_SIZE, point_count: int | None = None
+) -> DataFrame:
     """Deal each period's requests, in list order, into batches: ``batch_id`` and ``batch_pos``.
 
-    Requests that do not come from the list, such as retries, go by their coordinates.
+    Requests that do not come from the list, such as retries, go by their coordinates. A known
+    ``point_count`` bounds the requests of a period, and changes only the plan.
     """
     order = ["loc_idx"] if "loc_idx" in requests.columns else LOCATION
-    return number_rows(requests, ["period_start"], order).selectExpr(
+    return number_rows(requests, ["period_start"], order, most=point_count).selectExpr(
         *requests.columns,
         f"(position - 1) div {size} AS batch_id",
         f"int((position - 1) % {size}) AS batch_pos",
@@ -140,12 +134,16 @@ def assign_request_batches(requests: DataFrame, size: int = BATCH_SIZE) -> DataF
 
 
 def backfill_requests(
-    points: DataFrame, readings: DataFrame, periods: Sequence[Period], batch_size: int = BATCH_SIZE
+    points: DataFrame,
+    readings: DataFrame,
+    periods: Sequence[Period],
+    batch_size: int = BATCH_SIZE,
+    point_count: int | None = None,
 ) -> DataFrame:
     """The batched requests that are still needed for the ``backfill_points`` in ``periods``."""
     requests = build_requests(points, periods)
     missing = find_missing_requests(requests, completed_locations(readings, periods))
-    return assign_request_batches(missing, batch_size)
+    return assign_request_batches(missing, batch_size, point_count)
 
 
 def backfill_workload(
@@ -174,3 +172,15 @@ def _with_periods(frame: DataFrame, periods: Sequence[Period]) -> DataFrame:
     pairs = ", ".join(f"struct({time_literal(p.start)}, {time_literal(p.end)})" for p in periods)
     typed = f"cast(array({pairs}) AS array<struct<period_start timestamp, period_end timestamp>>)"
     return frame.selectExpr("*", f"inline({typed})")
+
+
+def _holding(periods: Sequence[Period]) -> str:
+    """The start of whichever of the sorted periods holds ``datetime``, or null."""
+    if len(periods) > 1:
+        earlier, later = periods[: len(periods) // 2], periods[len(periods) // 2 :]
+        cut = time_literal(later[0].start)
+        return f"if(datetime < {cut}, {_holding(earlier)}, {_holding(later)})"
+    if not periods:
+        return "CAST(NULL AS timestamp)"
+    start, end = time_literal(periods[0].start), time_literal(periods[0].end)
+    return f"if(datetime >= {start} AND datetime <= {end}, {start}, NULL)"

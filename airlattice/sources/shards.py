@@ -17,7 +17,7 @@ import posixpath
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from airlattice.functions import exprs, quoted
 from airlattice.operators.joins import broadcast_if_small
@@ -60,14 +60,16 @@ class ShardIndex:
 
 
 @tidy_scratch()
-def publish_shards(stats: DataFrame, folder: str, generated_at: datetime) -> ShardReport:
+def publish_shards(
+    stats: DataFrame, folder: str, generated_at: datetime, totals: Row | None = None
+) -> ShardReport:
     """Write the shards whose digest differs from the index's, and then replace the index.
 
     Digests come from one scan of the stored statistics. Only the areas that changed are shuffled,
     rendered and written, and an area without statistics leaves the index.
     """
     spark, storage = stats.sparkSession, Storage(stats.sparkSession, folder)
-    rounded, totals = published_figures(stats)
+    rounded, totals = published_figures(stats, totals)
     before, number = spark.createDataFrame([], INDEX_ENTRY).limit(0), 1
     if storage.exists(f"{folder}/{_INDEX}"):
         index = read_index(spark, folder)

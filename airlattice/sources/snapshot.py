@@ -1,7 +1,7 @@
 """The published map data: one JSON document, or one JSON line per location.
 
 Executors render and parse both forms in parallel, and no process ever holds all of either. The
-publishers read their statistics twice, so those should be stored.
+publishers read their statistics once more for the ``TOTALS``, unless they are given those.
 """
 
 import posixpath
@@ -31,6 +31,7 @@ LOCATION_ENTRY = (
     "p50_aqi bigint, p10_aqi bigint, p01_aqi bigint, avg_aqi double, share_ge80 double, "
     "point_count bigint, sort_key bigint>>"
 )
+TOTALS = (f"{TIMEFRAME_MENU} AS timeframes", "count(*) AS rows", f"{SATURATED_KEYS} AS keys")
 
 _ENTRY_JSON = "to_json(struct(latitude, longitude, stats), map('ignoreNullFields', 'false'))"
 _CURRENT_EDITION = "CURRENT"
@@ -71,10 +72,14 @@ class Snapshot:
 
 
 def publish_snapshot(
-    stats: DataFrame, path: str, generated_at: datetime, one_line: bool = False
+    stats: DataFrame,
+    path: str,
+    generated_at: datetime,
+    one_line: bool = False,
+    totals: Row | None = None,
 ) -> None:
     """Replace the document at ``path``. Until it is complete, readers see the previous one."""
-    rounded, seen = published_figures(stats)
+    rounded, seen = published_figures(stats, totals)
     header, entries = map_header(generated_at, seen.timeframes), nest_stats_by_location(rounded)
     write_list_document(header, "locations", entries, seen.rows, LOCATION, path, one_line)
 
@@ -85,14 +90,14 @@ def read_snapshot(spark: SparkSession, path: str) -> Snapshot:
     return Snapshot(header.version, header.generated_at_utc, header.timeframes, entries)
 
 
-def publish_lines(stats: DataFrame, folder: str) -> None:
+def publish_lines(stats: DataFrame, folder: str, totals: Row | None = None) -> None:
     """Publish one JSON line per location, for lists too large for one document.
 
     Each edition is a new subfolder. The file ``CURRENT`` names the one in force and is switched
     last, so readers never see a mixture of two editions.
     """
     storage = Storage(stats.sparkSession, folder)
-    lines = nest_stats_by_location(published_figures(stats)[0]).selectExpr(_ENTRY_JSON)
+    lines = nest_stats_by_location(published_figures(stats, totals)[0]).selectExpr(_ENTRY_JSON)
     with storage.new_folder(folder, "edition-", keep=True) as edition:
         lines.write.text(edition)
         storage.create(f"{edition}/_name", posixpath.basename(edition))
@@ -105,10 +110,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.json(f"{folder}/{edition}", schema=LOCATION_ENTRY, mode="FAILFAST")
 
 
-def published_figures(stats: DataFrame) -> tuple[DataFrame, Row]:
+def published_figures(stats: DataFrame, totals: Row | None = None) -> tuple[DataFrame, Row]:
     """The statistics as they are published, with their ``timeframes`` and number of ``rows``."""
-    totals = (f"{TIMEFRAME_MENU} AS timeframes", "count(*) AS rows", f"{SATURATED_KEYS} AS keys")
-    seen = stats.selectExpr(*totals).first()
+    seen = totals or stats.selectExpr(*TOTALS).first()
     warn_of_saturated_keys(seen["keys"])
     return round_published_stats(stats), seen
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.jobs import publish
-from airlattice.operators import components, joins, ranking, selection, spatial
+from airlattice.operators import components, joins, ordering, ranking, selection, spatial
 from airlattice.sources import single_file
 from airlattice.sources.dataset import TABLE_SCHEMAS
 
@@ -69,6 +69,7 @@ def huge_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.multiple(spatial, CROWD_SIZE=6),
         patch.multiple(components, EDGES_PER_TASK=20),
         patch.multiple(publish, RECOUNTED_BYTES=0),
+        patch.multiple(ordering, NUMBERED_PER_TASK=0),
         patch.multiple(ranking, RANKED_PER_TASK=0),
         patch.multiple(selection, BINS=8),
         patch.multiple(single_file, ROWS_PER_PART=40),

@@ -33,6 +33,12 @@ def test_row_numbers_equal_a_window(spark, as_if_huge):
     assert_same_rows(number_rows(rows, ["kind"], [F.desc("score"), "id"]), expected)
 
 
+def test_a_known_bound_changes_only_how_rows_are_numbered(spark):
+    rows = spark.range(500).selectExpr("id", "id % 3 AS kind")
+    few, many = (number_rows(rows, ["kind"], [F.desc("id")], most=most) for most in (500, 10**9))
+    assert_same_rows(few, many)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, as_if_huge, how):
     many = spark.range(900).selectExpr("id", "if(id % 3 > 0, 0, nullif(id, 3)) AS key")
