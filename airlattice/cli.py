@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlattice import schemas
 from airlattice.functions.clock import PERIOD_DAYS
 from airlattice.functions.scoring import DEFAULT_TOP_PERCENT
-from airlattice.jobs import ingest, load, mirror, point_list, publish, replay, withdraw
+from airlattice.jobs import ingest, inventory, load, mirror, point_list, publish, replay, withdraw
 from airlattice.jobs.workspace import Workspace
 from airlattice.operators.coverage import list_changes
 from airlattice.operators.map_views import GEO_LINK, map_markers, stale_entries
@@ -103,6 +103,18 @@ def _mirror(args: Args) -> None:
         print(mirror.mirror_archive(objects, args.to, args.prefix))
 
 
+def _inventory(args: Args) -> None:
+    """Take stock of a folder with one JSON file per response."""
+    files = inventory.inventory_files(_spark(), args.files, args.prefix)
+    _emit(files.where("state <> 'usable'") if args.flawed else inventory.folder_totals(files), args)
+
+
+def _recover(args: Args) -> None:
+    """Fetch the responses again whose files are all damaged, merge and republish."""
+    workspace, service = _workspace(args), _service(args)
+    print(inventory.refetch_lost(workspace, args.files, service, args.as_of, args.prefix))
+
+
 def _refresh(args: Args) -> None:
     """Recompute the statistics and republish."""
     publish.refresh_snapshot(_workspace(args), args.as_of)
@@ -334,6 +346,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--to", required=True, help="folder of the files")
     options.add_argument("--check", action="store_true", help="only list the files that differ")
 
+    options = command(_inventory, emitting)
+    options.add_argument("files", help="folder of the files")
+    options.add_argument("--prefix", default=ARCHIVE_PREFIX, help="start of the object names")
+    options.add_argument("--flawed", action="store_true", help="list each file that gives nothing")
+
+    options = command(_recover, stored, calling)
+    options.add_argument("--files", required=True, help="folder of the files")
+    options.add_argument("--prefix", default=ARCHIVE_PREFIX, help="start of the object names")
+
     command(_refresh, stored)
     command(_join, stored)
     command(_expired, stored, emitting).add_argument("--keep", type=int, default=KEPT_PUBLICATIONS)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlattice.jobs import replay
+from airlattice.jobs import inventory, replay
 from airlattice.operators import archive_checks, responses
 from airlattice.operators.field_profile import field_profile
 from airlattice.operators.responses import ARCHIVE_PREFIX
@@ -28,6 +28,16 @@ def replay_archive_files(
     return replay.replay_files(workspace, folder, PUBLISHED_AT, prefix).files
 
 
+def archive_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the archive as files, and total each folder's sound, damaged and foreign ones."""
+    return inventory.folder_totals(_exported_files(spark, data_dir))
+
+
+def lost_response_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the archive as files, and plan the requests whose every file is damaged."""
+    return inventory.lost_responses(_exported_files(spark, data_dir))
+
+
 def audit_archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every object whether a replay can use it, why not, and how many records it holds."""
     return replay.audit_archive(empty_workspace(spark), load(spark, data_dir, "raw_archive"))
@@ -58,3 +68,9 @@ def reconcile_archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per object, the records that are stored, stored differently or missing."""
     objects = load(spark, data_dir, "raw_archive")
     return archive_checks.reconcile(objects, load(spark, data_dir, "readings"))
+
+
+def _exported_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = empty_workspace(spark).path("archive_files")
+    write_archive_files(load(spark, data_dir, "raw_archive"), folder)
+    return inventory.inventory_files(spark, folder)

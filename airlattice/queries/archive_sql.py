@@ -93,3 +93,38 @@ SELECT object_name, strlen(coalesce(body, '')) AS size_bytes,
         AS inserted_aqi_sum
 FROM {parsed(NAMED_OBJECTS)} f
 WHERE starts_with(object_name, 'raw_responses/') AND ends_with(object_name, '.json')"""
+
+_FILES = f"""(
+    SELECT *, regexp_extract(object_name, '(?s)^(.*)/', 1) AS folder,
+        strlen(coalesce(body, '')) AS bytes
+    FROM {parsed(NAMED_OBJECTS)} WHERE starts_with(object_name, 'raw_responses/'))"""
+
+ARCHIVE_FILE_INVENTORY = f"""
+SELECT folder, count(*) AS files, sum(bytes)::BIGINT AS size_bytes,
+    count(held) AS usable_files,
+    count(latitude) FILTER (hours IS NOT NULL AND held IS NULL) AS recordless_files,
+    count(latitude) FILTER (bytes = 0) AS empty_files,
+    count(latitude) FILTER (bytes > 0 AND hours IS NULL) AS malformed_files,
+    0::BIGINT AS unreadable_files,
+    count(*) FILTER (latitude IS NULL AND ends_with(object_name, '.json')) AS misnamed_files,
+    count(*) FILTER (NOT ends_with(object_name, '.json')) AS foreign_files,
+    count(DISTINCT (latitude, longitude)) FILTER (latitude IS NOT NULL) AS locations,
+    count(latitude) - locations AS respellings,
+    coalesce(sum(held), 0)::BIGINT AS records, min(since) AS first_hour, max(until) AS last_hour
+FROM {_FILES} LEFT JOIN (
+    SELECT object_name, count(*) AS held, min(datetime) AS since, max(datetime) AS until
+    FROM {entries(USABLE_OBJECTS)} GROUP BY object_name) USING (object_name)
+GROUP BY folder"""
+
+LOST_RESPONSE_PLAN = rf"""
+WITH dated AS (
+    SELECT *, try_strptime(
+        regexp_extract(folder, '/(\d{{4}}-\d\d-\d\dT\d\d-\d\d-\d\d)Z(/|$)', 1), '%Y-%m-%dT%H-%M-%S'
+    )::TIMESTAMPTZ AS period_start
+    FROM {_FILES} WHERE latitude IS NOT NULL)
+SELECT latitude, longitude, period_start,
+    least(period_start::DATE + 6, last_day(period_start::DATE))::TIMESTAMPTZ
+        + INTERVAL 86399 SECOND AS period_end,
+    168 AS page_size, count(*) AS damaged_files
+FROM dated WHERE period_start IS NOT NULL
+GROUP BY latitude, longitude, period_start HAVING count(hours) = 0"""

@@ -11,7 +11,6 @@ import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +29,8 @@ log = logging.getLogger(__name__)
 
 BODY_DIGEST = "sha2(nvl(body, ''), 256)"
 BYTES_PER_TASK = 32 << 20
+# Reasons for a missing body that can end while the file keeps its size and time.
+PASSING_FLAWS = ("gone", "denied")
 
 # Opening a file costs about as much as reading this many bytes.
 _OPENING_BYTES = 16 << 10
@@ -118,10 +119,12 @@ def write_archive_files(objects: DataFrame, root: str, overwrite: bool = False)
     return ExportReport(seen.written, seen.refused, refused)
 
 
-def list_archive_files(spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
-    """The ``LISTING`` of every ``.json`` file whose path below ``root`` starts with ``prefix``."""
+def list_archive_files(
+    spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFIX, suffix: str = ".json"
+) -> DataFrame:
+    """The ``LISTING`` of every file whose path below ``root`` has ``prefix`` and ``suffix``."""
     start = spark.sql(f"SELECT {quoted(posixpath.dirname(prefix))} AS object_name")
-    return list_files_below(start, task_uri(spark, root), prefix)
+    return list_files_below(start, task_uri(spark, root), prefix, suffix)
 
 
 def sweep_archive_files(spark: SparkSession, prefix: str = ARCHIVE_PREFIX) -> DataFrame:
@@ -133,19 +136,21 @@ def sweep_archive_files(spark: SparkSession, prefix: str = ARCHIVE_PREFIX) -> Da
 def read_listed_files(listing: DataFrame, root: str) -> DataFrame:
     """Turn each row of a listing into an object, by adding ``updated_at`` and its file's ``body``.
 
-    The body is null if the file is not UTF-8, may not be read, or has gone since. Any other error
-    fails the task, so that Spark tries again. Files are dealt out evenly whatever their folders.
-    Further columns of the listing pass through.
+    The body is null if the file has a ``flaw``: it is ``not_utf8``, access is ``denied``, or it has
+    ``gone`` since. Any other error fails the task, so that Spark tries again. Files are dealt out
+    evenly whatever their folders. Further columns of the listing pass through.
     """
     spark = listing.sparkSession
     address = task_uri(spark, root)
     listed, seen = stash_observed(listing, f"nvl(sum(size_bytes + {_OPENING_BYTES}), 0) AS work")
     tasks = max(seen.work // BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    with_content = StructType(list(listed.schema)).add("content", "binary").add("flaw", "string")
     files = listed.repartition(tasks, "object_name").mapInArrow(
-        lambda rows: _read(rows, address), StructType(list(listed.schema)).add("content", "binary")
+        lambda rows: _read(rows, address), with_content
     )
     return files.selectExpr(
-        "* EXCEPT (content)",
+        "* EXCEPT (content, flaw)",
+        "if(NOT is_valid_utf8(string(content)), 'not_utf8', flaw) AS flaw",
         "try_validate_utf8(string(content)) AS body",
         "timestamp_micros(modified_ns div 1000) AS updated_at",
     )
@@ -160,21 +165,25 @@ def scan_raw_archive(spark: SparkSession, root: str, prefix: str = ARCHIVE_PREFI
 def _read(listings: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
     system, root = open_uri(address)
 
-    def content(file: dict) -> bytes | None:
+    def content(file: dict) -> tuple[bytes | None, str | None]:
         # A second write within one tick of the store's clock leaves the time as it is. Reading
         # only after that tick means that every write is either in this content or shows later.
         tick = 0.02 if file["modified_ns"] % 10**9 else 1.0
         time.sleep(max(0, min(tick, file["modified_ns"] / 1e9 + tick - time.time())))
         try:
             with system.open_input_stream(posixpath.join(root, file["object_name"])) as stream:
-                return stream.read()
-        except (FileNotFoundError, PermissionError):
-            return None
+                return stream.read(), None
+        except FileNotFoundError:
+            return None, "gone"
+        except PermissionError:
+            return None, "denied"
 
     for listing in listings:
         for at in range(0, len(listing), _BODIES_PER_BATCH):
             some = listing[at : at + _BODIES_PER_BATCH]
-            yield some.append_column("content", pa.array(map(content, some.to_pylist()), "binary"))
+            contents, flaws = zip(*map(content, some.to_pylist()), strict=True)
+            read = some.append_column("content", pa.array(contents, "binary"))
+            yield read.append_column("flaw", pa.array(flaws, "string"))
 
 
 def _write(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:

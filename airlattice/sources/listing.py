@@ -1,4 +1,4 @@
-"""A table of the ``.json`` files in a folder tree, made wholly by tasks.
+"""A table of the files in a folder tree, made wholly by tasks.
 
 Spark's file sources pass over empty files and names that start with a dot or an underscore, and
 gather what they list in the submitting process. Here the tree is walked level by level instead:
@@ -35,14 +35,16 @@ _ENTRIES_PER_BATCH = 10_000
 _Entry = tuple[str, int | None, int | None, bool]
 
 
-def list_files_below(folders: DataFrame, address: str, prefix: str) -> DataFrame:
-    """The stored ``LISTING`` of each ``.json`` file below some folders whose name has ``prefix``.
+def list_files_below(
+    folders: DataFrame, address: str, prefix: str, suffix: str = ".json"
+) -> DataFrame:
+    """The stored ``LISTING`` of each file below some folders that has ``prefix`` and ``suffix``.
 
     Names, also the ``object_name`` of the folders, are paths from ``address`` on. A folder that
     does not exist holds nothing, and a file that goes before it is measured is left out.
     """
     cores = folders.sparkSession.sparkContext.defaultParallelism
-    list_level = partial(_list_folders, address=address, prefix=prefix)
+    list_level = partial(_list_folders, address=address, prefix=prefix, suffix=suffix)
     found = []
     while True:
         entries, seen = stash_observed(
@@ -63,7 +65,7 @@ def list_files_below(folders: DataFrame, address: str, prefix: str) -> DataFrame
 
 
 def _list_folders(
-    batches: Iterator[pa.RecordBatch], address: str, prefix: str
+    batches: Iterator[pa.RecordBatch], address: str, prefix: str, suffix: str
 ) -> Iterator[pa.RecordBatch]:
     system, root = open_uri(address)
     is_mounted = isinstance(system, fs.LocalFileSystem)
@@ -73,7 +75,7 @@ def _list_folders(
         for folder in (name for batch in batches for name in batch["object_name"].to_pylist()):
             for own_name, size, modified, is_folder in entries_of(posixpath.join(root, folder)):
                 name = posixpath.join(folder, own_name)
-                if name.startswith(prefix) and (is_folder or name.endswith(".json")):
+                if name.startswith(prefix) and (is_folder or name.endswith(suffix)):
                     yield name, size, modified, is_folder
 
     for some in batched(wanted(), _ENTRIES_PER_BATCH):

@@ -27,7 +27,7 @@ from airlattice.plans.requests import distinct_points
 from airlattice.runtime import stash_observed
 from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES, READINGS
 from airlattice.sources.archive import QUARANTINED_OBJECTS
-from airlattice.sources.archive_files import read_listed_files, sweep_archive_files
+from airlattice.sources.archive_files import PASSING_FLAWS, read_listed_files, sweep_archive_files
 from airlattice.sources.buckets import split_grown_months
 from airlattice.sources.listing import LISTING, list_files_below
 from airlattice.sources.readings import ReadingsTable, readings_layout
@@ -127,7 +127,8 @@ class ArchiveFileIngest(StreamJob):
     Its stream is ``sweeps()``. A file is new input unless ``files_read`` has it with the same size
     and time of change, so neither clocks nor the order of writes matter. What one sweep finds is
     merged at once, and within it the greatest value wins. Files are marked as read last, so a
-    stopped sweep is simply done again.
+    stopped sweep is simply done again. A file that cannot be opened is quarantined once, but not
+    marked, so every sweep tries it until access is granted or it is back in its place.
     """
 
     def __init__(self, workspace: Workspace, root: str, folder: str, prefix: str = ARCHIVE_PREFIX):
@@ -146,12 +147,15 @@ class ArchiveFileIngest(StreamJob):
         readings = self._workspace.readings()
         staged = stage_objects(read_listed_files(changed, self._folder), readings, self._prefix)
         files, seen = staged.receipts(), staged.seen
+        settled = files.where(f"(verdict = 'bad_body' AND flaw IN {PASSING_FLAWS}) IS NOT TRUE")
         if seen.skipped:
             known, version = self.quarantine.read(), ["object_name", "updated_at"]
-            self.quarantine.append(rejected_objects(files.join(known, version, "left_anti")))
-        if seen.found:
+            unreported = rejected_objects(files.join(known, version, "left_anti"))
+            if not unreported.isEmpty():
+                self.quarantine.append(unreported)
+        if seen.found and not settled.isEmpty():
             merge_batch(staged, readings)
-            self.files_read.append(files)
+            self.files_read.append(settled)
             for table in (readings, self.files_read):
                 table.consolidate()
         log.info("found %d new or changed files and skipped %d", seen.found, seen.skipped)

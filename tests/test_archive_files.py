@@ -10,18 +10,22 @@ from pyarrow import fs
 from pyspark.errors import StreamingQueryException
 
 from airlattice.cli import main
+from airlattice.jobs.inventory import folder_totals, inventory_files, lost_responses, refetch_lost
 from airlattice.jobs.load import append_readings
+from airlattice.jobs.mirror import mirror_archive
 from airlattice.jobs.replay import replay_files
 from airlattice.runtime import stash
-from airlattice.schemas import RAW_ARCHIVE, READINGS
+from airlattice.schemas import RAW_ARCHIVE, READINGS, SERVICE_REPLIES
 from airlattice.sources.archive_files import (
     list_archive_files,
     read_listed_files,
     write_archive_files,
 )
+from airlattice.sources.history import RecordedService
 from airlattice.sources.listing import FILES_PER_TASK, _mounted_entries, _remote_entries
 from airlattice.sources.storage import Storage
 from airlattice.sources.task_files import pyarrow_uri
+from airlattice.streaming import readings as streams
 from airlattice.streaming.readings import ArchiveFileIngest
 from tests.support import at, frame, rows_of
 
@@ -205,3 +209,60 @@ def test_a_stopped_sweep_loses_and_repeats_nothing(workspace, folder, put, monke
     job = drain()
     assert rows_of(workspace.readings().read().select("aqi")) == [(10,), (20,)]
     assert (job.files_read.read().count(), job.quarantine.read().count()) == (3, 1)
+
+
+def test_a_file_that_could_not_be_opened_is_tried_again(workspace, folder, put, monkeypatch):
+    file = put("1_2.json", response(10))
+
+    def read_while_it_is_away(listing, root):
+        away = file.rename(file.with_suffix(".away"))
+        objects = stash(read_listed_files(listing, root))
+        away.rename(file)
+        return objects
+
+    def sweep():
+        job = ArchiveFileIngest(workspace, workspace.path("job"), str(folder))
+        job.drain(job.sweeps())
+        values = rows_of(workspace.readings().read().select("aqi"))
+        return values, job.files_read.manifest.version, job.quarantine.manifest.version
+
+    with monkeypatch.context() as patch:
+        patch.setattr(streams, "read_listed_files", read_while_it_is_away)
+        assert [sweep(), sweep()] == [([], 0, 1)] * 2
+    assert sweep() == ([(10,)], 1, 1)
+
+
+def test_the_inventory_gives_every_file_its_state(spark, folder, put):
+    files = {
+        "a/.draft-1": ("{", "not_json"),
+        "a/1.0_2.json": (response(5), "usable"),
+        "a/1_2.json": (response(5, None, 7), "usable"),
+        "a/3_4.json": ("", "empty"),
+        "a/5_6.json": (b"\xff", "not_utf8"),
+        "a/7_8.json": ("<html>", "malformed"),
+        "a/9_9.json": (response(5).replace("01-01", "02-30"), "no_records"),
+        "a/x.json": (response(5), "bad_name"),
+    }
+    size = sum(put(name, content).stat().st_size for name, (content, _) in files.items())
+    found = inventory_files(spark, str(folder))
+    states = [(f"raw_responses/{name}", state) for name, (_, state) in files.items()]
+    assert rows_of(found.select("object_name", "state")) == states
+    totals = folder_totals(found).drop("first_hour", "last_hour")
+    assert rows_of(totals) == [("raw_responses/a", 8, size, 2, 1, 1, 2, 0, 1, 1, 5, 1, 4)]
+
+
+def test_lost_responses_are_fetched_once_and_mend_the_tree(spark, workspace, tmp_path, folder, put):
+    week = "2024-01-29T00-00-00Z"
+    put(f"{week}/1.5_2.5.json", "")
+    put(f"{week}/3_4.json", "{")
+    put(f"{week}/second_try/3.0_4.json", "{}")
+    put("2024-02-30T00-00-00Z/5_6.json", "")
+    period = at("2024-01-29"), at("2024-01-31T23:59:59")
+    replies = frame(spark, [(1, 1.5, 2.5, *period, 200, response(40), 9, NOW)], SERVICE_REPLIES)
+    replies.write.parquet(recorded := str(tmp_path / "replies"))
+
+    main(["recover", workspace.root, "--files", str(folder), "--recorded", recorded])
+    assert rows_of(workspace.readings().read().select("latitude", "aqi")) == [(1.5, 40)]
+    assert refetch_lost(workspace, str(folder), RecordedService(replies), NOW).requests == 0
+    mirror_archive(workspace.archive().objects(), str(folder))
+    assert lost_responses(inventory_files(spark, str(folder))).isEmpty()
