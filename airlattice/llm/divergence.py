@@ -27,7 +27,7 @@ from airlattice.runtime import stash
 # Shares are counted in billionths.
 SCALE = 10**9
 
-_COUNTED_BYTES = 8 << 20
+_COUNTED_BYTES = 4 << 20
 # A term is a run of ASCII letters and characters beyond ASCII, with A to Z in lower case.
 _FOLD = bytes(
     byte if byte > 127 else ord(chr(byte).lower()) * chr(byte).isalpha() for byte in range(256)
