@@ -121,7 +121,8 @@ def refetch_lost(
     """Fetch a tree's ``lost_responses`` into the workspace, merge them and republish.
 
     The tree is only read; ``mirror_archive`` can then write the new responses into it. Those that
-    the workspace has archived already are not fetched, so a second run uses no quota for them.
+    the workspace has archived already are not fetched, so a second run uses no quota for them. If
+    the archived one is malformed too, it is in the workspace's backlog, for ``retry_backlog``.
     """
     key = ["period_start", *LOCATION]
     lost = lost_responses(inventory_files(workspace.spark, root, prefix))
