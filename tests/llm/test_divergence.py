@@ -55,6 +55,13 @@ def test_blocks_and_panels_change_nothing(spark, prose, rules, as_if_huge):
     assert_equals_brute_force(spark.createDataFrame(rows, DOCUMENTS), rows, rules)
 
 
+def test_a_term_is_kept_by_its_documents_in_all_slices_together(spark, settings):
+    settings({"spark.sql.execution.arrow.maxBytesPerBatch": "1"})
+    rows = [("ten ten" + " nine" * 3 * (n > 0) + " x" * n, "en", f"s{n % 3}") for n in range(10)]
+    rows += [("x", "en", "s0"), ("nine", "fr", "s0")]
+    assert_equals_brute_force(spark.createDataFrame(rows, DOCUMENTS), rows, AuditRules())
+
+
 def test_odd_rows(spark, prose):
     rows = [("tie knot", None, None)] * 10 + [("tie knot end", "", "")] * 10
     rows += [(None, "", "silent"), ("", "", "still"), (f"end {prose(1_500_000)}", None, "long")]
