@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 
 from airlattice.jobs.publish import update_snapshot
 from airlattice.jobs.workspace import Workspace
-from airlattice.operators.joins import broadcast_if_small
-from airlattice.operators.merge import clustered
-from airlattice.runtime import observed, tidy_scratch
+from airlattice.operators.merge import clustered, look_up
+from airlattice.runtime import observed, stash, tidy_scratch
 from airlattice.schemas import READING_KEY, READING_VALUES, READINGS
 from airlattice.sources.journal import RunJournal
 from airlattice.sources.table import Layout
@@ -44,7 +43,7 @@ def withdraw_run(workspace: Workspace, run_id: int, as_of: datetime) -> Withdraw
     readings, history = workspace.readings(), workspace.table("withdrawals", WITHDRAWALS)
     journal, counts = RunJournal(readings), {"removed": 0, "replaced": 0}
     if journal.knows(run_id):
-        held = journal.keys_held_by(run_id)
+        held = stash(journal.keys_held_by(run_id))
         touched = readings.partitions_of(held)
         stored = readings.read(touched)
         changes, seen = observed(
@@ -53,9 +52,9 @@ def withdraw_run(workspace: Workspace, run_id: int, as_of: datetime) -> Withdraw
             "count(new_run_id) AS replaced",
         )
         changes, counts = history.replace_partitions(changes, {str(run_id)}), seen.get
-        keys = broadcast_if_small(changes.select(*READING_KEY), sum(counts.values()))
+        kept = _mark_keys(stored, changes).where("NOT is_among").drop("is_among")
         heirs = changes.where("new_run_id IS NOT NULL").select(*stored.columns)
-        rows = clustered(stored.join(keys, list(READING_KEY), "left_anti").union(heirs))
+        rows = kept.union(clustered(heirs))
         readings.replace_partitions(rows, touched, journal.withdrawal_mark(run_id))
     update_snapshot(workspace, as_of)
     report = WithdrawalReport(counts["removed"], counts["replaced"], history.read({str(run_id)}))
@@ -63,13 +62,20 @@ def withdraw_run(workspace: Workspace, run_id: int, as_of: datetime) -> Withdraw
     return report
 
 
+def _mark_keys(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Tell for each stored row whether its key ``is_among`` the ``keys``."""
+    return look_up(stored, keys, {"is_among": "true"}, counted=True)
+
+
 def _still_stored(held: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``WITHDRAWALS`` for the keys whose stored row is still the one that the run offered."""
 
     def values(of: str) -> str:
         return f"struct({', '.join(f'{of}{name} AS {name}' for name in READING_VALUES)}) AS row"
 
-    rows = stored.selectExpr(*READING_KEY, values("")).distinct()
+    rivals = _mark_keys(stored, held).where("is_among")
+    # Millions of readings fit into files so small that Spark would broadcast them.
+    rows = rivals.selectExpr(*READING_KEY, values("")).hint("merge")
     return (
         held.selectExpr("*", values("held."))
         .join(rows, [*READING_KEY, "row"], "left_semi")

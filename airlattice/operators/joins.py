@@ -21,6 +21,11 @@ def broadcast_if_small(frame: DataFrame, row_count: int | None = None) -> DataFr
     return F.broadcast(frame) if row_count <= BROADCAST_ROWS else frame
 
 
+def broadcast_or_shuffle(frame: DataFrame, row_count: int) -> DataFrame:
+    """Like ``broadcast_if_small``, but a larger frame is shuffled however small its files are."""
+    return F.broadcast(frame) if row_count <= BROADCAST_ROWS else frame.hint("merge")
+
+
 def lookup_join(
     many: DataFrame,
     few: DataFrame,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
 from airlattice.functions.clock import epoch_hour
-from airlattice.operators.joins import salted_join
+from airlattice.operators.joins import broadcast_or_shuffle, salted_join
 from airlattice.operators.records import round_coordinates
 from airlattice.operators.sites import SITE_HASH
+from airlattice.runtime import stash_observed
 from airlattice.schemas import LOCATION, READING_KEY, READING_VALUES
 
 _VALUES = ", ".join(READING_VALUES)
@@ -48,19 +49,24 @@ def look_up(
     flags: Mapping[str, str],
     same: Sequence[str] = (),
     salted: bool = False,
+    counted: bool = False,
 ) -> DataFrame:
     """Add ``flags``, each true if a stored reading with the row's key meets its condition.
 
     Stored keys are folded into bit masks of 64 successive hours before the shuffle, so copies
     vanish and up to 64 times fewer rows move. This is exact: a time off the hour goes to a mask
     of its own. The non-null columns ``same`` count as part of the key. Ask for a ``salted`` join
-    if ``rows`` can repeat a key.
+    if ``rows`` can repeat a key. If ``rows`` are by far the larger side, have the masks ``counted``
+    first: a few are broadcast, so that ``rows`` need no shuffle, and many never are.
     """
     hour_bit = f"int(pmod({epoch_hour('datetime')}, 64))"
     slotted = [f"{hour_bit} AS _bit", f"unix_micros(datetime) - {hour_bit} * 3600000000L AS _base"]
     key = [*LOCATION, "_base", *same]
     bits = (f"bit_or(if({when}, shiftleft(1L, _bit), 0)) AS {name}" for name, when in flags.items())
     masks = stored.selectExpr("*", *slotted).groupBy(*key).agg(*exprs(*bits))
+    if counted:
+        masks, seen = stash_observed(masks, "count(*) AS masks")
+        masks = broadcast_or_shuffle(masks, seen.masks)
     join = salted_join if salted else DataFrame.join
     return join(rows.selectExpr("*", *slotted), masks, key, "left").selectExpr(
         *rows.columns, *(f"bit_get({name}, _bit) <=> 1 AS {name}" for name in flags)

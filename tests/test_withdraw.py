@@ -8,10 +8,12 @@ import pytest
 from airlattice.cli import main
 from airlattice.jobs import load
 from airlattice.jobs.withdraw import withdraw_run
+from airlattice.operators import joins
 from airlattice.schemas import READINGS, STAGED_RECORDS
 from airlattice.sources import dataset
 from airlattice.sources.readings import ReadingsTable
 from airlattice.sources.storage import Storage
+from airlattice.sources.table import ParquetTable
 from tests.support import assert_same_rows, at, frame, rows_of
 
 NOW = at("2024-03-01")
@@ -57,6 +59,24 @@ def test_a_row_that_was_repaired_since_stays(workspace, staged):
     assert values_in(workspace) == [(1, 50)]
 
 
+def test_no_readings_are_broadcast_just_because_their_files_are_small(
+    workspace, staged, monkeypatch, capsys
+):
+    load.load_runs(staged((1, 1, "10"), (2, 1, "20")), workspace.readings(), journalled=True)
+    replace = ParquetTable.replace_partitions
+
+    def explaining(table, rows, *arguments):
+        rows.explain()
+        return replace(table, rows, *arguments)
+
+    monkeypatch.setattr(ParquetTable, "replace_partitions", explaining)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    withdraw_run(workspace, 1, NOW)
+    plans = capsys.readouterr().out
+    assert "LeftSemi" in plans and "Broadcast" not in plans
+    assert values_in(workspace) == [(1, 20)]
+
+
 def test_a_withdrawal_that_is_stopped_after_any_commit_completes_when_run_again(
     spark, workspace, awkward_dir, monkeypatch
 ):
