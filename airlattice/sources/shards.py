@@ -13,13 +13,19 @@ viewer fetches only the newer ones. Entries that leave the index go to the table
 thus grows with the changes, not with the map. The two together give every earlier index.
 """
 
+import io
 import posixpath
+from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from airlattice.functions import exprs, quoted
+from airlattice.functions import exprs, once
 from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.map_views import PUBLISHED_MEASURES, nest_stats_by_location, unnest_stats
 from airlattice.operators.stats import geohash_locations
@@ -29,16 +35,20 @@ from airlattice.sources.json_lists import read_list_document, write_list_documen
 from airlattice.sources.snapshot import HEADER, LOCATION_ENTRY, map_header, published_figures
 from airlattice.sources.storage import Storage
 from airlattice.sources.table import Layout, ParquetTable
+from airlattice.sources.task_files import open_uri, task_uri
 
 # Five characters make areas of about five by five kilometres.
 AREA_LENGTH = 5
 INDEX_ENTRY = "geohash string, digest string, files array<string>, since bigint"
 KEPT_PUBLICATIONS = 3
-NAMED_FILES = 10_000
+# For more paths than these, Spark would start one task per path just to look at it.
+NAMED_FILES = 32
+FILES_PER_TASK = 1_000
 
 _INDEX = "index.json"
 _RETIRED = Layout(f"{INDEX_ENTRY}, until bigint", "publication", "until")
 _FILE = "substring_index(_metadata.file_path, '/', -3) AS file"
+_ROWS_PER_BATCH = 2_000
 
 
 @dataclass(frozen=True)
@@ -147,24 +157,24 @@ def shards_as_of(spark: SparkSession, folder: str, publication: int) -> DataFram
 def read_shards(entries: DataFrame, folder: str) -> DataFrame:
     """The locations in the ``files`` of some index entries, each with its entry's other columns.
 
-    Their editions also hold retired shards, which may go at any time. Up to ``NAMED_FILES`` are
-    named to the scan, so that it opens no others. Beyond that it reads those editions whole.
+    Their editions also hold retired shards, which may go at any time. So no edition is listed, and
+    only these files are opened: up to ``NAMED_FILES`` by Spark's own scan, and more by tasks that
+    are dealt their names. A missing file gives no rows.
     """
     spark, files = entries.sparkSession, entries.selectExpr("*", "explode(files) AS file")
-    named = [row.file for row in files.select("file").take(NAMED_FILES + 1)]
-    if len(named) <= NAMED_FILES:
-        editions = sorted({name.partition("/")[0] for name in named})
-        is_wanted = f"file IN ({', '.join(map(quoted, named)) or 'NULL'})"
+    names = files.select("file").distinct()
+    if (count := names.count()) <= NAMED_FILES:
+        paths = (f"{folder}/{row.file}" for row in names.collect())
+        found = list(filter(Storage(spark, folder).exists, paths))
+        lines = spark.read.json(found, LOCATION_ENTRY, mode="FAILFAST").selectExpr("*", _FILE)
     else:
-        editions = files.selectExpr("collect_set(split_part(file, '/', 1))").first()[0]
-        is_wanted = "true"
-    lines = spark.read.option("ignoreMissingFiles", True).json(
-        [f"{folder}/{edition}" for edition in editions],
-        schema=LOCATION_ENTRY,
-        mode="FAILFAST",
-        recursiveFileLookup=True,
-    )
-    return lines.selectExpr("*", _FILE).where(is_wanted).join(files, "file").drop("file", "files")
+        tasks = max(count // FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+        read = partial(_read_lines, address=task_uri(spark, folder))
+        entry = once(f"from_json(string(line), '{LOCATION_ENTRY}', map('mode', 'FAILFAST'))")
+        texts = names.repartition(tasks, "file").mapInArrow(read, "file string, line binary")
+        lines = texts.selectExpr("file", f"{entry} AS entry").select("entry.*", "file")
+    # Spark takes the lines to be as small as their files' names, and would broadcast them.
+    return lines.join(files.hint("shuffle_hash"), "file").drop("file", "files")
 
 
 def damaged_shards(spark: SparkSession, folder: str, entries: DataFrame | None = None) -> DataFrame:
@@ -194,6 +204,18 @@ def _versions(index: ShardIndex, folder: str) -> DataFrame:
     return past.unionByName(index.shards, allowMissingColumns=True)
 
 
+def _read_lines(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+    system, root = open_uri(address)
+
+    def lines() -> Iterator[tuple[str, bytes]]:
+        for name in (name for batch in batches for name in batch["file"].to_pylist()):
+            with suppress(FileNotFoundError), system.open_input_stream(f"{root}/{name}") as stream:
+                yield from ((name, line) for line in io.BufferedReader(stream) if line.strip())
+
+    for some in batched(lines(), _ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some, strict=True)), names=["file", "line"])
+
+
 def _write_shards(figures: DataFrame, edition: str) -> DataFrame:
     """Write each area's locations, and return its ``files``. A crowded area may get several."""
     lines = geohash_locations(nest_stats_by_location(figures), AREA_LENGTH)

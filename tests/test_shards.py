@@ -1,6 +1,7 @@
 """The map as area shards: what a publication writes, and what a stop leaves behind."""
 
 import json
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,7 @@ from airlattice.cli import main
 from airlattice.jobs import publish
 from airlattice.jobs.load import merge_new_readings
 from airlattice.jobs.workspace import Workspace
+from airlattice.runtime import scratch_folder
 from airlattice.schemas import READINGS
 from airlattice.sources import shards
 from airlattice.sources.storage import Storage
@@ -17,6 +19,7 @@ from tests.support import at, frame, rows_of
 NOW = at("2024-04-08")
 # The first two share an area. The last lies in one whose geohash looks like the number 0.
 POINTS = [(10.0, 20.0), (10.001, 20.001), (11.0, 20.0), (-90.0, -180.0)]
+SCATTERED = [(n / 10, 20.0) for n in range(300)]
 
 
 @pytest.fixture
@@ -41,6 +44,16 @@ def shard_files(workspace):
     return {file: file.stat().st_mtime_ns for file in files}
 
 
+@contextmanager
+def no_task_per_shard(spark):
+    group, tracker = scratch_folder(spark, "jobs"), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(group, "counted")
+    yield
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < len(SCATTERED)
+
+
 def test_a_load_at_one_location_writes_one_shard(sharded, readings):
     def load_and_publish(rows):
         merge_new_readings(rows, sharded.readings())
@@ -140,3 +153,9 @@ def test_a_reader_does_not_depend_on_retired_files(sharded, readings, monkeypatc
     else:
         retired.unlink()
     assert rows_of(locations.drop("stats")) == POINTS[:3]
+
+
+def test_many_shards_are_read_without_a_task_for_each(spark, sharded, readings):
+    publish.refresh_snapshot(sharded, NOW, readings(SCATTERED))
+    with no_task_per_shard(spark):
+        assert rows_of(publish.published_locations(sharded).drop("stats")) == SCATTERED
