@@ -9,10 +9,8 @@ from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs, once
 from airlattice.functions.clock import hour_of_day, hour_start, utc_date
-from airlattice.functions.measures import aqi_mean, percentile, share_above_threshold
 from airlattice.functions.scoring import CONFIDENT_POINTS
 from airlattice.operators.sites import PER_SITE, SITE, by_site
-from airlattice.operators.stats import summarize, value_counts
 from airlattice.schemas import EXCELLENT_FROM, LOCATION, MAIN_INDEX, MAIN_INDEX_MAX, POOR_BELOW
 
 HOURS_OF_DAY = range(24)
@@ -175,20 +173,36 @@ def poor_air_episodes(readings: DataFrame, min_hours: int = 3) -> DataFrame:
 
 
 def hour_of_day_profile(readings: DataFrame) -> DataFrame:
-    """Each location's air by hour of the day, with those hours ranked from best to worst."""
-    keys = [*SITE, "hour_of_day"]
-    profile = summarize(
-        value_counts(hourly_values(readings), keys),
-        keys,
-        [
-            "sum(weight) AS day_count",
-            f"{aqi_mean()} AS avg_aqi",
-            f"{percentile(10)} AS p10_aqi",
-            f"{share_above_threshold()} AS share_ge80",
-        ],
+    """Each location's air by hour of the day, with those hours ranked from best to worst.
+
+    One row holds a location's packed days, 366 a year at most, and its 24 hours are measured and
+    ranked there. No task ever holds a row for each hourly value.
+    """
+    values = "sort_array(array_compact(transform(days, day -> day[hour])))"
+    measured = f"""transform(by_hour, (sorted, hour) -> if(size(sorted) = 0, NULL, struct(
+        aggregate(sorted, 0L, (total, aqi) -> total + aqi) / size(sorted) AS avg_aqi,
+        -hour AS earliness,
+        bigint(size(sorted)) AS day_count,
+        bigint(sorted[int((size(sorted) - 1) div 10)]) AS p10_aqi,
+        size(filter(sorted, aqi -> aqi >= {EXCELLENT_FROM})) / size(sorted) AS share_ge80
+    )))"""
+    best_first = f"sort_array(array_compact({measured}), false)"
+    return (
+        by_site(daily_values(readings))
+        .groupBy(*SITE)
+        .agg(*exprs("collect_list(hours) AS days"))
+        .selectExpr(*LOCATION, f"transform(sequence(0, 23), hour -> {values}) AS by_hour")
+        .selectExpr(*LOCATION, f"posexplode({best_first}) AS (place, hour)")
+        .selectExpr(
+            *LOCATION,
+            "-hour.earliness AS hour_of_day",
+            "hour.day_count",
+            "hour.avg_aqi",
+            "hour.p10_aqi",
+            "hour.share_ge80",
+            "place + 1 AS hour_rank",
+        )
     )
-    best_first = f"{PER_SITE} ORDER BY avg_aqi DESC, hour_of_day"
-    return profile.selectExpr("*", f"row_number() OVER ({best_first}) AS hour_rank").drop("site")
 
 
 def fill_short_gaps(readings: DataFrame, max_hours: int = 6) -> DataFrame:
