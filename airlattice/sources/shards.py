@@ -15,12 +15,14 @@ thus grows with the changes, not with the map. The two together give every earli
 
 import io
 import posixpath
+import uuid
 from collections.abc import Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,10 +31,16 @@ from airlattice.functions import exprs, once
 from airlattice.operators.joins import broadcast_if_small
 from airlattice.operators.map_views import PUBLISHED_MEASURES, nest_stats_by_location, unnest_stats
 from airlattice.operators.stats import geohash_locations
-from airlattice.runtime import stash_observed, tidy_scratch
+from airlattice.runtime import stash, stash_observed, tidy_scratch
 from airlattice.schemas import LOCATION
 from airlattice.sources.json_lists import read_list_document, write_list_document
-from airlattice.sources.snapshot import HEADER, LOCATION_ENTRY, map_header, published_figures
+from airlattice.sources.snapshot import (
+    ENTRY_JSON,
+    HEADER,
+    LOCATION_ENTRY,
+    map_header,
+    published_figures,
+)
 from airlattice.sources.storage import Storage
 from airlattice.sources.table import Layout, ParquetTable
 from airlattice.sources.task_files import open_uri, task_uri
@@ -217,15 +225,35 @@ def _read_lines(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.
 
 
 def _write_shards(figures: DataFrame, edition: str) -> DataFrame:
-    """Write each area's locations, and return its ``files``. A crowded area may get several."""
-    lines = geohash_locations(nest_stats_by_location(figures), AREA_LENGTH)
-    arranged = lines.hint("rebalance", "geohash").sortWithinPartitions("geohash", *LOCATION)
-    arranged.selectExpr("geohash", *LOCATION, "stats").write.partitionBy("geohash").json(
-        edition, compression="none", ignoreNullFields=False
-    )
-    return (
-        figures.sparkSession.read.load(edition, format="binaryFile", recursiveFileLookup=True)
-        .selectExpr(_FILE)
-        .groupBy(*exprs("regexp_extract(file, 'geohash=([^/]+)') AS geohash"))
-        .agg(*exprs("sort_array(collect_list(file)) AS files"))
+    """Write each area's locations, and return its ``files``. A crowded area may get several.
+
+    Tasks put their files in place and report the names. Spark's writer would leave every area's
+    folder to be moved by the submitting process, one after another, and then to be listed.
+    """
+    write = partial(_write_lines, address=task_uri(figures.sparkSession, edition))
+    written = (
+        geohash_locations(nest_stats_by_location(figures), AREA_LENGTH)
+        .hint("rebalance", "geohash")
+        .sortWithinPartitions("geohash", *LOCATION)
+        .selectExpr("geohash", "spark_partition_id()", f"binary({ENTRY_JSON})")
+        .mapInArrow(write, "geohash string, file string")
     )
+    return stash(written).groupBy("geohash").agg(*exprs("sort_array(collect_list(file)) AS files"))
+
+
+def _write_lines(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+    system, edition = open_uri(address)
+
+    def files() -> Iterator[tuple[str, str]]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+        for (area, part), lines in groupby(rows, itemgetter(0, 1)):
+            folder, name = f"geohash={area}", f"part-{part:05d}.json"
+            system.create_dir(f"{edition}/{folder}")
+            draft = f"{edition}/{folder}/.draft-{uuid.uuid4().hex}"
+            with system.open_output_stream(draft, buffer_size=io.DEFAULT_BUFFER_SIZE) as stream:
+                stream.writelines(line + b"\n" for *_, line in lines)
+            system.move(draft, f"{edition}/{folder}/{name}")
+            yield area, f"{posixpath.basename(edition)}/{folder}/{name}"
+
+    for some in batched(files(), _ROWS_PER_BATCH):
+        yield pa.record_batch(list(zip(*some, strict=True)), names=["geohash", "file"])

@@ -32,8 +32,8 @@ LOCATION_ENTRY = (
     "point_count bigint, sort_key bigint>>"
 )
 TOTALS = (f"{TIMEFRAME_MENU} AS timeframes", "count(*) AS rows", f"{SATURATED_KEYS} AS keys")
+ENTRY_JSON = "to_json(struct(latitude, longitude, stats), map('ignoreNullFields', 'false'))"
 
-_ENTRY_JSON = "to_json(struct(latitude, longitude, stats), map('ignoreNullFields', 'false'))"
 _CURRENT_EDITION = "CURRENT"
 
 
@@ -97,7 +97,7 @@ def publish_lines(stats: DataFrame, folder: str, totals: Row | None = None) -> N
     last, so readers never see a mixture of two editions.
     """
     storage = Storage(stats.sparkSession, folder)
-    lines = nest_stats_by_location(published_figures(stats, totals)[0]).selectExpr(_ENTRY_JSON)
+    lines = nest_stats_by_location(published_figures(stats, totals)[0]).selectExpr(ENTRY_JSON)
     with storage.new_folder(folder, "edition-", keep=True) as edition:
         lines.write.text(edition)
         storage.create(f"{edition}/_name", posixpath.basename(edition))

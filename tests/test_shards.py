@@ -159,3 +159,11 @@ def test_many_shards_are_read_without_a_task_for_each(spark, sharded, readings):
     publish.refresh_snapshot(sharded, NOW, readings(SCATTERED))
     with no_task_per_shard(spark):
         assert rows_of(publish.published_locations(sharded).drop("stats")) == SCATTERED
+
+
+def test_many_shards_are_published_without_a_task_for_each(spark, sharded, readings):
+    with no_task_per_shard(spark):
+        assert publish.refresh_snapshot(sharded, NOW, readings(SCATTERED)).written == len(SCATTERED)
+    named = [name for entry in index_of(sharded)["shards"] for name in entry["files"]]
+    assert sorted(shard_files(sharded)) == sorted(Path(sharded.shards_folder, n) for n in named)
+    assert shards.damaged_shards(spark, sharded.shards_folder).count() == 0
