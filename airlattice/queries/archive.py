@@ -40,7 +40,8 @@ def lost_response_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_archive_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for every object whether a replay can use it, why not, and how many records it holds."""
-    return replay.audit_archive(empty_workspace(spark), load(spark, data_dir, "raw_archive"))
+    workspace = empty_workspace(spark, data_dir)
+    return replay.audit_archive(workspace, load(spark, data_dir, "raw_archive"))
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,6 +72,6 @@ def reconcile_archive_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _exported_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = empty_workspace(spark).path("archive_files")
+    folder = empty_workspace(spark, data_dir).path("archive_files")
     write_archive_files(load(spark, data_dir, "raw_archive"), folder)
     return inventory.inventory_files(spark, folder)

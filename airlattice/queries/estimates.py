@@ -15,7 +15,7 @@ def approx_location_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_area_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per area and day, and answer trailing seven-day percentiles from those."""
-    table = empty_workspace(spark).table("area_sketches", AREA_SKETCHES)
+    table = empty_workspace(spark, data_dir).table("area_sketches", AREA_SKETCHES)
     write_area_sketches(load(spark, data_dir, "readings"), table)
     return sketches.trailing_area_percentiles(table.read())
 

@@ -123,7 +123,7 @@ def fetch_history(
 def failed_request_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make every recorded request, retry the failures patiently, and list what still fails."""
     service = RecordedService(load(spark, data_dir, "service_replies"))
-    archive = empty_workspace(spark).archive()
+    archive = empty_workspace(spark, data_dir).archive()
     archive.fetch(service, service.requests(), WEEKLY_RETRIES)
     retries = archive.backlog().selectExpr(*REQUEST_KEY, f"{PAGE_HOURS} AS page_size")
     archive.fetch(service, retries, BACKFILL_RETRIES)
@@ -143,7 +143,7 @@ def archive_raw_responses(
     spark: SparkSession, data_dir: str, second_write_from: datetime = _SECOND_WRITE_FROM
 ) -> DataFrame:
     """Archive the successful replies in two writes, and return a digest of what is then current."""
-    archive = empty_workspace(spark).archive()
+    archive = empty_workspace(spark, data_dir).archive()
     for responses in successes_by_time(spark, data_dir, [second_write_from]):
         archive.save(responses)
     return archive.read().selectExpr(
@@ -155,7 +155,7 @@ def mirror_archive_files(
     spark: SparkSession, data_dir: str, second_write_from: datetime = _SECOND_WRITE_FROM
 ) -> DataFrame:
     """Mirror the archive as files after each of two writes, and show how the second found each."""
-    workspace = empty_workspace(spark)
+    workspace = empty_workspace(spark, data_dir)
     archive, folder = workspace.archive(), workspace.path("archive_files")
     for responses in successes_by_time(spark, data_dir, [second_write_from]):
         archive.save(responses)

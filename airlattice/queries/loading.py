@@ -45,7 +45,7 @@ def withdraw_run(spark: SparkSession, data_dir: str, run_id: int = 19) -> DataFr
 
 def validate_staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the staged records into accepted and quarantined, and return those with a problem."""
-    workspace = empty_workspace(spark)
+    workspace = empty_workspace(spark, data_dir)
     problems = workspace.table("record_problems", jobs.RECORD_PROBLEMS)
     jobs.validate_records(load(spark, data_dir, "staged_records"), workspace.readings(), problems)
     return problems.read()
@@ -77,7 +77,8 @@ def split_grown_buckets(spark: SparkSession, data_dir: str, growth: int = 4) ->
 
 def compact_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the readings with rounded coordinates and one row per key."""
-    target = empty_workspace(spark).table("compacted", readings_layout("source_rows bigint"))
+    workspace = empty_workspace(spark, data_dir)
+    target = workspace.table("compacted", readings_layout("source_rows bigint"))
     return jobs.compact_readings(load(spark, data_dir, "readings"), target)
 
 

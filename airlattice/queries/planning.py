@@ -16,13 +16,13 @@ from airlattice.sources.dataset import load
 
 def scan_locations_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the uploaded point lists by header name, with each record's rotation group."""
-    report = empty_workspace(spark).table("skipped_uploads", point_lists.SKIPPED_UPLOADS)
+    report = empty_workspace(spark, data_dir).table("skipped_uploads", point_lists.SKIPPED_UPLOADS)
     return point_lists.scan_uploads(load(spark, data_dir, "location_files"), report)
 
 
 def scan_point_list_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the list as one quoted CSV file, and read each point's place back in byte ranges."""
-    path = empty_workspace(spark).path("points.csv")
+    path = empty_workspace(spark, data_dir).path("points.csv")
     point_lists.write_point_file(load(spark, data_dir, "locations"), path)
     points = point_lists.read_point_list(spark, path, whole_bytes=0)
     return points.selectExpr("*", f"int(loc_idx % {requests.ROTATION_GROUPS}) AS rotation_group")
@@ -36,7 +36,7 @@ def location_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_point_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the next edition of the list from the uploads, moving few points to another week."""
-    workspace, listed = empty_workspace(spark), load(spark, data_dir, "locations")
+    workspace, listed = empty_workspace(spark, data_dir), load(spark, data_dir, "locations")
     path = workspace.path("point_list")
     point_list.publish_point_list(workspace, load(spark, data_dir, "location_files"), listed, path)
     written = point_lists.read_point_list(spark, path)

@@ -42,7 +42,7 @@ def refresh_snapshot(
     spark: SparkSession, data_dir: str, generated_at: datetime = PUBLISHED_AT
 ) -> DataFrame:
     """Publish the map's JSON document and return it as read back."""
-    workspace = empty_workspace(spark)
+    workspace = empty_workspace(spark, data_dir)
     publish.refresh_snapshot(workspace, generated_at, load(spark, data_dir, "readings"))
     return read_snapshot(spark, workspace.snapshot_path).flatten()
 
@@ -104,7 +104,8 @@ def shard_retention(spark: SparkSession, data_dir: str, keep: int = 2) -> DataFr
 
 def stale_map_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the map on one line, and list its entries that the staged records make stale."""
-    path, readings = empty_workspace(spark).snapshot_path, load(spark, data_dir, "readings")
+    path = empty_workspace(spark, data_dir).snapshot_path
+    readings = load(spark, data_dir, "readings")
     publish_snapshot(stash(stats.combined_stats(readings)), path, PUBLISHED_AT, one_line=True)
     added = new_readings(clean_records(load(spark, data_dir, "staged_records")), readings)
     current = stats.combined_stats(readings.unionByName(added))
@@ -159,6 +160,6 @@ def _run_ids(records: DataFrame) -> list[int]:
 
 
 def _published_lines(spark: SparkSession, data_dir: str) -> Workspace:
-    workspace = empty_workspace(spark, "lines")
+    workspace = empty_workspace(spark, data_dir, "lines")
     publish.refresh_snapshot(workspace, PUBLISHED_AT, load(spark, data_dir, "readings"))
     return workspace

@@ -10,7 +10,7 @@ from airlattice.functions.clock import time_literal
 from airlattice.jobs.load import append_readings
 from airlattice.jobs.workspace import MapForm, Workspace
 from airlattice.runtime import scratch_folder
-from airlattice.sources.dataset import load
+from airlattice.sources.dataset import load, session_for
 from airlattice.sources.history import OK_STATUS, RecordedService, to_responses
 from airlattice.sources.point_lists import write_point_list
 
@@ -20,16 +20,18 @@ WEEKLY_AS_OF = datetime(2024, 3, 31, tzinfo=UTC)
 PUBLISHED_AT = datetime(2024, 4, 8, tzinfo=UTC)
 
 
-def empty_workspace(spark: SparkSession, map_form: MapForm = "document") -> Workspace:
-    """A new workspace in the cluster's shared scratch folder."""
-    return Workspace(spark, scratch_folder(spark, "workspace"), map_form)
+def empty_workspace(
+    spark: SparkSession, data_dir: str, map_form: MapForm = "document"
+) -> Workspace:
+    """A new workspace in the cluster's shared scratch folder, with tasks sized for the dataset."""
+    return Workspace(session_for(spark, data_dir), scratch_folder(spark, "workspace"), map_form)
 
 
 def stocked_workspace(
     spark: SparkSession, data_dir: str, map_form: MapForm = "document"
 ) -> Workspace:
     """A new workspace whose readings table starts as the dataset's readings."""
-    workspace = empty_workspace(spark, map_form)
+    workspace = empty_workspace(spark, data_dir, map_form)
     append_readings(load(spark, data_dir, "readings"), workspace.readings())
     return workspace
 

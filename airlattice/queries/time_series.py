@@ -10,7 +10,7 @@ from airlattice.sources.dataset import load
 
 def daily_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the daily table: each location's typical, worst and best air per day."""
-    table = empty_workspace(spark).table("daily", DAILY_SUMMARIES)
+    table = empty_workspace(spark, data_dir).table("daily", DAILY_SUMMARIES)
     write_daily_summaries(load(spark, data_dir, "readings"), table)
     return table.read()
 

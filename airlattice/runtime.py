@@ -1,12 +1,14 @@
 """Session defaults, the shared scratch folder, and the ways to reuse a result."""
 
 import atexit
+import re
 import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
+from functools import lru_cache
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -16,11 +18,26 @@ from airlattice.sources.storage import Storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Spark sizes tasks by compressed bytes. A reading takes about 2 in Parquet, 10 in a shuffle and 120
+# in a sort, so with Spark's own sizes one task would hold gigabytes.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 4 << 20,
+    "spark.sql.files.openCostInBytes": 128 << 10,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+}
+# A table of up to this size does no harm even in a single task.
+SMALL_TABLE_BYTES = 4 << 20
+STORED_BYTES_PER_SHUFFLE_TASK = 2 << 20
+
+_COMPRESSION = "spark.sql.sources.fileCompressionFactor"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 SESSION_DEFAULTS = {
+    **{name: str(size) for name, size in TASK_BYTES.items()},
     # Readings and response bodies shrink about twentyfold in Parquet. Without these settings Spark
     # would broadcast tables that only look small, and give one task millions of rows.
-    "spark.sql.sources.fileCompressionFactor": "20",
-    "spark.sql.files.openCostInBytes": "131072",
+    _COMPRESSION: "20",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "131072",
     # Split a hot join key even when that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -59,7 +76,7 @@ def session_builder() -> SparkSession.Builder:
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``SESSION_DEFAULTS``, leaving alone every setting that the user has made.
 
-    Nothing else in the library changes a SQL setting, and no result depends on these.
+    Nothing else in the library changes the settings of its caller, and no result depends on these.
     """
     for name, value in SESSION_DEFAULTS.items():
         if spark.conf.get(name, None) is None:
@@ -67,6 +84,38 @@ def tune(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def sized_session(spark: SparkSession, table_bytes: int) -> SparkSession:
+    """A session for tables of this stored size, in which more data makes more tasks, not larger.
+
+    For small tables that is ``spark`` itself. Otherwise it is a second session of the same
+    application, with the settings of ``spark`` but for those that are looser than ``TASK_BYTES``
+    and the size allow. ``spark`` stays as it is.
+    """
+    if table_bytes <= SMALL_TABLE_BYTES:
+        return spark
+    settings = spark.conf.getAll
+    for name, most in TASK_BYTES.items():
+        settings[name] = str(min(_byte_count(settings.get(name, str(most))), most))
+    tasks = max(int(spark.conf.get(_SHUFFLE_TASKS)), table_bytes // STORED_BYTES_PER_SHUFFLE_TASK)
+    factor = max(spark.conf.get(_COMPRESSION), SESSION_DEFAULTS[_COMPRESSION], key=float)
+    settings |= {_SHUFFLE_TASKS: str(tasks), _COMPRESSION: factor}
+    return _session_with(spark, frozenset(settings.items()))
+
+
+# Each session compiles its own code and starts its own Python workers, so they are reused.
+@lru_cache(maxsize=8)
+def _session_with(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    session = spark.newSession()
+    for name, value in settings.difference(session.conf.getAll.items()):
+        session.conf.set(name, value)
+    return session
+
+
+def _byte_count(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder for intermediate data that every executor can reach.
 

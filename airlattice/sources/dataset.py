@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice import schemas
+from airlattice.runtime import sized_session
+from airlattice.sources.storage import Storage
 
 TABLE_SCHEMAS = {
     "locations": schemas.LOCATIONS,
@@ -16,9 +18,17 @@ TABLE_SCHEMAS = {
 }
 
 
+def session_for(spark: SparkSession, data_dir: str) -> SparkSession:
+    """The ``sized_session`` for a dataset's largest table."""
+    storage = Storage(spark, f"{data_dir}/")
+    paths = filter(storage.exists, (f"{data_dir}/{table}.parquet" for table in TABLE_SCHEMAS))
+    return sized_session(spark, max(map(storage.size, paths), default=0))
+
+
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read one input table with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """Read one input table with its declared schema, in the ``session_for`` its dataset."""
+    reader = session_for(spark, data_dir).read.schema(TABLE_SCHEMAS[table])
+    return reader.parquet(f"{data_dir}/{table}.parquet")
 
 
 def load_stream(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from airlattice import runtime
 from airlattice.jobs import publish
 from airlattice.operators import components, joins, ordering, ranking, selection, spatial
 from airlattice.sources import single_file
@@ -71,6 +72,7 @@ def huge_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.multiple(publish, RECOUNTED_BYTES=0),
         patch.multiple(ordering, NUMBERED_PER_TASK=0),
         patch.multiple(ranking, RANKED_PER_TASK=0),
+        patch.multiple(runtime, SMALL_TABLE_BYTES=0),
         patch.multiple(selection, BINS=8),
         patch.multiple(single_file, ROWS_PER_PART=40),
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
