@@ -14,6 +14,7 @@ from tests.support import arrow_rows, at
 NOW = at("2024-03-01")
 JOBS = [
     "retry_backlog",
+    "replay_archive",
 ]
 
 
