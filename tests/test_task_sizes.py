@@ -15,6 +15,7 @@ NOW = at("2024-03-01")
 JOBS = [
     "retry_backlog",
     "replay_archive",
+    "backfill_resume_after_stop",
 ]
 
 
