@@ -16,6 +16,7 @@ JOBS = [
     "retry_backlog",
     "replay_archive",
     "backfill_resume_after_stop",
+    "incremental_stats_upsert",
 ]
 
 
