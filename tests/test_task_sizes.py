@@ -18,6 +18,7 @@ JOBS = [
     "backfill_resume_after_stop",
     "incremental_stats_upsert",
     "ingest_run_counts",
+    "quarantine_bad_responses",
 ]
 
 
