@@ -25,6 +25,8 @@ TASK_BYTES = {
     "spark.sql.files.openCostInBytes": 128 << 10,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 << 20,
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 32 << 20,
+    # A Python worker holds several batches of response bodies at once.
+    "spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20,
 }
 # A table of up to this size does no harm even in a single task.
 SMALL_TABLE_BYTES = 4 << 20

@@ -8,6 +8,7 @@ import pytest
 from airlattice import runtime
 from airlattice.queries.catalog import all_queries
 from airlattice.schemas import READINGS, SERVICE_REPLIES
+from airlattice.sources import archive_files
 from airlattice.sources.table import ParquetTable
 from tests.support import arrow_rows, at
 
@@ -72,3 +73,17 @@ def test_a_job_stores_a_large_input_in_several_tasks(untuned, bulky_dir, monkeyp
     monkeypatch.setattr(ParquetTable, "_write", count_tasks)
     with pytest.raises(OSError, match="planned stop"):
         all_queries()[name](untuned, bulky_dir)
+
+
+def test_bodies_reach_python_in_small_batches(untuned, bulky_dir, monkeypatch):
+    write = archive_files._write
+
+    def checking(batches, address):
+        for batch in batches:
+            if batch.nbytes > 5 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            yield from write([batch], address)
+
+    monkeypatch.setattr(archive_files, "_write", checking)
+    files = all_queries()["mirror_archive_files"](untuned, bulky_dir)
+    assert files.where("state = 'current'").count() == 200
