@@ -20,6 +20,7 @@ JOBS = [
     "incremental_stats_upsert",
     "ingest_run_counts",
     "quarantine_bad_responses",
+    "backfill_month",
 ]
 
 
