@@ -21,6 +21,7 @@ JOBS = [
     "ingest_run_counts",
     "quarantine_bad_responses",
     "backfill_month",
+    "weekly_ingest",
 ]
 
 
