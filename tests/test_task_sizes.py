@@ -22,6 +22,7 @@ JOBS = [
     "quarantine_bad_responses",
     "backfill_month",
     "weekly_ingest",
+    "weekly_rotation_cycle",
 ]
 
 
