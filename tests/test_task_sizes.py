@@ -23,6 +23,7 @@ JOBS = [
     "backfill_month",
     "weekly_ingest",
     "weekly_rotation_cycle",
+    "replay_archive_files",
 ]
 
 
