@@ -24,6 +24,7 @@ JOBS = [
     "weekly_ingest",
     "weekly_rotation_cycle",
     "replay_archive_files",
+    "failed_request_backlog",
 ]
 
 
