@@ -92,3 +92,7 @@ def test_bodies_reach_python_in_small_batches(untuned, bulky_dir, monkeypatch):
     monkeypatch.setattr(archive_files, "_write", checking)
     files = all_queries()["mirror_archive_files"](untuned, bulky_dir)
     assert files.where("state = 'current'").count() == 200
+
+
+def test_many_cells_are_summarised_in_several_tasks(untuned, bulky_dir):
+    assert all_queries()["geohash_cell_rollup"](untuned, bulky_dir).rdd.getNumPartitions() > 1
