@@ -125,7 +125,7 @@ def _adopt(args: Args) -> None:
     table = _workspace(args).readings()
     if not table.is_empty:
         raise SystemExit(f"{table.root} already holds readings")
-    load.append_readings(_parquet(args.readings, schemas.READINGS), table)
+    load.import_readings(_parquet(args.readings, schemas.READINGS), table)
 
 
 def _load(args: Args) -> None:

@@ -25,7 +25,15 @@ from airlattice.operators.records import (
     record_problems,
     within_span_of,
 )
-from airlattice.runtime import cached, materialize, observed, stash_observed, tidy_scratch
+from airlattice.runtime import (
+    READINGS_PER_TASK,
+    cached,
+    in_small_tasks,
+    materialize,
+    observed,
+    stash_observed,
+    tidy_scratch,
+)
 from airlattice.schemas import READING_KEY, READING_VALUES, STAGED_RECORDS
 from airlattice.sources.buckets import split_grown_months
 from airlattice.sources.journal import RunJournal
@@ -73,6 +81,12 @@ def append_readings(rows: DataFrame, table: ReadingsTable) -> DataFrame:
     return written
 
 
+@tidy_scratch()
+def import_readings(rows: DataFrame, table: ReadingsTable) -> DataFrame:
+    """``append_readings`` for rows straight from files, whose row groups may be of any length."""
+    return append_readings(in_small_tasks(rows, READINGS_PER_TASK), table)
+
+
 def stage_batch(rows: DataFrame, table: ReadingsTable, *aggregates: str) -> Batch:
     """Store typed rows once, learning on the way what they touch and any further ``aggregates``."""
     is_record = "receipt IS NULL" if "receipt" in rows.columns else "true"
@@ -83,6 +97,7 @@ def stage_batch(rows: DataFrame, table: ReadingsTable, *aggregates: str) -> Batc
         "collect_set(_partition) AS partitions",
         *TIME_SPAN,
         *aggregates,
+        task_rows=READINGS_PER_TASK,
     )
     stored = within_span_of(table.read(set(seen.partitions)), [seen])
     return Batch(kept.drop("_partition"), seen, stored)

@@ -7,7 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from airlattice.functions.clock import time_literal
-from airlattice.jobs.load import append_readings
+from airlattice.jobs.load import import_readings
 from airlattice.jobs.workspace import MapForm, Workspace
 from airlattice.runtime import scratch_folder
 from airlattice.sources.dataset import load, session_for
@@ -32,7 +32,7 @@ def stocked_workspace(
 ) -> Workspace:
     """A new workspace whose readings table starts as the dataset's readings."""
     workspace = empty_workspace(spark, data_dir, map_form)
-    append_readings(load(spark, data_dir, "readings"), workspace.readings())
+    import_readings(load(spark, data_dir, "readings"), workspace.readings())
     return workspace
 
 

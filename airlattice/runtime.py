@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from functools import lru_cache
+from itertools import accumulate
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -31,7 +33,13 @@ TASK_BYTES = {
 # A table of up to this size does no harm even in a single task.
 SMALL_TABLE_BYTES = 4 << 20
 STORED_BYTES_PER_SHUFFLE_TASK = 2 << 20
+# So many readings, or response bodies, take at most about half a gigabyte in a sort.
+READINGS_PER_TASK = 4_000_000
+BODIES_PER_TASK = 20_000
 
+# Each file counts for its opening cost at least, so a scan task gets no more than this many, with
+# ``TASK_BYTES`` as with Spark's own sizes.
+_FILES_PER_TASK = 32
 _COMPRESSION = "spark.sql.sources.fileCompressionFactor"
 _SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
@@ -147,15 +155,37 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stash(frame: DataFrame, *partition_by: str, is_bulky: bool = False) -> DataFrame:
+def stash(
+    frame: DataFrame, *partition_by: str, is_bulky: bool = False, task_rows: int | None = None
+) -> DataFrame:
     """Like ``materialize``, but through a Parquet table, for state that a loop joins with itself.
 
     A checkpoint inherits its plan's size estimate, which each join multiplies. After some fifteen
     steps that number has millions of digits and planning stalls. A table has its real size.
     It lasts until the process ends, or the ``tidy_scratch`` block in which it was made. If each
-    row ``is_bulky``, small row groups keep the buffers of writers and readers small.
+    row ``is_bulky``, small row groups keep the buffers of writers and readers small. With
+    ``task_rows``, the files are so short that no task reads more rows, however well they compress.
     """
-    return _stash(frame, _removals.get(), list(partition_by), _SMALL_ROW_GROUPS if is_bulky else {})
+    options = _SMALL_ROW_GROUPS if is_bulky else {}
+    if task_rows is not None:
+        options = options | {"maxRecordsPerFile": max(task_rows // _FILES_PER_TASK, 1)}
+    return _stash(frame, _removals.get(), list(partition_by), options)
+
+
+def in_small_tasks(frame: DataFrame, task_rows: int) -> DataFrame:
+    """The rows of files that others wrote, in tasks of at most ``task_rows`` for a sort or count.
+
+    Spark cannot cut a Parquet row group, and an ordinary one of 128 MB holds sixty million
+    readings. So each task's rows are counted, and if one has too many, all stream through a
+    ``stash`` of short files. Small tables are not even counted.
+    """
+    paths = map(unquote, frame.inputFiles())
+    sizes = (Storage(frame.sparkSession, path).size(path) for path in paths)
+    if all(size <= SMALL_TABLE_BYTES for size in accumulate(sizes)):
+        return frame
+    tasks = frame.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    largest = tasks.selectExpr("nvl(max(count), 0)").first()[0]
+    return frame if largest <= task_rows else stash(frame, task_rows=task_rows)
 
 
 def stash_in_turn(frame: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
@@ -201,10 +231,12 @@ def observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Observation
     return frame.observe(observation, *exprs(*aggregates)), observation
 
 
-def stash_observed(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, Row]:
+def stash_observed(
+    frame: DataFrame, *aggregates: str, task_rows: int | None = None
+) -> tuple[DataFrame, Row]:
     """``stash`` a frame, and return named aggregates of its rows with it."""
     watched, observation = observed(frame, *aggregates)
-    return stash(watched), Row(**observation.get)
+    return stash(watched, task_rows=task_rows), Row(**observation.get)
 
 
 @contextmanager
