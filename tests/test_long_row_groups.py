@@ -10,7 +10,7 @@ import pytest
 from airlattice import runtime
 from airlattice.jobs import load
 from airlattice.plans.periods import month_periods, weekly_period
-from airlattice.queries import archive_sql
+from airlattice.queries import archive_sql, loading_sql
 from airlattice.queries.catalog import all_queries
 from airlattice.queries.rehearsal import BACKFILL_MONTH, PUBLISHED_AT, WEEKLY_AS_OF
 from airlattice.sources.dataset import TABLE_SCHEMAS, session_for
@@ -108,3 +108,9 @@ def test_a_job_sorts_no_long_row_group(spark, long_dir, written, name):
     result = all_queries()[name](spark, long_dir).toArrow()
     assert written and result.num_rows
     assert_same_rows(result, run_sql(JOBS[name], long_dir))
+
+
+def test_statistics_are_updated_in_tasks_sized_for_the_dataset(spark, long_dir, written):
+    result = all_queries()["incremental_stats_upsert"](spark, long_dir)
+    assert {rows.sparkSession for rows in (*written, result)} == {session_for(spark, long_dir)}
+    assert_same_rows(result, run_sql(loading_sql.INCREMENTAL_STATS_UPSERT, long_dir))
