@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from airlattice.functions import exprs
 from airlattice.operators.joins import broadcast_if_small, lookup_join
 from airlattice.plans.periods import PAGE_HOURS
-from airlattice.runtime import stash, stash_observed
+from airlattice.runtime import BODIES_PER_TASK, in_small_tasks, stash, stash_observed
 from airlattice.schemas import REQUEST_KEY
 
 # HTTP statuses: the only success, and those that are worth another attempt.
@@ -108,7 +108,8 @@ class RecordedService(HistoryService):
             "coalesce(unix_micros(max(period_start)), 0) AS last",
         )
         first, last = (f"timestamp_micros({end})" for end in (seen.first, seen.last))
-        replies = self.replies.where(f"period_start >= {first} AND period_start <= {last}").join(
+        in_span = self.replies.where(f"period_start >= {first} AND period_start <= {last}")
+        replies = in_small_tasks(in_span, BODIES_PER_TASK).join(
             broadcast_if_small(asked, seen.requests), list(REQUEST_KEY), "left_semi"
         )
         in_order = f"OVER (PARTITION BY {', '.join(REQUEST_KEY)} ORDER BY reply_id NULLS LAST)"

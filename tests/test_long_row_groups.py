@@ -10,9 +10,10 @@ import pytest
 from airlattice import runtime
 from airlattice.jobs import load
 from airlattice.plans.periods import month_periods, weekly_period
-from airlattice.queries import archive_sql, loading_sql
+from airlattice.queries import archive_sql, ingest_sql, loading_sql
 from airlattice.queries.catalog import all_queries
 from airlattice.queries.rehearsal import BACKFILL_MONTH, PUBLISHED_AT, WEEKLY_AS_OF
+from airlattice.sources import history
 from airlattice.sources.dataset import TABLE_SCHEMAS, session_for
 from airlattice.sources.table import ParquetTable
 from tests.support import arrow_rows, assert_same_rows, at, run_sql
@@ -21,6 +22,7 @@ MOST_READINGS, MOST_BODIES = 320, 32
 POINTS = [(10 + n / 8, 20.5) for n in range(40)]
 JOBS = {
     "replay_archive": archive_sql.REPLAY_ARCHIVE,
+    "failed_request_backlog": ingest_sql.FAILED_REQUEST_BACKLOG,
 }
 
 
@@ -66,6 +68,7 @@ def long_dir(tmp_path_factory):
 def small_tasks(monkeypatch):
     monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(load, "READINGS_PER_TASK", MOST_READINGS)
+    monkeypatch.setattr(history, "BODIES_PER_TASK", MOST_BODIES)
 
 
 @pytest.fixture
