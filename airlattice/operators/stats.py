@@ -17,7 +17,8 @@ from airlattice.functions.geo import geohash, geohash_column, geohash_row, geoha
 from airlattice.functions.measures import map_measures
 from airlattice.functions.scoring import CONFIDENT_POINTS, KEY_LIMIT, sort_key
 from airlattice.operators.sites import PER_SITE, SITE, by_site
-from airlattice.schemas import LOCATION
+from airlattice.runtime import READINGS_PER_TASK, in_small_tasks
+from airlattice.schemas import LOCATION, READING_KEY
 
 log = logging.getLogger(__name__)
 
@@ -158,8 +159,9 @@ def geohash_rollup(readings: DataFrame, lengths: Sequence[int] = (4, 5, 6, 7)) -
     cell = ["cell_row", "cell_column", "cell_length"]
     # Marking one row per location and month, and one per location, lets locations be summed.
     before = f"lag(month) OVER ({PER_SITE} ORDER BY month)"
+    values = in_small_tasks(readings.select(*READING_KEY, "aqi"), READINGS_PER_TASK)
     pooled = (
-        by_site(monthly_value_counts(readings))
+        by_site(monthly_value_counts(values))
         .selectExpr("*", f"{before} AS before")
         .selectExpr("*", f"inline(array({cells}))")
         .groupBy(*cell, "month", "aqi")

@@ -9,8 +9,9 @@ import pytest
 
 from airlattice import runtime
 from airlattice.jobs import load
+from airlattice.operators import stats
 from airlattice.plans.periods import month_periods, weekly_period
-from airlattice.queries import archive_sql, ingest_sql, loading_sql
+from airlattice.queries import archive_sql, ingest_sql, loading_sql, publishing_sql
 from airlattice.queries.catalog import all_queries
 from airlattice.queries.rehearsal import BACKFILL_MONTH, PUBLISHED_AT, WEEKLY_AS_OF
 from airlattice.sources import history
@@ -69,6 +70,7 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(load, "READINGS_PER_TASK", MOST_READINGS)
     monkeypatch.setattr(history, "BODIES_PER_TASK", MOST_BODIES)
+    monkeypatch.setattr(stats, "READINGS_PER_TASK", MOST_READINGS)
 
 
 @pytest.fixture
@@ -117,3 +119,9 @@ def test_statistics_are_updated_in_tasks_sized_for_the_dataset(spark, long_dir,
     result = all_queries()["incremental_stats_upsert"](spark, long_dir)
     assert {rows.sparkSession for rows in (*written, result)} == {session_for(spark, long_dir)}
     assert_same_rows(result, run_sql(loading_sql.INCREMENTAL_STATS_UPSERT, long_dir))
+
+
+def test_cells_are_counted_from_short_row_groups(spark, long_dir):
+    result = all_queries()["geohash_cell_rollup"](spark, long_dir)
+    assert_short_row_groups(result)
+    assert_same_rows(result, run_sql(publishing_sql.GEOHASH_CELL_ROLLUP, long_dir))
