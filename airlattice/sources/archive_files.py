@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from airlattice.functions import exprs, quoted
 from airlattice.operators.responses import ARCHIVE_PREFIX
-from airlattice.runtime import stash_observed
+from airlattice.runtime import BODIES_PER_TASK, in_small_tasks, stash_observed
 from airlattice.sources.listing import list_files_below
 from airlattice.sources.storage import Storage
 from airlattice.sources.task_files import open_uri, task_uri
@@ -93,6 +93,7 @@ def write_archive_files(objects: DataFrame, root: str, overwrite: bool = False)
     address = task_uri(spark, root)
     if not overwrite and Storage(spark, root).exists(root):
         raise FileExistsError(f"{root} exists already")
+    objects = in_small_tasks(objects.select("object_name", "updated_at", "body"), BODIES_PER_TASK)
     reason = f"""CASE
         WHEN coalesce(object_name, '') RLIKE {_NOT_BELOW_ROOT} THEN 'not_a_path'
         WHEN octet_length(object_name) > {_PATH_BYTES} OR exists(

@@ -14,7 +14,7 @@ from airlattice.plans.periods import month_periods, weekly_period
 from airlattice.queries import archive_sql, ingest_sql, loading_sql, publishing_sql
 from airlattice.queries.catalog import all_queries
 from airlattice.queries.rehearsal import BACKFILL_MONTH, PUBLISHED_AT, WEEKLY_AS_OF
-from airlattice.sources import history
+from airlattice.sources import archive_files, history
 from airlattice.sources.dataset import TABLE_SCHEMAS, session_for
 from airlattice.sources.table import ParquetTable
 from tests.support import arrow_rows, assert_same_rows, at, run_sql
@@ -70,6 +70,7 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(runtime, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(load, "READINGS_PER_TASK", MOST_READINGS)
     monkeypatch.setattr(history, "BODIES_PER_TASK", MOST_BODIES)
+    monkeypatch.setattr(archive_files, "BODIES_PER_TASK", MOST_BODIES)
     monkeypatch.setattr(stats, "READINGS_PER_TASK", MOST_READINGS)
 
 
@@ -121,6 +122,16 @@ def test_statistics_are_updated_in_tasks_sized_for_the_dataset(spark, long_dir,
     assert_same_rows(result, run_sql(loading_sql.INCREMENTAL_STATS_UPSERT, long_dir))
 
 
+def test_an_export_sorts_no_long_row_group(spark, long_dir, written, monkeypatch):
+    def checking(rows, *aggregates):
+        assert_short_row_groups(rows)
+        return runtime.stash_observed(rows, *aggregates)
+
+    monkeypatch.setattr(archive_files, "stash_observed", checking)
+    result = all_queries()["replay_archive_files"](spark, long_dir)
+    assert_same_rows(result, run_sql(archive_sql.REPLAY_ARCHIVE_FILES, long_dir))
+
+
 def test_cells_are_counted_from_short_row_groups(spark, long_dir):
     result = all_queries()["geohash_cell_rollup"](spark, long_dir)
     assert_short_row_groups(result)
