@@ -11,6 +11,11 @@ ROWS_PER_SALT = 250_000
 BROADCAST_ROWS = 500_000
 
 
+def fits_broadcast(row_count: int) -> bool:
+    """Whether ``broadcast_if_small`` would broadcast a frame of so many rows."""
+    return row_count <= BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame, row_count: int | None = None) -> DataFrame:
     """Mark a frame of a few fixed-width columns for broadcast, if a count shows it to be small.
 
@@ -18,7 +23,7 @@ def broadcast_if_small(frame: DataFrame, row_count: int | None = None) -> DataFr
     join. A larger frame is returned as it is, for a shuffle join.
     """
     row_count = frame.count() if row_count is None else row_count
-    return F.broadcast(frame) if row_count <= BROADCAST_ROWS else frame
+    return F.broadcast(frame) if fits_broadcast(row_count) else frame
 
 
 def broadcast_or_shuffle(frame: DataFrame, row_count: int) -> DataFrame:

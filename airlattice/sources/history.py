@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from airlattice.functions import exprs
-from airlattice.operators.joins import broadcast_if_small, lookup_join
+from airlattice.operators.joins import broadcast_if_small, fits_broadcast, lookup_join
 from airlattice.plans.periods import PAGE_HOURS
 from airlattice.runtime import BODIES_PER_TASK, in_small_tasks, stash, stash_observed
 from airlattice.schemas import REQUEST_KEY
@@ -25,6 +25,8 @@ RESPONSES = (
     "outcome string, body string, error string"
 )
 
+_IN_ORDER = f"OVER (PARTITION BY {', '.join(REQUEST_KEY)} ORDER BY reply_id NULLS LAST)"
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -109,23 +111,33 @@ class RecordedService(HistoryService):
         )
         first, last = (f"timestamp_micros({end})" for end in (seen.first, seen.last))
         in_span = self.replies.where(f"period_start >= {first} AND period_start <= {last}")
-        replies = in_small_tasks(in_span, BODIES_PER_TASK).join(
+        replies = in_small_tasks(in_span, BODIES_PER_TASK)
+        if not fits_broadcast(seen.requests):
+            # The join's shuffle would bring every reply to a hot request into one task.
+            replies = _within_attempts(replies, retries).drop("nth")
+        wanted = replies.join(
             broadcast_if_small(asked, seen.requests), list(REQUEST_KEY), "left_semi"
         )
-        in_order = f"OVER (PARTITION BY {', '.join(REQUEST_KEY)} ORDER BY reply_id NULLS LAST)"
         is_final = f"(http_status IN {RETRY_STATUSES}) IS NOT TRUE"
         # Each request follows its replies as an empty row, which counts only if it comes first.
-        # Spark applies the limit on attempts before the shuffle too, which thins a hot request.
         last_attempts = (
-            replies.unionByName(asked, allowMissingColumns=True)
-            .selectExpr("*", f"row_number() {in_order} AS nth")
-            .where(f"nth <= {retries.attempts} AND (reply_id IS NOT NULL OR nth = 1)")
+            _within_attempts(wanted.unionByName(asked, allowMissingColumns=True), retries)
+            .where("reply_id IS NOT NULL OR nth = 1")
             .selectExpr(
                 "*",
                 "nvl2(reply_id, nth, 0) AS attempts",
-                f"count_if({is_final}) {in_order} AS finals_so_far",
-                f"lead(reply_id) {in_order} IS NULL AS is_last_chance",
+                f"count_if({is_final}) {_IN_ORDER} AS finals_so_far",
+                f"lead(reply_id) {_IN_ORDER} IS NULL AS is_last_chance",
             )
             .where(f"if({is_final}, finals_so_far = 1, finals_so_far = 0 AND is_last_chance)")
         )
         return to_responses(last_attempts)
+
+
+def _within_attempts(replies: DataFrame, retries: RetryPolicy) -> DataFrame:
+    """The replies that a request can reach before it gives up, each marked as its ``nth``.
+
+    Spark applies the limit before the shuffle too, which thins a hot request.
+    """
+    numbered = replies.selectExpr("*", f"row_number() {_IN_ORDER} AS nth")
+    return numbered.where(f"nth <= {retries.attempts}")
